@@ -1,0 +1,34 @@
+"""Cutting text into the words and word pairs that the classifiers see."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rolesieve.functions.expressions import ColumnOrName, bind
+
+# A word is a run of two or more letters, numbers or underscores, in any script.
+WORD = r"[\p{L}\p{N}_]{2,}"
+
+
+def words(text: ColumnOrName, stop_words: Iterable[str]) -> Column:
+    """The text's lower-cased words in order, without the stop words."""
+    found = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    stop_words = list(stop_words)
+    return F.filter(found, lambda word: ~word.isin(stop_words)) if stop_words else found
+
+
+def word_pairs(word_list: ColumnOrName) -> Column:
+    """Every two neighbouring words, joined by a space."""
+    return bind(
+        word_list,
+        lambda bound: F.transform(
+            F.slice(bound, 2, F.size(bound)),
+            lambda word, before: F.concat(F.get(bound, before), F.lit(" "), word),
+        ),
+    )
+
+
+def terms(word_list: ColumnOrName) -> Column:
+    """The words followed by the word pairs, one element per occurrence."""
+    return F.concat(word_list, word_pairs(word_list))

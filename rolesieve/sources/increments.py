@@ -1,0 +1,77 @@
+"""Tables that are kept current by writing only the rows that change.
+
+Every version of the output holds the new rows and the keys whose earlier rows they replace. An
+update thus writes as much as it changes, and takes effect at once when its version is published.
+A version that holds a table in full lists it under ``complete`` in its report.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rolesieve.sources.outputs import Output, Version
+from rolesieve.sources.storage import read_parquet
+
+
+def read_appended(history: Iterable[Version], name: str) -> DataFrame:
+    """All rows that the versions, given newest first, have added to a table."""
+    holders = _versions_holding(history, name)
+    if not holders:
+        raise FileNotFoundError(f"The table {name} has not been written yet")
+    paths = [version.path_of(name) for version in holders]
+    return read_parquet(holders[0].spark, *paths, schema=holders[0].schemas[name])
+
+
+def _versions_holding(history: Iterable[Version], name: str) -> list[Version]:
+    holders = []
+    for version in history:
+        if name in version.schemas:
+            holders.append(version)
+        if name in version.report.get("complete", ()):
+            break
+    return holders
+
+
+class UpsertTable:
+    """A table in an output whose rows are replaced key by key. Null is a key like any other."""
+
+    def __init__(self, output: Output, name: str, key: str):
+        self._output = output
+        self._rows = name
+        self._replaced = f"{name}_replaced"
+        self._key = key
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, optionally only those with one of the given distinct keys."""
+        history = _versions_holding(self._output.history(), self._rows)
+        rows = read_appended(history, self._rows)
+        same_key = F.col(self._key).eqNullSafe(F.col("_key"))
+        if keys is not None:
+            rows = rows.join(self._keys_of(keys), same_key, "left_semi")
+        if _versions_holding(history, self._replaced):
+            is_stale = same_key & (F.col("_written_in") < F.col("_replaced_in"))
+            rows = rows.join(read_appended(history, self._replaced), is_stale, "left_anti")
+        return rows.drop("_written_in")
+
+    def upsert(self, version: Version, rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
+        """Add ``rows`` to a version being published, in place of those with the ``replaced`` keys.
+
+        Returns the added rows as read back.
+        """
+        number = F.lit(version.number)
+        if replaced is not None:
+            keys = self._keys_of(replaced).withColumn("_replaced_in", number)
+            version.write_parquet(self._replaced, keys)
+        written = version.write_parquet(self._rows, rows.withColumn("_written_in", number))
+        return written.drop("_written_in")
+
+    def compact(self) -> None:
+        """Publish the whole table as one version, so that reading it needs no join."""
+        rows = self.read()
+        with self._output.publish() as version:
+            self.upsert(version, rows, replaced=None)
+            version.report["complete"] = [self._rows]
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.col(self._key).alias("_key"))
