@@ -31,7 +31,7 @@ class CategoryRule(NamedTuple):
 
 def contains_any(text: ColumnOrName, terms: Iterable[str]) -> Column:
     """Whether the text holds at least one of the terms."""
-    return bind(text, lambda bound: F.exists(string_array(terms), lambda t: F.contains(bound, t)))
+    return F.exists(_with_each_term(text, list(terms)), _holds_term)
 
 
 def terms_present(text: ColumnOrName, terms: Iterable[str], long_text: bool = False) -> Column:
@@ -43,7 +43,17 @@ def terms_present(text: ColumnOrName, terms: Iterable[str], long_text: bool = Fa
     terms = sorted(set(terms))
     if long_text and _HAS_AUTOMATON and len(terms) >= AUTOMATON_MIN_TERMS and all(terms):
         return _match_with_automaton(text, terms)
-    return bind(text, lambda bound: F.filter(string_array(terms), lambda t: F.contains(bound, t)))
+    return F.filter(_with_each_term(text, terms), _holds_term)["term"]
+
+
+def _with_each_term(text: ColumnOrName, terms: list[str]) -> Column:
+    """Pairs of ``text`` and ``term``. The text is computed once, and all pairs point to it."""
+    texts = F.array_repeat(text, len(terms))
+    return F.arrays_zip(texts.alias("text"), string_array(terms).alias("term"))
+
+
+def _holds_term(pair: Column) -> Column:
+    return F.contains(pair["text"], pair["term"])
 
 
 def _match_with_automaton(text: ColumnOrName, terms: list[str]) -> Column:

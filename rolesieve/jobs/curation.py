@@ -7,6 +7,7 @@ from rolesieve.jobs.runs import restartable_run
 from rolesieve.operators.counts import zero_filled
 from rolesieve.operators.frames import union_by_name
 from rolesieve.plans.batching import BATCH_SIZE, assign_batches, batch_files
+from rolesieve.plans.deliveries import inventory
 from rolesieve.plans.domain import classified_pool
 from rolesieve.plans.master import posting_master
 from rolesieve.plans.pool_reports import funnel_counts
@@ -17,6 +18,15 @@ from rolesieve.sources.outputs import Output, Version
 from rolesieve.sources.tables import RawTables, find_raw_tables
 
 
+def write_inventory(delivery: Folder, output: Output) -> Version:
+    """Publish the table ``files`` of a delivery, and report how many CSV files are unreadable."""
+    with output.publish() as version:
+        files = version.write_csv("files", inventory(delivery))
+        n_files, n_unreadable = files.agg(F.count("*"), F.count_if(~F.col("readable"))).first()
+        version.report.update(n_files=n_files, n_unreadable=n_unreadable)
+    return version
+
+
 def write_master(raw: RawTables, output: Output) -> Version:
     """Publish the table ``master``, and report its size and columns."""
     with output.publish() as version:

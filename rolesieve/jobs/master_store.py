@@ -49,20 +49,19 @@ class MasterStore:
         applied = self.deliveries()
         if name in applied:
             return self._output.current()
-        needed = ["postings"] if applied else JOIN_KEYS
-        absent = (table for table in needed if table not in delivery)
-        delivery = {t: constant_table(self._output.spark, [], SCHEMAS[t]) for t in absent} | dict(delivery)
+        spark, needed = self._output.spark, ["postings"] if applied else JOIN_KEYS
+        absent = [table for table in needed if table not in delivery]
+        delivery = {**delivery, **{t: constant_table(spark, [], SCHEMAS[t]) for t in absent}}
         with self._output.publish() as version:
             context = self._store_context(version, delivery, is_first=not applied)
-            postings, replaced = delivery["postings"].withColumn("change", F.lit("inserted")), None
             if applied:
                 replaced = materialize(self._touched_ids(delivery, context))
-                stale = self._master.read(replaced).join(postings.select("job_id"), "job_id", "anti")
-                again = stale.drop(*ADDED_COLUMNS, "delivery").dropDuplicates(["job_id"])
-                postings = union_by_name([postings, again.withColumn("change", F.lit("updated"))])
-                postings = materialize(postings)
-            rows = posting_master(RawTables(postings=postings, **context))
-            written = self._master.upsert(version, rows.withColumn("delivery", F.lit(name)), replaced)
+                postings = materialize(self._postings_to_join(delivery["postings"], replaced))
+            else:
+                replaced = None
+                postings = delivery["postings"].withColumn("change", F.lit("inserted"))
+            rows = posting_master(RawTables(postings, **context)).withColumn("delivery", F.lit(name))
+            written = self._master.upsert(version, rows, replaced)
             version.report.update(delivery=name, n_rows_written=written.count())
         return version
 
@@ -102,3 +101,12 @@ class MasterStore:
             named.append(salted_left_join(stored, changed, "company_id", hot, "job_id").where("changed"))
         ids = union_by_name(table.select("job_id") for table in named).distinct()
         return ids.join(stored, "job_id", "semi")
+
+    def _postings_to_join(self, delivered: DataFrame, touched_ids: DataFrame) -> DataFrame:
+        """The delivered postings and the other touched ones, each with its kind of ``change``."""
+        others = self._master.read(touched_ids.join(delivered, "job_id", "anti"))
+        as_scraped = others.drop(*ADDED_COLUMNS, "change", "delivery").dropDuplicates(["job_id"])
+        updated = F.lit("updated")
+        marked = delivered.join(touched_ids.withColumn("change", updated), "job_id", "left")
+        both = union_by_name([marked, as_scraped.withColumn("change", updated)])
+        return both.fillna({"change": "inserted"})

@@ -40,9 +40,10 @@ LEXICON_VIEWS = {
     VETO: "title",
 }
 
-# What one term of a list adds to each of the two scores.
+# What one term of a list adds to each of the two scores, and the score that a pool asks for.
 BIOTECH_WEIGHTS = {"strong_bio_industry": 3, "weak_bio_industry": 1, "bio_job": 2, "company_bio": 1}
 COMPUTATIONAL_WEIGHTS = {"strong_title": 3, "computational_job": 2, "company_computational": 1}
+MIN_SCORE = 3
 
 COUNT_COLUMNS = tuple(f"{name}_count" for name in LEXICON_VIEWS if name != VETO)
 SCORE_COLUMNS = ("biotech_score", "computational_score")
@@ -74,8 +75,8 @@ class PoolRules:
     lexicons: Lexicons
     biotech_weights: Mapping[str, int] = field(default_factory=BIOTECH_WEIGHTS.copy)
     computational_weights: Mapping[str, int] = field(default_factory=COMPUTATIONAL_WEIGHTS.copy)
-    biotech_min: int = 3
-    computational_min: int = 3
+    biotech_min: int = MIN_SCORE
+    computational_min: int = MIN_SCORE
 
     def terms_of(self, view: str) -> tuple[str, ...]:
         """The terms of all lists that are sought in a view."""

@@ -11,6 +11,8 @@ from rolesieve.sources.storage import literal_path
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -22,6 +24,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     Columns are text and named by the header, unless ``schema`` declares them in file order. Empty
     fields are null, while ``NA`` and ``None`` stay text. A byte order mark is ignored.
     """
+    if schema is None:
+        # In multi-line mode, Spark cannot find the header under a path with glob characters.
+        schema = spark.read.options(**_DIALECT).csv(literal_path(path)).schema
     return spark.read.options(multiLine=True, **_DIALECT).csv(literal_path(path), schema=schema)
 
 

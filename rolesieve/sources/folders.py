@@ -57,12 +57,15 @@ class Folder:
             entries = self._spread(entries).mapInArrow(lambda e: _descend(uri, e), _ENTRY_SCHEMA)
         return materialize(entries.where(~F.col("is_folder")).drop("is_folder"))
 
-    def find(self, names: Iterable[str]) -> dict[str, str]:
-        """The full path of the file with each name, at any depth; an error if a name has none."""
+    def find(self, names: Iterable[str], required: bool = True) -> dict[str, str]:
+        """The full path of the file with each name, at any depth.
+
+        Of several files the one with the least path is taken. A required name must have one.
+        """
         names = list(names)
         chosen = files_by_name(self.files().where(file_name().isin(names))).collect()
         paths = {row.file_name: f"{self.path}/{row.file_path}" for row in chosen}
-        if missing := [name for name in names if name not in paths]:
+        if required and (missing := [name for name in names if name not in paths]):
             raise FileNotFoundError(f"No file named {', '.join(missing)} under {self.path}")
         return paths
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,10 +35,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def child_names(self) -> list[str]:
-        """The names in a folder that holds few entries; none if it does not exist."""
+    def child_names(self, limit: int | None = None) -> list[str]:
+        """The names in a folder, or just the first few; none if it does not exist."""
         entries = self._files.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        return [entry.getPath().getName() for entry in islice(entries, limit)]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

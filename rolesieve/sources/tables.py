@@ -54,6 +54,11 @@ JOIN_KEYS = {
     "company_specialities": ("company_id",),
 }
 
+ID_COLUMNS = ("job_id", "company_id", "request_id")
+
+# A folder's format is told from the names of this many of its files.
+FILES_SNIFFED = 10
+
 # Tables that take far more computing per byte than Spark's split size assumes, with their keys.
 _LONG_TEXT_TABLES = {"postings": "job_id", "reviewed_labels": "job_id", "batch_files": "file_path"}
 
@@ -96,32 +101,51 @@ class Tables:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV or Parquet table, be it one file or a folder of part files."""
-    names = [path] if path.lower().endswith(".csv") else Location(spark, path).child_names()
-    is_csv = any(name.lower().endswith(".csv") for name in names)
-    return read_csv(spark, path) if is_csv else read_parquet(spark, path)
+    """Read a CSV or Parquet table, be it one file or a folder of part files.
+
+    CSV columns are text, except for the ids by which tables are joined and ordered.
+    """
+    names = [path] if _is_csv(path) else Location(spark, path).child_names(limit=FILES_SNIFFED)
+    if not any(map(_is_csv, names)):
+        return read_parquet(spark, path)
+    table = read_csv(spark, path)
+    ids = [f"{name} bigint" for name in ID_COLUMNS if name in table.columns]
+    return conform(table, ", ".join(ids)) if ids else table
 
 
-def read_raw_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read one raw table, check its join keys and give its columns their declared types."""
-    table = read_csv(spark, path) if path.lower().endswith(".csv") else read_parquet(spark, path)
-    if missing := [key for key in JOIN_KEYS[name] if key not in table.columns]:
-        raise MissingColumnError(f"Table {name} at {path} has no column {', '.join(missing)}")
-    return _ready(name, conform(table, SCHEMAS[name]))
+def read_lexicons(spark: SparkSession, path: str) -> Lexicons:
+    """Read keyword lists from a table with the columns of ``lexicon_terms``."""
+    return Lexicons.from_table(conform(read_table(spark, path), SCHEMAS["lexicon_terms"]))
 
 
-def find_raw_tables(spark: SparkSession, folder: str) -> RawTables:
-    """Find and check the eight tables of a delivery.
+def find_delivery(spark: SparkSession, folder: str, complete: bool = False) -> dict[str, DataFrame]:
+    """Find, check and type the raw tables that a folder holds; if ``complete``, it must hold all.
 
     Each is ``NAME.parquet`` in the folder or else a file ``NAME.csv`` anywhere below it. Columns
     beyond the declared ones are kept. A missing table or join key is an error that names it.
     """
     paths = {name: f"{folder}/{name}.parquet" for name in JOIN_KEYS}
-    if as_csv := [name for name, path in paths.items() if not Location(spark, path).exists()]:
-        found = Folder(spark, folder).find(f"{name}.csv" for name in as_csv)
-        paths.update({name: found[f"{name}.csv"] for name in as_csv})
-    tables = map_concurrently(spark, lambda name: read_raw_table(spark, name, paths[name]), paths)
-    return RawTables(**dict(zip(paths, tables, strict=True)))
+    paths = {name: path for name, path in paths.items() if Location(spark, path).exists()}
+    if as_csv := [f"{name}.csv" for name in JOIN_KEYS if name not in paths]:
+        found = Folder(spark, folder).find(as_csv, required=complete)
+        paths.update({name.removesuffix(".csv"): path for name, path in found.items()})
+
+    def read(name: str) -> DataFrame:
+        table = read_table(spark, paths[name])
+        if missing := [key for key in JOIN_KEYS[name] if key not in table.columns]:
+            raise MissingColumnError(f"{paths[name]} has no column {', '.join(missing)}")
+        return _ready(name, conform(table, SCHEMAS[name]))
+
+    return dict(zip(paths, map_concurrently(spark, read, paths), strict=True))
+
+
+def find_raw_tables(spark: SparkSession, folder: str) -> RawTables:
+    """All eight tables of an archive, as by ``find_delivery``."""
+    return RawTables(**find_delivery(spark, folder, complete=True))
+
+
+def _is_csv(name: str) -> bool:
+    return name.lower().endswith(".csv")
 
 
 def _ready(name: str, table: DataFrame) -> DataFrame:
