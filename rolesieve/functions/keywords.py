@@ -91,13 +91,16 @@ def first_match(found: ColumnOrName, rules: Iterable[CategoryRule], default: str
     ordered = literal(
         [rule._asdict() for rule in sorted(rules)], "array<struct<term:string,category:string>>"
     )
-    matched = bind(found, lambda terms: F.filter(ordered, lambda r: F.array_contains(terms, r.term)))
+    matched = bind(found, lambda have: F.filter(ordered, lambda r: F.array_contains(have, r.term)))
     return F.coalesce(F.get(matched, 0).category, F.lit(default))
 
 
 def word_count(text: ColumnOrName, words: Sequence[str]) -> Column:
     """How often any of the words occurs with no ASCII letter, digit or underscore next to it."""
-    choices = "|".join(rf"\Q{word}\E" for word in words)
-    pattern = F.lit(rf"(?<!\w)(?:{choices})(?!\w)")
-    # The substring test is much cheaper than the pattern, and most texts fail it.
-    return F.when(contains_any(text, words), F.regexp_count(text, pattern)).otherwise(0)
+    total = F.lit(0)
+    for word in words:
+        # Most texts fail the cheap substring test, and a pattern that starts with the word itself
+        # skips ahead much faster than one that starts by looking behind.
+        pattern = F.lit(rf"\Q{word}\E(?<!\w\Q{word}\E)(?!\w)")
+        total += F.when(F.contains(text, F.lit(word)), F.regexp_count(text, pattern)).otherwise(0)
+    return total

@@ -62,12 +62,12 @@ def sum_if(condition: Column, amount: ColumnOrName = "n") -> Column:
     return F.coalesce(F.sum(F.when(condition, as_column(amount))), F.lit(0))
 
 
-def distinct_sketch(value: ColumnOrName) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of the non-null values, of any type.
+def distinct_sketch(value: ColumnOrName, *others: ColumnOrName) -> Column:
+    """Aggregate: a mergeable HyperLogLog sketch of a non-null value together with any others.
 
     Hashing them first also makes the sketch count the empty string, which it would skip.
     """
-    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), SKETCH_BITS)
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value, *others)), SKETCH_BITS)
 
 
 def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -5,10 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rolesieve.functions.expressions import ColumnOrName, bind
+from rolesieve.functions.expressions import ColumnOrName, as_column, bind
 
 # A word is a run of two or more letters, numbers or underscores, in any script.
-WORD = r"[\p{L}\p{N}_]{2,}"
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
+WORD = WORD_CHARACTER + "{2,}+"
 
 
 def words(text: ColumnOrName, stop_words: Iterable[str]) -> Column:
@@ -18,17 +19,27 @@ def words(text: ColumnOrName, stop_words: Iterable[str]) -> Column:
     return F.filter(found, lambda word: ~word.isin(stop_words)) if stop_words else found
 
 
-def word_pairs(word_list: ColumnOrName) -> Column:
-    """Every two neighbouring words, joined by a space."""
-    return bind(
-        word_list,
-        lambda bound: F.transform(
-            F.slice(bound, 2, F.size(bound)),
-            lambda word, before: F.concat(F.get(bound, before), F.lit(" "), word),
-        ),
-    )
+def neighbours(word_list: ColumnOrName) -> Column:
+    """Every ``word`` with the ``following`` one, which is null for the last."""
+    following = F.slice(word_list, 2, F.size(word_list))
+    return F.arrays_zip(as_column(word_list).alias("word"), following.alias("following"))
+
+
+def word_pair(word: ColumnOrName = "word", following: ColumnOrName = "following") -> Column:
+    """The term for two ``neighbours``; null if nothing follows."""
+    return F.concat(word, F.lit(" "), following)
 
 
 def terms(word_list: ColumnOrName) -> Column:
     """The words followed by the word pairs, one element per occurrence."""
-    return F.concat(word_list, word_pairs(word_list))
+
+    def with_pairs(bound: Column) -> Column:
+        later = F.slice(bound, 2, F.size(bound))
+        return F.concat(bound, F.transform(later, lambda word, at: word_pair(F.get(bound, at), word)))
+
+    return bind(word_list, with_pairs)
+
+
+def phrases(text: ColumnOrName) -> Column:
+    """Every two words that stand in the text with exactly one space between them."""
+    return F.regexp_extract_all(text, F.lit(f"(?<!{WORD_CHARACTER})(?=({WORD} {WORD})){WORD}"), 1)

@@ -62,16 +62,16 @@ def vector_entries(vector: ColumnOrName) -> Column:
 
 def vocabulary_coverage(vectors: DataFrame) -> DataFrame:
     """From ``features`` and ``n_terms``: known and unseen terms, and checksums of the weights."""
-    entries = vector_entries("features")
-    zero = F.lit(0.0)
-    indexed = F.aggregate(entries, zero, lambda total, of: total + of.feature_index * of.value)
+    parts, zero = F.unwrap_udt("features"), F.lit(0.0)
+    weights = parts["values"]
+    indexed = F.zip_with(parts["indices"], weights, lambda index, weight: index * weight)
     return vectors.select(
         "job_id",
-        F.size(entries).alias("n_known"),
-        (F.col("n_terms") - F.size(entries)).alias("n_unseen"),
-        F.aggregate(entries, zero, lambda total, of: total + of.value).alias("weight_sum"),
-        F.coalesce(F.array_max(entries["value"]), zero).alias("max_weight"),
-        indexed.alias("index_weight_sum"),
+        F.size(weights).alias("n_known"),
+        (F.col("n_terms") - F.size(weights)).alias("n_unseen"),
+        F.aggregate(weights, zero, lambda total, value: total + value).alias("weight_sum"),
+        F.coalesce(F.array_max(weights), zero).alias("max_weight"),
+        F.aggregate(indexed, zero, lambda total, value: total + value).alias("index_weight_sum"),
     )
 
 

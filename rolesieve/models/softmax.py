@@ -33,8 +33,6 @@ ROWS_PER_BLOCK = 1_000
 # Every task returns a full gradient, which is not worth doing for fewer rows than this.
 MIN_ROWS_PER_TASK = 1_500
 TREE_FAN_IN = 32
-# A typical p * (1 - p) near the optimum. It only affects how fast the search gets there.
-TYPICAL_CURVATURE = 0.03
 
 _BLOCK_TYPES = {
     "offsets": np.int32,
@@ -69,7 +67,7 @@ def fit_softmax(
             shared = blocks.context.broadcast(models)
             losses, gradients = _sum_over(blocks, lambda block: _data_terms(block, shared.value))
             shared.destroy()
-            return list(map(_add_penalty, points.values(), losses, gradients))
+            return list(map(_objective, points.values(), losses, gradients))
 
         starts = [np.zeros((n_classes, width + 1)) for _ in held_out]
         return minimize_together(starts, evaluate, _preconditioner(moments), max_iterations)
@@ -94,13 +92,14 @@ def probabilities(vector: ColumnOrName, models: Sequence[np.ndarray]) -> Column:
 
 
 def _log_probabilities(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
-    scores = rows.times(weights) + weights[:, -1:]
+    # Only differences between classes matter, so the last class needs no sparse product.
+    scores = np.pad(rows.times(weights[:-1] - weights[-1]), [(0, 1), (0, 0)]) + weights[:, -1:]
     scores -= scores.max(axis=0)
     return scores - np.log(np.exp(scores).sum(axis=0))
 
 
 def _data_terms(block: Block, models: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """Every model's weighted loss on a block, and its gradient."""
+    """Every model's weighted loss on a block, and its gradient for all classes but the last."""
     rows, classes, folds = block
     truth = (classes, np.arange(len(classes)))
     losses, gradients = [], []
@@ -110,11 +109,13 @@ def _data_terms(block: Block, models: Sequence[tuple]) -> tuple[np.ndarray, np.n
         errors = np.exp(log_p)
         errors[truth] -= 1
         losses.append(-(row_weights * log_p[truth]).sum())
-        gradients.append(_sums_with_intercept(rows, errors * row_weights))
+        gradients.append(_sums_with_intercept(rows, errors[:-1] * row_weights))
     return np.array(losses), np.array(gradients)
 
 
-def _add_penalty(weights: np.ndarray, loss: float, gradient: np.ndarray) -> Evaluation:
+def _objective(weights: np.ndarray, loss: float, gradient: np.ndarray) -> Evaluation:
+    """Add the penalty to the summed ``_data_terms``, whose gradient sums to 0 over the classes."""
+    gradient = np.vstack([gradient, -gradient.sum(axis=0)])
     coefficients = np.pad(weights[:, :-1], [(0, 0), (0, 1)])
     return loss + (coefficients**2).sum() / 2, gradient + coefficients
 
@@ -138,8 +139,9 @@ def _preconditioner(moments: np.ndarray) -> Preconditioner:
 
     These few columns cause nearly all of the problem's bad conditioning.
     """
-    n_dense = len(moments)
-    cross, dense = np.hsplit(TYPICAL_CURVATURE * moments, [-n_dense])
+    n_dense, n_rows = len(moments), moments[-1, -1]
+    # This balances the two blocks. It affects only how many passes the search takes.
+    cross, dense = np.hsplit(moments * 2 / math.sqrt(n_rows), [-n_dense])
     inverse = np.linalg.inv(dense + np.diag([1.0] * (n_dense - 1) + [0.0]))
     slopes = np.einsum("de,es->ds", inverse, cross)
 

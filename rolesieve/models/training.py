@@ -17,7 +17,13 @@ from rolesieve.models.cascade import Cascade
 from rolesieve.models.classifier import TextClassifier, with_prediction
 from rolesieve.models.features import FeatureSpace, counted_terms
 from rolesieve.models.folds import FOLDS, SEED, class_sizes, possible_folds, with_folds
-from rolesieve.models.vocabulary import Vocabulary, VocabularyRules, term_counts, vocabulary_table
+from rolesieve.models.vocabulary import (
+    Vocabulary,
+    VocabularyRules,
+    sum_counts,
+    term_counts,
+    vocabulary_table,
+)
 from rolesieve.operators.frames import select_existing, union_by_name
 from rolesieve.plans.training_rows import TITLE_COLUMNS, text_columns
 from rolesieve.rubric import LABELS, LEVELS
@@ -167,9 +173,8 @@ class TrainingSet:
 
         def predict_fold(fold: int) -> DataFrame:
             is_other = F.col("fold") != fold
-            sums = [F.sum(name).alias(name) for name in ("n_docs", "n_occurrences")]
-            others, their_counts = docs.where(is_other), counts.where(is_other).groupBy("term")
-            table = vocabulary_table(their_counts.agg(*sums), others.count(), self.settings.vocabulary)
+            others, their_counts = docs.where(is_other), sum_counts(counts.where(is_other))
+            table = vocabulary_table(their_counts, others.count(), self.settings.vocabulary)
             vocabulary = Vocabulary.from_arrow(table.toArrow())
             predicted = self._fit_on(others, target, vocabulary).predict(docs.where(~is_other), "words")
             return predicted.withColumn("n_terms", F.lit(len(vocabulary.terms))).select(*columns)

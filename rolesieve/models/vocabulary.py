@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rolesieve.functions.numbers import distinct_sketch
-from rolesieve.functions.tokens import terms
+from rolesieve.functions.tokens import neighbours, word_pair
+from rolesieve.operators.counts import stack_rows
 
 # A vocabulary is sent to every executor, so its size has a ceiling.
 MAX_VOCABULARY = 2_000_000
@@ -55,20 +56,31 @@ class Vocabulary:
 def term_counts(docs: DataFrame, *groups: str) -> DataFrame:
     """Per term, and per group if any: ``n_docs`` and ``n_occurrences``.
 
-    Every document emits its distinct terms and then all its occurrences. Both counts thus come
-    from one aggregation, and only per-task totals are shuffled.
+    Each document's word pairs are sorted within its row, where a look at the previous pair tells
+    the first occurrence of a word or pair. No document id is thus shuffled, only per-task totals.
+    A word's counts are the sums over the pairs that start with it.
     """
-    listed = docs.select(*groups, terms("words").alias("every"))
-    emitted = listed.withColumn("once", F.array_distinct("every")).select(
-        *groups, F.size("once").alias("n_once"), F.concat("once", "every").alias("terms")
+    previous = F.array_prepend("pairs", F.lit(None)).alias("previous")
+    in_order = docs.withColumn("pairs", F.sort_array(neighbours("words"))).select(
+        *groups, F.inline(F.arrays_zip(F.col("pairs").alias("pair"), previous))
     )
-    is_once = F.col("position") < F.col("n_once")
-    return (
-        emitted.select(*groups, "n_once", F.posexplode_outer("terms").alias("position", "term"))
-        .groupBy(*groups, "term")
-        .agg(F.count_if(is_once).alias("n_docs"), F.count_if(~is_once).alias("n_occurrences"))
-        .where(F.col("n_docs") > 0)
+    pairs = in_order.groupBy(*groups, "pair.word", "pair.following").agg(
+        F.count("*").alias("n_occurrences"),
+        F.count_if(~F.equal_null("pair.word", "previous.word")).alias("docs_of_word"),
+        F.count_if(~F.equal_null("pair", "previous")).alias("docs_of_pair"),
     )
+    shared = {name: name for name in (*groups, "n_occurrences")}
+    both = [
+        {**shared, "term": "word", "n_docs": "docs_of_word"},
+        {**shared, "term": word_pair(), "n_docs": "docs_of_pair"},
+    ]
+    return sum_counts(stack_rows(pairs, both).dropna(subset="term"), *groups)
+
+
+def sum_counts(counts: DataFrame, *groups: str) -> DataFrame:
+    """Add up ``term_counts`` of disjoint sets of documents."""
+    sums = [F.sum(name).alias(name) for name in ("n_docs", "n_occurrences")]
+    return counts.groupBy(*groups, "term").agg(*sums)
 
 
 def vocabulary_table(counts: DataFrame, n_documents: int, rules: VocabularyRules) -> DataFrame:
@@ -89,7 +101,8 @@ def tfidf_table(docs: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     """One row per document and known term, with its count ``tf`` and its normalized ``weight``."""
     known = F.broadcast(vocabulary.to_table(docs.sparkSession))
     # Whole documents are shuffled, which is far less than their terms would be.
-    occurrences = docs.repartition(key).select(key, F.explode(terms("words")).alias("term"))
+    pairs = docs.repartition(key).select(key, F.inline(neighbours("words")))
+    occurrences = pairs.select(key, F.explode(F.array("word", word_pair())).alias("term"))
     counts = occurrences.join(known, "term").groupBy(key, "term", "idf").count()
     raw = (1 + F.log("count")) * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
@@ -102,17 +115,15 @@ def vocabulary_size_estimate(docs: DataFrame) -> DataFrame:
 
     No term is shuffled; each task hands on two sketches of a fixed size.
     """
-    followed = F.arrays_zip("words", F.slice("words", 2, F.size("words")).alias("following"))
-    places = docs.select(F.posexplode(followed))
-    word, following = F.col("col.words"), F.col("col.following")
-    kinds = {1: word, 2: F.when(F.isnotnull(following), F.struct(word, following))}
+    places = docs.select(F.posexplode(neighbours("words"))).select("pos", "col.*")
+    kinds = {1: ["word"], 2: ["following", "word"]}
     totals = [
         F.struct(
             F.lit(n_words).alias("n_words"),
-            F.count_if(F.isnotnull(term) & (F.col("pos") == 0)).alias("n_postings"),
-            F.count_if(F.isnotnull(term)).alias("n_occurrences"),
-            F.hll_sketch_estimate(distinct_sketch(term)).alias("n_distinct"),
+            F.count(F.when(F.col("pos") == 0, F.col(parts[0]))).alias("n_postings"),
+            F.count(parts[0]).alias("n_occurrences"),
+            F.hll_sketch_estimate(distinct_sketch(*parts)).alias("n_distinct"),
         )
-        for n_words, term in kinds.items()
+        for n_words, parts in kinds.items()
     ]
     return places.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))

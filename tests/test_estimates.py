@@ -3,11 +3,14 @@
 import math
 from collections import defaultdict
 from dataclasses import replace
+from statistics import correlation
 
 import pytest
 
+from rolesieve.functions.keywords import CategoryRule
 from rolesieve.plans.domain import SCIENCE, classified_pool
-from rolesieve.plans.domain_reports import fallback_sample, suggested_terms
+from rolesieve.plans.domain_reports import fallback_sample
+from rolesieve.plans.suggestions import suggested_terms
 from rolesieve.queries import domain, features
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.tables import Tables
@@ -20,8 +23,8 @@ def about(count: int):
     return pytest.approx(count, rel=0.02)
 
 
-def classified(tables: Tables, lexicons: Lexicons | None = None):
-    return classified_pool(tables["postings"], tables["job_industries"], lexicons or tables.lexicons)
+def classified(tables: Tables):
+    return classified_pool(tables["postings"], tables["job_industries"], tables.lexicons)
 
 
 @pytest.mark.parametrize("data", DATA)
@@ -71,26 +74,32 @@ def test_the_fallback_sample_follows_its_size_and_seed(spark, data_dirs):
 
 
 def test_suggestions_are_telling_literal_and_useful(spark):
+    rules = [CategoryRule(1, "Omics", "genom"), CategoryRule(2, "Cells", "aseptic")]
     postings = (
-        [("Omics", "team flow cell", "only here")] * 20
-        + [("Cells", "team hood", "clean, room")] * 20
-        + [(SCIENCE.fallback, "team flow cell", None), (SCIENCE.fallback, None, "clean, room")]
+        [("Team, flow cell", "genomics; only here")] * 20
+        + [("Team, the hood", "aseptic: clean, room")] * 20
+        + [("Team, flow cell", None), ("The team", "clean, room"), (None, None)]
     )
-    pool = table(spark, "taxonomy_category string, title string, description string", postings)
-    assert rows(suggested_terms(pool, Lexicons()), SCIENCE.column, "term", "n_fallback") == [
-        ("Cells", "clean", 1),
-        ("Cells", "room", 1),
-        ("Omics", "cell", 1),
-        ("Omics", "flow", 1),
-        ("Omics", "flow cell", 1),
+    pool = table(spark, "title string, description string", postings)
+    suggested = suggested_terms(pool, Lexicons({"stop_words": ["the"]}, {SCIENCE.lexicon: rules}))
+    assert rows(suggested, SCIENCE.column, "term", "equivalent_words", "n_fallback") == [
+        ("Cells", "clean", "", 1),
+        ("Cells", "room", "", 1),
+        ("Omics", "flow cell", "cell; flow", 1),
     ]
+    has_term, matches_rule = [1] * 20 + [0] * 20 + [1, 0, 0], [1] * 20 + [0] * 23
+    assert rows(suggested, "correlation") == [(pytest.approx(correlation(has_term, matches_rule)),)] * 3
 
 
 def test_rules_that_are_taken_away_are_suggested_again(spark, data_dirs):
-    tables = Tables(spark, data_dirs["medium"])
+    tables, terms = Tables(spark, data_dirs["medium"]), ("aseptic", "virtual screening", "machine learning")
     rules = tables.lexicons.rules(SCIENCE.lexicon)
-    hidden = {(r.category, r.term) for r in rules if r.term in ("aseptic", "virtual screening", "machine learning")}
-    kept = [rule for rule in rules if (rule.category, rule.term) not in hidden]
-    lexicons = replace(tables.lexicons, rule_lists={SCIENCE.lexicon: kept})
-    suggested = rows(suggested_terms(classified(tables, lexicons), lexicons), SCIENCE.column, "term")
-    assert len(hidden) == 3 and hidden <= set(suggested)
+    kept = {SCIENCE.lexicon: [rule for rule in rules if rule.term not in terms]}
+    suggested = suggested_terms(classified(tables), replace(tables.lexicons, rule_lists=kept))
+    offered = {
+        (category, wording)
+        for category, term, words in rows(suggested, SCIENCE.column, "term", "equivalent_words")
+        for wording in (term, *words.split("; "))
+    }
+    hidden = {(rule.category, rule.term) for rule in rules if rule.term in terms}
+    assert len(hidden) == 3 and hidden <= offered
