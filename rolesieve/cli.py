@@ -19,6 +19,7 @@ from rolesieve.plans.domain import classified_pool
 from rolesieve.plans.master import industry_lists
 from rolesieve.plans.scoring import MIN_SCORE, PoolRules, score_master
 from rolesieve.plans.training_rows import training_rows
+from rolesieve.queries.catalog import named_queries
 from rolesieve.session import session_builder
 from rolesieve.sources.folders import Folder
 from rolesieve.sources.outputs import Output
@@ -240,6 +241,19 @@ def stream_labels(
     _wait_for([start_label_upserts(drop_folder_stream(spark, returned), store, keep_running)])
 
 
+@command
+def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
+    """Show the first rows of a ready-made query, or publish all of them under --output."""
+    if name not in (known := named_queries()):
+        raise SystemExit(f"There is no query {name}; see: rolesieve query --help")
+    result = known[name](spark, data_dir)
+    if output:
+        with Output(spark, output).publish() as version:
+            version.report["n_rows"] = version.write_parquet(name, result).count()
+    else:
+        result.show()
+
+
 def _input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The table at a path; if that is a job's output, its table ``name`` as last published."""
     version = Output(spark, path).latest()
@@ -274,6 +288,9 @@ def build_parser() -> argparse.ArgumentParser:
                 subparser.add_argument(option, action="store_true")
             else:
                 subparser.add_argument(option, type=parameter.annotation, default=parameter.default)
+    listing = subparsers.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in named_queries().items())
     return parser
 
 

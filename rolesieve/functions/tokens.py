@@ -35,7 +35,8 @@ def terms(word_list: ColumnOrName) -> Column:
 
     def with_pairs(bound: Column) -> Column:
         later = F.slice(bound, 2, F.size(bound))
-        return F.concat(bound, F.transform(later, lambda word, at: word_pair(F.get(bound, at), word)))
+        pairs = F.transform(later, lambda word, before: word_pair(F.get(bound, before), word))
+        return F.concat(bound, pairs)
 
     return bind(word_list, with_pairs)
 

@@ -1,5 +1,7 @@
 """From the raw archive to the batches that go out for labelling."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,13 +98,13 @@ def run_curation(
     """
     raw = find_raw_tables(spark, raw_folder)
     with restartable_run(spark, output_folder, resume) as run:
-        master = run.stage("master", lambda output: write_master(raw, output)).parquet("master")
+        master = run.stage("master", partial(write_master, raw)).parquet("master")
         scored = score_master(master, rules)
-        pools = run.stage("pools", lambda output: write_pools(scored, rules, output))
+        pools = run.stage("pools", partial(write_pools, scored, rules))
         pool = classified_pool(raw.postings, raw.job_industries, rules.lexicons)
-        classified = run.stage("classified", lambda output: write_classified_pool(pool, output))
+        classified = run.stage("classified", partial(write_classified_pool, pool))
         stored_pool = classified.parquet("classified")
-        batches = run.stage("batches", lambda output: write_batches(stored_pool, output, batch_size))
+        batches = run.stage("batches", partial(write_batches, stored_pool, size=batch_size))
     return _reconcile(master, pools.parquet("pools"), stored_pool, batches.csv("batches"))
 
 

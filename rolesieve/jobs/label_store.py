@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,13 @@ from rolesieve.functions.text import or_empty
 from rolesieve.operators.frames import collect_at_most, union_by_name
 from rolesieve.operators.ordering import keep_last
 from rolesieve.plans.deliveries import csv_files_in
-from rolesieve.plans.returned_labels import VERSION_ORDER, ReturnedBatches
+from rolesieve.plans.returned_labels import AUDIT_COLUMNS, VERSION_ORDER, ReturnedBatches
 from rolesieve.sources.folders import Folder, file_name
-from rolesieve.sources.increments import UpsertTable, read_appended
+from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.outputs import Output, Version
-from rolesieve.sources.scratch import materialize
 
 MAX_BACKFILL_WEEKS = 10_000
+LOADS_BETWEEN_COMPACTIONS = 64
 
 log = logging.getLogger(__name__)
 
@@ -30,19 +31,19 @@ class LabelStore:
 
     def __init__(self, output: Output):
         self._output = output
-        self._labels = UpsertTable(output, "labels", "job_id")
+        self._tables = IncrementalTables(output, "labels", "job_id")
 
     def labels(self) -> DataFrame:
-        """Per ``job_id``: its last record, ``n_versions``, ``first_seen_on`` and ``last_seen_on``."""
-        return self._labels.read()
+        """Per ``job_id``: its last record, its number of records, and when it was seen."""
+        return self._tables.current_rows()
 
     def files(self) -> DataFrame:
         """Every file taken in, with its size or the reason why it could not be read."""
-        return read_appended(self._output.history(), "files")
+        return self._tables.read("files").select(*AUDIT_COLUMNS)
 
     def distribution(self) -> DataFrame:
         """Per label: how many of its records are current, and how many have been superseded."""
-        return read_appended(self._output.history(), "distribution")
+        return self._tables.read("distribution")
 
     def load_folder(self, folder: Folder) -> Version:
         """Take in the new CSV files of a drop folder; those loaded before are not opened."""
@@ -58,52 +59,53 @@ class LabelStore:
     def load(
         self, files: DataFrame, read: Callable[[DataFrame], DataFrame] | None = None
     ) -> Version:
-        """Take in those of the files that are new, and return the version that is then current.
+        """Take in those of the files that are new, and return the version that has them.
 
         ``files`` has ``file_path``, ``modified_at`` and, unless ``read`` adds it, ``content``.
         """
-        before = self._output.latest()
-        if before:
+        if before := self._output.latest():
             files = files.join(self.files(), file_name() == F.col("source_batch_file"), "left_anti")
-        batches = ReturnedBatches(read(files) if read else files)
-        overview = batches.overview
-        if before and not overview.n_files:
-            return before
-        if overview.n_unreadable:
-            log.warning("%d of %d new files are unreadable", overview.n_unreadable, overview.n_files)
+            if files.isEmpty():
+                return before
+        with self._output.publish() as version:
+            keep_files = partial(version.write_parquet, "files")
+            batches = ReturnedBatches(read(files) if read else files, store=keep_files)
+            self._upsert(version, batches.records("modified_at"), is_first=before is None)
+            version.report.update(batches.totals)
+        if n_unreadable := batches.totals["n_unreadable"]:
+            log.warning("%d files of %s could not be read", n_unreadable, version.path)
+        if self._tables.n_increments() > LOADS_BETWEEN_COMPACTIONS:
+            self.compact()
+        return version
+
+    def compact(self) -> None:
+        """Fold all loads so far into one version, which is cheaper to read."""
+        with self._output.publish() as version:
+            self._tables.compact(version, "files", "distribution")
 
+    def _upsert(self, version: Version, records: DataFrame, is_first: bool) -> None:
         day = F.col("modified_at").cast("date")
-        seen_once = {"n_versions": F.lit(1).cast("bigint"), "first_seen_on": day, "last_seen_on": day}
-        records = batches.records("modified_at").withColumns(seen_once).drop("modified_at")
-        stored = materialize(self._labels.read(records.select("job_id").distinct())) if before else None
+        seen_once = {"n_versions": F.lit(1), "first_seen_on": day, "last_seen_on": day}
+        rivals = [records.withColumns(seen_once).drop("modified_at")]
+        # Every record starts as superseded; former winners are demoted and the new ones promoted.
+        changes = [_counted(records, n_current=0, n_superseded=1)]
+        if not is_first:
+            touched = self._tables.current_rows(records.select("job_id").distinct())
+            former = self._tables.retire(version, touched)
+            rivals.append(former)
+            changes += [self.distribution(), _counted(former, n_current=-1, n_superseded=1)]
         winners = keep_last(
-            records if stored is None else records.unionByName(stored),
+            union_by_name(rivals),
             "job_id",
             VERSION_ORDER,
             n_versions=F.sum("n_versions"),
             first_seen_on=F.min("first_seen_on"),
             last_seen_on=F.max("last_seen_on"),
         )
-        with self._output.publish() as version:
-            version.write_parquet("files", batches.audit())
-            winners = self._labels.upsert(version, winners, replaced=stored)
-            # Every record starts as superseded; winners are promoted and former winners demoted.
-            changes = [_counted(records, 0, 1), _counted(winners, 1, -1)]
-            if stored is not None:
-                changes += [_counted(stored, -1, 1), self.distribution()]
-            totals = [F.sum(name).alias(name) for name in ("n_current", "n_superseded")]
-            version.write_parquet("distribution", union_by_name(changes).groupBy("label").agg(*totals))
-            version.report.update(
-                n_files=overview.n_files,
-                n_unreadable=overview.n_unreadable,
-                n_records=overview.n_records,
-                complete=["distribution"],
-            )
-        return version
-
-    def compact(self) -> None:
-        """Fold the loads so far into one, which makes later loads and reads cheaper."""
-        self._labels.compact()
+        changes.append(_counted(self._tables.add(version, winners), n_current=1, n_superseded=-1))
+        totals = [F.sum(name).alias(name) for name in ("n_current", "n_superseded")]
+        distribution = union_by_name(changes).groupBy("label").agg(*totals)
+        self._tables.rewrite(version, "distribution", distribution)
 
 
 def _counted(records: DataFrame, n_current: int, n_superseded: int) -> DataFrame:

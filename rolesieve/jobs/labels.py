@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def read_returned(folder: Folder, extra_fields: Sequence[str] = ()) -> ReturnedB
     """Parse the CSV files that lie directly in a folder, and warn of those that cannot be read."""
     files = folder.read(csv_files_in(folder.files(recursive=False)))
     batches = ReturnedBatches(files, extra_fields)
-    if n_unreadable := batches.overview.n_unreadable:
+    if n_unreadable := batches.totals["n_unreadable"]:
         log.warning("Skipping %d unreadable files in %s; see the audit", n_unreadable, folder.path)
     return batches
 
@@ -39,37 +40,30 @@ def read_returned(folder: Folder, extra_fields: Sequence[str] = ()) -> ReturnedB
 def merge_batches(folder: Folder, output: Output, extra_fields: Sequence[str] = ()) -> Version:
     """Publish the ``merged`` labels, with the ``files``, ``duplicates`` and ``counts`` audits."""
     batches = read_returned(folder, extra_fields)
-    overview = batches.overview
-    if not overview.n_files:
+    if not batches.totals["n_files"]:
         raise FileNotFoundError(f"No CSV file in {folder.path}")
-    for name in ID_FIELDS:
-        if not overview[name]:
-            log.warning("No readable file in %s has the column %s", folder.path, name)
+    for name in batches.absent_ids:
+        log.warning("No readable file in %s has the column %s", folder.path, name)
     merged = materialize(batches.merged())
+    tables = {
+        "merged": merged,
+        "files": batches.audit(),
+        "duplicates": duplicate_audit(batches.records(), ID_FIELDS),
+        "counts": first_look(merged).orderBy("field", "place"),
+    }
     with output.publish() as version:
-        tables = {
-            "merged": merged,
-            "files": batches.audit(),
-            "duplicates": duplicate_audit(batches.records(), ID_FIELDS),
-            "counts": first_look(merged).orderBy("field", "place"),
-        }
         version.write_csv_tables(tables, byte_order_mark=True)
-        version.report.update(
-            n_files=overview.n_files,
-            n_unreadable=overview.n_unreadable,
-            n_records=overview.n_records,
-            n_merged=merged.count(),
-        )
+        version.report.update(batches.totals, n_merged=merged.count())
     return version
 
 
 def write_review_records(files: DataFrame, output: Output) -> Version:
     """Publish the ``records`` of spot-check files in one schema, and the ``refused`` files."""
     parsed = materialize(corrections.parse_review_files(files))
-    report = corrections.review_file_report(parsed)
+    refused = corrections.review_file_report(parsed).where(~F.col("accepted"))
     with output.publish() as version:
         version.write_parquet("records", corrections.review_records(parsed))
-        version.write_csv("refused", report.where(~F.col("accepted")).select("file_path", "error", "missing"))
+        version.write_csv("refused", refused.select("file_path", "error", "missing"))
     return version
 
 
@@ -141,7 +135,7 @@ def read_chart_series(charts: Version) -> DataFrame:
 
 
 def write_summary(reports: Version, output: Output) -> Version:
-    """Publish the summary as a text file, from the published report tables, and report its lines."""
+    """Publish the summary of the published report tables as a text file, and report its lines."""
     numbered = label_reports.summary_lines(read_distributions(reports, SUMMARY_REPORTS))
     lines = [line for _, line in sorted(numbered.collect())]
     with output.publish() as version:
@@ -166,8 +160,8 @@ def run_labelling(
     last finished stage.
     """
     with restartable_run(spark, output_folder, resume) as run:
-        merged = run.stage("merged", lambda output: merge_batches(Folder(spark, batch_folder), output))
-        cleaned = run.stage("cleaned", lambda output: write_cleaned_labels(reviewed, lexicons, output))
+        merged = run.stage("merged", partial(merge_batches, Folder(spark, batch_folder)))
+        cleaned = run.stage("cleaned", partial(write_cleaned_labels, reviewed, lexicons))
         rows = label_reports.with_industries(cleaned.csv("cleaned"), industry_lists)
         reports = run.stage("reports", lambda output: write_reports(rows, output))
         run.stage("summary", lambda output: write_summary(reports, output))

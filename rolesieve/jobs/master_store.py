@@ -1,6 +1,6 @@
 """The master table as a stored table that takes in new postings and late context."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,14 @@ from rolesieve.operators.frames import constant_table, union_by_name
 from rolesieve.operators.joins import hot_keys, salted_left_join
 from rolesieve.plans.master import ADDED_COLUMNS, posting_master
 from rolesieve.session import map_concurrently
-from rolesieve.sources.increments import UpsertTable, read_appended
+from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.outputs import Output, Version
 from rolesieve.sources.scratch import materialize
 from rolesieve.sources.tables import JOIN_KEYS, SCHEMAS, RawTables
 
+# Rows of some of the raw tables, by table name.
+Delivery = Mapping[str, DataFrame]
+
 # Each table of links from postings, with the code list that names its codes.
 CODE_LISTS = {"job_skills": "skills", "job_industries": "industries"}
 COMPANY_TABLES = ("companies", "company_industries", "company_specialities")
@@ -30,81 +33,84 @@ class MasterStore:
 
     def __init__(self, output: Output):
         self._output = output
-        self._master = UpsertTable(output, "master", "job_id")
+        self._tables = IncrementalTables(output, "master", "job_id")
 
     def deliveries(self) -> list[str]:
-        """The names of the deliveries applied so far, newest first."""
-        return [v.report["delivery"] for v in self._output.history() if "delivery" in v.report]
+        """The names of the deliveries applied so far, oldest first."""
+        latest = self._output.latest()
+        return latest.report["deliveries"] if latest else []
 
     def master(self) -> DataFrame:
         """The master table, with each row's ``change`` in the last delivery."""
-        rows = self._master.read()
-        change = F.when(F.col("delivery") == self.deliveries()[0], F.col("change"))
+        rows = self._tables.current_rows()
+        change = F.when(F.col("delivery") == self.deliveries()[-1], F.col("change"))
         return rows.withColumn("change", change.otherwise("unchanged")).drop("delivery")
 
-    def apply(self, name: str, delivery: Mapping[str, DataFrame]) -> Version:
+    def apply(self, name: str, delivery: Delivery) -> Version:
         """Take in a delivery, unless one of that name has been, and return the current version."""
         if unknown := sorted(set(delivery) - set(JOIN_KEYS)):
             raise ValueError(f"Not a raw table: {', '.join(unknown)}")
         applied = self.deliveries()
         if name in applied:
             return self._output.current()
-        spark, needed = self._output.spark, ["postings"] if applied else JOIN_KEYS
-        absent = [table for table in needed if table not in delivery]
-        delivery = {**delivery, **{t: constant_table(spark, [], SCHEMAS[t]) for t in absent}}
+        delivery = self._with_empty_tables(delivery, ["postings"] if applied else JOIN_KEYS)
         with self._output.publish() as version:
             context = self._store_context(version, delivery, is_first=not applied)
             if applied:
-                replaced = materialize(self._touched_ids(delivery, context))
-                postings = materialize(self._postings_to_join(delivery["postings"], replaced))
+                touched = self._tables.retire(version, self._touched_ids(delivery, context))
+                postings = materialize(self._postings_to_join(delivery["postings"], touched))
             else:
-                replaced = None
                 postings = delivery["postings"].withColumn("change", F.lit("inserted"))
-            rows = posting_master(RawTables(postings, **context)).withColumn("delivery", F.lit(name))
-            written = self._master.upsert(version, rows, replaced)
-            version.report.update(delivery=name, n_rows_written=written.count())
+            rows = posting_master(RawTables(postings, **context))
+            written = self._tables.add(version, rows.withColumn("delivery", F.lit(name)))
+            version.report.update(deliveries=[*applied, name], n_rows_written=written.count())
         return version
 
     def compact(self) -> None:
-        """Fold the master rows of all deliveries into one version, which is cheaper to read."""
-        self._master.compact()
+        """Fold all deliveries so far into one version, which is cheaper to read."""
+        with self._output.publish() as version:
+            self._tables.compact(version, *CONTEXT_TABLES)
+            version.report["deliveries"] = self.deliveries()
 
-    def _store_context(
-        self, version: Version, delivery: Mapping[str, DataFrame], is_first: bool
-    ) -> dict[str, DataFrame]:
+    def _with_empty_tables(self, delivery: Delivery, needed: Iterable[str]) -> Delivery:
+        spark, absent = self._output.spark, [name for name in needed if name not in delivery]
+        return {**delivery, **{name: constant_table(spark, [], SCHEMAS[name]) for name in absent}}
+
+    def _store_context(self, version: Version, delivery: Delivery, is_first: bool) -> Delivery:
         """Add the delivered context rows to the store, and return the context tables in full."""
-        history = list(self._output.history())
-        tables = {name: delivery[name] for name in CONTEXT_TABLES if name in delivery}
-        code_lists = [name for name in CODE_LISTS.values() if name in tables and not is_first]
-        for name in code_lists:
-            others = read_appended(history, name).join(tables[name], list(JOIN_KEYS[name]), "anti")
-            tables[name] = union_by_name([tables[name], others])
-        version.report["complete"] = code_lists
-        map_concurrently(version.spark, lambda name: version.write_parquet(name, tables[name]), tables)
-        return {name: read_appended([version, *history], name) for name in CONTEXT_TABLES}
-
-    def _touched_ids(
-        self, delivery: Mapping[str, DataFrame], context: Mapping[str, DataFrame]
-    ) -> DataFrame:
+
+        def store(name: str) -> None:
+            rows = delivery[name]
+            if is_first or name not in CODE_LISTS.values():
+                version.write_parquet(name, rows)
+            else:
+                other_codes = self._tables.read(name).join(rows, list(JOIN_KEYS[name]), "left_anti")
+                self._tables.rewrite(version, name, union_by_name([rows, other_codes]))
+
+        map_concurrently(version.spark, store, set(CONTEXT_TABLES) & set(delivery))
+        return {name: self._tables.read(name, version) for name in CONTEXT_TABLES}
+
+    def _touched_ids(self, delivery: Delivery, context: Delivery) -> DataFrame:
         """The stored postings that are delivered again, or whose links, codes or employer are."""
-        stored = self._master.read().select("job_id", "company_id")
+        stored = self._tables.current_rows().select("job_id", "company_id")
         named = [delivery[name] for name in ("postings", *CODE_LISTS) if name in delivery]
         named += [
-            context[links].join(delivery[codes], list(JOIN_KEYS[codes]), "semi")
+            context[links].join(delivery[codes], list(JOIN_KEYS[codes]), "left_semi")
             for links, codes in CODE_LISTS.items()
             if codes in delivery
         ]
         if of_employers := [delivery[name] for name in COMPANY_TABLES if name in delivery]:
             employers = union_by_name(table.select("company_id") for table in of_employers)
             changed = employers.distinct().withColumn("changed", F.lit(True))
-            hot = hot_keys(stored, "company_id")
-            named.append(salted_left_join(stored, changed, "company_id", hot, "job_id").where("changed"))
+            large_employers = hot_keys(stored, "company_id")
+            marked = salted_left_join(stored, changed, "company_id", large_employers, "job_id")
+            named.append(marked.where("changed"))
         ids = union_by_name(table.select("job_id") for table in named).distinct()
-        return ids.join(stored, "job_id", "semi")
+        return ids.join(stored, "job_id", "left_semi")
 
     def _postings_to_join(self, delivered: DataFrame, touched_ids: DataFrame) -> DataFrame:
         """The delivered postings and the other touched ones, each with its kind of ``change``."""
-        others = self._master.read(touched_ids.join(delivered, "job_id", "anti"))
+        others = self._tables.current_rows(touched_ids.join(delivered, "job_id", "left_anti"))
         as_scraped = others.drop(*ADDED_COLUMNS, "change", "delivery").dropDuplicates(["job_id"])
         updated = F.lit("updated")
         marked = delivered.join(touched_ids.withColumn("change", updated), "job_id", "left")

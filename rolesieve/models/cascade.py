@@ -22,7 +22,7 @@ ANSWER_COLUMNS = {
     "probabilities": "map<string,double>",
 }
 ANSWER_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in ANSWER_COLUMNS.items())
-REJECTION = "The relevance model classified this posting as '%s', so it gets no AI-integration level."
+REJECTION = "This posting was classified as '%s', so it gets no AI-integration level."
 
 
 @dataclass(frozen=True)
@@ -44,18 +44,18 @@ class Cascade:
         return cls(*map_concurrently(spark, lambda path: TextClassifier.load(spark, path), paths))
 
     def answer(self, rows: DataFrame) -> DataFrame:
-        """Add the ``ANSWER_COLUMNS`` to a table or stream with a ``model_text``, without a shuffle."""
+        """Add the ``ANSWER_COLUMNS`` to a table or stream of ``model_text``, without a shuffle."""
         of_gate, of_level = (
             F.map_from_arrays(string_array(model.classes), F.get("_both", index))
             for index, model in enumerate((self.gate, self.level))
         )
-        relevant = F.col("relevant")
+        relevant, rejection = F.col("relevant"), F.format_string(REJECTION, "relevance_prediction")
         answered = (
             rows.withColumn("_both", self._probabilities())
             .withColumn("relevance_probabilities", of_gate)
             .withColumn("relevance_prediction", best_class("relevance_probabilities"))
             .withColumn("relevant", ~F.col("relevance_prediction").isin(*self.rejected))
-            .withColumn("message", F.when(~relevant, F.format_string(REJECTION, "relevance_prediction")))
+            .withColumn("message", F.when(~relevant, rejection))
             .withColumn("probabilities", F.when(relevant, of_level))
             .withColumn("prediction", best_class("probabilities"))
         )

@@ -104,8 +104,8 @@ class FeatureSpace:
         if word_list is None:
             word_list = words(text, self.stop_words)
         counts = keyword_counts(text, self.counted) if self.counted else literal([], "array<int>")
-        terms_and_idf = (pa.array(self.vocabulary.terms, pa.string()), np.array(self.vocabulary.idf))
-        shared = SparkSession.active().sparkContext.broadcast(terms_and_idf)
+        terms, idf = pa.array(self.vocabulary.terms, pa.string()), np.array(self.vocabulary.idf)
+        shared = SparkSession.active().sparkContext.broadcast((terms, idf))
         width = self.width
 
         @F.arrow_udf(VectorUDT())

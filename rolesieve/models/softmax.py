@@ -14,6 +14,7 @@ A model's ``weights`` have one line per class: its coefficients, and its interce
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from rolesieve.models.sparse import SparseRows
 # Rows with their class indices and folds.
 Block = tuple[SparseRows, np.ndarray, np.ndarray]
 
-# Small enough for a block's arrays to stay in the processor's cache.
-ROWS_PER_BLOCK = 1_000
+# A task holds one block at a time.
+ROWS_PER_BLOCK = 5_000
 # Every task returns a full gradient, which is not worth doing for fewer rows than this.
 MIN_ROWS_PER_TASK = 1_500
 TREE_FAN_IN = 32
@@ -59,7 +60,8 @@ def fit_softmax(
     """
     blocks = _cached_blocks(examples, n_rows, width)
     try:
-        sizes, moments = _sum_over(blocks, lambda block: _describe(block, n_classes, n_dense, held_out))
+        describe = partial(_describe, n_classes=n_classes, n_dense=n_dense, held_out=held_out)
+        sizes, moments = _sum_over(blocks, describe)
         class_weights = sizes.sum(axis=1, keepdims=True) / (n_classes * sizes)
 
         def evaluate(points: Mapping[int, np.ndarray]) -> list[Evaluation]:

@@ -37,7 +37,7 @@ class TooFewClassesError(ValueError):
 
 
 class Target(NamedTuple):
-    """What a classifier learns: a column, its possible classes, and whether keywords are counted."""
+    """A column to learn, its possible classes, and whether keyword counts are features."""
 
     name: str
     column: str
@@ -73,14 +73,16 @@ class Validation(NamedTuple):
 
 def without_prediction(rows: DataFrame) -> DataFrame:
     """Add a null ``predicted`` and ``probability``, for rows that no model could be fitted for."""
-    nothing = F.lit(None)
-    return rows.withColumns({"predicted": nothing.cast("string"), "probability": nothing.cast("double")})
+    types = {"predicted": "string", "probability": "double"}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
 
 
 class TrainingSet:
     """Training rows, cut into words once and stored, on which both targets can be learned."""
 
-    def __init__(self, rows: DataFrame, lexicons: Lexicons, settings: TrainingSettings | None = None):
+    def __init__(
+        self, rows: DataFrame, lexicons: Lexicons, settings: TrainingSettings | None = None
+    ):
         """``rows`` is a result of ``plans.training_rows.training_rows``."""
         self.settings = settings or TrainingSettings()
         self._lexicons = lexicons
@@ -176,10 +178,12 @@ class TrainingSet:
             others, their_counts = docs.where(is_other), sum_counts(counts.where(is_other))
             table = vocabulary_table(their_counts, others.count(), self.settings.vocabulary)
             vocabulary = Vocabulary.from_arrow(table.toArrow())
-            predicted = self._fit_on(others, target, vocabulary).predict(docs.where(~is_other), "words")
+            model = self._fit_on(others, target, vocabulary)
+            predicted = model.predict(docs.where(~is_other), "words")
             return predicted.withColumn("n_terms", F.lit(len(vocabulary.terms))).select(*columns)
 
-        return union_by_name(map_concurrently(docs.sparkSession, predict_fold, range(1, n_folds + 1)))
+        folds = range(1, n_folds + 1)
+        return union_by_name(map_concurrently(docs.sparkSession, predict_fold, folds))
 
     @property
     def _stop_words(self) -> tuple[str, ...]:
@@ -205,7 +209,11 @@ class TrainingSet:
         return self._classifier(target, space, *self._solve(examples, target, space, [None]))
 
     def _solve(
-        self, examples: DataFrame, target: Target, space: FeatureSpace, held_out: Sequence[int | None]
+        self,
+        examples: DataFrame,
+        target: Target,
+        space: FeatureSpace,
+        held_out: Sequence[int | None],
     ) -> list[np.ndarray]:
         classes = self.classes(target)
         if len(classes) < 2:
@@ -221,5 +229,7 @@ class TrainingSet:
             max_iterations=self.settings.max_iterations,
         )
 
-    def _classifier(self, target: Target, space: FeatureSpace, weights: np.ndarray) -> TextClassifier:
+    def _classifier(
+        self, target: Target, space: FeatureSpace, weights: np.ndarray
+    ) -> TextClassifier:
         return TextClassifier(space, self.classes(target), weights, self._text_columns)

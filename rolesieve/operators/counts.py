@@ -68,7 +68,11 @@ def zero_filled(counts: DataFrame, keep_others: bool = False, **axes: Sequence[s
     """
     schema = ", ".join(f"{name} string" for name in axes)
     grid = constant_table(counts.sparkSession, product(*axes.values()), schema)
-    return grid.join(counts, list(axes), "full" if keep_others else "left").fillna(0)
+    # A join would let Spark infer filters on the axes, and push them into the counted rows' plan.
+    figures = [F.max(name).alias(name) for name in counts.columns if name not in axes]
+    both = union_by_name([counts, grid.withColumn("_in_grid", F.lit(True))])
+    filled = both.groupBy(*axes).agg(*figures, F.bool_or("_in_grid").alias("_in_grid"))
+    return (filled if keep_others else filled.where("_in_grid")).drop("_in_grid").fillna(0)
 
 
 def percent_within(*groups: str) -> Column:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolesieve.functions.csv_text import csv_fields, csv_lines, ends_inside_quotes
-from rolesieve.functions.expressions import bind
 
 
 def parse_files(files: DataFrame, max_records: int | None = None) -> DataFrame:
@@ -20,7 +19,7 @@ def parse_files(files: DataFrame, max_records: int | None = None) -> DataFrame:
         lines = F.slice(lines, 1, max_records + 1)
         cut_off = (F.size("_rows") <= max_records) & cut_off
     rows = F.col("_rows")
-    too_wide = bind(F.size(F.get(rows, 0)), lambda width: F.exists(rows, lambda r: F.size(r) > width))
+    too_wide = F.array_max(F.transform(rows, lambda row: F.size(row))) > F.size(F.get(rows, 0))
     error = (
         F.when(F.isnull("content"), "unreadable")
         .when(cut_off, "open_quote")

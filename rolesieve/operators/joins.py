@@ -13,7 +13,7 @@ from rolesieve.functions.numbers import sum_if
 from rolesieve.operators.frames import union_by_name
 
 LIST_SEPARATOR = "; "
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 20_000
 MAX_HOT_KEYS = 100_000
 
 

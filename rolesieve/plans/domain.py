@@ -135,7 +135,8 @@ def with_tool_mentions(postings: DataFrame) -> DataFrame:
         "sas_mention": word_count("_lower", ["sas"]) > 0,
         "ind_nda_hits": word_count("_text", FILING_WORDS),
     }
-    return texts.withColumn("_lower", F.lower("_text")).withColumns(mentions).drop("_text", "_lower")
+    lowered = texts.withColumn("_lower", F.lower("_text"))
+    return lowered.withColumns(mentions).drop("_text", "_lower")
 
 
 def classify_postings(

@@ -15,7 +15,13 @@ from rolesieve.functions.numbers import (
     sum_if,
 )
 from rolesieve.functions.text import or_empty, strip
-from rolesieve.operators.counts import Field, percent_within, value_counts, with_percent, zero_filled
+from rolesieve.operators.counts import (
+    Field,
+    percent_within,
+    value_counts,
+    with_percent,
+    zero_filled,
+)
 from rolesieve.operators.crosstabs import Crosstab, crosstabs
 from rolesieve.operators.ordering import number_rows, top_per_group
 from rolesieve.rubric import ADJACENT, CORE, INTENSITIES, LABELS_BY_SHORT_NAME, LEVELS
@@ -42,7 +48,9 @@ DISTRIBUTIONS = {
     "role": Distribution(ROLE, ("role", "count", "percent")),
     "confidence": Distribution(CONFIDENCE, ("confidence", "count", "percent")),
     "needs_human_review": Distribution(REVIEW_FLAG, ("needs_human_review", "count", "percent")),
-    "adjacent_role": Distribution(ROLE, ("adjacent_role", "count", "percent_of_adjacent"), ADJACENT),
+    "adjacent_role": Distribution(
+        ROLE, ("adjacent_role", "count", "percent_of_adjacent"), ADJACENT
+    ),
     "core_role": Distribution(ROLE, ("core_role", "count", "percent_of_core"), CORE),
     "core_company": Distribution(
         "company_name", ("company_name", "core_count", "percent_of_core"), CORE
@@ -125,7 +133,8 @@ def level_distribution(rows: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == label).alias(f"n_{name}")
         for name, label in LABELS_BY_SHORT_NAME.items()
     ]
-    counts = zero_filled(rows.groupBy("level").agg(F.count("*").alias("n"), *of_labels), level=LEVELS)
+    present = rows.groupBy("level").agg(F.count("*").alias("n"), *of_labels)
+    counts = zero_filled(present, level=LEVELS)
     return counts.select("level", "n", percent_within().alias("percent"), *counts.columns[2:])
 
 
@@ -158,7 +167,7 @@ def headline_figures(counts: DataFrame) -> DataFrame:
 
 
 def summary_lines(counts: DataFrame, top_roles: int = SUMMARY_ROLES) -> DataFrame:
-    """``line_no`` and ``line`` of the summary: pool size, label shares and the largest Core roles."""
+    """The summary's numbered lines: pool size, label shares and the largest Core roles."""
     pool_size = F.format_string(
         "- Broad biotech/life-science candidate pool: %s job postings", format_count("n_total")
     )
@@ -176,4 +185,5 @@ def summary_lines(counts: DataFrame, top_roles: int = SUMMARY_ROLES) -> DataFram
 
 
 def _share_line(name: Column, count: str, share: str, suffix: str = "") -> Column:
-    return F.format_string(f"- %s: %s (%s{suffix})", name, format_count(count), format_percent(share))
+    template = f"- %s: %s (%s{suffix})"
+    return F.format_string(template, name, format_count(count), format_percent(share))

@@ -107,7 +107,7 @@ def with_posting_context(labelled: DataFrame, raw: RawTables) -> DataFrame:
     Of an employer's several descriptions, the first in code point order is taken.
     """
     one_profile = raw.companies.groupBy("company_id").agg(F.min("description").alias("description"))
-    postings = raw.postings.select("job_id", "company_id")
+    postings = raw.postings.select("job_id", "company_id").join(labelled, "job_id", "left_semi")
     context = posting_master(replace(raw, postings=postings, companies=one_profile))
     wanted = context.select("job_id", "job_skill_names", *COMPANY_LISTS, "company_description")
     return labelled.join(wanted, "job_id", "left")

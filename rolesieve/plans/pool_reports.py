@@ -64,7 +64,9 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHO
     """
     evidence = scoring.has_core_evidence().alias("evidence")
     histogram = count_rows(scored, *scoring.SCORE_COLUMNS, VETO, evidence)
-    empty_bar = constant_table(scored.sparkSession, [(0, 0, True, False, 0)], histogram.schema.toDDL())
+    # An empty bar makes every pair appear even if there are no postings.
+    schema = histogram.schema.toDDL()
+    empty_bar = constant_table(scored.sparkSession, [(0, 0, True, False, 0)], schema)
     grid = literal(list(thresholds), "array<int>")
     depth = scoring.pool_depth(F.col("biotech_min"), F.col("computational_min"), F.col("evidence"))
     return (
@@ -119,7 +121,9 @@ def employer_profiles(raw: RawTables, rules: PoolRules) -> DataFrame:
     depths = scoring.posting_depths(raw, rules, "company_id", "company_name", "title")
     postings = materialize(depths.where(F.isnotnull("company_id")))
     sizes = postings.groupBy("company_id").agg(
-        F.count("*").alias("n_postings"), F.count_distinct("title").alias("n_titles"), *_pool_sizes()
+        F.count("*").alias("n_postings"),
+        F.count_distinct("title").alias("n_titles"),
+        *_pool_sizes(),
     )
     spellings = count_rows(postings.dropna(subset="company_name"), "company_id", "company_name")
     usual = F.min_by("company_name", F.struct(-F.col("n"), "company_name")).alias("company_name")

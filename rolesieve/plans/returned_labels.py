@@ -1,6 +1,6 @@
 """Reading, auditing and merging the batch files that labellers return."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
@@ -28,6 +28,7 @@ LABEL_FIELDS = (
     "ai_notes",
 )
 ID_FIELDS = ("job_id", "agent_row_id")
+AUDIT_COLUMNS = ("source_batch_file", "n_rows", "n_columns", "error")
 
 # Of two records, the later one by these columns wins. Names compare as text; arrival plays no role.
 VERSION_ORDER = ("source_batch_file", "row_no")
@@ -36,33 +37,36 @@ TOP_ROLES = 20
 
 
 class ReturnedBatches:
-    """A set of returned CSV files, parsed once so that audit and records always agree."""
-
-    def __init__(self, files: DataFrame, extra_fields: Sequence[str] = ()):
-        """``files`` has ``file_path`` and ``content``; ``extra_fields`` are carried along as text."""
-        named = files.withColumn("source_batch_file", file_name())
-        self._parsed = materialize(parse_files(named))
+    """A set of returned CSV files, parsed once and stored, so that audit and records agree."""
+
+    def __init__(
+        self,
+        files: DataFrame,
+        extra_fields: Sequence[str] = (),
+        store: Callable[[DataFrame], DataFrame] = materialize,
+    ):
+        """``files`` has ``file_path`` and ``content``; ``extra_fields`` are kept as text."""
+        facts = {
+            "source_batch_file": file_name(),
+            "n_rows": F.array_size("records").cast("bigint"),
+            "n_columns": F.array_size("header") + 1,
+        }
+        self._parsed = store(parse_files(files).withColumns(facts))
         self._fields = (*LABEL_FIELDS, *extra_fields)
 
-    @cached_property
-    def overview(self) -> Row:
-        """Numbers of files and records, and for each id field whether any readable file has it."""
-        has = [(F.count_if(F.array_contains("header", name)) > 0).alias(name) for name in ID_FIELDS]
-        return self._parsed.agg(
-            F.count("*").alias("n_files"),
-            F.count("error").alias("n_unreadable"),
-            sum_if(F.isnull("error"), F.size("records")).alias("n_records"),
-            *has,
-        ).first()
+    @property
+    def totals(self) -> dict[str, int]:
+        """The numbers of files, of unreadable files and of records."""
+        return {name: self._overview[name] for name in ("n_files", "n_unreadable", "n_records")}
+
+    @property
+    def absent_ids(self) -> list[str]:
+        """Those of the ``ID_FIELDS`` that no readable file has."""
+        return [name for name in ID_FIELDS if not self._overview[name]]
 
     def audit(self) -> DataFrame:
         """Per file: its records and its columns, the added file name included, or its error."""
-        return self._parsed.select(
-            "source_batch_file",
-            F.array_size("records").cast("bigint").alias("n_rows"),
-            (F.array_size("header") + 1).alias("n_columns"),
-            "error",
-        )
+        return self._parsed.select(*AUDIT_COLUMNS)
 
     def records(self, *file_columns: str) -> DataFrame:
         """The typed records of all readable files, aligned by column name, with their origin."""
@@ -75,7 +79,18 @@ class ReturnedBatches:
     def merged(self) -> DataFrame:
         """The last record of every posting; all records if no file has a ``job_id`` column."""
         records = self.records().select(*self._fields, *VERSION_ORDER)
-        return keep_last(records, "job_id", VERSION_ORDER) if self.overview.job_id else records
+        if "job_id" in self.absent_ids:
+            return records
+        return keep_last(records, "job_id", VERSION_ORDER)
+
+    @cached_property
+    def _overview(self) -> Row:
+        return self._parsed.agg(
+            F.count("*").alias("n_files"),
+            F.count("error").alias("n_unreadable"),
+            sum_if(F.isnull("error"), "n_rows").alias("n_records"),
+            *(F.count_if(F.array_contains("header", name)).alias(name) for name in ID_FIELDS),
+        ).first()
 
 
 def first_look(merged: DataFrame, top_roles: int = TOP_ROLES) -> DataFrame:

@@ -28,7 +28,8 @@ def master_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postings_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the postings as CSV and load them again."""
-    exported = curation.export_postings(Tables(spark, data_dir)["postings"], Output.temporary(spark))
+    postings = Tables(spark, data_dir)["postings"]
+    exported = curation.export_postings(postings, Output.temporary(spark))
     return curation.read_exported_postings(exported).select(
         "job_id",
         "company_id",

@@ -81,7 +81,8 @@ def lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero entries of the level model's feature matrix."""
     training = training_set(spark, data_dir)
-    vectors = training.docs.withColumn("vector", training.space(LEVEL).vector("model_text", "words"))
+    vector = training.space(LEVEL).vector("model_text", "words")
+    vectors = training.docs.withColumn("vector", vector)
     return vectors.select("job_id", F.inline(features.vector_entries("vector")))
 
 

@@ -9,7 +9,7 @@ from rolesieve.jobs import training as jobs
 from rolesieve.models import experiments, metrics
 from rolesieve.models.classifier import TextClassifier
 from rolesieve.models.training import LEVEL, RELEVANCE, Target
-from rolesieve.operators.frames import constant_table, union_by_name
+from rolesieve.operators.frames import union_by_name
 from rolesieve.plans.training_rows import held_back_rows, training_rows
 from rolesieve.queries.features import training_set
 from rolesieve.queries.labels import cleaned_labels
@@ -90,7 +90,8 @@ def model_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     training = training_set(spark, data_dir)
 
     def matrix(target: Target) -> DataFrame:
-        cells = metrics.confusion_matrix(training.cross_validate(target).predictions, target.classes)
+        predictions = training.cross_validate(target).predictions
+        cells = metrics.confusion_matrix(predictions, target.classes)
         return cells.select(F.lit(target.name).alias("model"), "*")
 
     return union_by_name(training.for_both_targets(matrix))
@@ -98,13 +99,8 @@ def model_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_level_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression against a random forest as the level classifier."""
-    report = jobs.compare_learners(training_set(spark, data_dir), LEVEL, Output.temporary(spark)).report
-    rows = [
-        (of["model"], report["n_rows"], report["n_folds"], of["f1_macro"], of["f1_weighted"], not at)
-        for at, of in enumerate(report["learners"])
-    ]
-    schema = "model string, n_rows bigint, n_folds int, f1_macro double, f1_weighted double"
-    return constant_table(spark, rows, f"{schema}, is_best boolean")
+    version = jobs.compare_learners(training_set(spark, data_dir), LEVEL, Output.temporary(spark))
+    return version.csv("comparison")
 
 
 def cross_validate_with_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +111,9 @@ def cross_validate_with_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_time_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relevance predictions for postings from April 2024 on, by a model of the earlier ones."""
     tables = Tables(spark, data_dir)
+    rows = training_rows(cleaned_labels(tables))
     predictions = experiments.out_of_time_predictions(
-        training_rows(cleaned_labels(tables)), tables["postings"], tables.lexicons, FIRST_HELD_OUT_DAY
+        rows, tables["postings"], tables.lexicons, FIRST_HELD_OUT_DAY
     )
     return _named_for(RELEVANCE, predictions)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolesieve.jobs.curation import write_pools
 from rolesieve.plans import pool_reports, scoring
-from rolesieve.plans.corrections import clean_labels
 from rolesieve.plans.scoring import COUNT_COLUMNS, SCORE_COLUMNS, VETO, PoolRules
+from rolesieve.queries.labels import cleaned_labels
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import Tables
 
@@ -61,7 +61,7 @@ def pool_label_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purity and reach of each pool, measured by the cleaned labels."""
     tables = Tables(spark, data_dir)
     depths = scoring.posting_depths(tables.raw, PoolRules(tables.lexicons))
-    return pool_reports.label_yield(depths, clean_labels(tables["reviewed_labels"], tables.lexicons))
+    return pool_reports.label_yield(depths, cleaned_labels(tables))
 
 
 def employer_pool_profile(spark: SparkSession, data_dir: str) -> DataFrame:

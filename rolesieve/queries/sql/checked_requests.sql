@@ -6,9 +6,11 @@ WITH requests AS (
 SELECT request_id, n_deliveries,
        CASE WHEN doc IS NULL THEN 'malformed'
             WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
-            WHEN json_type(doc, '$.title') <> 'VARCHAR' OR json_type(doc, '$.description') <> 'VARCHAR'
+            WHEN json_type(doc, '$.title') <> 'VARCHAR'
+                OR json_type(doc, '$.description') <> 'VARCHAR'
               THEN 'wrong_type'
             ELSE 'ok' END AS status,
-       if(status = 'ok', {{squeeze:concat(doc ->> '$.title', ' | ', doc ->> '$.description')}}, NULL)
+       if(status = 'ok', {{squeeze:concat(doc ->> '$.title', ' | ', doc ->> '$.description')}},
+           NULL)
          AS model_text
 FROM requests

@@ -9,7 +9,8 @@ WITH pooled AS (
   FROM pooled JOIN job_skills USING (job_id) JOIN skills USING (skill_abr)
   WHERE is_core GROUP BY company_id
 )
-SELECT company_id, usual_name AS company_name, count(*) AS n_postings, count(DISTINCT title) AS n_titles,
+SELECT company_id, usual_name AS company_name, count(*) AS n_postings,
+       count(DISTINCT title) AS n_titles,
        count(*) FILTER (is_broad) AS n_broad, count(*) FILTER (is_computational) AS n_computational,
        count(*) FILTER (is_core) AS n_core, coalesce(listed, '') AS core_skill_names
 FROM pooled LEFT JOIN usual_names USING (company_id) LEFT JOIN core_skills USING (company_id)

@@ -1,4 +1,5 @@
 SELECT job_id,
-       coalesce(string_agg(DISTINCT industry_name, '; ' ORDER BY industry_name), '') AS job_industry_names
+       coalesce(string_agg(DISTINCT industry_name, '; ' ORDER BY industry_name), '')
+         AS job_industry_names
 FROM job_industries LEFT JOIN industries USING (industry_id)
 GROUP BY job_id

@@ -11,7 +11,8 @@ SELECT source_batch_file, row_no,
        nullif(fields[list_position(header, 'title_for_agent')], '') AS title_for_agent,
        nullif(fields[list_position(header, 'ai_manual_label')], '') AS ai_manual_label,
        nullif(fields[list_position(header, 'ai_role')], '') AS ai_role,
-       try_cast(regexp_extract(fields[list_position(header, 'ai_confidence')], '^[0-9]+(\.[0-9]+)?$')
+       try_cast(regexp_extract(fields[list_position(header, 'ai_confidence')],
+           '^[0-9]+(\.[0-9]+)?$')
                 AS DOUBLE) AS ai_confidence,
        nullif(fields[list_position(header, 'ai_notes')], '') AS ai_notes,
        modified_at

@@ -1,5 +1,6 @@
 WITH texts AS MATERIALIZED (
-  SELECT job_id, ' ' || lower({{squeeze:concat(title, ' | ', description)}}) || ' ' AS body FROM postings
+  SELECT job_id, ' ' || lower({{squeeze:concat(title, ' | ', description)}}) || ' ' AS body
+  FROM postings
 )
 SELECT job_id, (count(*) FILTER (lexicon = 'ai_ml'))::INT AS ai_ml_term_count,
        (count(*) FILTER (lexicon = 'data_science'))::INT AS data_science_term_count,

@@ -1,5 +1,6 @@
 WITH present AS (
-  SELECT hit.lexicon, hit.term, is_core, len([h FOR h IN hits IF h.lexicon = hit.lexicon]) AS n_of_list
+  SELECT hit.lexicon, hit.term, is_core,
+         len([h FOR h IN hits IF h.lexicon = hit.lexicon]) AS n_of_list
   FROM (SELECT unnest(hits) AS hit, hits, is_core FROM {{scored_rows}})
 )
 SELECT lexicon, term, count(n_of_list) AS n_rows, count(*) FILTER (n_of_list = 1) AS n_sole,

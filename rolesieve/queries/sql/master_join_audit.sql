@@ -17,7 +17,8 @@ WITH joins(left_table, right_table, key_name) AS (
   UNION ALL SELECT 'job_industries', 'job_id', job_id::VARCHAR FROM job_industries
   UNION ALL SELECT 'industries', 'industry_id', industry_id::VARCHAR FROM industries
   UNION ALL SELECT 'company_industries', 'company_id', company_id::VARCHAR FROM company_industries
-  UNION ALL SELECT 'company_specialities', 'company_id', company_id::VARCHAR FROM company_specialities
+  UNION ALL SELECT 'company_specialities', 'company_id', company_id::VARCHAR
+  FROM company_specialities
 ), sizes AS (
   SELECT *, count(*) AS n FROM keyed GROUP BY ALL
 ), partnered AS (

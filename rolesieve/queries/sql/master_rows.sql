@@ -1,11 +1,13 @@
 WITH skill_lists AS (
-  SELECT job_id, coalesce(string_agg(DISTINCT skill_name, '; ' ORDER BY skill_name), '') AS job_skill_names
+  SELECT job_id, coalesce(string_agg(DISTINCT skill_name, '; ' ORDER BY skill_name), '')
+         AS job_skill_names
   FROM job_skills LEFT JOIN skills USING (skill_abr) GROUP BY job_id
 ), employer_industries AS (
   SELECT company_id, coalesce(string_agg(DISTINCT industry, '; ' ORDER BY industry), '') AS listed
   FROM company_industries GROUP BY company_id
 ), employer_specialities AS (
-  SELECT company_id, coalesce(string_agg(DISTINCT speciality, '; ' ORDER BY speciality), '') AS listed
+  SELECT company_id, coalesce(string_agg(DISTINCT speciality, '; ' ORDER BY speciality), '')
+         AS listed
   FROM company_specialities GROUP BY company_id
 )
 SELECT p.*, job_skill_names, job_industry_names,

@@ -4,4 +4,5 @@ SELECT {{strip:clean_label}} AS label,
        {{strip:agent_loop_needs_human_review}} AS needs_human_review,
        coalesce(company_name, '') AS company, coalesce(title_for_agent, '') AS title,
        coalesce(job_industry_names, '') AS industry
-FROM {{cleaned_labels}} JOIN reviewed_labels USING (job_id) LEFT JOIN {{industry_lists}} USING (job_id)
+FROM {{cleaned_labels}} JOIN reviewed_labels USING (job_id)
+LEFT JOIN {{industry_lists}} USING (job_id)

@@ -17,10 +17,12 @@ WITH cells AS (
   SELECT 'industries' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM industries)
   UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
   UNION ALL
-  SELECT 'company_industries' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM company_industries)
+  SELECT 'company_industries' AS table_name, *
+  FROM (SELECT COLUMNS(*)::VARCHAR FROM company_industries)
   UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
   UNION ALL
-  SELECT 'company_specialities' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM company_specialities)
+  SELECT 'company_specialities' AS table_name, *
+  FROM (SELECT COLUMNS(*)::VARCHAR FROM company_specialities)
   UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), declared AS (
   SELECT table_name, column_name, ordinal_position::INT AS column_no,

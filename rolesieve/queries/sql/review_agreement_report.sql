@@ -5,11 +5,13 @@ WITH known(name) AS (
   FROM {{integration_levels}} JOIN reviewed_labels USING (job_id)
   WHERE truth IN (FROM known) AND predicted IN (FROM known)
 ), counts AS (
-  SELECT name, count(*) FILTER (truth = name) AS support, count(*) FILTER (predicted = name) AS n_predicted,
+  SELECT name, count(*) FILTER (truth = name) AS support,
+         count(*) FILTER (predicted = name) AS n_predicted,
          count(*) FILTER (truth = predicted) AS n_right
   FROM known LEFT JOIN graded ON name IN (truth, predicted) GROUP BY name
 ), scores AS (
-  SELECT *, coalesce(n_right / nullif(n_predicted, 0), 0) AS p, coalesce(n_right / nullif(support, 0), 0) AS r,
+  SELECT *, coalesce(n_right / nullif(n_predicted, 0), 0) AS p,
+         coalesce(n_right / nullif(support, 0), 0) AS r,
          coalesce(2 * p * r / nullif(p + r, 0), 0) AS f, greatest(sum(support) OVER (), 1) AS total
   FROM counts
 )

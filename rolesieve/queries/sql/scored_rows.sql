@@ -3,7 +3,8 @@ WITH viewed AS (
          lower(concat(title, ' ', description, ' ', skills_desc, ' ', job_skill_names)) AS job_view,
          lower(concat(company_description, ' ', company_industry_names, ' ', company_specialities))
            AS company_view,
-         (SELECT coalesce(list({'lexicon': lexicon, 'term': term}), []) FROM lexicon_terms) AS listed
+         (SELECT coalesce(list({'lexicon': lexicon, 'term': term}), []) FROM lexicon_terms)
+           AS listed
   FROM {{master_rows}}
 ), searched AS (
   SELECT * EXCLUDE (listed), list_filter(listed, lambda t: contains(
@@ -15,13 +16,15 @@ WITH viewed AS (
   FROM viewed
 ), counted AS (
   SELECT *,
-         len([h FOR h IN hits IF h.lexicon = 'strong_bio_industry'])::INT AS strong_bio_industry_count,
+         len([h FOR h IN hits IF h.lexicon = 'strong_bio_industry'])::INT
+           AS strong_bio_industry_count,
          len([h FOR h IN hits IF h.lexicon = 'weak_bio_industry'])::INT AS weak_bio_industry_count,
          len([h FOR h IN hits IF h.lexicon = 'bio_job'])::INT AS bio_job_count,
          len([h FOR h IN hits IF h.lexicon = 'computational_job'])::INT AS computational_job_count,
          len([h FOR h IN hits IF h.lexicon = 'strong_title'])::INT AS strong_title_count,
          len([h FOR h IN hits IF h.lexicon = 'company_bio'])::INT AS company_bio_count,
-         len([h FOR h IN hits IF h.lexicon = 'company_computational'])::INT AS company_computational_count,
+         len([h FOR h IN hits IF h.lexicon = 'company_computational'])::INT
+           AS company_computational_count,
          len([h FOR h IN hits IF h.lexicon = 'exclude_title']) > 0 AS exclude_title
   FROM searched
 )

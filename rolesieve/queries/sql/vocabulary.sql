@@ -1,5 +1,6 @@
 WITH counts AS (
-  SELECT term, count(DISTINCT job_id) AS n_docs, count(*) AS n_occurrences FROM {{training_terms}} GROUP BY term
+  SELECT term, count(DISTINCT job_id) AS n_docs, count(*) AS n_occurrences FROM {{training_terms}}
+  GROUP BY term
 ), kept AS (
   SELECT * FROM counts, (SELECT count(*) AS n FROM {{training_rows}})
   WHERE n_docs >= 2 AND n_docs <= 0.9 * n

@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rolesieve.functions.expressions import ColumnOrName
 from rolesieve.sources.scratch import materialize
 from rolesieve.sources.storage import Location
 
 FIRST_READ_BYTES = 64 * 1024
+CHARACTERS_PER_BATCH = 16 * 1024 * 1024
 
 _ENTRY_SCHEMA = "file_path string, n_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
 
@@ -30,7 +32,7 @@ def file_name(path: ColumnOrName = "file_path") -> Column:
 
 
 def files_by_name(files: DataFrame) -> DataFrame:
-    """Per file name: how many files have it, and the path and size of the one with the least path."""
+    """Per file name: how many files have it, and the least of their paths with that file's size."""
     return files.groupBy(file_name().alias("file_name")).agg(
         F.min("file_path").alias("file_path"),
         F.count("*").alias("n_matches"),
@@ -76,21 +78,15 @@ class Folder:
         """
         uri = self._location.uri
         enough = re.compile(up_to.encode()) if up_to else None
-
-        @F.arrow_udf("string")
-        def read_files(paths: pa.Array) -> pa.Array:
-            system, root = _open(uri)
-            texts = [_read(system, f"{root}/{path}", enough) for path in paths.to_pylist()]
-            return pa.array(texts, pa.string())
-
-        content = read_files.asNondeterministic()("file_path")
-        return self._spread(files).withColumn("content", content)
+        schema = StructType([*files.schema, StructField("content", StringType())])
+        return self._spread(files).mapInArrow(lambda rows: _add_content(uri, rows, enough), schema)
 
     def write(self, files: DataFrame) -> int:
         """Store each row's ``content`` as UTF-8 under its ``file_path``; returns how many."""
         self._location.create_folder()
         uri = self._location.uri
-        written = files.select("file_path", "content").mapInArrow(lambda f: _write(uri, f), "n long")
+        contents = files.select("file_path", "content")
+        written = contents.mapInArrow(lambda batches: _write(uri, batches), "n bigint")
         return written.agg(F.sum("n")).first()[0] or 0
 
     def _spread(self, entries: DataFrame) -> DataFrame:
@@ -130,6 +126,21 @@ def _descend(uri: str, entries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield from (found.cast(batch.schema) for found in _list(uri, subfolders, descend=True))
 
 
+def _add_content(
+    uri: str, files: Iterable[pa.RecordBatch], enough: re.Pattern[bytes] | None
+) -> Iterator[pa.RecordBatch]:
+    system, root = _open(uri)
+    for batch in files:
+        texts, size = [], 0
+        for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
+            texts.append(_read(system, f"{root}/{path}", enough))
+            size += len(texts[-1] or "")
+            if size >= CHARACTERS_PER_BATCH or end == len(batch):
+                read = batch[end - len(texts) : end]
+                yield read.append_column("content", pa.array(texts, pa.string()))
+                texts, size = [], 0
+
+
 def _read(system: fs.FileSystem, path: str, enough: re.Pattern[bytes] | None) -> str | None:
     try:
         with system.open_input_stream(path, compression=None) as stream:

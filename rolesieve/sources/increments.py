@@ -1,77 +1,86 @@
 """Tables that are kept current by writing only the rows that change.
 
-Every version of the output holds the new rows and the keys whose earlier rows they replace. An
-update thus writes as much as it changes, and takes effect at once when its version is published.
-A version that holds a table in full lists it under ``complete`` in its report.
+Every version of the output holds the rows that it adds, and for one keyed table also the keys whose
+earlier rows it retires. An update thus writes as much as it changes, and takes effect for all
+tables at once when its version is published.
 """
 
-from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rolesieve.session import map_concurrently
 from rolesieve.sources.outputs import Output, Version
 from rolesieve.sources.storage import read_parquet
 
+_RETIRED = "retired"
 
-def read_appended(history: Iterable[Version], name: str) -> DataFrame:
-    """All rows that the versions, given newest first, have added to a table."""
-    holders = _versions_holding(history, name)
-    if not holders:
-        raise FileNotFoundError(f"The table {name} has not been written yet")
-    paths = [version.path_of(name) for version in holders]
-    return read_parquet(holders[0].spark, *paths, schema=holders[0].schemas[name])
 
+class IncrementalTables:
+    """The tables of an output, one of which is replaced key by key. Null is a key too."""
 
-def _versions_holding(history: Iterable[Version], name: str) -> list[Version]:
-    holders = []
-    for version in history:
-        if name in version.schemas:
-            holders.append(version)
-        if name in version.report.get("complete", ()):
-            break
-    return holders
-
-
-class UpsertTable:
-    """A table in an output whose rows are replaced key by key. Null is a key like any other."""
-
-    def __init__(self, output: Output, name: str, key: str):
+    def __init__(self, output: Output, keyed_table: str, key: str):
         self._output = output
-        self._rows = name
-        self._replaced = f"{name}_replaced"
+        self._keyed_table = keyed_table
         self._key = key
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those with one of the given distinct keys."""
-        history = _versions_holding(self._output.history(), self._rows)
-        rows = read_appended(history, self._rows)
-        same_key = F.col(self._key).eqNullSafe(F.col("_key"))
+    def read(self, name: str, draft: Version | None = None) -> DataFrame:
+        """All rows written to a table, those of a version that is being published included."""
+        return _read_together(self._versions_of(name, draft), name)
+
+    def rewrite(self, draft: Version, name: str, rows: DataFrame) -> None:
+        """Write a table in full, in place of all that earlier versions hold of it."""
+        draft.write_parquet(name, rows)
+        draft.report.setdefault("rewritten", []).append(name)
+
+    def current_rows(self, keys: DataFrame | None = None) -> DataFrame:
+        """The keyed table without retired rows, optionally only for the given distinct keys."""
+        versions = self._versions_of(self._keyed_table)
+        rows = _read_together(versions, self._keyed_table)
+        other_key = F.col(self._key).alias("_key")
+        same_key = F.equal_null(self._key, "_key")
         if keys is not None:
-            rows = rows.join(self._keys_of(keys), same_key, "left_semi")
-        if _versions_holding(history, self._replaced):
-            is_stale = same_key & (F.col("_written_in") < F.col("_replaced_in"))
-            rows = rows.join(read_appended(history, self._replaced), is_stale, "left_anti")
-        return rows.drop("_written_in")
-
-    def upsert(self, version: Version, rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
-        """Add ``rows`` to a version being published, in place of those with the ``replaced`` keys.
-
-        Returns the added rows as read back.
-        """
-        number = F.lit(version.number)
-        if replaced is not None:
-            keys = self._keys_of(replaced).withColumn("_replaced_in", number)
-            version.write_parquet(self._replaced, keys)
-        written = version.write_parquet(self._rows, rows.withColumn("_written_in", number))
-        return written.drop("_written_in")
-
-    def compact(self) -> None:
-        """Publish the whole table as one version, so that reading it needs no join."""
-        rows = self.read()
-        with self._output.publish() as version:
-            self.upsert(version, rows, replaced=None)
-            version.report["complete"] = [self._rows]
-
-    def _keys_of(self, rows: DataFrame) -> DataFrame:
-        return rows.select(F.col(self._key).alias("_key"))
+            rows = rows.join(keys.select(other_key), same_key, "left_semi")
+        if retiring := [version for version in versions if _RETIRED in version.schemas]:
+            retired = _read_together(retiring, _RETIRED).select(other_key, "_retired_in")
+            is_stale = same_key & (F.col("_added_in") < F.col("_retired_in"))
+            rows = rows.join(retired, is_stale, "left_anti")
+        return rows.drop("_added_in")
+
+    def add(self, draft: Version, rows: DataFrame) -> DataFrame:
+        """Add rows to the keyed table, and return them as read back."""
+        stamped = rows.withColumn("_added_in", F.lit(draft.number))
+        return draft.write_parquet(self._keyed_table, stamped).drop("_added_in")
+
+    def retire(self, draft: Version, rows: DataFrame) -> DataFrame:
+        """Retire all earlier rows with the keys of the given ones; returns those as read back."""
+        stamped = rows.withColumn("_retired_in", F.lit(draft.number))
+        return draft.write_parquet(_RETIRED, stamped).drop("_retired_in")
+
+    def n_increments(self) -> int:
+        """From how many versions the keyed table is put together."""
+        return len(self._versions_of(self._keyed_table))
+
+    def compact(self, draft: Version, *other_tables: str) -> None:
+        """Write all tables in full. Once that is published, no earlier version is read again."""
+        tables = {name: self.read(name) for name in other_tables}
+        tables[self._keyed_table] = self.current_rows().withColumn("_added_in", F.lit(draft.number))
+        map_concurrently(draft.spark, lambda name: self.rewrite(draft, name, tables[name]), tables)
+
+    def _versions_of(self, name: str, draft: Version | None = None) -> list[Version]:
+        """The versions that make up a table, newest first."""
+        versions = []
+        for version in chain([draft] if draft else [], self._output.history()):
+            if name in version.schemas:
+                versions.append(version)
+            if name in version.report.get("rewritten", ()):
+                break
+        if not versions:
+            raise FileNotFoundError(f"No table {name} has been written under {self._output.path}")
+        return versions
+
+
+def _read_together(versions: list[Version], name: str) -> DataFrame:
+    paths = [version.path_of(name) for version in versions]
+    return read_parquet(versions[0].spark, *paths, schema=versions[0].schemas[name])

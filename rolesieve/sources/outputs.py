@@ -38,7 +38,9 @@ class Version:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def write_parquet(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_parquet(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Write a table and return it as read back."""
         df.write.partitionBy(*partition_by).parquet(self.path_of(name))
         self.schemas[name] = df.schema
@@ -50,7 +52,9 @@ class Version:
         self.schemas[name] = df.schema
         return self.csv(name)
 
-    def write_csv_tables(self, tables: Mapping[str, DataFrame], byte_order_mark: bool = False) -> None:
+    def write_csv_tables(
+        self, tables: Mapping[str, DataFrame], byte_order_mark: bool = False
+    ) -> None:
         """Write several tables side by side."""
         map_concurrently(
             self.spark, lambda name: self.write_csv(name, tables[name], byte_order_mark), tables

@@ -13,7 +13,9 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
 
 
-def read_parquet(spark: SparkSession, *paths: str, schema: StructType | str | None = None) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, *paths: str, schema: StructType | str | None = None
+) -> DataFrame:
     """Read Parquet at exactly these paths. A declared schema saves Spark a look at the files."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*map(literal_path, paths))

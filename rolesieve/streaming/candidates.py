@@ -25,7 +25,8 @@ class CandidateStream:
         self._spark = spark
         self._rules = rules
         self._folder = folder
-        self._context = map_concurrently(spark, materialize, scoring.searched_context(context, rules))
+        by_job_and_company = scoring.searched_context(context, rules)
+        self._context = map_concurrently(spark, materialize, by_job_and_company)
 
     def start(self, postings: DataFrame, keep_running: bool = False) -> StreamingQuery:
         """Append the postings that reach at least the broad pool to the table ``candidates``."""

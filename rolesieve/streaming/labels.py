@@ -8,7 +8,9 @@ from rolesieve.sources.outputs import Output
 from rolesieve.streaming.io import start
 
 
-def start_label_upserts(files: DataFrame, folder: str, keep_running: bool = False) -> StreamingQuery:
+def start_label_upserts(
+    files: DataFrame, folder: str, keep_running: bool = False
+) -> StreamingQuery:
     """Load every micro-batch of returned files into the ``LabelStore`` in a folder.
 
     A later version takes back its posting's earlier label, whenever it arrives. The store takes

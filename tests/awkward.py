@@ -1,4 +1,4 @@
-"""A few rows of every input table, made up to be awkward: all names, texts and damage are invented."""
+"""A few awkward rows of every input table. All names, texts and damage are made up for tests."""
 
 import json
 import math
@@ -59,9 +59,11 @@ POSTINGS = [
 HEADER = "job_id,agent_row_id,ai_manual_label,ai_role,ai_confidence"
 FILES = {
     "returned/batch_10.csv": f"{HEADER}\n1,a,Core,Data,0.9\n2,b,Core,,high\n,c,Exclude,,.5\n",
-    "returned/batch_2.csv": f'{BOM}"ai_manual_label",job_id\r\nExclude,1.0\r\n\r\n"Co""re",x\r\nCore,1',
+    "returned/batch_2.csv": (
+        f'{BOM}"ai_manual_label",job_id\r\nExclude,1.0\r\n\r\n"Co""re",x\r\nCore,1'
+    ),
     "returned/[x] 50% é.csv": f'{HEADER},ai_notes\n3,a, Core{NBSP},"a,\r\nb"c,0.90,None\n4\n""\n',
-    "returned/_hidden.csv": "job_id,job_id,ai_role\n5,6,lone\rreturn\n1234567890123456789,,a\"b\\\n",
+    "returned/_hidden.csv": 'job_id,job_id,ai_role\n5,6,lone\rreturn\n1234567890123456789,,a"b\\\n',
     "returned/.csv": f"\n\n{HEADER}",
     "returned/empty.csv": "",
     "returned/blank.csv": f"{BOM}\r\n\n",
@@ -71,7 +73,9 @@ FILES = {
     "returned/upper.CSV": f"{HEADER}\n1,z,Unsure\n",
     "returned/old/batch_2.csv": f"{HEADER}\n1,z,Unsure\n",
     "returned/LOG": "not a table",
-    "review/a.csv": "qc_final_label,final_label,final_intensity,qc_final_role,job_id\nCore,,1,R,7.0\nx\n",
+    "review/a.csv": (
+        "qc_final_label,final_label,final_intensity,qc_final_role,job_id\nCore,,1,R,7.0\nx\n"
+    ),
     "review/b.csv": "final_label,qc_notes\nCore,n\n",
     "review/c.csv": '"',
     "batch_2.csv": "é",
@@ -79,7 +83,7 @@ FILES = {
 
 REVIEWED = [
     (1, "A", "Finance Lead", "budgets and sql", "Core", "Core", "2.0", "Money", None, "0.9", "No"),
-    (2, "a", "Finance Lead", "economics, NoSQL", " Core", "Core", "1.05", "Data", "ok", "0.90", None),
+    (2, "a", "Finance Lead", "economics, NoSQL", " Core", "Core", "1.05", "Data", "ok", "0.90"),
     (3, None, "Medical Assistant", "clinic", None, "Core", None, None, None, None, f"{NBSP}FALSE"),
     (4, "", "Head of HR", None, "Exclude", "Core", "3", "All", "", "All", "0.0"),
     (5, "A", "Night Nurse", "", "Exclude", "Core ", " 1", " Care ", 'a\r\n"b"', "High", "nan"),
@@ -107,6 +111,10 @@ BODIES = [
 SENT = datetime(2024, 3, 10, 2, 30)
 REQUESTS = [(number, SENT.replace(hour=number % 3 + 1), body) for number, body in enumerate(BODIES)]
 
+# Links with an unknown or missing posting or code.
+DANGLING_SKILLS = [(2, "a"), (3, None), (None, "A")]
+DANGLING_INDUSTRIES = [(6, 3238), (55, 12), (None, 12)]
+
 TABLES = {
     "postings": POSTINGS,
     "companies": [
@@ -117,9 +125,9 @@ TABLES = {
         (11, None, ""),
         (14, "No postings", "biotech"),
     ],
-    "job_skills": [(1, "A"), (1, "B"), (1, "A"), (2, "a"), (3, None), (None, "A"), (7, "L"), (8, "D")],
+    "job_skills": [(1, "A"), (1, "B"), (1, "A"), (7, "L"), (8, "D"), *DANGLING_SKILLS],
     "skills": [("A", "b"), ("B", "B"), ("L", "Learning; fast"), ("D", "Data"), ("N", None)],
-    "job_industries": [(1, 12), (1, 12), (1, 15), (3, 7), (4, 7), (6, 3238), (7, 12), (55, 12), (None, 12)],
+    "job_industries": [(1, 12), (1, 12), (1, 15), (3, 7), (4, 7), (7, 12), *DANGLING_INDUSTRIES],
     "industries": [(12, "Biotech Research"), (15, None), (7, "Public Health")],
     "company_industries": [(10, None), (12, "Vaccines"), (None, "biotech")],
     "company_specialities": [(12, ""), (12, " pharma"), (12, "biotech; 🚀"), (12, "ｚ"), (11, None)],

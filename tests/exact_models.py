@@ -23,7 +23,8 @@ class ExactModel:
         self.terms = sorted(term for term, n in n_docs.items() if 2 <= n <= 0.9 * len(texts))
         assert len(self.terms) <= 30_000
         self._idf = np.array([math.log((1 + len(texts)) / (1 + n_docs[t])) + 1 for t in self.terms])
-        texts, truth = zip(*(pair for pair in zip(texts, truth, strict=True) if pair[1]), strict=True)
+        labelled = [(text, name) for text, name in zip(texts, truth, strict=True) if name]
+        texts, truth = zip(*labelled, strict=True)
         self.classes = sorted(set(truth))
         self._matrix = self.features(texts)
         self._truth = np.array([[name == one for name in self.classes] for one in truth], float)
@@ -38,7 +39,9 @@ class ExactModel:
                 if term in index:
                     row[index[term]] = (1 + math.log(tf)) * self._idf[index[term]]
             row /= np.linalg.norm(row) or 1
-        return np.hstack([matrix, list(map(self._keyword_counts, texts))]) if self._counts else matrix
+        if self._counts:
+            return np.hstack([matrix, [self._keyword_counts(text) for text in texts]])
+        return matrix
 
     def probabilities(self, texts: Sequence[str]) -> list[dict[str, float]]:
         chances = _softmax(self.features(texts), self.weights)
@@ -69,11 +72,13 @@ class ExactModel:
         penalized[:, -1] = 0
         for _ in range(50):
             chances = _softmax(reduced, weights).T
-            gradient = ((chances - self._truth.T) * self._row_weights) @ inputs + penalized * weights
+            errors = (chances - self._truth.T) * self._row_weights
+            gradient = errors @ inputs + penalized * weights
             if np.abs(gradient).max() < 1e-7:
                 return np.column_stack([weights[:, :-1] @ basis.T, weights[:, -1]])
             curvatures = [[chances[a] * ((a == b) - chances[b]) for b in classes] for a in classes]
-            blocks = [[(inputs.T * c * self._row_weights) @ inputs for c in line] for line in curvatures]
+            weighted = inputs.T * self._row_weights
+            blocks = [[(weighted * one) @ inputs for one in line] for line in curvatures]
             hessian = np.block(blocks) + np.diag(penalized.ravel() + 1e-9)
             weights -= np.linalg.solve(hessian, gradient.ravel()).reshape(weights.shape)
         raise AssertionError("Newton's method has not converged")

@@ -35,6 +35,7 @@ def test_from_the_archive_to_batches(spark, run, tmp_path):
     assert (funnel["n_total"], funnel["n_broad"]) == (n_rows, 0)
     n_pool = run("classify-pool {data} {terms} {out}/pool", "pool")["n_rows"]
     assert run("cut-batches {out}/pool {out}/batches --size 1", "batches")["n_batches"] == n_pool
+    assert run("query filter_domain_postings {data} --output {out}/q", "q")["n_rows"] == n_pool
     run("refresh-master {data} {out}/store --compact")
     assert MasterStore(Output(spark, f"{tmp_path}/store")).master().count() == n_rows
 

@@ -62,7 +62,8 @@ def test_files_are_split_as_a_character_by_character_reader_splits_them(spark):
     files = table(spark, "id int, content string", list(enumerate(contents)))
     for max_records in (None, 2):
         expected = [(at, *parse_by_hand(one, max_records)) for at, one in enumerate(contents)]
-        assert {error for _, error, *_ in expected} == {None, "no_header", "open_quote", "extra_fields"}
+        outcomes = {error for _, error, *_ in expected}
+        assert outcomes == {None, "no_header", "open_quote", "extra_fields"}
         assert rows(parse_files(files, max_records), "id", "error", "header", "records") == expected
 
 

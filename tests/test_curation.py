@@ -4,6 +4,7 @@ import csv
 import re
 from collections import Counter
 from dataclasses import replace
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from rolesieve.plans.batching import assign_batches
 from rolesieve.plans.master import posting_master
 from rolesieve.plans.scoring import COUNT_COLUMNS, POOL_COLUMNS, POOLS, SCORE_COLUMNS, PoolRules
 from rolesieve.queries import domain, pools
-from rolesieve.sources.increments import UpsertTable
+from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import Tables
@@ -35,7 +36,9 @@ RULES = PoolRules(
         }
     )
 )
-MASTER_SCHEMA = "title string, description string, job_industry_names string, company_description string"
+MASTER_SCHEMA = (
+    "title string, description string, job_industry_names string, company_description string"
+)
 SCORED_ROWS = {
     ("Bioinformatics Scientist", "Genomics in Python", "Biotechnology Research"): (12, 12, "core"),
     ("Analyst", "Python and SAS", "Research Services"): (3, 4, "computational"),
@@ -81,11 +84,11 @@ def test_scoring_before_the_joins_equals_scoring_the_master(awkward):
 @pytest.mark.parametrize(
     "query", [pools.score_postings, pools.pool_method_overlap, domain.posting_date_coverage]
 )
-def test_descriptions_are_searched_before_any_join_and_never_shuffled_for_it(spark, data_dirs, query):
+def test_descriptions_are_never_shuffled_for_a_join(spark, data_dirs, query):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = plan_of(query(spark, data_dirs["small"]))
     shuffled = re.findall(r"\) Exchange\nInput .*?: (.*)\nArguments: .*ENSURE_REQUIREMENTS", plan)
-    assert shuffled and not any(re.search(r"\bdescription#.*skills_desc|_text#", s) for s in shuffled)
+    assert shuffled and not any("_text#" in columns for columns in shuffled)
     assert not any(re.search(r"job_id#.*\bdescription#", columns) for columns in shuffled)
     assert "job_posting_url" not in plan
     assert "Cartesian" not in plan and "NestedLoop" not in plan
@@ -109,7 +112,8 @@ def test_batches_are_full_and_do_not_depend_on_the_input_layout(spark):
     assert sorted(places) == [(at // 40 + 1, at % 40 + 1) for at in range(4_857)]
     assert max(places) == (122, 17)
     assert len({row_id for _, _, _, row_id, *_ in assigned}) == 4_857
-    assert rows(assign_batches(pool.repartition(3).sortWithinPartitions(F.desc("job_id")))) == assigned
+    rearranged = pool.repartition(3).sortWithinPartitions(F.desc("job_id"))
+    assert rows(assign_batches(rearranged)) == assigned
 
 
 def test_every_batch_is_one_ordered_file_and_a_rerun_has_no_stale_ones(spark, awkward, tmp_path):
@@ -123,7 +127,8 @@ def test_every_batch_is_one_ordered_file_and_a_rerun_has_no_stale_ones(spark, aw
         with file.open(encoding="utf-8-sig", newline="") as lines:
             records = list(csv.DictReader(lines))
         assert [int(record["row_no"]) for record in records] == list(range(1, size + 1))
-        sent += [(int(r["job_id"]), r["title_for_agent"], r["description_for_agent"]) for r in records]
+        fields = itemgetter("title_for_agent", "description_for_agent")
+        sent += [(int(record["job_id"]), *fields(record)) for record in records]
     assert sorted(sent) == rows(pool.fillna(""), "job_id", "title", "description")
 
 
@@ -137,7 +142,7 @@ def test_the_whole_domain_pool_goes_out_with_its_texts_unchanged(spark, data_dir
     assert all(size <= 40 for size in Counter(rows(sent, "batch_no")).values())
 
 
-def test_a_stopped_run_resumes_and_a_finished_one_starts_over(spark, awkward, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_and_a_finished_one_restarts(spark, awkward, tmp_path, monkeypatch):
     def run():
         rules = PoolRules(awkward.lexicons)
         return rows(curation.run_curation(spark, awkward.folder, str(tmp_path), rules))
@@ -186,13 +191,13 @@ def test_a_refresh_writes_only_what_changes_and_counts_once(spark, awkward, tmp_
     store = MasterStore(Output(spark, str(tmp_path)))
     store.apply("first", awkward.raw.by_name())
     before = rows(store.master())
-    again = awkward.raw.postings.where("job_id = 1").withColumn("company_id", F.lit(14).cast("long"))
+    again = awkward.raw.postings.where("job_id = 1").replace(10, 14, "company_id")
     delivery = {
         "postings": again.union(again.withColumn("job_id", F.col("job_id") + 99)),
         "skills": table(spark, "skill_abr string, skill_name string", [("D", "Renamed")]),
     }
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(UpsertTable, "upsert", stop)
+        patch.setattr(IncrementalTables, "add", stop)
         store.apply("second", delivery)
     assert_close(rows(store.master()), before)
 

@@ -37,7 +37,7 @@ def test_cardinalities_are_close_to_the_exact_counts(spark, data_dirs, data):
         for segment in ("archive", *inner):
             segments[segment].append(values)
     assert rows(domain.approx_pool_cardinalities(spark, tables.folder)) == [
-        (name, len(members), *(about(len({row[at] for row in members} - {None})) for at in range(3)))
+        (name, len(members), *(about(len({m[at] for m in members} - {None})) for at in range(3)))
         for name, members in sorted(segments.items())
     ]
 
@@ -88,11 +88,13 @@ def test_suggestions_are_telling_literal_and_useful(spark):
         ("Omics", "flow cell", "cell; flow", 1),
     ]
     has_term, matches_rule = [1] * 20 + [0] * 20 + [1, 0, 0], [1] * 20 + [0] * 23
-    assert rows(suggested, "correlation") == [(pytest.approx(correlation(has_term, matches_rule)),)] * 3
+    phi = pytest.approx(correlation(has_term, matches_rule))
+    assert rows(suggested, "correlation") == [(phi,)] * 3
 
 
 def test_rules_that_are_taken_away_are_suggested_again(spark, data_dirs):
-    tables, terms = Tables(spark, data_dirs["medium"]), ("aseptic", "virtual screening", "machine learning")
+    tables = Tables(spark, data_dirs["medium"])
+    terms = ("aseptic", "virtual screening", "machine learning")
     rules = tables.lexicons.rules(SCIENCE.lexicon)
     kept = {SCIENCE.lexicon: [rule for rule in rules if rule.term not in terms]}
     suggested = suggested_terms(classified(tables), replace(tables.lexicons, rule_lists=kept))

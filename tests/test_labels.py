@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from rolesieve.functions.csv_text import BYTE_ORDER_MARK
-from rolesieve.jobs import labels
+from rolesieve.jobs import label_store, labels
 from rolesieve.jobs.label_store import LabelStore
 from rolesieve.operators.frames import MissingColumnError
 from rolesieve.plans import corrections
@@ -18,7 +18,7 @@ from rolesieve.plans.returned_labels import ReturnedBatches
 from rolesieve.plans.training_rows import held_back_rows, training_rows
 from rolesieve.rubric import ADJACENT, CONTEXT_ONLY, CORE, EXCLUDE
 from rolesieve.sources.folders import Folder
-from rolesieve.sources.increments import UpsertTable
+from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import SCHEMAS, Tables
@@ -82,7 +82,8 @@ def test_a_missing_review_column_is_an_error_unless_it_has_a_default(reviewed):
 def test_flagged_rows_are_kept_on_request_or_without_a_flag_column(spark):
     flags = [" No ", "FALSE", "0", None, "yes", "0.0"]
     schema = "job_id int, clean_label string, agent_loop_needs_human_review string, title string"
-    cleaned = table(spark, schema, [(at, " Core", flag) for at, flag in enumerate(flags)] + [(6, "core")])
+    records = [(at, " Core", flag) for at, flag in enumerate(flags)]
+    cleaned = table(spark, schema, [*records, (6, "core")])
     assert rows(training_rows(cleaned), "job_id", "model_text") == [(at, "") for at in range(4)]
     assert rows(held_back_rows(cleaned), "job_id") == [(4,), (5,), (6,)]
     assert training_rows(cleaned, keep_flagged=True).count() == 6
@@ -152,7 +153,7 @@ def test_reports_are_sorted_and_skip_absent_columns(spark, reviewed):
     assert len(written_lines(version.path_of("core_postings"))) == 3
 
 
-def test_a_stopped_labelling_run_resumes_and_writes_everything(spark, data_dirs, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_and_writes_everything(spark, data_dirs, tmp_path, monkeypatch):
     tables, out = Tables(spark, data_dirs["awkward"]), str(tmp_path / "out")
     returned = write_files(tmp_path / "in", {"a.csv": "job_id\n1\n500\n\"\"\n"})
     industries = industry_lists(tables["job_industries"], tables["industries"])
@@ -177,7 +178,8 @@ def test_a_stopped_labelling_run_resumes_and_writes_everything(spark, data_dirs,
     ]
 
 
-def test_upserts_in_any_order_equal_one_merge(spark):
+def test_upserts_in_any_order_equal_one_merge(spark, monkeypatch):
+    monkeypatch.setattr(label_store, "LOADS_BETWEEN_COMPACTIONS", 2)
     draw = random.Random(7)
 
     def content():
@@ -187,10 +189,10 @@ def test_upserts_in_any_order_equal_one_merge(spark):
     files = [(f"batch_{number}.csv", datetime(2024, 5, 1), content()) for number in range(12)]
     draw.shuffle(files)
     store = LabelStore(Output.temporary(spark))
-    for end in (4, 8, 12):
+    for end in (3, 6, 9, 12):
         store.load(table(spark, SCHEMAS["batch_files"], files[:end]))
-        if end == 8:
-            store.compact()
+    read = store.labels().inputFiles() + store.files().inputFiles()
+    assert not any("v000001" in file for file in read)
     merged = ReturnedBatches(table(spark, SCHEMAS["batch_files"], files)).merged()
     assert rows(store.labels(), *merged.columns) == rows(merged)
     assert sum(n for (n,) in rows(store.labels(), "n_versions")) == 48
@@ -205,11 +207,12 @@ def test_a_load_reads_only_new_files_and_can_be_stopped_and_repeated(spark, tmp_
     late = {"b.csv": "job_id\n9\n", "a.csv": "job_id,ai_role\n1,early name\n2,new\n", "c.csv": ""}
     write_files(tmp_path / "in", late)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(UpsertTable, "upsert", stop)
+        patch.setattr(IncrementalTables, "add", stop)
         store.load_folder(folder)
     assert rows(store.labels(), "job_id", "ai_role", "n_versions") == [(1, "first", 1)]
 
     assert store.load_folder(folder).number == store.load_folder(folder).number
-    assert rows(store.labels(), "job_id", "ai_role", "n_versions") == [(1, "first", 2), (2, "new", 1)]
+    stored = rows(store.labels(), "job_id", "ai_role", "n_versions")
+    assert stored == [(1, "first", 2), (2, "new", 1)]
     loaded = rows(store.files(), "source_batch_file", "error")
     assert loaded == [("a.csv", None), ("b.csv", None), ("c.csv", "no_header")]

@@ -31,7 +31,7 @@ def run(tables):
 
 @pytest.fixture(scope="module")
 def training(tables):
-    selected = training_rows(cleaned_labels(tables)).select("job_id", "model_text", "label", "level")
+    selected = training_rows(cleaned_labels(tables))
     return {row.job_id: row for row in selected.collect()}
 
 
@@ -62,21 +62,30 @@ def assert_near_optimum(exact, texts, answers):
         assert probability == pytest.approx(max(chances.values()), abs=TOLERANCE)
 
 
+def assert_predicted_like(exact, result, training):
+    """The rows of the result end with a class and its probability, for a training row's text."""
+    texts = [training[row.job_id].model_text for row in result]
+    assert_near_optimum(exact, texts, [row[-2:] for row in result])
+
+
 def test_coefficients_minimize_the_objective(run, gate):
     found = {(name, term): value for name, term, value in run(models.fit_relevance_coefficients)}
-    weights = np.array([[found.pop((c, t)) for t in (*gate.terms, INTERCEPT)] for c in gate.classes])
+    columns = (*gate.terms, INTERCEPT)
+    weights = np.array([[found.pop((name, term)) for term in columns] for name in gate.classes])
     assert not found and weights[:, -1].sum() == pytest.approx(0, abs=1e-12)
     assert gate.objective(weights) <= gate.objective(gate.weights) * 1.0001
 
 
 def test_strongest_terms_are_those_of_the_optimum(run, gate, level):
-    for query, exact, count in ((models.relevance_top_terms, gate, 40), (models.level_signed_terms, level, 20)):
+    cases = [(models.relevance_top_terms, gate, 40), (models.level_signed_terms, level, 20)]
+    for query, exact, count in cases:
         lists = defaultdict(list)
         for row in sorted(run(query), key=lambda row: row.place):
             lists[row.class_name, row.asDict().get("direction")].append(row)
         assert len(lists) * count == 160
         for (name, direction), listed in lists.items():
-            of_class = dict(zip(exact.terms, exact.weights[exact.classes.index(name)], strict=False))
+            weights = exact.weights[exact.classes.index(name)]
+            of_class = dict(zip(exact.terms, weights, strict=False))
             best = sorted(of_class.values(), reverse=direction != "negative")[:count]
             coefficients = [row.coefficient for row in listed]
             assert coefficients == pytest.approx(best, abs=TOLERANCE)
@@ -89,13 +98,14 @@ def test_strongest_terms_are_those_of_the_optimum(run, gate, level):
 )
 def test_every_row_is_predicted_by_the_other_folds(run, tables, training, query, target, accuracy):
     result = run(query)
-    assert sorted(row[:2] for row in result) == sorted((k, row[target]) for k, row in training.items())
+    expected = sorted((job_id, row[target]) for job_id, row in training.items())
+    assert sorted(row[:2] for row in result) == expected
     assert fmean(truth == predicted for _, truth, _, predicted, _ in result) >= accuracy
     texts = [training[row.job_id].model_text for row in result]
     truth = [None if row.fold == 2 else row[1] for row in result]
     exact = ExactModel(texts, truth, tables.lexicons, counts=target == "level")
     held_out = [row for row in result if row.fold == 2]
-    assert_near_optimum(exact, [training[r.job_id].model_text for r in held_out], [r[3:] for r in held_out])
+    assert_predicted_like(exact, held_out, training)
 
 
 def test_refitting_learns_nothing_from_a_rows_own_fold(run, training, fit_exactly):
@@ -104,18 +114,19 @@ def test_refitting_learns_nothing_from_a_rows_own_fold(run, training, fit_exactl
     exact = fit_exactly("label", [row.job_id for row in result if row.fold != 5])
     held_out = [row for row in result if row.fold == 5]
     assert {row.n_terms for row in held_out} == {len(exact.terms)}
-    assert_near_optimum(exact, [training[r.job_id].model_text for r in held_out], [r[4:] for r in held_out])
+    assert_predicted_like(exact, held_out, training)
     assert fmean(row.true_label == row.predicted_label for row in result) >= 0.75
 
 
 def test_newer_postings_are_predicted_from_older_ones(run, tables, training, fit_exactly):
     listed = rows(tables["postings"].fillna(""), "job_id", "original_listed_time")
-    times = {k: float(time) for k, time in listed if k in training and time.removesuffix(".0").isdigit()}
+    valid = [(job_id, time) for job_id, time in listed if time.removesuffix(".0").isdigit()]
+    times = {job_id: float(time) for job_id, time in valid if job_id in training}
     earlier = [one for one, time in times.items() if time < 1_711_929_600_000]
     exact, result = fit_exactly("label", earlier), run(models.out_of_time_holdout)
     assert {row.job_id for row in result} == set(times) - set(earlier)
     assert {(row.n_train, row.n_terms) for row in result} == {(len(earlier), len(exact.terms))}
-    assert_near_optimum(exact, [training[r.job_id].model_text for r in result], [r[4:] for r in result])
+    assert_predicted_like(exact, result, training)
     assert fmean(row.true_label == row.predicted_label for row in result) >= 0.70
 
 
@@ -128,7 +139,10 @@ def test_evaluation_tables_agree_with_each_other(run, training):
     for model, (class_report, fold_metrics, f1_macro) in queries.items():
         report = {row.row_name: row for row in run(class_report)}
         diagonal = [c for c in cells if c.model == model and c.row_no == c.column_no]
-        assert all((c.n, c.support) == (report[c.true_class].n_right, report[c.true_class].support) for c in diagonal)
+        assert len(diagonal) == 4
+        for cell in diagonal:
+            of_class = report[cell.true_class]
+            assert (cell.n, cell.support) == (of_class.n_right, of_class.support)
         *folds, mean = run(fold_metrics)
         assert [fold.n_train + fold.n_test for fold in folds] == [len(training)] * 5
         assert mean.f1_macro == pytest.approx(fmean(fold.f1_macro for fold in folds))
@@ -161,17 +175,19 @@ def test_held_back_rows_are_scored_by_the_reloaded_model(run, tables, gate):
 
 
 def test_requests_get_the_answers_of_the_optimal_models(run, gate, level):
-    checked = sorted(row for row in run(predictions.validate_predict_requests) if row.status == "ok")
+    checked = sorted(r for r in run(predictions.validate_predict_requests) if r.status == "ok")
     answers = sorted(run(predictions.predict_gated_cascade))
     assert [row.request_id for row in answers] == [row.request_id for row in checked]
     texts = [row.model_text for row in checked]
-    for answer, of_gate, of_level in zip(answers, gate.probabilities(texts), level.probabilities(texts), strict=True):
+    exact = (gate.probabilities(texts), level.probabilities(texts))
+    for answer, of_gate, of_level in zip(answers, *exact, strict=True):
         for name, label in LABELS_BY_SHORT_NAME.items():
             assert answer[f"p_{name}"] == pytest.approx(of_gate[label], abs=TOLERANCE)
         for name, label in LEVELS_BY_SHORT_NAME.items():
             expected = pytest.approx(of_level[label], abs=TOLERANCE) if answer.relevant else None
             assert answer[f"p_{name}"] == expected
-    firsts = {row[:2]: row.class_name for row in run(predictions.rank_class_probabilities) if row.place == 1}
+    ranked = run(predictions.rank_class_probabilities)
+    firsts = {(row.request_id, row.stage): row.class_name for row in ranked if row.place == 1}
     for answer in answers:
         assert firsts[answer.request_id, "relevance"] == answer.relevance_prediction
         assert firsts.get((answer.request_id, "level")) == answer.prediction

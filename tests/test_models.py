@@ -53,7 +53,9 @@ def sample(spark):
     draw, everything = random.Random(8), " ".join(TOPICS.values()).split()
     labels = draw.choices(list(TOPICS), weights=[1, 4, 3, 2], k=150)
     texts = [draw.choices(TOPICS[label].split() * 4 + everything, k=9) for label in labels]
-    records = [(label, words[0], " ".join(words[1:])) for label, words in zip(labels, texts, strict=True)]
+    records = [
+        (label, title, " ".join(rest)) for label, (title, *rest) in zip(labels, texts, strict=True)
+    ]
     return labelled(spark, [*records, (CORE, None, None), (EXCLUDE, "the", "unique 🚀")])
 
 
@@ -130,7 +132,8 @@ def test_one_class_is_too_few(spark):
 def test_a_class_of_one_row_skips_validation_but_still_gives_a_model(spark):
     training = TrainingSet(labelled(spark, [(CORE, "aa"), (ADJACENT, "bb")]), LEXICONS)
     version = jobs.train_classifier(training, RELEVANCE, Output.temporary(spark))
-    assert rows(version.parquet("predictions"), "title", "truth", "fold", "predicted", "probability") == [
+    written = version.parquet("predictions")
+    assert rows(written, "title", "truth", "fold", "predicted", "probability") == [
         ("aa", CORE, None, None, None),
         ("bb", ADJACENT, None, None, None),
     ]
@@ -138,8 +141,10 @@ def test_a_class_of_one_row_skips_validation_but_still_gives_a_model(spark):
     model = TextClassifier.load(spark, version.path_of(jobs.BUNDLE))
     predicted = model.predict(texts_table(spark, ["no known term"]))
     assert rows(predicted, "predicted", "probability") == [(ADJACENT, 0.5)]
-    assert set(rows(training.cross_validate_with_refit(RELEVANCE), "fold", "n_terms")) == {(None, None)}
-    assert jobs.compare_learners(training, LEVEL, Output.temporary(spark)).report["learners"] == []
+    refitted = training.cross_validate_with_refit(RELEVANCE)
+    assert set(rows(refitted, "fold", "n_terms")) == {(None, None)}
+    compared = jobs.compare_learners(training, LEVEL, Output.temporary(spark))
+    assert compared.csv("comparison").isEmpty()
 
 
 def test_training_publishes_its_tables_and_a_loadable_bundle(spark, training):
@@ -166,7 +171,7 @@ def test_missing_and_incomplete_bundles_are_refused(spark, cascade, tmp_path):
     with pytest.raises(BundleError, match="has no terms"):
         TextClassifier.load(spark, write_files(tmp_path / "a", description))
     with pytest.raises(BundleError, match="it has 0 of"):
-        TextClassifier.load(spark, write_files(tmp_path / "b", description | {"terms/_SUCCESS": ""}))
+        TextClassifier.load(spark, write_files(tmp_path / "b", description | {"terms/_none": ""}))
 
 
 def test_a_level_model_with_its_counts_in_another_order_is_refused(spark, cascade, tmp_path):
@@ -190,7 +195,8 @@ def test_the_gate_stops_only_excluded_postings(spark, cascade):
     for answer in answered.collect():
         assert sum(answer.relevance_probabilities.values()) == pytest.approx(1)
         if answer.relevant:
-            assert answer.message is None and set(answer.probabilities) == {"None", "Low", "Moderate"}
+            assert answer.message is None
+            assert set(answer.probabilities) == {"None", "Low", "Moderate"}
         else:
             assert EXCLUDE in answer.message and answer.probabilities is None
 
@@ -205,9 +211,11 @@ def test_models_with_different_vocabularies_can_be_paired(spark, sample, cascade
     gate = TrainingSet(sample, LEXICONS, small).fit(RELEVANCE)
     texts = texts_table(spark, [*TOPICS.values(), "|"])
     for pair in (cascade, Cascade(gate, cascade.level)):
-        alone = zip(pair.gate.predict(texts).collect(), pair.level.predict(texts).collect(), strict=True)
+        of_each = (model.predict(texts).collect() for model in (pair.gate, pair.level))
+        alone = zip(*of_each, strict=True)
         for answer, (of_gate, of_level) in zip(pair.answer(texts).collect(), alone, strict=True):
-            assert answer.relevance_probabilities[of_gate.predicted] == pytest.approx(of_gate.probability)
+            probability = answer.relevance_probabilities[of_gate.predicted]
+            assert probability == pytest.approx(of_gate.probability)
             assert answer.prediction == (of_level.predicted if answer.relevant else None)
 
 
@@ -219,7 +227,8 @@ def test_responses_are_json_with_probability_maps(spark, cascade):
     assert sorted(response["request_id"] for response in responses) == [0, 1, 2, 3]
     assert all(set(response["relevance_probabilities"]) == set(TOPICS) for response in responses)
     assert version.report == {"n_requests": 11, "n_invalid": 7}
-    assert (7, "null", "not_object") in rows(version.parquet("quarantine"), "request_id", "body", "status")
+    set_aside = rows(version.parquet("quarantine"), "request_id", "body", "status")
+    assert (7, "null", "not_object") in set_aside
 
 
 def test_scoring_resumes_without_training_again(spark, sample, tmp_path, monkeypatch):

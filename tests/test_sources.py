@@ -9,7 +9,7 @@ import pytest
 from rolesieve.operators.frames import MissingColumnError
 from rolesieve.plans.deliveries import inventory
 from rolesieve.sources.folders import Folder
-from rolesieve.sources.increments import UpsertTable
+from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.scratch import materialize, shared_folder
 from rolesieve.sources.tables import JOIN_KEYS, find_raw_tables, read_lexicons
@@ -87,7 +87,8 @@ def test_a_missing_table_or_key_is_named(spark, tmp_path):
 
 
 def test_lexicons_keep_the_spaces_of_their_terms(spark, tmp_path):
-    write_files(tmp_path, {"terms.csv": "lexicon,term,category,priority\nt, rn ,,\nr,a,A,10\nr,b,B,9\n"})
+    terms = "lexicon,term,category,priority\nt, rn ,,\nr,a,A,10\nr,b,B,9\n"
+    write_files(tmp_path, {"terms.csv": terms})
     lexicons = read_lexicons(spark, str(tmp_path / "terms.csv"))
     assert lexicons.terms("t", "absent") == (" rn ",)
     assert [rule.term for rule in lexicons.rules("r")] == ["b", "a"]
@@ -123,17 +124,19 @@ def test_readers_never_see_a_half_written_version(spark, tmp_path):
 
 def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tmp_path):
     output = Output(spark, str(tmp_path))
-    stored = UpsertTable(output, "t", "k")
+    stored = IncrementalTables(output, "t", "k")
 
     def upsert(*records):
         new = table(spark, "k int, v string", records)
         with output.publish() as version:
-            stored.upsert(version, new, replaced=new)
+            stored.add(version, stored.retire(version, new))
 
     upsert((1, "a"), (1, "b"), (2, "c"), (None, "d"))
     upsert((1, "e"), (None, "f"))
-    assert rows(stored.read()) == [(None, "f"), (1, "e"), (2, "c")]
-    stored.compact()
+    assert rows(stored.current_rows()) == [(None, "f"), (1, "e"), (2, "c")]
+    with output.publish() as version:
+        stored.compact(version)
     upsert((2, "g"), (2, "g"))
-    assert rows(stored.read()) == [(None, "f"), (1, "e"), (2, "g"), (2, "g")]
-    assert not any("v000001" in file or "v000002" in file for file in stored.read().inputFiles())
+    assert rows(stored.current_rows()) == [(None, "f"), (1, "e"), (2, "g"), (2, "g")]
+    read = stored.current_rows().inputFiles()
+    assert not any("v000001" in file or "v000002" in file for file in read)

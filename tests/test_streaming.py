@@ -39,7 +39,7 @@ def deliver(inbox: Path, name: str, records) -> None:
 
 def test_streamed_answers_equal_the_batch_answers(spark, data_dirs, inbox, out):
     cascade = training_set(spark, data_dirs["tiny"]).fit_cascade()
-    deliveries = [Tables(spark, data_dirs[data])["predict_requests"] for data in ("tiny", "awkward")]
+    deliveries = [Tables(spark, data_dirs[d])["predict_requests"] for d in ("tiny", "awkward")]
     for delivery in deliveries:
         deliver(inbox, "predict_requests", rows(delivery))
         stream = table_stream(spark, str(inbox), "predict_requests")
@@ -47,7 +47,7 @@ def test_streamed_answers_equal_the_batch_answers(spark, data_dirs, inbox, out):
             query.awaitTermination()
     checked = requests.check_requests(deliveries[0].union(deliveries[1]))
     both = (read_answers(spark, out), cascade.answer(requests.valid_requests(checked)))
-    assert_close(*(rows(requests.flat_answers(answers, "request_id", "sent_at")) for answers in both))
+    assert_close(*(rows(requests.flat_answers(one, "request_id", "sent_at")) for one in both))
     assert rows(read_quarantine(spark, out)) == rows(requests.invalid_requests(checked))
 
 
@@ -76,7 +76,8 @@ def test_the_monitor_corrects_old_hours_and_knows_late_repeats(spark, inbox, out
     ]
     for number, lines in enumerate(deliveries):
         write_files(inbox, {f"{number}.json": lines})
-        start_monitor(table_stream(spark, str(inbox), "predict_requests", "json"), out).awaitTermination()
+        stream = table_stream(spark, str(inbox), "predict_requests", "json")
+        start_monitor(stream, out).awaitTermination()
     assert rows(read_hours(spark, out)) == [
         (datetime(2024, 3, 10, 2), 2, 2, 1, 1),
         (datetime(2025, 1, 1, 0), 1, 0, 0, 0),
@@ -87,12 +88,14 @@ def test_labels_are_taken_back_and_a_replayed_delivery_counts_once(spark, inbox,
     def run():
         start_label_upserts(drop_folder_stream(spark, str(inbox)), out).awaitTermination()
 
-    store, header, load = LabelStore(Output(spark, out)), "job_id,ai_manual_label\n", LabelStore.load
+    store, load = LabelStore(Output(spark, out)), LabelStore.load
+    header = "job_id,ai_manual_label\n"
     write_files(inbox, {"b 50%.csv": header + "1,Core\n2,Core\n", "old/z.csv": header + "1,Old\n"})
     run()
     assert rows(store.distribution()) == [("Core", 2, 0)]
 
-    late = {"a.csv": header + "1,Unsure\n", "c [1].csv": "ai_manual_label,job_id\n,2\n", "d.csv": '"'}
+    reordered = "ai_manual_label,job_id\n,2\n"
+    late = {"a.csv": header + "1,Unsure\n", "c [1].csv": reordered, "d.csv": '"'}
     write_files(inbox, late)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Stop"):
         patch.setattr(LabelStore, "load", lambda *arguments: stop(load(*arguments)))

@@ -44,7 +44,8 @@ def test_terms_are_plain_untrimmed_substrings(spark):
 def test_an_empty_list_matches_nothing_and_an_empty_term_everything(spark):
     many = ["", *(f"term{number}" for number in range(50))]
     assert evaluate(spark, lambda c: keywords.contains_any(c, []), ["a"]) == [False]
-    assert evaluate(spark, lambda c: keywords.term_hits(c, many, long_text=True), ["a", ""]) == [1, 1]
+    hits = evaluate(spark, lambda c: keywords.term_hits(c, many, long_text=True), ["a", ""])
+    assert hits == [1, 1]
 
 
 @pytest.mark.parametrize("long_text", [False, True])
@@ -54,7 +55,8 @@ def test_both_matchers_agree_with_brute_force(spark, long_text):
     texts = ["".join(draw.choices("ab é🚀\n", k=draw.randint(0, 80))) for _ in range(200)] + [None]
     found = evaluate(spark, lambda c: keywords.terms_present(c, terms, long_text), texts)
     assert found == [sorted({term for term in terms if term in (one or "")}) for one in texts]
-    matched = table(spark, "t string", [("a",)]).select(keywords.terms_present("t", terms, long_text))
+    one_text = table(spark, "t string", [("a",)])
+    matched = one_text.select(keywords.terms_present("t", terms, long_text))
     assert ("ArrowEvalPython" in plan_of(matched)) == long_text
 
 
@@ -98,7 +100,8 @@ def test_times_ignore_the_session_time_zone(spark):
 
 def test_shares_print_as_python_prints_them(spark):
     shares = [step / 20 for step in range(2001)]
-    assert evaluate(spark, numbers.format_percent, shares, "double") == [f"{s:.1f}%" for s in shares]
+    printed = evaluate(spark, numbers.format_percent, shares, "double")
+    assert printed == [f"{share:.1f}%" for share in shares]
     assert evaluate(spark, numbers.format_count, [0, 1234567], "bigint") == ["0", "1,234,567"]
 
 
