@@ -30,6 +30,8 @@ from rolesieve.streaming.labels import start_label_upserts
 from rolesieve.streaming.monitor import start_monitor
 from rolesieve.streaming.predictions import start_answering
 
+Names = Sequence[str]
+
 COMMANDS: dict[str, Callable[..., None]] = {}
 
 
@@ -105,9 +107,9 @@ def run_curation(
 
 
 @command
-def merge_labels(spark: SparkSession, returned: str, output: str) -> None:
+def merge_labels(spark: SparkSession, returned: str, output: str, extra_fields: Names = ()) -> None:
     """Merge a folder of labelled batches, keeping each posting's last version."""
-    labels.merge_batches(Folder(spark, returned), Output(spark, output))
+    labels.merge_batches(Folder(spark, returned), Output(spark, output), extra_fields)
 
 
 @command
@@ -143,13 +145,17 @@ def run_labelling(
     lexicons: str,
     output: str,
     raw: str = "",
+    extra_fields: Names = (),
     start_over: bool = False,
 ) -> None:
     """Go from returned batches to the summary, resuming a stopped run. --raw adds industries."""
     tables = find_raw_tables(spark, raw) if raw else None
     industries = industry_lists(tables.job_industries, tables.industries) if tables else None
     table, lists = read_table(spark, reviewed), read_lexicons(spark, lexicons)
-    labels.run_labelling(spark, returned, table, output, lists, industries, not start_over).show()
+    figures = labels.run_labelling(
+        spark, returned, table, output, lists, industries, not start_over, extra_fields
+    )
+    figures.show()
 
 
 @command
@@ -286,6 +292,8 @@ def build_parser() -> argparse.ArgumentParser:
                 subparser.add_argument(parameter.name)
             elif parameter.annotation is bool:
                 subparser.add_argument(option, action="store_true")
+            elif parameter.annotation is Names:
+                subparser.add_argument(option, nargs="+", default=parameter.default)
             else:
                 subparser.add_argument(option, type=parameter.annotation, default=parameter.default)
     listing = subparsers.choices["query"]

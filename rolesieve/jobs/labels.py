@@ -11,11 +11,11 @@ from rolesieve.functions.text import or_empty
 from rolesieve.jobs.runs import restartable_run
 from rolesieve.operators.counts import duplicate_audit
 from rolesieve.operators.crosstabs import widen
-from rolesieve.operators.frames import union_by_name
+from rolesieve.operators.frames import side_by_side, union_by_name
 from rolesieve.plans import corrections, label_reports
 from rolesieve.plans.deliveries import csv_files_in
 from rolesieve.plans.label_reports import CHARTS, DISTRIBUTIONS, SUMMARY_REPORTS
-from rolesieve.plans.returned_labels import ID_FIELDS, ReturnedBatches, first_look
+from rolesieve.plans.returned_labels import ID_FIELDS, ReturnedBatches, first_look, review_progress
 from rolesieve.rubric import CORE
 from rolesieve.sources.folders import Folder
 from rolesieve.sources.lexicons import Lexicons
@@ -34,6 +34,8 @@ def read_returned(folder: Folder, extra_fields: Sequence[str] = ()) -> ReturnedB
     batches = ReturnedBatches(files, extra_fields)
     if n_unreadable := batches.totals["n_unreadable"]:
         log.warning("Skipping %d unreadable files in %s; see the audit", n_unreadable, folder.path)
+    if n_wider := batches.n_with_other_columns:
+        log.warning("%d files have other columns; name them as extra fields to keep them", n_wider)
     return batches
 
 
@@ -152,6 +154,7 @@ def run_labelling(
     lexicons: Lexicons,
     industry_lists: DataFrame | None = None,
     resume: bool = True,
+    extra_fields: Sequence[str] = (),
 ) -> DataFrame:
     """Merge, correct, report and summarise, and return the run's headline figures as one row.
 
@@ -159,17 +162,13 @@ def run_labelling(
     Core industries are reported if ``industry_lists`` is given. A stopped run resumes after its
     last finished stage.
     """
+    merge = partial(merge_batches, Folder(spark, batch_folder), extra_fields=extra_fields)
     with restartable_run(spark, output_folder, resume) as run:
-        merged = run.stage("merged", partial(merge_batches, Folder(spark, batch_folder)))
+        merged = run.stage("merged", merge)
         cleaned = run.stage("cleaned", partial(write_cleaned_labels, reviewed, lexicons))
         rows = label_reports.with_industries(cleaned.csv("cleaned"), industry_lists)
-        reports = run.stage("reports", lambda output: write_reports(rows, output))
-        run.stage("summary", lambda output: write_summary(reports, output))
-    seen = cleaned.csv("cleaned").select(F.col("job_id").try_cast("bigint")).distinct()
-    returned = merged.csv("merged").select("job_id").dropna()
-    progress = returned.join(seen.withColumn("seen", F.lit(True)), "job_id", "left").agg(
-        F.count("*").alias("n_merged"), F.count_if(F.isnull("seen")).alias("n_awaiting_review")
-    )
+        reports = run.stage("reports", partial(write_reports, rows))
+        run.stage("summary", partial(write_summary, reports))
+    progress = review_progress(merged.csv("merged"), cleaned.csv("cleaned"))
     figures = label_reports.headline_figures(read_distributions(reports, ["label"]))
-    both = union_by_name([progress, figures])
-    return both.agg(*(F.max(name).alias(name) for name in both.columns))
+    return side_by_side(progress, figures)

@@ -52,6 +52,12 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def side_by_side(*single_rows: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row frames."""
+    stacked = union_by_name(single_rows)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
+
+
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     """Filter on computed columns without computing them twice.
 

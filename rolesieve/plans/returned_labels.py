@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rolesieve.functions.expressions import string_array
 from rolesieve.functions.numbers import decimal_number, sum_if, whole_number
 from rolesieve.functions.text import strip
 from rolesieve.operators.counts import count_rows, stack_rows
@@ -64,6 +65,11 @@ class ReturnedBatches:
         """Those of the ``ID_FIELDS`` that no readable file has."""
         return [name for name in ID_FIELDS if not self._overview[name]]
 
+    @property
+    def n_with_other_columns(self) -> int:
+        """How many files have columns that are not read."""
+        return self._overview["n_with_other_columns"]
+
     def audit(self) -> DataFrame:
         """Per file: its records and its columns, the added file name included, or its error."""
         return self._parsed.select(*AUDIT_COLUMNS)
@@ -85,10 +91,12 @@ class ReturnedBatches:
 
     @cached_property
     def _overview(self) -> Row:
+        other_columns = F.array_except("header", string_array(self._fields))
         return self._parsed.agg(
             F.count("*").alias("n_files"),
             F.count("error").alias("n_unreadable"),
             sum_if(F.isnull("error"), "n_rows").alias("n_records"),
+            F.count_if(F.array_size(other_columns) > 0).alias("n_with_other_columns"),
             *(F.count_if(F.array_contains("header", name)).alias(name) for name in ID_FIELDS),
         ).first()
 
@@ -127,6 +135,14 @@ def revision_transitions(records: DataFrame) -> DataFrame:
     )
 
 
+def review_progress(merged: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """One row: how many postings have a merged label, and how many of them await their review."""
+    done = reviewed.select("job_id", F.lit(True).alias("is_reviewed")).distinct()
+    postings = merged.select("job_id").dropna().join(done, "job_id", "left")
+    n_waiting = F.count_if(F.isnull("is_reviewed"))
+    return postings.agg(F.count("*").alias("n_merged"), n_waiting.alias("n_awaiting_review"))
+
+
 def completeness(flagged: DataFrame, returned: DataFrame, reviewed: DataFrame) -> DataFrame:
     """Postings of the pool or with a label, by whether they are in it, came back and were reviewed.
 

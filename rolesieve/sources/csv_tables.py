@@ -1,5 +1,7 @@
 """Large CSV tables, read and written so that multi-line text survives unchanged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
@@ -18,16 +20,23 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    null_tokens: Sequence[str] = (),
+) -> DataFrame:
     """Read a headed CSV file, or a folder of files that share a header.
 
     Columns are text and named by the header, unless ``schema`` declares them in file order. Empty
-    fields are null, while ``NA`` and ``None`` stay text. A byte order mark is ignored.
+    fields are null; ``NA`` and ``None`` stay text unless they are among the ``null_tokens``. A byte
+    order mark is ignored.
     """
     if schema is None:
         # In multi-line mode, Spark cannot find the header under a path with glob characters.
         schema = spark.read.options(**_DIALECT).csv(literal_path(path)).schema
-    return spark.read.options(multiLine=True, **_DIALECT).csv(literal_path(path), schema=schema)
+    table = spark.read.options(multiLine=True, **_DIALECT).csv(literal_path(path), schema=schema)
+    return table.replace(list(null_tokens), None) if null_tokens else table
 
 
 def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> None:

@@ -41,7 +41,7 @@ def test_from_the_archive_to_batches(spark, run, tmp_path):
 
 
 def test_from_returned_files_to_the_summary(spark, run, tmp_path):
-    assert run("merge-labels {returned} {out}/merged", "merged")["n_merged"] == 1
+    assert run("merge-labels {returned} {out}/merged --extra-fields a b", "merged")["n_merged"] == 1
     run("upsert-labels {returned} {out}/store")
     run("stream-labels {returned} {out}/store")
     assert LabelStore(Output(spark, f"{tmp_path}/store")).labels().first().n_versions == 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rolesieve.functions.csv_text import BYTE_ORDER_MARK, csv_fields, render_csv_line
 from rolesieve.operators.csv_files import explode_records, field_named, parse_files
 from rolesieve.sources.csv_tables import conform, read_csv, write_csv
-from tests.support import rows, table
+from tests.support import rows, table, write_files
 
 # Made-up damage: random runs of the characters that matter to a CSV reader.
 PIECES = ["a", "é", " ", ",", ",", '"', '"', "\n", "\n", "\r\n", "\r", "\\", "#", BYTE_ORDER_MARK]
@@ -107,3 +107,9 @@ def test_conform_types_columns_by_name_and_keeps_large_ids_exact(spark):
     read = table(spark, "extra string, id string", [("x", "9007199254740993.0"), ("y", "n/a")])
     typed = conform(read, "id bigint, title string")
     assert rows(typed, "extra", "id", "title") == [("x", 9007199254740993, None), ("y", None, None)]
+
+
+def test_words_for_nothing_stay_text_unless_they_are_declared_null(spark, tmp_path):
+    path = write_files(tmp_path, {"levels.csv": "level,state\nNone,NA\n"})
+    assert rows(read_csv(spark, path)) == [("None", "NA")]
+    assert rows(read_csv(spark, path, null_tokens=["NA"])) == [("None", None)]

@@ -111,9 +111,10 @@ def test_merging_keeps_the_last_record_by_name_and_reports_what_it_did(spark, tm
 
 
 def test_without_any_id_column_all_records_stay_and_a_warning_is_logged(spark, tmp_path, caplog):
-    folder = Folder(spark, write_files(tmp_path / "in", {"a.csv": "ai_role\nx\nx\n"}))
+    folder = Folder(spark, write_files(tmp_path / "in", {"a.csv": "ai_role,other\nx\nx\n"}))
     assert labels.merge_batches(folder, Output.temporary(spark)).report["n_merged"] == 2
     assert "column job_id" in caplog.text and "column agent_row_id" in caplog.text
+    assert "1 files have other columns" in caplog.text
 
 
 def test_a_folder_without_csv_files_cannot_be_merged(spark, tmp_path):
