@@ -15,9 +15,10 @@ SMALLEST_STEP = 1e-10
 
 # The search ends when the next step promises to gain less than this. Under a penalty of half the
 # squared coefficients, its square root estimates how far the coefficients are from the optimum.
-# The relative limit takes over where the loss is too large for such a gain to be measured.
 TOLERANCE = 1e-3
-RELATIVE_TOLERANCE = 1e-10
+# The tolerance is kept between these shares of the loss: on huge data a smaller gain could not be
+# measured, and on a few dozen rows a larger one would still move the probabilities.
+RELATIVE_TOLERANCES = (1e-10, 2e-6)
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +56,7 @@ def _search(
     for _ in range(max_iterations):
         direction = -_solve(gradient, history, precondition)
         gain = -_dot(gradient, direction)
-        if gain <= max(TOLERANCE, RELATIVE_TOLERANCE * value):
+        if gain <= np.clip(TOLERANCE, *(share * value for share in RELATIVE_TOLERANCES)):
             return point
         step = min(1.0, value / gain)
         new_value, new_gradient = yield point + step * direction

@@ -91,7 +91,7 @@ class Output:
 
     def history(self) -> Iterator[Version]:
         """The finished versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in self._numbers():
             report = Location(self.spark, f"{self._path_of(number)}/{REPORT_FILE}")
             if report.exists():
                 saved = json.loads(report.read_text())
@@ -111,7 +111,7 @@ class Output:
     @contextmanager
     def publish(self) -> Iterator[Version]:
         """Yield a new version to fill. It becomes the current one if the block ends normally."""
-        number = max(self._numbers(), default=0) + 1
+        number = next(self._numbers(), 0) + 1
         version = Version(self.spark, self._path_of(number), number, dict(self._tags), {})
         yield version
         schemas = {name: schema.jsonValue() for name, schema in version.schemas.items()}
@@ -119,9 +119,10 @@ class Output:
         Location(self.spark, version.path_of(REPORT_FILE)).create_text(saved + "\n")
         log.info("Published %s: %s", version.path, version.report)
 
-    def _numbers(self) -> list[int]:
+    def _numbers(self) -> Iterator[int]:
+        """The numbers of all versions, finished or not, newest first."""
         names = Location(self.spark, self.path).child_names()
-        return [int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6,}", name)]
+        return (int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{8}", name))
 
     def _path_of(self, number: int) -> str:
-        return f"{self.path}/v{number:06d}"
+        return f"{self.path}/v{number:08d}"

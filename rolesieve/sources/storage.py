@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from itertools import islice
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,8 +25,8 @@ class Location:
     """A file or folder, reached through the session's Hadoop file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -37,10 +37,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def child_names(self, limit: int | None = None) -> list[str]:
-        """The names in a folder, or just the first few; none if it does not exist."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in islice(entries, limit)]
+    def child_names(self) -> Iterator[str]:
+        """The names in a folder from last to first, fetched as needed; none if it is absent."""
+        pattern = self._hadoop_path(f"{literal_path(self._path.toString())}/*")
+        in_name_order = self._files.globStatus(pattern) or []
+        return (entry.getPath().getName() for entry in reversed(in_name_order))
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, fields
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,8 +106,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
     CSV columns are text, except for the ids by which tables are joined and ordered.
     """
-    names = [path] if _is_csv(path) else Location(spark, path).child_names(limit=FILES_SNIFFED)
-    if not any(map(_is_csv, names)):
+    names = [path] if _is_csv(path) else Location(spark, path).child_names()
+    if not any(map(_is_csv, islice(names, FILES_SNIFFED))):
         return read_parquet(spark, path)
     table = read_csv(spark, path)
     ids = [f"{name} bigint" for name in ID_COLUMNS if name in table.columns]

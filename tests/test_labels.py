@@ -193,7 +193,7 @@ def test_upserts_in_any_order_equal_one_merge(spark, monkeypatch):
     for end in (3, 6, 9, 12):
         store.load(table(spark, SCHEMAS["batch_files"], files[:end]))
     read = store.labels().inputFiles() + store.files().inputFiles()
-    assert not any("v000001" in file for file in read)
+    assert not any("v00000001" in file for file in read)
     merged = ReturnedBatches(table(spark, SCHEMAS["batch_files"], files)).merged()
     assert rows(store.labels(), *merged.columns) == rows(merged)
     assert sum(n for (n,) in rows(store.labels(), "n_versions")) == 48

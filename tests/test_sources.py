@@ -139,4 +139,4 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tm
     upsert((2, "g"), (2, "g"))
     assert rows(stored.current_rows()) == [(None, "f"), (1, "e"), (2, "g"), (2, "g")]
     read = stored.current_rows().inputFiles()
-    assert not any("v000001" in file or "v000002" in file for file in read)
+    assert not any("v00000001" in file or "v00000002" in file for file in read)
