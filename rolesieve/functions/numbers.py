@@ -9,9 +9,6 @@ from rolesieve.functions.expressions import ColumnOrName, as_column
 
 MILLIS_PER_DAY = 86_400_000
 
-# 2**16 registers give distinct counts a standard error of 0.4%.
-SKETCH_BITS = 16
-
 
 def whole_number(text: ColumnOrName, max_digits: int = 18) -> Column:
     """Digits as a ``bigint``, allowing the ``.0`` that spreadsheets append; otherwise null."""
@@ -62,14 +59,6 @@ def sum_if(condition: Column, amount: ColumnOrName = "n") -> Column:
     return F.coalesce(F.sum(F.when(condition, as_column(amount))), F.lit(0))
 
 
-def distinct_sketch(value: ColumnOrName, *others: ColumnOrName) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of a non-null value together with any others.
-
-    Hashing them first also makes the sketch count the empty string, which it would skip.
-    """
-    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value, *others)), SKETCH_BITS)
-
-
 def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole``, or 0 when there is nothing to divide by."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rolesieve.functions.numbers import distinct_sketch
+from rolesieve.functions.sketches import distinct_estimate, distinct_sketch, task_group
 from rolesieve.functions.tokens import neighbours, word_pair
 from rolesieve.operators.counts import stack_rows
+from rolesieve.operators.ordering import first_rows
 
 # A vocabulary is sent to every executor, so its size has a ceiling.
 MAX_VOCABULARY = 2_000_000
@@ -87,7 +88,7 @@ def vocabulary_table(counts: DataFrame, n_documents: int, rules: VocabularyRules
     """The kept terms of ``term_counts``, indexed in code point order, with their smoothed idf."""
     n_docs = F.col("n_docs")
     eligible = counts.where(n_docs.between(rules.min_docs, rules.max_doc_share * n_documents))
-    kept = eligible.orderBy(F.desc("n_occurrences"), "term").limit(rules.max_terms)
+    kept = first_rows(eligible, "term", [F.desc("n_occurrences"), "term"], rules.max_terms)
     return kept.select(
         "term",
         (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index"),
@@ -116,14 +117,17 @@ def vocabulary_size_estimate(docs: DataFrame) -> DataFrame:
     No term is shuffled; each task hands on two sketches of a fixed size.
     """
     places = docs.select(F.posexplode(neighbours("words"))).select("pos", "col.*")
-    kinds = {1: ["word"], 2: ["following", "word"]}
-    totals = [
-        F.struct(
-            F.lit(n_words).alias("n_words"),
-            F.count(F.when(F.col("pos") == 0, F.col(parts[0]))).alias("n_postings"),
-            F.count(parts[0]).alias("n_occurrences"),
-            F.hll_sketch_estimate(distinct_sketch(*parts)).alias("n_distinct"),
+    partial, totals = [], []
+    for n_words, (last, *before) in {1: ["word"], 2: ["following", "word"]}.items():
+        partial.append(
+            F.struct(
+                F.count(F.when(F.col("pos") == 0, F.col(last))).alias("n_postings"),
+                F.count(last).alias("n_occurrences"),
+                distinct_sketch(last, *before).alias("sketch"),
+            ).alias(last)
         )
-        for n_words, parts in kinds.items()
-    ]
-    return places.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+        sums = [F.sum(f"{last}.{name}").alias(name) for name in ("n_postings", "n_occurrences")]
+        n_distinct = distinct_estimate(f"{last}.sketch").alias("n_distinct")
+        totals.append(F.struct(F.lit(n_words).alias("n_words"), *sums, n_distinct))
+    merged = places.groupBy(task_group()).agg(*partial).agg(F.array(*totals).alias("totals"))
+    return merged.select(F.inline("totals")).fillna(0)

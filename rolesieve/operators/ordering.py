@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolesieve.functions.expressions import ColumnOrName
+from rolesieve.session import shuffle_partitions
 from rolesieve.sources.scratch import materialize
 
 BUCKETS_PER_PARTITION = 16
+MERGE_FAN_IN = 256
 
 
 def keep_last(df: DataFrame, key: str, order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -22,6 +24,20 @@ def keep_last(df: DataFrame, key: str, order: Sequence[str], **aggregates: Colum
     return df.groupBy(key).agg(last, *extra).select("_last.*", *aggregates)
 
 
+def first_rows(df: DataFrame, key: str, order: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """The first ``k`` rows of a table with a unique key, for ``k`` in the tens of thousands.
+
+    A plain sort and limit sends ``k`` rows from every partition to one task. Where partitions are
+    many, a middle level merges them first.
+    """
+    if shuffle_partitions(df.sparkSession) > MERGE_FAN_IN:
+        # The low 33 bits of this id count the rows of a partition.
+        place_in_partition = F.monotonically_increasing_id() % 2**33
+        leaders = df.sortWithinPartitions(*order).where(place_in_partition < k)
+        df = leaders.repartition(MERGE_FAN_IN, key)
+    return df.orderBy(*order).limit(k)
+
+
 def top_per_group(
     df: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], k: int, name: str = "place"
 ) -> DataFrame:
@@ -57,8 +73,7 @@ def number_shuffled(
 
     The numbers depend only on the keys, the strata and the seed. The input is read twice.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (partitions * BUCKETS_PER_PARTITION).bit_length()
+    bits = (shuffle_partitions(df.sparkSession) * BUCKETS_PER_PARTITION).bit_length()
     draw = F.xxhash64(F.lit(seed), key)
     bucket = F.struct(*strata, F.shiftright(draw, 64 - bits).alias("range"))
     return _number_by_bucket(df.withColumn("_bucket", bucket), (), [draw, key], name)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH placed AS (
   SELECT job_id,
          CASE WHEN is_core THEN 'core' WHEN is_computational THEN 'computational'
               WHEN is_broad THEN 'broad' ELSE 'none' END AS deepest_pool,
@@ -10,5 +10,5 @@ SELECT deepest_pool, filter_reason, count(job_id) AS n,
        100 * n / nullif(sum(n) OVER (PARTITION BY deepest_pool), 0) AS percent_of_pool
 FROM unnest(['core', 'computational', 'broad', 'none']) pools(deepest_pool)
 CROSS JOIN unnest(['both', 'industry', 'keyword', 'neither']) reasons(filter_reason)
-LEFT JOIN judged USING (deepest_pool, filter_reason)
+LEFT JOIN placed USING (deepest_pool, filter_reason)
 GROUP BY deepest_pool, filter_reason

@@ -31,6 +31,11 @@ def session_builder(app_name: str = "rolesieve") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle, which is how it is sized to its data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

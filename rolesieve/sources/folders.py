@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rolesieve.functions.expressions import ColumnOrName
+from rolesieve.session import shuffle_partitions
 from rolesieve.sources.scratch import materialize
 from rolesieve.sources.storage import Location
 
@@ -91,8 +92,7 @@ class Folder:
 
     def _spread(self, entries: DataFrame) -> DataFrame:
         """Paths are tiny but slow to follow, so Spark must not pack them into few tasks."""
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return entries.repartition(partitions, "file_path")
+        return entries.repartition(shuffle_partitions(self.spark), "file_path")
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

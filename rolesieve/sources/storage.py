@@ -37,6 +37,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def child_names(self) -> Iterator[str]:
         """The names in a folder from last to first, fetched as needed; none if it is absent."""
         pattern = self._hadoop_path(f"{literal_path(self._path.toString())}/*")

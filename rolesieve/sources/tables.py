@@ -122,11 +122,16 @@ def read_lexicons(spark: SparkSession, path: str) -> Lexicons:
 def find_delivery(spark: SparkSession, folder: str, complete: bool = False) -> dict[str, DataFrame]:
     """Find, check and type the raw tables that a folder holds; if ``complete``, it must hold all.
 
-    Each is ``NAME.parquet`` in the folder or else a file ``NAME.csv`` anywhere below it. Columns
-    beyond the declared ones are kept. A missing table or join key is an error that names it.
+    Each is ``NAME.parquet`` or a folder of parts ``NAME.csv`` in the folder, or else a file
+    ``NAME.csv`` anywhere below it. Columns beyond the declared ones are kept. A missing table or
+    join key is an error that names it.
     """
-    paths = {name: f"{folder}/{name}.parquet" for name in JOIN_KEYS}
-    paths = {name: path for name, path in paths.items() if Location(spark, path).exists()}
+    paths = {}
+    for name in JOIN_KEYS:
+        if Location(spark, parquet := f"{folder}/{name}.parquet").exists():
+            paths[name] = parquet
+        elif Location(spark, csv_parts := f"{folder}/{name}.csv").is_folder():
+            paths[name] = csv_parts
     if as_csv := [f"{name}.csv" for name in JOIN_KEYS if name not in paths]:
         found = Folder(spark, folder).find(as_csv, required=complete)
         paths.update({name.removesuffix(".csv"): path for name, path in found.items()})

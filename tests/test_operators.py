@@ -1,6 +1,7 @@
 """The general operators, against brute force and under skew."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -110,6 +111,15 @@ def test_ranking_within_groups_equals_sorting(spark, events, as_if_large, k):
     assert rows(ranked, "at", "place") == expected
 
 
+def test_first_rows_are_the_same_when_merged_in_two_levels(spark, events, monkeypatch):
+    df, order = frame(spark, events).repartition(8), [F.desc("value"), "at"]
+    expected = rows(df.orderBy(*order).limit(100))
+    monkeypatch.setattr(ordering, "MERGE_FAN_IN", 2)
+    merged = ordering.first_rows(df, "at", order, 100)
+    assert rows(merged) == expected
+    assert re.search(r"hashpartitioning\(at#\d+, 2\)", plan_of(merged))
+
+
 def test_shuffled_numbers_depend_only_on_keys_and_seed(spark, as_if_large):
     def numbered(df, seed=1):
         return rows(ordering.number_shuffled(df, "id", seed, "position"), "id", "position")

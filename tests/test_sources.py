@@ -79,6 +79,12 @@ def test_raw_tables_are_found_by_name_and_typed_by_header(spark, tmp_path):
     assert read == [(1, 12, "a\nb", None, "3")]
 
 
+def test_a_large_csv_table_may_come_in_parts(spark, tmp_path):
+    parts = {f"postings.csv/part-{part}.csv": f"job_id,company_id\n{part}," for part in (1, 2)}
+    raw = find_raw_tables(spark, write_files(tmp_path, csv_archive(postings=None) | parts))
+    assert rows(raw.postings, "job_id") == [(1,), (2,)]
+
+
 def test_a_missing_table_or_key_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="job_skills.csv"):
         find_raw_tables(spark, write_files(tmp_path / "a", csv_archive(job_skills=None)))
