@@ -1,24 +1,21 @@
-"""Matching keyword lists against text.
+"""Matching keyword lists against text, whatever the text's case.
 
-Terms are plain substrings, used exactly as given: they match inside words, their outer spaces
-count, and nested terms match independently of each other.
+Terms are lower-case substrings, used exactly as given: they match inside words, their outer spaces
+count, and nested terms match independently of each other. Set ``with_arrow`` for long texts or long
+lists, which ``arrow_text`` searches faster than Spark's own functions. The result is the same.
 """
 
-import importlib.util
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rolesieve.functions.expressions import ColumnOrName, bind, literal, string_array
-
-# contains() reads a text once per term and an automaton reads it once in all. Below this many
-# terms the saving does not pay for handing the text to a Python worker.
-AUTOMATON_MIN_TERMS = 32
-
-_HAS_AUTOMATON = importlib.util.find_spec("ahocorasick") is not None
+from rolesieve.functions.arrow_text import any_of, find_keywords, has_any, lowered, transferable
+from rolesieve.functions.expressions import ColumnOrName, literal, string_array
+from rolesieve.functions.text import or_empty
 
 
 class CategoryRule(NamedTuple):
@@ -29,26 +26,36 @@ class CategoryRule(NamedTuple):
     term: str
 
 
-def contains_any(text: ColumnOrName, terms: Iterable[str]) -> Column:
+def contains_any(text: ColumnOrName, terms: Iterable[str], with_arrow: bool = False) -> Column:
     """Whether the text holds at least one of the terms."""
-    return F.exists(_with_each_term(text, list(terms)), _holds_term)
+    terms = list(terms)
+    if not with_arrow:
+        return F.exists(_with_each_term(text, terms), _holds_term)
 
+    @F.arrow_udf("boolean")
+    def has_keyword(texts: pa.Array) -> pa.Array:
+        return has_any(lowered(texts), terms)
 
-def terms_present(text: ColumnOrName, terms: Iterable[str], long_text: bool = False) -> Column:
-    """The distinct terms that occur in the text, as an array in code point order.
+    return has_keyword(transferable(text))
 
-    Set ``long_text`` for descriptions and the like: a long list is then matched in a single pass
-    with an Aho-Corasick automaton, if ``pyahocorasick`` is installed. The result is the same.
-    """
+
+def terms_present(text: ColumnOrName, terms: Iterable[str], with_arrow: bool = False) -> Column:
+    """The distinct terms that occur in the text, as an array in code point order."""
     terms = sorted(set(terms))
-    if long_text and _HAS_AUTOMATON and len(terms) >= AUTOMATON_MIN_TERMS and all(terms):
-        return _match_with_automaton(text, terms)
-    return F.filter(_with_each_term(text, terms), _holds_term)["term"]
+    if not with_arrow:
+        return F.filter(_with_each_term(text, terms), _holds_term)["term"]
+
+    @F.arrow_udf("array<string>")
+    def list_keywords(texts: pa.Array) -> pa.Array:
+        found = find_keywords(lowered(texts), terms)
+        return pa.ListArray.from_arrays(found.offsets(len(texts)), found.terms.take(found.ids))
+
+    return list_keywords(transferable(text))
 
 
 def _with_each_term(text: ColumnOrName, terms: list[str]) -> Column:
     """Pairs of ``text`` and ``term``. The text is computed once, and all pairs point to it."""
-    texts = F.array_repeat(text, len(terms))
+    texts = F.array_repeat(F.lower(or_empty(text)), len(terms))
     return F.arrays_zip(texts.alias("text"), string_array(terms).alias("term"))
 
 
@@ -56,51 +63,52 @@ def _holds_term(pair: Column) -> Column:
     return F.contains(pair["text"], pair["term"])
 
 
-def _match_with_automaton(text: ColumnOrName, terms: list[str]) -> Column:
-    @F.arrow_udf("array<string>")
-    def match_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for term in terms:
-            automaton.add_word(term, term)
-        automaton.make_automaton()
-        for batch in batches:
-            texts = batch.fill_null("").to_pylist()
-            found = [sorted({term for _, term in automaton.iter(one)}) for one in texts]
-            yield pa.array(found, pa.list_(pa.string()))
-
-    return match_terms(text)
-
-
 def among(found: ColumnOrName, terms: Iterable[str]) -> Column:
-    """The part of a ``terms_present`` result that belongs to one list.
+    """The part of a ``terms_present`` result that belongs to one list, in the list's order.
 
     Several lists can thus share one pass over a text. Null, as after an outer join, has no terms.
     """
-    return F.array_intersect(string_array(terms), F.coalesce(found, F.array()))
+    common = F.array_intersect(string_array(terms), found)
+    return F.when(F.array_size(found) > 0, common).otherwise(F.array())
 
 
-def term_hits(text: ColumnOrName, terms: Iterable[str], long_text: bool = False) -> Column:
+def term_hits(text: ColumnOrName, terms: Iterable[str], with_arrow: bool = False) -> Column:
     """How many of the terms occur in the text; further occurrences of a term do not count."""
-    return F.size(terms_present(text, terms, long_text))
+    return F.size(terms_present(text, terms, with_arrow))
 
 
 def first_match(found: ColumnOrName, rules: Iterable[CategoryRule], default: str) -> Column:
     """The category of the first rule whose term is in a ``terms_present`` result."""
-    ordered = literal(
-        [rule._asdict() for rule in sorted(rules)], "array<struct<term:string,category:string>>"
-    )
-    matched = bind(found, lambda have: F.filter(ordered, lambda r: F.array_contains(have, r.term)))
-    return F.coalesce(F.get(matched, 0).category, F.lit(default))
+    categories: dict[str, str] = {}
+    for rule in sorted(rules):
+        categories.setdefault(rule.term, rule.category)
+    first_term = F.get(among(found, categories), 0)
+    category = F.try_element_at(literal(categories, "map<string,string>"), first_term)
+    return F.coalesce(category, F.lit(default))
+
+
+def mentions(text: ColumnOrName, words: Sequence[str], phrases: Sequence[str] = ()) -> Column:
+    """Whether a long text has one of the words as a whole word, or one of the phrases anywhere."""
+    pattern = f"{_whole_words(words)}|{any_of(phrases)}" if phrases else _whole_words(words)
+
+    @F.arrow_udf("boolean")
+    def has_mention(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(lowered(texts), pattern)
+
+    return has_mention(transferable(text))
 
 
 def word_count(text: ColumnOrName, words: Sequence[str]) -> Column:
-    """How often any of the words occurs with no ASCII letter, digit or underscore next to it."""
-    total = F.lit(0)
-    for word in words:
-        # Most texts fail the cheap substring test, and a pattern that starts with the word itself
-        # skips ahead much faster than one that starts by looking behind.
-        pattern = F.lit(rf"\Q{word}\E(?<!\w\Q{word}\E)(?!\w)")
-        total += F.when(F.contains(text, F.lit(word)), F.regexp_count(text, pattern)).otherwise(0)
-    return total
+    """How often a long text has any of the words as a whole word, in exactly their case."""
+    pattern = _whole_words(words)
+
+    @F.arrow_udf("int")
+    def count_words(texts: pa.Array) -> pa.Array:
+        return pc.count_substring_regex(texts, pattern)
+
+    return count_words(transferable(text))
+
+
+def _whole_words(words: Sequence[str]) -> str:
+    """A whole word has no ASCII letter, digit or underscore next to it."""
+    return rf"\b(?:{any_of(words)})\b"

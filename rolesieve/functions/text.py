@@ -24,7 +24,8 @@ def strip(column: ColumnOrName) -> Column:
 
 def squeeze(column: ColumnOrName) -> Column:
     """The text with every run of white space replaced by one space and both ends stripped."""
-    return F.trim(F.regexp_replace(column, f"{WHITE_SPACE}+", " "))
+    unless_one_space = f"{WHITE_SPACE}(?:{WHITE_SPACE}+|(?<! ))"
+    return F.trim(F.regexp_replace(column, unless_one_space, " "))
 
 
 def is_blank(column: ColumnOrName) -> Column:
@@ -38,7 +39,7 @@ def join_fields(separator: str, *fields: ColumnOrName) -> Column:
 
 
 def search_text(*fields: ColumnOrName) -> Column:
-    """The fields joined by single spaces, in lower case: the text that keywords are sought in."""
+    """The fields joined by single spaces, in lower case."""
     return F.lower(join_fields(" ", *fields))
 
 

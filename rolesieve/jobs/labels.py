@@ -11,7 +11,7 @@ from rolesieve.functions.text import or_empty
 from rolesieve.jobs.runs import restartable_run
 from rolesieve.operators.counts import duplicate_audit
 from rolesieve.operators.crosstabs import widen
-from rolesieve.operators.frames import side_by_side, union_by_name
+from rolesieve.operators.frames import select_existing, side_by_side, union_by_name
 from rolesieve.plans import corrections, label_reports
 from rolesieve.plans.deliveries import csv_files_in
 from rolesieve.plans.label_reports import CHARTS, DISTRIBUTIONS, SUMMARY_REPORTS
@@ -81,12 +81,14 @@ def write_cleaned_labels(reviewed: DataFrame, lexicons: Lexicons, output: Output
 
 def write_reports(cleaned: DataFrame, output: Output) -> Version:
     """Publish every distribution and crosstab that the columns allow, and the ``core_postings``."""
-    rows = materialize(label_reports.normalize(cleaned))
+    whole = label_reports.normalize(cleaned)
+    counted = dict.fromkeys(report.column for report in DISTRIBUTIONS.values())
+    rows = materialize(select_existing(whole, counted))
     long_form = materialize(label_reports.label_crosstabs(rows))
     tables = _distribution_tables(rows, DISTRIBUTIONS)
     for name, crosstab in label_reports.available_crosstabs(rows).items():
         tables[name] = widen(long_form, name, row_header=crosstab.row)
-    tables["core_postings"] = rows.where(label_reports.has_label(CORE))
+    tables["core_postings"] = whole.where(label_reports.has_label(CORE))
     with output.publish() as version:
         version.write_csv_tables(tables, byte_order_mark=True)
     return version

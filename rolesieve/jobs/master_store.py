@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rolesieve.operators.frames import constant_table, union_by_name
 from rolesieve.operators.joins import hot_keys, salted_left_join
-from rolesieve.plans.master import ADDED_COLUMNS, posting_master
+from rolesieve.plans.master import ADDED_COLUMNS, posting_master, without_unrelated_context
 from rolesieve.session import map_concurrently
 from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.outputs import Output, Version
@@ -59,10 +59,12 @@ class MasterStore:
             if applied:
                 touched = self._tables.retire(version, self._touched_ids(delivery, context))
                 postings = materialize(self._postings_to_join(delivery["postings"], touched))
+                raw = without_unrelated_context(RawTables(postings, **context))
             else:
                 postings = delivery["postings"].withColumn("change", F.lit("inserted"))
-            rows = posting_master(RawTables(postings, **context))
-            written = self._tables.add(version, rows.withColumn("delivery", F.lit(name)))
+                raw = RawTables(postings, **context)
+            rows = posting_master(raw).withColumn("delivery", F.lit(name))
+            written = self._tables.add(version, rows)
             version.report.update(deliveries=[*applied, name], n_rows_written=written.count())
         return version
 

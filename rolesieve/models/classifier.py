@@ -57,9 +57,9 @@ class TextClassifier:
     weights: np.ndarray
     text_columns: tuple[str, ...]
 
-    def predict(self, rows: DataFrame, word_list: ColumnOrName | None = None) -> DataFrame:
+    def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted`` and ``probability`` to rows with a ``model_text``."""
-        vector = self.space.vector("model_text", word_list)
+        vector = self.space.vector("model_text")
         return with_prediction(rows, self.classes, softmax.probabilities(vector, [self.weights])[0])
 
     def term_coefficients(self, spark: SparkSession) -> DataFrame:

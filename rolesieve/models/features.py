@@ -1,19 +1,28 @@
-"""Turning model text into the sparse vectors that the classifiers read."""
+"""Turning model text into the sparse vectors that the classifiers read.
 
-from collections.abc import Mapping, Sequence
+A row's features depend on its own text alone, so they need no shuffle and also work on streams.
+They ignore the text's case, and the kind and amount of white space in it.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from rolesieve.functions.expressions import ColumnOrName, bind, literal
-from rolesieve.functions.keywords import among, terms_present
-from rolesieve.functions.text import join_fields, padded
-from rolesieve.functions.tokens import words
+from pyspark.sql.types import DataType, StructType
+
+from rolesieve.functions.arrow_text import (
+    Found,
+    find_keywords,
+    find_terms,
+    lowered,
+    padded_and_squeezed,
+    transferable,
+)
+from rolesieve.functions.expressions import ColumnOrName
 from rolesieve.models.sparse import SparseRows
 from rolesieve.models.vocabulary import Vocabulary
 from rolesieve.sources.lexicons import Lexicons
@@ -31,27 +40,23 @@ DOMAIN_COUNT = "biotech_domain_term_count"
 TOTAL_COUNT = "total_computational_signals"
 COUNT_NAMES = (*COUNT_LEXICONS, TOTAL_COUNT)
 
+CountedTerms = Mapping[str, Sequence[str]]
+
 
 def counted_terms(lexicons: Lexicons) -> dict[str, tuple[str, ...]]:
     """The terms behind each keyword count."""
     return {name: lexicons.terms(lexicon) for name, lexicon in COUNT_LEXICONS.items()}
 
 
-def keyword_counts(text: ColumnOrName, counted: Mapping[str, Sequence[str]]) -> Column:
-    """An array of how many terms of each list a model text holds, and their total."""
-
-    def counts(found: Column) -> Column:
-        sizes = {name: F.size(among(found, terms)) for name, terms in counted.items()}
-        total = sum((size for name, size in sizes.items() if name != DOMAIN_COUNT), F.lit(0))
-        return F.array(*sizes.values(), total)
+def keyword_counts(text: ColumnOrName, counted: CountedTerms) -> Column:
+    """A struct of how many terms of each list a model text holds, and their total."""
+    names = [*counted, TOTAL_COUNT]
 
-    all_terms = [term for terms in counted.values() for term in terms]
-    return bind(terms_present(padded(F.lower(text)), all_terms, long_text=True), counts)
+    @F.arrow_udf(", ".join(f"{name} int" for name in names))
+    def count_keywords(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(list(_keyword_counts(texts, counted)), names)
 
-
-def with_posting_words(postings: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Add the ``words`` of each posting's model text, which need no tidying of its white space."""
-    return postings.withColumn("words", words(join_fields(" ", "title", "description"), stop_words))
+    return count_keywords(transferable(text))
 
 
 def vector_entries(vector: ColumnOrName) -> Column:
@@ -81,7 +86,7 @@ class FeatureSpace:
 
     vocabulary: Vocabulary
     stop_words: tuple[str, ...]
-    counted: Mapping[str, tuple[str, ...]]
+    counted: CountedTerms
 
     @property
     def count_names(self) -> tuple[str, ...]:
@@ -96,51 +101,70 @@ class FeatureSpace:
         same_text = (self.vocabulary, self.stop_words) == (other.vocabulary, other.stop_words)
         return same_text and not other.counted
 
-    def vector(self, text: ColumnOrName, word_list: ColumnOrName | None = None) -> Column:
-        """The text's sparse vector. Needs no shuffle, so it also works on streams.
+    def vector(self, text: ColumnOrName) -> Column:
+        """The text's sparse vector."""
+        counted = self.counted
+
+        def vectors(texts: pa.Array, found: Found, terms: pa.Array, idf: np.ndarray) -> pa.Array:
+            return _vectors(texts, found.among(terms), idf, counted)
+
+        return self._per_text(text, VectorUDT(), vectors)
+
+    def vector_with_term_count(self, text: ColumnOrName) -> Column:
+        """A struct of the text's ``features`` and ``n_terms``: its distinct terms, known or not."""
+        counted = self.counted
+        schema = StructType().add("features", VectorUDT()).add("n_terms", "integer")
+
+        def both(texts: pa.Array, found: Found, terms: pa.Array, idf: np.ndarray) -> pa.Array:
+            vectors = _vectors(texts, found.among(terms), idf, counted)
+            n_terms = np.diff(found.tally()[0].offsets(len(texts))).astype(np.int32)
+            return pa.StructArray.from_arrays([vectors, n_terms], ["features", "n_terms"])
+
+        return self._per_text(text, schema, both)
+
+    def term_weights(self, text: ColumnOrName) -> Column:
+        """An array of the text's known terms, each with its count ``tf`` and its ``weight``."""
+
+        def weighted(texts: pa.Array, found: Found, terms: pa.Array, idf: np.ndarray) -> pa.Array:
+            known, tf = found.among(terms).tally()
+            fields = [terms.take(known.ids), tf.astype(np.int32), _tfidf(known, tf, idf)]
+            entries = pa.StructArray.from_arrays(fields, ["term", "tf", "weight"])
+            return pa.ListArray.from_arrays(known.offsets(len(texts)), entries)
+
+        return self._per_text(text, "array<struct<term:string,tf:int,weight:double>>", weighted)
 
-        Pass ``word_list`` if the text's words are already at hand.
-        """
-        if word_list is None:
-            word_list = words(text, self.stop_words)
-        counts = keyword_counts(text, self.counted) if self.counted else literal([], "array<int>")
+    def _per_text(self, text: ColumnOrName, data_type: DataType | str, compute: Callable) -> Column:
+        """A column computed from batches of texts, their terms, and the vocabulary with its idf."""
         terms, idf = pa.array(self.vocabulary.terms, pa.string()), np.array(self.vocabulary.idf)
-        shared = SparkSession.active().sparkContext.broadcast((terms, idf))
-        width = self.width
+        vocabulary = SparkSession.active().sparkContext.broadcast((terms, idf))
+        stop_words = self.stop_words
 
-        @F.arrow_udf(VectorUDT())
-        def vectorize(word_lists: pa.Array, count_lists: pa.Array) -> pa.Array:
-            return _vectorize(word_lists, count_lists, *shared.value, width).to_vectors()
+        @F.arrow_udf(data_type)
+        def vectorize(texts: pa.Array) -> pa.Array:
+            return compute(texts, find_terms(texts, stop_words), *vocabulary.value)
 
-        return vectorize(word_list, counts)
+        return vectorize(transferable(text))
 
 
-def _vectorize(
-    word_lists: pa.Array, count_lists: pa.Array, terms: pa.Array, idf: np.ndarray, width: int
-) -> SparseRows:
+def _tfidf(known: Found, tf: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """MLlib has neither a logarithmic term frequency nor this idf, so weights are computed here."""
-    n_rows = len(word_lists)
-    rows, columns = _known_terms(word_lists, terms)
-    cells, tf = np.unique(rows * width + columns, return_counts=True)
-    rows, columns = np.divmod(cells, width)
-    weights = (1 + np.log(tf)) * idf[columns]
-    weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-
-    counts = count_lists.flatten().to_numpy().reshape(n_rows, width - len(terms))
-    count_rows, count_columns = np.nonzero(counts)
-    count_cells = count_rows * width + len(terms) + count_columns
-    places = np.searchsorted(cells, count_cells)
-    rows, columns = np.divmod(np.insert(cells, places, count_cells), width)
-    values = np.insert(weights, places, counts[count_rows, count_columns])
-    return SparseRows(np.searchsorted(rows, np.arange(n_rows + 1)), columns, values, width)
-
-
-def _known_terms(word_lists: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the term index of every occurrence of a known word or word pair."""
-    singles = word_lists.flatten().cast(pa.string())
-    rows = pc.list_parent_indices(word_lists).to_numpy()
-    in_one_row = rows[:-1] == rows[1:]
-    pairs = pc.binary_join_element_wise(singles[:-1], singles[1:], " ").filter(in_one_row)
-    indices = pc.index_in(pa.chunked_array([singles, pairs]), terms).fill_null(-1).to_numpy()
-    known = indices >= 0
-    return np.concatenate([rows, rows[1:][in_one_row]])[known], indices[known]
+    weights = (1 + np.log(tf)) * idf[known.ids]
+    return weights / np.sqrt(np.bincount(known.rows, weights**2))[known.rows]
+
+
+def _keyword_counts(texts: pa.Array, counted: CountedTerms) -> np.ndarray:
+    """One line per list and one for the total, with a count for each text."""
+    terms = sorted({term for listed in counted.values() for term in listed})
+    found = find_keywords(lowered(padded_and_squeezed(texts)), terms)
+    counts = {
+        name: np.diff(found.among(pa.array(listed, pa.string())).offsets(len(texts)))
+        for name, listed in counted.items()
+    }
+    total = sum(counts.values()) - counts.get(DOMAIN_COUNT, 0)
+    return np.array([*counts.values(), total], np.int32)
+
+
+def _vectors(texts: pa.Array, found: Found, idf: np.ndarray, counted: CountedTerms) -> pa.Array:
+    known, tf = found.tally()
+    rows = SparseRows(known.offsets(len(texts)), known.ids, _tfidf(known, tf, idf), len(idf))
+    return (rows.followed_by(_keyword_counts(texts, counted).T) if counted else rows).to_vectors()

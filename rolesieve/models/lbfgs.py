@@ -3,6 +3,7 @@
 import logging
 from collections import deque
 from collections.abc import Callable, Generator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 
@@ -37,13 +38,18 @@ def minimize_together(
     searches = [_search(start, precondition, max_iterations) for start in starts]
     points = {index: next(search) for index, search in enumerate(searches)}
     minima = list(starts)
-    while points:
-        for index, evaluation in zip(list(points), evaluate(points), strict=True):
-            try:
-                points[index] = searches[index].send(evaluation)
-            except StopIteration as finished:
-                minima[index] = finished.value
-                del points[index]
+
+    def advance(index: int, evaluation: Evaluation) -> None:
+        try:
+            points[index] = searches[index].send(evaluation)
+        except StopIteration as finished:
+            minima[index] = finished.value
+            del points[index]
+
+    # The cluster waits while the next points are worked out, so that is done side by side.
+    with ThreadPoolExecutor() as pool:
+        while points:
+            list(pool.map(advance, list(points), evaluate(points)))
     return minima
 
 

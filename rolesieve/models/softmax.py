@@ -9,7 +9,8 @@ Here the features keep their scale and all folds share each pass, so about twent
 whole cross-validation. Executors hold the rows and sum their gradients in a tree; only
 coefficient matrices travel.
 
-A model's ``weights`` have one line per class: its coefficients, and its intercept last.
+A model's ``weights`` have one line per class: its coefficients, and its intercept last. At the
+optimum the lines sum to 0, so the search works on one line fewer, their ``_contrasts``.
 """
 
 import math
@@ -71,8 +72,9 @@ def fit_softmax(
             shared.destroy()
             return list(map(_objective, points.values(), losses, gradients))
 
-        starts = [np.zeros((n_classes, width + 1)) for _ in held_out]
-        return minimize_together(starts, evaluate, _preconditioner(moments), max_iterations)
+        starts = [np.zeros((n_classes - 1, width + 1)) for _ in held_out]
+        minima = minimize_together(starts, evaluate, _preconditioner(moments), max_iterations)
+        return [_contrasts(n_classes).T @ minimum for minimum in minima]
     finally:
         blocks.unpersist()
 
@@ -85,7 +87,7 @@ def probabilities(vector: ColumnOrName, models: Sequence[np.ndarray]) -> Column:
     @F.arrow_udf("array<array<double>>")
     def predict(vectors: pa.Array) -> pa.Array:
         rows = SparseRows.from_vectors(vectors, width)
-        per_model = [np.exp(_log_probabilities(rows, weights)) for weights in shared.value]
+        per_model = [np.exp(_log_softmax(_scores(rows, weights))) for weights in shared.value]
         ends = np.cumsum([0, *map(len, per_model * len(vectors))])
         inner = pa.ListArray.from_arrays(ends, np.concatenate(per_model).T.ravel())
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(per_model), inner)
@@ -93,32 +95,40 @@ def probabilities(vector: ColumnOrName, models: Sequence[np.ndarray]) -> Column:
     return predict(vector)
 
 
-def _log_probabilities(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
-    # Only differences between classes matter, so the last class needs no sparse product.
-    scores = np.pad(rows.times(weights[:-1] - weights[-1]), [(0, 1), (0, 0)]) + weights[:, -1:]
-    scores -= scores.max(axis=0)
+def _contrasts(n_classes: int) -> np.ndarray:
+    """Orthonormal differences between the classes (Helmert's), which leave the penalty as it is."""
+    lines = (np.tri(n_classes, k=-1) - np.diag(np.arange(n_classes)))[1:]
+    return lines / np.linalg.norm(lines, axis=1, keepdims=True)
+
+
+def _scores(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
+    return rows.times(weights) + weights[:, -1:]
+
+
+def _log_softmax(scores: np.ndarray) -> np.ndarray:
+    scores = scores - scores.max(axis=0)
     return scores - np.log(np.exp(scores).sum(axis=0))
 
 
 def _data_terms(block: Block, models: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
-    """Every model's weighted loss on a block, and its gradient for all classes but the last."""
+    """Every model's weighted loss on a block, and its gradient."""
     rows, classes, folds = block
     truth = (classes, np.arange(len(classes)))
     losses, gradients = [], []
-    for weights, class_weights, held_out in models:
+    for point, class_weights, held_out in models:
+        contrasts = _contrasts(len(class_weights))
         row_weights = class_weights[classes] * (folds != held_out)
-        log_p = _log_probabilities(rows, weights)
+        log_p = _log_softmax(contrasts.T @ _scores(rows, point))
         errors = np.exp(log_p)
         errors[truth] -= 1
         losses.append(-(row_weights * log_p[truth]).sum())
-        gradients.append(_sums_with_intercept(rows, errors[:-1] * row_weights))
+        gradients.append(_sums_with_intercept(rows, contrasts @ errors * row_weights))
     return np.array(losses), np.array(gradients)
 
 
-def _objective(weights: np.ndarray, loss: float, gradient: np.ndarray) -> Evaluation:
-    """Add the penalty to the summed ``_data_terms``, whose gradient sums to 0 over the classes."""
-    gradient = np.vstack([gradient, -gradient.sum(axis=0)])
-    coefficients = np.pad(weights[:, :-1], [(0, 0), (0, 1)])
+def _objective(point: np.ndarray, loss: float, gradient: np.ndarray) -> Evaluation:
+    """Add the penalty to the summed ``_data_terms``."""
+    coefficients = np.pad(point[:, :-1], [(0, 0), (0, 1)])
     return loss + (coefficients**2).sum() / 2, gradient + coefficients
 
 

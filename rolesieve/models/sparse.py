@@ -34,6 +34,17 @@ class SparseRows(NamedTuple):
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    def followed_by(self, dense: np.ndarray) -> "SparseRows":
+        """Every row with its line of a dense matrix as further columns."""
+        rows, columns = np.nonzero(dense)
+        ends = self.offsets[rows + 1]
+        return SparseRows(
+            self.offsets + np.searchsorted(rows, np.arange(len(self.offsets))),
+            np.insert(self.columns, ends, self.width + columns),
+            np.insert(self.values, ends, dense[rows, columns]),
+            self.width + dense.shape[1],
+        )
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """``weights @ X.T``: for each line of weights, its dot product with every row."""
         filled = np.flatnonzero(np.diff(self.offsets))

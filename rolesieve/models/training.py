@@ -11,20 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolesieve.functions.expressions import string_array
-from rolesieve.functions.tokens import words
 from rolesieve.models import softmax
 from rolesieve.models.cascade import Cascade
 from rolesieve.models.classifier import TextClassifier, with_prediction
 from rolesieve.models.features import FeatureSpace, counted_terms
 from rolesieve.models.folds import FOLDS, SEED, class_sizes, possible_folds, with_folds
-from rolesieve.models.vocabulary import (
-    Vocabulary,
-    VocabularyRules,
-    sum_counts,
-    term_counts,
-    vocabulary_table,
-)
+from rolesieve.models.vocabulary import Vocabulary, VocabularyRules, term_counts, vocabulary_table
 from rolesieve.operators.frames import select_existing, union_by_name
+from rolesieve.operators.terms import sum_counts
 from rolesieve.plans.training_rows import TITLE_COLUMNS, text_columns
 from rolesieve.rubric import LABELS, LEVELS
 from rolesieve.session import Result, map_concurrently
@@ -63,8 +57,8 @@ class TrainingSettings:
 class Validation(NamedTuple):
     """Out-of-fold predictions and, if it was asked for, the model fitted on all rows.
 
-    ``predictions`` has each training row's ``job_id``, title, ``truth``, ``fold``, ``predicted``
-    and ``probability``. The last three are null if a class is too small for two folds.
+    ``predictions`` has each training row's ``job_id``, title, ``fold``, ``truth``, ``predicted``
+    and ``probability``. Fold and prediction are null if a class is too small for two folds.
     """
 
     predictions: DataFrame
@@ -78,7 +72,7 @@ def without_prediction(rows: DataFrame) -> DataFrame:
 
 
 class TrainingSet:
-    """Training rows, cut into words once and stored, on which both targets can be learned."""
+    """Training rows, stored once, on which both targets can be learned."""
 
     def __init__(
         self, rows: DataFrame, lexicons: Lexicons, settings: TrainingSettings | None = None
@@ -88,7 +82,7 @@ class TrainingSet:
         self._lexicons = lexicons
         self._text_columns = text_columns(rows)
         kept = select_existing(rows, ["job_id", *TITLE_COLUMNS, "label", "level", "model_text"])
-        self.docs = materialize(kept.withColumn("words", words("model_text", self._stop_words)))
+        self.docs = materialize(kept)
         self._class_sizes = class_sizes(self.docs, [target.column for target in TARGETS])
         self._fitting_vocabulary = Lock()
 
@@ -104,7 +98,8 @@ class TrainingSet:
 
     def vocabulary_table(self) -> DataFrame:
         """The vocabulary with the counts that it was chosen by."""
-        return vocabulary_table(term_counts(self.docs), self.n_rows, self.settings.vocabulary)
+        counts = term_counts(self.docs, "model_text", self._stop_words)
+        return vocabulary_table(counts, self.n_rows, self.settings.vocabulary)
 
     def space(self, target: Target, vocabulary: Vocabulary | None = None) -> FeatureSpace:
         """The target's features, over the vocabulary of all rows unless another is given."""
@@ -120,9 +115,8 @@ class TrainingSet:
         return possible_folds(self._class_sizes[target.column], self.settings.folds)
 
     def examples(self, target: Target) -> DataFrame:
-        """Every row's ``job_id``, title, ``truth``, ``class_index``, ``fold`` and ``features``."""
-        examples = self._examples(self.docs, target, self.space(target))
-        return with_folds(examples, "truth", self.n_folds(target), self.settings.seed)
+        """Every row's ``job_id``, title, ``fold``, ``truth``, ``class_index`` and ``features``."""
+        return self._examples(self._with_folds(target), target, self.space(target))
 
     def fit(self, target: Target) -> TextClassifier:
         """The classifier fitted on all rows."""
@@ -165,13 +159,12 @@ class TrainingSet:
         result also has ``n_terms``, the size of the vocabulary that predicted the row.
         """
         n_folds = self.n_folds(target)
-        docs = with_folds(self.docs, target.column, n_folds, self.settings.seed)
-        docs = docs.withColumn("truth", F.col(target.column))
+        docs = self._with_folds(target).withColumn("truth", F.col(target.column))
         columns = ("job_id", "truth", "fold", "n_terms", "predicted", "probability")
         if n_folds < 2:
             return without_prediction(docs).withColumn("n_terms", F.col("fold")).select(*columns)
         docs = materialize(docs)
-        counts = materialize(term_counts(docs, "fold"))
+        counts = materialize(term_counts(docs, "model_text", self._stop_words, "fold"))
 
         def predict_fold(fold: int) -> DataFrame:
             is_other = F.col("fold") != fold
@@ -179,7 +172,7 @@ class TrainingSet:
             table = vocabulary_table(their_counts, others.count(), self.settings.vocabulary)
             vocabulary = Vocabulary.from_arrow(table.toArrow())
             model = self._fit_on(others, target, vocabulary)
-            predicted = model.predict(docs.where(~is_other), "words")
+            predicted = model.predict(docs.where(~is_other))
             return predicted.withColumn("n_terms", F.lit(len(vocabulary.terms))).select(*columns)
 
         folds = range(1, n_folds + 1)
@@ -193,14 +186,17 @@ class TrainingSet:
     def _vocabulary(self) -> Vocabulary:
         return Vocabulary.from_arrow(self.vocabulary_table().toArrow())
 
+    def _with_folds(self, target: Target) -> DataFrame:
+        return with_folds(self.docs, target.column, self.n_folds(target), self.settings.seed)
+
     def _examples(self, docs: DataFrame, target: Target, space: FeatureSpace) -> DataFrame:
         truth = F.col(target.column)
         class_index = F.array_position(string_array(self.classes(target)), truth) - 1
         return docs.select(
-            *(name for name in docs.columns if name in ("job_id", *TITLE_COLUMNS)),
+            *(name for name in docs.columns if name in ("job_id", *TITLE_COLUMNS, "fold")),
             truth.alias("truth"),
             class_index.cast("int").alias("class_index"),
-            space.vector("model_text", "words").alias("features"),
+            space.vector("model_text").alias("features"),
         )
 
     def _fit_on(self, docs: DataFrame, target: Target, vocabulary: Vocabulary) -> TextClassifier:

@@ -1,18 +1,21 @@
-"""Counting terms, and choosing and weighting those that become features.
-
-The functions here take documents with a ``words`` column, as made by ``functions.tokens.words``.
-"""
+"""Counting words and word pairs, and choosing and weighting those that become features."""
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rolesieve.functions.arrow_text import find_terms, find_words, pairs_of, transferable
+from rolesieve.functions.expressions import ColumnOrName
+from rolesieve.functions.numbers import sum_if
 from rolesieve.functions.sketches import distinct_estimate, distinct_sketch, task_group
-from rolesieve.functions.tokens import neighbours, word_pair
-from rolesieve.operators.counts import stack_rows
+from rolesieve.operators.frames import constant_table, union_by_name
 from rolesieve.operators.ordering import first_rows
+from rolesieve.operators.terms import count_found
 
 # A vocabulary is sent to every executor, so its size has a ceiling.
 MAX_VOCABULARY = 2_000_000
@@ -54,34 +57,11 @@ class Vocabulary:
         return spark.createDataFrame(pa.table(columns | per_term))
 
 
-def term_counts(docs: DataFrame, *groups: str) -> DataFrame:
-    """Per term, and per group if any: ``n_docs`` and ``n_occurrences``.
-
-    Each document's word pairs are sorted within its row, where a look at the previous pair tells
-    the first occurrence of a word or pair. No document id is thus shuffled, only per-task totals.
-    A word's counts are the sums over the pairs that start with it.
-    """
-    previous = F.array_prepend("pairs", F.lit(None)).alias("previous")
-    in_order = docs.withColumn("pairs", F.sort_array(neighbours("words"))).select(
-        *groups, F.inline(F.arrays_zip(F.col("pairs").alias("pair"), previous))
-    )
-    pairs = in_order.groupBy(*groups, "pair.word", "pair.following").agg(
-        F.count("*").alias("n_occurrences"),
-        F.count_if(~F.equal_null("pair.word", "previous.word")).alias("docs_of_word"),
-        F.count_if(~F.equal_null("pair", "previous")).alias("docs_of_pair"),
-    )
-    shared = {name: name for name in (*groups, "n_occurrences")}
-    both = [
-        {**shared, "term": "word", "n_docs": "docs_of_word"},
-        {**shared, "term": word_pair(), "n_docs": "docs_of_pair"},
-    ]
-    return sum_counts(stack_rows(pairs, both).dropna(subset="term"), *groups)
-
-
-def sum_counts(counts: DataFrame, *groups: str) -> DataFrame:
-    """Add up ``term_counts`` of disjoint sets of documents."""
-    sums = [F.sum(name).alias(name) for name in ("n_docs", "n_occurrences")]
-    return counts.groupBy(*groups, "term").agg(*sums)
+def term_counts(
+    docs: DataFrame, text: ColumnOrName, stop_words: Sequence[str], *groups: str
+) -> DataFrame:
+    """The ``count_found`` of all words and word pairs."""
+    return count_found(docs, text, partial(find_terms, stop_words=stop_words), *groups)
 
 
 def vocabulary_table(counts: DataFrame, n_documents: int, rules: VocabularyRules) -> DataFrame:
@@ -98,36 +78,38 @@ def vocabulary_table(counts: DataFrame, n_documents: int, rules: VocabularyRules
     )
 
 
-def tfidf_table(docs: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
-    """One row per document and known term, with its count ``tf`` and its normalized ``weight``."""
-    known = F.broadcast(vocabulary.to_table(docs.sparkSession))
-    # Whole documents are shuffled, which is far less than their terms would be.
-    pairs = docs.repartition(key).select(key, F.inline(neighbours("words")))
-    occurrences = pairs.select(key, F.explode(F.array("word", word_pair())).alias("term"))
-    counts = occurrences.join(known, "term").groupBy(key, "term", "idf").count()
-    raw = (1 + F.log("count")) * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-    tf = F.col("count").cast("int").alias("tf")
-    return counts.select(key, "term", tf, (raw / length).alias("weight"))
-
-
-def vocabulary_size_estimate(docs: DataFrame) -> DataFrame:
+def vocabulary_size_estimate(
+    docs: DataFrame, text: ColumnOrName, stop_words: Sequence[str]
+) -> DataFrame:
     """For words and for word pairs: documents, occurrences, and an estimate of distinct terms.
 
     No term is shuffled; each task hands on two sketches of a fixed size.
     """
-    places = docs.select(F.posexplode(neighbours("words"))).select("pos", "col.*")
-    partial, totals = [], []
-    for n_words, (last, *before) in {1: ["word"], 2: ["following", "word"]}.items():
-        partial.append(
-            F.struct(
-                F.count(F.when(F.col("pos") == 0, F.col(last))).alias("n_postings"),
-                F.count(last).alias("n_occurrences"),
-                distinct_sketch(last, *before).alias("sketch"),
-            ).alias(last)
-        )
-        sums = [F.sum(f"{last}.{name}").alias(name) for name in ("n_postings", "n_occurrences")]
-        n_distinct = distinct_estimate(f"{last}.sketch").alias("n_distinct")
-        totals.append(F.struct(F.lit(n_words).alias("n_words"), *sums, n_distinct))
-    merged = places.groupBy(task_group()).agg(*partial).agg(F.array(*totals).alias("totals"))
-    return merged.select(F.inline("totals")).fillna(0)
+
+    def describe_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = find_words(batch["_text"], stop_words)
+            for n_words, found in enumerate((words, pairs_of(words)), start=1):
+                yield pa.record_batch(
+                    {
+                        "n_words": pa.array([n_words], pa.int32()),
+                        "n_postings": [np.count_nonzero(np.bincount(found.rows))],
+                        "n_occurrences": [len(found.rows)],
+                        "terms": pa.ListArray.from_arrays([0, len(found.terms)], found.terms),
+                    }
+                )
+
+    schema = "n_words int, n_postings bigint, n_occurrences bigint, terms array<string>"
+    exact, once_per_batch = ("n_postings", "n_occurrences"), F.col("pos") == 0
+    sums = [sum_if(once_per_batch, name).alias(name) for name in exact]
+    sketches = (
+        docs.select(transferable(text).alias("_text"))
+        .mapInArrow(describe_batches, schema)
+        .select("n_words", *exact, F.posexplode("terms").alias("pos", "term"))
+        .groupBy("n_words", task_group())
+        .agg(*sums, distinct_sketch("term").alias("sketch"))
+    )
+    both_lengths = constant_table(docs.sparkSession, [(1,), (2,)], "n_words int")
+    totals = [F.sum(name).alias(name) for name in exact]
+    by_length = union_by_name([sketches, both_lengths]).groupBy("n_words")
+    return by_length.agg(*totals, distinct_estimate("sketch").alias("n_distinct")).fillna(0)

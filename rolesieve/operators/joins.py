@@ -1,10 +1,11 @@
 """Joins and roll-ups that stay balanced when one key holds a large share of the rows.
 
 Null keys match nothing. Whether a side is broadcast is left to Spark, which checks its size; the
-one exception is the list of hot keys, whose length is bounded.
+only exceptions are lists of keys, whose length is bounded or counted first.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from rolesieve.operators.frames import union_by_name
 LIST_SEPARATOR = "; "
 ROWS_PER_SALT = 20_000
 MAX_HOT_KEYS = 100_000
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 def lookup(links: DataFrame, codes: DataFrame, code: str) -> DataFrame:
@@ -53,6 +55,27 @@ def with_tag_flag(
     return df.join(tagged.withColumn(name, F.lit(True)), key, "left").fillna({name: False})
 
 
+def key_filters(
+    rows: DataFrame, keys: Sequence[str]
+) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """Per numeric key, a filter that spares a large table its shuffle for a join with few ``rows``.
+
+    It keeps every row with one of their keys, and may keep others. The keys' range always reaches
+    the scan; the keys themselves are broadcast only if there are few enough.
+    """
+    ranges = [F.struct(F.count(key), F.min(key), F.max(key)).alias(key) for key in keys]
+    extent = rows.agg(*ranges).first()
+
+    def narrow(key: str, table: DataFrame) -> DataFrame:
+        n_keys, least, greatest = extent[key]
+        in_range = table.where(F.col(key).between(least, greatest))
+        if n_keys > MAX_BROADCAST_KEYS:
+            return in_range
+        return in_range.join(F.broadcast(rows.select(key)), key, "left_semi")
+
+    return {key: partial(narrow, key) for key in keys}
+
+
 def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """The keys with too many rows for one task, and into how many parts each should be cut.
 

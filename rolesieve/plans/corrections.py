@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rolesieve.functions.expressions import string_array
 from rolesieve.functions.keywords import contains_any
 from rolesieve.functions.numbers import decimal_number, drop_point_zero, whole_number
-from rolesieve.functions.text import or_empty, padded, search_text, strip
+from rolesieve.functions.text import join_fields, or_empty, padded, strip
 from rolesieve.operators.counts import count_rows, stack_rows, zero_filled
 from rolesieve.operators.csv_files import explode_records, field_named, parse_files
 from rolesieve.operators.frames import resolve_columns
@@ -76,17 +76,20 @@ def clean_labels(
     """
     optional = {"notes": "", "title": "", "description": "", **(defaults or {})}
     found = resolve_columns(reviewed, REVIEW_FIELDS | TEXT_FIELDS, optional)
-    title = padded(search_text(found["title"]))
-    text = padded(search_text(found["title"], found["description"]))
-    flags = {EVIDENCE_FLAG: contains_any(text, lexicons.terms("core_evidence"))}
+    title = padded(or_empty(found["title"]))
+    text = padded(join_fields(" ", found["title"], found["description"]))
+    evidence = lexicons.terms("core_evidence")
+    flags = {EVIDENCE_FLAG: contains_any(text, evidence, with_arrow=True)}
     flags |= {rule.flag: contains_any(title, lexicons.terms(rule.lexicon)) for rule in rules}
 
     unchanged = {field: or_empty(found[field]) for field in REVIEW_FIELDS}
     unchanged["intensity"] = drop_point_zero(unchanged["intensity"])
-    # The evidence is tested last, so that only the descriptions of suspect rows are searched.
+    # The rules test for evidence last and without its flag. A caller who does not keep the flag
+    # thus has only the descriptions of suspect rows searched.
+    lacks_evidence = ~contains_any(text, evidence)
     overrides = [
         F.when(
-            (unchanged["label"] == CORE) & flags[rule.flag] & ~flags[EVIDENCE_FLAG],
+            (unchanged["label"] == CORE) & flags[rule.flag] & lacks_evidence,
             string_array([rule.label, "0", rule.label, rule.note]),
         )
         for rule in reversed(rules)

@@ -7,8 +7,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolesieve.functions.keywords import among, contains_any, first_match, terms_present, word_count
-from rolesieve.functions.text import join_fields, search_text
+from rolesieve.functions.keywords import (
+    among,
+    contains_any,
+    first_match,
+    mentions,
+    terms_present,
+    word_count,
+)
+from rolesieve.functions.text import join_fields
 from rolesieve.operators.frames import select_existing
 from rolesieve.operators.joins import with_tag_flag
 from rolesieve.sources.lexicons import Lexicons
@@ -102,7 +109,8 @@ class DomainFilter:
 
     def flag_keyword(self, postings: DataFrame) -> DataFrame:
         """Add ``by_keyword``."""
-        return postings.withColumn("by_keyword", contains_any(posting_text(), self.keywords))
+        has_keyword = contains_any(posting_text(), self.keywords, with_arrow=True)
+        return postings.withColumn("by_keyword", has_keyword)
 
     def flag(self, postings: DataFrame, job_industries: DataFrame) -> DataFrame:
         """Add both flags. The text is searched before the join, so that it need not be shuffled."""
@@ -117,8 +125,8 @@ LIFE_SCIENCE = DomainFilter()
 
 
 def posting_text() -> Column:
-    """The lower-cased title and description, in which domain keywords and rules are sought."""
-    return search_text("title", "description")
+    """A posting's title and description."""
+    return join_fields(" ", "title", "description")
 
 
 def in_domain() -> Column:
@@ -128,15 +136,15 @@ def in_domain() -> Column:
 
 def with_tool_mentions(postings: DataFrame) -> DataFrame:
     """Add the ``MENTION_COLUMNS``."""
-    texts = postings.withColumn("_text", join_fields(" ", "title", "description"))
-    mentions = {
-        "ai_ml_mention": contains_any("_lower", AI_PHRASES) | (word_count("_lower", AI_WORDS) > 0),
-        "python_mention": word_count("_lower", ["python"]) > 0,
-        "sas_mention": word_count("_lower", ["sas"]) > 0,
-        "ind_nda_hits": word_count("_text", FILING_WORDS),
-    }
-    lowered = texts.withColumn("_lower", F.lower("_text"))
-    return lowered.withColumns(mentions).drop("_text", "_lower")
+    text = posting_text()
+    return postings.withColumns(
+        {
+            "ai_ml_mention": mentions(text, AI_WORDS, AI_PHRASES),
+            "python_mention": mentions(text, ["python"]),
+            "sas_mention": mentions(text, ["sas"]),
+            "ind_nda_hits": word_count(text, FILING_WORDS),
+        }
+    )
 
 
 def classify_postings(
@@ -156,9 +164,9 @@ def classify_postings(
         for lexicon, column, fallback in taxonomies
     }
     columns["by_keyword"] = F.size(among("_found", domain.keywords)) > 0
-    searched = postings.withColumn("_found", terms_present(posting_text(), sought, long_text=True))
-    classified = with_tool_mentions(searched.withColumns(columns).drop("_found"))
-    return domain.flag_industry(classified, job_industries)
+    found = terms_present(posting_text(), sought, with_arrow=True)
+    searched = with_tool_mentions(postings).withColumn("_found", found)
+    return domain.flag_industry(searched.withColumns(columns).drop("_found"), job_industries)
 
 
 def classified_pool(

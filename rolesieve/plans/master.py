@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from rolesieve.functions.text import search_text
 from rolesieve.operators.counts import column_profile
 from rolesieve.operators.frames import ensure_columns, union_by_name
-from rolesieve.operators.joins import hot_keys, join_audit, lookup, rollup_values, salted_left_join
+from rolesieve.operators.joins import (
+    hot_keys,
+    join_audit,
+    key_filters,
+    lookup,
+    rollup_values,
+    salted_left_join,
+)
 from rolesieve.sources.tables import RawTables
 
 # Company fields, and their names beside the posting's own fields.
@@ -24,6 +31,7 @@ JOB_LISTS = ("job_skill_names", "job_industry_names")
 COMPANY_LISTS = ("company_industry_names", "company_specialities")
 SEARCHABLE_FIELDS = (*POSTING_TEXTS, *JOB_LISTS, "company_description", *COMPANY_LISTS)
 ADDED_COLUMNS = (*JOB_LISTS, *COMPANY_FIELDS.values(), *COMPANY_LISTS, "combined_text_full")
+CONTEXT_KEYS = ("job_id", "company_id")
 
 # The joins behind the master table: left table, right table and key.
 JOINS = (
@@ -78,14 +86,11 @@ def company_context(raw: RawTables) -> DataFrame:
 
 
 def add_context(postings: DataFrame, by_job: DataFrame, by_company: DataFrame) -> DataFrame:
-    """Left-join both kinds of context to a table or a stream of postings.
+    """Left-join both kinds of context to the postings.
 
-    Staffing agencies hold a large share of an archive, so the company join is salted. A stream
-    needs no salt, because the size of its micro-batches is limited.
+    Staffing agencies hold a large share of an archive, so the company join is salted.
     """
     with_job = postings.join(by_job, "job_id", "left")
-    if postings.isStreaming:
-        return with_job.join(by_company, "company_id", "left")
     large_employers = hot_keys(postings, "company_id")
     return salted_left_join(with_job, by_company, "company_id", large_employers, "job_id")
 
@@ -101,6 +106,13 @@ def posting_master(raw: RawTables) -> DataFrame:
     return searchable.select(*postings.columns, *ADDED_COLUMNS)
 
 
+def without_unrelated_context(raw: RawTables) -> RawTables:
+    """Tables with the same master, for a few stored postings amid the context of many."""
+    narrow, tables = key_filters(raw.postings, CONTEXT_KEYS), raw.by_name()
+    related = {name: narrow[key](tables[name]) for left, name, key in JOINS if left == "postings"}
+    return replace(raw, **related)
+
+
 def with_posting_context(labelled: DataFrame, raw: RawTables) -> DataFrame:
     """Add the skills and company texts of each row's posting, without repeating rows.
 

@@ -11,7 +11,7 @@ from rolesieve.functions.numbers import decimal_number, sum_if, whole_number
 from rolesieve.functions.text import strip
 from rolesieve.operators.counts import count_rows, stack_rows
 from rolesieve.operators.csv_files import explode_records, field_named, parse_files
-from rolesieve.operators.frames import union_by_name
+from rolesieve.operators.frames import keep_where, union_by_name
 from rolesieve.operators.ordering import keep_last, number_rows, value_history
 from rolesieve.plans.corrections import reviewed_label
 from rolesieve.plans.domain import in_domain
@@ -143,6 +143,21 @@ def review_progress(merged: DataFrame, reviewed: DataFrame) -> DataFrame:
     return postings.agg(F.count("*").alias("n_merged"), n_waiting.alias("n_awaiting_review"))
 
 
+def confidence_reliability(merged: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Per confidence that labellers state: how often review and correction confirm their label.
+
+    Only postings with a valid cleaned label count. If the confirmed share does not rise with the
+    stated confidence, that figure is no guide to which labels need a second look.
+    """
+    final = cleaned.select("job_id", strip("clean_label").alias("label"))
+    graded = merged.join(keep_where(final, F.col("label").isin(*LABELS)), "job_id")
+    counts = graded.groupBy("ai_confidence").agg(
+        F.count("*").alias("n_jobs"),
+        F.count_if(strip("ai_manual_label") == F.col("label")).alias("n_confirmed"),
+    )
+    return counts.withColumn("confirmed_share", F.col("n_confirmed") / F.col("n_jobs"))
+
+
 def completeness(flagged: DataFrame, returned: DataFrame, reviewed: DataFrame) -> DataFrame:
     """Postings of the pool or with a label, by whether they are in it, came back and were reviewed.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rolesieve.functions.expressions import ColumnOrName, string_array
 from rolesieve.functions.keywords import among, terms_present
 from rolesieve.functions.numbers import weighted_sum
-from rolesieve.functions.text import join_fields, search_text
+from rolesieve.functions.text import join_fields
 from rolesieve.operators.frames import ensure_columns, select_existing
 from rolesieve.plans import master
 from rolesieve.sources.lexicons import Lexicons
@@ -137,7 +137,7 @@ def searched_context(raw: RawTables, rules: PoolRules) -> tuple[DataFrame, DataF
 def score_in_context(
     postings: DataFrame, by_job: DataFrame, by_company: DataFrame, rules: PoolRules
 ) -> DataFrame:
-    """Score a table or a stream of postings against their ``searched_context``.
+    """Score postings against their ``searched_context``.
 
     A posting's own text is searched before the joins, so descriptions enter no shuffle unless the
     caller keeps them. The job view goes on with the skill names, and a term may span that seam;
@@ -145,21 +145,17 @@ def score_in_context(
     """
     job_terms = rules.terms_of("job")
     longest = max(map(len, job_terms), default=0)
+    text = join_fields(" ", *master.POSTING_TEXTS)
+    # The lower case of a sigma depends on what precedes it, so more is lowered than is kept.
+    end = F.right(F.lower(F.right(text, F.lit(2 * longest))), F.lit(longest))
     complete = ensure_columns(postings, master.POSTING_TEXTS)
-    searched = (
-        _with_terms(complete, rules, "title")
-        .withColumn("_text", search_text(*master.POSTING_TEXTS))
-        .withColumns(
-            {
-                "job_terms": terms_present("_text", job_terms, long_text=True),
-                "_end": F.right("_text", F.lit(longest)),
-            }
-        )
-        .drop("_text")
+    own_terms = terms_present(text, job_terms, with_arrow=True)
+    searched = _with_terms(complete, rules, "title").withColumns(
+        {"job_terms": own_terms, "_end": end}
     )
-    seam = join_fields(" ", "_end", search_text("job_skill_names"))
+    seam = join_fields(" ", "_end", "job_skill_names")
     joined = master.add_context(searched, by_job, by_company)
-    all_terms = F.array_union("job_terms", terms_present(seam, job_terms))
+    all_terms = F.array_union("job_terms", terms_present(seam, job_terms, with_arrow=True))
     return _with_scores(joined.withColumn("job_terms", all_terms).drop("_end"), rules)
 
 
@@ -181,7 +177,7 @@ def _with_terms(df: DataFrame, rules: PoolRules, *views: str) -> DataFrame:
     return df.withColumns(
         {
             f"{view}_terms": terms_present(
-                search_text(*VIEWS[view]), rules.terms_of(view), long_text=view == "job"
+                join_fields(" ", *VIEWS[view]), rules.terms_of(view), with_arrow=view != "industry"
             )
             for view in views
         }

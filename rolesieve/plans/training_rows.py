@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolesieve.functions.text import model_text, strip
+from rolesieve.functions.text import MODEL_TEXT_SEPARATOR, join_fields, model_text, strip
 from rolesieve.operators.frames import MissingColumnError, keep_where
 from rolesieve.plans.corrections import with_targets
 from rolesieve.plans.label_reports import REVIEW_FLAG
@@ -33,6 +33,11 @@ def text_columns(labelled: DataFrame) -> tuple[str, ...]:
     raise MissingColumnError(f"No text column among {', '.join(labelled.columns)}")
 
 
+def posting_model_text() -> Column:
+    """An archived posting's text for the models, whose features need no tidied white space."""
+    return join_fields(MODEL_TEXT_SEPARATOR, "title", "description")
+
+
 def training_rows(cleaned: DataFrame, keep_flagged: bool = False) -> DataFrame:
     """The rows with a valid label and no review flag, with their targets and ``model_text``."""
     return _with_text(keep_where(with_targets(cleaned), _is_fit(cleaned, keep_flagged)))

@@ -9,6 +9,7 @@ from rolesieve.plans import corrections, returned_labels
 from rolesieve.plans.deliveries import csv_files_in
 from rolesieve.plans.domain import LIFE_SCIENCE
 from rolesieve.plans.returned_labels import ID_FIELDS, VERSION_ORDER, ReturnedBatches
+from rolesieve.queries.labels import cleaned_labels
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import Tables
 
@@ -47,6 +48,12 @@ def labeling_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return returned_labels.completeness(flagged, records, tables["reviewed_labels"])
 
 
+def label_confidence_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the review confirms a label, by the confidence that its labeller stated."""
+    merged, cleaned = _returned(spark, data_dir).merged(), cleaned_labels(Tables(spark, data_dir))
+    return returned_labels.confidence_reliability(merged, cleaned)
+
+
 def upsert_label_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the returned files into a new label store week by week, and return its labels."""
     store = LabelStore(Output.temporary(spark))

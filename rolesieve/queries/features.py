@@ -8,7 +8,7 @@ from rolesieve.jobs.training import write_vectors
 from rolesieve.models import features, folds, vocabulary
 from rolesieve.models.training import LEVEL, RELEVANCE, TARGETS, TrainingSet
 from rolesieve.plans.master import with_posting_context
-from rolesieve.plans.training_rows import text_columns, training_rows
+from rolesieve.plans.training_rows import posting_model_text, text_columns, training_rows
 from rolesieve.queries.labels import cleaned_labels
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.scratch import materialize
@@ -21,11 +21,6 @@ def training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet(training_rows(cleaned_labels(tables)), tables.lexicons)
 
 
-def _posting_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    return features.with_posting_words(tables["postings"], tables.lexicons.terms("stop_words"))
-
-
 def select_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the models learn from, with their label and text."""
     rows = training_rows(cleaned_labels(Tables(spark, data_dir)))
@@ -41,14 +36,18 @@ def context_model_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_ngram_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word and word pair of the archive, with its postings and its occurrences."""
-    n_words = F.size(F.split("term", " ")).alias("n_words")
-    counts = vocabulary.term_counts(_posting_words(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    stop_words = tables.lexicons.terms("stop_words")
+    counts = vocabulary.term_counts(tables["postings"], posting_model_text(), stop_words)
+    n_words = F.when(F.col("term").contains(" "), 2).otherwise(1).alias("n_words")
     return counts.select("term", n_words, "n_docs", "n_occurrences")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many distinct words and word pairs the archive holds."""
-    return vocabulary.vocabulary_size_estimate(_posting_words(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    stop_words = tables.lexicons.terms("stop_words")
+    return vocabulary.vocabulary_size_estimate(tables["postings"], posting_model_text(), stop_words)
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,8 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of every vocabulary term in every training text that has it."""
     training = training_set(spark, data_dir)
-    return vocabulary.tfidf_table(training.docs, "job_id", training.vocabulary)
+    weights = training.space(RELEVANCE).term_weights("model_text")
+    return training.docs.select("job_id", F.inline(weights))
 
 
 def vectorize_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,16 +72,14 @@ def vectorize_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level model's six keyword counts for every posting."""
     tables = Tables(spark, data_dir)
-    text = model_text("title", "description")
-    counts = features.keyword_counts(text, features.counted_terms(tables.lexicons))
-    named = [F.get("counts", at).alias(name) for at, name in enumerate(features.COUNT_NAMES)]
-    return tables["postings"].withColumn("counts", counts).select("job_id", *named)
+    counts = features.keyword_counts(posting_model_text(), features.counted_terms(tables.lexicons))
+    return tables["postings"].withColumn("counts", counts).select("job_id", "counts.*")
 
 
 def assemble_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero entries of the level model's feature matrix."""
     training = training_set(spark, data_dir)
-    vector = training.space(LEVEL).vector("model_text", "words")
+    vector = training.space(LEVEL).vector("model_text")
     vectors = training.docs.withColumn("vector", vector)
     return vectors.select("job_id", F.inline(features.vector_entries("vector")))
 

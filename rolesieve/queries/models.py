@@ -80,6 +80,17 @@ def level_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.class_report(_out_of_fold(spark, data_dir, LEVEL), LEVEL.classes)
 
 
+def relevance_f1_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every relevance label's F1 with its 95% confidence interval."""
+    return metrics.f1_intervals(_out_of_fold(spark, data_dir, RELEVANCE), RELEVANCE.classes)
+
+
+def cascade_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the cascade's final answers, gate errors included."""
+    predictions = experiments.cascade_predictions(training_set(spark, data_dir))
+    return metrics.class_report(predictions, experiments.CASCADE_ANSWERS)
+
+
 def gate_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The out-of-scope postings that pass the gate, and the relevant ones that it rejects."""
     return metrics.gate_audit(_out_of_fold(spark, data_dir, RELEVANCE), RELEVANCE.classes)

@@ -17,6 +17,11 @@ from rolesieve.sources.storage import read_parquet
 _RETIRED = "retired"
 
 
+def read_increments(output: Output, name: str, draft: Version | None = None) -> DataFrame:
+    """All rows written to a table, those of a version that is being published included."""
+    return _read_together(_versions_of(output, name, draft), name)
+
+
 class IncrementalTables:
     """The tables of an output, one of which is replaced key by key. Null is a key too."""
 
@@ -26,8 +31,8 @@ class IncrementalTables:
         self._key = key
 
     def read(self, name: str, draft: Version | None = None) -> DataFrame:
-        """All rows written to a table, those of a version that is being published included."""
-        return _read_together(self._versions_of(name, draft), name)
+        """One of the tables that are not keyed, as by ``read_increments``."""
+        return read_increments(self._output, name, draft)
 
     def rewrite(self, draft: Version, name: str, rows: DataFrame) -> None:
         """Write a table in full, in place of all that earlier versions hold of it."""
@@ -36,7 +41,7 @@ class IncrementalTables:
 
     def current_rows(self, keys: DataFrame | None = None) -> DataFrame:
         """The keyed table without retired rows, optionally only for the given distinct keys."""
-        versions = self._versions_of(self._keyed_table)
+        versions = _versions_of(self._output, self._keyed_table)
         rows = _read_together(versions, self._keyed_table)
         other_key = F.col(self._key).alias("_key")
         same_key = F.equal_null(self._key, "_key")
@@ -60,7 +65,7 @@ class IncrementalTables:
 
     def n_increments(self) -> int:
         """From how many versions the keyed table is put together."""
-        return len(self._versions_of(self._keyed_table))
+        return len(_versions_of(self._output, self._keyed_table))
 
     def compact(self, draft: Version, *other_tables: str) -> None:
         """Write all tables in full. Once that is published, no earlier version is read again."""
@@ -68,17 +73,18 @@ class IncrementalTables:
         tables[self._keyed_table] = self.current_rows().withColumn("_added_in", F.lit(draft.number))
         map_concurrently(draft.spark, lambda name: self.rewrite(draft, name, tables[name]), tables)
 
-    def _versions_of(self, name: str, draft: Version | None = None) -> list[Version]:
-        """The versions that make up a table, newest first."""
-        versions = []
-        for version in chain([draft] if draft else [], self._output.history()):
-            if name in version.schemas:
-                versions.append(version)
-            if name in version.report.get("rewritten", ()):
-                break
-        if not versions:
-            raise FileNotFoundError(f"No table {name} has been written under {self._output.path}")
-        return versions
+
+def _versions_of(output: Output, name: str, draft: Version | None = None) -> list[Version]:
+    """The versions that make up a table, newest first."""
+    versions = []
+    for version in chain([draft] if draft else [], output.history()):
+        if name in version.schemas:
+            versions.append(version)
+        if name in version.report.get("rewritten", ()):
+            break
+    if not versions:
+        raise FileNotFoundError(f"No table {name} has been written under {output.path}")
+    return versions
 
 
 def _read_together(versions: list[Version], name: str) -> DataFrame:

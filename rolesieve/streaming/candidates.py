@@ -4,42 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rolesieve.operators.frames import constant_table, keep_where, select_existing
+from rolesieve.operators.frames import keep_where, select_existing
+from rolesieve.operators.joins import key_filters
 from rolesieve.plans import scoring
+from rolesieve.plans.master import CONTEXT_KEYS
 from rolesieve.plans.scoring import POOL_COLUMNS, POOLS, PoolRules
 from rolesieve.session import map_concurrently
+from rolesieve.sources.increments import read_increments
+from rolesieve.sources.outputs import Output
 from rolesieve.sources.scratch import materialize
-from rolesieve.sources.storage import read_parquet
-from rolesieve.sources.tables import SCHEMAS, RawTables
-from rolesieve.streaming.io import start_appending
+from rolesieve.sources.tables import RawTables
+from rolesieve.streaming.io import start
 
 
 class CandidateStream:
     """Enriches and scores a stream of postings against context tables that stand still.
 
-    The context is rolled up, searched and stored once, and not again for every micro-batch. Each
-    candidate is written once, into the subfolder of the deepest pool that it reaches.
+    The context is rolled up, searched and stored in key order once. A micro-batch then reads only
+    the part that concerns its own postings, so its cost does not grow with the archive.
     """
 
     def __init__(self, spark: SparkSession, context: RawTables, rules: PoolRules, folder: str):
-        self._spark = spark
         self._rules = rules
-        self._folder = folder
-        by_job_and_company = scoring.searched_context(context, rules)
-        self._context = map_concurrently(spark, materialize, by_job_and_company)
+        self._output = Output(spark, folder)
+        searched = zip(scoring.searched_context(context, rules), CONTEXT_KEYS, strict=True)
+        in_order = [table.sortWithinPartitions(key) for table, key in searched]
+        self._by_job, self._by_company = map_concurrently(spark, materialize, in_order)
 
     def start(self, postings: DataFrame, keep_running: bool = False) -> StreamingQuery:
         """Append the postings that reach at least the broad pool to the table ``candidates``."""
-        rows = self._candidates(postings)
-        return start_appending(rows, self._folder, "candidates", keep_running, "deepest_pool")
+        writer = postings.writeStream.foreachBatch(self._append_once)
+        return start(writer, self._output.path, "candidates", keep_running)
 
     def pool(self, name: str) -> DataFrame:
         """The members of one pool so far, those of deeper pools included."""
-        schema = self._candidates(constant_table(self._spark, [], SCHEMAS["postings"])).schema
-        stored = read_parquet(self._spark, f"{self._folder}/candidates", schema=schema)
+        stored = read_increments(self._output, "candidates")
         return stored.where(F.col("deepest_pool").isin(*POOLS[POOLS.index(name) :]))
 
+    def _append_once(self, postings: DataFrame, batch_id: int) -> None:
+        """Publish a micro-batch as one version, unless it is a replay of the last one."""
+        if (last := self._output.latest()) and last.report["batch_id"] == batch_id:
+            return
+        try:
+            with self._output.publish() as version:
+                version.write_parquet("candidates", self._candidates(postings.persist()))
+                version.report["batch_id"] = batch_id
+        finally:
+            postings.unpersist()
+
     def _candidates(self, postings: DataFrame) -> DataFrame:
-        scored = scoring.score_in_context(postings, *self._context, self._rules)
+        narrow = key_filters(postings, CONTEXT_KEYS)
+        by_job, by_company = narrow["job_id"](self._by_job), narrow["company_id"](self._by_company)
+        scored = scoring.score_in_context(postings, by_job, by_company, self._rules)
         candidates = keep_where(scored, scoring.in_pool("broad"))
         return select_existing(candidates, [*POOL_COLUMNS, "company_id", "deepest_pool"])

@@ -16,6 +16,7 @@ from rolesieve.jobs import training as jobs
 from rolesieve.models import softmax
 from rolesieve.models.cascade import Cascade
 from rolesieve.models.classifier import DESCRIPTION_FILE, BundleError, TextClassifier
+from rolesieve.models.experiments import REJECTED, cascade_predictions
 from rolesieve.models.folds import possible_folds, with_folds
 from rolesieve.models.training import (
     LEVEL,
@@ -145,6 +146,18 @@ def test_a_class_of_one_row_skips_validation_but_still_gives_a_model(spark):
     assert set(rows(refitted, "fold", "n_terms")) == {(None, None)}
     compared = jobs.compare_learners(training, LEVEL, Output.temporary(spark))
     assert compared.csv("comparison").isEmpty()
+    assert rows(cascade_predictions(training)) == [(0, "Moderate", None), (1, "Low", None)]
+
+
+def test_the_cascade_is_graded_by_its_final_answers(training):
+    gate, level = (training.cross_validate(target).predictions for target in (RELEVANCE, LEVEL))
+    columns = ("job_id", "truth", "predicted")
+    expected = [
+        tuple(REJECTED if label == EXCLUDE else other for label, other in zip(*pair, strict=True))
+        for pair in zip(rows(gate, *columns), rows(level, *columns), strict=True)
+    ]
+    assert rows(cascade_predictions(training)) == expected
+    assert {answer for *_, answer in expected} == {REJECTED, "None", "Low", "Moderate"}
 
 
 def test_training_publishes_its_tables_and_a_loadable_bundle(spark, training):
@@ -203,7 +216,7 @@ def test_the_gate_stops_only_excluded_postings(spark, cascade):
 
 def test_the_cascade_tokenises_once_and_does_not_shuffle(spark, cascade):
     plan = plan_of(cascade.answer(spark.range(9).select(F.hex("id").alias("model_text"))))
-    assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
+    assert plan.count("vectorize(") == 1 and "Exchange" not in plan
 
 
 def test_models_with_different_vocabularies_can_be_paired(spark, sample, cascade):

@@ -66,6 +66,17 @@ def test_keep_where_filters_without_repeating_the_computation(spark):
     assert plan_of(frames.keep_where(hashed, condition)).count("md5(") == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_key_filters_broadcast_only_few_keys_and_never_shuffle(spark, monkeypatch):
+    few, large = table(spark, "id bigint", [(3,), (3,), (None,), (6,)]), spark.range(100)
+    narrowed = joins.key_filters(few, ["id"])["id"](large)
+    assert rows(narrowed) == [(3,), (6,)] and "hashpartitioning" not in plan_of(narrowed)
+    assert joins.key_filters(few.where("id IS NULL"), ["id"])["id"](large).isEmpty()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
+    narrowed = joins.key_filters(few, ["id"])["id"](large)
+    assert rows(narrowed) == [(3,), (4,), (5,), (6,)] and "Exchange" not in plan_of(narrowed)
+
+
 def test_rollup_tells_keys_without_values_from_keys_without_rows(spark):
     first = table(spark, "k int, v string", [(1, "b"), (1, "B"), (1, "b"), (2, None), (None, "x")])
     second = table(spark, "k int, n int", [(3, 10), (3, 9)])

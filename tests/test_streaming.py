@@ -65,6 +65,21 @@ def test_streamed_pools_equal_the_batch_pools(spark, data_dirs, inbox, out):
         assert expected and rows(pools.pool(pool), "job_id", *SCORE_COLUMNS) == expected
 
 
+def test_replayed_postings_are_appended_once(spark, data_dirs, inbox, out, monkeypatch):
+    def run():
+        pools.start(table_stream(spark, str(inbox), "postings")).awaitTermination()
+
+    tables, append = Tables(spark, data_dirs["awkward"]), CandidateStream._append_once
+    pools = CandidateStream(spark, tables.raw, PoolRules(tables.lexicons), out)
+    deliver(inbox, "postings", awkward.POSTINGS)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Stop"):
+        patch.setattr(CandidateStream, "_append_once", lambda *arguments: stop(append(*arguments)))
+        run()
+    before = rows(pools.pool("broad"), "job_id")
+    run()
+    assert before and rows(pools.pool("broad"), "job_id") == before
+
+
 def test_the_monitor_corrects_old_hours_and_knows_late_repeats(spark, inbox, out):
     def request(request_id, sent_at, body):
         return json.dumps({"request_id": request_id, "sent_at": sent_at, "body": body}) + "\n"

@@ -4,11 +4,13 @@ import random
 import re
 import sys
 from datetime import date, datetime
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rolesieve.functions import keywords, numbers, text, tokens
+from rolesieve.functions import arrow_text, keywords, numbers, text
 from rolesieve.functions.keywords import CategoryRule
 from tests.support import evaluate, plan_of, table
 
@@ -21,6 +23,8 @@ def test_white_space_is_exactly_what_python_splits_on(spark):
     assert evaluate(spark, text.strip, samples) == [s.strip() for s in samples]
     assert evaluate(spark, text.squeeze, samples) == [" ".join(s.split()) for s in samples]
     assert evaluate(spark, text.is_blank, samples) == [not s.strip() for s in samples]
+    padded = arrow_text.padded_and_squeezed(pa.array(samples)).to_pylist()
+    assert padded == [f" {' '.join(s.split())} " for s in samples]
 
 
 def test_strip_copes_with_a_long_run_of_inner_white_space(spark):
@@ -44,20 +48,48 @@ def test_terms_are_plain_untrimmed_substrings(spark):
 def test_an_empty_list_matches_nothing_and_an_empty_term_everything(spark):
     many = ["", *(f"term{number}" for number in range(50))]
     assert evaluate(spark, lambda c: keywords.contains_any(c, []), ["a"]) == [False]
-    hits = evaluate(spark, lambda c: keywords.term_hits(c, many, long_text=True), ["a", ""])
+    hits = evaluate(spark, lambda c: keywords.term_hits(c, many, with_arrow=True), ["a", ""])
     assert hits == [1, 1]
 
 
-@pytest.mark.parametrize("long_text", [False, True])
-def test_both_matchers_agree_with_brute_force(spark, long_text):
+@pytest.mark.parametrize("with_arrow", [False, True])
+def test_both_matchers_agree_with_brute_force(spark, with_arrow):
     draw = random.Random(1)
     terms = ["".join(draw.choices("ab é🚀", k=draw.randint(1, 5))) for _ in range(120)]
     texts = ["".join(draw.choices("ab é🚀\n", k=draw.randint(0, 80))) for _ in range(200)] + [None]
-    found = evaluate(spark, lambda c: keywords.terms_present(c, terms, long_text), texts)
+    found = evaluate(spark, lambda c: keywords.terms_present(c, terms, with_arrow), texts)
     assert found == [sorted({term for term in terms if term in (one or "")}) for one in texts]
     one_text = table(spark, "t string", [("a",)])
-    matched = one_text.select(keywords.terms_present("t", terms, long_text))
-    assert ("ArrowEvalPython" in plan_of(matched)) == long_text
+    matched = one_text.select(keywords.terms_present("t", terms, with_arrow))
+    assert ("ArrowEvalPython" in plan_of(matched)) == with_arrow
+
+
+@pytest.mark.parametrize("with_arrow", [False, True])
+def test_both_matchers_lower_the_text_as_python_does(spark, with_arrow):
+    texts = ["ΟΔΟΣ ΣΟΦΟΣ.", "Σ", "İzmir", "\N{KELVIN SIGN}eras", "STRAẞE", "Ⱥ"]
+    terms = ["ος ", "οσ", "σ", "izmir", "İzmir".lower(), "keras", "straße", "Ⱥ".lower()]
+    found = evaluate(spark, lambda c: keywords.terms_present(c, terms, with_arrow), texts)
+    assert found == [sorted(term for term in terms if term in one.lower()) for one in texts]
+
+
+@pytest.mark.parametrize("with_arrow", [False, True])
+@pytest.mark.parametrize("n_terms", [0, 1, 1_000])
+def test_lists_of_any_length_match_literally(spark, with_arrow, n_terms):
+    terms = [f"({number}+|\\e\n" for number in range(n_terms)]
+    texts = ["a(0+|\\E\n", "(999+|\\e\n", "0", "\\e\n", None]
+    held = [sum(term in (one or "").lower() for term in terms) for one in texts]
+    assert evaluate(spark, lambda c: keywords.term_hits(c, terms, with_arrow), texts) == held
+    found = evaluate(spark, lambda c: keywords.contains_any(c, terms, with_arrow), texts)
+    assert found == list(map(bool, held))
+
+
+def test_a_text_that_is_not_valid_utf8_is_still_searched(spark):
+    def search(column):
+        # The stray byte is made up for the test.
+        damaged = F.concat(F.unhex(F.lit("ff")).cast("string"), column)
+        return keywords.contains_any(damaged, ["gmp"], with_arrow=True)
+
+    assert evaluate(spark, search, ["GMP", "other"]) == [True, False]
 
 
 def test_first_match_goes_by_priority_and_then_by_category(spark):
@@ -73,6 +105,8 @@ def test_whole_words_end_only_at_ascii_word_characters(spark):
     texts = ["IND/NDA", "IND NDA IND", "AGENDA Ind.", "IND_ 2IND", "éINDé"]
     counts = evaluate(spark, lambda c: keywords.word_count(c, ["IND", "NDA"]), texts)
     assert counts == [2, 3, 0, 0, 1]
+    found = evaluate(spark, lambda c: keywords.mentions(c, ["nda"], phrases=["2in"]), texts)
+    assert found == [True, True, False, True, False]
 
 
 def test_numbers_must_fill_their_whole_field(spark):
@@ -105,16 +139,36 @@ def test_shares_print_as_python_prints_them(spark):
     assert evaluate(spark, numbers.format_count, [0, 1234567], "bigint") == ["0", "1,234,567"]
 
 
-def test_word_pairs_span_stop_words_and_punctuation(spark):
-    found = evaluate(
-        spark, lambda c: tokens.terms(tokens.words(c, ["the"])), ["Run THE x lab, café_2", "ab", ""]
-    )
-    assert found == [["run", "lab", "café_2", "run lab", "lab café_2"], ["ab"], []]
+def per_text(find, texts, *arguments) -> list[list[str]]:
+    found = find(pa.array(["not in the slice", *texts])[1:], *arguments)
+    listed = [[] for _ in texts]
+    for row, term in zip(found.rows, found.terms.take(found.ids).to_pylist(), strict=True):
+        listed[row].append(term)
+    return listed
 
 
-def test_words_are_runs_of_word_characters_in_any_script(spark):
+@pytest.fixture(scope="module")
+def scripts() -> list[str]:
     draw = random.Random(2)
-    alphabet = "aZ9_ -.ÉßΣİ研д½🚀𝒜\N{COMBINING ACUTE ACCENT}\N{ZERO WIDTH SPACE}"
-    texts = ["".join(draw.choices(alphabet, k=30)) for _ in range(300)]
-    found = evaluate(spark, lambda c: tokens.words(F.col(c), []), texts)
-    assert found == [re.findall(r"\w\w+", one.lower()) for one in texts]
+    alphabet = "aZ9_   -.\tÉßΣİ研д½🚀𝒜\N{COMBINING ACUTE ACCENT}\N{ZERO WIDTH SPACE}"
+    return ["".join(draw.choices(alphabet, k=30)) for _ in range(300)]
+
+
+def test_word_pairs_span_stop_words_and_punctuation():
+    found = per_text(arrow_text.find_terms, ["Run THE x lab, café_2", "ab", ""], ["the"])
+    assert found == [["run", "lab", "café_2", "run lab", "lab café_2"], ["ab"], []]
+    assert per_text(arrow_text.find_terms, ["", ""], []) == [[], []]
+
+
+def test_words_are_runs_of_word_characters_in_any_script(scripts):
+    expected = [re.findall(r"\w\w+", one.lower()) for one in scripts]
+    assert per_text(arrow_text.find_words, scripts, []) == expected
+    with_pairs = [[*words, *map(" ".join, pairwise(words))] for words in expected]
+    assert per_text(arrow_text.find_terms, scripts, []) == with_pairs
+
+
+def test_wording_stands_literally_in_the_text(scripts):
+    phrase = r"(?<!\w)(?=(\w\w+ \w\w+))"
+    lowered = map(str.lower, scripts)
+    expected = [re.findall(r"\w\w+", one) + re.findall(phrase, one) for one in lowered]
+    assert per_text(arrow_text.find_wording, scripts) == expected
