@@ -12,9 +12,11 @@ from rolesieve.jobs import curation, labels, predictions, training
 from rolesieve.jobs.label_store import LabelStore
 from rolesieve.jobs.master_store import MasterStore
 from rolesieve.models.cascade import Cascade
+from rolesieve.models.classifier import TextClassifier
 from rolesieve.models.folds import FOLDS, SEED
 from rolesieve.models.training import LEVEL, RELEVANCE, TrainingSet, TrainingSettings
 from rolesieve.plans.batching import BATCH_SIZE
+from rolesieve.plans.deliveries import csv_files_in
 from rolesieve.plans.domain import classified_pool
 from rolesieve.plans.master import industry_lists
 from rolesieve.plans.scoring import MIN_SCORE, PoolRules, score_master
@@ -53,6 +55,12 @@ def build_master(spark: SparkSession, raw: str, output: str) -> None:
     curation.write_master(find_raw_tables(spark, raw), Output(spark, output))
 
 
+@command
+def export_postings(spark: SparkSession, postings: str, output: str) -> None:
+    """Export a table of postings as CSV in the scraper's form."""
+    curation.export_postings(read_table(spark, postings), Output(spark, output))
+
+
 @command
 def refresh_master(spark: SparkSession, delivery: str, store: str, compact: bool = False) -> None:
     """Apply a folder with any of the raw tables to a stored master table, once."""
@@ -121,6 +129,14 @@ def upsert_labels(spark: SparkSession, returned: str, store: str, compact: bool
         stored.compact()
 
 
+@command
+def resolve_reviews(spark: SparkSession, reviews: str, output: str) -> None:
+    """Bring a folder of review files from different tools to one schema."""
+    folder = Folder(spark, reviews)
+    files = folder.read(csv_files_in(folder.files(recursive=False)))
+    labels.write_review_records(files, Output(spark, output))
+
+
 @command
 def clean_labels(spark: SparkSession, reviewed: str, lexicons: str, output: str) -> None:
     """Correct false Core labels by rule."""
@@ -183,6 +199,13 @@ def compare_learners(spark: SparkSession, cleaned: str, lexicons: str, output: s
     training.compare_learners(examples, LEVEL, Output(spark, output))
 
 
+@command
+def vectorize(spark: SparkSession, postings: str, model: str, output: str) -> None:
+    """Write every posting's sparse vector under the vocabulary of a trained model."""
+    space = TextClassifier.load(spark, _bundle(spark, model)).space
+    training.write_vectors(read_table(spark, postings), space, Output(spark, output))
+
+
 @command
 def retrain_and_score(
     spark: SparkSession,
@@ -198,6 +221,12 @@ def retrain_and_score(
     predictions.retrain_and_score(spark, rows, archive, output, lists, resume=not start_over)
 
 
+@command
+def check_requests(spark: SparkSession, requests: str, output: str) -> None:
+    """Check a table of requests and set the invalid ones aside."""
+    predictions.write_checked_requests(read_table(spark, requests), Output(spark, output))
+
+
 @command
 def predict(
     spark: SparkSession, requests: str, models: str, output: str, level_model: str = ""
@@ -269,8 +298,11 @@ def _input(spark: SparkSession, path: str, name: str) -> DataFrame:
 def _cascade(spark: SparkSession, models: str, level_model: str) -> Cascade:
     if not level_model:
         return training.load_cascade(Output(spark, models).current())
-    outputs = (Output(spark, path).current() for path in (models, level_model))
-    return Cascade.load(spark, *(version.path_of(training.BUNDLE) for version in outputs))
+    return Cascade.load(spark, _bundle(spark, models), _bundle(spark, level_model))
+
+
+def _bundle(spark: SparkSession, trained: str) -> str:
+    return Output(spark, trained).current().path_of(training.BUNDLE)
 
 
 def _wait_for(queries: Iterable[StreamingQuery]) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rolesieve.operators.frames import constant_table, union_by_name
 from rolesieve.operators.joins import hot_keys, salted_left_join
-from rolesieve.plans.master import ADDED_COLUMNS, posting_master, without_unrelated_context
+from rolesieve.plans.master import ADDED_COLUMNS, limited_to, posting_master
 from rolesieve.session import map_concurrently
 from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.outputs import Output, Version
@@ -59,7 +59,7 @@ class MasterStore:
             if applied:
                 touched = self._tables.retire(version, self._touched_ids(delivery, context))
                 postings = materialize(self._postings_to_join(delivery["postings"], touched))
-                raw = without_unrelated_context(RawTables(postings, **context))
+                raw = limited_to(RawTables(postings, **context), postings)
             else:
                 postings = delivery["postings"].withColumn("change", F.lit("inserted"))
                 raw = RawTables(postings, **context)

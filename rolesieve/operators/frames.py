@@ -86,4 +86,8 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Share a scan of few splits among all cores before heavy text work; large scans stay put."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if df.rdd.getNumPartitions() * 4 < cores * 3 else df
+    n_splits, enough = df.rdd.getNumPartitions(), cores * 3 / 4
+    if enough <= n_splits <= 2 * cores and len(df.inputFiles()) < enough:
+        # A Parquet row group is never cut, so most splits of a large file can be empty.
+        n_splits = df.select(F.spark_partition_id()).distinct().count()
+    return df.repartition(cores, key) if n_splits < enough else df

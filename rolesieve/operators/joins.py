@@ -4,8 +4,7 @@ Null keys match nothing. Whether a side is broadcast is left to Spark, which che
 only exceptions are lists of keys, whose length is bounded or counted first.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,25 +54,21 @@ def with_tag_flag(
     return df.join(tagged.withColumn(name, F.lit(True)), key, "left").fillna({name: False})
 
 
-def key_filters(
-    rows: DataFrame, keys: Sequence[str]
-) -> dict[str, Callable[[DataFrame], DataFrame]]:
-    """Per numeric key, a filter that spares a large table its shuffle for a join with few ``rows``.
+def key_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that spares a large table most of its work when it is joined to few ``rows``.
 
-    It keeps every row with one of their keys, and may keep others. The keys' range always reaches
-    the scan; the keys themselves are broadcast only if there are few enough.
+    It keeps every row with one of their numeric keys, and may keep others. The range of the keys
+    always reaches the scan; the keys themselves are broadcast only if there are few enough.
     """
-    ranges = [F.struct(F.count(key), F.min(key), F.max(key)).alias(key) for key in keys]
-    extent = rows.agg(*ranges).first()
+    n_keys, least, greatest = rows.agg(F.count(key), F.min(key), F.max(key)).first()
 
-    def narrow(key: str, table: DataFrame) -> DataFrame:
-        n_keys, least, greatest = extent[key]
+    def narrow(table: DataFrame) -> DataFrame:
         in_range = table.where(F.col(key).between(least, greatest))
         if n_keys > MAX_BROADCAST_KEYS:
             return in_range
         return in_range.join(F.broadcast(rows.select(key)), key, "left_semi")
 
-    return {key: partial(narrow, key) for key in keys}
+    return narrow
 
 
 def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:

@@ -11,7 +11,7 @@ from rolesieve.operators.frames import ensure_columns, union_by_name
 from rolesieve.operators.joins import (
     hot_keys,
     join_audit,
-    key_filters,
+    key_filter,
     lookup,
     rollup_values,
     salted_left_join,
@@ -31,7 +31,6 @@ JOB_LISTS = ("job_skill_names", "job_industry_names")
 COMPANY_LISTS = ("company_industry_names", "company_specialities")
 SEARCHABLE_FIELDS = (*POSTING_TEXTS, *JOB_LISTS, "company_description", *COMPANY_LISTS)
 ADDED_COLUMNS = (*JOB_LISTS, *COMPANY_FIELDS.values(), *COMPANY_LISTS, "combined_text_full")
-CONTEXT_KEYS = ("job_id", "company_id")
 
 # The joins behind the master table: left table, right table and key.
 JOINS = (
@@ -106,11 +105,15 @@ def posting_master(raw: RawTables) -> DataFrame:
     return searchable.select(*postings.columns, *ADDED_COLUMNS)
 
 
-def without_unrelated_context(raw: RawTables) -> RawTables:
-    """Tables with the same master, for a few stored postings amid the context of many."""
-    narrow, tables = key_filters(raw.postings, CONTEXT_KEYS), raw.by_name()
-    related = {name: narrow[key](tables[name]) for left, name, key in JOINS if left == "postings"}
-    return replace(raw, **related)
+def limited_to(raw: RawTables, jobs: DataFrame) -> RawTables:
+    """The raw tables, rid of most rows that have no bearing on the master rows of some ``jobs``.
+
+    The company tables are thinned out as well if ``jobs`` has the postings' ``company_id``.
+    """
+    keyed = [("postings", "job_id"), *(join[1:] for join in JOINS if join[0] == "postings")]
+    narrow = {key: key_filter(jobs, key) for key in ("job_id", "company_id") if key in jobs.columns}
+    tables = raw.by_name()
+    return replace(raw, **{name: narrow[key](tables[name]) for name, key in keyed if key in narrow})
 
 
 def with_posting_context(labelled: DataFrame, raw: RawTables) -> DataFrame:
@@ -119,8 +122,9 @@ def with_posting_context(labelled: DataFrame, raw: RawTables) -> DataFrame:
     Of an employer's several descriptions, the first in code point order is taken.
     """
     one_profile = raw.companies.groupBy("company_id").agg(F.min("description").alias("description"))
-    postings = raw.postings.select("job_id", "company_id").join(labelled, "job_id", "left_semi")
-    context = posting_master(replace(raw, postings=postings, companies=one_profile))
+    raw = limited_to(replace(raw, companies=one_profile), labelled.select("job_id"))
+    skills = rollup_values("job_id", {"job_skill_names": (named_skills(raw), "skill_name")})
+    context = add_context(raw.postings.select("job_id", "company_id"), skills, company_context(raw))
     wanted = context.select("job_id", "job_skill_names", *COMPANY_LISTS, "company_description")
     return labelled.join(wanted, "job_id", "left")
 

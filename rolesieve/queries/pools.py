@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolesieve.jobs.curation import write_pools
 from rolesieve.plans import pool_reports, scoring
+from rolesieve.plans.master import limited_to
 from rolesieve.plans.scoring import COUNT_COLUMNS, SCORE_COLUMNS, VETO, PoolRules
 from rolesieve.queries.labels import cleaned_labels
 from rolesieve.sources.outputs import Output
@@ -60,7 +61,8 @@ def pool_method_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def pool_label_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purity and reach of each pool, measured by the cleaned labels."""
     tables = Tables(spark, data_dir)
-    depths = scoring.posting_depths(tables.raw, PoolRules(tables.lexicons))
+    labelled = limited_to(tables.raw, tables["reviewed_labels"])
+    depths = scoring.posting_depths(labelled, PoolRules(tables.lexicons))
     return pool_reports.label_yield(depths, cleaned_labels(tables))
 
 

@@ -10,7 +10,7 @@ SELECT request_id, n_deliveries,
                 OR json_type(doc, '$.description') <> 'VARCHAR'
               THEN 'wrong_type'
             ELSE 'ok' END AS status,
-       if(status = 'ok', {{squeeze:concat(doc ->> '$.title', ' | ', doc ->> '$.description')}},
-           NULL)
+       if(status = 'ok',
+          {{squeeze:concat(doc ->> '$.title', ' | ', doc ->> '$.description')}}, NULL)
          AS model_text
 FROM requests

@@ -1,7 +1,7 @@
 WITH sizes AS (
   SELECT target, class_name, count(*) AS n
-  FROM (SELECT t.label AS relevance, level FROM {{training_rows}} t
-      JOIN {{integration_levels}} USING (job_id))
+  FROM (SELECT t.label AS relevance, level
+        FROM {{training_rows}} t JOIN {{integration_levels}} USING (job_id))
   UNPIVOT (class_name FOR target IN (relevance, level))
   GROUP BY ALL
 )

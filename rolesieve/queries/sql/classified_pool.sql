@@ -1,7 +1,7 @@
 WITH matches AS (
   SELECT job_id,
-         first(category ORDER BY priority,
-             category) FILTER (lexicon = 'science_taxonomy') AS science,
+         first(category ORDER BY priority, category) FILTER (lexicon = 'science_taxonomy')
+           AS science,
          first(category ORDER BY priority, category) FILTER (lexicon = 'work_taxonomy') AS work_role
   FROM (SELECT job_id, lower(concat(title, ' ', description)) AS body FROM postings)
   JOIN lexicon_terms ON contains(body, term)

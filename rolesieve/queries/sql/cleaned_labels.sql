@@ -13,8 +13,8 @@ WITH texts AS (
   FROM texts
 ), decided AS (
   SELECT *, CASE WHEN agent_loop_final_label = 'Core' AND NOT has_strong_core_evidence THEN
-              CASE WHEN exclude_fp_title THEN 'Exclude' WHEN business_fp_title
-                  THEN 'Company-context only' END
+              CASE WHEN exclude_fp_title THEN 'Exclude'
+                   WHEN business_fp_title THEN 'Company-context only' END
             END AS new_label
   FROM flagged
 )
@@ -24,7 +24,7 @@ SELECT job_id, has_strong_core_evidence, business_fp_title, exclude_fp_title,
          AS clean_intensity,
        coalesce(new_label, agent_loop_final_role, '') AS clean_role,
        if(new_label IS NULL, coalesce(qc_decision_reason, ''),
-          'Post-QC: ' || if(new_label = 'Exclude', 'patient-care/service/technician',
-              'business/admin/operations')
+          'Post-QC: ' || if(new_label = 'Exclude',
+                            'patient-care/service/technician', 'business/admin/operations')
           || ' role without explicit Core evidence.') AS clean_notes
 FROM decided

@@ -4,7 +4,7 @@ WITH core AS (
   SELECT field, value, count(*) AS n FROM core UNPIVOT (value FOR field IN (COLUMNS(*)))
   GROUP BY ALL
 )
-SELECT field, (row_number() OVER (PARTITION BY field ORDER BY n DESC, value))::INT AS place, value,
-       n
+SELECT field, (row_number() OVER (PARTITION BY field ORDER BY n DESC, value))::INT AS place,
+       value, n
 FROM counts
 QUALIFY place <= if(field = 'title', 80, 60)

@@ -5,8 +5,8 @@ WITH merged AS {{merged_labels}}, counts(field, text_value, number_value, n) AS
 )
 SELECT field,
        (row_number() OVER (PARTITION BY field
-                           ORDER BY n DESC, text_value NULLS LAST,
-                           number_value NULLS LAST))::INT AS place,
+                           ORDER BY n DESC, text_value NULLS LAST, number_value NULLS LAST))::INT
+         AS place,
        text_value, number_value, n
 FROM counts
 QUALIFY field <> 'role' OR place <= 20

@@ -5,8 +5,8 @@ WITH texts AS (
   FROM batch_files
 ), tokens AS (
   SELECT file_path, unnest(found) AS token, generate_subscripts(found, 1) AS token_no
-  FROM (SELECT file_path, regexp_extract_all(regexp_extract(body, '^(?:' || pattern || ')*'),
-      pattern) AS found
+  FROM (SELECT file_path,
+               regexp_extract_all(regexp_extract(body, '^(?:' || pattern || ')*'), pattern) AS found
         FROM texts)
 ), fields AS (
   SELECT file_path, token_no, regexp_replace(token, '(,|\r?\n)$', '') AS raw,

@@ -1,7 +1,7 @@
 WITH tokens AS (
   SELECT job_id, unnest(found) AS word, generate_subscripts(found, 1) AS word_no
-  FROM (SELECT job_id, regexp_extract_all(lower(concat(title, ' | ', description)), '[\pL\pN_]{2,}')
-      AS found
+  FROM (SELECT job_id,
+          regexp_extract_all(lower(concat(title, ' | ', description)), '[\pL\pN_]{2,}') AS found
         FROM postings)
 ), kept AS (
   SELECT job_id, word, word || ' ' || lead(word) OVER (PARTITION BY job_id ORDER BY word_no) AS pair

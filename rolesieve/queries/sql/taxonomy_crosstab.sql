@@ -1,7 +1,7 @@
 WITH pool AS {{classified_pool}}, cells AS (
   SELECT taxonomy_category AS science, wrc_category AS work_role, count(job_id) AS n_cell
-  FROM (SELECT DISTINCT taxonomy_category FROM pool) CROSS
-  JOIN (SELECT DISTINCT wrc_category FROM pool)
+  FROM (SELECT DISTINCT taxonomy_category FROM pool)
+  CROSS JOIN (SELECT DISTINCT wrc_category FROM pool)
   LEFT JOIN pool USING (taxonomy_category, wrc_category)
   GROUP BY ALL
 )

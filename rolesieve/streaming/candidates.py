@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rolesieve.operators.frames import keep_where, select_existing
-from rolesieve.operators.joins import key_filters
+from rolesieve.operators.joins import key_filter
 from rolesieve.plans import scoring
-from rolesieve.plans.master import CONTEXT_KEYS
 from rolesieve.plans.scoring import POOL_COLUMNS, POOLS, PoolRules
 from rolesieve.session import map_concurrently
 from rolesieve.sources.increments import read_increments
@@ -20,15 +19,15 @@ from rolesieve.streaming.io import start
 class CandidateStream:
     """Enriches and scores a stream of postings against context tables that stand still.
 
-    The context is rolled up, searched and stored in key order once. A micro-batch then reads only
-    the part that concerns its own postings, so its cost does not grow with the archive.
+    The context is rolled up, searched and stored in key order once. A micro-batch then scans only
+    the range of its own keys, and shuffles only the rows of its own postings.
     """
 
     def __init__(self, spark: SparkSession, context: RawTables, rules: PoolRules, folder: str):
         self._rules = rules
         self._output = Output(spark, folder)
-        searched = zip(scoring.searched_context(context, rules), CONTEXT_KEYS, strict=True)
-        in_order = [table.sortWithinPartitions(key) for table, key in searched]
+        jobs, companies = scoring.searched_context(context, rules)
+        in_order = jobs.sortWithinPartitions("job_id"), companies.sortWithinPartitions("company_id")
         self._by_job, self._by_company = map_concurrently(spark, materialize, in_order)
 
     def start(self, postings: DataFrame, keep_running: bool = False) -> StreamingQuery:
@@ -53,8 +52,8 @@ class CandidateStream:
             postings.unpersist()
 
     def _candidates(self, postings: DataFrame) -> DataFrame:
-        narrow = key_filters(postings, CONTEXT_KEYS)
-        by_job, by_company = narrow["job_id"](self._by_job), narrow["company_id"](self._by_company)
+        by_job = key_filter(postings, "job_id")(self._by_job)
+        by_company = key_filter(postings, "company_id")(self._by_company)
         scored = scoring.score_in_context(postings, by_job, by_company, self._rules)
         candidates = keep_where(scored, scoring.in_pool("broad"))
         return select_existing(candidates, [*POOL_COLUMNS, "company_id", "deepest_pool"])

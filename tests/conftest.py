@@ -17,6 +17,7 @@ def spark():
         .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with summer time, to show that no result depends on the session's.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

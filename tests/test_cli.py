@@ -3,6 +3,7 @@
 import shutil
 
 import pytest
+from pyspark.ml.stat import Summarizer
 
 from rolesieve import cli
 from rolesieve.jobs.label_store import LabelStore
@@ -10,7 +11,7 @@ from rolesieve.jobs.master_store import MasterStore
 from rolesieve.sources.outputs import Output
 from rolesieve.streaming.monitor import read_hours
 from rolesieve.streaming.predictions import read_answers
-from tests.support import settings, write_files
+from tests.support import rows, settings, write_files
 
 
 @pytest.fixture
@@ -45,6 +46,9 @@ def test_from_returned_files_to_the_summary(spark, run, tmp_path):
     run("upsert-labels {returned} {out}/store")
     run("stream-labels {returned} {out}/store")
     assert LabelStore(Output(spark, f"{tmp_path}/store")).labels().first().n_versions == 2
+    run("resolve-reviews {returned} {out}/reviews")
+    refused = Output(spark, f"{tmp_path}/reviews").current().csv("refused")
+    assert rows(refused) == [("a.csv", None, "label, intensity, role")]
     run("clean-labels {data}/reviewed_labels.parquet {terms} {out}/cleaned")
     lines = run("report-labels {out}/cleaned {out}", "summary")["lines"]
     assert lines[0].endswith(" 60 job postings")
@@ -55,8 +59,15 @@ def test_from_cleaned_labels_to_answers(spark, data_dirs, run, tmp_path):
     gate = run("train {out}/cleaned {terms} {out}/gate --folds 2 --all-rows", "gate")
     level = run("train {out}/cleaned {terms} {out}/level --level", "level")
     assert gate["n_folds"] == 2 and gate["n_rows"] > level["n_rows"]
+    run("export-postings {data}/postings.parquet {out}/csv")
+    run("vectorize {out}/csv/v00000001/postings {out}/gate {out}/vectors")
+    vectors = Output(spark, f"{tmp_path}/vectors").current().parquet("vectors")
+    assert vectors.select(Summarizer.mean(vectors.features)).first()[0].size == gate["n_terms"]
     models = "{out}/gate {out}/answers --level-model {out}/level"
     answered = run("predict {data}/predict_requests.parquet " + models, "answers")
+    run("check-requests {data}/predict_requests.parquet {out}/checked")
+    set_aside = Output(spark, f"{tmp_path}/checked").current().parquet("quarantine")
+    assert set_aside.count() == answered["n_invalid"]
 
     inbox = write_files(tmp_path / "inbox", {})
     shutil.copy(f"{data_dirs['tiny']}/predict_requests.parquet", inbox)

@@ -67,13 +67,13 @@ def test_keep_where_filters_without_repeating_the_computation(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_key_filters_broadcast_only_few_keys_and_never_shuffle(spark, monkeypatch):
+def test_a_key_filter_broadcasts_only_few_keys_and_never_shuffles(spark, monkeypatch):
     few, large = table(spark, "id bigint", [(3,), (3,), (None,), (6,)]), spark.range(100)
-    narrowed = joins.key_filters(few, ["id"])["id"](large)
+    narrowed = joins.key_filter(few, "id")(large)
     assert rows(narrowed) == [(3,), (6,)] and "hashpartitioning" not in plan_of(narrowed)
-    assert joins.key_filters(few.where("id IS NULL"), ["id"])["id"](large).isEmpty()
+    assert joins.key_filter(few.where("id IS NULL"), "id")(large).isEmpty()
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
-    narrowed = joins.key_filters(few, ["id"])["id"](large)
+    narrowed = joins.key_filter(few, "id")(large)
     assert rows(narrowed) == [(3,), (4,), (5,), (6,)] and "Exchange" not in plan_of(narrowed)
 
 
