@@ -5,7 +5,7 @@ coefficients, where ``w`` is ``rows / (classes * rows of that class)``. Intercep
 
 MLlib can state this objective, but it rescales every feature to unit variance while it solves.
 With rare terms that takes it hundreds of passes over the data, and as many again for every fold.
-Here the features keep their scale and all folds share each pass, so about twenty passes do for a
+Here the features keep their scale and all folds share each pass, so a few dozen passes do for a
 whole cross-validation. Executors hold the rows and sum their gradients in a tree; only
 coefficient matrices travel.
 
@@ -16,6 +16,7 @@ optimum the lines sum to 0, so the search works on one line fewer, their ``_cont
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,7 @@ from pyspark.sql import functions as F
 
 from rolesieve.functions.expressions import ColumnOrName
 from rolesieve.models.lbfgs import Evaluation, Preconditioner, minimize_together
-from rolesieve.models.sparse import SparseRows
-
-# Rows with their class indices and folds.
-Block = tuple[SparseRows, np.ndarray, np.ndarray]
+from rolesieve.models.sparse import BandedRows, SparseRows
 
 # A task holds one block at a time.
 ROWS_PER_BLOCK = 5_000
@@ -45,6 +43,15 @@ _BLOCK_TYPES = {
 }
 
 
+class Block(NamedTuple):
+    """Some examples: their features by row and by column, ending in a 1 for the intercept."""
+
+    rows: BandedRows
+    columns: BandedRows
+    classes: np.ndarray
+    folds: np.ndarray
+
+
 def fit_softmax(
     examples: DataFrame,
     n_rows: int,
@@ -61,14 +68,14 @@ def fit_softmax(
     """
     blocks = _cached_blocks(examples, n_rows, width)
     try:
-        describe = partial(_describe, n_classes=n_classes, n_dense=n_dense, held_out=held_out)
+        describe = partial(_describe, n_classes, width, n_dense, held_out)
         sizes, moments = _sum_over(blocks, describe)
         class_weights = sizes.sum(axis=1, keepdims=True) / (n_classes * sizes)
 
         def evaluate(points: Mapping[int, np.ndarray]) -> list[Evaluation]:
             models = [(point, class_weights[at], held_out[at]) for at, point in points.items()]
             shared = blocks.context.broadcast(models)
-            losses, gradients = _sum_over(blocks, lambda block: _data_terms(block, shared.value))
+            losses, gradients = _sum_over(blocks, lambda block: _data_terms(shared.value, block))
             shared.destroy()
             return list(map(_objective, points.values(), losses, gradients))
 
@@ -81,16 +88,17 @@ def fit_softmax(
 
 def probabilities(vector: ColumnOrName, models: Sequence[np.ndarray]) -> Column:
     """For each of the models, which share one feature space, its array of class probabilities."""
-    shared = SparkSession.active().sparkContext.broadcast(list(models))
-    width = models[0].shape[1] - 1
+    shared = SparkSession.active().sparkContext.broadcast(np.concatenate(models))
+    n_classes, width = [len(weights) for weights in models], models[0].shape[1] - 1
 
     @F.arrow_udf("array<array<double>>")
     def predict(vectors: pa.Array) -> pa.Array:
-        rows = SparseRows.from_vectors(vectors, width)
-        per_model = [np.exp(_log_softmax(_scores(rows, weights))) for weights in shared.value]
-        ends = np.cumsum([0, *map(len, per_model * len(vectors))])
-        inner = pa.ListArray.from_arrays(ends, np.concatenate(per_model).T.ravel())
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(per_model), inner)
+        rows = BandedRows(_with_intercept(SparseRows.from_vectors(vectors, width)))
+        scores = np.split(rows.times(shared.value), np.cumsum(n_classes[:-1], dtype=int))
+        chances = np.exp(np.concatenate([_log_softmax(of_model) for of_model in scores]))
+        ends = np.cumsum([0, *n_classes * len(vectors)])
+        inner = pa.ListArray.from_arrays(ends, chances.T.ravel())
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(n_classes), inner)
 
     return predict(vector)
 
@@ -101,29 +109,25 @@ def _contrasts(n_classes: int) -> np.ndarray:
     return lines / np.linalg.norm(lines, axis=1, keepdims=True)
 
 
-def _scores(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
-    return rows.times(weights) + weights[:, -1:]
+def _with_intercept(rows: SparseRows) -> SparseRows:
+    return rows.followed_by(np.ones((len(rows.offsets) - 1, 1)))
 
 
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(axis=0)
-    return scores - np.log(np.exp(scores).sum(axis=0))
+    """Log probabilities from scores with a line per class and a column per row."""
+    scores = scores - scores.max(axis=-2, keepdims=True)
+    return scores - np.log(np.exp(scores).sum(axis=-2, keepdims=True))
 
 
-def _data_terms(block: Block, models: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
+def _data_terms(models: Sequence[tuple], block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Every model's weighted loss on a block, and its gradient."""
-    rows, classes, folds = block
-    truth = (classes, np.arange(len(classes)))
-    losses, gradients = [], []
-    for point, class_weights, held_out in models:
-        contrasts = _contrasts(len(class_weights))
-        row_weights = class_weights[classes] * (folds != held_out)
-        log_p = _log_softmax(contrasts.T @ _scores(rows, point))
-        errors = np.exp(log_p)
-        errors[truth] -= 1
-        losses.append(-(row_weights * log_p[truth]).sum())
-        gradients.append(_sums_with_intercept(rows, contrasts @ errors * row_weights))
-    return np.array(losses), np.array(gradients)
+    points = np.array([point for point, _, _ in models])
+    row_weights = np.array([[of[block.classes] * (block.folds != fold)] for _, of, fold in models])
+    n_classes = points.shape[1] + 1
+    contrasts, is_true = _contrasts(n_classes), np.eye(n_classes)[:, block.classes]
+    log_p = _log_softmax(contrasts.T @ block.rows.times(points))
+    losses = -(row_weights * is_true * log_p).sum(axis=(1, 2))
+    return losses, block.columns.times(contrasts @ (np.exp(log_p) - is_true) * row_weights)
 
 
 def _objective(point: np.ndarray, loss: float, gradient: np.ndarray) -> Evaluation:
@@ -132,18 +136,13 @@ def _objective(point: np.ndarray, loss: float, gradient: np.ndarray) -> Evaluati
     return loss + (coefficients**2).sum() / 2, gradient + coefficients
 
 
-def _sums_with_intercept(rows: SparseRows, factors: np.ndarray) -> np.ndarray:
-    return np.column_stack([rows.weighted_sums(factors), factors.sum(axis=1)])
-
-
 def _describe(
-    block: Block, n_classes: int, n_dense: int, held_out: Sequence[int | None]
+    n_classes: int, width: int, n_dense: int, held_out: Sequence[int | None], block: Block
 ) -> tuple[np.ndarray, np.ndarray]:
     """Every model's class sizes, and the products of the dense columns with all columns."""
-    rows, classes, folds = block
-    sizes = [np.bincount(classes[folds != fold], minlength=n_classes) for fold in held_out]
-    dense = rows.times(np.eye(n_dense, rows.width, rows.width - n_dense))
-    return np.array(sizes), _sums_with_intercept(rows, np.vstack([dense, np.ones(len(classes))]))
+    sizes = [np.bincount(block.classes[block.folds != f], minlength=n_classes) for f in held_out]
+    dense = block.rows.times(np.eye(n_dense + 1, width + 1, width - n_dense))
+    return np.array(sizes), block.columns.times(dense)
 
 
 def _preconditioner(moments: np.ndarray) -> Preconditioner:
@@ -178,7 +177,8 @@ def _cached_blocks(examples: DataFrame, n_rows: int, width: int) -> RDD:
 
     def unpack(packed: Row) -> Block:
         *entries, classes, folds = map(np.frombuffer, packed, _BLOCK_TYPES.values())
-        return SparseRows(*entries, width), classes, folds
+        rows = _with_intercept(SparseRows(*entries, width))
+        return Block(BandedRows(rows), BandedRows(rows.transposed()), classes, folds)
 
     schema = ", ".join(f"`{name}` binary" for name in _BLOCK_TYPES)
     in_tasks = examples.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))

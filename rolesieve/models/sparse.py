@@ -5,6 +5,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+# The weights that one band looks up should fit into the processor's cache.
+ENTRIES_PER_BAND = 8_192
+
 
 class SparseRows(NamedTuple):
     """Row ``i`` has the ``columns`` and ``values`` from ``offsets[i]`` up to ``offsets[i + 1]``."""
@@ -45,17 +48,32 @@ class SparseRows(NamedTuple):
             self.width + dense.shape[1],
         )
 
+    def transposed(self) -> "SparseRows":
+        """The columns as rows."""
+        n_rows, order = len(self.offsets) - 1, np.argsort(self.columns)
+        rows = np.arange(n_rows, dtype=np.int32).repeat(np.diff(self.offsets))
+        offsets = np.searchsorted(self.columns[order], np.arange(self.width + 1))
+        return SparseRows(offsets, rows[order], self.values[order], n_rows)
+
+
+class BandedRows:
+    """Sparse rows in padded bands of similar length, so that NumPy can multiply many at once."""
+
+    def __init__(self, rows: SparseRows):
+        lengths = np.diff(rows.offsets)
+        left = np.argsort(-lengths)[: np.count_nonzero(lengths)]
+        self._n_rows, self._bands = len(lengths), []
+        while len(left):
+            steps = np.arange(lengths[left[0]])
+            band, left = np.split(left, [1 + ENTRIES_PER_BAND // len(steps)])
+            is_entry = steps < lengths[band, None]
+            places = (rows.offsets[band, None] + steps) * is_entry
+            self._bands.append((band, rows.columns[places], rows.values[places] * is_entry))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
-        """``weights @ X.T``: for each line of weights, its dot product with every row."""
-        filled = np.flatnonzero(np.diff(self.offsets))
-        starts, columns = self.offsets[filled], self.columns.astype(np.intp)
-        products = np.zeros((len(weights), len(self.offsets) - 1))
-        for product, line in zip(products, weights, strict=True):
-            product[filled] = np.add.reduceat(line.take(columns) * self.values, starts)
-        return products
-
-    def weighted_sums(self, factors: np.ndarray) -> np.ndarray:
-        """``factors @ X``: for each line of factors, the sum of the rows weighted by it."""
-        lengths, columns = np.diff(self.offsets), self.columns.astype(np.intp)
-        sums = [np.bincount(columns, f.repeat(lengths) * self.values, self.width) for f in factors]
-        return np.array(sums, dtype=float)
+        """The dot product of every row with every line of weights, along their last axis."""
+        by_column = weights.reshape(-1, weights.shape[-1]).T.copy()
+        products = np.zeros((self._n_rows, 1, by_column.shape[1]))
+        for band, columns, values in self._bands:
+            products[band] = values[:, None] @ by_column.take(columns, axis=0)
+        return products.T.copy().reshape(*weights.shape[:-1], self._n_rows)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from rolesieve.functions.numbers import sum_if
 from rolesieve.operators.frames import union_by_name
+from rolesieve.session import shuffle_partitions
 
 LIST_SEPARATOR = "; "
 ROWS_PER_SALT = 20_000
+SALTS_PER_PARTITION = 16
 MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_KEYS = 4_000_000
 
@@ -79,7 +81,8 @@ def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> Dat
     """
     sizes = df.where(F.isnotnull(key)).groupBy(key).count()
     hottest = sizes.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), key)
-    n_salts = F.ceil(F.col("count") / rows_per_salt).alias("_n_salts")
+    most_useful = F.lit(SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession))
+    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), most_useful).alias("_n_salts")
     return hottest.limit(MAX_HOT_KEYS).select(key, n_salts)
 
 

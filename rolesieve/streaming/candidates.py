@@ -35,11 +35,6 @@ class CandidateStream:
         writer = postings.writeStream.foreachBatch(self._append_once)
         return start(writer, self._output.path, "candidates", keep_running)
 
-    def pool(self, name: str) -> DataFrame:
-        """The members of one pool so far, those of deeper pools included."""
-        stored = read_increments(self._output, "candidates")
-        return stored.where(F.col("deepest_pool").isin(*POOLS[POOLS.index(name) :]))
-
     def _append_once(self, postings: DataFrame, batch_id: int) -> None:
         """Publish a micro-batch as one version, unless it is a replay of the last one."""
         if (last := self._output.latest()) and last.report["batch_id"] == batch_id:
@@ -57,3 +52,9 @@ class CandidateStream:
         scored = scoring.score_in_context(postings, by_job, by_company, self._rules)
         candidates = keep_where(scored, scoring.in_pool("broad"))
         return select_existing(candidates, [*POOL_COLUMNS, "company_id", "deepest_pool"])
+
+
+def read_candidates(spark: SparkSession, folder: str, pool: str) -> DataFrame:
+    """The members of one pool so far, those of deeper pools included."""
+    stored = read_increments(Output(spark, folder), "candidates")
+    return stored.where(F.col("deepest_pool").isin(*POOLS[POOLS.index(pool) :]))

@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 
 from rolesieve.jobs import predictions
 from rolesieve.jobs import training as jobs
-from rolesieve.models import softmax
+from rolesieve.models import softmax, sparse
 from rolesieve.models.cascade import Cascade
 from rolesieve.models.classifier import DESCRIPTION_FILE, BundleError, TextClassifier
 from rolesieve.models.experiments import REJECTED, cascade_predictions
 from rolesieve.models.folds import possible_folds, with_folds
+from rolesieve.models.sparse import BandedRows, SparseRows
 from rolesieve.models.training import (
     LEVEL,
     RELEVANCE,
@@ -98,6 +100,19 @@ def test_the_vocabulary_cap_keeps_the_commonest_terms_and_breaks_ties_by_term(sp
     assert training.vocabulary.terms == ("aa", "zz")
 
 
+def test_sparse_products_equal_dense_ones(monkeypatch):
+    monkeypatch.setattr(sparse, "ENTRIES_PER_BAND", 16)
+    draw = np.random.default_rng(4)
+    dense = draw.normal(size=(40, 30)) * (draw.random((40, 30)) < draw.random((40, 1)))
+    dense[[0, 7, 39]] = dense[:, [0, 29]] = 0
+    nothing = SparseRows(np.zeros(41, int), np.zeros(0, int), np.zeros(0), width=0)
+    matrix = nothing.followed_by(dense[:, :20]).followed_by(dense[:, 20:])
+    matrix = SparseRows.from_vectors(matrix.to_vectors()[1:], 30)
+    weights, factors = draw.normal(size=(2, 3, 30)), draw.normal(size=(4, 39))
+    assert np.allclose(BandedRows(matrix).times(weights), weights @ dense[1:].T)
+    assert np.allclose(BandedRows(matrix.transposed()).times(factors), factors @ dense[1:])
+
+
 def test_both_models_reach_the_exact_optimum(sample, cascade):
     texts, *truths = zip(*rows(sample, "model_text", "label", "level"), strict=True)
     for model, truth in zip((cascade.gate, cascade.level), truths, strict=True):
@@ -125,6 +140,19 @@ def test_the_fit_does_not_depend_on_how_rows_are_split(sample, cascade, monkeypa
     assert np.allclose(refitted.weights, cascade.gate.weights, atol=1e-6)
 
 
+def test_the_fit_survives_the_loss_of_its_cached_rows(training, cascade, monkeypatch):
+    passes, sum_over = count(1), softmax._sum_over
+
+    def lose_blocks_once(blocks, measure):
+        if next(passes) == 4:
+            blocks.unpersist(blocking=True).cache()
+        return sum_over(blocks, measure)
+
+    monkeypatch.setattr(softmax, "_sum_over", lose_blocks_once)
+    assert np.array_equal(training.fit(RELEVANCE).weights, cascade.gate.weights)
+    assert next(passes) > 5
+
+
 def test_one_class_is_too_few(spark):
     with pytest.raises(TooFewClassesError, match="found: Core"):
         TrainingSet(labelled(spark, [(CORE, "aa"), (CORE, "bb")]), LEXICONS).fit(RELEVANCE)

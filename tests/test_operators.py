@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,15 @@ def test_a_table_that_should_be_small_is_refused_and_not_cut(spark):
         frames.collect_at_most(spark.range(6), 5, "rows")
 
 
+@pytest.mark.parametrize("n_row_groups", [1, 500])
+def test_only_a_file_of_few_row_groups_is_spread(spark, tmp_path, n_row_groups):
+    path, ids = tmp_path / "ids.parquet", pa.table({"id": range(500_000)})
+    pq.write_table(ids, path, row_group_size=len(ids) // n_row_groups)
+    with settings(spark, {"spark.sql.files.openCostInBytes": 1}):
+        plan = plan_of(frames.spread(spark.read.parquet(str(path)), "id"))
+    assert ("Exchange" in plan) == (n_row_groups < spark.sparkContext.defaultParallelism)
+
+
 def test_keep_where_filters_without_repeating_the_computation(spark):
     hashed = spark.range(50).withColumn("digest", F.md5(F.col("id").cast("string")))
     condition = F.col("digest").contains("ab") | F.when(F.col("id") > 9, F.col("digest") < "4")

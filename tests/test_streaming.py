@@ -13,7 +13,7 @@ from rolesieve.plans.scoring import POOLS, SCORE_COLUMNS, PoolRules
 from rolesieve.queries.features import training_set
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import SCHEMAS, Tables
-from rolesieve.streaming.candidates import CandidateStream
+from rolesieve.streaming.candidates import CandidateStream, read_candidates
 from rolesieve.streaming.io import drop_folder_stream, table_stream
 from rolesieve.streaming.labels import start_label_upserts
 from rolesieve.streaming.monitor import read_hours, start_monitor
@@ -58,11 +58,12 @@ def test_streamed_pools_equal_the_batch_pools(spark, data_dirs, inbox, out):
         deliver(inbox, "postings", postings)
         pools = CandidateStream(spark, tables.raw, rules, out)
         pools.start(table_stream(spark, str(inbox), "postings")).awaitTermination()
-        assert pools.pool("broad").isEmpty() == (not postings)
+        assert read_candidates(spark, out, "broad").isEmpty() == (not postings)
     members = scoring.pool_members(scoring.score_archive(tables.raw, rules))
     for pool in POOLS:
         expected = rows(members.where(members.pool == pool), "job_id", *SCORE_COLUMNS)
-        assert expected and rows(pools.pool(pool), "job_id", *SCORE_COLUMNS) == expected
+        streamed = rows(read_candidates(spark, out, pool), "job_id", *SCORE_COLUMNS)
+        assert expected and streamed == expected
 
 
 def test_replayed_postings_are_appended_once(spark, data_dirs, inbox, out, monkeypatch):
@@ -75,9 +76,9 @@ def test_replayed_postings_are_appended_once(spark, data_dirs, inbox, out, monke
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Stop"):
         patch.setattr(CandidateStream, "_append_once", lambda *arguments: stop(append(*arguments)))
         run()
-    before = rows(pools.pool("broad"), "job_id")
+    before = rows(read_candidates(spark, out, "broad"), "job_id")
     run()
-    assert before and rows(pools.pool("broad"), "job_id") == before
+    assert before and rows(read_candidates(spark, out, "broad"), "job_id") == before
 
 
 def test_the_monitor_corrects_old_hours_and_knows_late_repeats(spark, inbox, out):
