@@ -41,7 +41,7 @@ def write_pools(scored: DataFrame, rules: PoolRules, output: Output) -> Version:
     """Publish the table ``pools``, with a subfolder per pool, and report the funnel."""
     funnel = Observation()
     with output.publish() as version:
-        members = pool_members(scored.observe(funnel, *funnel_counts(rules)))
+        members = pool_members(scored.observe(funnel, *funnel_counts(rules, weight=F.lit(1))))
         version.write_parquet("pools", members, partition_by=["pool"])
         version.report.update(funnel.get)
     return version

@@ -22,9 +22,9 @@ class Field(NamedTuple):
     where: Column | None = None
 
 
-def count_rows(df: DataFrame, *groups: ColumnOrName) -> DataFrame:
-    """The groups with their number of rows, ``n``."""
-    return df.groupBy(*groups).agg(F.count("*").alias("n"))
+def count_rows(df: DataFrame, *groups: ColumnOrName, weight: str | None = None) -> DataFrame:
+    """The groups with their number of rows, ``n``. A row counts as often as its ``weight`` says."""
+    return df.groupBy(*groups).agg((F.sum(weight) if weight else F.count("*")).alias("n"))
 
 
 def stack_rows(df: DataFrame, rows: Sequence[Mapping[str, ColumnOrName]]) -> DataFrame:
@@ -40,10 +40,13 @@ def stack_rows(df: DataFrame, rows: Sequence[Mapping[str, ColumnOrName]]) -> Dat
     return df.select(F.inline(F.array_compact(F.array(*offered))))
 
 
-def value_counts(df: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+def value_counts(
+    df: DataFrame, fields: Mapping[str, Field], weight: str | None = None
+) -> DataFrame:
     """``field``, ``value`` and ``n`` for several fields in one scan. Null is a value of its own."""
-    rows = [{"field": F.lit(name), **field._asdict()} for name, field in fields.items()]
-    return count_rows(stack_rows(df, rows), "field", "value")
+    kept = {weight: weight} if weight else {}
+    rows = [{"field": F.lit(name), **field._asdict(), **kept} for name, field in fields.items()]
+    return count_rows(stack_rows(df, rows), "field", "value", weight=weight)
 
 
 def with_percent(counts: DataFrame) -> DataFrame:
@@ -53,9 +56,9 @@ def with_percent(counts: DataFrame) -> DataFrame:
     return shares.withColumn("percent", percent("n", "_total")).drop("_total")
 
 
-def top_values(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
+def top_values(df: DataFrame, limits: Mapping[str, int], weight: str | None = None) -> DataFrame:
     """The commonest non-null values of each column, with their ``place``; ties go by value."""
-    counts = value_counts(df, {name: Field(name, F.isnotnull(name)) for name in limits})
+    counts = value_counts(df, {name: Field(name, F.isnotnull(name)) for name in limits}, weight)
     ranked = top_per_group(counts, ["field"], [F.desc("n"), "value"], max(limits.values()))
     limit = literal(dict(limits), "map<string,int>")[F.col("field")]
     return ranked.where(F.col("place") <= limit).select("field", "place", "value", "n")

@@ -67,6 +67,11 @@ def keep_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")
 
 
+def repeat_rows(df: DataFrame, times: str) -> DataFrame:
+    """Every row as often as its column ``times`` says, which is at least once and is dropped."""
+    return df.withColumn(times, F.explode(F.sequence(F.lit(1), times))).drop(times)
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of given rows, such as the grid of classes that a report always shows."""
     names = StructType.fromDDL(schema).names

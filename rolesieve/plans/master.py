@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolesieve.functions.text import search_text
-from rolesieve.operators.counts import column_profile
-from rolesieve.operators.frames import ensure_columns, union_by_name
+from rolesieve.operators.counts import column_profile, count_rows
+from rolesieve.operators.frames import ensure_columns, repeat_rows, union_by_name
 from rolesieve.operators.joins import (
     hot_keys,
     join_audit,
@@ -32,6 +32,9 @@ COMPANY_LISTS = ("company_industry_names", "company_specialities")
 SEARCHABLE_FIELDS = (*POSTING_TEXTS, *JOB_LISTS, "company_description", *COMPANY_LISTS)
 ADDED_COLUMNS = (*JOB_LISTS, *COMPANY_FIELDS.values(), *COMPANY_LISTS, "combined_text_full")
 
+# Equal company profiles are joined as one. This column says for how many master rows a row stands.
+COPIES = "n_copies"
+
 # The joins behind the master table: left table, right table and key.
 JOINS = (
     ("job_skills", "skills", "skill_abr"),
@@ -68,12 +71,12 @@ def job_context(raw: RawTables) -> DataFrame:
 
 
 def company_context(raw: RawTables) -> DataFrame:
-    """Every company profile with its employer's two lists, and the lists of employers without one.
+    """Every distinct profile with its ``COPIES`` and its employer's lists; also lists without one.
 
     Putting these together first means that the postings are joined on ``company_id`` only once.
     """
     profiles = ensure_columns(raw.companies, COMPANY_FIELDS, default=None)
-    profiles = profiles.select("company_id", *COMPANY_FIELDS).withColumnsRenamed(COMPANY_FIELDS)
+    distinct = count_rows(profiles, "company_id", *COMPANY_FIELDS)
     lists = rollup_values(
         "company_id",
         {
@@ -81,17 +84,20 @@ def company_context(raw: RawTables) -> DataFrame:
             "company_specialities": (raw.company_specialities, "speciality"),
         },
     )
-    return profiles.join(lists, "company_id", "full")
+    return distinct.withColumnsRenamed(COMPANY_FIELDS | {"n": COPIES}).join(
+        lists, "company_id", "full"
+    )
 
 
-def add_context(postings: DataFrame, by_job: DataFrame, by_company: DataFrame) -> DataFrame:
-    """Left-join both kinds of context to the postings.
+def join_companies(rows: DataFrame, by_company: DataFrame, postings: DataFrame) -> DataFrame:
+    """Left-join the company context to one row for each of the ``postings``.
 
-    Staffing agencies hold a large share of an archive, so the company join is salted.
+    Staffing agencies hold a large share of an archive, so the join is salted. They are looked for
+    in the plain postings, where that takes no more than a scan of one column.
     """
-    with_job = postings.join(by_job, "job_id", "left")
     large_employers = hot_keys(postings, "company_id")
-    return salted_left_join(with_job, by_company, "company_id", large_employers, "job_id")
+    joined = salted_left_join(rows, by_company, "company_id", large_employers, "job_id")
+    return joined.fillna({COPIES: 1})
 
 
 def posting_master(raw: RawTables) -> DataFrame:
@@ -100,9 +106,10 @@ def posting_master(raw: RawTables) -> DataFrame:
     An employer with several profiles repeats its postings; nothing else does.
     """
     postings = ensure_columns(raw.postings, POSTING_TEXTS, default=None)
-    joined = add_context(postings, job_context(raw), company_context(raw))
+    with_job = postings.join(job_context(raw), "job_id", "left")
+    joined = join_companies(with_job, company_context(raw), postings)
     searchable = joined.withColumn("combined_text_full", search_text(*SEARCHABLE_FIELDS))
-    return searchable.select(*postings.columns, *ADDED_COLUMNS)
+    return repeat_rows(searchable, COPIES).select(*postings.columns, *ADDED_COLUMNS)
 
 
 def limited_to(raw: RawTables, jobs: DataFrame) -> RawTables:
@@ -124,7 +131,8 @@ def with_posting_context(labelled: DataFrame, raw: RawTables) -> DataFrame:
     one_profile = raw.companies.groupBy("company_id").agg(F.min("description").alias("description"))
     raw = limited_to(replace(raw, companies=one_profile), labelled.select("job_id"))
     skills = rollup_values("job_id", {"job_skill_names": (named_skills(raw), "skill_name")})
-    context = add_context(raw.postings.select("job_id", "company_id"), skills, company_context(raw))
+    keys = raw.postings.select("job_id", "company_id")
+    context = join_companies(keys, company_context(raw), keys).join(skills, "job_id", "left")
     wanted = context.select("job_id", "job_skill_names", *COMPANY_LISTS, "company_description")
     return labelled.join(wanted, "job_id", "left")
 

@@ -1,4 +1,7 @@
-"""Reports that show how the keyword pools behave, for tuning lists and thresholds."""
+"""Reports that show how the keyword pools behave, for tuning lists and thresholds.
+
+Those that count master rows take them as ``scoring.folded_scores``.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -6,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolesieve.functions.expressions import literal, string_array
+from rolesieve.functions.expressions import ColumnOrName, literal, string_array
 from rolesieve.functions.numbers import percent, sum_if
 from rolesieve.functions.text import strip
 from rolesieve.operators.counts import count_rows, percent_within, top_values, zero_filled
@@ -14,7 +17,7 @@ from rolesieve.operators.frames import constant_table, keep_where
 from rolesieve.operators.joins import rollup_values
 from rolesieve.plans import scoring
 from rolesieve.plans.domain import LIFE_SCIENCE, DomainFilter
-from rolesieve.plans.master import named_skills
+from rolesieve.plans.master import COPIES, named_skills
 from rolesieve.plans.scoring import POOLS, VETO, PoolRules, in_pool
 from rolesieve.rubric import LABELS
 from rolesieve.sources.scratch import materialize
@@ -25,15 +28,16 @@ CORE_TOP_VALUES = {"title": 80, "job_industry_names": 60, "company_industry_name
 SWEEP_THRESHOLDS = range(1, 11)
 
 
-def funnel_counts(rules: PoolRules) -> list[Column]:
+def funnel_counts(rules: PoolRules, weight: ColumnOrName = COPIES) -> list[Column]:
     """Aggregates over scored rows: all, those that only the veto keeps out, and each pool's."""
     vetoed = F.col(VETO) & (F.col("biotech_score") >= rules.biotech_min)
-    return [F.count("*").alias("n_total"), F.count_if(vetoed).alias("n_vetoed"), *_pool_sizes()]
+    n_total, n_vetoed = sum_if(F.lit(True), weight), sum_if(vetoed, weight)
+    return [n_total.alias("n_total"), n_vetoed.alias("n_vetoed"), *_pool_sizes(weight)]
 
 
 def core_top_values(scored: DataFrame) -> DataFrame:
     """The commonest titles and industry lists of the core pool, where false positives show."""
-    return top_values(keep_where(scored, in_pool("core")), CORE_TOP_VALUES)
+    return top_values(keep_where(scored, in_pool("core")), CORE_TOP_VALUES, COPIES)
 
 
 def term_coverage(scored: DataFrame, rules: PoolRules) -> DataFrame:
@@ -43,13 +47,13 @@ def term_coverage(scored: DataFrame, rules: PoolRules) -> DataFrame:
         for name in scoring.LEXICON_VIEWS
     ]
     counts = (
-        scored.select(in_pool("core").alias("is_core"), F.inline(F.array(*lists)))
+        scored.select(COPIES, in_pool("core").alias("is_core"), F.inline(F.array(*lists)))
         .select("*", F.explode("hits").alias("term"))
         .groupBy("lexicon", "term")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.size("hits") == 1).alias("n_sole"),
-            F.count_if("is_core").alias("n_core"),
+            F.sum(COPIES).alias("n_rows"),
+            sum_if(F.size("hits") == 1, COPIES).alias("n_sole"),
+            sum_if(F.col("is_core"), COPIES).alias("n_core"),
         )
     )
     listed = [(name, term) for name in scoring.LEXICON_VIEWS for term in rules.lexicons.terms(name)]
@@ -63,7 +67,7 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHO
     The thresholds are tried on the histogram of the scores, so the archive is scored only once.
     """
     evidence = scoring.has_core_evidence().alias("evidence")
-    histogram = count_rows(scored, *scoring.SCORE_COLUMNS, VETO, evidence)
+    histogram = count_rows(scored, *scoring.SCORE_COLUMNS, VETO, evidence, weight=COPIES)
     # An empty bar makes every pair appear even if there are no postings.
     schema = histogram.schema.toDDL()
     empty_bar = constant_table(scored.sparkSession, [(0, 0, True, False, 0)], schema)
@@ -75,7 +79,7 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHO
         .withColumn("computational_min", F.explode(grid))
         .withColumn("pool_depth", depth)
         .groupBy("biotech_min", "computational_min")
-        .agg(*(sum_if(in_pool(pool)).alias(f"n_{pool}") for pool in POOLS))
+        .agg(*_pool_sizes("n"))
     )
 
 
@@ -123,7 +127,7 @@ def employer_profiles(raw: RawTables, rules: PoolRules) -> DataFrame:
     sizes = postings.groupBy("company_id").agg(
         F.count("*").alias("n_postings"),
         F.count_distinct("title").alias("n_titles"),
-        *_pool_sizes(),
+        *_pool_sizes(F.lit(1)),
     )
     spellings = count_rows(postings.dropna(subset="company_name"), "company_id", "company_name")
     usual = F.min_by("company_name", F.struct(-F.col("n"), "company_name")).alias("company_name")
@@ -137,5 +141,5 @@ def employer_profiles(raw: RawTables, rules: PoolRules) -> DataFrame:
     )
 
 
-def _pool_sizes() -> list[Column]:
-    return [F.count_if(in_pool(pool)).alias(f"n_{pool}") for pool in POOLS]
+def _pool_sizes(weight: ColumnOrName) -> list[Column]:
+    return [sum_if(in_pool(pool), weight).alias(f"n_{pool}") for pool in POOLS]

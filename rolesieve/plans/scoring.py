@@ -10,8 +10,10 @@ from rolesieve.functions.expressions import ColumnOrName, string_array
 from rolesieve.functions.keywords import among, terms_present
 from rolesieve.functions.numbers import weighted_sum
 from rolesieve.functions.text import join_fields
-from rolesieve.operators.frames import ensure_columns, select_existing
+from rolesieve.operators.counts import count_rows
+from rolesieve.operators.frames import ensure_columns, repeat_rows, select_existing
 from rolesieve.plans import master
+from rolesieve.plans.master import COPIES
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.tables import RawTables
 
@@ -123,7 +125,17 @@ def score_master(table: DataFrame, rules: PoolRules) -> DataFrame:
 
 def score_archive(raw: RawTables, rules: PoolRules) -> DataFrame:
     """The rows of ``score_master``, computed from the raw tables."""
-    return score_in_context(raw.postings, *searched_context(raw, rules), rules)
+    return repeat_rows(score_in_context(raw.postings, *searched_context(raw, rules), rules), COPIES)
+
+
+def folded_scores(raw: RawTables, rules: PoolRules, *company_columns: str) -> DataFrame:
+    """``score_archive`` for counting: a posting's rows that score alike are one with ``COPIES``.
+
+    Of the company context, only the named columns are kept.
+    """
+    by_job, by_company = searched_context(raw, rules)
+    alike = count_rows(by_company, "company_id", "company_terms", *company_columns, weight=COPIES)
+    return score_in_context(raw.postings, by_job, alike.withColumnRenamed("n", COPIES), rules)
 
 
 def searched_context(raw: RawTables, rules: PoolRules) -> tuple[DataFrame, DataFrame]:
@@ -137,7 +149,7 @@ def searched_context(raw: RawTables, rules: PoolRules) -> tuple[DataFrame, DataF
 def score_in_context(
     postings: DataFrame, by_job: DataFrame, by_company: DataFrame, rules: PoolRules
 ) -> DataFrame:
-    """Score postings against their ``searched_context``.
+    """Score postings against their ``searched_context``; each row comes with its ``COPIES``.
 
     A posting's own text is searched before the joins, so descriptions enter no shuffle unless the
     caller keeps them. The job view goes on with the skill names, and a term may span that seam;
@@ -154,9 +166,9 @@ def score_in_context(
         {"job_terms": own_terms, "_end": end}
     )
     seam = join_fields(" ", "_end", "job_skill_names")
-    joined = master.add_context(searched, by_job, by_company)
     all_terms = F.array_union("job_terms", terms_present(seam, job_terms, with_arrow=True))
-    return _with_scores(joined.withColumn("job_terms", all_terms).drop("_end"), rules)
+    with_job = searched.join(by_job, "job_id", "left").withColumn("job_terms", all_terms)
+    return _with_scores(master.join_companies(with_job.drop("_end"), by_company, postings), rules)
 
 
 def pool_members(scored: DataFrame) -> DataFrame:
@@ -167,9 +179,7 @@ def pool_members(scored: DataFrame) -> DataFrame:
 
 def posting_depths(raw: RawTables, rules: PoolRules, *kept: str) -> DataFrame:
     """One row per posting: ``job_id``, the ``kept`` columns and its greatest ``pool_depth``."""
-    by_job, by_company = searched_context(raw, rules)
-    distinct_profiles = by_company.select("company_id", "company_terms").distinct()
-    scored = score_in_context(raw.postings, by_job, distinct_profiles, rules)
+    scored = folded_scores(raw, rules)
     return scored.groupBy("job_id", *kept).agg(F.max("pool_depth").alias("pool_depth"))
 
 

@@ -8,54 +8,53 @@ from rolesieve.plans.master import limited_to
 from rolesieve.plans.scoring import COUNT_COLUMNS, SCORE_COLUMNS, VETO, PoolRules
 from rolesieve.queries.labels import cleaned_labels
 from rolesieve.sources.outputs import Output
-from rolesieve.sources.tables import Tables
+from rolesieve.sources.tables import RawTables, Tables
 
 
-def _scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PoolRules]:
+def _archive(spark: SparkSession, data_dir: str) -> tuple[RawTables, PoolRules]:
     tables = Tables(spark, data_dir)
-    rules = PoolRules(tables.lexicons)
-    return scoring.score_archive(tables.raw, rules), rules
+    return tables.raw, PoolRules(tables.lexicons)
 
 
 def build_candidate_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three candidate pools, and list their members with both scores."""
-    version = write_pools(*_scored(spark, data_dir), Output.temporary(spark))
+    raw, rules = _archive(spark, data_dir)
+    version = write_pools(scoring.score_archive(raw, rules), rules, Output.temporary(spark))
     return version.parquet("pools").select("pool", "job_id", *SCORE_COLUMNS)
 
 
 def score_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every master row's hit counts, veto, scores and deepest pool."""
-    scored, _ = _scored(spark, data_dir)
+    scored = scoring.score_archive(*_archive(spark, data_dir))
     return scored.select("job_id", *COUNT_COLUMNS, VETO, *SCORE_COLUMNS, "deepest_pool")
 
 
 def pool_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many master rows reach each pool, and how many the title veto removes."""
-    scored, rules = _scored(spark, data_dir)
-    return scored.agg(*pool_reports.funnel_counts(rules))
+    raw, rules = _archive(spark, data_dir)
+    return scoring.folded_scores(raw, rules).agg(*pool_reports.funnel_counts(rules))
 
 
 def core_pool_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest titles and industry lists of the core pool."""
-    scored, _ = _scored(spark, data_dir)
+    scored = scoring.folded_scores(*_archive(spark, data_dir), "company_industry_names")
     return pool_reports.core_top_values(scored)
 
 
 def lexicon_term_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every scoring term contributes, dead terms included."""
-    return pool_reports.term_coverage(*_scored(spark, data_dir))
+    raw, rules = _archive(spark, data_dir)
+    return pool_reports.term_coverage(scoring.folded_scores(raw, rules), rules)
 
 
 def pool_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pool sizes under every pair of thresholds from 1 to 10."""
-    scored, _ = _scored(spark, data_dir)
-    return pool_reports.threshold_sweep(scored)
+    return pool_reports.threshold_sweep(scoring.folded_scores(*_archive(spark, data_dir)))
 
 
 def pool_method_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the scored pools and the domain filter agree on every posting."""
-    tables = Tables(spark, data_dir)
-    return pool_reports.method_overlap(tables.raw, PoolRules(tables.lexicons))
+    return pool_reports.method_overlap(*_archive(spark, data_dir))
 
 
 def pool_label_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +67,4 @@ def pool_label_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employer_pool_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every employer's postings, its share of each pool and its core skills."""
-    tables = Tables(spark, data_dir)
-    return pool_reports.employer_profiles(tables.raw, PoolRules(tables.lexicons))
+    return pool_reports.employer_profiles(*_archive(spark, data_dir))

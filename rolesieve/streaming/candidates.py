@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rolesieve.operators.frames import keep_where, select_existing
+from rolesieve.operators.frames import keep_where, repeat_rows, select_existing
 from rolesieve.operators.joins import key_filter
 from rolesieve.plans import scoring
+from rolesieve.plans.master import COPIES
 from rolesieve.plans.scoring import POOL_COLUMNS, POOLS, PoolRules
 from rolesieve.session import map_concurrently
 from rolesieve.sources.increments import read_increments
@@ -50,7 +51,7 @@ class CandidateStream:
         by_job = key_filter(postings, "job_id")(self._by_job)
         by_company = key_filter(postings, "company_id")(self._by_company)
         scored = scoring.score_in_context(postings, by_job, by_company, self._rules)
-        candidates = keep_where(scored, scoring.in_pool("broad"))
+        candidates = repeat_rows(keep_where(scored, scoring.in_pool("broad")), COPIES)
         return select_existing(candidates, [*POOL_COLUMNS, "company_id", "deepest_pool"])
 
 

@@ -14,7 +14,7 @@ from rolesieve.jobs import curation
 from rolesieve.jobs.master_store import MasterStore
 from rolesieve.plans import scoring
 from rolesieve.plans.batching import assign_batches
-from rolesieve.plans.master import posting_master
+from rolesieve.plans.master import COPIES, posting_master
 from rolesieve.plans.scoring import COUNT_COLUMNS, POOL_COLUMNS, POOLS, SCORE_COLUMNS, PoolRules
 from rolesieve.queries import domain, pools
 from rolesieve.sources.increments import IncrementalTables
@@ -81,6 +81,13 @@ def test_scoring_before_the_joins_equals_scoring_the_master(awkward):
     assert "machine learning" in found[7] and "remote  data" in found[8]
 
 
+def test_copies_of_a_profile_are_counted_without_being_joined(awkward):
+    rules, copies = PoolRules(awkward.lexicons), F.explode(F.sequence(F.lit(1), F.lit(50_000)))
+    raw = replace(awkward.raw, companies=awkward.raw.companies.withColumn("copy", copies))
+    folded = scoring.folded_scores(raw, rules).where("job_id IN (1, 5, 6)")
+    assert rows(folded, "job_id", COPIES) == [(1, 100_000), (1, 100_000), (5, 50_000), (6, 1)]
+
+
 @pytest.mark.parametrize(
     "query", [pools.score_postings, pools.pool_method_overlap, domain.posting_date_coverage]
 )
