@@ -15,6 +15,7 @@ from rolesieve.models.cascade import Cascade
 from rolesieve.models.classifier import TextClassifier
 from rolesieve.models.folds import FOLDS, SEED
 from rolesieve.models.training import LEVEL, RELEVANCE, TrainingSet, TrainingSettings
+from rolesieve.operators.frames import spread
 from rolesieve.plans.batching import BATCH_SIZE
 from rolesieve.plans.deliveries import csv_files_in
 from rolesieve.plans.domain import classified_pool
@@ -203,7 +204,7 @@ def compare_learners(spark: SparkSession, cleaned: str, lexicons: str, output: s
 def vectorize(spark: SparkSession, postings: str, model: str, output: str) -> None:
     """Write every posting's sparse vector under the vocabulary of a trained model."""
     space = TextClassifier.load(spark, _bundle(spark, model)).space
-    training.write_vectors(read_table(spark, postings), space, Output(spark, output))
+    training.write_vectors(_input(spark, postings, "postings"), space, Output(spark, output))
 
 
 @command
@@ -216,8 +217,8 @@ def retrain_and_score(
     start_over: bool = False,
 ) -> None:
     """Fit and publish both models and label an archive with them, resuming a stopped run."""
-    rows, archive = training_rows(_input(spark, cleaned, "cleaned")), read_table(spark, postings)
-    lists = read_lexicons(spark, lexicons)
+    rows = training_rows(_input(spark, cleaned, "cleaned"))
+    archive, lists = _input(spark, postings, "postings"), read_lexicons(spark, lexicons)
     predictions.retrain_and_score(spark, rows, archive, output, lists, resume=not start_over)
 
 
@@ -292,7 +293,8 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> No
 def _input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The table at a path; if that is a job's output, its table ``name`` as last published."""
     version = Output(spark, path).latest()
-    return read_table(spark, version.path_of(name) if version else path)
+    table = read_table(spark, version.path_of(name) if version else path)
+    return spread(table, "job_id") if "job_id" in table.columns else table
 
 
 def _cascade(spark: SparkSession, models: str, level_model: str) -> Cascade:

@@ -1,8 +1,8 @@
 """Searching and tokenising a batch of long texts inside a task, with Arrow's string kernels.
 
 Nearly every description holds some non-ASCII character, which puts Spark's ``lower`` on its slow
-path, and Spark reads a text once per keyword. These kernels take a fifth to a tenth of that time,
-the transfer included. A few terms in a short text are not worth the transfer and stay in the JVM.
+path, and Spark reads a text once per keyword. These kernels are several times faster, the transfer
+included. A few terms in a short text are not worth the transfer and stay in the JVM.
 """
 
 import re

@@ -12,14 +12,13 @@ from rolesieve.session import map_concurrently
 from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.outputs import Output, Version
 from rolesieve.sources.scratch import materialize
-from rolesieve.sources.tables import JOIN_KEYS, SCHEMAS, RawTables
+from rolesieve.sources.tables import COMPANY_TABLES, JOIN_KEYS, SCHEMAS, RawTables
 
 # Rows of some of the raw tables, by table name.
 Delivery = Mapping[str, DataFrame]
 
 # Each table of links from postings, with the code list that names its codes.
 CODE_LISTS = {"job_skills": "skills", "job_industries": "industries"}
-COMPANY_TABLES = ("companies", "company_industries", "company_specialities")
 CONTEXT_TABLES = (*CODE_LISTS, *CODE_LISTS.values(), *COMPANY_TABLES)
 
 

@@ -16,7 +16,7 @@ from rolesieve.operators.joins import (
     rollup_values,
     salted_left_join,
 )
-from rolesieve.sources.tables import RawTables
+from rolesieve.sources.tables import COMPANY_TABLES, JOB_TABLES, RawTables
 
 # Company fields, and their names beside the posting's own fields.
 COMPANY_FIELDS = {
@@ -76,7 +76,7 @@ def company_context(raw: RawTables) -> DataFrame:
     Putting these together first means that the postings are joined on ``company_id`` only once.
     """
     profiles = ensure_columns(raw.companies, COMPANY_FIELDS, default=None)
-    distinct = count_rows(profiles, "company_id", *COMPANY_FIELDS)
+    distinct = count_rows(profiles, "company_id", *COMPANY_FIELDS).withColumnRenamed("n", COPIES)
     lists = rollup_values(
         "company_id",
         {
@@ -84,9 +84,7 @@ def company_context(raw: RawTables) -> DataFrame:
             "company_specialities": (raw.company_specialities, "speciality"),
         },
     )
-    return distinct.withColumnsRenamed(COMPANY_FIELDS | {"n": COPIES}).join(
-        lists, "company_id", "full"
-    )
+    return distinct.withColumnsRenamed(COMPANY_FIELDS).join(lists, "company_id", "full")
 
 
 def join_companies(rows: DataFrame, by_company: DataFrame, postings: DataFrame) -> DataFrame:
@@ -117,10 +115,12 @@ def limited_to(raw: RawTables, jobs: DataFrame) -> RawTables:
 
     The company tables are thinned out as well if ``jobs`` has the postings' ``company_id``.
     """
-    keyed = [("postings", "job_id"), *(join[1:] for join in JOINS if join[0] == "postings")]
-    narrow = {key: key_filter(jobs, key) for key in ("job_id", "company_id") if key in jobs.columns}
     tables = raw.by_name()
-    return replace(raw, **{name: narrow[key](tables[name]) for name, key in keyed if key in narrow})
+    for key, names in (("job_id", JOB_TABLES), ("company_id", COMPANY_TABLES)):
+        if key in jobs.columns:
+            narrow = key_filter(jobs, key)
+            tables |= {name: narrow(tables[name]) for name in names}
+    return RawTables(**tables)
 
 
 def with_posting_context(labelled: DataFrame, raw: RawTables) -> DataFrame:
@@ -131,7 +131,7 @@ def with_posting_context(labelled: DataFrame, raw: RawTables) -> DataFrame:
     one_profile = raw.companies.groupBy("company_id").agg(F.min("description").alias("description"))
     raw = limited_to(replace(raw, companies=one_profile), labelled.select("job_id"))
     skills = rollup_values("job_id", {"job_skill_names": (named_skills(raw), "skill_name")})
-    keys = raw.postings.select("job_id", "company_id")
+    keys = raw.postings.select("job_id", "company_id").join(labelled, "job_id", "left_semi")
     context = join_companies(keys, company_context(raw), keys).join(skills, "job_id", "left")
     wanted = context.select("job_id", "job_skill_names", *COMPANY_LISTS, "company_description")
     return labelled.join(wanted, "job_id", "left")

@@ -28,6 +28,8 @@ VIEWS = {
     "industry": ("job_industry_names",),
     "company": ("company_description", *master.COMPANY_LISTS),
 }
+# The views with enough text or terms to be worth searching with Arrow.
+COSTLY_VIEWS = ("title", "job", "company")
 
 # The view in which each keyword list is sought. All lists but the veto are counted.
 VETO = "exclude_title"
@@ -184,14 +186,11 @@ def posting_depths(raw: RawTables, rules: PoolRules, *kept: str) -> DataFrame:
 
 
 def _with_terms(df: DataFrame, rules: PoolRules, *views: str) -> DataFrame:
-    return df.withColumns(
-        {
-            f"{view}_terms": terms_present(
-                join_fields(" ", *VIEWS[view]), rules.terms_of(view), with_arrow=view != "industry"
-            )
-            for view in views
-        }
-    )
+    def found(view: str) -> Column:
+        text = join_fields(" ", *VIEWS[view])
+        return terms_present(text, rules.terms_of(view), with_arrow=view in COSTLY_VIEWS)
+
+    return df.withColumns({f"{view}_terms": found(view) for view in views})
 
 
 def _with_scores(searched: DataFrame, rules: PoolRules) -> DataFrame:

@@ -54,6 +54,8 @@ JOIN_KEYS = {
     "company_industries": ("company_id",),
     "company_specialities": ("company_id",),
 }
+JOB_TABLES = ("postings", "job_skills", "job_industries")
+COMPANY_TABLES = ("companies", "company_industries", "company_specialities")
 
 ID_COLUMNS = ("job_id", "company_id", "request_id")
 

@@ -60,7 +60,7 @@ def test_from_cleaned_labels_to_answers(spark, data_dirs, run, tmp_path):
     level = run("train {out}/cleaned {terms} {out}/level --level", "level")
     assert gate["n_folds"] == 2 and gate["n_rows"] > level["n_rows"]
     run("export-postings {data}/postings.parquet {out}/csv")
-    run("vectorize {out}/csv/v00000001/postings {out}/gate {out}/vectors")
+    run("vectorize {out}/csv {out}/gate {out}/vectors")
     vectors = Output(spark, f"{tmp_path}/vectors").current().parquet("vectors")
     assert vectors.select(Summarizer.mean(vectors.features)).first()[0].size == gate["n_terms"]
     models = "{out}/gate {out}/answers --level-model {out}/level"
