@@ -34,10 +34,11 @@ ROWS_PER_BLOCK = 5_000
 MIN_ROWS_PER_TASK = 1_500
 TREE_FAN_IN = 32
 
+# Features are cached in single precision; all sums are made in double precision.
 _BLOCK_TYPES = {
     "offsets": np.int32,
     "columns": np.int32,
-    "values": np.float64,
+    "values": np.float32,
     "classes": np.int32,
     "folds": np.int32,
 }

@@ -61,6 +61,7 @@ class BandedRows:
 
     def __init__(self, rows: SparseRows):
         lengths = np.diff(rows.offsets)
+        columns = rows.columns.astype(np.min_scalar_type(rows.width))
         left = np.argsort(-lengths)[: np.count_nonzero(lengths)]
         self._n_rows, self._bands = len(lengths), []
         while len(left):
@@ -68,7 +69,7 @@ class BandedRows:
             band, left = np.split(left, [1 + ENTRIES_PER_BAND // len(steps)])
             is_entry = steps < lengths[band, None]
             places = (rows.offsets[band, None] + steps) * is_entry
-            self._bands.append((band, rows.columns[places], rows.values[places] * is_entry))
+            self._bands.append((band, columns[places], rows.values[places] * is_entry))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The dot product of every row with every line of weights, along their last axis."""

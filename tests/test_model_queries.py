@@ -8,6 +8,7 @@ import pytest
 
 from rolesieve.functions.text import model_text
 from rolesieve.models.classifier import INTERCEPT
+from rolesieve.models.experiments import REJECTED
 from rolesieve.plans.training_rows import held_back_rows, training_rows
 from rolesieve.queries import features, models, predictions
 from rolesieve.queries.labels import cleaned_labels
@@ -151,6 +152,21 @@ def test_evaluation_tables_agree_with_each_other(run, training):
     assert {row.true_label: row.n_rejected for row in run(models.gate_leak_audit)} == rejected
 
 
+def test_the_smallest_label_has_the_least_certain_score(run, training):
+    result = run(models.relevance_f1_intervals)
+    assert sum(row.support for row in result) == len(training)
+    assert all(0 < row.f1_low < row.f1_score < row.f1_high < 1 for row in result)
+    least_certain = max(result, key=lambda row: row.f1_high - row.f1_low)
+    assert least_certain.support == min(row.support for row in result)
+
+
+def test_the_cascade_answers_most_held_out_rows_rightly(run, training):
+    report = {row.row_name: row for row in run(models.cascade_class_report)}
+    assert report[REJECTED].support == sum(row.label == EXCLUDE for row in training.values())
+    assert report["accuracy"].support == len(training)
+    assert report["accuracy"].f1_score >= 0.65
+
+
 def test_the_forest_beats_guessing_the_commonest_level(run):
     result = {row.model: row for row in run(models.compare_level_models)}
     best_a_constant_can_do = 1 / 4
