@@ -29,6 +29,14 @@ def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*(name for name in names if name in df.columns))
 
 
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``df`` has, in any case."""
+    taken, name = {column.lower() for column in df.columns}, f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def resolve_columns(
     df: DataFrame, aliases: Mapping[str, Sequence[str]], defaults: Mapping[str, str] | None = None
 ) -> dict[str, Column]:

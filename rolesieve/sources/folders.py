@@ -95,13 +95,22 @@ class Folder:
         return entries.repartition(shuffle_partitions(self.spark), "file_path")
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """Within a task: the file system of a folder's URI, and the folder's path on it."""
     system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     return system, root.rstrip("/")
 
 
+def write_whole(system: fs.FileSystem, path: str, content: bytes | memoryview | pa.Buffer) -> None:
+    """Write a file aside first, so that a lost or repeated task never leaves half of it."""
+    partial = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.partial"
+    with system.open_output_stream(partial, compression=None) as stream:
+        stream.write(content)
+    system.move(partial, path)
+
+
 def _list(uri: str, folders: list[str], descend: bool) -> Iterator[pa.RecordBatch]:
-    system, root = _open(uri)
+    system, root = open_folder(uri)
     while folders:
         selector = fs.FileSelector(posixpath.join(root, folders.pop()))
         entries = [e for e in system.get_file_info(selector) if e.type != fs.FileType.NotFound]
@@ -129,7 +138,7 @@ def _descend(uri: str, entries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 def _add_content(
     uri: str, files: Iterable[pa.RecordBatch], enough: re.Pattern[bytes] | None
 ) -> Iterator[pa.RecordBatch]:
-    system, root = _open(uri)
+    system, root = open_folder(uri)
     for batch in files:
         texts, size = [], 0
         for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
@@ -155,17 +164,13 @@ def _read(system: fs.FileSystem, path: str, enough: re.Pattern[bytes] | None) ->
 
 
 def _write(uri: str, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = _open(uri)
+    system, root = open_folder(uri)
     for batch in files:
         paths = [f"{root}/{_inside(path)}" for path in batch["file_path"].to_pylist()]
         for folder in set(map(posixpath.dirname, paths)):
             system.create_dir(folder)
         for path, content in zip(paths, batch["content"], strict=True):
-            # Written aside first, so that a lost or repeated task never leaves half a file.
-            partial = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.partial"
-            with system.open_output_stream(partial, compression=None) as stream:
-                stream.write(content.as_buffer())
-            system.move(partial, path)
+            write_whole(system, path, content.as_buffer())
         yield pa.record_batch({"n": [len(paths)]})
 
 
