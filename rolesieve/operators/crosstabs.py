@@ -1,23 +1,20 @@
 """Zero-filled cross-tabulations with margins."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolesieve.functions.expressions import ColumnOrName, literal
+from rolesieve.functions.expressions import ColumnOrName
 from rolesieve.functions.text import or_empty
 from rolesieve.operators.counts import count_rows, stack_rows
-from rolesieve.operators.frames import TooManyRowsError, collect_at_most, constant_table
+from rolesieve.operators.frames import constant_table, distinct_headers, union_by_name
 from rolesieve.sources.scratch import materialize
 
 MARGIN = "All"
-MAX_AXIS_VALUES = 10_000
 
-_SCHEMA = "crosstab string, kind string, row_value string, column_value string, n bigint"
-_KINDS_BY_GROUPING_ID = ["cell", "row_total", "column_total", "total"]
+_NAME, _ROW, _COLUMN = "crosstab", "row_value", "column_value"
 
 
 class Crosstab(NamedTuple):
@@ -28,66 +25,42 @@ class Crosstab(NamedTuple):
     where: Column | None = None
 
 
-def crosstabs(
-    df: DataFrame, tables: Mapping[str, Crosstab], max_axis_values: int = MAX_AXIS_VALUES
-) -> DataFrame:
+def crosstabs(df: DataFrame, tables: Mapping[str, Crosstab]) -> DataFrame:
     """Several crosstabs from one scan, in long form; null is read as the empty string.
 
     Each has a ``cell`` for every row value and column value present, a ``row_total`` and a
-    ``column_total`` per value, and one ``total``. One of the two axes may be of any size.
+    ``column_total`` per value, and one ``total``. Both axes may be of any size.
     """
-    name, row, column = "crosstab", "row_value", "column_value"
     rows = [
-        {name: F.lit(title), row: or_empty(of.row), column: or_empty(of.column), "where": of.where}
-        for title, of in tables.items()
+        {_NAME: F.lit(name), _ROW: or_empty(row), _COLUMN: or_empty(column), "where": where}
+        for name, (row, column, where) in tables.items()
     ]
-    cells = materialize(count_rows(stack_rows(df, rows), name, row, column))
-    try:
-        long_axis, short_axis, values = row, column, _axis_values(cells, column, max_axis_values)
-    except TooManyRowsError:
-        long_axis, short_axis, values = column, row, _axis_values(cells, row, max_axis_values)
-    all_values = F.explode(literal(values, "map<string,array<string>>")[F.col(name)])
-    zeros = cells.select(name, long_axis).distinct().withColumn(short_axis, all_values)
-    kind = F.get(F.lit(_KINDS_BY_GROUPING_ID), F.grouping_id().cast("int"))
-    filled = (
-        cells.unionByName(zeros.withColumn("n", F.lit(0)))
-        .groupingSets([[name, row, column], [name, row], [name, column], [name]], name, row, column)
-        .agg(kind.alias("kind"), F.sum("n").alias("n"))
-        .fillna(MARGIN)
+    cells = materialize(count_rows(stack_rows(df, rows), _NAME, _ROW, _COLUMN))
+    by_row, by_column = (count_rows(cells, _NAME, axis, weight="n") for axis in (_ROW, _COLUMN))
+    grid = by_row.drop("n").join(by_column.drop("n"), _NAME)
+    names = constant_table(df.sparkSession, zip(tables), f"{_NAME} string")
+    kinds = {
+        "cell": [cells, grid],
+        "row_total": [by_row],
+        "column_total": [by_column],
+        "total": [by_row.drop(_ROW), names],
+    }
+    stacked = union_by_name(
+        part.withColumn("kind", F.lit(kind)) for kind, parts in kinds.items() for part in parts
     )
-    empty = [(table, "total", MARGIN, MARGIN, 0) for table in tables if table not in values]
-    return constant_table(df.sparkSession, empty, _SCHEMA).unionByName(filled)
+    return count_rows(stacked.fillna(MARGIN).fillna(0), _NAME, "kind", _ROW, _COLUMN, weight="n")
 
 
 def widen(long_form: DataFrame, name: str, row_header: str) -> DataFrame:
     """One of the ``crosstabs`` with a column per value, sorted, and with the margins last."""
-    table = long_form.where(F.col("crosstab") == name)
-    cells = table.where(F.col("kind") == "cell")
-    values = sorted(_axis_values(cells, "column_value", MAX_AXIS_VALUES).get(name, []))
+    table = long_form.where(F.col(_NAME) == name)
+    headers = table.where(F.col("kind") == "column_total").select(_COLUMN)
+    values = sorted(value for (value,) in headers.collect())
     is_last_row = F.col("kind").isin("column_total", "total").alias("is_last")
     is_last_column = F.col("kind").isin("row_total", "total")
-    in_order = F.sort_array(F.collect_list(F.struct(is_last_column, "column_value", "n")))
-    rows = table.groupBy(is_last_row, "row_value").agg(in_order["n"].alias("counts"))
-    counts = [F.get("counts", index) for index in range(len(values) + 1)]
-    wide = rows.orderBy("is_last", "row_value").select("row_value", *counts)
-    first, last, *between = _distinct_headers([row_header, MARGIN, *values])
+    in_order = F.sort_array(F.collect_list(F.struct(is_last_column, _COLUMN, "n")))
+    rows = table.groupBy(is_last_row, _ROW).agg(in_order["n"].alias("counts"))
+    counts = [f"counts[{index}]" for index in range(len(values) + 1)]
+    wide = rows.orderBy("is_last", _ROW).selectExpr(_ROW, *counts)
+    first, last, *between = distinct_headers([row_header, MARGIN, *values])
     return wide.toDF(first, *between, last)
-
-
-def _axis_values(cells: DataFrame, axis: str, limit: int) -> dict[str, list[str]]:
-    values = defaultdict(list)
-    present = cells.select("crosstab", axis).distinct()
-    for name, value in collect_at_most(present, limit, "values on the short axis of a crosstab"):
-        values[name].append(value)
-    return values
-
-
-def _distinct_headers(values: Iterable[str]) -> list[str]:
-    """Column names for the values. Spark needs them to differ in more than case."""
-    headers: dict[str, str] = {}
-    for value in values:
-        header = value or "(blank)"
-        while header.lower() in headers:
-            header += "_"
-        headers[header.lower()] = header
-    return list(headers.values())

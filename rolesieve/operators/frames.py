@@ -37,6 +37,17 @@ def unused_name(df: DataFrame, stem: str) -> str:
     return name
 
 
+def distinct_headers(values: Iterable[str]) -> list[str]:
+    """Column names for the values. Spark needs them to differ in more than case."""
+    headers: dict[str, str] = {}
+    for value in values:
+        header = value or "(blank)"
+        while header.lower() in headers:
+            header += "_"
+        headers[header.lower()] = header
+    return list(headers.values())
+
+
 def resolve_columns(
     df: DataFrame, aliases: Mapping[str, Sequence[str]], defaults: Mapping[str, str] | None = None
 ) -> dict[str, Column]:
