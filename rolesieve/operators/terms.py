@@ -3,8 +3,10 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from rolesieve.functions.arrow_text import Found, transferable
 from rolesieve.functions.expressions import ColumnOrName
@@ -16,14 +18,20 @@ def count_found(
     """Per ``term`` that ``find`` gives, and per group if any: ``n_docs`` and ``n_occurrences``.
 
     A document's terms are told apart where it is read. No document id is thus shuffled, only each
-    task's totals, however many documents share a term.
+    task's totals, however many documents share a term. If a group column is an array, the document
+    counts under each of its elements.
     """
 
     def count_in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, tf = find(batch["_text"]).tally()
-            keys = {name: batch[name].take(found.rows) for name in groups} | {"id": found.ids}
-            by_term = pa.table(keys | {"tf": tf}).group_by(list(keys), use_threads=False)
+            hits = pa.table({"row": found.rows, "id": found.ids, "tf": tf})
+            for name in groups:
+                values = batch[name].take(hits["row"].to_numpy())
+                if isinstance(values, pa.ListArray | pa.LargeListArray):
+                    hits, values = hits.take(pc.list_parent_indices(values)), values.flatten()
+                hits = hits.append_column(name, values)
+            by_term = hits.group_by([*groups, "id"], use_threads=False)
             for totals in by_term.aggregate([("tf", "count"), ("tf", "sum")]).to_batches():
                 counts = {
                     "term": found.terms.take(totals["id"]),
@@ -33,8 +41,11 @@ def count_found(
                 yield pa.record_batch(counts | {name: totals[name] for name in groups})
 
     texts = docs.select(transferable(text).alias("_text"), *groups)
-    fields = ["term string, n_docs bigint, n_occurrences bigint", *map(" ".join, texts.dtypes[1:])]
-    return sum_counts(texts.mapInArrow(count_in_batches, ", ".join(fields)), *groups)
+    schema = StructType.fromDDL("term string, n_docs bigint, n_occurrences bigint")
+    for name in groups:
+        kind = texts.schema[name].dataType
+        schema.add(name, kind.elementType if isinstance(kind, ArrayType) else kind)
+    return sum_counts(texts.mapInArrow(count_in_batches, schema), *groups)
 
 
 def sum_counts(counts: DataFrame, *groups: str) -> DataFrame:

@@ -8,9 +8,9 @@ from statistics import correlation
 import pytest
 
 from rolesieve.functions.keywords import CategoryRule
-from rolesieve.plans.domain import SCIENCE, classified_pool
+from rolesieve.plans.domain import SCIENCE, classified_pool, posting_text
 from rolesieve.plans.domain_reports import fallback_sample
-from rolesieve.plans.suggestions import suggested_terms
+from rolesieve.plans.suggestions import SuggestionSettings, suggested_terms
 from rolesieve.queries import domain, features
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.tables import Tables
@@ -81,7 +81,9 @@ def test_suggestions_are_telling_literal_and_useful(spark):
         + [("Team, flow cell", None), ("The team", "clean, room"), (None, None)]
     )
     pool = table(spark, "title string, description string", postings)
-    suggested = suggested_terms(pool, Lexicons({"stop_words": ["the"]}, {SCIENCE.lexicon: rules}))
+    lexicons = Lexicons({"stop_words": ["the"]}, {SCIENCE.lexicon: rules})
+    assert suggested_terms(pool, lexicons, SuggestionSettings(min_shared_postings=21)).isEmpty()
+    suggested = suggested_terms(pool, lexicons)
     assert rows(suggested, SCIENCE.column, "term", "equivalent_words", "n_fallback") == [
         ("Cells", "clean", "", 1),
         ("Cells", "room", "", 1),
@@ -105,3 +107,22 @@ def test_rules_that_are_taken_away_are_suggested_again(spark, data_dirs):
     }
     hidden = {(rule.category, rule.term) for rule in rules if rule.term in terms}
     assert len(hidden) == 3 and hidden <= offered
+
+
+def test_an_offer_that_is_made_a_rule_moves_as_many_postings_as_it_says(spark, data_dirs):
+    tables = Tables(spark, data_dirs["medium"])
+    offers = domain.suggest_taxonomy_terms(spark, tables.folder).collect()
+    pool = classified(tables)
+    fallen_back = pool.where(pool[SCIENCE.column] == SCIENCE.fallback).select(posting_text())
+    texts = [text.lower() for (text,) in rows(fallen_back)]
+    assert len(offers) > 50
+    assert all(sum(one.term in text for text in texts) == one.n_fallback for one in offers)
+    assert not {"ai", "train", "run"} & {one.term for one in offers if one.place <= 5}
+
+    first = min(offers)
+    adopted = CategoryRule(99, first[SCIENCE.column], first.term)
+    wider = {SCIENCE.lexicon: [*tables.lexicons.rules(SCIENCE.lexicon), adopted]}
+    lexicons = replace(tables.lexicons, rule_lists=wider)
+    after = classified_pool(tables["postings"], tables["job_industries"], lexicons)
+    n_left = after.where(after[SCIENCE.column] == SCIENCE.fallback).count()
+    assert len(texts) - n_left == first.n_fallback
