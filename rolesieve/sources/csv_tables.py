@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from rolesieve.functions.csv_text import BYTE_ORDER_MARK
-from rolesieve.sources.storage import literal_path
+from rolesieve.functions.csv_text import BYTE_ORDER_MARK, leading_lines_pattern
+from rolesieve.operators.csv_files import parse_files
+from rolesieve.sources.folders import Folder
+from rolesieve.sources.storage import Location, literal_path
 
 # RFC 4180: a header, quotes escaped by doubling, and white space that belongs to the value.
 _DIALECT = {
@@ -20,6 +22,10 @@ _DIALECT = {
 }
 
 
+class HeaderMismatchError(ValueError):
+    """The files of one CSV table do not have the same columns in the same order."""
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -30,21 +36,26 @@ def read_csv(
 
     Columns are text and named by the header, unless ``schema`` declares them in file order. Empty
     fields are null; ``NA`` and ``None`` stay text unless they are among the ``null_tokens``. A byte
-    order mark is ignored.
+    order mark is ignored. Spark maps columns by position, so without a schema the files' headers
+    are compared first, and an error names two that differ.
     """
     if schema is None:
+        if Location(spark, path).is_folder():
+            _require_one_header(Folder(spark, path))
         # In multi-line mode, Spark cannot find the header under a path with glob characters.
         schema = spark.read.options(**_DIALECT).csv(literal_path(path)).schema
     table = spark.read.options(multiLine=True, **_DIALECT).csv(literal_path(path), schema=schema)
     return table.replace(list(null_tokens), None) if null_tokens else table
 
 
-def write_csv(df: DataFrame, path: str, byte_order_mark: bool = False) -> None:
+def write_csv(
+    df: DataFrame, path: str, byte_order_mark: bool = False, partition_by: Sequence[str] = ()
+) -> None:
     """Write a new folder of headed UTF-8 CSV files. Spreadsheets need the byte order mark."""
     if byte_order_mark:
         first, *others = df.columns
         df = df.toDF(BYTE_ORDER_MARK + first, *others)
-    df.write.options(lineSep="\n", **_DIALECT).csv(path)
+    df.write.options(lineSep="\n", **_DIALECT).partitionBy(*partition_by).csv(path)
 
 
 def conform(df: DataFrame, schema: str) -> DataFrame:
@@ -61,6 +72,16 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     return df.withColumns(changes) if changes else df
 
 
+def _require_one_header(folder: Folder) -> None:
+    is_hidden = F.col("file_path").rlike(r"(\A|/)[._]")
+    starts = folder.read(folder.files().where(~is_hidden), up_to=leading_lines_pattern(1))
+    parsed = parse_files(starts, max_records=0).where("error IS DISTINCT FROM 'no_header'")
+    kinds = parsed.groupBy("header").agg(F.min("file_path").alias("example")).orderBy("example")
+    if len(first_two := kinds.take(2)) > 1:
+        shown = " but ".join(f"{example} has {header}" for header, example in first_two)
+        raise HeaderMismatchError(f"The files of {folder.path} differ in their headers: {shown}")
+
+
 def _converted(actual: StructField | None, declared: StructField) -> Column:
     if actual is None:
         return F.lit(None).cast(declared.dataType)

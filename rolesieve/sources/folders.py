@@ -9,6 +9,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rolesieve.functions.expressions import ColumnOrName
+from rolesieve.operators.frames import constant_table, union_by_name
 from rolesieve.session import shuffle_partitions
 from rolesieve.sources.scratch import materialize
 from rolesieve.sources.storage import Location
 
 FIRST_READ_BYTES = 64 * 1024
+ENTRIES_PER_BATCH = 10_000
 CHARACTERS_PER_BATCH = 16 * 1024 * 1024
 
 _ENTRY_SCHEMA = "file_path string, n_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
@@ -50,15 +53,21 @@ class Folder:
         self._location = Location(spark, path)
 
     def files(self, recursive: bool = True) -> DataFrame:
-        """``file_path``, ``n_bytes`` and ``modified_at`` (UTC) of the files that are there now."""
+        """``file_path``, ``n_bytes`` and ``modified_at`` (UTC) of the files that are there now.
+
+        The tree is listed level by level, and the folders of each level are shared among all tasks.
+        """
         if not self._location.exists():
             raise FileNotFoundError(f"No folder {self.path}")
         uri = self._location.uri
-        one_task = self.spark.range(1, numPartitions=1)
-        entries = one_task.mapInArrow(lambda _: _list(uri, [""], descend=False), _ENTRY_SCHEMA)
-        if recursive:
-            entries = self._spread(entries).mapInArrow(lambda e: _descend(uri, e), _ENTRY_SCHEMA)
-        return materialize(entries.where(~F.col("is_folder")).drop("is_folder"))
+
+        def entries_of(folders: DataFrame) -> DataFrame:
+            return materialize(folders.mapInArrow(lambda paths: _list(uri, paths), _ENTRY_SCHEMA))
+
+        levels = [entries_of(constant_table(self.spark, [("",)], "file_path string"))]
+        while recursive and not (deeper := levels[-1].where("is_folder")).isEmpty():
+            levels.append(entries_of(self._spread(deeper.select("file_path"))))
+        return union_by_name(levels).where(~F.col("is_folder")).drop("is_folder")
 
     def find(self, names: Iterable[str], required: bool = True) -> dict[str, str]:
         """The full path of the file with each name, at any depth.
@@ -109,32 +118,26 @@ def write_whole(system: fs.FileSystem, path: str, content: bytes | memoryview |
     system.move(partial, path)
 
 
-def _list(uri: str, folders: list[str], descend: bool) -> Iterator[pa.RecordBatch]:
+def _list(uri: str, folders: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = open_folder(uri)
-    while folders:
-        selector = fs.FileSelector(posixpath.join(root, folders.pop()))
-        entries = [e for e in system.get_file_info(selector) if e.type != fs.FileType.NotFound]
-        paths = [entry.path[len(root) :].lstrip("/") for entry in entries]
-        is_folder = [entry.type == fs.FileType.Directory for entry in entries]
-        if descend:
-            folders.extend(path for path, deeper in zip(paths, is_folder, strict=True) if deeper)
+    listed = (
+        entry
+        for batch in folders
+        for folder in batch["file_path"].to_pylist()
+        for entry in system.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
+        if entry.type != fs.FileType.NotFound
+    )
+    while entries := list(islice(listed, ENTRIES_PER_BATCH)):
         yield pa.record_batch(
             {
-                "file_path": pa.array(paths, pa.string()),
+                "file_path": [entry.path[len(root) :].lstrip("/") for entry in entries],
                 "n_bytes": pa.array([entry.size for entry in entries], pa.int64()),
                 "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us")),
-                "is_folder": pa.array(is_folder, pa.bool_()),
+                "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
             }
         )
 
 
-def _descend(uri: str, entries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in entries:
-        yield batch
-        subfolders = batch["file_path"].filter(batch["is_folder"]).to_pylist()
-        yield from (found.cast(batch.schema) for found in _list(uri, subfolders, descend=True))
-
-
 def _add_content(
     uri: str, files: Iterable[pa.RecordBatch], enough: re.Pattern[bytes] | None
 ) -> Iterator[pa.RecordBatch]:
