@@ -5,7 +5,7 @@ count, and nested terms match independently of each other. Set ``with_arrow`` fo
 lists, which ``arrow_text`` searches faster than Spark's own functions. The result is the same.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -47,12 +47,16 @@ def terms_present(text: ColumnOrName, terms: Iterable[str], with_arrow: bool = F
 
     @F.arrow_udf("array<string>")
     def list_keywords(texts: pa.Array) -> pa.Array:
-        found = find_keywords(lowered(texts), terms)
-        return pa.ListArray.from_arrays(found.offsets(len(texts)), found.terms.take(found.ids))
+        return _term_lists(lowered(texts), terms)
 
     return list_keywords(transferable(text))
 
 
+def _term_lists(texts: pa.Array, terms: Sequence[str]) -> pa.Array:
+    found = find_keywords(texts, terms)
+    return pa.ListArray.from_arrays(found.offsets(len(texts)), found.terms.take(found.ids))
+
+
 def _with_each_term(text: ColumnOrName, terms: list[str]) -> Column:
     """Pairs of ``text`` and ``term``. The text is computed once, and all pairs point to it."""
     texts = F.array_repeat(F.lower(or_empty(text)), len(terms))
@@ -87,26 +91,42 @@ def first_match(found: ColumnOrName, rules: Iterable[CategoryRule], default: str
     return F.coalesce(category, F.lit(default))
 
 
-def mentions(text: ColumnOrName, words: Sequence[str], phrases: Sequence[str] = ()) -> Column:
-    """Whether a long text has one of the words as a whole word, or one of the phrases anywhere."""
-    pattern = f"{_whole_words(words)}|{any_of(phrases)}" if phrases else _whole_words(words)
+class Probe(NamedTuple):
+    """One thing to read from a batch of texts, which it gets in lower case unless it is cased."""
+
+    data_type: str
+    read: Callable[[pa.Array], pa.Array]
+    is_cased: bool = False
 
-    @F.arrow_udf("boolean")
-    def has_mention(texts: pa.Array) -> pa.Array:
-        return pc.match_substring_regex(lowered(texts), pattern)
 
-    return has_mention(transferable(text))
+def mention(words: Sequence[str], phrases: Sequence[str] = ()) -> Probe:
+    """Whether a text has one of the words as a whole word, or one of the phrases anywhere."""
+    pattern = f"{_whole_words(words)}|{any_of(phrases)}" if phrases else _whole_words(words)
+    return Probe("boolean", lambda texts: pc.match_substring_regex(texts, pattern))
 
 
-def word_count(text: ColumnOrName, words: Sequence[str]) -> Column:
-    """How often a long text has any of the words as a whole word, in exactly their case."""
+def word_count(words: Sequence[str]) -> Probe:
+    """How often a text has any of the words as a whole word, in exactly their case."""
     pattern = _whole_words(words)
+    return Probe("int", lambda texts: pc.count_substring_regex(texts, pattern), is_cased=True)
+
+
+def term_list(terms: Iterable[str]) -> Probe:
+    """The result of ``terms_present``."""
+    distinct = sorted(set(terms))
+    return Probe("array<string>", lambda texts: _term_lists(texts, distinct))
+
+
+def probe(text: ColumnOrName, **probes: Probe) -> Column:
+    """A struct with the result of every probe. The text is transferred and lower-cased once."""
 
-    @F.arrow_udf("int")
-    def count_words(texts: pa.Array) -> pa.Array:
-        return pc.count_substring_regex(texts, pattern)
+    @F.arrow_udf(", ".join(f"{name} {one.data_type}" for name, one in probes.items()))
+    def probe_text(texts: pa.Array) -> pa.Array:
+        in_lower_case = lowered(texts)
+        results = [one.read(texts if one.is_cased else in_lower_case) for one in probes.values()]
+        return pa.StructArray.from_arrays(results, list(probes))
 
-    return count_words(transferable(text))
+    return probe_text(transferable(text))
 
 
 def _whole_words(words: Sequence[str]) -> str:

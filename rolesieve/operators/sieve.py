@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rolesieve.functions.expressions import ColumnOrName, as_column
 from rolesieve.operators.frames import unused_name
 
 # The filter is a table of 64-bit words, so its broadcast holds at most 16 MB of data.
@@ -19,12 +20,12 @@ class Sieved(NamedTuple):
     never: DataFrame
 
 
-def sieve(df: DataFrame, key: Column, keys: DataFrame) -> Sieved:
-    """Split ``df`` where it is read, by a Bloom filter of the only column of ``keys``.
+def flag_possible(df: DataFrame, key: ColumnOrName, keys: DataFrame, name: str) -> DataFrame:
+    """Add whether each row's key passes a Bloom filter of the only column of ``keys``.
 
-    ``key`` must have that column's type, and ``keys`` must be cheap to read twice. Up to four
-    million keys, one other row in a hundred passes too. Beyond that the filter stays as large and
-    lets more rows pass, but it never holds back a row that has a partner.
+    Keys are whole numbers, and ``keys`` must be cheap to read twice. Up to four million keys, one
+    other row in a hundred passes too. Beyond that the filter stays as large and lets more rows
+    pass, but it never holds back a row that has a partner.
     """
     n_words = min(keys.count() // KEYS_PER_WORD + 1, MAX_WORDS)
     word, bits = unused_name(df, "word"), unused_name(df, "bits")
@@ -35,11 +36,18 @@ def sieve(df: DataFrame, key: Column, keys: DataFrame) -> Sieved:
     place, mask = _place_and_mask(key, n_words)
     tested = df.join(F.broadcast(words), place == F.col(word), "left")
     passes = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(mask) == mask
-    return Sieved(*(tested.where(side).drop(word, bits) for side in (passes, ~passes)))
+    return tested.withColumn(name, passes).drop(word, bits)
 
 
-def _place_and_mask(key: Column, n_words: int) -> tuple[Column, Column]:
-    draw, one = F.xxhash64(key), F.lit(1).cast("long")
+def sieve(df: DataFrame, key: ColumnOrName, keys: DataFrame) -> Sieved:
+    """Split ``df`` where it is read, by ``flag_possible``."""
+    passes = unused_name(df, "passes")
+    tested = flag_possible(df, key, keys, passes)
+    return Sieved(*(tested.where(side).drop(passes) for side in (F.col(passes), ~F.col(passes))))
+
+
+def _place_and_mask(key: ColumnOrName, n_words: int) -> tuple[Column, Column]:
+    draw, one = F.xxhash64(as_column(key).cast("long")), F.lit(1).cast("long")
     first, second, third = (
         F.call_function("shiftleft", one, F.shiftright(draw, shift).bitwiseAND(63).cast("int"))
         for shift in (0, 6, 12)

@@ -6,21 +6,28 @@ from pyspark.sql import functions as F
 from rolesieve.functions.csv_text import BYTE_ORDER_MARK, render_csv_line
 from rolesieve.functions.text import or_empty
 from rolesieve.operators.ordering import number_shuffled
+from rolesieve.operators.sieve import sieve
 
 BATCH_SIZE = 40
 
 
-def assign_batches(pool: DataFrame, size: int = BATCH_SIZE, seed: int = 42) -> DataFrame:
+def assign_batches(
+    pool: DataFrame, size: int = BATCH_SIZE, seed: int = 42, archive: DataFrame | None = None
+) -> DataFrame:
     """Give every posting its batch and its row in it; all batches but the last are full.
 
     Postings are dealt in a seeded shuffle, so that no labeller gets one employer's run of similar
-    postings. The same postings always give the same batches. The pool is read twice.
+    postings. The same postings always give the same batches. Only the ids are numbered. The texts
+    are joined afterwards, from the ``archive`` if the pool is just a stored table of ids.
     """
     if size < 1:
         raise ValueError(f"The batch size must be at least 1, not {size}")
-    texts = pool.select("job_id", "title", "description")
+    ids = pool.select("job_id")
+    source = pool if archive is None else sieve(archive, "job_id", ids).maybe
+    texts = source.select("job_id", "title", "description")
+    numbered = number_shuffled(ids, "job_id", seed, "position").join(texts, "job_id")
     before = F.col("position") - 1
-    return number_shuffled(texts, "job_id", seed, "position").select(
+    return numbered.select(
         "job_id",
         (F.floor(before / size) + 1).alias("batch_no"),
         (before % size + 1).cast("int").alias("row_no"),

@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rolesieve.functions.keywords import (
+    Probe,
     among,
     contains_any,
     first_match,
-    mentions,
-    terms_present,
+    mention,
+    probe,
+    term_list,
     word_count,
 )
 from rolesieve.functions.text import join_fields
-from rolesieve.operators.frames import select_existing
+from rolesieve.operators.frames import keep_where, select_existing
 from rolesieve.operators.joins import with_tag_flag
+from rolesieve.operators.sieve import flag_possible
 from rolesieve.sources.lexicons import Lexicons
 
 # Industry codes of biotechnology and medicine making, and the keywords of the life sciences.
@@ -60,7 +63,13 @@ AI_WORDS = ("llm", "nlp")
 # Regulatory filings; counted as whole words and in upper case only.
 FILING_WORDS = ("IND", "NDA")
 
-MENTION_COLUMNS = ("ai_ml_mention", "python_mention", "sas_mention", "ind_nda_hits")
+MENTIONS = {
+    "ai_ml_mention": mention(AI_WORDS, AI_PHRASES),
+    "python_mention": mention(["python"]),
+    "sas_mention": mention(["sas"]),
+    "ind_nda_hits": word_count(FILING_WORDS),
+}
+MENTION_COLUMNS = tuple(MENTIONS)
 
 
 class Taxonomy(NamedTuple):
@@ -120,6 +129,12 @@ class DomainFilter:
         """The postings of the domain, with both flags."""
         return self.flag(postings, job_industries).where(in_domain())
 
+    def shortlist(self, postings: DataFrame, job_industries: DataFrame) -> DataFrame:
+        """All postings of the domain and a few others, found without shuffling any of them."""
+        tagged = job_industries.where(F.col("industry_id").isin(*self.industries)).select("job_id")
+        flagged = flag_possible(self.flag_keyword(postings), "job_id", tagged, "by_industry")
+        return keep_where(flagged, in_domain()).drop("by_industry", "by_keyword")
+
 
 LIFE_SCIENCE = DomainFilter()
 
@@ -136,15 +151,7 @@ def in_domain() -> Column:
 
 def with_tool_mentions(postings: DataFrame) -> DataFrame:
     """Add the ``MENTION_COLUMNS``."""
-    text = posting_text()
-    return postings.withColumns(
-        {
-            "ai_ml_mention": mentions(text, AI_WORDS, AI_PHRASES),
-            "python_mention": mentions(text, ["python"]),
-            "sas_mention": mentions(text, ["sas"]),
-            "ind_nda_hits": word_count(text, FILING_WORDS),
-        }
-    )
+    return _with_probes(postings, **MENTIONS)
 
 
 def classify_postings(
@@ -155,17 +162,17 @@ def classify_postings(
 ) -> DataFrame:
     """Add the domain flags, both categories and the tool mentions to every posting.
 
-    One pass over the text finds the domain keywords and the terms of both taxonomies.
+    One pass over the text finds the domain keywords, the terms of both taxonomies and the mentions.
     """
     taxonomies = (SCIENCE, WORK_ROLE)
-    sought = [*domain.keywords, *lexicons.terms(*(taxonomy.lexicon for taxonomy in taxonomies))]
+    of_rules = (rule.term for taxonomy in taxonomies for rule in lexicons.rules(taxonomy.lexicon))
+    sought = [*domain.keywords, *of_rules]
     columns = {
         column: first_match("_found", lexicons.rules(lexicon), fallback)
         for lexicon, column, fallback in taxonomies
     }
     columns["by_keyword"] = F.size(among("_found", domain.keywords)) > 0
-    found = terms_present(posting_text(), sought, with_arrow=True)
-    searched = with_tool_mentions(postings).withColumn("_found", found)
+    searched = _with_probes(postings, **MENTIONS, _found=term_list(sought))
     return domain.flag_industry(searched.withColumns(columns).drop("_found"), job_industries)
 
 
@@ -175,6 +182,16 @@ def classified_pool(
     lexicons: Lexicons,
     domain: DomainFilter = LIFE_SCIENCE,
 ) -> DataFrame:
-    """The postings of the domain, with the ``CLASSIFIED_COLUMNS`` that the archive has."""
-    classified = classify_postings(postings, job_industries, lexicons, domain)
+    """The postings of the domain, with the ``CLASSIFIED_COLUMNS`` that the archive has.
+
+    The rest of the archive is neither classified nor shuffled.
+    """
+    shortlist = domain.shortlist(postings, job_industries)
+    classified = classify_postings(shortlist, job_industries, lexicons, domain)
     return select_existing(classified.where(in_domain()), CLASSIFIED_COLUMNS)
+
+
+def _with_probes(postings: DataFrame, **probes: Probe) -> DataFrame:
+    results = {name: F.col("_probed")[name] for name in probes}
+    probed = postings.withColumn("_probed", probe(posting_text(), **probes))
+    return probed.withColumns(results).drop("_probed")

@@ -103,10 +103,13 @@ def test_first_match_goes_by_priority_and_then_by_category(spark):
 
 def test_whole_words_end_only_at_ascii_word_characters(spark):
     texts = ["IND/NDA", "IND NDA IND", "AGENDA Ind.", "IND_ 2IND", "éINDé"]
-    counts = evaluate(spark, lambda c: keywords.word_count(c, ["IND", "NDA"]), texts)
-    assert counts == [2, 3, 0, 0, 1]
-    found = evaluate(spark, lambda c: keywords.mentions(c, ["nda"], phrases=["2in"]), texts)
-    assert found == [True, True, False, True, False]
+    probes = {
+        "n": keywords.word_count(["IND", "NDA"]),
+        "found": keywords.mention(["nda"], phrases=["2in"]),
+    }
+    results = evaluate(spark, lambda c: keywords.probe(c, **probes), texts)
+    assert [result.n for result in results] == [2, 3, 0, 0, 1]
+    assert [result.found for result in results] == [True, True, False, True, False]
 
 
 def test_numbers_must_fill_their_whole_field(spark):
