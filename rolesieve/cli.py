@@ -19,7 +19,7 @@ from rolesieve.operators.frames import spread
 from rolesieve.plans.batching import BATCH_SIZE
 from rolesieve.plans.deliveries import csv_files_in
 from rolesieve.plans.domain import classified_pool
-from rolesieve.plans.master import industry_lists
+from rolesieve.plans.master import named_industries
 from rolesieve.plans.scoring import MIN_SCORE, PoolRules, score_master
 from rolesieve.plans.training_rows import training_rows
 from rolesieve.queries.catalog import named_queries
@@ -28,12 +28,10 @@ from rolesieve.sources.folders import Folder
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import find_delivery, find_raw_tables, read_lexicons, read_table
 from rolesieve.streaming.candidates import CandidateStream
-from rolesieve.streaming.io import drop_folder_stream, table_stream
+from rolesieve.streaming.io import table_stream
 from rolesieve.streaming.labels import start_label_upserts
 from rolesieve.streaming.monitor import start_monitor
-from rolesieve.streaming.predictions import start_answering
-
-Names = Sequence[str]
+from rolesieve.streaming.predictions import handled_requests, start_answering
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -51,9 +49,9 @@ def inspect_files(spark: SparkSession, delivery: str, output: str) -> None:
 
 
 @command
-def build_master(spark: SparkSession, raw: str, output: str) -> None:
-    """Join the eight raw tables into the master table."""
-    curation.write_master(find_raw_tables(spark, raw), Output(spark, output))
+def build_master(spark: SparkSession, raw: str, output: str, file_format: str = "parquet") -> None:
+    """Join the eight raw tables into the master table, as parquet or csv."""
+    curation.write_master(find_raw_tables(spark, raw), Output(spark, output), file_format)
 
 
 @command
@@ -63,10 +61,12 @@ def export_postings(spark: SparkSession, postings: str, output: str) -> None:
 
 
 @command
-def refresh_master(spark: SparkSession, delivery: str, store: str, compact: bool = False) -> None:
-    """Apply a folder with any of the raw tables to a stored master table, once."""
+def refresh_master(
+    spark: SparkSession, delivery: str, store: str, corrects: bool = False, compact: bool = False
+) -> None:
+    """Apply a folder of raw tables to a stored master, once. With --corrects, rows replace."""
     master = MasterStore(Output(spark, store))
-    master.apply(delivery.rstrip("/"), find_delivery(spark, delivery))
+    master.apply(delivery.rstrip("/"), find_delivery(spark, delivery), corrects)
     if compact:
         master.compact()
 
@@ -79,12 +79,13 @@ def build_pools(
     output: str,
     biotech_min: int = MIN_SCORE,
     computational_min: int = MIN_SCORE,
+    file_format: str = "parquet",
 ) -> None:
-    """Score a master table and cut the three candidate pools."""
+    """Score a master table and cut the three candidate pools, as parquet or csv."""
     lists = read_lexicons(spark, lexicons)
     rules = PoolRules(lists, biotech_min=biotech_min, computational_min=computational_min)
     scored = score_master(_input(spark, master, "master"), rules)
-    curation.write_pools(scored, rules, Output(spark, output))
+    curation.write_pools(scored, rules, Output(spark, output), file_format)
 
 
 @command
@@ -116,9 +117,9 @@ def run_curation(
 
 
 @command
-def merge_labels(spark: SparkSession, returned: str, output: str, extra_fields: Names = ()) -> None:
+def merge_labels(spark: SparkSession, returned: str, output: str) -> None:
     """Merge a folder of labelled batches, keeping each posting's last version."""
-    labels.merge_batches(Folder(spark, returned), Output(spark, output), extra_fields)
+    labels.merge_batches(Folder(spark, returned), Output(spark, output))
 
 
 @command
@@ -162,17 +163,12 @@ def run_labelling(
     lexicons: str,
     output: str,
     raw: str = "",
-    extra_fields: Names = (),
     start_over: bool = False,
 ) -> None:
     """Go from returned batches to the summary, resuming a stopped run. --raw adds industries."""
-    tables = find_raw_tables(spark, raw) if raw else None
-    industries = industry_lists(tables.job_industries, tables.industries) if tables else None
+    links = named_industries(find_raw_tables(spark, raw)) if raw else None
     table, lists = read_table(spark, reviewed), read_lexicons(spark, lexicons)
-    figures = labels.run_labelling(
-        spark, returned, table, output, lists, industries, not start_over, extra_fields
-    )
-    figures.show()
+    labels.run_labelling(spark, returned, table, output, lists, links, not start_over).show()
 
 
 @command
@@ -250,8 +246,11 @@ def stream_predictions(
     """Answer and monitor the requests that arrive in a folder."""
     cascade = _cascade(spark, models, level_model)
     requests = table_stream(spark, inbox, "predict_requests", file_format)
-    monitor = start_monitor(requests, f"{output}/monitor", keep_running)
-    _wait_for([*start_answering(requests, cascade, output, keep_running), monitor])
+    answering = start_answering(requests, cascade, output, keep_running)
+    if not keep_running:
+        answering.awaitTermination()
+    monitor = start_monitor(handled_requests(spark, output), f"{output}/monitor", keep_running)
+    _wait_for([answering, monitor])
 
 
 @command
@@ -274,7 +273,7 @@ def stream_labels(
     spark: SparkSession, returned: str, store: str, keep_running: bool = False
 ) -> None:
     """Keep a stored label table and its distribution current as batch files arrive."""
-    _wait_for([start_label_upserts(drop_folder_stream(spark, returned), store, keep_running)])
+    _wait_for([start_label_upserts(Folder(spark, returned), store, keep_running)])
 
 
 @command
@@ -293,7 +292,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> No
 def _input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The table at a path; if that is a job's output, its table ``name`` as last published."""
     version = Output(spark, path).latest()
-    table = read_table(spark, version.path_of(name) if version else path)
+    table = version.read(name) if version else read_table(spark, path)
     return spread(table, "job_id") if "job_id" in table.columns else table
 
 
@@ -326,8 +325,6 @@ def build_parser() -> argparse.ArgumentParser:
                 subparser.add_argument(parameter.name)
             elif parameter.annotation is bool:
                 subparser.add_argument(option, action="store_true")
-            elif parameter.annotation is Names:
-                subparser.add_argument(option, nargs="+", default=parameter.default)
             else:
                 subparser.add_argument(option, type=parameter.annotation, default=parameter.default)
     listing = subparsers.choices["query"]

@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rolesieve.jobs.runs import restartable_run
-from rolesieve.operators.counts import zero_filled
+from rolesieve.operators.counts import top_values, zero_filled
 from rolesieve.operators.frames import union_by_name
 from rolesieve.plans.batching import BATCH_SIZE, assign_batches, batch_files
 from rolesieve.plans.deliveries import inventory
 from rolesieve.plans.domain import classified_pool
 from rolesieve.plans.master import posting_master
-from rolesieve.plans.pool_reports import funnel_counts
-from rolesieve.plans.scoring import POOLS, PoolRules, pool_members, score_master
+from rolesieve.plans.pool_reports import CORE_TOP_VALUES, funnel_counts
+from rolesieve.plans.scoring import (
+    POOLS,
+    PoolRules,
+    candidates_with_texts,
+    pool_members,
+    score_master,
+)
 from rolesieve.sources.csv_tables import conform
 from rolesieve.sources.folders import Folder
 from rolesieve.sources.outputs import Output, Version
@@ -29,27 +35,46 @@ def write_inventory(delivery: Folder, output: Output) -> Version:
     return version
 
 
-def write_master(raw: RawTables, output: Output) -> Version:
-    """Publish the table ``master``, and report its size and columns."""
+def write_master(raw: RawTables, output: Output, file_format: str = "parquet") -> Version:
+    """Publish the table ``master`` as Parquet or CSV, and report its size and columns."""
+    size = Observation()
     with output.publish() as version:
-        master = version.write_parquet("master", posting_master(raw))
-        version.report.update(n_rows=master.count(), columns=master.columns)
+        counted = posting_master(raw).observe(size, F.count("*").alias("n_rows"))
+        master = version.write("master", counted, file_format)
+        version.report.update(size.get, columns=master.columns)
     return version
 
 
-def write_pools(scored: DataFrame, rules: PoolRules, output: Output) -> Version:
-    """Publish the table ``pools``, with a subfolder per pool, and report the funnel."""
+def write_pools(
+    scored: DataFrame,
+    rules: PoolRules,
+    output: Output,
+    file_format: str = "parquet",
+    postings: DataFrame | None = None,
+) -> Version:
+    """Publish ``pools``, with a subfolder per pool, and ``core_top_values``; report the funnel.
+
+    If the rows are scored straight from the raw tables, pass their ``postings``. Texts are then
+    fetched for the candidates alone, and stay out of the joins behind the scores.
+    """
     funnel = Observation()
     with output.publish() as version:
-        members = pool_members(scored.observe(funnel, *funnel_counts(rules, weight=F.lit(1))))
-        version.write_parquet("pools", members, partition_by=["pool"])
+        fetched_later = [] if postings is None else postings.drop("job_id").columns
+        rows = scored.drop(*fetched_later).observe(funnel, *funnel_counts(rules, weight=F.lit(1)))
+        if postings is not None:
+            rows = candidates_with_texts(rows, postings)
+        version.write("pools", pool_members(rows), file_format, partition_by=["pool"])
         version.report.update(funnel.get)
+        core = read_pool(version, "core")
+        if limits := {name: n for name, n in CORE_TOP_VALUES.items() if name in core.columns}:
+            lists = top_values(core, limits).coalesce(1).sortWithinPartitions("field", "place")
+            version.write_csv("core_top_values", lists)
     return version
 
 
 def read_pool(version: Version, pool: str) -> DataFrame:
     """One of the published pools; the files of the others are not touched."""
-    return version.parquet("pools").where(F.col("pool") == pool).drop("pool")
+    return version.read("pools").where(F.col("pool") == pool).drop("pool")
 
 
 def write_classified_pool(pool: DataFrame, output: Output) -> Version:
@@ -59,9 +84,14 @@ def write_classified_pool(pool: DataFrame, output: Output) -> Version:
     return version
 
 
-def write_batches(pool: DataFrame, output: Output, size: int = BATCH_SIZE) -> Version:
-    """Publish the folder ``batches``, with one CSV file per batch of a stored pool."""
-    assigned = assign_batches(pool, size)
+def write_batches(
+    pool: DataFrame, output: Output, size: int = BATCH_SIZE, archive: DataFrame | None = None
+) -> Version:
+    """Publish the folder ``batches``, with one CSV file per batch of a stored pool.
+
+    With the ``archive`` of postings, the pool needs to hold only their ids.
+    """
+    assigned = assign_batches(pool, size, archive=archive)
     with output.publish() as version:
         folder = Folder(output.spark, version.path_of("batches"))
         version.report["n_batches"] = folder.write(batch_files(assigned))

@@ -11,7 +11,7 @@ from rolesieve.functions.text import or_empty
 from rolesieve.operators.frames import collect_at_most, union_by_name
 from rolesieve.operators.ordering import keep_last
 from rolesieve.plans.deliveries import csv_files_in
-from rolesieve.plans.returned_labels import AUDIT_COLUMNS, VERSION_ORDER, ReturnedBatches
+from rolesieve.plans.returned_labels import AUDIT_COLUMNS, VERSION_ORDER, ReturnedBatches, widened
 from rolesieve.sources.folders import Folder, file_name
 from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.outputs import Output, Version
@@ -34,16 +34,26 @@ class LabelStore:
         self._tables = IncrementalTables(output, "labels", "job_id")
 
     def labels(self) -> DataFrame:
-        """Per ``job_id``: its last record, its number of records, and when it was seen."""
-        return self._tables.current_rows()
+        """Per ``job_id``: its last record, its number of records, and when it was seen.
+
+        There is a column for every name in any file's header.
+        """
+        return widened(self._tables.current_rows(), self._columns())
 
     def files(self) -> DataFrame:
         """Every file taken in, with its size or the reason why it could not be read."""
         return self._tables.read("files").select(*AUDIT_COLUMNS)
 
     def distribution(self) -> DataFrame:
-        """Per label: how many of its records are current, and how many have been superseded."""
-        return self._tables.read("distribution")
+        """Per label: how many of its records are current, and how many have been superseded.
+
+        As long as no file has a ``job_id`` column, no record supersedes another.
+        """
+        counts = self._tables.read("distribution")
+        if "job_id" in self._columns():
+            return counts
+        n_records, none = F.col("n_current") + F.col("n_superseded"), F.lit(0).cast("bigint")
+        return counts.withColumns({"n_current": n_records, "n_superseded": none})
 
     def load_folder(self, folder: Folder) -> Version:
         """Take in the new CSV files of a drop folder; those loaded before are not opened."""
@@ -71,7 +81,8 @@ class LabelStore:
             keep_files = partial(version.write_parquet, "files")
             batches = ReturnedBatches(read(files) if read else files, store=keep_files)
             self._upsert(version, batches.records("modified_at"), is_first=before is None)
-            version.report.update(batches.totals)
+            columns = sorted({*self._columns(), *batches.columns})
+            version.report.update(batches.totals, columns=columns)
         if n_unreadable := batches.totals["n_unreadable"]:
             log.warning("%d files of %s could not be read", n_unreadable, version.path)
         if self._tables.n_increments() > LOADS_BETWEEN_COMPACTIONS:
@@ -82,6 +93,11 @@ class LabelStore:
         """Fold all loads so far into one version, which is cheaper to read."""
         with self._output.publish() as version:
             self._tables.compact(version, "files", "distribution")
+            version.report["columns"] = self._columns()
+
+    def _columns(self) -> list[str]:
+        latest = self._output.latest()
+        return latest.report["columns"] if latest else []
 
     def _upsert(self, version: Version, records: DataFrame, is_first: bool) -> None:
         day = F.col("modified_at").cast("date")
@@ -93,7 +109,8 @@ class LabelStore:
             touched = self._tables.current_rows(records.select("job_id").distinct())
             former = self._tables.retire(version, touched)
             rivals.append(former)
-            changes += [self.distribution(), _counted(former, n_current=-1, n_superseded=1)]
+            so_far = self._tables.read("distribution")
+            changes += [so_far, _counted(former, n_current=-1, n_superseded=1)]
         winners = keep_last(
             union_by_name(rivals),
             "job_id",

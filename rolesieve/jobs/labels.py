@@ -1,7 +1,7 @@
 """From returned label batches to the study's tables and summary."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,17 @@ from rolesieve.operators.crosstabs import widen
 from rolesieve.operators.frames import select_existing, side_by_side, union_by_name
 from rolesieve.plans import corrections, label_reports
 from rolesieve.plans.deliveries import csv_files_in
-from rolesieve.plans.label_reports import CHARTS, DISTRIBUTIONS, SUMMARY_REPORTS
-from rolesieve.plans.returned_labels import ID_FIELDS, ReturnedBatches, first_look, review_progress
+from rolesieve.plans.label_reports import CHARTS, DISTRIBUTIONS, INDUSTRIES, SUMMARY_REPORTS
+from rolesieve.plans.returned_labels import (
+    ID_FIELDS,
+    ReturnedBatches,
+    field_by_field,
+    first_look,
+    review_progress,
+    typed,
+)
 from rolesieve.rubric import CORE
+from rolesieve.session import map_concurrently
 from rolesieve.sources.folders import Folder
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.outputs import Output, Version
@@ -28,37 +36,42 @@ SUMMARY_FILE = "summary.txt"
 log = logging.getLogger(__name__)
 
 
-def read_returned(folder: Folder, extra_fields: Sequence[str] = ()) -> ReturnedBatches:
+def read_returned(folder: Folder) -> ReturnedBatches:
     """Parse the CSV files that lie directly in a folder, and warn of those that cannot be read."""
-    files = folder.read(csv_files_in(folder.files(recursive=False)))
-    batches = ReturnedBatches(files, extra_fields)
+    batches = ReturnedBatches(folder.read(csv_files_in(folder.files(recursive=False))))
     if n_unreadable := batches.totals["n_unreadable"]:
         log.warning("Skipping %d unreadable files in %s; see the audit", n_unreadable, folder.path)
-    if n_wider := batches.n_with_other_columns:
-        log.warning("%d files have other columns; name them as extra fields to keep them", n_wider)
     return batches
 
 
-def merge_batches(folder: Folder, output: Output, extra_fields: Sequence[str] = ()) -> Version:
-    """Publish the ``merged`` labels, with the ``files``, ``duplicates`` and ``counts`` audits."""
-    batches = read_returned(folder, extra_fields)
-    if not batches.totals["n_files"]:
+def merge_batches(folder: Folder, output: Output, allow_no_files: bool = False) -> Version:
+    """Publish the ``merged`` labels, with the ``files``, ``duplicates`` and ``counts`` audits.
+
+    The merged table has every column of every readable file, each field as it came back.
+    """
+    batches = read_returned(folder)
+    if not batches.totals["n_files"] and not allow_no_files:
         raise FileNotFoundError(f"No CSV file in {folder.path}")
     for name in batches.absent_ids:
         log.warning("No readable file in %s has the column %s", folder.path, name)
-    merged = materialize(batches.merged())
+    merged = materialize(batches.merged_in_full())
     tables = {
         "merged": merged,
         "files": batches.audit(),
         "duplicates": duplicate_audit(batches.records(), ID_FIELDS),
-        "counts": first_look(merged).orderBy("field", "place"),
+        "counts": first_look(typed(merged)).orderBy("field", "place"),
     }
     with output.publish() as version:
         version.write_csv_tables(tables, byte_order_mark=True)
-        version.report.update(batches.totals, n_merged=merged.count())
+        version.report.update(batches.totals, n_merged=merged.count(), columns=batches.columns)
     return version
 
 
+def read_merged_fields(merge: Version) -> DataFrame:
+    """A published merge as one row per record and column of its files."""
+    return field_by_field(merge.csv("merged"), merge.report["columns"])
+
+
 def write_review_records(files: DataFrame, output: Output) -> Version:
     """Publish the ``records`` of spot-check files in one schema, and the ``refused`` files."""
     parsed = materialize(corrections.parse_review_files(files))
@@ -79,17 +92,32 @@ def write_cleaned_labels(reviewed: DataFrame, lexicons: Lexicons, output: Output
     return version
 
 
-def write_reports(cleaned: DataFrame, output: Output) -> Version:
-    """Publish every distribution and crosstab that the columns allow, and the ``core_postings``."""
-    whole = label_reports.normalize(cleaned)
+def write_reports(
+    cleaned: DataFrame, output: Output, industry_links: DataFrame | None = None
+) -> Version:
+    """Publish every distribution and crosstab that the columns allow, and the ``core_postings``.
+
+    The labels are read once: Core rows are kept whole, and of the others only what is counted.
+    With ``industry_links``, the Core postings get their industries unless they have them.
+    """
+    whole, is_core = label_reports.normalize(cleaned), label_reports.has_label(CORE)
     counted = dict.fromkeys(report.column for report in DISTRIBUTIONS.values())
-    rows = materialize(select_existing(whole, counted))
-    long_form = materialize(label_reports.label_crosstabs(rows))
-    tables = _distribution_tables(rows, DISTRIBUTIONS)
-    for name, crosstab in label_reports.available_crosstabs(rows).items():
-        tables[name] = widen(long_form, name, row_header=crosstab.row)
-    tables["core_postings"] = whole.where(label_reports.has_label(CORE))
+    with_core = whole.withColumn("_core", F.when(is_core, F.struct("*")))
+    stored = materialize(select_existing(with_core, [*counted, "_core"]))
+    core = stored.where(is_core).select("_core.*")
+    if industry_links is not None and INDUSTRIES not in core.columns:
+        core = materialize(label_reports.with_industries(core, industry_links))
+    rows = union_by_name(select_existing(part, counted) for part in (core, stored.where(~is_core)))
+
+    def wide_crosstabs() -> dict[str, DataFrame]:
+        long_form = materialize(label_reports.label_crosstabs(rows))
+        available = label_reports.available_crosstabs(rows)
+        return {name: widen(long_form, name, of.row) for name, of in available.items()}
+
+    steps = [partial(_distribution_tables, rows, DISTRIBUTIONS), wide_crosstabs]
+    distributions, crosstabs = map_concurrently(output.spark, lambda step: step(), steps)
     with output.publish() as version:
+        tables = distributions | crosstabs | {"core_postings": core}
         version.write_csv_tables(tables, byte_order_mark=True)
     return version
 
@@ -154,23 +182,22 @@ def run_labelling(
     reviewed: DataFrame,
     output_folder: str,
     lexicons: Lexicons,
-    industry_lists: DataFrame | None = None,
+    industry_links: DataFrame | None = None,
     resume: bool = True,
-    extra_fields: Sequence[str] = (),
 ) -> DataFrame:
     """Merge, correct, report and summarise, and return the run's headline figures as one row.
 
     The review between merging and correcting happens elsewhere; ``reviewed`` is its result. The
-    Core industries are reported if ``industry_lists`` is given. A stopped run resumes after its
+    Core industries are reported if ``industry_links`` are given. A stopped run resumes after its
     last finished stage.
     """
-    merge = partial(merge_batches, Folder(spark, batch_folder), extra_fields=extra_fields)
+    merge = partial(merge_batches, Folder(spark, batch_folder))
     with restartable_run(spark, output_folder, resume) as run:
         merged = run.stage("merged", merge)
         cleaned = run.stage("cleaned", partial(write_cleaned_labels, reviewed, lexicons))
-        rows = label_reports.with_industries(cleaned.csv("cleaned"), industry_lists)
-        reports = run.stage("reports", partial(write_reports, rows))
+        report = partial(write_reports, cleaned.csv("cleaned"), industry_links=industry_links)
+        reports = run.stage("reports", report)
         run.stage("summary", partial(write_summary, reports))
-    progress = review_progress(merged.csv("merged"), cleaned.csv("cleaned"))
+    progress = review_progress(typed(merged.csv("merged")), cleaned.csv("cleaned"))
     figures = label_reports.headline_figures(read_distributions(reports, ["label"]))
     return side_by_side(progress, figures)

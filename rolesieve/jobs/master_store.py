@@ -1,6 +1,6 @@
-"""The master table as a stored table that takes in new postings and late context."""
+"""The master table as a stored table that takes in new postings, late context and corrections."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +21,24 @@ Delivery = Mapping[str, DataFrame]
 CODE_LISTS = {"job_skills": "skills", "job_industries": "industries"}
 CONTEXT_TABLES = (*CODE_LISTS, *CODE_LISTS.values(), *COMPANY_TABLES)
 
+DELIVERIES_BETWEEN_COMPACTIONS = 64
+
 
 class MasterStore:
     """The master table of all deliveries so far, and the context tables needed to extend it.
 
     A delivery brings rows of any of the raw tables. Postings and codes replace those with the same
-    id; all other rows are added. Only the postings that a delivery touches are joined and written
-    again, and it is published as one version, so it counts either in full or not at all.
+    id. Other rows are added, unless the delivery is a correction. Only the postings that it touches
+    are joined and written again, and it is published as one version, so it counts either in full
+    or not at all.
     """
 
     def __init__(self, output: Output):
         self._output = output
         self._tables = IncrementalTables(output, "master", "job_id")
+        self._context = {
+            name: IncrementalTables(output, name, JOIN_KEYS[name][0]) for name in CONTEXT_TABLES
+        }
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries applied so far, oldest first."""
@@ -45,16 +51,21 @@ class MasterStore:
         change = F.when(F.col("delivery") == self.deliveries()[-1], F.col("change"))
         return rows.withColumn("change", change.otherwise("unchanged")).drop("delivery")
 
-    def apply(self, name: str, delivery: Delivery) -> Version:
-        """Take in a delivery, unless one of that name has been, and return the current version."""
+    def apply(self, name: str, delivery: Delivery, corrects: bool = False) -> Version:
+        """Take in a delivery, unless one of that name has been, and return the current version.
+
+        If it ``corrects``, the rows that a table brings for a posting or an employer replace all
+        that are stored for them in that table.
+        """
         if unknown := sorted(set(delivery) - set(JOIN_KEYS)):
             raise ValueError(f"Not a raw table: {', '.join(unknown)}")
         applied = self.deliveries()
         if name in applied:
             return self._output.current()
         delivery = self._with_empty_tables(delivery, ["postings"] if applied else JOIN_KEYS)
+        replacing = CONTEXT_TABLES if corrects else CODE_LISTS.values()
         with self._output.publish() as version:
-            context = self._store_context(version, delivery, is_first=not applied)
+            context = self._store_context(version, delivery, replacing if applied else ())
             if applied:
                 touched = self._tables.retire(version, self._touched_ids(delivery, context))
                 postings = materialize(self._postings_to_join(delivery["postings"], touched))
@@ -65,31 +76,33 @@ class MasterStore:
             rows = posting_master(raw).withColumn("delivery", F.lit(name))
             written = self._tables.add(version, rows)
             version.report.update(deliveries=[*applied, name], n_rows_written=written.count())
+        if self._tables.n_increments() > DELIVERIES_BETWEEN_COMPACTIONS:
+            self.compact()
         return version
 
     def compact(self) -> None:
         """Fold all deliveries so far into one version, which is cheaper to read."""
         with self._output.publish() as version:
-            self._tables.compact(version, *CONTEXT_TABLES)
+            stored = [self._tables, *self._context.values()]
+            map_concurrently(version.spark, lambda table: table.compact(version), stored)
             version.report["deliveries"] = self.deliveries()
 
     def _with_empty_tables(self, delivery: Delivery, needed: Iterable[str]) -> Delivery:
         spark, absent = self._output.spark, [name for name in needed if name not in delivery]
         return {**delivery, **{name: constant_table(spark, [], SCHEMAS[name]) for name in absent}}
 
-    def _store_context(self, version: Version, delivery: Delivery, is_first: bool) -> Delivery:
-        """Add the delivered context rows to the store, and return the context tables in full."""
+    def _store_context(
+        self, version: Version, delivery: Delivery, replacing: Container[str]
+    ) -> Delivery:
+        """Put the delivered context rows into the store, and return the context tables in full."""
 
         def store(name: str) -> None:
-            rows = delivery[name]
-            if is_first or name not in CODE_LISTS.values():
-                version.write_parquet(name, rows)
-            else:
-                other_codes = self._tables.read(name).join(rows, list(JOIN_KEYS[name]), "left_anti")
-                self._tables.rewrite(version, name, union_by_name([rows, other_codes]))
+            added = self._context[name].add(version, delivery[name])
+            if name in replacing:
+                self._context[name].retire(version, added.select(JOIN_KEYS[name][0]).distinct())
 
         map_concurrently(version.spark, store, set(CONTEXT_TABLES) & set(delivery))
-        return {name: self._tables.read(name, version) for name in CONTEXT_TABLES}
+        return {name: table.current_rows(draft=version) for name, table in self._context.items()}
 
     def _touched_ids(self, delivery: Delivery, context: Delivery) -> DataFrame:
         """The stored postings that are delivered again, or whose links, codes or employer are."""
@@ -117,3 +130,13 @@ class MasterStore:
         marked = delivered.join(touched_ids.withColumn("change", updated), "job_id", "left")
         both = union_by_name([marked, as_scraped.withColumn("change", updated)])
         return both.fillna({"change": "inserted"})
+
+
+def with_correction_flags(master: DataFrame, correction: Delivery) -> DataFrame:
+    """Add whether a correction brought each row's posting, and whether its employer's profile."""
+    brought = F.lit(True)
+    jobs = correction["postings"].select("job_id", brought.alias("rescraped")).distinct()
+    employers = correction["companies"].select("company_id", brought.alias("employer_corrected"))
+    agencies = hot_keys(master, "company_id")
+    flagged = salted_left_join(master, employers.distinct(), "company_id", agencies, "job_id")
+    return flagged.join(jobs, "job_id", "left").fillna(False, ["rescraped", "employer_corrected"])

@@ -1,5 +1,6 @@
 """The two-stage cascade: a relevance gate, and a level model for whatever passes it."""
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesieve.functions.expressions import string_array
+from rolesieve.functions.text import MODEL_TEXT_SEPARATOR, join_fields
 from rolesieve.models import softmax
 from rolesieve.models.classifier import BundleError, TextClassifier, best_class
 from rolesieve.models.features import COUNT_NAMES
+from rolesieve.plans.training_rows import same_fields
 from rolesieve.rubric import EXCLUDE
 from rolesieve.session import map_concurrently
 
@@ -43,6 +46,23 @@ class Cascade:
         paths = [gate_path, level_path]
         return cls(*map_concurrently(spark, lambda path: TextClassifier.load(spark, path), paths))
 
+    def fields_among(self, columns: Collection[str]) -> list[str]:
+        """The columns that hold the fields which both models were trained on."""
+        fields = same_fields(self.gate.text_columns, columns)
+        if (of_level := same_fields(self.level.text_columns, columns)) != fields:
+            raise BundleError(f"The gate reads {fields}, but the level model reads {of_level}")
+        return fields
+
+    def require_exactly(self, fields: Sequence[str]) -> None:
+        """Refuse to serve a model text that is made of other fields than the models learned."""
+        if (learned := self.fields_among(fields)) != list(fields):
+            raise BundleError(f"The models read {learned}, not {list(fields)}")
+
+    def answer_postings(self, postings: DataFrame) -> DataFrame:
+        """``answer`` for rows that have the trained fields as columns."""
+        text = join_fields(MODEL_TEXT_SEPARATOR, *self.fields_among(postings.columns))
+        return self.answer(postings.withColumn("model_text", text)).drop("model_text")
+
     def answer(self, rows: DataFrame) -> DataFrame:
         """Add the ``ANSWER_COLUMNS`` to a table or stream of ``model_text``, without a shuffle."""
         of_gate, of_level = (

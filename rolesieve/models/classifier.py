@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesieve.functions.expressions import ColumnOrName, string_array
+from rolesieve.functions.text import model_text
 from rolesieve.models import softmax
-from rolesieve.models.features import FeatureSpace
+from rolesieve.models.features import FeatureSpace, vector_entries
 from rolesieve.models.vocabulary import MAX_VOCABULARY, Vocabulary
 from rolesieve.operators.frames import constant_table
 from rolesieve.operators.ordering import top_per_group
+from rolesieve.plans.training_rows import same_fields
 from rolesieve.sources.storage import Location, read_parquet
 
 INTERCEPT = "(intercept)"
@@ -62,6 +64,18 @@ class TextClassifier:
         vector = self.space.vector("model_text")
         return with_prediction(rows, self.classes, softmax.probabilities(vector, [self.weights])[0])
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``predict`` on exactly the fields that the model was trained on, which the rows must have.
+
+        Also adds ``text_chars``, the length of that text, and ``n_known``, its vocabulary terms.
+        """
+        text = model_text(*same_fields(self.text_columns, rows.columns))
+        vectors = rows.withColumn("_text", text).withColumn("_vector", self.space.vector("_text"))
+        sizes = {"text_chars": F.length("_text"), "n_known": F.size(vector_entries("_vector"))}
+        probabilities = softmax.probabilities("_vector", [self.weights])[0]
+        predicted = with_prediction(vectors.withColumns(sizes), self.classes, probabilities)
+        return predicted.drop("_text", "_vector")
+
     def term_coefficients(self, spark: SparkSession) -> DataFrame:
         """``class_name``, ``term`` and ``coefficient`` for every class and vocabulary term."""
         by_class = F.map_from_arrays(string_array(self.classes), "coefficients")

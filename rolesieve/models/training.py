@@ -116,8 +116,12 @@ class TrainingSet:
 
     def examples(self, target: Target) -> DataFrame:
         """Every row's ``job_id``, title, ``fold``, ``truth``, ``class_index`` and ``features``."""
+        labels = self.docs.select("job_id", F.col(target.column).alias("_truth")).distinct()
+        folds = with_folds(labels, "_truth", self.n_folds(target), self.settings.seed)
+        same_row = [F.equal_null("job_id", "_id"), F.equal_null("truth", "_truth")]
         examples = self._examples(self.docs, target, self.space(target))
-        return with_folds(examples, "truth", self.n_folds(target), self.settings.seed)
+        joined = examples.join(folds.withColumnRenamed("job_id", "_id"), same_row, "left")
+        return joined.drop("_id", "_truth")
 
     def fit(self, target: Target) -> TextClassifier:
         """The classifier fitted on all rows."""

@@ -6,9 +6,10 @@ only exceptions are lists of keys, whose length is bounded or counted first.
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rolesieve.functions.expressions import ColumnOrName
 from rolesieve.functions.numbers import sum_if
 from rolesieve.operators.frames import union_by_name
 from rolesieve.session import shuffle_partitions
@@ -87,22 +88,46 @@ def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> Dat
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, hot: DataFrame, spread_by: str
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot: DataFrame,
+    spread_by: ColumnOrName,
+    hot_on_right: DataFrame | None = None,
+    spread_right_by: ColumnOrName | None = None,
 ) -> DataFrame:
     """``left.join(right, key, "left")``, with each of the ``hot_keys`` shared among many tasks.
 
     Left rows are dealt out by a hash of ``spread_by``, so a retried task gets the same rows. Only
-    the right rows of hot keys are copied. Null keys are dealt out as well and need no copies.
+    the right rows of hot keys are copied. Null keys are dealt out as well and need no copies. The
+    right side's own ``hot_keys``, if they are given, are split the other way round.
     """
-    n_salts = F.coalesce("_n_salts", F.lit(1))
     dealt = F.xxhash64(spread_by)
-    left_salt = F.when(F.isnull(key), dealt).otherwise(F.pmod(dealt, n_salts))
-    right_salts = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    left, right = (
-        side.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_n_salts")
-        for side, salt in ((left, left_salt), (right, right_salts))
-    )
-    return left.join(right, [key, "_salt"], "left").drop("_salt")
+    salt = F.when(F.isnull(key), dealt).otherwise(F.pmod(dealt, _n_salts()))
+    left = _with_n_salts(left, hot).withColumn("_salt", salt).drop("_n_salts")
+    right = _with_n_salts(right, hot).withColumn("_salt", _each_salt()).drop("_n_salts")
+    if hot_on_right is None:
+        return left.join(right, [key, "_salt"], "left").drop("_salt")
+
+    part = {"_part": F.pmod(F.xxhash64(spread_right_by), _n_salts()), "_matched": F.lit(True)}
+    right = _with_n_salts(right, hot_on_right).withColumns(part).drop("_n_salts")
+    left = _with_n_salts(left, hot_on_right).withColumn("_part", _each_salt())
+    joined = left.join(right, [key, "_salt", "_part"], "left")
+    # A copied left row has partners in some part, so it needs no row for the parts without one.
+    kept = joined.where(F.col("_matched") | F.isnull("_n_salts"))
+    return kept.drop("_salt", "_part", "_matched", "_n_salts")
+
+
+def _with_n_salts(side: DataFrame, hot: DataFrame) -> DataFrame:
+    return side.join(F.broadcast(hot), hot.columns[0], "left")
+
+
+def _n_salts() -> Column:
+    return F.coalesce("_n_salts", F.lit(1))
+
+
+def _each_salt() -> Column:
+    return F.explode(F.sequence(F.lit(0), _n_salts() - 1))
 
 
 def join_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

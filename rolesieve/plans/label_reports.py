@@ -23,12 +23,14 @@ from rolesieve.operators.counts import (
     zero_filled,
 )
 from rolesieve.operators.crosstabs import Crosstab, crosstabs
+from rolesieve.operators.joins import rollup_values
 from rolesieve.operators.ordering import number_rows, top_per_group
 from rolesieve.rubric import ADJACENT, CORE, INTENSITIES, LABELS_BY_SHORT_NAME, LEVELS
 from rolesieve.sources.scratch import materialize
 
 LABEL, INTENSITY, ROLE = "clean_label", "clean_intensity", "clean_role"
 CONFIDENCE, REVIEW_FLAG = "agent_loop_confidence", "agent_loop_needs_human_review"
+INDUSTRIES = "job_industry_names"
 
 
 class Distribution(NamedTuple):
@@ -56,9 +58,7 @@ DISTRIBUTIONS = {
         "company_name", ("company_name", "core_count", "percent_of_core"), CORE
     ),
     "core_title": Distribution("title_for_agent", ("title", "core_count"), CORE),
-    "core_industry": Distribution(
-        "job_industry_names", ("job_industry_names", "core_count", "percent_of_core"), CORE
-    ),
+    "core_industry": Distribution(INDUSTRIES, (INDUSTRIES, "core_count", "percent_of_core"), CORE),
 }
 
 # Row column, column column and, if it covers only some rows, their label.
@@ -73,11 +73,14 @@ SUMMARY_REPORTS = ("label", "core_role")
 SUMMARY_ROLES = 10
 
 
-def with_industries(cleaned: DataFrame, industry_lists: DataFrame | None) -> DataFrame:
-    """Add each posting's ``job_industry_names``, if they are given and the labels lack them."""
-    if industry_lists is None or "job_industry_names" in cleaned.columns:
-        return cleaned
-    return cleaned.join(industry_lists, "job_id", "left")
+def with_industries(labelled: DataFrame, industry_links: DataFrame) -> DataFrame:
+    """Add ``job_industry_names`` to a stored table, rolling up only the links of its postings.
+
+    ``industry_links`` has ``job_id`` and ``industry_name``.
+    """
+    links = industry_links.join(labelled, "job_id", "left_semi")
+    lists = rollup_values("job_id", {INDUSTRIES: (links, "industry_name")})
+    return labelled.join(lists, "job_id", "left")
 
 
 def normalize(cleaned: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from rolesieve.functions.text import search_text
 from rolesieve.operators.counts import column_profile, count_rows
 from rolesieve.operators.frames import ensure_columns, repeat_rows, union_by_name
 from rolesieve.operators.joins import (
+    ROWS_PER_SALT,
     hot_keys,
     join_audit,
     key_filter,
@@ -34,6 +35,7 @@ ADDED_COLUMNS = (*JOB_LISTS, *COMPANY_FIELDS.values(), *COMPANY_LISTS, "combined
 
 # Equal company profiles are joined as one. This column says for how many master rows a row stands.
 COPIES = "n_copies"
+PROFILE_HASH = "profile_hash"
 
 # The joins behind the master table: left table, right table and key.
 JOINS = (
@@ -52,31 +54,40 @@ def named_skills(raw: RawTables) -> DataFrame:
     return lookup(raw.job_skills, raw.skills, "skill_abr")
 
 
-def industry_lists(job_industries: DataFrame, industries: DataFrame) -> DataFrame:
-    """``job_industry_names`` per ``job_id``."""
-    named = lookup(job_industries, industries, "industry_id")
-    return rollup_values("job_id", {"job_industry_names": (named, "industry_name")})
+def named_industries(raw: RawTables) -> DataFrame:
+    """The links from postings to industries, with ``industry_name``."""
+    return lookup(raw.job_industries, raw.industries, "industry_id")
 
 
 def job_context(raw: RawTables) -> DataFrame:
     """The skill list and the industry list per ``job_id``."""
-    named_industries = lookup(raw.job_industries, raw.industries, "industry_id")
     return rollup_values(
         "job_id",
         {
             "job_skill_names": (named_skills(raw), "skill_name"),
-            "job_industry_names": (named_industries, "industry_name"),
+            "job_industry_names": (named_industries(raw), "industry_name"),
         },
     )
 
 
+def crowded_employers(raw: RawTables) -> DataFrame:
+    """The ``hot_keys`` of the distinct company profiles, found by shuffling only their hashes."""
+    profiles = ensure_columns(raw.companies, COMPANY_FIELDS, default=None)
+    hashed = profiles.select("company_id", F.xxhash64(*COMPANY_FIELDS)).distinct()
+    return hot_keys(hashed, "company_id", ROWS_PER_SALT)
+
+
 def company_context(raw: RawTables) -> DataFrame:
     """Every distinct profile with its ``COPIES`` and its employer's lists; also lists without one.
 
     Putting these together first means that the postings are joined on ``company_id`` only once.
     """
     profiles = ensure_columns(raw.companies, COMPANY_FIELDS, default=None)
-    distinct = count_rows(profiles, "company_id", *COMPANY_FIELDS).withColumnRenamed("n", COPIES)
+    distinct = (
+        count_rows(profiles, "company_id", *COMPANY_FIELDS)
+        .withColumn(PROFILE_HASH, F.xxhash64(*COMPANY_FIELDS))
+        .withColumnsRenamed({"n": COPIES, **COMPANY_FIELDS})
+    )
     lists = rollup_values(
         "company_id",
         {
@@ -84,28 +95,40 @@ def company_context(raw: RawTables) -> DataFrame:
             "company_specialities": (raw.company_specialities, "speciality"),
         },
     )
-    return distinct.withColumnsRenamed(COMPANY_FIELDS).join(lists, "company_id", "full")
+    listed = salted_left_join(distinct, lists, "company_id", crowded_employers(raw), PROFILE_HASH)
+    known = raw.companies.select("company_id").distinct()
+    return union_by_name([listed, lists.join(known, "company_id", "left_anti")])
 
 
-def join_companies(rows: DataFrame, by_company: DataFrame, postings: DataFrame) -> DataFrame:
+def join_companies(
+    rows: DataFrame, by_company: DataFrame, postings: DataFrame, crowded: DataFrame | None = None
+) -> DataFrame:
     """Left-join the company context to one row for each of the ``postings``.
 
     Staffing agencies hold a large share of an archive, so the join is salted. They are looked for
-    in the plain postings, where that takes no more than a scan of one column.
+    in the plain postings, where that takes no more than a scan of one column. The profiles of the
+    ``crowded_employers`` are dealt out too, unless the context has folded them.
     """
-    large_employers = hot_keys(postings, "company_id")
-    joined = salted_left_join(rows, by_company, "company_id", large_employers, "job_id")
-    return joined.fillna({COPIES: 1})
+    agencies = hot_keys(postings, "company_id")
+    joined = salted_left_join(
+        rows, by_company, "company_id", agencies, "job_id", crowded, PROFILE_HASH
+    )
+    return joined.fillna({COPIES: 1}).drop(PROFILE_HASH)
 
 
 def posting_master(raw: RawTables) -> DataFrame:
     """All posting columns and the ``ADDED_COLUMNS``, one row per posting and company profile.
 
-    An employer with several profiles repeats its postings; nothing else does.
+    An employer with several profiles repeats its postings; nothing else does. The context is put
+    together on the postings' keys, so that their texts are shuffled at most once.
     """
     postings = ensure_columns(raw.postings, POSTING_TEXTS, default=None)
-    with_job = postings.join(job_context(raw), "job_id", "left")
-    joined = join_companies(with_job, company_context(raw), postings)
+    keys = ["job_id", "company_id"]
+    with_job = postings.select(keys).distinct().join(job_context(raw), "job_id", "left")
+    context = join_companies(with_job, company_context(raw), postings, crowded_employers(raw))
+    same_posting = [F.equal_null(key, f"_{key}") for key in keys]
+    context = context.withColumnsRenamed({key: f"_{key}" for key in keys})
+    joined = postings.join(context, same_posting, "left")
     searchable = joined.withColumn("combined_text_full", search_text(*SEARCHABLE_FIELDS))
     return repeat_rows(searchable, COPIES).select(*postings.columns, *ADDED_COLUMNS)
 
@@ -123,18 +146,24 @@ def limited_to(raw: RawTables, jobs: DataFrame) -> RawTables:
     return RawTables(**tables)
 
 
-def with_posting_context(labelled: DataFrame, raw: RawTables) -> DataFrame:
-    """Add the skills and company texts of each row's posting, without repeating rows.
+def model_context(raw: RawTables) -> DataFrame:
+    """Per posting, the skills and company texts that a model can learn from.
 
     Of an employer's several descriptions, the first in code point order is taken.
     """
     one_profile = raw.companies.groupBy("company_id").agg(F.min("description").alias("description"))
-    raw = limited_to(replace(raw, companies=one_profile), labelled.select("job_id"))
+    by_company = company_context(replace(raw, companies=one_profile))
     skills = rollup_values("job_id", {"job_skill_names": (named_skills(raw), "skill_name")})
-    keys = raw.postings.select("job_id", "company_id").join(labelled, "job_id", "left_semi")
-    context = join_companies(keys, company_context(raw), keys).join(skills, "job_id", "left")
-    wanted = context.select("job_id", "job_skill_names", *COMPANY_LISTS, "company_description")
-    return labelled.join(wanted, "job_id", "left")
+    keys = raw.postings.select("job_id", "company_id")
+    context = join_companies(keys, by_company, keys).join(skills, "job_id", "left")
+    return context.select("job_id", "job_skill_names", *COMPANY_LISTS, "company_description")
+
+
+def with_posting_context(labelled: DataFrame, raw: RawTables) -> DataFrame:
+    """Add the ``model_context`` of each row's posting, without building that of the others."""
+    raw = limited_to(raw, labelled.select("job_id"))
+    raw = replace(raw, postings=raw.postings.join(labelled, "job_id", "left_semi"))
+    return labelled.join(model_context(raw), "job_id", "left")
 
 
 def raw_profile(raw: RawTables) -> DataFrame:

@@ -11,7 +11,7 @@ from rolesieve.functions.numbers import decimal_number, sum_if, whole_number
 from rolesieve.functions.text import strip
 from rolesieve.operators.counts import count_rows, stack_rows
 from rolesieve.operators.csv_files import explode_records, field_named, parse_files
-from rolesieve.operators.frames import keep_where, union_by_name
+from rolesieve.operators.frames import distinct_headers, keep_where, union_by_name
 from rolesieve.operators.ordering import keep_last, number_rows, value_history
 from rolesieve.plans.corrections import reviewed_label
 from rolesieve.plans.domain import in_domain
@@ -34,26 +34,23 @@ AUDIT_COLUMNS = ("source_batch_file", "n_rows", "n_columns", "error")
 # Of two records, the later one by these columns wins. Names compare as text; arrival plays no role.
 VERSION_ORDER = ("source_batch_file", "row_no")
 
+# A record's fields beyond the LABEL_FIELDS travel in this map, since every file may have its own.
+OTHER_FIELDS = "other_fields"
+
 TOP_ROLES = 20
 
 
 class ReturnedBatches:
     """A set of returned CSV files, parsed once and stored, so that audit and records agree."""
 
-    def __init__(
-        self,
-        files: DataFrame,
-        extra_fields: Sequence[str] = (),
-        store: Callable[[DataFrame], DataFrame] = materialize,
-    ):
-        """``files`` has ``file_path`` and ``content``; ``extra_fields`` are kept as text."""
+    def __init__(self, files: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize):
+        """``files`` has ``file_path`` and ``content``."""
         facts = {
             "source_batch_file": file_name(),
             "n_rows": F.array_size("records").cast("bigint"),
             "n_columns": F.array_size("header") + 1,
         }
         self._parsed = store(parse_files(files).withColumns(facts))
-        self._fields = (*LABEL_FIELDS, *extra_fields)
 
     @property
     def totals(self) -> dict[str, int]:
@@ -63,44 +60,86 @@ class ReturnedBatches:
     @property
     def absent_ids(self) -> list[str]:
         """Those of the ``ID_FIELDS`` that no readable file has."""
-        return [name for name in ID_FIELDS if not self._overview[name]]
+        return [name for name in ID_FIELDS if name not in self.columns]
 
     @property
-    def n_with_other_columns(self) -> int:
-        """How many files have columns that are not read."""
-        return self._overview["n_with_other_columns"]
+    def columns(self) -> list[str]:
+        """Every name in the header of a readable file, in code point order."""
+        return sorted({name for header in self._overview["headers"] for name in header})
 
     def audit(self) -> DataFrame:
         """Per file: its records and its columns, the added file name included, or its error."""
         return self._parsed.select(*AUDIT_COLUMNS)
 
     def records(self, *file_columns: str) -> DataFrame:
-        """The typed records of all readable files, aligned by column name, with their origin."""
-        values = {name: field_named(name) for name in self._fields}
-        values["job_id"] = whole_number(values["job_id"])
-        values["ai_confidence"] = decimal_number(values["ai_confidence"])
-        typed = [value.alias(name) for name, value in values.items()]
-        return explode_records(self._parsed).select(*VERSION_ORDER, *typed, *file_columns)
+        """The records of all readable files, aligned by column name, with their origin.
+
+        The ``LABEL_FIELDS`` are typed, and all other fields are kept in ``OTHER_FIELDS``.
+        """
+        return typed(self._as_text(*file_columns))
 
     def merged(self) -> DataFrame:
         """The last record of every posting; all records if no file has a ``job_id`` column."""
-        records = self.records().select(*self._fields, *VERSION_ORDER)
+        return typed(self._merged_as_text()).select(*LABEL_FIELDS, *VERSION_ORDER)
+
+    def merged_in_full(self) -> DataFrame:
+        """The ``merged`` records with a column for every name, all as the text that came back."""
+        merged = self._merged_as_text(OTHER_FIELDS)
+        return widened(merged.select(*LABEL_FIELDS, *VERSION_ORDER, OTHER_FIELDS), self.columns)
+
+    def _as_text(self, *file_columns: str) -> DataFrame:
+        known = [field_named(name).alias(name) for name in LABEL_FIELDS]
+        others = F.map_from_arrays("_others", F.transform("_others", lambda n: field_named(n)))
+        other_names = F.array_except("header", string_array(LABEL_FIELDS))
+        records = explode_records(self._parsed.withColumn("_others", other_names))
+        return records.select(*VERSION_ORDER, *known, others.alias(OTHER_FIELDS), *file_columns)
+
+    def _merged_as_text(self, *also: str) -> DataFrame:
+        records = self._as_text().select(*VERSION_ORDER, *LABEL_FIELDS, *also)
         if "job_id" in self.absent_ids:
             return records
-        return keep_last(records, "job_id", VERSION_ORDER)
+        return keep_last(records.withColumn("_id", whole_number("job_id")), "_id", VERSION_ORDER)
 
     @cached_property
     def _overview(self) -> Row:
-        other_columns = F.array_except("header", string_array(self._fields))
         return self._parsed.agg(
             F.count("*").alias("n_files"),
             F.count("error").alias("n_unreadable"),
             sum_if(F.isnull("error"), "n_rows").alias("n_records"),
-            F.count_if(F.array_size(other_columns) > 0).alias("n_with_other_columns"),
-            *(F.count_if(F.array_contains("header", name)).alias(name) for name in ID_FIELDS),
+            F.collect_set(F.sort_array("header")).alias("headers"),
         ).first()
 
 
+def typed(records: DataFrame) -> DataFrame:
+    """Read the id and the confidence of records as numbers; null where they are none."""
+    numbers = {"job_id": whole_number("job_id"), "ai_confidence": decimal_number("ai_confidence")}
+    return records.withColumns(numbers)
+
+
+def widened(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``OTHER_FIELDS`` by a column for each of the ``columns`` that is no label field.
+
+    A name that Spark could not tell from an earlier one gets an underscore appended.
+    """
+    kept, others = records.drop(OTHER_FIELDS).columns, _other_names(columns)
+    values = [F.try_element_at(OTHER_FIELDS, F.lit(name)) for name in others]
+    return records.select(*kept, *values).toDF(*distinct_headers([*kept, *others]))
+
+
+def field_by_field(merged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``merged_in_full`` as one row per record and ``column_name``, spelled as in the files."""
+    others = _other_names(columns)
+    places = {name: name for name in LABEL_FIELDS} | {n: f"_{at}" for at, n in enumerate(others)}
+    plain = merged.toDF(*LABEL_FIELDS, *VERSION_ORDER, *(places[name] for name in others))
+    values = F.array(*(places[name] for name in columns)).cast("array<string>")
+    fields = F.arrays_zip(string_array(columns).alias("column_name"), values.alias("value"))
+    return plain.select(*VERSION_ORDER, whole_number("job_id").alias("job_id"), F.inline(fields))
+
+
+def _other_names(columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name not in LABEL_FIELDS]
+
+
 def first_look(merged: DataFrame, top_roles: int = TOP_ROLES) -> DataFrame:
     """Ranked frequencies of the labels, the confidences and the commonest roles, nulls included."""
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")

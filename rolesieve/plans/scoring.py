@@ -11,10 +11,12 @@ from rolesieve.functions.keywords import among, terms_present
 from rolesieve.functions.numbers import weighted_sum
 from rolesieve.functions.text import join_fields
 from rolesieve.operators.counts import count_rows
-from rolesieve.operators.frames import ensure_columns, repeat_rows, select_existing
+from rolesieve.operators.frames import ensure_columns, keep_where, repeat_rows, select_existing
+from rolesieve.operators.sieve import sieve
 from rolesieve.plans import master
 from rolesieve.plans.master import COPIES
 from rolesieve.sources.lexicons import Lexicons
+from rolesieve.sources.scratch import materialize
 from rolesieve.sources.tables import RawTables
 
 # Each pool lies inside the one before it. A row's pool_depth says how many of them it reaches.
@@ -127,7 +129,8 @@ def score_master(table: DataFrame, rules: PoolRules) -> DataFrame:
 
 def score_archive(raw: RawTables, rules: PoolRules) -> DataFrame:
     """The rows of ``score_master``, computed from the raw tables."""
-    return repeat_rows(score_in_context(raw.postings, *searched_context(raw, rules), rules), COPIES)
+    context, crowded = searched_context(raw, rules), master.crowded_employers(raw)
+    return repeat_rows(score_in_context(raw.postings, *context, rules, crowded), COPIES)
 
 
 def folded_scores(raw: RawTables, rules: PoolRules, *company_columns: str) -> DataFrame:
@@ -149,7 +152,11 @@ def searched_context(raw: RawTables, rules: PoolRules) -> tuple[DataFrame, DataF
 
 
 def score_in_context(
-    postings: DataFrame, by_job: DataFrame, by_company: DataFrame, rules: PoolRules
+    postings: DataFrame,
+    by_job: DataFrame,
+    by_company: DataFrame,
+    rules: PoolRules,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """Score postings against their ``searched_context``; each row comes with its ``COPIES``.
 
@@ -170,7 +177,20 @@ def score_in_context(
     seam = join_fields(" ", "_end", "job_skill_names")
     all_terms = F.array_union("job_terms", terms_present(seam, job_terms, with_arrow=True))
     with_job = searched.join(by_job, "job_id", "left").withColumn("job_terms", all_terms)
-    return _with_scores(master.join_companies(with_job.drop("_end"), by_company, postings), rules)
+    joined = master.join_companies(with_job.drop("_end"), by_company, postings, crowded)
+    return _with_scores(joined, rules)
+
+
+def candidates_with_texts(scored: DataFrame, postings: DataFrame) -> DataFrame:
+    """The rows of ``score_archive`` that reach a pool, without moving the texts of the others.
+
+    Scores are computed and stored without the postings' own columns, which are then fetched.
+    """
+    own = select_existing(postings, POOL_COLUMNS)
+    added = [name for name in POOL_COLUMNS if name not in own.columns]
+    narrow = select_existing(scored, ["job_id", *added, "pool_depth"])
+    candidates = materialize(keep_where(narrow, in_pool("broad")))
+    return sieve(own, "job_id", candidates.select("job_id")).maybe.join(candidates, "job_id")
 
 
 def pool_members(scored: DataFrame) -> DataFrame:

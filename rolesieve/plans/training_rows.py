@@ -1,5 +1,7 @@
 """Choosing the labelled rows that the models learn from, and building their text."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,18 @@ def text_columns(labelled: DataFrame) -> tuple[str, ...]:
     raise MissingColumnError(f"No text column among {', '.join(labelled.columns)}")
 
 
+def same_fields(trained_on: Sequence[str], columns: Collection[str]) -> list[str]:
+    """The columns that hold the fields a model was trained on, in order; an error if one lacks."""
+    spellings = {name: names for names in MODEL_TEXT_FIELDS for name in names}
+    found = {
+        field: [name for name in (field, *spellings.get(field, ())) if name in columns]
+        for field in trained_on
+    }
+    if missing := [field for field, names in found.items() if not names]:
+        raise MissingColumnError(f"The model needs {', '.join(missing)}, which the input lacks")
+    return [names[0] for names in found.values()]
+
+
 def posting_model_text() -> Column:
     """An archived posting's text for the models, whose features need no tidied white space."""
     return join_fields(MODEL_TEXT_SEPARATOR, "title", "description")

@@ -7,10 +7,10 @@ from rolesieve.jobs import labels as jobs
 from rolesieve.models.metrics import class_report
 from rolesieve.operators.counts import top_values
 from rolesieve.operators.frames import constant_table
+from rolesieve.operators.joins import lookup
 from rolesieve.plans import corrections, label_reports
 from rolesieve.plans.corrections import CLEAN_COLUMNS, DOWNGRADES, EVIDENCE_FLAG
 from rolesieve.plans.label_reports import CHARTS, SUMMARY_REPORTS
-from rolesieve.plans.master import industry_lists
 from rolesieve.rubric import LABELS
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import Tables
@@ -45,9 +45,9 @@ def top_clean_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze_final_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all report tables and the Core subset, and return the ten distributions."""
     tables = Tables(spark, data_dir)
-    industries = industry_lists(tables["job_industries"], tables["industries"])
-    rows = label_reports.with_industries(cleaned_labels(tables), industries)
-    return jobs.read_distributions(jobs.write_reports(rows, Output.temporary(spark)))
+    links = lookup(tables["job_industries"], tables["industries"], "industry_id")
+    reports = jobs.write_reports(cleaned_labels(tables), Output.temporary(spark), links)
+    return jobs.read_distributions(reports)
 
 
 def label_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:

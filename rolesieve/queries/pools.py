@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolesieve.jobs.curation import write_pools
+from rolesieve.jobs.curation import write_master, write_pools
 from rolesieve.plans import pool_reports, scoring
 from rolesieve.plans.master import limited_to
-from rolesieve.plans.scoring import COUNT_COLUMNS, SCORE_COLUMNS, VETO, PoolRules
+from rolesieve.plans.scoring import COUNT_COLUMNS, POOL_COLUMNS, SCORE_COLUMNS, VETO, PoolRules
 from rolesieve.queries.labels import cleaned_labels
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import RawTables, Tables
@@ -19,10 +19,20 @@ def _archive(spark: SparkSession, data_dir: str) -> tuple[RawTables, PoolRules]:
 def build_candidate_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three candidate pools, and list their members with both scores."""
     raw, rules = _archive(spark, data_dir)
-    version = write_pools(scoring.score_archive(raw, rules), rules, Output.temporary(spark))
+    scored = scoring.score_archive(raw, rules)
+    version = write_pools(scored, rules, Output.temporary(spark), postings=raw.postings)
     return version.parquet("pools").select("pool", "job_id", *SCORE_COLUMNS)
 
 
+def export_pools_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the master as CSV, cut the pools from it as CSV too, and return them as read back."""
+    raw, rules = _archive(spark, data_dir)
+    master = write_master(raw, Output.temporary(spark), "csv").read("master")
+    scored = scoring.score_master(master, rules)
+    version = write_pools(scored, rules, Output.temporary(spark), "csv")
+    return version.read("pools").select("pool", *POOL_COLUMNS)
+
+
 def score_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every master row's hit counts, veto, scores and deepest pool."""
     scored = scoring.score_archive(*_archive(spark, data_dir))

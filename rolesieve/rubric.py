@@ -17,5 +17,8 @@ LEVELS_BY_SHORT_NAME = {"none": "None", "low": "Low", "moderate": "Moderate", "h
 LABELS = tuple(LABELS_BY_SHORT_NAME.values())
 LEVELS = tuple(LEVELS_BY_SHORT_NAME.values())
 
+# What a posting gets in place of a level if it is out of scope.
+REJECTED = "Rejected"
+
 # How data-heavy a job is, as labellers write it.
 INTENSITIES = ("0", "1", "2", "3")

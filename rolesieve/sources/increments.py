@@ -1,25 +1,53 @@
 """Tables that are kept current by writing only the rows that change.
 
-Every version of the output holds the rows that it adds, and for one keyed table also the keys whose
+Every version of the output holds the rows that it adds, and for a keyed table also the keys whose
 earlier rows it retires. An update thus writes as much as it changes, and takes effect for all
 tables at once when its version is published.
 """
 
-from itertools import chain
+from collections.abc import Iterable
+from itertools import chain, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rolesieve.session import map_concurrently
 from rolesieve.sources.outputs import Output, Version
 from rolesieve.sources.storage import read_parquet
 
-_RETIRED = "retired"
+# How many parts of one size an appended table folds into one of the next.
+FOLDED_PARTS = 16
 
 
-def read_increments(output: Output, name: str, draft: Version | None = None) -> DataFrame:
-    """All rows written to a table, those of a version that is being published included."""
-    return _read_together(_versions_of(output, name, draft), name)
+class AppendedTable:
+    """A table that only grows, kept in a number of parts that grows with the logarithm of appends.
+
+    Every report names the current parts, each with how often its rows have been folded, so neither
+    a reader nor the writer opens any other report.
+    """
+
+    def __init__(self, output: Output, name: str):
+        self._output = output
+        self._name = name
+
+    def read(self) -> DataFrame:
+        latest = self._output.current()
+        return self._read_parts(latest, latest.report["parts"])
+
+    def append(self, draft: Version, rows: DataFrame) -> None:
+        latest = self._output.latest()
+        parts, folded, tier = latest.report["parts"] if latest else [], [], 0
+        while len(peers := list(takewhile(lambda p: p[1] == tier, parts))) >= FOLDED_PARTS - 1:
+            parts, folded, tier = parts[len(peers) :], folded + peers, tier + 1
+        if folded:
+            rows = rows.unionByName(self._read_parts(latest, folded))
+        draft.write_parquet(self._name, rows)
+        draft.report["parts"] = [[draft.number, tier], *parts]
+
+    def _read_parts(self, latest: Version, parts: Iterable[list[int]]) -> DataFrame:
+        paths = [f"{self._output.path_of(number)}/{self._name}" for number, _ in parts]
+        return read_parquet(latest.spark, *paths, schema=latest.schemas[self._name])
 
 
 class IncrementalTables:
@@ -29,26 +57,29 @@ class IncrementalTables:
         self._output = output
         self._keyed_table = keyed_table
         self._key = key
+        self._retired = f"retired_{keyed_table}"
 
     def read(self, name: str, draft: Version | None = None) -> DataFrame:
-        """One of the tables that are not keyed, as by ``read_increments``."""
-        return read_increments(self._output, name, draft)
+        """All rows of a table that is not keyed, those of a ``draft`` version included."""
+        return _read_together(_versions_of(self._output, name, draft), name)
 
     def rewrite(self, draft: Version, name: str, rows: DataFrame) -> None:
         """Write a table in full, in place of all that earlier versions hold of it."""
         draft.write_parquet(name, rows)
         draft.report.setdefault("rewritten", []).append(name)
 
-    def current_rows(self, keys: DataFrame | None = None) -> DataFrame:
+    def current_rows(
+        self, keys: DataFrame | None = None, draft: Version | None = None
+    ) -> DataFrame:
         """The keyed table without retired rows, optionally only for the given distinct keys."""
-        versions = _versions_of(self._output, self._keyed_table)
+        versions = _versions_of(self._output, self._keyed_table, draft)
         rows = _read_together(versions, self._keyed_table)
         other_key = F.col(self._key).alias("_key")
         same_key = F.equal_null(self._key, "_key")
         if keys is not None:
             rows = rows.join(keys.select(other_key), same_key, "left_semi")
-        if retiring := [version for version in versions if _RETIRED in version.schemas]:
-            retired = _read_together(retiring, _RETIRED).select(other_key, "_retired_in")
+        if retiring := [version for version in versions if self._retired in version.schemas]:
+            retired = _read_together(retiring, self._retired).select(other_key, "_retired_in")
             is_stale = same_key & (F.col("_added_in") < F.col("_retired_in"))
             rows = rows.join(retired, is_stale, "left_anti")
         return rows.drop("_added_in")
@@ -61,7 +92,7 @@ class IncrementalTables:
     def retire(self, draft: Version, rows: DataFrame) -> DataFrame:
         """Retire all earlier rows with the keys of the given ones; returns those as read back."""
         stamped = rows.withColumn("_retired_in", F.lit(draft.number))
-        return draft.write_parquet(_RETIRED, stamped).drop("_retired_in")
+        return draft.write_parquet(self._retired, stamped).drop("_retired_in")
 
     def n_increments(self) -> int:
         """From how many versions the keyed table is put together."""
@@ -88,5 +119,8 @@ def _versions_of(output: Output, name: str, draft: Version | None = None) -> lis
 
 
 def _read_together(versions: list[Version], name: str) -> DataFrame:
-    paths = [version.path_of(name) for version in versions]
-    return read_parquet(versions[0].spark, *paths, schema=versions[0].schemas[name])
+    """The rows of all versions, with every column that any of them has."""
+    paths, fields = [version.path_of(name) for version in versions], {}
+    for field in chain.from_iterable(version.schemas[name] for version in versions):
+        fields.setdefault(field.name, field)
+    return read_parquet(versions[0].spark, *paths, schema=StructType(list(fields.values())))

@@ -10,8 +10,9 @@ import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,8 @@ from rolesieve.sources.scratch import scratch_folder
 from rolesieve.sources.storage import Location, literal_path, read_parquet
 
 REPORT_FILE = "_REPORT.json"
+# Holds a recent version number, so that the newest is found without listing all. It may be lost.
+HINT_FILE = "_RECENT"
 
 log = logging.getLogger(__name__)
 
@@ -33,11 +36,26 @@ class Version:
     path: str
     number: int
     report: dict
-    schemas: dict[str, StructType]
+    schemas: dict[str, StructType] = field(default_factory=dict)
+    formats: dict[str, str] = field(default_factory=dict)
 
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def write(
+        self, name: str, df: DataFrame, file_format: str, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write a table as ``parquet`` or ``csv``, and return it as read back."""
+        writers = {"parquet": self.write_parquet, "csv": self.write_csv}
+        if file_format not in writers:
+            raise ValueError(f"The format must be {' or '.join(writers)}, not {file_format}")
+        return writers[file_format](name, df, partition_by=partition_by)
+
+    def read(self, name: str) -> DataFrame:
+        """A table with its types, in whichever format it was written."""
+        readers = {"parquet": self.parquet, "csv": self.csv, "json": self.json}
+        return readers[self.formats.get(name, "parquet")](name)
+
     def write_parquet(
         self, name: str, df: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -46,10 +64,16 @@ class Version:
         self.schemas[name] = df.schema
         return self.parquet(name)
 
-    def write_csv(self, name: str, df: DataFrame, byte_order_mark: bool = False) -> DataFrame:
+    def write_csv(
+        self,
+        name: str,
+        df: DataFrame,
+        byte_order_mark: bool = False,
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Write a table and return it as read back, that is, with empty strings as null."""
-        write_csv(df, self.path_of(name), byte_order_mark)
-        self.schemas[name] = df.schema
+        write_csv(df, self.path_of(name), byte_order_mark, partition_by)
+        self.schemas[name], self.formats[name] = df.schema, "csv"
         return self.csv(name)
 
     def write_csv_tables(
@@ -63,7 +87,7 @@ class Version:
     def write_json(self, name: str, df: DataFrame) -> None:
         """Write a table as JSON lines, with its null fields spelled out."""
         df.write.json(self.path_of(name), ignoreNullFields=False)
-        self.schemas[name] = df.schema
+        self.schemas[name], self.formats[name] = df.schema, "json"
 
     def parquet(self, name: str) -> DataFrame:
         return read_parquet(self.spark, self.path_of(name), schema=self.schemas[name])
@@ -89,14 +113,19 @@ class Output:
         """An output that lasts as long as the application."""
         return cls(spark, scratch_folder(spark))
 
+    def path_of(self, number: int) -> str:
+        """The folder of a version."""
+        return f"{self.path}/v{number:08d}"
+
     def history(self) -> Iterator[Version]:
         """The finished versions, newest first."""
         for number in self._numbers():
-            report = Location(self.spark, f"{self._path_of(number)}/{REPORT_FILE}")
+            report = Location(self.spark, f"{self.path_of(number)}/{REPORT_FILE}")
             if report.exists():
                 saved = json.loads(report.read_text())
                 schemas = {k: StructType.fromJson(v) for k, v in saved["schemas"].items()}
-                yield Version(self.spark, self._path_of(number), number, saved["report"], schemas)
+                contents = (saved["report"], schemas, saved.get("formats", {}))
+                yield Version(self.spark, self.path_of(number), number, *contents)
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
@@ -112,17 +141,40 @@ class Output:
     def publish(self) -> Iterator[Version]:
         """Yield a new version to fill. It becomes the current one if the block ends normally."""
         number = next(self._numbers(), 0) + 1
-        version = Version(self.spark, self._path_of(number), number, dict(self._tags), {})
+        version = Version(self.spark, self.path_of(number), number, dict(self._tags))
         yield version
         schemas = {name: schema.jsonValue() for name, schema in version.schemas.items()}
-        saved = json.dumps({"report": version.report, "schemas": schemas}, indent=2)
-        Location(self.spark, version.path_of(REPORT_FILE)).create_text(saved + "\n")
+        saved = {"report": version.report, "formats": version.formats, "schemas": schemas}
+        report = Location(self.spark, version.path_of(REPORT_FILE))
+        report.create_text(json.dumps(saved, indent=2) + "\n")
+        self._hint().set_text(str(number))
         log.info("Published %s: %s", version.path, version.report)
 
     def _numbers(self) -> Iterator[int]:
-        """The numbers of all versions, finished or not, newest first."""
-        names = Location(self.spark, self.path).child_names()
-        return (int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{8}", name))
-
-    def _path_of(self, number: int) -> str:
-        return f"{self.path}/v{number:08d}"
+        """The numbers of all versions, finished or not, newest first.
+
+        Numbers follow each other, so the folder is listed only without a hint or below a gap.
+        """
+        number = self._newest_by_hint()
+        while number and self._exists(number):
+            yield number
+            number -= 1
+        if number != 0:
+            names = Location(self.spark, self.path).child_names()
+            listed = (int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{8}", name))
+            yield from (other for other in listed if number is None or other < number)
+
+    def _newest_by_hint(self) -> int | None:
+        try:
+            number = int(self._hint().read_text())
+        except (Py4JJavaError, ValueError):
+            return None
+        while self._exists(number + 1):
+            number += 1
+        return number if self._exists(number) else None
+
+    def _hint(self) -> Location:
+        return Location(self.spark, f"{self.path}/{HINT_FILE}")
+
+    def _exists(self, number: int) -> bool:
+        return Location(self.spark, self.path_of(number)).exists()

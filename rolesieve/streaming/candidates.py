@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from rolesieve.operators.frames import keep_where, repeat_rows, select_existing
 from rolesieve.operators.joins import key_filter
 from rolesieve.plans import scoring
-from rolesieve.plans.master import COPIES
+from rolesieve.plans.master import COPIES, crowded_employers
 from rolesieve.plans.scoring import POOL_COLUMNS, POOLS, PoolRules
 from rolesieve.session import map_concurrently
-from rolesieve.sources.increments import read_increments
+from rolesieve.sources.increments import AppendedTable
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.scratch import materialize
 from rolesieve.sources.tables import RawTables
@@ -29,7 +29,8 @@ class CandidateStream:
         self._output = Output(spark, folder)
         jobs, companies = scoring.searched_context(context, rules)
         in_order = jobs.sortWithinPartitions("job_id"), companies.sortWithinPartitions("company_id")
-        self._by_job, self._by_company = map_concurrently(spark, materialize, in_order)
+        stored = map_concurrently(spark, materialize, [*in_order, crowded_employers(context)])
+        self._by_job, self._by_company, self._crowded = stored
 
     def start(self, postings: DataFrame, keep_running: bool = False) -> StreamingQuery:
         """Append the postings that reach at least the broad pool to the table ``candidates``."""
@@ -42,7 +43,8 @@ class CandidateStream:
             return
         try:
             with self._output.publish() as version:
-                version.write_parquet("candidates", self._candidates(postings.persist()))
+                rows = self._candidates(postings.persist())
+                AppendedTable(self._output, "candidates").append(version, rows)
                 version.report["batch_id"] = batch_id
         finally:
             postings.unpersist()
@@ -50,12 +52,12 @@ class CandidateStream:
     def _candidates(self, postings: DataFrame) -> DataFrame:
         by_job = key_filter(postings, "job_id")(self._by_job)
         by_company = key_filter(postings, "company_id")(self._by_company)
-        scored = scoring.score_in_context(postings, by_job, by_company, self._rules)
+        scored = scoring.score_in_context(postings, by_job, by_company, self._rules, self._crowded)
         candidates = repeat_rows(keep_where(scored, scoring.in_pool("broad")), COPIES)
         return select_existing(candidates, [*POOL_COLUMNS, "company_id", "deepest_pool"])
 
 
 def read_candidates(spark: SparkSession, folder: str, pool: str) -> DataFrame:
     """The members of one pool so far, those of deeper pools included."""
-    stored = read_increments(Output(spark, folder), "candidates")
+    stored = AppendedTable(Output(spark, folder), "candidates").read()
     return stored.where(F.col("deepest_pool").isin(*POOLS[POOLS.index(pool) :]))

@@ -5,10 +5,8 @@ goes on where it stopped, and loses and doubles nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rolesieve.sources.folders import file_name
 from rolesieve.sources.storage import literal_path
 from rolesieve.sources.tables import SCHEMAS
 
@@ -28,23 +26,6 @@ def table_stream(
     return reader.option("maxBytesPerTrigger", batch_bytes).load(literal_path(folder))
 
 
-def drop_folder_stream(
-    spark: SparkSession, folder: str, batch_bytes: int = MICRO_BATCH_BYTES
-) -> DataFrame:
-    """The CSV files that arrive directly in a folder, with the columns of ``batch_files``.
-
-    Spark's file stream passes over empty files, and over names that start with ``_`` or ``.``.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema)
-    files = reader.option("maxBytesPerTrigger", batch_bytes).load(f"{literal_path(folder)}/*.csv")
-    return files.select(
-        file_name("path").alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("modified_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-    )
-
-
 def start(writer: DataStreamWriter, folder: str, name: str, keep_running: bool) -> StreamingQuery:
     """Start a stream. Unless it is to ``keep_running``, it ends once it has caught up."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")

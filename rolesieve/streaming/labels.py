@@ -4,20 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rolesieve.jobs.label_store import LabelStore
+from rolesieve.sources.folders import Folder
 from rolesieve.sources.outputs import Output
 from rolesieve.streaming.io import start
 
 
 def start_label_upserts(
-    files: DataFrame, folder: str, keep_running: bool = False
+    returned: Folder, folder: str, keep_running: bool = False, interval: str = "1 minute"
 ) -> StreamingQuery:
-    """Load every micro-batch of returned files into the ``LabelStore`` in a folder.
+    """Load the files that arrive in a drop folder into the ``LabelStore`` in another.
+
+    Spark's file stream passes over empty files and over names that start with ``_`` or ``.``. So a
+    clock drives the micro-batches, and each takes in the files that the store does not have yet.
 
     A later version takes back its posting's earlier label, whenever it arrives. The store takes
     in each file once, so a micro-batch that is replayed after a stop changes nothing.
     """
+    store = LabelStore(Output(returned.spark, folder))
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        LabelStore(Output(batch.sparkSession, folder)).load(batch.dropDuplicates(["file_path"]))
+    def load_new_files(_tick: DataFrame, _batch_id: int) -> None:
+        store.load_folder(returned)
 
-    return start(files.writeStream.foreachBatch(load), folder, "labels", keep_running)
+    ticks = returned.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    writer = ticks.writeStream.foreachBatch(load_new_files).trigger(processingTime=interval)
+    return start(writer, folder, "arrivals", keep_running)

@@ -8,24 +8,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rolesieve.functions.numbers import clock_hour
-from rolesieve.functions.text import MODEL_TEXT_SEPARATOR
 from rolesieve.operators.frames import union_by_name
-from rolesieve.plans.requests import check_requests, is_valid
+from rolesieve.plans.requests import check_requests, is_empty, is_valid
+from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.outputs import Output
 from rolesieve.streaming.io import start
 
+BATCHES_BETWEEN_COMPACTIONS = 16
+
 
 def hourly_figures(requests: DataFrame) -> DataFrame:
     """Per hour of sending: distinct requests, repeated deliveries, invalid and empty requests.
 
     A row or its repeat may arrive any time later, so there is no watermark: the state holds every
     request id, and nothing else of the request. Run large streams on the RocksDB state store.
+    Requests that have been handled already bring their ``status``, and are not parsed again.
     """
-    facts = check_requests(requests).select(
+    checked = requests
+    if "status" not in requests.columns:
+        checked = check_requests(requests).withColumn("is_empty", is_empty())
+    facts = checked.select(
         "request_id",
         clock_hour("sent_at").alias("hour_start"),
         (~is_valid()).alias("is_invalid"),
-        F.col("model_text").eqNullSafe(MODEL_TEXT_SEPARATOR.strip()).alias("is_empty"),
+        "is_empty",
     )
     firsts = facts.mapInArrow(_distinct_per_batch, facts.schema).dropDuplicates(["request_id"])
     deliveries = requests.select(clock_hour("sent_at").alias("hour_start"), F.lit(1).alias("row"))
@@ -49,17 +55,28 @@ def _distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def start_monitor(requests: DataFrame, folder: str, keep_running: bool = False) -> StreamingQuery:
-    """Publish the whole hourly table after every micro-batch, with late rows in their own hours."""
+    """After every micro-batch, publish the hours that it changed; late rows correct their own.
+
+    An hour's new figures replace its old ones, so a replayed micro-batch changes nothing.
+    """
 
-    def publish(hours: DataFrame, batch_id: int) -> None:
-        with Output(hours.sparkSession, folder).publish() as version:
-            version.write_parquet("hours", hours)
-            version.report["batch_id"] = batch_id
+    def publish(changed: DataFrame, _batch_id: int) -> None:
+        output = Output(changed.sparkSession, folder)
+        hours = _hours(output)
+        with output.publish() as version:
+            hours.retire(version, hours.add(version, changed).select("hour_start"))
+        if hours.n_increments() > BATCHES_BETWEEN_COMPACTIONS:
+            with output.publish() as version:
+                hours.compact(version)
 
-    writer = hourly_figures(requests).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = hourly_figures(requests).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, folder, "hours", keep_running)
 
 
 def read_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The current hourly table."""
-    return Output(spark, folder).current().parquet("hours")
+    return _hours(Output(spark, folder)).current_rows()
+
+
+def _hours(output: Output) -> IncrementalTables:
+    return IncrementalTables(output, "hours", "hour_start")

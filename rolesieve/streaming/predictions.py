@@ -1,37 +1,59 @@
 """Answering scoring requests as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rolesieve.models.cascade import ANSWER_SCHEMA, Cascade
-from rolesieve.plans.requests import check_requests, invalid_requests, valid_requests
-from rolesieve.sources.storage import read_parquet
+from rolesieve.models.cascade import ANSWER_COLUMNS, ANSWER_SCHEMA, Cascade
+from rolesieve.plans.requests import REQUEST_FIELDS, check_requests, is_empty, is_valid
+from rolesieve.sources.storage import literal_path, read_parquet
 from rolesieve.streaming.io import start_appending
 
+_TABLE = "requests"
+_SCHEMA = (
+    "request_id bigint, sent_at timestamp_ntz, status string, is_empty boolean, body string, "
+    f"{ANSWER_SCHEMA}, outcome string"
+)
+
 
 def start_answering(
     requests: DataFrame, cascade: Cascade, folder: str, keep_running: bool = False
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append an answer per valid request to ``answers``, and the other requests to ``quarantine``.
 
-    Requests are answered independently and no state is kept: one that is delivered twice is
-    answered twice, and none is ever too late.
+    The two are partitions of one sink, so every body is parsed once and both are committed
+    together. Requests are answered independently and no state is kept: one that is delivered twice
+    is answered twice, and none is ever too late.
     """
-    checked = check_requests(requests)
-    answers = cascade.answer(valid_requests(checked)).drop("model_text")
-    return [
-        start_appending(answers, folder, "answers", keep_running),
-        start_appending(invalid_requests(checked), folder, "quarantine", keep_running),
-    ]
+    cascade.require_exactly(REQUEST_FIELDS)
+    handled = cascade.answer(check_requests(requests)).select(
+        "request_id",
+        "sent_at",
+        "status",
+        is_empty().alias("is_empty"),
+        F.when(~is_valid(), F.col("body")).alias("body"),
+        *(F.when(is_valid(), F.col(name)).alias(name) for name in ANSWER_COLUMNS),
+        F.when(is_valid(), "answers").otherwise("quarantine").alias("outcome"),
+    )
+    return start_appending(handled, folder, _TABLE, keep_running, "outcome")
+
+
+def handled_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream of requests that have been answered or set aside, as the monitor needs them."""
+    stream = spark.readStream.schema(_SCHEMA).parquet(literal_path(f"{folder}/{_TABLE}"))
+    return stream.select("request_id", "sent_at", "status", "is_empty")
 
 
 def read_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The answers given so far."""
-    schema = f"request_id bigint, sent_at timestamp_ntz, {ANSWER_SCHEMA}"
-    return read_parquet(spark, f"{folder}/answers", schema=schema)
+    return _read(spark, folder, "answers").select("request_id", "sent_at", *ANSWER_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The requests set aside so far."""
-    schema = "request_id bigint, sent_at timestamp_ntz, body string, status string"
-    return read_parquet(spark, f"{folder}/quarantine", schema=schema)
+    return _read(spark, folder, "quarantine").select("request_id", "sent_at", "body", "status")
+
+
+def _read(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
+    handled = read_parquet(spark, f"{folder}/{_TABLE}", schema=_SCHEMA)
+    return handled.where(F.col("outcome") == outcome)

@@ -30,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of input tables: three supplied sizes, hand-made awkward rows, and no rows at all."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     supplied = Path(os.environ["TEST_DATA_DIR"])
     return {
         "tiny": str(supplied / "sf0.001"),

@@ -1,6 +1,8 @@
 """Helpers for building input and comparing results."""
 
 import math
+import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -13,6 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolesieve.sources.tables import SCHEMAS
 
+# Makes small inputs run as large ones do: shuffled, and in many tasks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -93,6 +101,18 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """For each shuffle that the plan needs, the names of the columns that cross it."""
+    exchange = r"\) Exchange\nInput .*?: (.*)\nArguments: .*ENSURE_REQUIREMENTS"
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(exchange, plan_of(df))]
+
+
+def largest_share(df: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    sizes = Counter(rows(df.selectExpr("spark_partition_id()")))
+    return max(sizes.values()) / sizes.total()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

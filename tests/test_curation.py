@@ -10,10 +10,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rolesieve.jobs import curation
+from rolesieve.jobs import curation, master_store
 from rolesieve.jobs.master_store import MasterStore
-from rolesieve.plans import scoring
+from rolesieve.plans import master, scoring
 from rolesieve.plans.batching import assign_batches
+from rolesieve.plans.domain import LIFE_SCIENCE, classified_pool
 from rolesieve.plans.master import COPIES, posting_master
 from rolesieve.plans.scoring import COUNT_COLUMNS, POOL_COLUMNS, POOLS, SCORE_COLUMNS, PoolRules
 from rolesieve.queries import domain, pools
@@ -21,7 +22,18 @@ from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import Tables
-from tests.support import Stop, assert_close, plan_of, rows, settings, stop, table
+from tests.support import (
+    AS_IF_LARGE,
+    Stop,
+    assert_close,
+    largest_share,
+    plan_of,
+    rows,
+    settings,
+    shuffled_columns,
+    stop,
+    table,
+)
 
 RULES = PoolRules(
     Lexicons(
@@ -101,15 +113,69 @@ def test_descriptions_are_never_shuffled_for_a_join(spark, data_dirs, query):
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
-def test_pools_are_readable_one_by_one_and_skip_absent_columns(spark, tmp_path):
+def test_descriptions_that_are_written_cross_one_shuffle(spark, data_dirs):
+    tables = Tables(spark, data_dirs["small"])
+    unspread = spark.read.parquet(f"{tables.folder}/postings.parquet")
+    raw, rules = replace(tables.raw, postings=unspread), PoolRules(tables.lexicons)
+    with settings(spark, AS_IF_LARGE):
+        results = [
+            posting_master(raw),
+            scoring.candidates_with_texts(scoring.score_archive(raw, rules), raw.postings),
+            classified_pool(raw.postings, raw.job_industries, tables.lexicons),
+            assign_batches(raw.postings.select("job_id"), archive=raw.postings),
+        ]
+        for result in results:
+            assert sum({"job_id", "description"} <= one for one in shuffled_columns(result)) == 1
+
+
+def test_little_more_than_the_domain_pool_is_classified(spark, data_dirs):
+    raw = Tables(spark, data_dirs["small"]).raw
+    shortlist = LIFE_SCIENCE.shortlist(raw.postings, raw.job_industries)
+    assert not any("description" in columns for columns in shuffled_columns(shortlist))
+    pool = set(rows(LIFE_SCIENCE.select(raw.postings, raw.job_industries), "job_id"))
+    assert pool <= (listed := set(rows(shortlist, "job_id"))) and len(listed) < 1.05 * len(pool)
+
+
+def test_the_mentions_come_from_one_pass_over_the_text(spark, data_dirs):
+    assert plan_of(domain.flag_tool_mentions(spark, data_dirs["tiny"])).count("probe_text(") == 1
+
+
+def test_an_employer_with_very_many_profiles_is_spread_over_tasks(spark, awkward, monkeypatch):
+    monkeypatch.setattr(master, "ROWS_PER_SALT", 50)
+    profiles = spark.range(3_000).selectExpr("12L AS company_id", "string(id) AS description")
+    raw = replace(awkward.raw, companies=profiles)
+    with settings(spark, AS_IF_LARGE):
+        assert largest_share(master.company_context(raw)) < 0.4
+        scored = scoring.score_archive(raw, PoolRules(awkward.lexicons))
+        assert largest_share(scored) < 0.4
+        assert Counter(rows(scored, "job_id")).most_common(2)[0] == ((8,), 3_000)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_pools_are_readable_one_by_one_and_skip_absent_columns(spark, tmp_path, file_format):
     scored = scoring.score_master(table(spark, MASTER_SCHEMA, list(SCORED_ROWS)), RULES)
-    curation.write_pools(scored, RULES, Output(spark, str(tmp_path)))
+    curation.write_pools(scored, RULES, Output(spark, str(tmp_path)), file_format)
     version = Output(spark, str(tmp_path)).current()
     assert version.report == dict(n_total=9, n_vetoed=2, n_broad=5, n_computational=2, n_core=1)
     assert [curation.read_pool(version, pool).count() for pool in POOLS] == [5, 2, 1]
     columns = curation.read_pool(version, "core").columns
     assert columns == [name for name in POOL_COLUMNS if name in columns]
     assert "description" in columns and "location" not in columns
+    assert list(Path(version.path_of("pools/pool=core")).glob(f"*.{file_format}"))
+    assert rows(version.read("core_top_values").dropna()) == [
+        ("job_industry_names", 1, "Biotechnology Research", 1),
+        ("title", 1, "Bioinformatics Scientist", 1),
+    ]
+
+
+def test_pools_from_the_raw_tables_equal_those_from_the_master(spark, awkward):
+    raw, rules = awkward.raw, PoolRules(awkward.lexicons)
+    scored = scoring.score_archive(raw, rules)
+    direct = curation.write_pools(scored, rules, Output.temporary(spark), postings=raw.postings)
+    scored = scoring.score_master(posting_master(raw), rules)
+    staged = curation.write_pools(scored, rules, Output.temporary(spark))
+    assert direct.report == staged.report
+    assert_close(rows(direct.read("pools")), rows(staged.read("pools")))
 
 
 def test_batches_are_full_and_do_not_depend_on_the_input_layout(spark):
@@ -218,3 +284,22 @@ def test_a_refresh_writes_only_what_changes_and_counts_once(spark, awkward, tmp_
     after = rows(store.master())
     store.apply("second", delivery)
     assert_close(rows(store.master()), after)
+
+
+def test_a_correction_replaces_profiles_and_links(spark, awkward, tmp_path, monkeypatch):
+    store = MasterStore(Output(spark, str(tmp_path)))
+    store.apply("first", awkward.raw.by_name())
+    correction = {
+        "companies": table(spark, "company_id bigint, description string", [(10, "Checked")]),
+        "job_skills": table(spark, "job_id bigint, skill_abr string", [(1, "D")]),
+    }
+    store.apply("second", correction, corrects=True)
+    monkeypatch.setattr(master_store, "DELIVERIES_BETWEEN_COMPACTIONS", 2)
+    store.apply("third", {"postings": awkward.raw.postings.replace(11, 14, "company_id")})
+    shown = ("job_id", "job_skill_names", "company_description", "company_name_from_company_file")
+    assert rows(store.master().where("job_id IN (1, 4, 5)"), *shown) == [
+        (1, "Data", "Checked", None),
+        (4, None, "Checked", None),
+        (5, None, "biotech", "No postings"),
+    ]
+    assert all("v00000004" in file for file in store.master().inputFiles())

@@ -13,7 +13,7 @@ from rolesieve.jobs.label_store import LabelStore
 from rolesieve.operators.frames import MissingColumnError
 from rolesieve.plans import corrections
 from rolesieve.plans.deliveries import csv_files_in
-from rolesieve.plans.master import industry_lists
+from rolesieve.plans.master import named_industries
 from rolesieve.plans.returned_labels import ReturnedBatches
 from rolesieve.plans.training_rows import held_back_rows, training_rows
 from rolesieve.rubric import ADJACENT, CONTEXT_ONLY, CORE, EXCLUDE
@@ -100,9 +100,10 @@ def test_merging_keeps_the_last_record_by_name_and_reports_what_it_did(spark, tm
         "old/batch_9.csv": "job_id\n12\n",
     }
     folder = Folder(spark, write_files(tmp_path / "in", files))
-    version = labels.merge_batches(folder, Output(spark, str(tmp_path / "out")), ["extra"])
+    version = labels.merge_batches(folder, Output(spark, str(tmp_path / "out")))
     merged = rows(version.csv("merged"), "job_id", "ai_manual_label", "ai_role", "extra")
-    assert merged == [(12, CORE, None, None), (13, None, "only", "kept")]
+    assert merged == [("12.0", CORE, None, None), ("13", None, "only", "kept")]
+    assert "extra" in version.report.pop("columns")
     assert version.report == {"n_files": 3, "n_unreadable": 1, "n_records": 3, "n_merged": 2}
     surplus = rows(version.csv("duplicates"), "key_column", "n_surplus")
     assert surplus == [("agent_row_id", 1), ("job_id", 1)]
@@ -114,7 +115,28 @@ def test_without_any_id_column_all_records_stay_and_a_warning_is_logged(spark, t
     folder = Folder(spark, write_files(tmp_path / "in", {"a.csv": "ai_role,other\nx\nx\n"}))
     assert labels.merge_batches(folder, Output.temporary(spark)).report["n_merged"] == 2
     assert "column job_id" in caplog.text and "column agent_row_id" in caplog.text
-    assert "1 files have other columns" in caplog.text
+
+
+def test_columns_that_spark_would_confuse_are_all_kept(spark, tmp_path):
+    files = {"a.csv": "job_id,x.y,X.y,,row_no,x.y,JOB_ID\n1,a,b,c,d,e,f\n", "b.csv": " job_id\n"}
+    folder = Folder(spark, write_files(tmp_path, files))
+    fields = labels.read_merged_fields(labels.merge_batches(folder, Output.temporary(spark)))
+    assert set(rows(fields, "source_batch_file", "row_no", "job_id")) == {("a.csv", 1, 1)}
+    expected = {"job_id": "1", "x.y": "a", "X.y": "b", "": "c", "row_no": "d", "JOB_ID": "f"}
+    assert dict(rows(fields, "column_name", "value")) == expected | {" job_id": None}
+
+
+def test_ten_thousand_confidences_give_all_report_tables(spark):
+    cleaned = spark.range(10_050).selectExpr(
+        "'Core' AS clean_label",
+        "'1' AS clean_intensity",
+        "'Data' AS clean_role",
+        "format_string('0.%05d', id) AS agent_loop_confidence",
+    )
+    version = labels.write_reports(cleaned, Output.temporary(spark))
+    header, core, total = written_lines(version.path_of("label_by_confidence"))
+    assert len(header) == 10_052 and core[1:] == total[1:] == ["1"] * 10_050 + ["10050"]
+    assert len(written_lines(version.path_of("confidence"))) == 10_051
 
 
 def test_a_folder_without_csv_files_cannot_be_merged(spark, tmp_path):
@@ -157,7 +179,7 @@ def test_reports_are_sorted_and_skip_absent_columns(spark, reviewed):
 def test_a_stopped_run_resumes_and_writes_everything(spark, data_dirs, tmp_path, monkeypatch):
     tables, out = Tables(spark, data_dirs["awkward"]), str(tmp_path / "out")
     returned = write_files(tmp_path / "in", {"a.csv": "job_id\n1\n500\n\"\"\n"})
-    industries = industry_lists(tables["job_industries"], tables["industries"])
+    industries = named_industries(tables.raw)
     arguments = (spark, returned, tables["reviewed_labels"], out, tables.lexicons, industries)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(labels, "write_reports", stop)
@@ -205,7 +227,7 @@ def test_a_load_reads_only_new_files_and_can_be_stopped_and_repeated(spark, tmp_
     store = LabelStore(Output(spark, str(tmp_path / "store")))
     folder = Folder(spark, write_files(tmp_path / "in", {"b.csv": "job_id,ai_role\n1,first\n"}))
     store.load_folder(folder)
-    late = {"b.csv": "job_id\n9\n", "a.csv": "job_id,ai_role\n1,early name\n2,new\n", "c.csv": ""}
+    late = {"b.csv": "job_id\n9\n", "a.csv": "job_id,ai_role,more\n1,early\n2,new,m\n", "c.csv": ""}
     write_files(tmp_path / "in", late)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(IncrementalTables, "add", stop)
@@ -213,7 +235,7 @@ def test_a_load_reads_only_new_files_and_can_be_stopped_and_repeated(spark, tmp_
     assert rows(store.labels(), "job_id", "ai_role", "n_versions") == [(1, "first", 1)]
 
     assert store.load_folder(folder).number == store.load_folder(folder).number
-    stored = rows(store.labels(), "job_id", "ai_role", "n_versions")
-    assert stored == [(1, "first", 2), (2, "new", 1)]
+    stored = rows(store.labels(), "job_id", "ai_role", "n_versions", "more")
+    assert stored == [(1, "first", 2, None), (2, "new", 1, "m")]
     loaded = rows(store.files(), "source_batch_file", "error")
     assert loaded == [("a.csv", None), ("b.csv", None), ("c.csv", "no_header")]

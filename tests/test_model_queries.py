@@ -1,18 +1,20 @@
 """The model queries on the supplied labels: against the exact optimum, and by held-out accuracy."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rolesieve.functions.text import model_text
 from rolesieve.models.classifier import INTERCEPT
-from rolesieve.models.experiments import REJECTED
+from rolesieve.plans.domain import SCIENCE, WORK_ROLE
+from rolesieve.plans.master import posting_master
 from rolesieve.plans.training_rows import held_back_rows, training_rows
-from rolesieve.queries import features, models, predictions
+from rolesieve.queries import domain, features, models, predictions
 from rolesieve.queries.labels import cleaned_labels
-from rolesieve.rubric import EXCLUDE, LABELS_BY_SHORT_NAME, LEVELS_BY_SHORT_NAME
+from rolesieve.rubric import EXCLUDE, LABELS_BY_SHORT_NAME, LEVELS_BY_SHORT_NAME, REJECTED
 from rolesieve.sources.tables import Tables
 from tests.exact_models import ExactModel
 from tests.support import rows
@@ -216,3 +218,39 @@ def test_the_whole_archive_is_scored(run, tables, training, gate, level):
     assert_near_optimum(gate, list(texts.values()), [row[3:5] for row in result])
     passed = [row for row in result if row.relevant]
     assert_near_optimum(level, [texts[row.job_id] for row in passed], [row[5:] for row in passed])
+
+
+def test_each_bundle_scores_the_archive_on_its_own_fields(run, tables, training, gate):
+    learned_from = dict(run(features.context_model_text))
+    labels = [row.label for row in training.values()]
+    with_context = ExactModel([learned_from[one] for one in training], labels, tables.lexicons)
+    fields = ["title", "job_skill_names", "description"]
+    fields += ["company_industry_names", "company_specialities", "company_description"]
+    postings = posting_master(tables.raw).groupBy("job_id")
+    wanted = {"plain": (gate, ["title", "description"]), "context": (with_context, fields)}
+    result = sorted(run(predictions.score_on_trained_fields))
+    for bundle, (exact, names) in wanted.items():
+        texts = dict(rows(postings.agg(model_text(*map(F.min, names)))))
+        n_known = np.count_nonzero(exact.features(list(texts.values())), axis=1)
+        scored = [row for row in result if row.bundle == bundle]
+        assert [row[1:4] for row in scored] == list(zip(texts, map(len, texts.values()), n_known))
+        assert_near_optimum(exact, list(texts.values()), [row[4:] for row in scored])
+
+
+def test_integration_is_counted_by_label_where_there_is_one_and_else_as_predicted(run, training):
+    answers = {row.job_id: row.prediction for row in run(predictions.retrain_and_score_corpus)}
+    answers |= {one: row.level if row.label != EXCLUDE else None for one, row in training.items()}
+    expected = defaultdict(Counter)
+    for posting in run(domain.classify_domain_pool):
+        for taxonomy in (SCIENCE, WORK_ROLE):
+            group = taxonomy.lexicon, posting[taxonomy.column], posting.job_id in training
+            expected[group][answers[posting.job_id] or REJECTED] += 1
+    result = run(predictions.integration_by_category)
+    assert len(result) == 5 * len({group[:2] for group in expected})
+    for row in result:
+        labelled, predicted = (expected[row.taxonomy, row.category, how] for how in (True, False))
+        assert row.n_category == labelled.total() + predicted.total()
+        for kind, counts in (("labelled", labelled), ("predicted", predicted)):
+            assert row[f"n_{kind}"] == counts[row.outcome]
+            share = 100 * counts[row.outcome] / counts.total() if counts else None
+            assert row[f"pct_{kind}"] == pytest.approx(share)

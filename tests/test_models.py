@@ -17,8 +17,9 @@ from rolesieve.jobs import training as jobs
 from rolesieve.models import softmax, sparse
 from rolesieve.models.cascade import Cascade
 from rolesieve.models.classifier import DESCRIPTION_FILE, BundleError, TextClassifier
-from rolesieve.models.experiments import REJECTED, cascade_predictions
+from rolesieve.models.experiments import cascade_predictions
 from rolesieve.models.folds import possible_folds, with_folds
+from rolesieve.models.forest import ForestSettings, fit_forest
 from rolesieve.models.sparse import BandedRows, SparseRows
 from rolesieve.models.training import (
     LEVEL,
@@ -28,11 +29,14 @@ from rolesieve.models.training import (
     TrainingSettings,
 )
 from rolesieve.models.vocabulary import VocabularyRules
+from rolesieve.operators.frames import MissingColumnError
 from rolesieve.plans.training_rows import training_rows
-from rolesieve.rubric import ADJACENT, CONTEXT_ONLY, CORE, EXCLUDE
+from rolesieve.rubric import ADJACENT, CONTEXT_ONLY, CORE, EXCLUDE, REJECTED
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import SCHEMAS
+from rolesieve.streaming.io import table_stream
+from rolesieve.streaming.predictions import start_answering
 from tests import awkward
 from tests.exact_models import ExactModel
 from tests.support import Stop, plan_of, rows, stop, table, write_files
@@ -282,3 +286,33 @@ def test_scoring_resumes_without_training_again(spark, sample, tmp_path, monkeyp
     scored = predictions.retrain_and_score(*arguments).parquet("scored")
     ids = sorted(posting["job_id"] for posting in awkward.POSTINGS)
     assert rows(scored, "job_id", "in_training") == [(one, 0 <= one < 152) for one in ids]
+
+
+def test_the_forest_gets_every_feature_and_no_more_rows_than_allowed(training):
+    small = ForestSettings(n_trees=1, max_depth=1, max_rows=50)
+    forest = fit_forest(training.examples(LEVEL), len(training.classes(LEVEL)), small)
+    assert forest.numFeatures == training.space(LEVEL).width
+    assert forest.summary.predictions.count() == 50
+
+
+def test_models_are_served_exactly_the_fields_that_they_learned_from(spark, cascade, tmp_path):
+    def trained_on(*columns: str) -> Cascade:
+        models = (cascade.gate, cascade.level)
+        return Cascade(*(replace(model, text_columns=columns) for model in models))
+
+    wide = trained_on("title_for_agent", "job_skill_names", "description_for_agent")
+    deliveries, output = table(spark, SCHEMAS["predict_requests"], []), Output.temporary(spark)
+    stream = table_stream(spark, str(tmp_path), "predict_requests")
+    posting = table(spark, "title string, description string", [(None, None)])
+    for attempt in (
+        lambda: predictions.answer_requests(deliveries, wide, output),
+        lambda: start_answering(stream, wide, output.path),
+        lambda: wide.gate.score(posting),
+    ):
+        with pytest.raises(MissingColumnError, match="job_skill_names"):
+            attempt()
+    with pytest.raises(BundleError, match="title"):
+        predictions.answer_requests(deliveries, trained_on("title"), output)
+    skilled = posting.withColumn("job_skill_names", F.lit(TOPICS[CORE]))
+    assert rows(wide.answer_postings(skilled), "relevance_prediction") == [(CORE,)]
+    assert rows(cascade.gate.score(skilled), "text_chars", "n_known") == [(1, 0)]

@@ -12,13 +12,8 @@ from pyspark.sql import functions as F
 
 from rolesieve.operators import counts, frames, joins, ordering
 from rolesieve.operators.crosstabs import Crosstab, crosstabs, widen
-from tests.support import plan_of, rows, settings, table
-
-# Makes small inputs run as large ones do: shuffled, and in many tasks.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-}
+from rolesieve.operators.sieve import sieve
+from tests.support import AS_IF_LARGE, largest_share, plan_of, rows, settings, table
 
 
 @pytest.fixture
@@ -168,11 +163,12 @@ def test_duplicate_audit_counts_null_as_one_value(spark):
     assert rows(counts.duplicate_audit(ids, ["id"])) == [("id", 6, 3, 3, 2)]
 
 
-def test_either_axis_of_a_crosstab_may_be_the_long_one(spark, events):
+def test_either_axis_of_a_crosstab_may_be_the_long_one(spark, events, as_if_large):
     df = frame(spark, events)
+    n_cells = len({key for key, *_ in events}) * len({value for *_, value in events})
     for crosstab in (Crosstab("key", "value"), Crosstab("value", "key")):
-        narrow = rows(crosstabs(df, {"t": crosstab}, max_axis_values=4))
-        assert narrow == rows(crosstabs(df, {"t": crosstab}))
+        narrow = rows(crosstabs(df, {"t": crosstab}))
+        assert sum(kind == "cell" for _, kind, *_ in narrow) == n_cells
         totals = Counter()
         for _, kind, _, _, n in narrow:
             totals[kind] += n
@@ -184,3 +180,21 @@ def test_wide_crosstab_keeps_values_apart_that_would_clash_as_column_names(spark
     wide = widen(crosstabs(df, {"t": Crosstab("r", "c")}), "t", row_header="r")
     assert wide.columns == ["r", "(blank)", "All_", "X", "x_", "All"]
     assert wide.collect() == [("All", 0, 0, 0, 1, 1), ("b", 1, 1, 1, 0, 3), ("All", 1, 1, 1, 1, 4)]
+
+
+def test_a_key_that_is_hot_on_the_right_is_spread_and_loses_nothing(spark, as_if_large):
+    left = table(spark, "key bigint, l int", [(7, 1), (7, 2), (8, 3), (9, 4), (None, 5)])
+    right = spark.range(4_000).selectExpr("if(id < 3999, 7L, 8L) AS key", "id AS r")
+    hot, hot_on_right = (joins.hot_keys(side, "key", rows_per_salt=50) for side in (left, right))
+    joined = joins.salted_left_join(left, right, "key", hot, "l", hot_on_right, "r")
+    assert rows(joined, "key", "l", "r") == rows(left.join(right, "key", "left"))
+    assert largest_share(joined) < 0.4
+
+
+def test_the_sieve_passes_all_rows_with_a_partner_and_few_others(spark):
+    wide = spark.range(20_000).selectExpr("int(nullif(id, 5)) AS id", "id AS _word", "id AS _BITS")
+    maybe, never = sieve(wide, "id", spark.range(0, 20_000, 10))
+    passed = {key for (key,) in rows(maybe, "id")}
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2_400
+    assert maybe.columns == wide.columns and len(passed) + never.count() == 20_000
+    assert sieve(wide, "id", spark.range(0)).maybe.isEmpty()

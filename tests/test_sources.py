@@ -8,12 +8,15 @@ import pytest
 
 from rolesieve.operators.frames import MissingColumnError
 from rolesieve.plans.deliveries import inventory
+from rolesieve.sources import folders, increments
+from rolesieve.sources.csv_tables import HeaderMismatchError, read_csv
 from rolesieve.sources.folders import Folder
-from rolesieve.sources.increments import IncrementalTables
-from rolesieve.sources.outputs import Output
+from rolesieve.sources.increments import AppendedTable, IncrementalTables
+from rolesieve.sources.outputs import HINT_FILE, Output
 from rolesieve.sources.scratch import materialize, shared_folder
+from rolesieve.sources.storage import Location
 from rolesieve.sources.tables import JOIN_KEYS, find_raw_tables, read_lexicons
-from tests.support import Stop, rows, table, write_files
+from tests.support import Stop, rows, stop, table, write_files
 
 ODD_FILES = {
     "a/é [1] 50%.csv": "x\r\n",
@@ -85,6 +88,22 @@ def test_a_large_csv_table_may_come_in_parts(spark, tmp_path):
     assert rows(raw.postings, "job_id") == [(1,), (2,)]
 
 
+def test_csv_parts_with_different_headers_are_refused(spark, tmp_path):
+    alike = {"a.csv": "x,y\n1,10\n", "b.csv": '\N{BYTE ORDER MARK}x,"y"\r\n2,20', "c.csv": ""}
+    assert rows(read_csv(spark, write_files(tmp_path, alike))) == [("1", "10"), ("2", "20")]
+    with pytest.raises(HeaderMismatchError, match="a.csv.*d.csv"):
+        read_csv(spark, write_files(tmp_path, {"d.csv": "\N{BYTE ORDER MARK}y,x\n30,3\n"}))
+
+
+def test_a_tree_under_one_subfolder_is_listed_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "ENTRIES_PER_BATCH", 3)
+    paths = [f"only/{number}/deep/file" for number in range(40)]
+    listed = Folder(spark, write_files(tmp_path, dict.fromkeys(paths, ""))).files()
+    assert rows(listed, "file_path") == sorted(zip(paths))
+    written_by = [file for file in listed.inputFiles() if "part-00000" not in file]
+    assert len(written_by) > 8
+
+
 def test_a_missing_table_or_key_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="job_skills.csv"):
         find_raw_tables(spark, write_files(tmp_path / "a", csv_archive(job_skills=None)))
@@ -146,3 +165,31 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tm
     assert rows(stored.current_rows()) == [(None, "f"), (1, "e"), (2, "g"), (2, "g")]
     read = stored.current_rows().inputFiles()
     assert not any("v00000001" in file or "v00000002" in file for file in read)
+
+
+def test_the_newest_version_is_found_without_a_listing_and_also_without_the_hint(
+    spark, tmp_path, monkeypatch
+):
+    output = Output(spark, str(tmp_path))
+    with output.publish():
+        pass
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "child_names", stop)
+        for _ in range(199):
+            with output.publish():
+                pass
+        assert output.current().number == 200
+    for hint in ("", "7", "999"):
+        (tmp_path / HINT_FILE).write_text(hint)
+        assert output.current().number == 200
+
+
+def test_many_appends_leave_few_parts_that_one_report_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(increments, "FOLDED_PARTS", 3)
+    output = Output(spark, str(tmp_path))
+    appended = AppendedTable(output, "t")
+    for number in range(13):
+        with output.publish() as version:
+            appended.append(version, spark.range(number, number + 1, numPartitions=1))
+    assert rows(appended.read()) == list(zip(range(13)))
+    assert output.current().report["parts"] == [[13, 0], [12, 1], [9, 2]]

@@ -8,13 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from rolesieve.jobs.label_store import LabelStore
+from rolesieve.jobs.labels import read_returned
 from rolesieve.plans import requests, scoring
 from rolesieve.plans.scoring import POOLS, SCORE_COLUMNS, PoolRules
 from rolesieve.queries.features import training_set
+from rolesieve.sources.folders import Folder
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import SCHEMAS, Tables
+from rolesieve.streaming import monitor
 from rolesieve.streaming.candidates import CandidateStream, read_candidates
-from rolesieve.streaming.io import drop_folder_stream, table_stream
+from rolesieve.streaming.io import table_stream
 from rolesieve.streaming.labels import start_label_upserts
 from rolesieve.streaming.monitor import read_hours, start_monitor
 from rolesieve.streaming.predictions import read_answers, read_quarantine, start_answering
@@ -37,14 +40,15 @@ def deliver(inbox: Path, name: str, records) -> None:
     pq.write_table(arrow_table(SCHEMAS[name], records), inbox / f"delivery_{number}.parquet")
 
 
-def test_streamed_answers_equal_the_batch_answers(spark, data_dirs, inbox, out):
+def test_streamed_answers_equal_the_batch_answers(spark, data_dirs, inbox, out, capsys):
     cascade = training_set(spark, data_dirs["tiny"]).fit_cascade()
     deliveries = [Tables(spark, data_dirs[d])["predict_requests"] for d in ("tiny", "awkward")]
     for delivery in deliveries:
         deliver(inbox, "predict_requests", rows(delivery))
         stream = table_stream(spark, str(inbox), "predict_requests")
-        for query in start_answering(stream, cascade, out):
-            query.awaitTermination()
+        (query := start_answering(stream, cascade, out)).awaitTermination()
+    query.explain()
+    assert capsys.readouterr().out.count("read_json_members(") == 1
     checked = requests.check_requests(deliveries[0].union(deliveries[1]))
     both = (read_answers(spark, out), cascade.answer(requests.valid_requests(checked)))
     assert_close(*(rows(requests.flat_answers(one, "request_id", "sent_at")) for one in both))
@@ -81,7 +85,9 @@ def test_replayed_postings_are_appended_once(spark, data_dirs, inbox, out, monke
     assert before and rows(read_candidates(spark, out, "broad"), "job_id") == before
 
 
-def test_the_monitor_corrects_old_hours_and_knows_late_repeats(spark, inbox, out):
+def test_the_monitor_corrects_old_hours_and_knows_late_repeats(spark, inbox, out, monkeypatch):
+    monkeypatch.setattr(monitor, "BATCHES_BETWEEN_COMPACTIONS", 1)
+
     def request(request_id, sent_at, body):
         return json.dumps({"request_id": request_id, "sent_at": sent_at, "body": body}) + "\n"
 
@@ -98,11 +104,12 @@ def test_the_monitor_corrects_old_hours_and_knows_late_repeats(spark, inbox, out
         (datetime(2024, 3, 10, 2), 2, 2, 1, 1),
         (datetime(2025, 1, 1, 0), 1, 0, 0, 0),
     ]
+    assert [version.read("hours").count() for version in Output(spark, out).history()] == [2, 1, 2]
 
 
 def test_labels_are_taken_back_and_a_replayed_delivery_counts_once(spark, inbox, out, monkeypatch):
     def run():
-        start_label_upserts(drop_folder_stream(spark, str(inbox)), out).awaitTermination()
+        start_label_upserts(Folder(spark, str(inbox)), out).awaitTermination()
 
     store, load = LabelStore(Output(spark, out)), LabelStore.load
     header = "job_id,ai_manual_label\n"
@@ -124,3 +131,19 @@ def test_labels_are_taken_back_and_a_replayed_delivery_counts_once(spark, inbox,
         ("c [1].csv", None),
         ("d.csv", "open_quote"),
     ]
+
+
+def test_the_label_stream_takes_in_every_file_and_column_that_a_merge_does(spark, inbox, out):
+    returned, store = Folder(spark, str(inbox)), LabelStore(Output(spark, out))
+    redo = "job_id,ai_manual_label,description_for_agent\n1,Unsure,seen\n"
+    steps = [
+        ({"a.csv": "ai_manual_label\nCore\nCore\n"}, [("Core", 2, 0)]),
+        ({"empty.csv": ""}, [("Core", 2, 0)]),
+        ({"_redo.csv": redo}, [("Core", 1, 1), ("Unsure", 1, 0)]),
+    ]
+    for files, distribution in steps:
+        write_files(inbox, files)
+        start_label_upserts(returned, out).awaitTermination()
+        assert rows(store.distribution()) == distribution
+        assert rows(store.files()) == rows(read_returned(returned).audit())
+    assert rows(store.labels(), "job_id", "description_for_agent") == [(None, None), (1, "seen")]
