@@ -4,8 +4,6 @@ Labels adapt the grammar in two ways. They add insulting words and stems to its
 language, and they calibrate how the scores of a document's clauses become a probability.
 """
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -14,50 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rolesieve.llm.documents import (
-    batch_of,
-    doc_id,
-    id_and_text,
-    rows_of,
-    small_batches,
-    text_or_empty,
-)
-from rolesieve.llm.toxicity_grammar import (
-    INSULT,
-    STEM_MARK,
-    Grammar,
-    english_lexicon,
-    normalise,
-    tokens,
-)
+from rolesieve.llm.documents import batch_of, doc_id, id_and_text, text_or_empty
+from rolesieve.llm.toxicity_grammar import Grammar
+from rolesieve.llm.toxicity_lexicon import LexiconSettings, learn_insults
 from rolesieve.operators.frames import keep_where, unused_name
 from rolesieve.sources.scratch import materialize
 
 THRESHOLD = 0.3
-STEM_LENGTHS = range(4, 10)
 
-# The log odds without labels: a constant, and factors for evidence and for evidence per word.
+# The log odds without labels: a constant, and factors for the evidence and for its density.
 DEFAULT_COEFFICIENTS = (-4.0, 3.0, 0.0)
 
 _EVIDENCE = pa.schema({"evidence": pa.float64(), "n_chars": pa.int64(), "clause": pa.string()})
-_TERMS = pa.schema({"entry": pa.string(), "n": pa.int64(), "n_toxic": pa.int64()})
-_TERMS_PER_FLUSH = 400_000
-
-
-@dataclass(frozen=True)
-class ToxicitySettings:
-    """What is learned from labels.
-
-    At most ``max_examples`` labelled documents are used, drawn by a hash of their ids. A word or
-    stem is a candidate insult if at least ``min_purity`` of its documents are toxic; the
-    ``max_candidates`` best are tried. One is kept if it is the best explanation of ``min_support``
-    toxic documents, which leaves out the words that merely stand near abuse.
-    """
-
-    max_examples: int = 40_000
-    min_purity: float = 0.9
-    min_support: int = 2
-    max_candidates: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -88,23 +54,27 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 40_000,
+    settings: LexiconSettings = LexiconSettings(),
 ) -> ToxicityModel:
     """Adapt the English grammar to ``labels`` (``doc_id``, ``toxic``); without any it stays as is.
 
-    Null labels and ids are ignored. An id or a text that is labelled several times counts once, as
-    toxic if any label says so.
+    At most ``max_examples`` labelled documents are used, drawn by a hash of their ids. Null labels
+    and ids are ignored. An id or a text that is labelled several times counts once, as toxic if any
+    label says so.
     """
     verdicts = labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("boolean")).dropna()
     drawn = (
         verdicts.groupBy("doc_id")
         .agg(F.bool_or("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"))
-        .limit(settings.max_examples)
+        .limit(max_examples)
     )
     labelled = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.bool_or("toxic").alias("toxic")))
-    grammar = Grammar(_learn_insults(examples, settings))
+    grammar = Grammar(learn_insults(examples, settings))
 
     weighed = _with_evidence(examples, grammar, "found")
     seen = weighed.select("found.evidence", "found.n_chars", "toxic").toArrow()
@@ -150,64 +120,3 @@ def _with_evidence(docs: DataFrame, grammar: Grammar, name: str) -> DataFrame:
         return batch_of((weigh(text.as_py()) for text in texts), _EVIDENCE).to_struct_array()
 
     return docs.withColumn(name, evidence(text_or_empty()))
-
-
-def _entries(text: str) -> set[str]:
-    """Every lexicon entry that would match in a text: its words, and their stems."""
-    words = {word for word in set(tokens(normalise(text))) if word.isalpha()}
-    stems = {word[:length] for length in STEM_LENGTHS for word in words if len(word) >= length}
-    return words | {stem + STEM_MARK for stem in stems}
-
-
-def _count_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    in_all, in_toxic = Counter(), Counter()
-
-    def flush() -> pa.RecordBatch:
-        counts = [list(in_all), list(in_all.values()), [in_toxic[entry] for entry in in_all]]
-        in_all.clear()
-        in_toxic.clear()
-        return pa.record_batch(counts, schema=_TERMS)
-
-    for batch in small_batches(batches):
-        for text, toxic in rows_of(batch):
-            in_all.update(entries := _entries(text))
-            in_toxic.update(entries if toxic else ())
-        if len(in_all) > _TERMS_PER_FLUSH:
-            yield flush()
-    yield flush()
-
-
-def _learn_insults(examples: DataFrame, settings: ToxicitySettings) -> dict[str, float]:
-    """The weights of new insults, and of the built-in ones that the examples contain.
-
-    A weight is the share of toxic documents among those with the entry, drawn towards its weight
-    without labels as if by one more document.
-    """
-    known = {word: found[INSULT] for word, found in english_lexicon().items() if INSULT in found}
-    per_task = examples.mapInArrow(_count_entries, from_arrow_schema(_TERMS))
-    counts = per_task.groupBy("entry").agg(*(F.sum(name).alias(name) for name in ("n", "n_toxic")))
-    is_known, n, n_toxic = F.col("entry").isin(list(known)), F.col("n"), F.col("n_toxic")
-    is_pure = n_toxic >= settings.min_purity * n
-    # Zero at the least purity, and the number of documents for an entry that is never harmless.
-    merit = n_toxic - settings.min_purity * n
-    ranked = (
-        counts.where(is_known | is_pure & (n_toxic >= settings.min_support))
-        .orderBy(is_known.desc(), merit.desc(), F.length("entry").desc(), "entry")
-        .limit(settings.max_candidates)
-        .withColumn("is_pure", is_pure)
-        .collect()
-    )
-    ranks = {row.entry: rank for rank, row in enumerate(ranked) if row.is_pure}
-
-    @F.arrow_udf("string")
-    def best_explanation(texts: pa.Array) -> pa.Array:
-        present = (ranks.keys() & _entries(text.as_py()) for text in texts)
-        return pa.array([min(found, key=ranks.get, default=None) for found in present], "string")
-
-    votes = examples.where("toxic").groupBy(best_explanation("text").alias("entry")).count()
-    kept = {row.entry for row in votes.where(F.col("count") >= settings.min_support).collect()}
-    return {
-        row.entry: (row.n_toxic + known.get(row.entry, 0.0)) / (row.n + 1)
-        for row in ranked
-        if row.entry in kept or row.entry in known
-    }

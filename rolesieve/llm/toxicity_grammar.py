@@ -39,7 +39,7 @@ UNTARGETED = {ABUSE: 0.5, THREAT: 0.05}
 # Over how many further words an intent or a negation reaches.
 REACH = 3
 
-# A lexicon entry that ends in this mark stands for all words that start with it.
+# A lexicon entry that ends in this mark stands for the longer words that start with it.
 STEM_MARK = "*"
 
 _TOKEN = re.compile(r"\w+(?:'\w+)?|[\"“”„«»]")
@@ -130,7 +130,8 @@ class Grammar:
         self._lexicon = english_lexicon()
         for entry, weight in self.insults.items():
             self._lexicon.setdefault(entry, {})[INSULT] = weight
-        self._stem_lengths = {len(entry) - 1 for entry in self.insults if entry.endswith(STEM_MARK)}
+        lengths = {len(entry) - 1 for entry in self.insults if entry.endswith(STEM_MARK)}
+        self._stem_lengths = sorted(lengths, reverse=True)
         stages = (
             insult_transducer(),
             threat_transducer(),
@@ -168,12 +169,14 @@ class Grammar:
         return INSULT in readings or VIOLENCE in readings
 
     def _readings(self, word: str) -> Mapping[str, float]:
-        """A possible attack may also be a plain word, so that each is tried as the clause's one."""
+        """The readings of a word, whose own entry beats its stems, and a long stem a short one.
+
+        A possible attack may also be a plain word, so that each is tried as the clause's one.
+        """
         readings = self._lexicon.get(word, {})
         for length in self._stem_lengths:
-            stem = self._lexicon.get(word[:length] + STEM_MARK)
-            if stem and stem[INSULT] > readings.get(INSULT, 0):
-                readings = readings | stem
+            if not readings and len(word) > length:
+                readings = self._lexicon.get(word[:length] + STEM_MARK, {})
         can_attack = INSULT in readings or VIOLENCE in readings
         return readings | _PLAIN if can_attack else readings or _PLAIN
 
