@@ -11,7 +11,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolesieve.llm.hashing import scramble
@@ -88,10 +88,12 @@ def assign_shards(df: DataFrame, n_shards: int, seed: int = 0, key: str = "doc_i
     rows, twin = df.drop("row_number", "shard", "slot"), unused_name(df, "key")
     size, n_keys = rows.agg(F.count("*"), F.count_distinct(key)).first()
     if size == n_keys:
-        keys = _number_in_order(rows.select(F.col(key).alias(twin)), F.col(twin))
+        keys = _number_in_order(rows.select(F.col(key).alias(twin)), twin)
         numbered = rows.join(keys, F.col(key) == F.col(twin)).drop(twin)
     else:
-        numbered = _number_in_order(rows, F.col(key), F.xxhash64(F.to_json(F.struct("*"))))
+        # Copies are interchangeable, so their partition may split them without changing the result.
+        tie = F.struct(F.xxhash64(F.to_json(F.struct("*"))), F.spark_partition_id())
+        numbered = _number_in_order(rows.withColumn(twin, tie), key, twin).drop(twin)
 
     permutation = FeistelPermutation(size, seed)
 
@@ -113,7 +115,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
-def _number_in_order(df: DataFrame, *order: Column) -> DataFrame:
+def _number_in_order(df: DataFrame, *order: str) -> DataFrame:
     """Sort range by range, store the result, and add the sizes of the earlier ranges."""
     part, shift = unused_name(df, "part"), unused_name(df, "shift")
     ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
