@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rolesieve.functions.expressions import literal
 from rolesieve.llm.components import LINKS, DisjointSets, components
 from rolesieve.llm.documents import batch_of, doc_id, id_and_text, rows_of, small_batches
-from rolesieve.operators.frames import constant_table, union_by_name, unused_name
+from rolesieve.operators.frames import union_by_name, unused_name
 from rolesieve.operators.sieve import sieve
 from rolesieve.sources.scratch import materialize
 
@@ -184,11 +185,10 @@ def _buckets(distinct: DataFrame, radius: int, max_size: int) -> DataFrame:
     """
     crowded, masks, settled = distinct.withColumn("wider", F.lit(0).cast("long")), [0], []
     while masks:
-        splits = [(mask, narrower) for mask in masks for narrower in _narrower(mask, radius + 1)]
-        steps = constant_table(distinct.sparkSession, splits, "wider long, mask long")
-        routed = crowded.join(F.broadcast(steps), "wider").select(
-            "fingerprint", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")
-        )
+        splits = {str(mask): _narrower(mask, radius + 1) for mask in masks}
+        narrower = literal(splits, "map<string,array<long>>")[F.col("wider").cast("string")]
+        routed = crowded.select("fingerprint", F.explode(narrower).alias("mask"))
+        routed = routed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         if settled:
             routed = routed.distinct()
         can_split = 64 - F.bit_count("mask") > radius
