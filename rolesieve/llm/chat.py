@@ -1,39 +1,31 @@
-"""Conversations as training text that is proven to parse back into the same turns.
-
-The grammar is ``(open role separator text close)*``. Inside a role or a text, the escape character
-makes the first character of a marker, or itself, literal; before anything else it is plain text.
-A turn is rendered as it stands and parsed again. Only if the parser recovers something else is it
-escaped, more thoroughly with every try, so harmless backslashes and hashes stay as they were.
-"""
+"""Conversations as training text with a loss mask, and digests of what that text reads back as."""
 
 import hashlib
-import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rolesieve.llm.chat_template import ChatTemplate
 from rolesieve.llm.documents import batch_of, rows_of, small_batches, text_or_empty
+from rolesieve.operators.joins import MAX_HOT_KEYS
 
 PARTS = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
-        "n_turns": pa.int64(),
+        "is_whole": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
 )
-DIGESTS = pa.schema(
+_DIGEST = pa.struct(
     {
-        "conv_id": pa.int64(),
         "n_turns": pa.int64(),
         "turns_sha256": pa.string(),
         "loss_chars": pa.int64(),
@@ -41,124 +33,25 @@ DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_DIGESTS = pa.schema([("conv_id", pa.int64()), *_DIGEST])
+_PARTS_OR_DIGESTS = pa.schema([*PARTS, ("digest", _DIGEST)])
 _DIGESTS_PER_BATCH = 10_000
 _CHARS_PER_BATCH = 1 << 20
 
 
-class GrammarError(ValueError):
-    """A text is not a sequence of turns."""
-
-
-class Turn(NamedTuple):
-    """A recovered turn, and where its still escaped text lies in what was parsed."""
-
-    role: str
-    text: str
-    start: int
-    end: int
-
-
-@dataclass(frozen=True)
-class ChatTemplate:
-    """The markers around a turn, and the character that escapes them."""
-
-    open: str = "### "
-    separator: str = ": "
-    close: str = "</turn>"
-    escape: str = "\\"
-
-    def __post_init__(self) -> None:
-        markers = (self.open, self.separator, self.close)
-        if len(self.escape) != 1 or not all(markers) or self.escape in "".join(markers):
-            raise ValueError("Markers must not be empty or hold the single escape character")
-
-    def render(self, role: str, text: str) -> str:
-        """One turn on a line of its own, with the least escaping that survives the round trip."""
-        for in_role, in_text in self._escalation:
-            fields = (in_role.sub(self._protect, role), in_text.sub(self._protect, text))
-            rendered = f"{self.open}{self.separator.join(fields)}{self.close}\n"
-            if self._recovers(rendered, role, text):
-                return rendered
-        raise GrammarError(f"No escaping lets this template express a turn of {role!r}")
-
-    def parse(self, rendered: str) -> list[Turn]:
-        """The turns of a text, in one pass. A marker that is out of place is an error."""
-        turns, at = [], 0
-        while at < len(rendered):
-            if not rendered.startswith(self.open, at):
-                raise GrammarError(f"Expected {self.open!r} at {at}")
-            role_start = at + len(self.open)
-            role_end = self._field_end(rendered, role_start, self.separator)
-            start = role_end + len(self.separator)
-            end = self._field_end(rendered, start, self.close)
-            if not rendered.startswith("\n", at := end + len(self.close)):
-                raise GrammarError(f"Expected a line break at {at}")
-            role, text = rendered[role_start:role_end], rendered[start:end]
-            turns.append(Turn(self.unescape(role), self.unescape(text), start, end))
-            at += 1
-        return turns
-
-    def unescape(self, field: str) -> str:
-        return self._escaped.sub(r"\1", field)
-
-    def _recovers(self, rendered: str, role: str, text: str) -> bool:
-        try:
-            return [turn[:2] for turn in self.parse(rendered)] == [(role, text)]
-        except GrammarError:
-            return False
-
-    def _field_end(self, rendered: str, start: int, ending: str) -> int:
-        for token in self._scanners[ending].finditer(rendered, start):
-            if token[0] == ending:
-                return token.start()
-            if not token[0].startswith(self.escape):
-                raise GrammarError(f"Unescaped {token[0]!r} at {token.start()}")
-        raise GrammarError(f"Expected {ending!r} after {start}")
-
-    def _protect(self, conflict: re.Match) -> str:
-        return self.escape + conflict[0]
-
-    @cached_property
-    def _initials(self) -> str:
-        return f"[{re.escape(self.open[0] + self.separator[0] + self.close[0] + self.escape)}]"
-
-    @cached_property
-    def _escaped(self) -> re.Pattern:
-        return re.compile(f"{re.escape(self.escape)}({self._initials})")
-
-    @cached_property
-    def _scanners(self) -> dict[str, re.Pattern]:
-        return {
-            ending: re.compile(f"{self._escaped.pattern}|{_any_of(ending, self.open, self.close)}")
-            for ending in (self.separator, self.close)
-        }
-
-    @cached_property
-    def _escalation(self) -> list[tuple[re.Pattern, re.Pattern]]:
-        """What each try escapes in the role and in the text. The last one cannot fail."""
-        in_text = (self.open, self.close)
-        in_role = (*in_text, self.separator)
-        tries = [
-            (r"\A(?!)", r"\A(?!)"),
-            (_any_of(*in_role), _any_of(*in_text)),
-            (_any_of(*in_role, self.escape), _any_of(*in_text, self.escape)),
-            (self._initials, self._initials),
-        ]
-        return [(re.compile(role), re.compile(text)) for role, text in tries]
-
-
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Iterable[str] = ("assistant",),
     part_chars: int = 1 << 20,
+    turns_per_task: int = 20_000,
 ) -> DataFrame:
     """Render rows of (``conv_id``, ``turn``, ``role``, ``text``) as one text per conversation.
 
-    The result has ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``: the half-open
-    ranges of code points that hold what the ``loss_roles`` said. A conversation goes on in a new
-    part once it has ``part_chars``, so none has to fit into memory; its parts follow each other in
-    one partition. Turns are rendered and checked before the shuffle, wherever they are read.
+    The result has ``conv_id``, ``text`` and ``loss_spans``: the half-open ranges of code points
+    that hold what the ``loss_roles`` said. A conversation that reaches ``part_chars`` is not
+    ``is_whole`` and goes on in rows with a higher ``part``. One with more than ``turns_per_task``
+    is shared among tasks by ranges of its turns. Turns are rendered and checked before the shuffle.
 
     Null roles and texts are empty, and a long text is never cut. Turns without a number come last,
     ties go by the rendered turn, and a repeated row is a repeated turn. Rows without a ``conv_id``
@@ -170,54 +63,66 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    rendered = fields.mapInArrow(
-        partial(_render_batches, template=template), "conv_id long, turn long, line string"
+    rendered = _with_sections(fields, turns_per_task).mapInArrow(
+        partial(_render_batches, template=template),
+        "conv_id long, section long, turn long, line string",
     )
-    in_order = rendered.repartition("conv_id").sortWithinPartitions(
-        "conv_id", F.asc_nulls_last("turn"), "line"
+    in_order = rendered.repartition("conv_id", "section").sortWithinPartitions(
+        "conv_id", "section", F.asc_nulls_last("turn"), "line"
     )
     assemble = partial(
         _assemble, template=template, loss_roles=frozenset(loss_roles), part_chars=part_chars
     )
-    return in_order.select("conv_id", "line").mapInArrow(assemble, from_arrow_schema(PARTS))
+    return in_order.drop("turn").mapInArrow(assemble, from_arrow_schema(PARTS))
 
 
 def read_back_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse formatted conversations and sum each up, to compare it with its source.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn. ``loss_sha256`` and
-    ``loss_chars`` cover the unescaped text under the loss spans. The parts of a conversation must
-    follow each other, as ``format_conversations`` leaves them; they are read one at a time.
+    ``loss_chars`` cover the unescaped text under the loss spans. Whole conversations are digested
+    where they are. A hash cannot be split, so the parts of the others stream through one task.
     """
 
-    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(map(rows_of, small_batches(batches)))
-        digests = ((key, *_digest(own, template)) for key, own in groupby(rows, itemgetter(0)))
+    def digest_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            rows = [
+                (*row[:3], None, None, _digest([row], template)) if row[2] else (*row, None)
+                for row in rows_of(batch)
+            ]
+            yield batch_of(rows, _PARTS_OR_DIGESTS)
+
+    def finish(conv_id: int, rows: Iterator[tuple]) -> tuple:
+        *first, done = next(rows)
+        return conv_id, *(done.values() if done else _digest(chain([first], rows), template))
+
+    def digest_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digests = (finish(*group) for group in groupby(_all_rows(batches), itemgetter(0)))
         while some := list(islice(digests, _DIGESTS_PER_BATCH)):
-            yield batch_of(some, DIGESTS)
+            yield batch_of(some, _DIGESTS)
 
-    in_order = parts.select("conv_id", "part", "text", "loss_spans")
-    return in_order.mapInArrow(digest, from_arrow_schema(DIGESTS))
+    early = parts.select(PARTS.names).mapInArrow(digest_whole, from_arrow_schema(_PARTS_OR_DIGESTS))
+    in_order = early.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return in_order.mapInArrow(digest_rest, from_arrow_schema(_DIGESTS))
 
 
-def _digest(parts: Iterable[tuple], template: ChatTemplate) -> tuple[int, str, int, str, int]:
-    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = n_chars = 0
-    for expected, (conv_id, number, text, spans) in enumerate(parts):
-        if number != expected:
-            raise ValueError(f"The parts of conversation {conv_id} do not follow each other")
-        for turn in template.parse(text):
-            of_turns.update(f"{turn.role}\n{turn.text}\n".encode())
-            n_turns += 1
-        learned = "".join(template.unescape(text[span["start"] : span["end"]]) for span in spans)
-        of_loss.update(learned.encode())
-        loss_chars += len(learned)
-        n_chars += len(text)
-    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), n_chars
+def _with_sections(turns: DataFrame, turns_per_task: int) -> DataFrame:
+    """Cut the turn numbers of the longest conversations into ranges; the others get null."""
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.ceil(F.count("*") / turns_per_task).alias("n_sections"),
+        F.min("turn").alias("first_turn"),
+        F.max("turn").alias("last_turn"),
+    )
+    longest = sizes.where("n_sections > 1").orderBy(F.desc("n_sections"), "long_id")
+    same = F.equal_null("conv_id", "long_id")
+    placed = turns.join(F.broadcast(longest.limit(MAX_HOT_KEYS)), same, "left")
+    in_range = F.width_bucket("turn", "first_turn", "last_turn", "n_sections")
+    section = F.coalesce(in_range, F.col("n_sections") + 1)
+    return placed.select(*turns.columns, section.alias("section"))
 
 
-def _any_of(*markers: str) -> str:
-    return "|".join(map(re.escape, markers))
+def _all_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return chain.from_iterable(map(rows_of, small_batches(batches)))
 
 
 def _render_batches(
@@ -225,7 +130,7 @@ def _render_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         lines = [template.render(*turn) for turn in rows_of(batch.select(["role", "text"]))]
-        yield batch.select(["conv_id", "turn"]).append_column("line", pa.array(lines, pa.string()))
+        yield batch.select(["conv_id", "section", "turn"]).append_column("line", pa.array(lines))
 
 
 def _assemble(
@@ -234,13 +139,14 @@ def _assemble(
     loss_roles: frozenset[str],
     part_chars: int,
 ) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(map(rows_of, small_batches(batches)))
     parts, n_chars = [], 0
-    for conv_id, lines in groupby(rows, itemgetter(0)):
-        for number, text in enumerate(_join_up_to(map(itemgetter(1), lines), part_chars)):
-            turns = template.parse(text)
-            spans = [(turn.start, turn.end) for turn in turns if turn.role in loss_roles]
-            parts.append((conv_id, number, len(turns), text, spans))
+    for (conv_id, section), rows in groupby(_all_rows(batches), itemgetter(0, 1)):
+        texts = _join_up_to(map(itemgetter(2), rows), part_chars)
+        for part, text in enumerate(texts, start=(section or 0) << 32):
+            said = template.parse(text)
+            spans = [(turn.start, turn.end) for turn in said if turn.role in loss_roles]
+            is_whole = section is None and part == 0 and len(text) < part_chars
+            parts.append((conv_id, part, is_whole, text, spans))
             n_chars += len(text)
             if n_chars >= _CHARS_PER_BATCH:
                 yield batch_of(parts, PARTS)
@@ -258,3 +164,17 @@ def _join_up_to(lines: Iterable[str], enough: int) -> Iterator[str]:
             gathered, n_chars = [], 0
     if gathered:
         yield "".join(gathered)
+
+
+def _digest(parts: Iterable[tuple], template: ChatTemplate) -> tuple[int, str, int, str, int]:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = n_chars = 0
+    for text, spans in map(itemgetter(3, 4), parts):
+        for turn in template.parse(text):
+            of_turns.update(f"{turn.role}\n{turn.text}\n".encode())
+            n_turns += 1
+        learned = "".join(template.unescape(text[span["start"] : span["end"]]) for span in spans)
+        of_loss.update(learned.encode())
+        loss_chars += len(learned)
+        n_chars += len(text)
+    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), n_chars

@@ -6,8 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rolesieve.llm.chat import ChatTemplate, GrammarError, format_conversations, read_back_digests
-from tests.support import rows, table
+from rolesieve.llm.chat import format_conversations, read_back_digests
+from rolesieve.llm.chat_template import ChatTemplate, GrammarError
+from tests.support import AS_IF_LARGE, largest_share, rows, settings, table
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 TEMPLATES = [
@@ -57,7 +58,7 @@ def test_odd_rows_have_their_stated_place(spark):
     records += [(1, 0, "assistant", "🚀</turn>"), *[(None, 5, "user", "twice")] * 2]
     turns = table(spark, SCHEMA, records).withColumn("line", F.lit("extra")).repartition(3)
     nameless, first = rows(format_conversations(turns))
-    assert nameless == (None, 0, 2, "### user: twice</turn>\n" * 2, [])
+    assert nameless == (None, 0, True, "### user: twice</turn>\n" * 2, [])
     assert first[3].splitlines() == [
         r"### assistant: 🚀\</turn></turn>",
         "### : tie</turn>",
@@ -68,11 +69,14 @@ def test_odd_rows_have_their_stated_place(spark):
     assert read_back_digests(format_conversations(table(spark, SCHEMA, []))).isEmpty()
 
 
-def test_a_long_conversation_comes_in_parts_and_is_read_back_whole(spark):
+@pytest.mark.parametrize("turns_per_task", [100, 10_000])
+def test_a_long_conversation_comes_in_parts_and_is_read_back_whole(spark, turns_per_task):
     said = [(("user", "assistant")[at % 2], f"\\### {at}" * (at % 7)) for at in range(3_000)]
     said.append(("assistant", "x" * 2_000_000))
     turns = table(spark, SCHEMA, [(1, at, *turn) for at, turn in enumerate(said)]).repartition(4)
-    parts = format_conversations(turns, part_chars=1_000)
+    parts = format_conversations(turns, part_chars=1_000, turns_per_task=turns_per_task)
+    with settings(spark, AS_IF_LARGE):
+        assert (largest_share(parts) < 0.5) == (turns_per_task < len(said))
     sizes = [size for _, size in rows(parts.select("part", F.length("text")))]
     assert len(sizes) > 100 and max(sizes[:-1]) < 1_200
     learned = "".join(text for role, text in said if role == "assistant")
