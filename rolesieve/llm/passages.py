@@ -47,8 +47,9 @@ class PassageSettings:
 
     Paragraphs of ``min_words`` or more are similar from a Jaccard ``threshold`` on, over shingles
     of ``shingle_words``; at that similarity they collide with the given ``recall``. A verbatim
-    passage of ``min_words`` is always found, and goes except for at most ``min_words`` minus
-    ``anchor_words`` words at either end. Nothing shorter than ``anchor_words`` is ever removed.
+    passage of ``min_words`` is always found. It goes whole if it consists of whole lines; where it
+    starts or ends within a line, at most ``min_words - anchor_words`` of its words stay there.
+    Nothing shorter than ``anchor_words`` is ever removed.
     """
 
     min_words: int = 50
@@ -69,18 +70,18 @@ class Passages:
 
     def __init__(self, text: str, settings: PassageSettings):
         self.text, self.settings = text, settings
-        self._lines = [line.split() for line in text.lower().splitlines()]
-        self.words = list(chain.from_iterable(self._lines))
+        lines = [line.split() for line in text.lower().splitlines()]
+        self.words = list(chain.from_iterable(lines))
+        self._line_bounds = list(accumulate(map(len, lines), initial=0))
         hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, self.words))
         self._rolling = RollingHash(np.fromiter(hashes, np.uint64, len(self.words)))
 
     @cached_property
     def paragraphs(self) -> list[tuple[int, int, int]]:
         """The digest, first word and end of each paragraph that is long enough."""
-        bounds = pairwise(accumulate(map(len, self._lines), initial=0))
         return [
             (xxhash.xxh3_64_intdigest(self.wording(first, end).encode()) - (1 << 63), first, end)
-            for first, end in bounds
+            for first, end in pairwise(self._line_bounds)
             if end - first >= self.settings.min_words
         ]
 
@@ -88,14 +89,12 @@ class Passages:
         return " ".join(self.words[first:end])
 
     def signature(self, banding: Banding) -> tuple[np.ndarray, list[int], list[np.ndarray]]:
-        """The MinHashes of the sliding paragraphs; the digests and band keys of the real ones."""
+        """The anchors of the sliding paragraphs; the digests and band keys of the real ones."""
         spans = {digest: (first, end) for digest, first, end in self.paragraphs}
         width = self.settings.shingle_words
         shingles = self._rolling.runs(width)
         bands = [banding.keys(shingles[first : end - width + 1]) for first, end in spans.values()]
-        choices = self.settings.min_words - self.settings.anchor_words + 1
-        least = sliding_window_view(self._long_shingles(), choices).min(axis=1)
-        return np.unique(least), list(spans), bands
+        return self._anchors(), list(spans), bands
 
     def without(self, marks: np.ndarray) -> tuple[str, list[tuple[int, int]]]:
         """The text without the units that have one of these hashes, and the spans that went.
@@ -124,6 +123,15 @@ class Passages:
             return before, stop
         return start, after
 
+    def _anchors(self) -> np.ndarray:
+        """The least long shingle of every sliding paragraph, and those that start or end a line."""
+        shingles, width = self._long_shingles(), self.settings.anchor_words
+        n_stretches = len(self.words) - self.settings.min_words + 1
+        least = sliding_window_view(shingles, n_stretches).min(axis=0)
+        edges = np.add.outer(self._line_bounds, (0, -width))
+        at_edges = shingles[edges[(edges >= 0) & (edges < len(shingles))]]
+        return np.unique(np.concatenate([least, at_edges]))
+
     def _long_shingles(self) -> np.ndarray:
         return self._rolling.runs(self.settings.anchor_words).view(np.int64)
 
