@@ -16,6 +16,7 @@ from rolesieve.llm.documents import batch_of, doc_id, id_and_text, text_or_empty
 from rolesieve.llm.toxicity_grammar import Grammar
 from rolesieve.llm.toxicity_lexicon import LexiconSettings, learn_insults
 from rolesieve.operators.frames import keep_where, unused_name
+from rolesieve.operators.ordering import first_rows
 from rolesieve.sources.scratch import materialize
 
 THRESHOLD = 0.3
@@ -66,12 +67,8 @@ def train_toxicity_model(
     label says so.
     """
     verdicts = labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("boolean")).dropna()
-    drawn = (
-        verdicts.groupBy("doc_id")
-        .agg(F.bool_or("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
+    drawn = first_rows(per_id, "doc_id", [F.xxhash64("doc_id")], max_examples)
     labelled = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.bool_or("toxic").alias("toxic")))
     grammar = Grammar(learn_insults(examples, settings))
