@@ -31,7 +31,8 @@ ENGLISH = {
     TARGET: "he he's her him she she's them they they're u you you're your yourself",
 }
 # English insults that also have a harmless sense, and how much they weigh until labels say more.
-AMBIGUOUS = "clown disgusting dumb fool freak garbage jerk pathetic pig trash ugly useless worthless"
+AMBIGUOUS = """clown disgusting dumb fool freak garbage jerk pathetic pig trash ugly useless
+    worthless"""
 AMBIGUOUS_WEIGHT = 0.3
 
 INTENSIFIED, THREATENED, NEGATED, REPORTED = 1.5, 2.0, 0.1, 0.15

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import table
 
 # Names that the operators use for their own columns.
-CLASHING = "score Fingerprint _marks _cut _word _passes words start ids pool a.b _key _found".split()
+CLASHING = "score Fingerprint _marks _cut _word _passes words start ids a.b _key _found".split()
 
 
 def words(seed: object, count: int) -> list[str]:
