@@ -65,7 +65,7 @@ class TextClassifier:
         return with_prediction(rows, self.classes, softmax.probabilities(vector, [self.weights])[0])
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """``predict`` on exactly the fields that the model was trained on, which the rows must have.
+        """``predict`` on exactly the fields that the model learned from, which the rows must have.
 
         Also adds ``text_chars``, the length of that text, and ``n_known``, its vocabulary terms.
         """
