@@ -31,7 +31,7 @@ def run(spark, data_dirs, tmp_path):
 
 def test_from_the_archive_to_batches(spark, run, tmp_path):
     assert run("inspect-files {out} {out}/files", "files") == {"n_files": 1, "n_unreadable": 0}
-    n_rows = run("build-master {data} {out}/master", "master")["n_rows"]
+    n_rows = run("build-master {data} {out}/master --file-format csv", "master")["n_rows"]
     funnel = run("build-pools {out}/master {terms} {out}/pools --biotech-min 99", "pools")
     assert (funnel["n_total"], funnel["n_broad"]) == (n_rows, 0)
     n_pool = run("classify-pool {data} {terms} {out}/pool", "pool")["n_rows"]
@@ -42,7 +42,7 @@ def test_from_the_archive_to_batches(spark, run, tmp_path):
 
 
 def test_from_returned_files_to_the_summary(spark, run, tmp_path):
-    assert run("merge-labels {returned} {out}/merged --extra-fields a b", "merged")["n_merged"] == 1
+    assert run("merge-labels {returned} {out}/merged", "merged")["n_merged"] == 1
     run("upsert-labels {returned} {out}/store")
     run("stream-labels {returned} {out}/store")
     assert LabelStore(Output(spark, f"{tmp_path}/store")).labels().first().n_versions == 2
