@@ -3,16 +3,19 @@
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from rolesieve.llm.documents import batch_of, doc_id, small_batches, text_or_empty
+from rolesieve.session import shuffle_partitions
 
 PIECES = pa.schema(
     {
@@ -25,13 +28,15 @@ PIECES = pa.schema(
     }
 )
 
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
+_CACHE_BYTES = 64 << 20
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_PROBE = "It's  a test:\n\n 12 345 ,  naïve ́ ΟΔΟΣ 語 \t x "
+_WORDS_AT_ONCE = 256
+_PROBE = "It's  a test:\n\n 12 3.45 ,  na\xefve \u0301 ΟΔΟΣ 語?! a.\nb, \t x "
 
-# The bytes with which no white space starts in UTF-8.
+# Bytes by their role at a cut. No white space starts with one of the first kind in UTF-8.
 _STARTS_A_WORD = np.array([byte > 32 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_PUNCTUATION = np.array([byte in b".,;:!?" for byte in range(256)])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -45,8 +50,9 @@ class Encoder:
     The file travels with the job, so executors need no copy. With ``plain_specials`` the strings
     of special tokens are ordinary text, so that a document cannot forge its own end.
 
-    Most tokenizers never merge across the space before a word. For those, which a probe text
-    tells from the others, each distinct word is encoded once and kept in a cache of bounded size.
+    Most tokenizers never merge across the space before a word or the punctuation after it. For
+    those, which a probe text tells from the others, each distinct word is encoded once. The most
+    recently used words are kept in Arrow arrays of bounded size.
     """
 
     def __init__(self, path: str, end_id: int, plain_specials: bool = True):
@@ -55,10 +61,12 @@ class Encoder:
         self.plain_specials = plain_specials
         largest = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], "large_binary")))
+
+        specials = self._tokenizer.get_added_tokens_decoder().values()
+        probe = pa.array([_PROBE + " ".join(token.content for token in specials)])
         self._by_word = True
-        self._by_word = self.encode(pa.array([_PROBE])) == [self._ids(_PROBE.encode())]
+        self._by_word = self.encode(probe) == self._tokenise(probe).to_pylist()
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
@@ -66,13 +74,11 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, without the end id, as the bytes of an array of ``dtype``."""
         words, first_words = self._words(texts)
+        if not len(words):
+            return [b""] * len(texts)
         distinct = words.dictionary_encode()
-        cached = self._cache.get
-        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
-        known = pa.array([cached(word) or self._learn(word) for word in spellings], "large_binary")
-        data, offsets = _bytes_and_offsets(known.take(distinct.indices))
-        bounds = offsets[first_words]
-        return [data[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+        data, offsets = _bytes_and_offsets(self._ids(distinct.dictionary).take(distinct.indices))
+        return [data[start:end].tobytes() for start, end in pairwise(offsets[first_words])]
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All words with their leading space, and at which of them each text begins and ends."""
@@ -82,22 +88,34 @@ class Encoder:
         if self._by_word:
             spaces = np.flatnonzero(data[:-1] == ord(" "))
             is_cut[spaces[_STARTS_A_WORD[data[spaces + 1]]]] = True
+            before_marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]])
+            is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        return words, np.searchsorted(cuts, offsets)
-
-    def _learn(self, word: bytes) -> bytes:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache.clear()
-            self._cached_bytes = 0
-        ids = self._cache[word] = self._ids(word)
-        self._cached_bytes += len(word) + len(ids) + _BYTES_PER_ENTRY
+        return _binary_array(data, cuts), np.searchsorted(cuts, offsets)
+
+    def _ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which thereby move to the front of the cache."""
+        places = pc.index_in(self._cache["word"], words)
+        known = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
+        found = [self._cache["ids"].filter(places.is_valid()), self._tokenise(words.take(new))]
+        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, new])))
+
+        recent = pa.record_batch([words, ids], schema=self._cache.schema)
+        cache = pa.concat_batches([recent, self._cache.filter(places.is_null())])
+        sizes = sum(pc.binary_length(column).to_numpy() + 8 for column in cache.columns)
+        self._cache = cache[: np.searchsorted(sizes.cumsum(), _CACHE_BYTES)]
         return ids
 
-    def _ids(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, dtype=self.dtype).tobytes()
+    def _tokenise(self, words: pa.Array) -> pa.Array:
+        ids, counts = [np.empty(0, self.dtype)], [[0]]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[start : start + _WORDS_AT_ONCE].cast(pa.large_string()).to_pylist()
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, self.dtype))
+            counts.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
+        offsets = np.concatenate(counts).cumsum() * self.dtype.itemsize
+        return _binary_array(np.concatenate(ids), offsets)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -138,7 +156,9 @@ def pooled_pieces(
     most_pieces = F.floor(n_bytes / min(max_tokens, max_loss_tokens)) + 1
     n_pools = (rows.agg(F.sum(most_pieces)).first()[0] or 0) // pool_size + 1
     pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools))
-    return rows.mapInArrow(cut, from_arrow_schema(PIECES)).withColumn("pool", pool)
+    pieces = rows.mapInArrow(cut, from_arrow_schema(PIECES)).withColumn("pool", pool.cast("int"))
+    # Pools are equally large, so dealing them out in turn fills the tasks more evenly than a hash.
+    return pieces.repartitionById(shuffle_partitions(docs.sparkSession), "pool")
 
 
 def longest_first(pool: pa.Table) -> pa.Table:
@@ -163,6 +183,11 @@ def _pieces(
             start += length
 
 
+def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def _bytes_and_offsets(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)

@@ -15,7 +15,7 @@ from rolesieve.llm.packing import Limits, assemble_sequences, dot_product_bins,
 from rolesieve.llm.token_files import best_fit_decreasing, read_token_shards, write_token_shards
 from rolesieve.llm.tokens import Encoder, tokenizer_path
 from tests.llm.corpus import documents, prose
-from tests.support import rows, table
+from tests.support import plan_of, rows, table
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="Set TOKENIZER_DIR")
 
@@ -34,7 +34,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, plain_specials,
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 50_000)
     draw, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = plain_specials
-    parts = [*"   \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000\u0301aZ1'.Σİé語🚀\0", "'s", "<|endoftext|>"]
+    parts = [*"   \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000\u0301aZ1'.Σİé語🚀\0"]
+    parts += ["'s", "b,", "c!?", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3_000)]
     encoder = Encoder(tokenizer_path(name), 1, plain_specials)
     encoded = encoder.encode(pa.array(["skipped", *texts])[1:])
@@ -88,6 +89,7 @@ def test_odd_rows_are_packed_like_any_other(spark, path):
     for key, text in ODD:
         expected[key] += len(tokenizer.encode(text or "").ids) + 1
     assert dict(rows(pieces.groupBy("doc_id").sum("length"))) == expected
+    assert "ENSURE_REQUIREMENTS" not in plan_of(pieces)
     assert pack_examples(documents(spark, []), Encoder(path, END)).isEmpty()
 
 
