@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rolesieve.functions.arrow_text import transferable
+
 
 def doc_id() -> Column:
     """The id of a document, as a long."""
@@ -16,8 +18,8 @@ def doc_id() -> Column:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """A text column in which null is the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column in which null is the empty text, and bytes that are not UTF-8 are replaced."""
+    return transferable(name)
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:

@@ -163,16 +163,17 @@ def remove_repeated_passages(
     def apply_marks(texts: pa.Array, units: pa.Array) -> pa.Array:
         results = (
             Passages(text.as_py(), settings).without(own.values.to_numpy())
-            if own.is_valid and text.is_valid
-            else (text.as_py(), [])
+            if text.is_valid
+            else (None, [])
             for text, own in zip(texts, units, strict=True)
         )
         return batch_of(results, _CUT).to_struct_array()
 
+    to_cut = F.when(F.isnotnull(marks), F.make_valid_utf8("text"))
     trimmed = (
         maybe.join(per_doc, "doc_id", "left")
-        .withColumn(cut, apply_marks("text", marks))
-        .withColumns({"text": F.col(cut)["text"], spans: F.col(cut)["spans"]})
+        .withColumn(cut, apply_marks(to_cut, marks))
+        .withColumns({"text": F.coalesce(F.col(cut)["text"], "text"), spans: F.col(cut)["spans"]})
         .drop(marks, cut)
     )
     no_spans = F.array().cast(trimmed.schema[spans].dataType)

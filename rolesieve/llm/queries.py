@@ -137,8 +137,8 @@ def export_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, how many, and the closest of them."""
-    benchmark = read_table(spark, data_dir, "benchmark")
-    found = find_contamination(read_documents(spark, data_dir), benchmark)
+    docs = read_table(spark, data_dir, "documents")
+    found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     closest = F.min(F.struct((-F.col("similarity")).alias("negated"), "item_id", "first_word"))
     per_doc = found.groupBy("doc_id").agg(
         F.count("*").alias("n_items"),
@@ -146,8 +146,8 @@ def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         closest["first_word"].alias("first_word"),
         F.max("similarity").alias("similarity"),
     )
-    ids = read_table(spark, data_dir, "documents").select("doc_id")
-    flagged = ids.join(per_doc, "doc_id", "left").fillna({"n_items": 0, "similarity": 0.0})
+    joined = docs.select("doc_id").join(per_doc, "doc_id", "left")
+    flagged = joined.fillna({"n_items": 0, "similarity": 0.0})
     contaminated = (F.col("n_items") > 0).alias("contaminated")
     return flagged.select("doc_id", contaminated, "n_items", "item_id", "first_word", "similarity")
 
