@@ -66,8 +66,8 @@ def train_toxicity_model(
     and ids are ignored. An id or a text that is labelled several times counts once, as toxic if any
     label says so.
     """
-    verdicts = labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("boolean")).dropna()
-    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
+    given = labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("boolean")).dropna()
+    per_id = given.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     drawn = first_rows(per_id, "doc_id", [F.xxhash64("doc_id")], max_examples)
     labelled = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.bool_or("toxic").alias("toxic")))

@@ -80,8 +80,8 @@ def test_labels_teach_new_stems_and_their_harmless_exceptions(spark):
         return f"{prose(at, 20)} " + (f"zwyx{prose(-at, 1)}" if at % 4 == 0 else "zwyxful trash")
 
     docs = documents(spark, [(at, text(at)) for at in range(120)])
-    verdicts = [(at, int(at % 4 == 0)) for at in range(120)]
-    model = train_toxicity_model(docs, labels(spark, verdicts * 2), max_examples=100)
+    given = [(at, int(at % 4 == 0)) for at in range(120)]
+    model = train_toxicity_model(docs, labels(spark, given * 2), max_examples=100)
     unseen = documents(spark, [(at, text(at)) for at in range(200, 208)])
     assert rows(model.drop_toxic(unseen), "doc_id") == [(at,) for at in range(200, 208) if at % 4]
     assert model.grammar.insults["trash"] < 0.01
