@@ -1,10 +1,11 @@
-"""Creating a Spark session, and running independent Spark actions side by side."""
+"""Creating a Spark session, sharing objects with its tasks, and running actions side by side."""
 
+import pickle
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -38,6 +39,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast(spark: SparkSession, value: Item) -> "Broadcast[Item]":
+    """Send an object to every worker once, with the code of its class, which they need not have."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Unpickles as the value itself. Spark's broadcasts would only name its class."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
