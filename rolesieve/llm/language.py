@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rolesieve.llm.documents import small_batches, text_or_empty
 from rolesieve.operators.frames import collect_at_most, constant_table, unused_name
+from rolesieve.session import broadcast
 from rolesieve.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -141,7 +142,7 @@ class LanguageModel:
         and repeated rows each get their answer. Columns with the two names are replaced, the others
         are kept, and an empty table stays empty.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = broadcast(docs.sparkSession, self)
 
         @F.arrow_udf("lang_pred string, score double")
         def identify(texts: pa.Array) -> pa.Array:
@@ -241,7 +242,7 @@ def _sample(
     quotas = constant_table(rows.sparkSession, shares, "lang string, label int, share double")
     drawn = rows.join(F.broadcast(quotas), "lang").withColumn("draw", F.xxhash64("text"))
     drawn = drawn.where(F.shiftrightunsigned("draw", 11) / 2.0**53 < F.col("share"))
-    shared = rows.sparkSession.sparkContext.broadcast(idf)
+    shared = broadcast(rows.sparkSession, idf)
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _TEXT_BYTES_AT_ONCE):
@@ -264,7 +265,7 @@ def _stored_rows(examples: pa.Table | pa.RecordBatch) -> SparseRows:
 
 
 def _run_epoch(examples: DataFrame, state: Ftrl, epoch: int, n_learners: int) -> Ftrl:
-    shared = examples.sparkSession.sparkContext.broadcast(state)
+    shared = broadcast(examples.sparkSession, state)
 
     def learn(share: pa.Table) -> pa.Table:
         start, share = shared.value, share.sort_by("turn")

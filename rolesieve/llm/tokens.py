@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from rolesieve.llm.documents import batch_of, doc_id, small_batches, text_or_empty
-from rolesieve.session import shuffle_partitions
+from rolesieve.session import broadcast, shuffle_partitions
 
 PIECES = pa.schema(
     {
@@ -146,7 +146,7 @@ def pooled_pieces(
         (text_or_empty(prompt) if prompt else F.lit("")).alias("prompt"),
         text_or_empty().alias("text"),
     )
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast(docs.sparkSession, encoder)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _TEXT_BYTES_AT_ONCE):

@@ -17,6 +17,7 @@ from rolesieve.llm.toxicity_grammar import Grammar
 from rolesieve.llm.toxicity_lexicon import LexiconSettings, learn_insults
 from rolesieve.operators.frames import keep_where, unused_name
 from rolesieve.operators.ordering import first_rows
+from rolesieve.session import broadcast
 from rolesieve.sources.scratch import materialize
 
 THRESHOLD = 0.3
@@ -105,7 +106,7 @@ def _fit_logistic(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
 
 
 def _with_evidence(docs: DataFrame, grammar: Grammar, name: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(grammar)
+    shared = broadcast(docs.sparkSession, grammar)
 
     def weigh(text: str) -> tuple[float, int, str | None]:
         clauses = list(shared.value.scored_clauses(text))
