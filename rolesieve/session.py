@@ -39,7 +39,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast(spark: SparkSession, value: Item) -> "Broadcast[Item]":
+def broadcast(spark: SparkSession, value: Item) -> Broadcast[Item]:
     """Send an object to every worker once, with the code of its class, which they need not have."""
     return spark.sparkContext.broadcast(_WithCode(value))
 
