@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from rolesieve.llm.documents import small_batches, text_or_empty
 from rolesieve.operators.frames import collect_at_most, constant_table, unused_name
 from rolesieve.session import broadcast
-from rolesieve.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
@@ -169,24 +168,28 @@ def train_language_model(
     """Learn from the rows that have both a ``text`` and a ``lang``; without any, learn nothing.
 
     In every epoch, learners of bounded size run side by side from the same state, and Spark
-    averages their steps. Only tables of the model's size reach the driver. Copies of a text count
+    averages their steps. Only tables of the model's size are collected. Copies of a text count
     once in the sample, and one sampled text in ten is kept back for the temperature.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    sizes = sorted(collect_at_most(rows.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
-    languages, idf = [lang for lang, _ in sizes], _fit_idf(rows, sum(n for _, n in sizes), settings)
+    per_language = rows.groupBy("lang").agg(F.approx_count_distinct("text"), F.count("*"))
+    counts = sorted(collect_at_most(per_language, MAX_LANGUAGES, "languages"))
+    sizes = {lang: n_distinct for lang, n_distinct, _ in counts}
+    languages, idf = list(sizes), _fit_idf(rows, sum(n for *_, n in counts), settings)
     state = Ftrl(*np.zeros((2, len(idf), len(languages)), dtype=np.float32), settings)
     if not languages:
         return LanguageModel([], idf, state.weights().T, 1.0, settings)
 
-    sample = _sample(rows, sizes, idf, settings)
-    kept_back = F.col("place") % CALIBRATE_EVERY == 0
-    examples = sample.where(~kept_back)
-    n_learners = max(math.ceil(examples.count() / settings.rows_per_learner), 1)
-    for epoch in range(settings.epochs):
-        state = _run_epoch(examples, state, epoch, n_learners)
-    weights = np.ascontiguousarray(state.weights().T)
-    temperature = fit_temperature(*_held_logits(sample.where(kept_back), weights))
+    sample = _sample(rows, sizes, idf, settings).persist()
+    try:
+        examples = sample.where(~F.col("kept_back"))
+        n_learners = max(examples.select("learner").distinct().count(), 1)
+        for epoch in range(settings.epochs):
+            state = _run_epoch(examples, state, epoch, n_learners)
+        weights = np.ascontiguousarray(state.weights().T)
+        temperature = fit_temperature(*_held_logits(sample.where("kept_back"), weights))
+    finally:
+        sample.unpersist()
     return LanguageModel(languages, idf, weights, temperature, settings)
 
 
@@ -235,30 +238,38 @@ def _fit_idf(rows: DataFrame, n_rows: int, settings: LanguageSettings) -> np.nda
 
 
 def _sample(
-    rows: DataFrame, sizes: list[tuple[str, int]], idf: np.ndarray, settings: LanguageSettings
+    rows: DataFrame, sizes: dict[str, int], idf: np.ndarray, settings: LanguageSettings
 ) -> DataFrame:
-    """The stored features of the sample, with each text's ``label``, ``draw`` and ``place``."""
-    shares = [(lang, at, settings.rows_per_language / n) for at, (lang, n) in enumerate(sizes)]
+    """The features of the sample, with a partition per ``learner`` so that no epoch shuffles."""
+    shares = [(lang, at, settings.rows_per_language / sizes[lang]) for at, lang in enumerate(sizes)]
     quotas = constant_table(rows.sparkSession, shares, "lang string, label int, share double")
     drawn = rows.join(F.broadcast(quotas), "lang").withColumn("draw", F.xxhash64("text"))
     drawn = drawn.where(F.shiftrightunsigned("draw", 11) / 2.0**53 < F.col("share"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    ranked = drawn.select("label", "draw").distinct().withColumn("place", place)
+    picks = F.broadcast(ranked.where(F.col("place") <= settings.rows_per_language))
+    kept_back = (F.col("place") % CALIBRATE_EVERY == 0).alias("kept_back")
+    texts = drawn.join(picks, ["label", "draw"]).select("label", "draw", kept_back, "text")
+
     shared = broadcast(rows.sparkSession, idf)
 
-    def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _TEXT_BYTES_AT_ONCE):
-            bounds, *entries = tfidf(batch["text"], shared.value, settings)
+    @F.arrow_udf("features array<int>, values array<float>")
+    def featurise(batch: pa.Array) -> pa.Array:
+        parts = []
+        for some in small_batches([pa.record_batch({"text": batch})], _TEXT_BYTES_AT_ONCE):
+            bounds, *entries = tfidf(some["text"], shared.value, settings)
             lists = [pa.ListArray.from_arrays(bounds, values) for values in entries]
-            names = ["label", "draw", "features", "values"]
-            yield pa.record_batch([batch["label"], batch["draw"], *lists], names=names)
+            parts.append(pa.StructArray.from_arrays(lists, ["features", "values"]))
+        return pa.concat_arrays(parts)
 
-    schema = "label int, draw long, features array<int>, values array<float>"
-    examples = drawn.select("label", "draw", "text").distinct().mapInArrow(featurise, schema)
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    ranked = examples.withColumn("place", place)
-    return materialize(ranked.where(F.col("place") <= settings.rows_per_language))
+    most_rows = sum(min(n, settings.rows_per_language) for n in sizes.values())
+    n_learners = math.ceil(most_rows / settings.rows_per_learner)
+    dealt = texts.distinct().withColumn("learner", F.pmod("draw", F.lit(n_learners)).cast("int"))
+    placed = dealt.repartitionById(n_learners, "learner").withColumn("vector", featurise("text"))
+    return placed.select("learner", "label", "draw", "kept_back", "vector.*")
 
 
-def _stored_rows(examples: pa.Table | pa.RecordBatch) -> SparseRows:
+def _stored_rows(examples: pa.RecordBatch) -> SparseRows:
     lengths = pc.list_value_length(examples["features"]).to_numpy()
     entries = (pc.list_flatten(examples[name]).to_numpy() for name in ("features", "values"))
     return SparseRows(np.concatenate([[0], np.cumsum(lengths)]), *entries)
@@ -267,18 +278,19 @@ def _stored_rows(examples: pa.Table | pa.RecordBatch) -> SparseRows:
 def _run_epoch(examples: DataFrame, state: Ftrl, epoch: int, n_learners: int) -> Ftrl:
     shared = broadcast(examples.sparkSession, state)
 
-    def learn(share: pa.Table) -> pa.Table:
-        start, share = shared.value, share.sort_by("turn")
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        start, share = shared.value, pa.concat_batches(batches).sort_by("turn")
         own, rows = Ftrl(start.z.copy(), start.n.copy(), start.settings), _stored_rows(share)
         for (first, end), label in zip(pairwise(rows.bounds), share["label"].to_pylist()):
             own.learn(rows.features[first:end], rows.values[first:end], label)
         z, n = (own.z - start.z).ravel(), (own.n - start.n).ravel()
         cells = np.flatnonzero((z != 0) | (n != 0))
-        return pa.table({"cell": cells, "z": z[cells], "n": n[cells]})
+        yield pa.record_batch({"cell": cells, "z": z[cells], "n": n[cells]})
 
     dealt = examples.withColumn("turn", F.xxhash64(F.lit(epoch), "draw", "label"))
-    shares = dealt.withColumn("learner", F.pmod("turn", F.lit(n_learners))).groupBy("learner")
-    steps = shares.applyInArrow(learn, "cell long, z float, n float")
+    steps = dealt.mapInArrow(learn, "cell long, z float, n float")
     totals = steps.groupBy("cell").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
     z, n, cells = state.z.copy(), state.n.copy(), totals["cell"].to_numpy()
     z.flat[cells] += totals["z"].to_numpy() / n_learners
