@@ -6,11 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesieve.functions.arrow_text import transferable
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def doc_id() -> Column:
     """The id of a document, as a long."""
@@ -27,12 +29,22 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id().alias("doc_id"), text_or_empty().alias("text"))
 
 
+def prefer_small_transfers(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Its default suits short rows. With documents, each task would hold several copies of 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``max_bytes`` of strings, which bounds a task's memory.
 
-    A row is never cut, so a slice can exceed the bound by one row.
+    A row is never cut, so a slice can exceed the bound by one row. Workers outlive their tasks, so
+    the memory that a batch leaves behind is given back to the system.
     """
     for batch in batches:
         sizes = np.full(batch.num_rows, 64, dtype=np.int64)
@@ -43,6 +55,8 @@ def small_batches(
         starts = np.flatnonzero(np.diff(slices, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def batch_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolesieve.llm.documents import small_batches, text_or_empty
+from rolesieve.llm.documents import prefer_small_transfers, small_batches, text_or_empty
 from rolesieve.operators.frames import collect_at_most, constant_table, unused_name
 from rolesieve.session import broadcast
 
@@ -141,6 +141,7 @@ class LanguageModel:
         and repeated rows each get their answer. Columns with the two names are replaced, the others
         are kept, and an empty table stays empty.
         """
+        prefer_small_transfers(docs.sparkSession)
         shared = broadcast(docs.sparkSession, self)
 
         @F.arrow_udf("lang_pred string, score double")
@@ -171,6 +172,7 @@ def train_language_model(
     averages their steps. Only tables of the model's size are collected. Copies of a text count
     once in the sample, and one sampled text in ten is kept back for the temperature.
     """
+    prefer_small_transfers(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     per_language = rows.groupBy("lang").agg(F.approx_count_distinct("text"), F.count("*"))
     counts = sorted(collect_at_most(per_language, MAX_LANGUAGES, "languages"))

@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rolesieve.llm.documents import batch_of, doc_id, id_and_text, rows_of, small_batches
+from rolesieve.llm.documents import (
+    batch_of,
+    doc_id,
+    id_and_text,
+    prefer_small_transfers,
+    rows_of,
+    small_batches,
+)
 from rolesieve.llm.hashing import RollingHash
 from rolesieve.llm.paragraph_bands import Banding, collisions, similar_groups
 from rolesieve.operators.frames import unused_name
@@ -150,6 +157,7 @@ def remove_repeated_passages(
     Only hashes are shuffled for the corpus as a whole. Texts follow only where a paragraph has to
     be verified or something has to be cut.
     """
+    prefer_small_transfers(docs.sparkSession)
     named = id_and_text(docs).where(F.col("doc_id").isNotNull())
     sign = partial(_sign_batches, settings=settings)
     signatures = materialize(named.mapInArrow(sign, from_arrow_schema(_SIGNATURES)))

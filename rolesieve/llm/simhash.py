@@ -19,7 +19,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rolesieve.functions.expressions import literal
 from rolesieve.llm.components import LINKS, DisjointSets, components
-from rolesieve.llm.documents import batch_of, doc_id, id_and_text, rows_of, small_batches
+from rolesieve.llm.documents import (
+    batch_of,
+    doc_id,
+    id_and_text,
+    prefer_small_transfers,
+    rows_of,
+    small_batches,
+)
 from rolesieve.operators.frames import union_by_name, unused_name
 from rolesieve.operators.sieve import sieve
 from rolesieve.sources.scratch import materialize
@@ -117,6 +124,7 @@ def near_duplicate_groups(
     reported. A row without an id links too, but never names its group. Other columns are ignored,
     and an empty table gives an empty result.
     """
+    prefer_small_transfers(docs.sparkSession)
     sign = partial(_fingerprint_batches, shingle_words=settings.shingle_words)
     signed = materialize(id_and_text(docs).mapInArrow(sign, "doc_id long, fingerprint long"))
     return signed.join(fingerprint_groups(signed, settings), "fingerprint").select(

@@ -1,6 +1,7 @@
 """Texts as token ids, cut into pieces that fit a training sequence."""
 
 import os
+from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -14,7 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from rolesieve.llm.documents import batch_of, doc_id, small_batches, text_or_empty
+from rolesieve.llm.documents import (
+    batch_of,
+    doc_id,
+    prefer_small_transfers,
+    small_batches,
+    text_or_empty,
+)
 from rolesieve.session import broadcast, shuffle_partitions
 
 PIECES = pa.schema(
@@ -28,8 +35,9 @@ PIECES = pa.schema(
     }
 )
 
+_CACHED = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 _CACHE_BYTES = 64 << 20
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 5 << 20
 _WORDS_AT_ONCE = 256
 _PROBE = "It's  a test:\n\n 12 3.45 ,  na\xefve \u0301 ΟΔΟΣ 語?! a.\nb, \t x "
 
@@ -51,8 +59,8 @@ class Encoder:
     of special tokens are ordinary text, so that a document cannot forge its own end.
 
     Most tokenizers never merge across the space before a word or the punctuation after it. For
-    those, which a probe text tells from the others, each distinct word is encoded once. The most
-    recently used words are kept in Arrow arrays of bounded size.
+    those, which a probe text tells from the others, each distinct word is encoded once. The words
+    that were encoded last are kept in an Arrow table of bounded size.
     """
 
     def __init__(self, path: str, end_id: int, plain_specials: bool = True):
@@ -61,7 +69,7 @@ class Encoder:
         self.plain_specials = plain_specials
         largest = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
-        self._cache = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], "large_binary")))
+        self._cache: deque[pa.RecordBatch] = deque()
 
         specials = self._tokenizer.get_added_tokens_decoder().values()
         probe = pa.array([_PROBE + " ".join(token.content for token in specials)])
@@ -94,18 +102,19 @@ class Encoder:
         return _binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
     def _ids(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, which thereby move to the front of the cache."""
-        places = pc.index_in(self._cache["word"], words)
+        """The ids of distinct words. New ones join the cache, and push its oldest out."""
+        cache = pa.Table.from_batches(self._cache, _CACHED)
+        places = pc.index_in(cache["word"], words)
         known = places.drop_null().to_numpy()
         new = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
-        found = [self._cache["ids"].filter(places.is_valid()), self._tokenise(words.take(new))]
-        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, new])))
+        learned = self._tokenise(new_words := words.take(new))
+        found = pa.concat_arrays([*cache["ids"].filter(places.is_valid()).chunks, learned])
 
-        recent = pa.record_batch([words, ids], schema=self._cache.schema)
-        cache = pa.concat_batches([recent, self._cache.filter(places.is_null())])
-        sizes = sum(pc.binary_length(column).to_numpy() + 8 for column in cache.columns)
-        self._cache = cache[: np.searchsorted(sizes.cumsum(), _CACHE_BYTES)]
-        return ids
+        if len(new):
+            self._cache.append(pa.record_batch([new_words, learned], schema=_CACHED))
+        while sum(batch.nbytes for batch in self._cache) > _CACHE_BYTES:
+            self._cache.popleft()
+        return found.take(np.argsort(np.concatenate([known, new])))
 
     def _tokenise(self, words: pa.Array) -> pa.Array:
         ids, counts = [np.empty(0, self.dtype)], [[0]]
@@ -141,6 +150,7 @@ def pooled_pieces(
     about ``pool_size`` pieces. It is a hash of the piece's place, so it does not depend on the
     partitioning, and a very long document spreads over many pools.
     """
+    prefer_small_transfers(docs.sparkSession)
     rows = docs.select(
         doc_id().alias("doc_id"),
         (text_or_empty(prompt) if prompt else F.lit("")).alias("prompt"),

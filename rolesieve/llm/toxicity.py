@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rolesieve.llm.documents import batch_of, doc_id, id_and_text, text_or_empty
+from rolesieve.llm.documents import (
+    batch_of,
+    doc_id,
+    id_and_text,
+    prefer_small_transfers,
+    text_or_empty,
+)
 from rolesieve.llm.toxicity_grammar import Grammar
 from rolesieve.llm.toxicity_lexicon import LexiconSettings, learn_insults
 from rolesieve.operators.frames import keep_where, unused_name
@@ -42,6 +48,7 @@ class ToxicityModel:
         tied clauses the first is shown, and repeated rows each get their score. Columns with the
         two names are replaced, the others are kept, and an empty table stays empty.
         """
+        prefer_small_transfers(docs.sparkSession)
         found = unused_name(docs, "found")
         weighed = _with_evidence(docs, self.grammar, found)
         features = _features(F.col(found)["evidence"], F.col(found)["n_chars"], F.log1p)
@@ -67,6 +74,7 @@ def train_toxicity_model(
     and ids are ignored. An id or a text that is labelled several times counts once, as toxic if any
     label says so.
     """
+    prefer_small_transfers(docs.sparkSession)
     given = labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("boolean")).dropna()
     per_id = given.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     drawn = first_rows(per_id, "doc_id", [F.xxhash64("doc_id")], max_examples)
