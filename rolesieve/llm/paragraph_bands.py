@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rolesieve.llm.components import LINKS, DisjointSets, components
 from rolesieve.llm.documents import batch_of
 from rolesieve.llm.hashing import scramble
+from rolesieve.operators.sieve import sieve
 from rolesieve.sources.scratch import materialize
 
 _SHINGLES_AT_ONCE = 4096
@@ -48,10 +49,10 @@ class Banding:
 
 
 def collisions(paragraphs: DataFrame) -> DataFrame:
-    """For distinct (``digest``, ``bands``): every ``band`` key that several share, with its size."""
+    """For distinct (``digest``, ``bands``): each ``band`` key that several share, and its size."""
     keyed = paragraphs.select("digest", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialize(keyed.join(materialize(shared), "band"))
+    shared = materialize(keyed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"))
+    return materialize(sieve(keyed, "band", shared.select("band")).maybe.join(shared, "band"))
 
 
 def similar_groups(
