@@ -23,11 +23,12 @@ class Sieved(NamedTuple):
 def flag_possible(df: DataFrame, key: ColumnOrName, keys: DataFrame, name: str) -> DataFrame:
     """Add whether each row's key passes a Bloom filter of the only column of ``keys``.
 
-    Keys are whole numbers, and ``keys`` must be cheap to read twice. Up to four million keys, one
-    other row in a hundred passes too. Beyond that the filter stays as large and lets more rows
-    pass, but it never holds back a row that has a partner.
+    Keys are whole numbers and may repeat; ``keys`` must be cheap to read twice. Up to four million
+    distinct keys, one other row in a hundred passes too. Beyond that the filter stays as large and
+    lets more rows pass, but it never holds back a row that has a partner.
     """
-    n_words = min(keys.count() // KEYS_PER_WORD + 1, MAX_WORDS)
+    n_keys = keys.agg(F.approx_count_distinct(keys[0])).first()[0]
+    n_words = min(n_keys // KEYS_PER_WORD + 1, MAX_WORDS)
     word, bits = unused_name(df, "word"), unused_name(df, "bits")
 
     place, mask = _place_and_mask(keys[0], n_words)

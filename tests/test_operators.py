@@ -198,3 +198,9 @@ def test_the_sieve_passes_all_rows_with_a_partner_and_few_others(spark):
     assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2_400
     assert maybe.columns == wide.columns and len(passed) + never.count() == 20_000
     assert sieve(wide, "id", spark.range(0)).maybe.isEmpty()
+
+
+def test_repeated_keys_do_not_enlarge_the_sieve(spark):
+    wide, once = spark.range(20_000), spark.range(0, 20_000, 10)
+    often = spark.range(40_000).selectExpr("id % 2000 * 10")
+    assert rows(sieve(wide, "id", often).maybe) == rows(sieve(wide, "id", once).maybe)
