@@ -49,8 +49,8 @@ class Banding:
 
 
 def collisions(paragraphs: DataFrame) -> DataFrame:
-    """For distinct (``digest``, ``bands``): each ``band`` key that several share, and its size."""
-    keyed = paragraphs.select("digest", F.explode("bands").alias("band"))
+    """Replace the ``bands`` of distinct paragraphs by each shared ``band`` and its ``size``."""
+    keyed = paragraphs.withColumn("band", F.explode("bands")).drop("bands")
     shared = materialize(keyed.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"))
     return materialize(sieve(keyed, "band", shared.select("band")).maybe.join(shared, "band"))
 
@@ -64,6 +64,7 @@ def similar_groups(
     that connect something new. The tiles of a crowded bucket differ from band to band, so near
     copies end up in one component without meeting pairwise. Only the paragraphs that are then still
     outside their bucket's largest component are checked against all its tiles, so no link is lost.
+    Rows of ``wordings`` may repeat.
     """
     verify = partial(_verified, wordings=wordings, shingle_words=shingle_words, threshold=threshold)
     tiles = _tiles(colliding, tile_size)
@@ -74,7 +75,7 @@ def similar_groups(
     if crowded.isEmpty():
         return groups
     placed = crowded.join(groups.withColumnRenamed("node", "digest"), "digest", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "digest")))
+    placed = placed.withColumn("component", F.coalesce("component", "digest"))
     shares = placed.groupBy("band", "component").count().groupBy("band")
     largest = shares.agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
@@ -122,7 +123,7 @@ def _verified(
         F.posexplode(F.concat("members", "visitors")).alias("seat", "digest"),
     )
     visits = (F.col("seat") >= F.col("n_members")).alias("visits")
-    seated = F.sort_array(F.collect_list(F.struct(visits, "digest", "wording"))).alias("seated")
+    seated = F.sort_array(F.collect_set(F.struct(visits, "digest", "wording"))).alias("seated")
     tables = seats.join(wordings, "digest").groupBy("meeting").agg(seated)
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

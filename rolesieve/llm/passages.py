@@ -41,7 +41,7 @@ _LONGS = pa.list_(pa.int64())
 _SIGNATURES = pa.schema(
     {"doc_id": pa.int64(), "anchors": _LONGS, "digests": _LONGS, "bands": pa.list_(_LONGS)}
 )
-_WORDINGS = pa.schema({"digest": pa.int64(), "wording": pa.string()})
+_WORDINGS = pa.schema({"digest": pa.int64(), "doc_id": pa.int64(), "wording": pa.string()})
 _CUT = pa.schema(
     {"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
 )
@@ -208,17 +208,15 @@ def _near_repeats(named: DataFrame, signatures: DataFrame, settings: PassageSett
     paragraphs = materialize(distinct.agg(F.min("doc_id").alias("doc_id")))
     colliding = collisions(paragraphs)
 
-    holders = paragraphs.join(colliding, "digest", "left_semi").groupBy("doc_id")
-    wanted = materialize(holders.agg(F.collect_list("digest").alias("digests")))
-    texts = sieve(named, doc_id(), wanted.select("doc_id")).maybe.join(wanted, "doc_id")
+    wanted = colliding.groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
+    texts = sieve(named, doc_id(), colliding.select("doc_id")).maybe.join(wanted, "doc_id")
     fetch = partial(_wording_batches, settings=settings)
-    fetched = texts.select("text", "digests").mapInArrow(fetch, from_arrow_schema(_WORDINGS))
-    wordings = materialize(fetched.distinct())
+    wordings = materialize(texts.mapInArrow(fetch, from_arrow_schema(_WORDINGS)))
 
     groups = similar_groups(
         colliding, wordings, settings.shingle_words, settings.threshold, settings.tile_size
     )
-    members = wanted.select("doc_id", F.explode("digests").alias("node")).join(groups, "node")
+    members = wordings.select("doc_id", F.col("digest").alias("node")).join(groups, "node")
     origins = materialize(members.groupBy("component").agg(F.min("doc_id").alias("first_id")))
     later = members.join(origins, "component").where("doc_id > first_id")
     return later.select("doc_id", F.col("node").alias("unit"))
@@ -255,9 +253,9 @@ def _wording_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         found = {}
-        for text, digests in rows_of(batch):
+        for key, text, digests in rows_of(batch):
             passages, wanted = Passages(text, settings), set(digests)
             for digest, first, end in passages.paragraphs:
                 if digest in wanted:
-                    found[digest] = passages.wording(first, end)
-        yield batch_of(found.items(), _WORDINGS)
+                    found[digest] = digest, key, passages.wording(first, end)
+        yield batch_of(found.values(), _WORDINGS)
