@@ -7,7 +7,8 @@ compared with the whole item, shingle by shingle.
 
 Item lengths are rounded down to a few window sizes, so that the cost does not grow with the number
 of different lengths. Documents are scanned in strides, and items are indexed at every offset, so a
-verbatim copy always holds a scanned window that equals one of its item's.
+verbatim copy always holds a scanned window that equals one of its item's. Items are also indexed at
+a size that fits into one shingle, stride included, so the same is true of every edited copy.
 """
 
 from collections.abc import Sequence
@@ -60,7 +61,7 @@ def find_contamination(
     """
     items = _items(benchmark, settings)
     rows = id_and_text(docs)
-    hits = _near_windows(rows, items, settings.radius)
+    hits = _near_windows(rows, items, settings.radius, settings.shingle_words)
     places = F.collect_set(F.struct("item", "n_words", "origin")).alias("places")
     suspects = materialize(hits.groupBy(F.col("doc_id").alias("suspect")).agg(places))
 
@@ -169,10 +170,11 @@ def _each_size(sizes: Sequence[int]) -> Column:
     return F.inline(F.array(*rows))
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """Every window of the largest size that fits an item, and of those down to a third of it.
+def _item_windows(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Every window of the long sizes that fit an item, and of the largest that fits a shingle.
 
-    The smaller ones find a copy whose edits leave no long window intact.
+    Whatever the threshold and the weights, a copy keeps at least one shingle intact. The short size
+    thus finds it at any offset, even if its edits leave no long window.
     """
     wordings = items.select("item", "words").distinct()
     paired = wordings.select(
@@ -181,13 +183,15 @@ def _item_windows(items: DataFrame) -> DataFrame:
     fitting = [F.when(F.col("n_words") >= size + step, size) for size, step in STRIDES.items()]
     largest = F.greatest(*fitting)
     smallest = F.least(largest, F.lit(max(STRIDES) // 3))
-    sized = paired.select("*", _each_size(STRIDES)).where(F.col("size").between(smallest, largest))
+    in_shingle = max(size for size, step in STRIDES.items() if size + step <= shingle_words)
+    is_indexed = F.col("size").between(smallest, largest) | (F.col("size") == in_shingle)
+    sized = paired.select("*", _each_size(STRIDES)).where(is_indexed)
     return materialize(_fingerprints(sized.withColumn("stride", F.lit(1)), max(STRIDES)))
 
 
-def _near_windows(rows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+def _near_windows(rows: DataFrame, items: DataFrame, radius: int, shingle_words: int) -> DataFrame:
     """Per window within the radius of an item's: the word at which the item would start."""
-    indexed = _item_windows(items)
+    indexed = _item_windows(items, shingle_words)
     counts = dict(indexed.groupBy("size").count().collect()) or {max(STRIDES): 0}
     blocks = indexed.select(
         F.explode(hamming_blocks(radius)).alias("block"),

@@ -2,13 +2,14 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from rolesieve.llm import decontamination, queries
 from rolesieve.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, prose, words
 from tests.support import plan_of, rows, table
 
 
@@ -50,6 +51,28 @@ def test_every_length_of_item_is_found_at_every_offset(spark, monkeypatch, most_
     assert rows(find_contamination(documents(spark, docs), benchmark(spark, items))) == expected
 
 
+def test_trimmed_short_items_are_found_at_every_offset(spark):
+    items, docs, expected = [(n, prose(n, n)) for n in range(6, 21)], [], []
+    for (n, _), front, back, at in product(items, range(3), range(3), range(9)):
+        key, share = len(docs), (n - 4 - front - back) / (n - 4)
+        copy = words(("pad", key), at) + words(n, n)[front : n - back] + words(("end", key), 9)
+        docs.append((key, " ".join(copy)))
+        if share >= 0.8:
+            expected.append((key, n, share))
+    found = find_contamination(documents(spark, docs), benchmark(spark, items))
+    found = rows(found, "doc_id", "item_id", "similarity")
+    assert len(found) == len(expected) and found == expected
+
+
+@pytest.mark.parametrize("width", [2, 5])
+def test_one_intact_shingle_is_found_if_the_threshold_allows_it(spark, width):
+    settings = decontamination.DecontaminationSettings(shingle_words=width, threshold=0.02)
+    item = words("item", 40)
+    docs = [(at, " ".join(words(at, at) + item[20 : 20 + width])) for at in range(9)]
+    items = benchmark(spark, [(1, " ".join(item))])
+    assert find_contamination(documents(spark, docs), items, settings).count() == len(docs)
+
+
 def test_changed_copies_are_found_and_odd_or_clean_rows_are_not(spark, monkeypatch):
     item, template = prose("item", 50), prose("template", 45)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")]
