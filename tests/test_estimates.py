@@ -8,6 +8,7 @@ from statistics import correlation
 import pytest
 
 from rolesieve.functions.keywords import CategoryRule
+from rolesieve.plans import suggestions
 from rolesieve.plans.domain import SCIENCE, classified_pool, posting_text
 from rolesieve.plans.domain_reports import fallback_sample
 from rolesieve.plans.suggestions import SuggestionSettings, suggested_terms
@@ -94,6 +95,25 @@ def test_suggestions_are_telling_literal_and_useful(spark):
     assert rows(suggested, "correlation") == [(phi,)] * 3
 
 
+@pytest.mark.parametrize("in_small_blocks", [False, True])
+def test_the_best_rule_is_offered_however_many_words_are_closer(
+    spark, monkeypatch, in_small_blocks
+):
+    if in_small_blocks:
+        monkeypatch.setattr(suggestions, "TERMS_PER_PASS", 60)
+    rivals = [f"word{number:03d}" for number in range(150)]
+    postings = (
+        [("genomics", ", ".join(["bioassays", *rivals]))] * 15
+        + [("genomics", "assay")] * 10
+        + [("clerk", ", ".join(["assay", *rivals]))]
+        + [("clerk", None)] * 60
+    )
+    pool = table(spark, "title string, description string", postings)
+    rules = {SCIENCE.lexicon: [CategoryRule(1, "Omics", "genom")]}
+    suggested = suggested_terms(pool, Lexicons({"stop_words": ["the"]}, rules))
+    assert rows(suggested, "place", "term") == list(enumerate(["assay", *rivals[:19]], start=1))
+
+
 def test_rules_that_are_taken_away_are_suggested_again(spark, data_dirs):
     tables = Tables(spark, data_dirs["medium"])
     terms = ("aseptic", "virtual screening", "machine learning")
