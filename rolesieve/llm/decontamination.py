@@ -3,7 +3,7 @@
 Windows as long as the items slide over every document, and each gets a SimHash of its word pairs.
 A fingerprint is cut into ``radius + 1`` blocks, so it shares a whole block with every item window
 within the radius. Each such hit aligns the item with a stretch of the document, which is then
-compared with the whole item, shingle by shingle.
+widened on both sides and compared with the whole item, shingle by shingle.
 
 Item lengths are rounded down to a few window sizes, so that the cost does not grow with the number
 of different lengths. Documents are scanned in strides, and items are indexed at every offset, so a
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rolesieve.functions.numbers import sum_if
 from rolesieve.llm.documents import doc_id, id_and_text, text_or_empty
 from rolesieve.operators.frames import unused_name
 from rolesieve.operators.sieve import sieve
@@ -35,16 +36,20 @@ class DecontaminationSettings:
 
     Similarity is the share of an item's shingle weight that the aligned stretch holds. A shingle
     weighs its inverse frequency among the items, so wording from a shared template counts less.
-    Words are runs of letters, marks and digits, in lower case.
+    The stretch is widened on each side by a ``margin``, as a share of the item's length, to leave
+    room for inserted words. Words are runs of letters, marks and digits, in lower case.
     """
 
     radius: int = 3
     shingle_words: int = 5
     threshold: float = 0.8
+    margin: float = 0.5
 
     def __post_init__(self) -> None:
         if not 0 <= self.radius < 64 or self.shingle_words < 2:
             raise ValueError("Needs a radius from 0 to 63, and shingles of at least two words")
+        if self.margin < 0:
+            raise ValueError("The margin cannot be negative")
 
 
 def find_contamination(
@@ -54,10 +59,11 @@ def find_contamination(
 ) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` found in it, with ``similarity`` and ``first_word``.
 
-    Of tied places the first is given. Null and empty texts match nothing, nor does an item shorter
-    than a shingle. Long texts are scanned whole. Rows that share an id are one document, and so are
-    those without one; items that share an id are each sought, and reported once. Other columns are
-    ignored, and if either table is empty so is the result.
+    Of tied places the one that owes least to its margins is given, and of those the first. Null and
+    empty texts match nothing, nor does an item shorter than a shingle. Long texts are scanned
+    whole. Rows that share an id are one document, and so are those without one; items that share an
+    id are each sought, and reported once. Other columns are ignored, and if either table is empty
+    so is the result.
     """
     items = _items(benchmark, settings)
     rows = id_and_text(docs)
@@ -68,10 +74,10 @@ def find_contamination(
     maybe = sieve(rows, F.col("doc_id"), suspects.select("suspect")).maybe
     texts = maybe.join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect")))
     stretches = texts.select("doc_id", _words().alias("words"), "places")
-    confirmed = _similarities(stretches, items, settings.shingle_words).where(
+    confirmed = _similarities(stretches, items, settings.shingle_words, settings.margin).where(
         F.col("similarity") >= settings.threshold
     )
-    best = F.min(F.struct((-F.col("similarity")).alias("negated"), "first_word"))
+    best = F.min(F.struct((-F.col("similarity")).alias("negated"), "in_margins", "first_word"))
     return (
         confirmed.join(items.select("item", "item_id"), "item")
         .groupBy("doc_id", "item_id")
@@ -144,8 +150,12 @@ def _runs(words: str, width: int, combine) -> Column:
     )
 
 
+def _phrases(words: str, width: int) -> Column:
+    return _runs(words, width, lambda *run: F.concat_ws(" ", *run))
+
+
 def _shingles(words: str, width: int) -> Column:
-    return F.array_distinct(_runs(words, width, lambda *run: F.concat_ws(" ", *run)))
+    return F.array_distinct(_phrases(words, width))
 
 
 def _items(benchmark: DataFrame, settings: DecontaminationSettings) -> DataFrame:
@@ -215,8 +225,11 @@ def _near_windows(rows: DataFrame, items: DataFrame, radius: int, shingle_words:
     )
 
 
-def _similarities(stretches: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """The exact weighted share of an item's shingles at each of a document's ``places``."""
+def _similarities(stretches: DataFrame, items: DataFrame, width: int, margin: float) -> DataFrame:
+    """The exact weighted share of an item's shingles around each of a document's ``places``.
+
+    ``in_margins`` is the weight that would be missing without the margins.
+    """
     wordings = items.select("item", "words").distinct()
     shingles = wordings.select("item", F.explode(_shingles("words", width)).alias("shingle"))
     rarity = F.log1p(F.lit(wordings.count()) / F.count("*"))
@@ -224,13 +237,24 @@ def _similarities(stretches: DataFrame, items: DataFrame, width: int) -> DataFra
     weighted = materialize(shingles.join(weights, "shingle"))
     totals = weighted.groupBy("item").agg(F.sum("weight").alias("total"))
 
-    first_word = F.greatest("origin", F.lit(0))
-    stretch = F.slice("words", first_word + 1, F.col("origin") + F.col("n_words") - first_word)
+    origin, end = F.col("origin"), F.col("origin") + F.col("n_words")
+    room = F.ceil(F.col("n_words") * margin).cast("int")
+    start = F.greatest(origin - room, F.lit(0))
+    stretch = F.slice("words", start + 1, end + room - start).alias("stretch")
+    first_word = F.greatest(origin, F.lit(0)).alias("first_word")
     aligned = stretches.select("doc_id", "words", F.inline("places")).select(
-        "doc_id", "item", first_word.alias("first_word"), stretch.alias("stretch")
+        "doc_id", "item", first_word, "origin", "n_words", stretch
     )
     place = ["doc_id", "item", "first_word"]
-    found = aligned.select(*place, F.explode(_shingles("stretch", width)).alias("shingle"))
-    shared = found.distinct().join(weighted, ["item", "shingle"])
-    matched = shared.groupBy(*place).agg(F.sum("weight").alias("matched")).join(totals, "item")
-    return matched.select(*place, (F.col("matched") / F.col("total")).alias("similarity"))
+    found = aligned.select("*", F.posexplode(_phrases("stretch", width)).alias("at", "shingle"))
+    is_outside = ~(start + F.col("at")).between(origin, end - width)
+    shared = (
+        found.select(*place, "shingle", is_outside.alias("is_outside"))
+        .join(weighted, ["item", "shingle"])
+        .groupBy(*place, "shingle", "weight")
+        .agg(F.every("is_outside").alias("is_outside"))
+    )
+    in_margins = sum_if(F.col("is_outside"), "weight").alias("in_margins")
+    matched = shared.groupBy(*place).agg(F.sum("weight").alias("matched"), in_margins)
+    similarity = (F.col("matched") / F.col("total")).alias("similarity")
+    return matched.join(totals, "item").select(*place, similarity, "in_margins")

@@ -73,6 +73,16 @@ def test_one_intact_shingle_is_found_if_the_threshold_allows_it(spark, width):
     assert find_contamination(documents(spark, docs), items, settings).count() == len(docs)
 
 
+def test_inserted_words_do_not_hide_a_copy(spark):
+    items, docs, expected = [(n, prose(n, n)) for n in (28, 38)], [], []
+    for (n, _), n_inserted, at in product(items, (1, 3, 14), (0, 5, 40)):
+        key, copy = len(docs), words(n, n)
+        copy[n // 2 : n // 2] = words(("inserted", key), n_inserted)
+        docs.append((key, " ".join(words(("pad", key), at) + copy + words(("end", key), 30))))
+        expected.append((key, n, (n - 8) / (n - 4), at))
+    assert rows(find_contamination(documents(spark, docs), benchmark(spark, items))) == expected
+
+
 def test_changed_copies_are_found_and_odd_or_clean_rows_are_not(spark, monkeypatch):
     item, template = prose("item", 50), prose("template", 45)
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")]
