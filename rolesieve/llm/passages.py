@@ -5,11 +5,12 @@ by exact Jaccard similarity, and are removed component by component.
 
 A passage that is pasted into the middle of a paragraph, or that spans short lines, makes no two
 paragraphs similar. So every stretch of ``min_words`` words also counts as a sliding paragraph with
-a single MinHash over long shingles, and a shingle that an earlier document also drew is removed.
+a single MinHash over long shingles, its anchor. Where documents share an anchor, all stretches that
+drew it are compared, and those that an earlier document has too are removed.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, chain, pairwise
@@ -41,6 +42,7 @@ _LONGS = pa.list_(pa.int64())
 _SIGNATURES = pa.schema(
     {"doc_id": pa.int64(), "anchors": _LONGS, "digests": _LONGS, "bands": pa.list_(_LONGS)}
 )
+_STRETCHES = pa.schema({"doc_id": pa.int64(), "units": _LONGS})
 _WORDINGS = pa.schema({"digest": pa.int64(), "doc_id": pa.int64(), "wording": pa.string()})
 _CUT = pa.schema(
     {"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
@@ -54,9 +56,8 @@ class PassageSettings:
 
     Paragraphs of ``min_words`` or more are similar from a Jaccard ``threshold`` on, over shingles
     of ``shingle_words``; at that similarity they collide with the given ``recall``. A verbatim
-    passage of ``min_words`` is always found. It goes whole if it consists of whole lines; where it
-    starts or ends within a line, at most ``min_words - anchor_words`` of its words stay there.
-    Nothing shorter than ``anchor_words`` is ever removed.
+    passage of ``min_words`` is always found and goes whole, and nothing shorter is ever removed.
+    The shingles of ``anchor_words`` only decide where to look.
     """
 
     min_words: int = 50
@@ -101,7 +102,11 @@ class Passages:
         width = self.settings.shingle_words
         shingles = self._rolling.runs(width)
         bands = [banding.keys(shingles[first : end - width + 1]) for first, end in spans.values()]
-        return self._anchors(), list(spans), bands
+        return np.unique(self._anchors()), list(spans), bands
+
+    def stretches_with(self, anchors: Sequence[int]) -> np.ndarray:
+        """The hashes of the sliding paragraphs that drew one of these anchors."""
+        return self._stretches()[np.isin(self._anchors(), anchors)]
 
     def without(self, marks: np.ndarray) -> tuple[str, list[tuple[int, int]]]:
         """The text without the units that have one of these hashes, and the spans that went.
@@ -109,8 +114,8 @@ class Passages:
         Of the white space on both sides of a cut, the side with more line breaks stays.
         """
         gone, marked = np.zeros(len(self.words), dtype=bool), set(marks.tolist())
-        for first in np.flatnonzero(np.isin(self._long_shingles(), marks)):
-            gone[first : first + self.settings.anchor_words] = True
+        for first in np.flatnonzero(np.isin(self._stretches(), marks)):
+            gone[first : first + self.settings.min_words] = True
         for digest, first, end in self.paragraphs:
             gone[first:end] |= digest in marked
 
@@ -131,16 +136,15 @@ class Passages:
         return start, after
 
     def _anchors(self) -> np.ndarray:
-        """The least long shingle of every sliding paragraph, and those that start or end a line."""
-        shingles, width = self._long_shingles(), self.settings.anchor_words
+        """The least long shingle of every sliding paragraph, in text order."""
+        shingles = self._rolling.runs(self.settings.anchor_words).view(np.int64)
         n_stretches = len(self.words) - self.settings.min_words + 1
-        least = sliding_window_view(shingles, n_stretches).min(axis=0)
-        edges = np.add.outer(self._line_bounds, (0, -width))
-        at_edges = shingles[edges[(edges >= 0) & (edges < len(shingles))]]
-        return np.unique(np.concatenate([least, at_edges]))
+        if n_stretches < 1:
+            return shingles[:0]
+        return sliding_window_view(shingles, n_stretches).min(axis=0)
 
-    def _long_shingles(self) -> np.ndarray:
-        return self._rolling.runs(self.settings.anchor_words).view(np.int64)
+    def _stretches(self) -> np.ndarray:
+        return self._rolling.runs(self.settings.min_words).view(np.int64)
 
 
 def remove_repeated_passages(
@@ -161,7 +165,8 @@ def remove_repeated_passages(
     named = id_and_text(docs).where(F.col("doc_id").isNotNull())
     sign = partial(_sign_batches, settings=settings)
     signatures = materialize(named.mapInArrow(sign, from_arrow_schema(_SIGNATURES)))
-    repeats = _verbatim_repeats(signatures).union(_near_repeats(named, signatures, settings))
+    verbatim = _verbatim_repeats(named, signatures, settings)
+    repeats = verbatim.union(_near_repeats(named, signatures, settings))
 
     marks, cut = unused_name(docs, "marks"), unused_name(docs, "cut")
     per_doc = materialize(repeats.groupBy("doc_id").agg(F.collect_set("unit").alias(marks)))
@@ -188,17 +193,38 @@ def remove_repeated_passages(
     return untouched.withColumn(spans, no_spans).unionByName(trimmed)
 
 
-def _verbatim_repeats(signatures: DataFrame) -> DataFrame:
-    """Every (``doc_id``, ``unit``) of which an earlier document has the same unit.
+def _verbatim_repeats(
+    named: DataFrame, signatures: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """Every sliding paragraph (``doc_id``, ``unit``) that an earlier document has too.
+
+    Equal ones draw the same anchor, so only those with a shared anchor have to be compared.
+    """
+    anchors = signatures.select("doc_id", F.col("anchors").alias("units"))
+    shared = _holders(anchors, iter).where("shared").groupBy("doc_id")
+    wanted = materialize(shared.agg(F.collect_set("unit").alias("anchors")))
+    texts = sieve(named, doc_id(), wanted.select("doc_id")).maybe.join(wanted, "doc_id")
+    stretches = _holders(texts, partial(_stretch_batches, settings=settings))
+    return stretches.where("late").select("doc_id", "unit")
+
+
+def _holders(
+    rows: DataFrame, to_units: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+) -> DataFrame:
+    """Per ``doc_id`` and ``unit``: whether it is ``shared``, and ``late`` if with a smaller id.
 
     Within a batch, all holders of a unit but the first are known to be late. They are shuffled by
     their own ids, so a unit that most documents share brings one row per batch to its task.
     """
-    units = signatures.select("doc_id", F.concat("anchors", "digests").alias("units"))
-    holders = units.mapInArrow(_mark_late_holders, "unit long, doc_id long, late boolean")
+    holders = rows.mapInArrow(
+        lambda batches: _mark_holders(to_units(batches)),
+        "unit long, doc_id long, late boolean, shared boolean",
+    )
     rivals = Window.partitionBy("unit", F.when(F.col("late"), F.col("doc_id")))
-    ranked = holders.withColumn("first_id", F.min("doc_id").over(rivals))
-    return ranked.where("late OR doc_id > first_id").select("doc_id", "unit")
+    first_id, last_id = F.min("doc_id").over(rivals), F.max("doc_id").over(rivals)
+    late = F.col("late") | (F.col("doc_id") > first_id)
+    shared = F.col("shared") | (first_id < last_id)
+    return holders.withColumns({"late": late, "shared": shared})
 
 
 def _near_repeats(named: DataFrame, signatures: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -236,7 +262,18 @@ def _sign_batches(
         yield batch_of(signatures, _SIGNATURES)
 
 
-def _mark_late_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretch_batches(
+    batches: Iterable[pa.RecordBatch], settings: PassageSettings
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        stretches = [
+            (key, Passages(text, settings).stretches_with(anchors))
+            for key, text, anchors in rows_of(batch)
+        ]
+        yield batch_of(stretches, _STRETCHES)
+
+
+def _mark_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         units = pc.list_flatten(batch["units"]).to_numpy()
         ids = batch["doc_id"].take(pc.list_parent_indices(batch["units"])).to_numpy()
@@ -245,7 +282,9 @@ def _mark_late_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         late, again = np.zeros((2, len(units)), dtype=bool)
         late[1:] = units[1:] == units[:-1]
         again[1:] = late[1:] & (ids[1:] == ids[:-1])
-        yield pa.record_batch({"unit": units, "doc_id": ids, "late": late}).filter(~again)
+        units, ids, late = units[~again], ids[~again], late[~again]
+        shared = late | np.roll(late, -1)
+        yield pa.record_batch({"unit": units, "doc_id": ids, "late": late, "shared": shared})
 
 
 def _wording_batches(
