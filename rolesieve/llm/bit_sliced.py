@@ -29,24 +29,30 @@ _BLOCKS = pa.schema(
         "slices": pa.binary(),
     }
 )
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+# A score beyond a long is null, and ``overflow`` is its sign, so that it can still be ranked.
+_HITS = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "overflow": pa.int8()}
+)
 
-# The inner product of two vectors below this squared length fits into a long.
-_MAX_SQUARED_LENGTH = 9.2e18
+_LONG_LIMIT = 1 << 63
 
 
 def quantise(vectors: DataFrame, scale: float = 1024) -> DataFrame:
     """Turn (``vec_id``, ``embedding``) into ``vec_id`` and ``codes``: ``floor(scale * x)``.
 
     Rows without an id, null vectors, and vectors with a null or non-finite component are left out.
-    So are vectors too large for a 64-bit score, at a length of three billion steps. Other columns
-    are ignored.
+    A code that does not fit into a long is an error. Other columns are ignored.
     """
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: x * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    codes = F.transform(scaled, lambda x: F.floor(x))
-    return usable.select(F.col("vec_id").cast("long"), codes.alias("codes"))
+
+    def code(x: Column) -> Column:
+        fits = (x * scale >= -float(_LONG_LIMIT)) & (x * scale < float(_LONG_LIMIT))
+        error = F.raise_error(F.format_string("A code of vector %s overflows a long", "vec_id"))
+        return F.when(fits, F.floor(x * scale)).otherwise(error)
+
+    embedding = F.col("embedding").cast("array<double>")
+    is_finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
+    return usable.select(F.col("vec_id").cast("long"), F.transform(embedding, code).alias("codes"))
 
 
 def build_index(rows: DataFrame, rows_per_block: int = 32_768) -> DataFrame:
@@ -62,7 +68,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, queries_per_block: int
     Every block of queries meets every block of the index in a task of bounded size, which returns
     ``k`` rows a query. No row with the query's own id is a hit, and ties go to the smaller id.
     Shorter vectors count as padded with zeros. A repeated row is a repeated hit, queries that share
-    an id share one ranking, and without rows or queries the result is empty.
+    an id share one ranking, and without rows or queries the result is empty. A score that does not
+    fit into a long is an error only if it is among the ``k`` best.
     """
     n_batches = _n_blocks(queries, queries_per_block)
     last_block = index.agg(F.max("block")).first()[0] or 0
@@ -73,8 +80,11 @@ def search(index: DataFrame, queries: DataFrame, k: int, queries_per_block: int
         lambda block, batch: pa.table(batch_of(_search_block(block, batch, k), _HITS)),
         from_arrow_schema(_HITS),
     )
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    order = [F.desc("overflow"), F.desc("score"), "vec_id"]
+    best = top_per_group(hits, ["query_id"], order, k, "rank")
+    error = F.format_string("The score of vectors %s and %s overflows a long", "query_id", "vec_id")
+    score = F.coalesce("score", F.raise_error(error)).alias("score")
+    return best.select("query_id", "rank", "vec_id", score)
 
 
 @dataclass(frozen=True)
@@ -89,7 +99,8 @@ class SlicedBlock:
     def of(cls, ids: np.ndarray, codes: np.ndarray) -> "SlicedBlock":
         order = np.argsort(ids, kind="stable")
         lowest = codes.min(axis=0)
-        raised = np.ascontiguousarray((codes[order] - lowest).T)
+        # The difference of two longs may need all 64 bits.
+        raised = np.ascontiguousarray((codes[order] - lowest).T).view(np.uint64)
         n_bits = max(int(raised.max(initial=0)).bit_length(), 1)
         slices = np.stack([_bitmaps(raised & (1 << bit) != 0) for bit in range(n_bits)], axis=1)
         return cls(ids[order], lowest, slices)
@@ -120,7 +131,7 @@ class SlicedBlock:
         n_dims, n_bits, n_words = self.slices.shape
         query = query[:n_dims]
         weights = np.abs(query)
-        shifts = np.arange(int(weights.max(initial=0)).bit_length())
+        shifts = np.arange(int(weights.view(np.uint64).max(initial=0)).bit_length())
         dims, shifts = np.nonzero(weights[:, None] >> shifts & 1)
         flips = np.where(query < 0, ~np.uint64(0), np.uint64(0))[:, None]
 
@@ -131,8 +142,8 @@ class SlicedBlock:
             terms = self.slices[dims[here], bits[here]] ^ flips[dims[here]]
             total, carries = _add_column(np.concatenate([terms, carries]))
             sums.append(total)
-        origins = self.lowest[: len(query)] + (query < 0) * ((1 << n_bits) - 1)
-        return np.stack(sums), sum(q * x for q, x in zip(query.tolist(), origins.tolist()))
+        pairs, all_ones = zip(query.tolist(), self.lowest.tolist()), (1 << n_bits) - 1
+        return np.stack(sums), sum(q * (low + all_ones if q < 0 else low) for q, low in pairs)
 
 
 def _add_column(bitmaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +184,7 @@ def _index_block(rows: pa.Table) -> pa.Table:
     return pa.table(batch_of([(rows["block"][0].as_py(), *fields)], _BLOCKS))
 
 
-def _search_block(stored: pa.Table, queries: pa.Table, k: int) -> Iterator[tuple[int, int, int]]:
+def _search_block(stored: pa.Table, queries: pa.Table, k: int) -> Iterator[tuple]:
     if not stored.num_rows or not queries.num_rows:
         return
     ids, lowest = (stored[name][0].values.to_numpy() for name in ("ids", "lowest"))
@@ -182,7 +193,8 @@ def _search_block(stored: pa.Table, queries: pa.Table, k: int) -> Iterator[tuple
     block = SlicedBlock(ids, lowest, slices)
     for query_id, query in zip(queries["vec_id"].to_pylist(), _matrix(queries["codes"])):
         for vec_id, score in block.top(query, k, query_id):
-            yield query_id, vec_id, score
+            overflow = (score >= _LONG_LIMIT) - (score < -_LONG_LIMIT)
+            yield query_id, vec_id, None if overflow else score, overflow
 
 
 def _n_blocks(rows: DataFrame, rows_per_block: int) -> int:

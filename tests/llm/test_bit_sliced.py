@@ -42,7 +42,7 @@ def test_many_blocks_give_the_answer_of_one(spark):
 
 
 def test_odd_vectors_have_their_stated_place(spark):
-    unusable = [None, [1.0, None], [math.nan], [-math.inf], [3e38]]
+    unusable = [None, [1.0, None], [math.nan], [-math.inf], [3e38, math.inf]]
     usable = [(0, [1.0, -0.0001]), (1, []), (2, [2.0]), (2, [2.0]), (3, [0.0, 1.0, 5.0])]
     given = vectors(spark, [*usable, (None, [9.0]), *enumerate(unusable, start=4)])
     found = search(build_index(given), given.where("vec_id IN (0, 4)"), 10)
@@ -52,6 +52,27 @@ def test_odd_vectors_have_their_stated_place(spark):
     assert rows(search(build_index(blank), blank, 10)) == [(1, 1, 2, 0), (2, 1, 1, 0)]
 
 
+def test_a_block_is_exact_over_the_whole_range_of_a_long():
+    codes = [[-(2**63), 1], [2**63 - 1, -1], [0, 2**62], [-5, 7]]
+    block = SlicedBlock.of(np.arange(4), np.array(codes))
+    for x, y in codes:
+        expected = [(at, x * a + y * b) for at, (a, b) in enumerate(codes)]
+        assert sorted(block.top(np.array([x, y]), 4, without_id=-1)) == expected
+
+
+def test_long_vectors_take_part_and_only_a_real_overflow_is_an_error(spark):
+    given = vectors(spark, [(0, [1.0]), (1, [2.0**30]), (2, [-(2.0**30)])])
+    index = build_index(given)
+    best = [(0, 1, 1, 2**50), (1, 1, 0, 2**50), (2, 1, 0, -(2**50))]
+    assert rows(search(index, given, 1)) == best
+    with pytest.raises(Exception, match="The score of vectors . and . overflows a long"):
+        search(index, given, 2).collect()
+    with pytest.raises(Exception, match="The score of vectors 3 and 1 overflows a long"):
+        search(index, vectors(spark, [(3, [2.0**30])]), 1).collect()
+    with pytest.raises(Exception, match="A code of vector 7 overflows a long"):
+        vectors(spark, [(7, [3e38])]).collect()
+
+
 def test_the_query_returns_what_its_statement_says(spark, data_dirs):
     with duckdb.connect() as database:
         database.read_parquet(f"{data_dirs['medium']}/embeddings.parquet").create_view("embeddings")
