@@ -28,3 +28,7 @@ class RollingHash:
         """One hash for each start of ``width`` values in a row."""
         sums = self._sums[width:] - self._sums[:-width]
         return scramble(sums * self._undo[: len(sums)])
+
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One hash for each half-open, non-empty range of values."""
+        return scramble((self._sums[ends] - self._sums[starts]) * self._undo[starts])

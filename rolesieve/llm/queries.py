@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolesieve.llm import bit_sliced
+from rolesieve.llm import bit_sliced, quality
 from rolesieve.llm.decontamination import find_contamination
-from rolesieve.llm.documents import text_or_empty
+from rolesieve.llm.documents import prefer_small_transfers, text_or_empty
 from rolesieve.llm.language import train_language_model
 from rolesieve.llm.packing import pack_examples
 from rolesieve.llm.passages import remove_repeated_passages
@@ -46,6 +46,8 @@ QUALIFY rank <= {N_NEIGHBOURS}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the folder. Every query starts here, so this also readies the session."""
+    prefer_small_transfers(spark)
     return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
@@ -165,3 +167,12 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = fit_toxicity(spark, data_dir).score(docs)
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", in_fold(2, 4).alias("held_out"), "score", predicted, "clause")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the labels of the held-out fifth."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(0, 5))
+    scored = quality.train_quality_model(docs, labels).score(docs)
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", predicted)
