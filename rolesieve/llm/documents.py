@@ -49,7 +49,7 @@ def small_batches(
     for batch in batches:
         sizes = np.full(batch.num_rows, 64, dtype=np.int64)
         for column in batch.columns:
-            if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+            if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         slices = (np.cumsum(sizes) - sizes) // max_bytes
         starts = np.flatnonzero(np.diff(slices, prepend=-1))
