@@ -22,3 +22,8 @@ def literal(value: object, data_type: str) -> Column:
 def string_array(values: Iterable[str]) -> Column:
     """A constant ``array<string>``."""
     return literal(list(values), "array<string>")
+
+
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it whole, whatever dots or other signs it holds."""
+    return "`" + name.replace("`", "``") + "`"

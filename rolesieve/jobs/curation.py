@@ -15,11 +15,15 @@ from rolesieve.plans.master import posting_master
 from rolesieve.plans.pool_reports import CORE_TOP_VALUES, funnel_counts
 from rolesieve.plans.scoring import (
     POOLS,
+    Candidates,
     PoolRules,
-    candidates_with_texts,
+    in_pool,
     pool_members,
+    score_archive,
     score_master,
+    without_texts,
 )
+from rolesieve.session import run_concurrently
 from rolesieve.sources.csv_tables import conform
 from rolesieve.sources.folders import Folder
 from rolesieve.sources.outputs import Output, Version
@@ -46,32 +50,54 @@ def write_master(raw: RawTables, output: Output, file_format: str = "parquet") -
 
 
 def write_pools(
-    scored: DataFrame,
-    rules: PoolRules,
-    output: Output,
-    file_format: str = "parquet",
-    postings: DataFrame | None = None,
+    scored: DataFrame, rules: PoolRules, output: Output, file_format: str = "parquet"
 ) -> Version:
     """Publish ``pools``, with a subfolder per pool, and ``core_top_values``; report the funnel.
 
-    If the rows are scored straight from the raw tables, pass their ``postings``. Texts are then
-    fetched for the candidates alone, and stay out of the joins behind the scores.
+    The rows of a scored master table are read once and written where they are, with no shuffle.
     """
     funnel = Observation()
     with output.publish() as version:
-        fetched_later = [] if postings is None else postings.drop("job_id").columns
-        rows = scored.drop(*fetched_later).observe(funnel, *funnel_counts(rules, weight=F.lit(1)))
-        if postings is not None:
-            rows = candidates_with_texts(rows, postings)
-        version.write("pools", pool_members(rows), file_format, partition_by=["pool"])
+        _write_members(version, _counted(scored, rules, funnel), file_format)
+        _write_top_values(version, read_pool(version, "core"))
         version.report.update(funnel.get)
-        core = read_pool(version, "core")
-        if limits := {name: n for name, n in CORE_TOP_VALUES.items() if name in core.columns}:
-            lists = top_values(core, limits).coalesce(1).sortWithinPartitions("field", "place")
-            version.write_csv("core_top_values", lists)
     return version
 
 
+def write_archive_pools(
+    raw: RawTables, rules: PoolRules, output: Output, file_format: str = "parquet"
+) -> Version:
+    """``write_pools`` straight from the raw tables, without a master table in between.
+
+    Texts stay out of the joins behind the scores, and are then fetched for the candidates alone.
+    """
+    funnel = Observation()
+    scored = without_texts(score_archive(raw, rules), raw.postings)
+    candidates = Candidates.among(_counted(scored, rules, funnel))
+    with output.publish() as version:
+        run_concurrently(
+            output.spark,
+            lambda: _write_members(version, candidates.with_texts(raw.postings), file_format),
+            lambda: _write_top_values(version, candidates.rows.where(in_pool("core"))),
+        )
+        version.report.update(funnel.get)
+    return version
+
+
+def _counted(scored: DataFrame, rules: PoolRules, funnel: Observation) -> DataFrame:
+    return scored.observe(funnel, *funnel_counts(rules, weight=F.lit(1)))
+
+
+def _write_members(version: Version, scored: DataFrame, file_format: str) -> None:
+    version.write("pools", pool_members(scored), file_format, partition_by=["pool"])
+
+
+def _write_top_values(version: Version, core: DataFrame) -> None:
+    if limits := {name: n for name, n in CORE_TOP_VALUES.items() if name in core.columns}:
+        lists = top_values(core, limits).coalesce(1).sortWithinPartitions("field", "place")
+        version.write_csv("core_top_values", lists)
+
+
 def read_pool(version: Version, pool: str) -> DataFrame:
     """One of the published pools; the files of the others are not touched."""
     return version.read("pools").where(F.col("pool") == pool).drop("pool")
@@ -79,8 +105,10 @@ def read_pool(version: Version, pool: str) -> DataFrame:
 
 def write_classified_pool(pool: DataFrame, output: Output) -> Version:
     """Publish the table ``classified``, and report its size."""
+    size = Observation()
     with output.publish() as version:
-        version.report["n_rows"] = version.write_parquet("classified", pool).count()
+        version.write_parquet("classified", pool.observe(size, F.count("*").alias("n_rows")))
+        version.report.update(size.get)
     return version
 
 

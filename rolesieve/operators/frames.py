@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rolesieve.functions.expressions import literal
+from rolesieve.functions.expressions import literal, quoted
 
 
 class MissingColumnError(ValueError):
@@ -26,7 +26,8 @@ def ensure_columns(df: DataFrame, names: Iterable[str], default: str | None = ""
 
 def select_existing(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Keep those of the wanted columns that exist, in the wanted order."""
-    return df.select(*(name for name in names if name in df.columns))
+    present = set(df.columns)
+    return df.selectExpr(*(quoted(name) for name in names if name in present))
 
 
 def unused_name(df: DataFrame, stem: str) -> str:

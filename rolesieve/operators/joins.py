@@ -74,24 +74,27 @@ def key_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     return narrow
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame | None:
     """The keys with too many rows for one task, and into how many parts each should be cut.
 
-    At most ``MAX_HOT_KEYS`` are listed. Any other key holds less than that fraction of the table,
-    and is joined unsplit.
+    They are counted once, however many joins use them, and None means that there are none. At most
+    ``MAX_HOT_KEYS`` are listed. Any other key holds less than that fraction of the table, and is
+    joined unsplit.
     """
     sizes = df.where(F.isnotnull(key)).groupBy(key).count()
     hottest = sizes.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), key)
     most_useful = F.lit(SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession))
     n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), most_useful).alias("_n_salts")
-    return hottest.limit(MAX_HOT_KEYS).select(key, n_salts)
+    listed = hottest.limit(MAX_HOT_KEYS).select(key, n_salts)
+    found = listed.toArrow()
+    return df.sparkSession.createDataFrame(found, listed.schema) if found.num_rows else None
 
 
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    hot: DataFrame,
+    hot: DataFrame | None,
     spread_by: ColumnOrName,
     hot_on_right: DataFrame | None = None,
     spread_right_by: ColumnOrName | None = None,
@@ -118,7 +121,9 @@ def salted_left_join(
     return kept.drop("_salt", "_part", "_matched", "_n_salts")
 
 
-def _with_n_salts(side: DataFrame, hot: DataFrame) -> DataFrame:
+def _with_n_salts(side: DataFrame, hot: DataFrame | None) -> DataFrame:
+    if hot is None:
+        return side.withColumn("_n_salts", F.lit(None).cast("long"))
     return side.join(F.broadcast(hot), hot.columns[0], "left")
 
 

@@ -11,6 +11,9 @@ from rolesieve.operators.frames import unused_name
 # The filter is a table of 64-bit words, so its broadcast holds at most 16 MB of data.
 MAX_WORDS = 1 << 20
 KEYS_PER_WORD = 4
+CAPACITY = MAX_WORDS * KEYS_PER_WORD
+# With this many keys in a word, half of all rows pass, and the filter is no longer worth building.
+SATURATED = 32
 
 
 class Sieved(NamedTuple):
@@ -20,14 +23,20 @@ class Sieved(NamedTuple):
     never: DataFrame
 
 
-def flag_possible(df: DataFrame, key: ColumnOrName, keys: DataFrame, name: str) -> DataFrame:
+def flag_possible(
+    df: DataFrame, key: ColumnOrName, keys: DataFrame, name: str, n_keys: int | None = None
+) -> DataFrame:
     """Add whether each row's key passes a Bloom filter of the only column of ``keys``.
 
-    Keys are whole numbers and may repeat; ``keys`` must be cheap to read twice. Up to four million
-    distinct keys, one other row in a hundred passes too. Beyond that the filter stays as large and
-    lets more rows pass, but it never holds back a row that has a partner.
+    Keys are whole numbers and may repeat. They are read twice unless ``n_keys`` says about how many
+    distinct ones there are. Up to four million, one other row in a hundred passes too. Beyond that
+    the filter stays as large and lets more rows pass, and from 32 million on all pass untested. It
+    never holds back a row that has a partner.
     """
-    n_keys = keys.agg(F.approx_count_distinct(keys[0])).first()[0]
+    if n_keys is None:
+        n_keys = keys.agg(F.approx_count_distinct(keys[0])).first()[0]
+    if n_keys >= SATURATED * MAX_WORDS:
+        return df.withColumn(name, F.lit(True))
     n_words = min(n_keys // KEYS_PER_WORD + 1, MAX_WORDS)
     word, bits = unused_name(df, "word"), unused_name(df, "bits")
 
@@ -40,13 +49,26 @@ def flag_possible(df: DataFrame, key: ColumnOrName, keys: DataFrame, name: str)
     return tested.withColumn(name, passes).drop(word, bits)
 
 
-def sieve(df: DataFrame, key: ColumnOrName, keys: DataFrame) -> Sieved:
+def sieve(df: DataFrame, key: ColumnOrName, keys: DataFrame, n_keys: int | None = None) -> Sieved:
     """Split ``df`` where it is read, by ``flag_possible``."""
     passes = unused_name(df, "passes")
-    tested = flag_possible(df, key, keys, passes)
+    tested = flag_possible(df, key, keys, passes, n_keys)
     return Sieved(*(tested.where(side).drop(passes) for side in (F.col(passes), ~F.col(passes))))
 
 
+def fetch_partners(wide: DataFrame, stored: DataFrame, key: str, n_stored: int) -> DataFrame:
+    """Join a wide table to a stored one of ``n_stored`` rows, shuffling as few wide rows as can be.
+
+    None is shuffled while Spark broadcasts the stored table by its size, and after that only those
+    that pass a ``sieve``.
+    """
+    session = stored.sparkSession._jsparkSession
+    n_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if n_bytes > session.sessionState().conf().autoBroadcastJoinThreshold():
+        wide = sieve(wide, key, stored.select(key), n_stored).maybe
+    return wide.join(stored, key)
+
+
 def _place_and_mask(key: ColumnOrName, n_words: int) -> tuple[Column, Column]:
     draw, one = F.xxhash64(as_column(key).cast("long")), F.lit(1).cast("long")
     first, second, third = (

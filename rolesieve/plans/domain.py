@@ -20,7 +20,7 @@ from rolesieve.functions.keywords import (
 from rolesieve.functions.text import join_fields
 from rolesieve.operators.frames import keep_where, select_existing
 from rolesieve.operators.joins import with_tag_flag
-from rolesieve.operators.sieve import flag_possible
+from rolesieve.operators.sieve import CAPACITY, flag_possible
 from rolesieve.sources.lexicons import Lexicons
 
 # Industry codes of biotechnology and medicine making, and the keywords of the life sciences.
@@ -132,7 +132,8 @@ class DomainFilter:
     def shortlist(self, postings: DataFrame, job_industries: DataFrame) -> DataFrame:
         """All postings of the domain and a few others, found without shuffling any of them."""
         tagged = job_industries.where(F.col("industry_id").isin(*self.industries)).select("job_id")
-        flagged = flag_possible(self.flag_keyword(postings), "job_id", tagged, "by_industry")
+        searched = self.flag_keyword(postings)
+        flagged = flag_possible(searched, "job_id", tagged, "by_industry", n_keys=CAPACITY)
         return keep_where(flagged, in_domain()).drop("by_industry", "by_keyword")
 
 

@@ -1,6 +1,7 @@
 """The master table: every posting with its skills, industries and employer."""
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from rolesieve.operators.joins import (
     rollup_values,
     salted_left_join,
 )
+from rolesieve.session import run_concurrently
 from rolesieve.sources.tables import COMPANY_TABLES, JOB_TABLES, RawTables
 
 # Company fields, and their names beside the posting's own fields.
@@ -70,17 +72,38 @@ def job_context(raw: RawTables) -> DataFrame:
     )
 
 
-def crowded_employers(raw: RawTables) -> DataFrame:
-    """The ``hot_keys`` of the distinct company profiles, found by shuffling only their hashes."""
+class EmployerSkew(NamedTuple):
+    """The ``hot_keys`` of the postings and of the distinct profiles, where there are any."""
+
+    agencies: DataFrame | None
+    crowded: DataFrame | None = None
+
+    @classmethod
+    def of(cls, raw: RawTables) -> "EmployerSkew":
+        searches = (lambda: large_employers(raw.postings), lambda: crowded_employers(raw))
+        return cls(*run_concurrently(raw.postings.sparkSession, *searches))
+
+
+def large_employers(postings: DataFrame) -> DataFrame | None:
+    """The ``hot_keys`` of the postings. Staffing agencies hold a large share of an archive."""
+    return hot_keys(postings, "company_id", ROWS_PER_SALT)
+
+
+def crowded_employers(raw: RawTables) -> DataFrame | None:
+    """The ``hot_keys`` of the distinct profiles. Their texts are read only if some id is hot."""
+    if (repeated := hot_keys(raw.companies, "company_id", ROWS_PER_SALT)) is None:
+        return None
     profiles = ensure_columns(raw.companies, COMPANY_FIELDS, default=None)
-    hashed = profiles.select("company_id", F.xxhash64(*COMPANY_FIELDS)).distinct()
+    suspects = profiles.join(F.broadcast(repeated), "company_id", "left_semi")
+    hashed = suspects.select("company_id", F.xxhash64(*COMPANY_FIELDS)).distinct()
     return hot_keys(hashed, "company_id", ROWS_PER_SALT)
 
 
-def company_context(raw: RawTables) -> DataFrame:
+def company_context(raw: RawTables, crowded: DataFrame | None) -> DataFrame:
     """Every distinct profile with its ``COPIES`` and its employer's lists; also lists without one.
 
     Putting these together first means that the postings are joined on ``company_id`` only once.
+    The profiles of the ``crowded_employers`` are shared among many tasks.
     """
     profiles = ensure_columns(raw.companies, COMPANY_FIELDS, default=None)
     distinct = (
@@ -95,23 +118,17 @@ def company_context(raw: RawTables) -> DataFrame:
             "company_specialities": (raw.company_specialities, "speciality"),
         },
     )
-    listed = salted_left_join(distinct, lists, "company_id", crowded_employers(raw), PROFILE_HASH)
+    if crowded is None:
+        return distinct.join(lists, "company_id", "full")
+    listed = salted_left_join(distinct, lists, "company_id", crowded, PROFILE_HASH)
     known = raw.companies.select("company_id").distinct()
     return union_by_name([listed, lists.join(known, "company_id", "left_anti")])
 
 
-def join_companies(
-    rows: DataFrame, by_company: DataFrame, postings: DataFrame, crowded: DataFrame | None = None
-) -> DataFrame:
-    """Left-join the company context to one row for each of the ``postings``.
-
-    Staffing agencies hold a large share of an archive, so the join is salted. They are looked for
-    in the plain postings, where that takes no more than a scan of one column. The profiles of the
-    ``crowded_employers`` are dealt out too, unless the context has folded them.
-    """
-    agencies = hot_keys(postings, "company_id")
+def join_companies(rows: DataFrame, by_company: DataFrame, skew: EmployerSkew) -> DataFrame:
+    """Left-join the company context to one row per posting, salted only as far as need be."""
     joined = salted_left_join(
-        rows, by_company, "company_id", agencies, "job_id", crowded, PROFILE_HASH
+        rows, by_company, "company_id", skew.agencies, "job_id", skew.crowded, PROFILE_HASH
     )
     return joined.fillna({COPIES: 1}).drop(PROFILE_HASH)
 
@@ -123,9 +140,9 @@ def posting_master(raw: RawTables) -> DataFrame:
     together on the postings' keys, so that their texts are shuffled at most once.
     """
     postings = ensure_columns(raw.postings, POSTING_TEXTS, default=None)
-    keys = ["job_id", "company_id"]
+    keys, skew = ["job_id", "company_id"], EmployerSkew.of(raw)
     with_job = postings.select(keys).distinct().join(job_context(raw), "job_id", "left")
-    context = join_companies(with_job, company_context(raw), postings, crowded_employers(raw))
+    context = join_companies(with_job, company_context(raw, skew.crowded), skew)
     same_posting = [F.equal_null(key, f"_{key}") for key in keys]
     context = context.withColumnsRenamed({key: f"_{key}" for key in keys})
     joined = postings.join(context, same_posting, "left")
@@ -152,10 +169,11 @@ def model_context(raw: RawTables) -> DataFrame:
     Of an employer's several descriptions, the first in code point order is taken.
     """
     one_profile = raw.companies.groupBy("company_id").agg(F.min("description").alias("description"))
-    by_company = company_context(replace(raw, companies=one_profile))
+    by_company = company_context(replace(raw, companies=one_profile), crowded=None)
     skills = rollup_values("job_id", {"job_skill_names": (named_skills(raw), "skill_name")})
     keys = raw.postings.select("job_id", "company_id")
-    context = join_companies(keys, by_company, keys).join(skills, "job_id", "left")
+    with_company = join_companies(keys, by_company, EmployerSkew(large_employers(keys)))
+    context = with_company.join(skills, "job_id", "left")
     return context.select("job_id", "job_skill_names", *COMPANY_LISTS, "company_description")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from rolesieve.functions.numbers import weighted_sum
 from rolesieve.functions.text import join_fields
 from rolesieve.operators.counts import count_rows
 from rolesieve.operators.frames import ensure_columns, keep_where, repeat_rows, select_existing
-from rolesieve.operators.sieve import sieve
+from rolesieve.operators.sieve import fetch_partners
 from rolesieve.plans import master
-from rolesieve.plans.master import COPIES
+from rolesieve.plans.master import COPIES, EmployerSkew
 from rolesieve.sources.lexicons import Lexicons
-from rolesieve.sources.scratch import materialize
+from rolesieve.sources.scratch import materialize_with
 from rolesieve.sources.tables import RawTables
 
 # Each pool lies inside the one before it. A row's pool_depth says how many of them it reaches.
@@ -129,8 +130,9 @@ def score_master(table: DataFrame, rules: PoolRules) -> DataFrame:
 
 def score_archive(raw: RawTables, rules: PoolRules) -> DataFrame:
     """The rows of ``score_master``, computed from the raw tables."""
-    context, crowded = searched_context(raw, rules), master.crowded_employers(raw)
-    return repeat_rows(score_in_context(raw.postings, *context, rules, crowded), COPIES)
+    skew = EmployerSkew.of(raw)
+    context = searched_context(raw, rules, skew.crowded)
+    return repeat_rows(score_in_context(raw.postings, *context, rules, skew), COPIES)
 
 
 def folded_scores(raw: RawTables, rules: PoolRules, *company_columns: str) -> DataFrame:
@@ -138,16 +140,20 @@ def folded_scores(raw: RawTables, rules: PoolRules, *company_columns: str) -> Da
 
     Of the company context, only the named columns are kept.
     """
-    by_job, by_company = searched_context(raw, rules)
+    agencies, crowded = EmployerSkew.of(raw)
+    by_job, by_company = searched_context(raw, rules, crowded)
     alike = count_rows(by_company, "company_id", "company_terms", *company_columns, weight=COPIES)
-    return score_in_context(raw.postings, by_job, alike.withColumnRenamed("n", COPIES), rules)
+    folded = alike.withColumnRenamed("n", COPIES)
+    return score_in_context(raw.postings, by_job, folded, rules, EmployerSkew(agencies))
 
 
-def searched_context(raw: RawTables, rules: PoolRules) -> tuple[DataFrame, DataFrame]:
+def searched_context(
+    raw: RawTables, rules: PoolRules, crowded: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
     """Job and company context with their terms found: once per employer, not once per posting."""
     return (
         _with_terms(master.job_context(raw), rules, "industry"),
-        _with_terms(master.company_context(raw), rules, "company"),
+        _with_terms(master.company_context(raw, crowded), rules, "company"),
     )
 
 
@@ -156,7 +162,7 @@ def score_in_context(
     by_job: DataFrame,
     by_company: DataFrame,
     rules: PoolRules,
-    crowded: DataFrame | None = None,
+    skew: EmployerSkew,
 ) -> DataFrame:
     """Score postings against their ``searched_context``; each row comes with its ``COPIES``.
 
@@ -177,20 +183,30 @@ def score_in_context(
     seam = join_fields(" ", "_end", "job_skill_names")
     all_terms = F.array_union("job_terms", terms_present(seam, job_terms, with_arrow=True))
     with_job = searched.join(by_job, "job_id", "left").withColumn("job_terms", all_terms)
-    joined = master.join_companies(with_job.drop("_end"), by_company, postings, crowded)
+    joined = master.join_companies(with_job.drop("_end"), by_company, skew)
     return _with_scores(joined, rules)
 
 
-def candidates_with_texts(scored: DataFrame, postings: DataFrame) -> DataFrame:
-    """The rows of ``score_archive`` that reach a pool, without moving the texts of the others.
+class Candidates(NamedTuple):
+    """The scored rows that reach a pool, stored with only the id and title of their posting."""
 
-    Scores are computed and stored without the postings' own columns, which are then fetched.
-    """
-    own = select_existing(postings, POOL_COLUMNS)
-    added = [name for name in POOL_COLUMNS if name not in own.columns]
-    narrow = select_existing(scored, ["job_id", *added, "pool_depth"])
-    candidates = materialize(keep_where(narrow, in_pool("broad")))
-    return sieve(own, "job_id", candidates.select("job_id")).maybe.join(candidates, "job_id")
+    rows: DataFrame
+    n_rows: int
+
+    @classmethod
+    def among(cls, scored: DataFrame) -> "Candidates":
+        shown = select_existing(scored, [*POOL_COLUMNS, "pool_depth"])
+        return cls(*materialize_with(keep_where(shown, in_pool("broad")), F.count("*")))
+
+    def with_texts(self, postings: DataFrame) -> DataFrame:
+        """Add the postings' other ``POOL_COLUMNS``, which cross this one join and no other."""
+        others = select_existing(postings, POOL_COLUMNS).drop("title")
+        return fetch_partners(others, self.rows, "job_id", self.n_rows)
+
+
+def without_texts(scored: DataFrame, postings: DataFrame) -> DataFrame:
+    """Rid ``score_archive`` of the postings' own columns but id and title, before its joins."""
+    return scored.drop(*(name for name in postings.columns if name not in ("job_id", "title")))
 
 
 def pool_members(scored: DataFrame) -> DataFrame:

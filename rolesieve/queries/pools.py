@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rolesieve.jobs.curation import write_master, write_pools
+from rolesieve.jobs.curation import write_archive_pools, write_master, write_pools
 from rolesieve.plans import pool_reports, scoring
 from rolesieve.plans.master import limited_to
 from rolesieve.plans.scoring import COUNT_COLUMNS, POOL_COLUMNS, SCORE_COLUMNS, VETO, PoolRules
@@ -18,9 +18,7 @@ def _archive(spark: SparkSession, data_dir: str) -> tuple[RawTables, PoolRules]:
 
 def build_candidate_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the three candidate pools, and list their members with both scores."""
-    raw, rules = _archive(spark, data_dir)
-    scored = scoring.score_archive(raw, rules)
-    version = write_pools(scored, rules, Output.temporary(spark), postings=raw.postings)
+    version = write_archive_pools(*_archive(spark, data_dir), Output.temporary(spark))
     return version.parquet("pools").select("pool", "job_id", *SCORE_COLUMNS)
 
 

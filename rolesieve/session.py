@@ -1,5 +1,6 @@
 """Creating a Spark session, sharing objects with its tasks, and running actions side by side."""
 
+import operator
 import pickle
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -61,3 +62,8 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``map_concurrently`` for actions that differ in more than an item."""
+    return map_concurrently(spark, operator.call, actions)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from rolesieve.sources.storage import Location, read_parquet
 
@@ -35,3 +36,10 @@ def materialize(df: DataFrame) -> DataFrame:
     path = f"{scratch_folder(df.sparkSession)}/table"
     df.write.parquet(path)
     return read_parquet(df.sparkSession, path, schema=df.schema)
+
+
+def materialize_with(df: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+    """``materialize`` a table, and compute an aggregate over its rows in the same pass."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, figure.alias("figure")))
+    return stored, observation.get["figure"]

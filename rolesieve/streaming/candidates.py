@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rolesieve.operators.frames import keep_where, repeat_rows, select_existing
 from rolesieve.operators.joins import key_filter
 from rolesieve.plans import scoring
-from rolesieve.plans.master import COPIES, crowded_employers
+from rolesieve.plans.master import COPIES, EmployerSkew, crowded_employers, large_employers
 from rolesieve.plans.scoring import POOL_COLUMNS, POOLS, PoolRules
 from rolesieve.session import map_concurrently
 from rolesieve.sources.increments import AppendedTable
@@ -27,10 +27,10 @@ class CandidateStream:
     def __init__(self, spark: SparkSession, context: RawTables, rules: PoolRules, folder: str):
         self._rules = rules
         self._output = Output(spark, folder)
-        jobs, companies = scoring.searched_context(context, rules)
+        self._crowded = crowded_employers(context)
+        jobs, companies = scoring.searched_context(context, rules, self._crowded)
         in_order = jobs.sortWithinPartitions("job_id"), companies.sortWithinPartitions("company_id")
-        stored = map_concurrently(spark, materialize, [*in_order, crowded_employers(context)])
-        self._by_job, self._by_company, self._crowded = stored
+        self._by_job, self._by_company = map_concurrently(spark, materialize, in_order)
 
     def start(self, postings: DataFrame, keep_running: bool = False) -> StreamingQuery:
         """Append the postings that reach at least the broad pool to the table ``candidates``."""
@@ -52,7 +52,8 @@ class CandidateStream:
     def _candidates(self, postings: DataFrame) -> DataFrame:
         by_job = key_filter(postings, "job_id")(self._by_job)
         by_company = key_filter(postings, "company_id")(self._by_company)
-        scored = scoring.score_in_context(postings, by_job, by_company, self._rules, self._crowded)
+        skew = EmployerSkew(large_employers(postings), self._crowded)
+        scored = scoring.score_in_context(postings, by_job, by_company, self._rules, skew)
         candidates = repeat_rows(keep_where(scored, scoring.in_pool("broad")), COPIES)
         return select_existing(candidates, [*POOL_COLUMNS, "company_id", "deepest_pool"])
 

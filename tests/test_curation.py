@@ -118,9 +118,11 @@ def test_descriptions_that_are_written_cross_one_shuffle(spark, data_dirs):
     unspread = spark.read.parquet(f"{tables.folder}/postings.parquet")
     raw, rules = replace(tables.raw, postings=unspread), PoolRules(tables.lexicons)
     with settings(spark, AS_IF_LARGE):
+        narrow = scoring.without_texts(scoring.score_archive(raw, rules), raw.postings)
+        assert not any({"job_id", "description"} <= one for one in shuffled_columns(narrow))
         results = [
             posting_master(raw),
-            scoring.candidates_with_texts(scoring.score_archive(raw, rules), raw.postings),
+            scoring.Candidates.among(narrow).with_texts(raw.postings),
             classified_pool(raw.postings, raw.job_industries, tables.lexicons),
             assign_batches(raw.postings.select("job_id"), archive=raw.postings),
         ]
@@ -145,7 +147,7 @@ def test_an_employer_with_very_many_profiles_is_spread_over_tasks(spark, awkward
     profiles = spark.range(3_000).selectExpr("12L AS company_id", "string(id) AS description")
     raw = replace(awkward.raw, companies=profiles)
     with settings(spark, AS_IF_LARGE):
-        assert largest_share(master.company_context(raw)) < 0.4
+        assert largest_share(master.company_context(raw, master.crowded_employers(raw))) < 0.4
         scored = scoring.score_archive(raw, PoolRules(awkward.lexicons))
         assert largest_share(scored) < 0.4
         assert Counter(rows(scored, "job_id")).most_common(2)[0] == ((8,), 3_000)
@@ -168,14 +170,29 @@ def test_pools_are_readable_one_by_one_and_skip_absent_columns(spark, tmp_path,
     ]
 
 
-def test_pools_from_the_raw_tables_equal_those_from_the_master(spark, awkward):
+def test_only_an_archive_with_hot_employers_pays_for_salting(spark, data_dirs, monkeypatch):
+    tables = Tables(spark, data_dirs["small"])
+    agency = F.when(F.col("job_id") % 3 > 0, 7).otherwise(F.col("company_id"))
+    raw = replace(tables.raw, postings=tables.raw.postings.withColumn("company_id", agency))
+    with settings(spark, AS_IF_LARGE):
+        plain = scoring.score_archive(raw, RULES).select("job_id", *SCORE_COLUMNS)
+        monkeypatch.setattr(master, "ROWS_PER_SALT", 50)
+        salted = scoring.score_archive(raw, RULES).select("job_id", *SCORE_COLUMNS)
+        assert "Broadcast" not in plan_of(plain)
+        assert all(plan_of(one).count("postings.parquet") == 1 for one in (plain, salted))
+        assert largest_share(salted) < 0.4 < largest_share(plain) and rows(salted) == rows(plain)
+
+
+@pytest.mark.parametrize("changes", [{}, AS_IF_LARGE])
+def test_pools_from_the_raw_tables_equal_those_from_the_master(spark, awkward, changes):
     raw, rules = awkward.raw, PoolRules(awkward.lexicons)
-    scored = scoring.score_archive(raw, rules)
-    direct = curation.write_pools(scored, rules, Output.temporary(spark), postings=raw.postings)
+    with settings(spark, changes):
+        direct = curation.write_archive_pools(raw, rules, Output.temporary(spark))
     scored = scoring.score_master(posting_master(raw), rules)
     staged = curation.write_pools(scored, rules, Output.temporary(spark))
     assert direct.report == staged.report
-    assert_close(rows(direct.read("pools")), rows(staged.read("pools")))
+    for name in ("pools", "core_top_values"):
+        assert_close(rows(direct.read(name)), rows(staged.read(name)))
 
 
 def test_batches_are_full_and_do_not_depend_on_the_input_layout(spark):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rolesieve.operators import counts, frames, joins, ordering
 from rolesieve.operators.crosstabs import Crosstab, crosstabs, widen
-from rolesieve.operators.sieve import sieve
+from rolesieve.operators.sieve import MAX_WORDS, SATURATED, fetch_partners, sieve
+from rolesieve.sources.scratch import materialize
 from tests.support import AS_IF_LARGE, largest_share, plan_of, rows, settings, table
 
 
@@ -204,3 +205,15 @@ def test_repeated_keys_do_not_enlarge_the_sieve(spark):
     wide, once = spark.range(20_000), spark.range(0, 20_000, 10)
     often = spark.range(40_000).selectExpr("id % 2000 * 10")
     assert rows(sieve(wide, "id", often).maybe) == rows(sieve(wide, "id", once).maybe)
+
+
+def test_a_sieve_is_built_only_between_a_broadcast_and_its_saturation(spark):
+    wide, stored = spark.range(10**4), materialize(spark.range(5))
+
+    def plan(n_stored: int) -> str:
+        assert rows(fetch_partners(wide, stored, "id", n_stored)) == rows(stored)
+        return plan_of(fetch_partners(wide, stored, "id", n_stored))
+
+    assert not re.search("bit_or|hashpartitioning", plan(5))
+    with settings(spark, AS_IF_LARGE):
+        assert "bit_or" in plan(5) and "Broadcast" not in plan(SATURATED * MAX_WORDS)
