@@ -44,7 +44,7 @@ def command(job: Callable[..., None]) -> Callable[..., None]:
 
 @command
 def inspect_files(spark: SparkSession, delivery: str, output: str) -> None:
-    """List the files of a delivery and preview every CSV."""
+    """List the files of a delivery, size its folders and preview every CSV."""
     curation.write_inventory(Folder(spark, delivery), Output(spark, output))
 
 
@@ -135,7 +135,7 @@ def upsert_labels(spark: SparkSession, returned: str, store: str, compact: bool
 def resolve_reviews(spark: SparkSession, reviews: str, output: str) -> None:
     """Bring a folder of review files from different tools to one schema."""
     folder = Folder(spark, reviews)
-    files = folder.read(csv_files_in(folder.files(recursive=False)))
+    files = folder.read(csv_files_in(folder.listing(recursive=False)))
     labels.write_review_records(files, Output(spark, output))
 
 

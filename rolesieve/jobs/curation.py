@@ -9,7 +9,7 @@ from rolesieve.jobs.runs import restartable_run
 from rolesieve.operators.counts import top_values, zero_filled
 from rolesieve.operators.frames import union_by_name
 from rolesieve.plans.batching import BATCH_SIZE, assign_batches, batch_files
-from rolesieve.plans.deliveries import inventory
+from rolesieve.plans.deliveries import census, inventory
 from rolesieve.plans.domain import classified_pool
 from rolesieve.plans.master import posting_master
 from rolesieve.plans.pool_reports import CORE_TOP_VALUES, funnel_counts
@@ -31,8 +31,9 @@ from rolesieve.sources.tables import RawTables, find_raw_tables
 
 
 def write_inventory(delivery: Folder, output: Output) -> Version:
-    """Publish the table ``files`` of a delivery, and report how many CSV files are unreadable."""
+    """Publish the ``files`` and the ``census`` of a delivery; report the unreadable CSV files."""
     with output.publish() as version:
+        version.write_csv("census", census(delivery).orderBy("folder", "extension"))
         files = version.write_csv("files", inventory(delivery))
         n_files, n_unreadable = files.agg(F.count("*"), F.count_if(~F.col("readable"))).first()
         version.report.update(n_files=n_files, n_unreadable=n_unreadable)

@@ -38,7 +38,7 @@ log = logging.getLogger(__name__)
 
 def read_returned(folder: Folder) -> ReturnedBatches:
     """Parse the CSV files that lie directly in a folder, and warn of those that cannot be read."""
-    batches = ReturnedBatches(folder.read(csv_files_in(folder.files(recursive=False))))
+    batches = ReturnedBatches(folder.read(csv_files_in(folder.listing(recursive=False))))
     if n_unreadable := batches.totals["n_unreadable"]:
         log.warning("Skipping %d unreadable files in %s; see the audit", n_unreadable, folder.path)
     return batches

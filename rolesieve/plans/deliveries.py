@@ -17,7 +17,7 @@ def inventory(delivery: Folder, preview_records: int = PREVIEW_RECORDS) -> DataF
     Only the start of a CSV file is read, however large it is. One that cannot be read is reported
     as such and stops nothing.
     """
-    files = delivery.files().where(F.col("file_path").contains("/"))
+    files = delivery.listing().where(F.col("file_path").contains("/"))
     listed = files.select(
         "file_path",
         F.substring_index("file_path", "/", 1).alias("folder"),
@@ -35,6 +35,24 @@ def inventory(delivery: Folder, preview_records: int = PREVIEW_RECORDS) -> DataF
     return union_by_name([previews, listed.where(~F.col("is_csv"))])
 
 
+def census(delivery: Folder) -> DataFrame:
+    """Per folder at any depth and lower-cased ``extension``: its files, and how large they are.
+
+    The root and a missing extension are the empty string. Of equally large files, ``largest_file``
+    names the first. This shows where a delivery has too many small files, or one too large to read.
+    """
+    files = delivery.described(delivery.listing())
+    folder = F.regexp_replace("file_path", r"/?[^/]*\z", "").alias("folder")
+    extension = F.lower(F.regexp_extract(file_name(), r"(?s).\.([^.]*)\z", 1)).alias("extension")
+    return files.groupBy(folder, extension).agg(
+        F.count("*").alias("n_files"),
+        F.count_if(F.col("n_bytes") == 0).alias("n_empty"),
+        F.sum("n_bytes").alias("n_bytes"),
+        F.min_by(file_name(), F.struct(-F.col("n_bytes"), "file_path")).alias("largest_file"),
+        F.max("n_bytes").alias("largest_bytes"),
+    )
+
+
 def csv_files_in(files: DataFrame, subfolder: str = "") -> DataFrame:
     """The files named ``*.csv`` that lie directly in a subfolder, or else in the root."""
     prefix = f"{subfolder}/" if subfolder else ""

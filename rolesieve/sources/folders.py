@@ -5,29 +5,41 @@ would not do for taking stock of a delivery: they give no row for an empty file,
 start with ``_`` or ``.``, and cannot choose the names of the files that they write.
 """
 
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rolesieve.functions.expressions import ColumnOrName
 from rolesieve.operators.frames import constant_table, union_by_name
 from rolesieve.session import shuffle_partitions
-from rolesieve.sources.scratch import materialize
+from rolesieve.sources.scratch import materialize, materialize_with
 from rolesieve.sources.storage import Location
 
 FIRST_READ_BYTES = 64 * 1024
-ENTRIES_PER_BATCH = 10_000
+ENTRIES_PER_PAGE = 10_000
 CHARACTERS_PER_BATCH = 16 * 1024 * 1024
 
-_ENTRY_SCHEMA = "file_path string, n_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
+_ENTRIES = pa.schema(
+    {
+        "file_path": pa.string(),
+        "n_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us"),
+        "is_folder": pa.bool_(),
+    }
+)
+_ENTRY_SCHEMA = from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True)
 
 
 def file_name(path: ColumnOrName = "file_path") -> Column:
@@ -52,22 +64,40 @@ class Folder:
         self.path = path.rstrip("/")
         self._location = Location(spark, path)
 
-    def files(self, recursive: bool = True) -> DataFrame:
-        """``file_path``, ``n_bytes`` and ``modified_at`` (UTC) of the files that are there now.
+    def listing(self, recursive: bool = True) -> DataFrame:
+        """Every ``file_path``, with ``n_bytes`` and ``modified_at`` only where they come for free.
+
+        A mounted folder is read in pages of names, so one with millions of files takes no more
+        memory than a small one, and no file is looked at. Other stores hand over a folder's entries
+        at once, sizes and times included.
 
-        The tree is listed level by level, and the folders of each level are shared among all tasks.
+        A tree is listed and stored level by level, and the folders of each level are shared among
+        all tasks. The listing of a single folder is not stored: every action makes it anew.
         """
         if not self._location.exists():
             raise FileNotFoundError(f"No folder {self.path}")
-        uri = self._location.uri
-
-        def entries_of(folders: DataFrame) -> DataFrame:
-            return materialize(folders.mapInArrow(lambda paths: _list(uri, paths), _ENTRY_SCHEMA))
+        entries = self._entries_in(constant_table(self.spark, [("",)], "file_path string"))
+        if not recursive:
+            return _only_files(entries)
+        levels = []
+        while True:
+            level, n_folders = materialize_with(entries, F.count_if("is_folder"))
+            levels.append(level)
+            if not n_folders:
+                return _only_files(union_by_name(levels))
+            entries = self._entries_in(self._spread(level.where("is_folder").select("file_path")))
+
+    def described(self, listed: DataFrame) -> DataFrame:
+        """Rows of a ``listing`` with all sizes and times, which many tasks look up side by side.
+
+        A file that has gone since it was listed is left out.
+        """
+        describe = partial(_describe, self._location.uri)
+        return _only_files(self._spread(listed).mapInArrow(describe, _ENTRY_SCHEMA))
 
-        levels = [entries_of(constant_table(self.spark, [("",)], "file_path string"))]
-        while recursive and not (deeper := levels[-1].where("is_folder")).isEmpty():
-            levels.append(entries_of(self._spread(deeper.select("file_path"))))
-        return union_by_name(levels).where(~F.col("is_folder")).drop("is_folder")
+    def files(self, recursive: bool = True) -> DataFrame:
+        """``file_path``, ``n_bytes`` and ``modified_at`` (UTC) of the files that are there now."""
+        return materialize(self.described(self.listing(recursive)))
 
     def find(self, names: Iterable[str], required: bool = True) -> dict[str, str]:
         """The full path of the file with each name, at any depth.
@@ -75,21 +105,24 @@ class Folder:
         Of several files the one with the least path is taken. A required name must have one.
         """
         names = list(names)
-        chosen = files_by_name(self.files().where(file_name().isin(names))).collect()
+        named = self.described(self.listing().where(file_name().isin(names)))
+        chosen = files_by_name(named).collect()
         paths = {row.file_name: f"{self.path}/{row.file_path}" for row in chosen}
         if required and (missing := [name for name in names if name not in paths]):
             raise FileNotFoundError(f"No file named {', '.join(missing)} under {self.path}")
         return paths
 
-    def read(self, files: DataFrame, up_to: str | None = None) -> DataFrame:
+    def read(self, files: DataFrame, up_to: str | None = None, unpack: bool = False) -> DataFrame:
         """Add each file's ``content``, which is null if it cannot be read as UTF-8.
 
-        With the pattern ``up_to``, reading stops as soon as the start of the file matches it.
+        With the pattern ``up_to``, reading stops as soon as the start of the file matches it. With
+        ``unpack``, a file whose name ends like ``.gz`` or ``.bz2`` is decompressed.
         """
-        uri = self._location.uri
         enough = re.compile(up_to.encode()) if up_to else None
+        read_file = partial(_read, enough=enough, compression="detect" if unpack else None)
+        add_content = partial(_add_content, self._location.uri, read_file)
         schema = StructType([*files.schema, StructField("content", StringType())])
-        return self._spread(files).mapInArrow(lambda rows: _add_content(uri, rows, enough), schema)
+        return self._spread(files).mapInArrow(add_content, schema)
 
     def write(self, files: DataFrame) -> int:
         """Store each row's ``content`` as UTF-8 under its ``file_path``; returns how many."""
@@ -99,6 +132,9 @@ class Folder:
         written = contents.mapInArrow(lambda batches: _write(uri, batches), "n bigint")
         return written.agg(F.sum("n")).first()[0] or 0
 
+    def _entries_in(self, folders: DataFrame) -> DataFrame:
+        return folders.mapInArrow(partial(_list, self._location.uri), _ENTRY_SCHEMA)
+
     def _spread(self, entries: DataFrame) -> DataFrame:
         """Paths are tiny but slow to follow, so Spark must not pack them into few tasks."""
         return entries.repartition(shuffle_partitions(self.spark), "file_path")
@@ -118,34 +154,61 @@ def write_whole(system: fs.FileSystem, path: str, content: bytes | memoryview |
     system.move(partial, path)
 
 
+def _only_files(entries: DataFrame) -> DataFrame:
+    return entries.where(~F.col("is_folder")).drop("is_folder")
+
+
 def _list(uri: str, folders: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = open_folder(uri)
+    is_mounted = isinstance(system, fs.LocalFileSystem)
+    entries_in = _mounted_entries if is_mounted else partial(_stored_entries, system)
     listed = (
-        entry
+        {"file_path": posixpath.join(folder, name), **facts}
         for batch in folders
         for folder in batch["file_path"].to_pylist()
-        for entry in system.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
-        if entry.type != fs.FileType.NotFound
+        for name, facts in entries_in(f"{root}/{folder}")
     )
-    while entries := list(islice(listed, ENTRIES_PER_BATCH)):
-        yield pa.record_batch(
-            {
-                "file_path": [entry.path[len(root) :].lstrip("/") for entry in entries],
-                "n_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                "modified_at": pa.array([entry.mtime for entry in entries], pa.timestamp("us")),
-                "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
-            }
-        )
+    while page := list(islice(listed, ENTRIES_PER_PAGE)):
+        yield pa.RecordBatch.from_pylist(page, _ENTRIES)
+
+
+def _mounted_entries(folder: str) -> Iterator[tuple[str, dict]]:
+    """Names as the system reads them out. Bytes that are not UTF-8 are replaced."""
+    with suppress(FileNotFoundError), os.scandir(folder.encode()) as entries:
+        for entry in entries:
+            if entry.is_dir() or entry.is_file():
+                yield entry.name.decode(errors="replace"), {"is_folder": entry.is_dir()}
+
+
+def _stored_entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, dict]]:
+    for info in system.get_file_info(fs.FileSelector(folder.rstrip("/"), allow_not_found=True)):
+        yield info.base_name, _facts(info)
+
+
+def _describe(uri: str, listed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = open_folder(uri)
+    for batch in listed:
+        entries = [entry | {"is_folder": False} for entry in batch.to_pylist()]
+        for entry in entries:
+            if entry["n_bytes"] is None:
+                entry |= _facts(system.get_file_info(f"{root}/{entry['file_path']}"))
+        present = [entry for entry in entries if entry["n_bytes"] is not None]
+        yield pa.RecordBatch.from_pylist(present, _ENTRIES)
+
+
+def _facts(info: fs.FileInfo) -> dict:
+    is_folder = info.type == fs.FileType.Directory
+    return {"n_bytes": info.size, "modified_at": info.mtime, "is_folder": is_folder}
 
 
 def _add_content(
-    uri: str, files: Iterable[pa.RecordBatch], enough: re.Pattern[bytes] | None
+    uri: str, read_file: Callable[[fs.FileSystem, str], str | None], files: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     system, root = open_folder(uri)
     for batch in files:
         texts, size = [], 0
         for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
-            texts.append(_read(system, f"{root}/{path}", enough))
+            texts.append(read_file(system, f"{root}/{path}"))
             size += len(texts[-1] or "")
             if size >= CHARACTERS_PER_BATCH or end == len(batch):
                 read = batch[end - len(texts) : end]
@@ -153,9 +216,11 @@ def _add_content(
                 texts, size = [], 0
 
 
-def _read(system: fs.FileSystem, path: str, enough: re.Pattern[bytes] | None) -> str | None:
+def _read(
+    system: fs.FileSystem, path: str, enough: re.Pattern[bytes] | None, compression: str | None
+) -> str | None:
     try:
-        with system.open_input_stream(path, compression=None) as stream:
+        with system.open_input_stream(path, compression) as stream:
             data = b""
             while chunk := stream.read(max(len(data), FIRST_READ_BYTES)):
                 data += chunk

@@ -1,10 +1,13 @@
 """Folders of files, input tables, scratch space and published outputs."""
 
 import os
+import tracemalloc
 from datetime import UTC, datetime
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from rolesieve.operators.frames import MissingColumnError
 from rolesieve.plans.deliveries import inventory
@@ -16,7 +19,7 @@ from rolesieve.sources.outputs import HINT_FILE, Output
 from rolesieve.sources.scratch import materialize, shared_folder
 from rolesieve.sources.storage import Location
 from rolesieve.sources.tables import JOIN_KEYS, find_raw_tables, read_lexicons
-from tests.support import Stop, rows, stop, table, write_files
+from tests.support import Stop, largest_share, rows, stop, table, write_files
 
 ODD_FILES = {
     "a/é [1] 50%.csv": "x\r\n",
@@ -96,14 +99,54 @@ def test_csv_parts_with_different_headers_are_refused(spark, tmp_path):
 
 
 def test_a_tree_under_one_subfolder_is_listed_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(folders, "ENTRIES_PER_BATCH", 3)
+    monkeypatch.setattr(folders, "ENTRIES_PER_PAGE", 3)
     paths = [f"only/{number}/deep/file" for number in range(40)]
-    listed = Folder(spark, write_files(tmp_path, dict.fromkeys(paths, ""))).files()
+    listed = Folder(spark, write_files(tmp_path, dict.fromkeys(paths, ""))).listing()
     assert rows(listed, "file_path") == sorted(zip(paths))
     written_by = [file for file in listed.inputFiles() if "part-00000" not in file]
     assert len(written_by) > 8
 
 
+def test_a_flat_folder_is_listed_in_pages_of_bounded_memory(tmp_path, monkeypatch):
+    def list_with(n_files: int) -> tuple[list[int], int]:
+        write_files(tmp_path, dict.fromkeys(map(str, range(n_files)), ""))
+        pages = folders._list(tmp_path.as_uri(), [pa.record_batch({"file_path": [""]})])
+        tracemalloc.start()
+        try:
+            return [page.num_rows for page in pages], tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(folders, "ENTRIES_PER_PAGE", 100)
+    (_, peak_of_few), (pages, peak_of_many) = list_with(300), list_with(10_050)
+    assert pages == [100] * 100 + [50] and peak_of_many < 1.5 * peak_of_few
+
+
+def test_the_files_of_a_flat_folder_are_looked_at_by_many_tasks(spark, tmp_path):
+    sizes = {f"{number}.csv": number for number in range(400)}
+    folder = Folder(spark, write_files(tmp_path, {name: "x" * n for name, n in sizes.items()}))
+    listed = folder.listing()
+    assert set(rows(listed, "n_bytes")) == {(None,)}
+    (tmp_path / sizes.popitem()[0]).unlink()
+    assert dict(rows(folder.described(listed), "file_path", "n_bytes")) == sizes
+    assert largest_share(folder.described(listed)) < 0.25
+
+
+def test_a_store_that_is_not_mounted_lists_sizes_with_its_names(tmp_path, monkeypatch):
+    store = fs.SubTreeFileSystem(write_files(tmp_path, ODD_FILES), fs.LocalFileSystem())
+    monkeypatch.setattr(folders, "open_folder", lambda uri: (store, "a"))
+    (page,) = folders._list("any", [pa.record_batch({"file_path": ["", "b", "gone"]})])
+    found = {row["file_path"]: row["n_bytes"] for row in page.to_pylist() if not row["is_folder"]}
+    assert found == {"é [1] 50%.csv": 3, "_hidden": 0, "b/same.csv": 6} and page.num_rows == 6
+
+
+def test_broken_links_and_names_do_not_stop_a_listing(spark, tmp_path):
+    write_files(tmp_path, {"d/good.csv": "a\n", os.fsdecode(b"d/\xff.csv"): "a\n"})
+    (tmp_path / "d/link.csv").symlink_to("nowhere")
+    report = rows(inventory(Folder(spark, str(tmp_path))), "file_name", "readable")
+    assert report == [("good.csv", True), ("\N{REPLACEMENT CHARACTER}.csv", False)]
+
+
 def test_a_missing_table_or_key_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="job_skills.csv"):
         find_raw_tables(spark, write_files(tmp_path / "a", csv_archive(job_skills=None)))
