@@ -128,12 +128,16 @@ def write_batches(
     return version
 
 
-def export_postings(postings: DataFrame, output: Output) -> Version:
-    """Publish the table ``postings`` as CSV in the scraper's form, which has float company ids."""
+def as_scraped(postings: DataFrame) -> DataFrame:
+    """The postings in the form in which the scraper writes them, which has float company ids."""
     float_id = F.concat(F.col("company_id").cast("string"), F.lit(".0"))
+    return postings.withColumn("company_id", float_id)
+
+
+def export_postings(postings: DataFrame, output: Output) -> Version:
+    """Publish the table ``postings`` as CSV in the scraper's form."""
     with output.publish() as version:
-        exported = postings.withColumn("company_id", float_id)
-        version.write_csv("postings", exported, byte_order_mark=True)
+        version.write_csv("postings", as_scraped(postings), byte_order_mark=True)
     return version
 
 

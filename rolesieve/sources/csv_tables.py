@@ -4,15 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
-from rolesieve.functions.csv_text import BYTE_ORDER_MARK, leading_lines_pattern
-from rolesieve.operators.csv_files import parse_files
-from rolesieve.sources.folders import Folder
-from rolesieve.sources.storage import Location, literal_path
+from rolesieve.functions.csv_text import BYTE_ORDER_MARK
+from rolesieve.sources.storage import literal_path
 
 # RFC 4180: a header, quotes escaped by doubling, and white space that belongs to the value.
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     # Left unset, this is the NUL character, which the reader then drops from quoted fields.
@@ -22,46 +20,45 @@ _DIALECT = {
 }
 
 
-class HeaderMismatchError(ValueError):
-    """The files of one CSV table do not have the same columns in the same order."""
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read files that must all have the header of ``schema``, such as those of ``write_csv``.
 
-
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    null_tokens: Sequence[str] = (),
-) -> DataFrame:
-    """Read a headed CSV file, or a folder of files that share a header.
-
-    Columns are text and named by the header, unless ``schema`` declares them in file order. Empty
-    fields are null; ``NA`` and ``None`` stay text unless they are among the ``null_tokens``. A byte
-    order mark is ignored. Spark maps columns by position, so without a schema the files' headers
-    are compared first, and an error names two that differ.
+    Each task compares the header as it opens a file, which costs nothing, and fails with the file's
+    name if it differs. Files that may differ are for ``csv_parts.read_csv``, which aligns them.
     """
-    if schema is None:
-        if Location(spark, path).is_folder():
-            _require_one_header(Folder(spark, path))
-        # In multi-line mode, Spark cannot find the header under a path with glob characters.
-        schema = spark.read.options(**_DIALECT).csv(literal_path(path)).schema
-    table = spark.read.options(multiLine=True, **_DIALECT).csv(literal_path(path), schema=schema)
-    return table.replace(list(null_tokens), None) if null_tokens else table
+    reader = spark.read.options(multiLine=True, enforceSchema=False, **DIALECT)
+    return reader.csv(literal_path(path), schema=schema)
 
 
 def write_csv(
-    df: DataFrame, path: str, byte_order_mark: bool = False, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    path: str,
+    byte_order_mark: bool = False,
+    partition_by: Sequence[str] = (),
+    append: bool = False,
 ) -> None:
-    """Write a new folder of headed UTF-8 CSV files. Spreadsheets need the byte order mark."""
+    """Write headed UTF-8 CSV files into a new folder, or ``append`` them to one that has others.
+
+    Spreadsheets need the byte order mark.
+    """
     if byte_order_mark:
         first, *others = df.columns
         df = df.toDF(BYTE_ORDER_MARK + first, *others)
-    df.write.options(lineSep="\n", **_DIALECT).partitionBy(*partition_by).csv(path)
+    writer = df.write.mode("append" if append else "error").partitionBy(*partition_by)
+    writer.options(lineSep="\n", **DIALECT).csv(path)
+
+
+def parse_as(text: Column, data_type: DataType) -> Column:
+    """Text as a value of that type, or null if it is none. Whole numbers may end in ``.0``."""
+    if isinstance(data_type, IntegralType):
+        text = F.regexp_replace(text, r"\.0+\z", "")
+    return text.try_cast(data_type)
 
 
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Give the declared columns their types and add absent ones as null; others stay as they are.
 
-    Values that do not fit their type become null. Whole numbers may end in ``.0``.
+    Values that do not fit their type become null.
     """
     actual = {field.name: field for field in df.schema}
     changes = {
@@ -72,20 +69,9 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     return df.withColumns(changes) if changes else df
 
 
-def _require_one_header(folder: Folder) -> None:
-    is_hidden = F.col("file_path").rlike(r"(\A|/)[._]")
-    starts = folder.read(folder.files().where(~is_hidden), up_to=leading_lines_pattern(1))
-    parsed = parse_files(starts, max_records=0).where("error IS DISTINCT FROM 'no_header'")
-    kinds = parsed.groupBy("header").agg(F.min("file_path").alias("example")).orderBy("example")
-    if len(first_two := kinds.take(2)) > 1:
-        shown = " but ".join(f"{example} has {header}" for header, example in first_two)
-        raise HeaderMismatchError(f"The files of {folder.path} differ in their headers: {shown}")
-
-
 def _converted(actual: StructField | None, declared: StructField) -> Column:
     if actual is None:
         return F.lit(None).cast(declared.dataType)
-    value = F.col(actual.name)
-    if actual.dataType == StringType() and isinstance(declared.dataType, IntegralType):
-        value = F.regexp_replace(value, r"\.0+\z", "")
-    return value.try_cast(declared.dataType)
+    if actual.dataType == StringType():
+        return parse_as(F.col(actual.name), declared.dataType)
+    return F.col(actual.name).try_cast(declared.dataType)

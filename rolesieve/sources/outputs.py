@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rolesieve.session import map_concurrently
-from rolesieve.sources.csv_tables import read_csv, write_csv
+from rolesieve.sources.csv_tables import read_exact_csv, write_csv
 from rolesieve.sources.scratch import scratch_folder
 from rolesieve.sources.storage import Location, literal_path, read_parquet
 
@@ -93,7 +93,8 @@ class Version:
         return read_parquet(self.spark, self.path_of(name), schema=self.schemas[name])
 
     def csv(self, name: str) -> DataFrame:
-        return read_csv(self.spark, self.path_of(name), self.schemas[name])
+        """A CSV table with its types. Reading it fails at a file with any other header."""
+        return read_exact_csv(self.spark, self.path_of(name), self.schemas[name])
 
     def json(self, name: str) -> DataFrame:
         return self.spark.read.json(literal_path(self.path_of(name)), self.schemas[name])

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rolesieve.operators.frames import MissingColumnError, spread
 from rolesieve.session import map_concurrently
-from rolesieve.sources.csv_tables import conform, read_csv
+from rolesieve.sources.csv_parts import read_csv
+from rolesieve.sources.csv_tables import conform
 from rolesieve.sources.folders import Folder
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.storage import Location, read_parquet
@@ -153,7 +154,7 @@ def find_raw_tables(spark: SparkSession, folder: str) -> RawTables:
 
 
 def _is_csv(name: str) -> bool:
-    return name.lower().endswith(".csv")
+    return name.lower().endswith((".csv", ".csv.gz", ".csv.bz2"))
 
 
 def _ready(name: str, table: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rolesieve.functions.csv_text import BYTE_ORDER_MARK, csv_fields, render_csv_line
 from rolesieve.operators.csv_files import explode_records, field_named, parse_files
-from rolesieve.sources.csv_tables import conform, read_csv, write_csv
+from rolesieve.sources.csv_parts import read_csv
+from rolesieve.sources.csv_tables import conform, read_exact_csv, write_csv
 from tests.support import rows, table, write_files
 
 # Made-up damage: random runs of the characters that matter to a CSV reader.
@@ -93,7 +94,8 @@ def test_tables_survive_a_round_trip_and_other_readers_accept_them(spark, tmp_pa
     write_csv(table(spark, "a string, id bigint, b string", values), path, byte_order_mark=True)
 
     expected = [(at, a or None, b or None) for a, at, b in values]
-    assert rows(read_csv(spark, path, "a string, id bigint, b string"), "id", "a", "b") == expected
+    for read in (read_csv, read_exact_csv):
+        assert rows(read(spark, path, "a string, id bigint, b string"), "id", "a", "b") == expected
     assert rows(conform(read_csv(spark, path), "id bigint"), "id", "a", "b") == expected
     seen = []
     for file in Path(path).glob("*.csv"):

@@ -12,7 +12,6 @@ from pyarrow import fs
 from rolesieve.operators.frames import MissingColumnError
 from rolesieve.plans.deliveries import inventory
 from rolesieve.sources import folders, increments
-from rolesieve.sources.csv_tables import HeaderMismatchError, read_csv
 from rolesieve.sources.folders import Folder
 from rolesieve.sources.increments import AppendedTable, IncrementalTables
 from rolesieve.sources.outputs import HINT_FILE, Output
@@ -85,17 +84,11 @@ def test_raw_tables_are_found_by_name_and_typed_by_header(spark, tmp_path):
     assert read == [(1, 12, "a\nb", None, "3")]
 
 
-def test_a_large_csv_table_may_come_in_parts(spark, tmp_path):
+def test_a_large_csv_table_may_come_in_parts_that_differ_in_their_headers(spark, tmp_path):
     parts = {f"postings.csv/part-{part}.csv": f"job_id,company_id\n{part}," for part in (1, 2)}
+    parts["postings.csv/part-3.csv"] = "\N{BYTE ORDER MARK}company_id,job_id\n30,3\n"
     raw = find_raw_tables(spark, write_files(tmp_path, csv_archive(postings=None) | parts))
-    assert rows(raw.postings, "job_id") == [(1,), (2,)]
-
-
-def test_csv_parts_with_different_headers_are_refused(spark, tmp_path):
-    alike = {"a.csv": "x,y\n1,10\n", "b.csv": '\N{BYTE ORDER MARK}x,"y"\r\n2,20', "c.csv": ""}
-    assert rows(read_csv(spark, write_files(tmp_path, alike))) == [("1", "10"), ("2", "20")]
-    with pytest.raises(HeaderMismatchError, match="a.csv.*d.csv"):
-        read_csv(spark, write_files(tmp_path, {"d.csv": "\N{BYTE ORDER MARK}y,x\n30,3\n"}))
+    assert rows(raw.postings, "job_id", "company_id") == [(1, None), (2, None), (3, 30)]
 
 
 def test_a_tree_under_one_subfolder_is_listed_by_many_tasks(spark, tmp_path, monkeypatch):
