@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rolesieve.jobs import curation, labels, predictions, training
+from rolesieve.jobs import curation, ingest, labels, predictions, training
 from rolesieve.jobs.label_store import LabelStore
 from rolesieve.jobs.master_store import MasterStore
 from rolesieve.models.cascade import Cascade
@@ -48,6 +48,15 @@ def inspect_files(spark: SparkSession, delivery: str, output: str) -> None:
     curation.write_inventory(Folder(spark, delivery), Output(spark, output))
 
 
+@command
+def ingest_csv(spark: SparkSession, parts: str, output: str, schema: str = "") -> None:
+    """Load CSV parts with differing headers into a typed table: postings, or a given --schema."""
+    if schema:
+        ingest.ingest_table(parts, schema, Output(spark, output))
+    else:
+        ingest.ingest_postings(parts, Output(spark, output))
+
+
 @command
 def build_master(spark: SparkSession, raw: str, output: str, file_format: str = "parquet") -> None:
     """Join the eight raw tables into the master table, as parquet or csv."""
@@ -155,6 +164,12 @@ def report_labels(spark: SparkSession, cleaned: str, output: str) -> None:
     labels.write_summary(reports, Output(spark, f"{output}/summary"))
 
 
+@command
+def cross_tabulate(spark: SparkSession, table: str, row: str, column: str, output: str) -> None:
+    """Count two columns of any table against each other, with zeros and margins."""
+    labels.write_crosstab(read_table(spark, table), row, column, Output(spark, output))
+
+
 @command
 def run_labelling(
     spark: SparkSession,

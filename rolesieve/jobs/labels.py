@@ -1,7 +1,7 @@
 """From returned label batches to the study's tables and summary."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rolesieve.functions.text import or_empty
 from rolesieve.jobs.runs import restartable_run
 from rolesieve.operators.counts import duplicate_audit
-from rolesieve.operators.crosstabs import widen
+from rolesieve.operators.crosstabs import Crosstab, crosstabs, sheets
 from rolesieve.operators.frames import select_existing, side_by_side, union_by_name
 from rolesieve.plans import corrections, label_reports
 from rolesieve.plans.deliveries import csv_files_in
@@ -24,7 +24,7 @@ from rolesieve.plans.returned_labels import (
     typed,
 )
 from rolesieve.rubric import CORE
-from rolesieve.session import map_concurrently
+from rolesieve.session import run_concurrently
 from rolesieve.sources.folders import Folder
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.outputs import Output, Version
@@ -111,13 +111,12 @@ def write_reports(
 
     def wide_crosstabs() -> dict[str, DataFrame]:
         long_form = materialize(label_reports.label_crosstabs(rows))
-        available = label_reports.available_crosstabs(rows)
-        return {name: widen(long_form, name, of.row) for name, of in available.items()}
+        return _sheet_tables(long_form, label_reports.available_crosstabs(rows))
 
-    steps = [partial(_distribution_tables, rows, DISTRIBUTIONS), wide_crosstabs]
-    distributions, crosstabs = map_concurrently(output.spark, lambda step: step(), steps)
+    distribution_tables = partial(_distribution_tables, rows, DISTRIBUTIONS)
+    distributions, wide = run_concurrently(output.spark, distribution_tables, wide_crosstabs)
     with output.publish() as version:
-        tables = distributions | crosstabs | {"core_postings": core}
+        tables = distributions | wide | {"core_postings": core}
         version.write_csv_tables(tables, byte_order_mark=True)
     return version
 
@@ -130,6 +129,25 @@ def write_distributions(cleaned: DataFrame, output: Output, names: Iterable[str]
     return version
 
 
+def write_crosstab(table: DataFrame, row: str, column: str, output: Output) -> Version:
+    """Publish two columns' crosstab as the Parquet table ``cells`` and as the CSV ``sheet``."""
+    wanted = {"sheet": Crosstab(row, column)}
+    with output.publish() as version:
+        tables = _sheet_tables(version.write_parquet("cells", crosstabs(table, wanted)), wanted)
+        version.write_csv_tables(tables, byte_order_mark=True)
+        version.report["sheets"] = list(tables)
+    return version
+
+
+def _sheet_tables(long_form: DataFrame, tables: Mapping[str, Crosstab]) -> dict[str, DataFrame]:
+    """Each crosstab under its name; what is too wide for one sheet as ``NAME_2`` and so on."""
+    return {
+        name if number == 1 else f"{name}_{number}": sheet
+        for name, table in tables.items()
+        for number, sheet in enumerate(sheets(long_form, name, table.row), start=1)
+    }
+
+
 def _distribution_tables(rows: DataFrame, wanted: Iterable[str]) -> dict[str, DataFrame]:
     names = label_reports.available_distributions(rows, wanted)
     counts = materialize(label_reports.distributions(rows, names))

@@ -1,20 +1,28 @@
-"""Zero-filled cross-tabulations with margins."""
+"""Zero-filled cross-tabulations with margins, in long form and as sheets for people to read."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rolesieve.functions.expressions import ColumnOrName
+from rolesieve.functions.expressions import ColumnOrName, literal
 from rolesieve.functions.text import or_empty
 from rolesieve.operators.counts import count_rows, stack_rows
 from rolesieve.operators.frames import constant_table, distinct_headers, union_by_name
-from rolesieve.sources.scratch import materialize
+from rolesieve.session import shuffle_partitions
+from rolesieve.sources.scratch import materialize_with
 
 MARGIN = "All"
 
+# A grid is filled in tiles of about this many row values by as many column values.
+TILE_SIDE = 512
+# Spreadsheets have 16,384 columns, two of which the row values and the margin take.
+VALUES_PER_SHEET = 16_382
+
 _NAME, _ROW, _COLUMN = "crosstab", "row_value", "column_value"
+_TILE = (_NAME, "_row_band", "_column_band", "_task")
 
 
 class Crosstab(NamedTuple):
@@ -29,35 +37,88 @@ def crosstabs(df: DataFrame, tables: Mapping[str, Crosstab]) -> DataFrame:
     """Several crosstabs from one scan, in long form; null is read as the empty string.
 
     Each has a ``cell`` for every row value and column value present, a ``row_total`` and a
-    ``column_total`` per value, and one ``total``. Both axes may be of any size.
+    ``column_total`` per value, and one ``total``. Both axes may be of any size. Only the pairs that
+    occur are shuffled; the zeros between them are made last, tile by tile, in many tasks.
     """
     rows = [
         {_NAME: F.lit(name), _ROW: or_empty(row), _COLUMN: or_empty(column), "where": where}
         for name, (row, column, where) in tables.items()
     ]
-    cells = materialize(count_rows(stack_rows(df, rows), _NAME, _ROW, _COLUMN))
-    by_row, by_column = (count_rows(cells, _NAME, axis, weight="n") for axis in (_ROW, _COLUMN))
-    grid = by_row.drop("n").join(by_column.drop("n"), _NAME)
-    names = constant_table(df.sparkSession, zip(tables), f"{_NAME} string")
-    kinds = {
-        "cell": [cells, grid],
-        "row_total": [by_row],
-        "column_total": [by_column],
-        "total": [by_row.drop(_ROW), names],
-    }
-    stacked = union_by_name(
-        part.withColumn("kind", F.lit(kind)) for kind, parts in kinds.items() for part in parts
-    )
-    return count_rows(stacked.fillna(MARGIN).fillna(0), _NAME, "kind", _ROW, _COLUMN, weight="n")
+    shapes = F.array(*(F.array(_length(name, _ROW), _length(name, _COLUMN)) for name in tables))
+    counts = count_rows(stack_rows(df, rows), _NAME, _ROW, _COLUMN)
+    cells, shapes = materialize_with(counts, shapes)
+    grid = union_by_name([cells, _zeros(cells, dict(zip(tables, shapes, strict=True)))])
+    return _margins(cells, tables).unionByName(grid.withColumn("kind", F.lit("cell")))
+
 
+def sheets(
+    long_form: DataFrame, name: str, row_header: str, values_per_sheet: int = VALUES_PER_SHEET
+) -> Iterator[DataFrame]:
+    """One of the stored ``crosstabs`` with a column per value, sorted, and with the margins last.
 
-def widen(long_form: DataFrame, name: str, row_header: str) -> DataFrame:
-    """One of the ``crosstabs`` with a column per value, sorted, and with the margins last."""
+    Values that do not fit on one sheet go on to the next, and every sheet has all rows with their
+    whole totals. Only the names of one sheet's columns are fetched at a time.
+    """
     table = long_form.where(F.col(_NAME) == name)
-    headers = table.where(F.col("kind") == "column_total").select(_COLUMN)
-    values = sorted(value for (value,) in headers.collect())
+    left = table.where(F.col("kind") == "column_total").select(_COLUMN)
+    while True:
+        values = [value for (value,) in left.orderBy(_COLUMN).take(values_per_sheet + 1)]
+        yield _sheet(table, row_header, values[:values_per_sheet])
+        if len(values) <= values_per_sheet:
+            return
+        left = left.where(F.col(_COLUMN) >= values[-1])
+
+
+def _length(name: str, axis: str) -> Column:
+    return F.approx_count_distinct(F.when(F.col(_NAME) == name, F.col(axis)), rsd=0.2)
+
+
+def _margins(cells: DataFrame, names: Sequence[str]) -> DataFrame:
+    both = {_ROW: F.lit(MARGIN), _COLUMN: F.lit(MARGIN)}
+    kept_axes = {"row_total": {_ROW: _ROW}, "column_total": {_COLUMN: _COLUMN}, "total": {}}
+    rows = [
+        {_NAME: _NAME, "kind": F.lit(kind), **both, **kept, "n": "n"}
+        for kind, kept in kept_axes.items()
+    ]
+    stacked = stack_rows(cells, rows)
+    at_least = [(name, "total", MARGIN, MARGIN, 0) for name in names]
+    totals = constant_table(cells.sparkSession, at_least, ", ".join(map(" ".join, stacked.dtypes)))
+    return count_rows(stacked.union(totals), _NAME, "kind", _ROW, _COLUMN, weight="n")
+
+
+def _zeros(cells: DataFrame, shapes: Mapping[str, Sequence[int]]) -> DataFrame:
+    """A cell with ``n`` = 0 for each row value and column value that never meet."""
+    n_bands = {name: [size // TILE_SIDE + 1 for size in shape] for name, shape in shapes.items()}
+    own_bands = literal(n_bands, "map<string,array<long>>")[F.col(_NAME)]
+    # A tile makes far more rows than it reads, so tiles are dealt out in turn and not by size.
+    n_tasks = min(max(map(math.prod, n_bands.values())), shuffle_partitions(cells.sparkSession))
+    task = (F.col("_row_band") * own_bands[1] + F.col("_column_band")) % n_tasks
+
+    def in_tiles(part: DataFrame) -> DataFrame:
+        """Send each row to the tiles of its values; along an axis that it lacks, to all."""
+        for at, (axis, band) in enumerate([(_ROW, "_row_band"), (_COLUMN, "_column_band")]):
+            every = F.explode(F.sequence(F.lit(0), own_bands[at] - 1))
+            own = F.pmod(F.xxhash64(axis), own_bands[at])
+            part = part.withColumn(band, own if axis in part.columns else every)
+        return part.withColumn("_task", task.cast("int"))
+
+    rows, columns = (in_tiles(cells.select(_NAME, axis).distinct()) for axis in (_ROW, _COLUMN))
+    rows = union_by_name([rows, in_tiles(cells)])
+    met = rows.repartitionById(n_tasks, "_task").groupBy(*_TILE, _ROW)
+    offered = columns.repartitionById(n_tasks, "_task").groupBy(*_TILE)
+    unmet = F.explode(F.array_except("_offered", "_met")).alias(_COLUMN)
+    return (
+        met.agg(F.collect_list(_COLUMN).alias("_met"))
+        .join(offered.agg(F.collect_list(_COLUMN).alias("_offered")).hint("merge"), list(_TILE))
+        .select(_NAME, _ROW, unmet, F.lit(0).cast("long").alias("n"))
+    )
+
+
+def _sheet(table: DataFrame, row_header: str, values: Sequence[str]) -> DataFrame:
     is_last_row = F.col("kind").isin("column_total", "total").alias("is_last")
     is_last_column = F.col("kind").isin("row_total", "total")
+    if values:
+        table = table.where(is_last_column | F.col(_COLUMN).between(values[0], values[-1]))
     in_order = F.sort_array(F.collect_list(F.struct(is_last_column, _COLUMN, "n")))
     rows = table.groupBy(is_last_row, _ROW).agg(in_order["n"].alias("counts"))
     counts = [f"counts[{index}]" for index in range(len(values) + 1)]

@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rolesieve.functions.text import search_text
+from rolesieve.functions.text import or_empty, search_text
 from rolesieve.operators.counts import column_profile, count_rows
+from rolesieve.operators.crosstabs import Crosstab, crosstabs
 from rolesieve.operators.frames import ensure_columns, repeat_rows, union_by_name
 from rolesieve.operators.joins import (
     ROWS_PER_SALT,
@@ -184,6 +185,17 @@ def with_posting_context(labelled: DataFrame, raw: RawTables) -> DataFrame:
     return labelled.join(model_context(raw), "job_id", "left")
 
 
+def skill_demand(raw: RawTables) -> DataFrame:
+    """Employer by skill, zero-filled and with margins: how many postings ask for the skill.
+
+    A posting counts once per skill name. An unknown employer or name is the empty string.
+    """
+    asked = named_skills(raw).select("job_id", or_empty("skill_name").alias("skill")).distinct()
+    demands = raw.postings.select("job_id", "company_id").join(asked, "job_id")
+    table = crosstabs(demands, {"demand": Crosstab("company_id", "skill")})
+    return table.drop("crosstab").toDF("kind", "employer", "skill", "n")
+
+
 def raw_profile(raw: RawTables) -> DataFrame:
     """The shape of every raw table and how well each of its columns is filled."""
     return union_by_name(

@@ -26,6 +26,11 @@ def master_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.join_audits(Tables(spark, data_dir).raw)
 
 
+def employer_skill_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every employer asks for every skill, with zeros and margins."""
+    return master.skill_demand(Tables(spark, data_dir).raw)
+
+
 def postings_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the postings as CSV and load them again."""
     postings = Tables(spark, data_dir)["postings"]

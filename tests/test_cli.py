@@ -41,6 +41,15 @@ def test_from_the_archive_to_batches(spark, run, tmp_path):
     assert MasterStore(Output(spark, f"{tmp_path}/store")).master().count() == n_rows
 
 
+def test_from_csv_parts_to_a_crosstab(spark, run, tmp_path):
+    write_files(tmp_path / "parts", {"a.csv": "job_id,title\n1,a\n", "b.csv": "title,job_id\nb,x\n"})
+    assert run("ingest-csv {out}/parts {out}/typed", "typed")["misfits"] == {"job_id": 1}
+    assert run("cross-tabulate {out}/parts title job_id {out}/tab", "tab") == {"sheets": ["sheet"]}
+    sheet = Output(spark, f"{tmp_path}/tab").current().read("sheet")
+    assert sheet.columns == ["title", "(blank)", "1", "All"]
+    assert rows(sheet) == [("All", 1, 1, 2), ("a", 0, 1, 1), ("b", 1, 0, 1)]
+
+
 def test_from_returned_files_to_the_summary(spark, run, tmp_path):
     assert run("merge-labels {returned} {out}/merged", "merged")["n_merged"] == 1
     run("upsert-labels {returned} {out}/store")

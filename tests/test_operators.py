@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rolesieve.operators import counts, frames, joins, ordering
-from rolesieve.operators.crosstabs import Crosstab, crosstabs, widen
+from rolesieve.operators.crosstabs import Crosstab, crosstabs, sheets
 from rolesieve.operators.sieve import MAX_WORDS, SATURATED, fetch_partners, sieve
 from rolesieve.sources.scratch import materialize
 from tests.support import AS_IF_LARGE, largest_share, plan_of, rows, settings, table
@@ -176,9 +176,44 @@ def test_either_axis_of_a_crosstab_may_be_the_long_one(spark, events, as_if_larg
         assert totals == dict.fromkeys(["cell", "row_total", "column_total", "total"], len(events))
 
 
+@pytest.mark.parametrize("changes", [{}, {"spark.sql.autoBroadcastJoinThreshold": -1}])
+@pytest.mark.parametrize(("n_rows", "n_columns"), [(3_000, 2_000), (2, 40_000)])
+def test_one_large_grid_is_filled_by_many_tasks(spark, changes, n_rows, n_columns):
+    n = max(n_rows, n_columns)
+    df = spark.range(n).selectExpr(f"id % {n_rows} AS r", f"id % {n_columns} AS c")
+    with settings(spark, changes):
+        cells = crosstabs(df, {"t": Crosstab("r", "c")}).where("kind = 'cell'")
+        per_task = cells.groupBy(F.spark_partition_id()).agg(F.count_if(cells.n == 0), F.sum("n"))
+        _, zeros, sums = zip(*per_task.collect(), strict=True)
+    assert sum(zeros) == n_rows * n_columns - n and sum(sums) == n and max(zeros) < 0.2 * sum(zeros)
+
+
+def test_a_grid_of_many_tiles_has_every_cell_once(spark, events, monkeypatch):
+    monkeypatch.setattr("rolesieve.operators.crosstabs.TILE_SIDE", 8)
+    met = Counter(("" if key is None else str(key), str(at % 30)) for key, at, _ in events)
+    axes = [sorted(set(axis)) for axis in zip(*met, strict=True)]
+    tables = {"t": Crosstab("key", F.col("at") % 30), "none": Crosstab("key", "at", F.lit(False))}
+    result = crosstabs(frame(spark, events), tables)
+    expected = [("t", "cell", *pair, met[pair]) for pair in product(*axes)]
+    assert rows(result.where("kind = 'cell'")) == expected
+    assert rows(result.where("crosstab = 'none'")) == [("none", "total", "All", "All", 0)]
+
+
+def test_a_crosstab_that_is_too_wide_goes_on_to_further_sheets(spark):
+    df = table(spark, "r string, c string", [*zip("xxyyy", "ab🚀ｚa", strict=True), ("y", "B")])
+    long_form = materialize(crosstabs(df, {"t": Crosstab("r", "c")}))
+    parts = [(one.columns, one.collect()) for one in sheets(long_form, "t", "r", values_per_sheet=2)]
+    assert parts == [
+        (["r", "B", "a", "All"], [("x", 0, 1, 2), ("y", 1, 1, 4), ("All", 1, 2, 6)]),
+        (["r", "b", "ｚ", "All"], [("x", 1, 0, 2), ("y", 0, 1, 4), ("All", 1, 1, 6)]),
+        (["r", "🚀", "All"], [("x", 0, 2), ("y", 1, 4), ("All", 1, 6)]),
+    ]
+    assert len(list(sheets(long_form, "t", "r", values_per_sheet=5))) == 1
+
+
 def test_wide_crosstab_keeps_values_apart_that_would_clash_as_column_names(spark):
     df = table(spark, "r string, c string", [("All", "x"), ("b", "X"), ("b", None), ("b", "All")])
-    wide = widen(crosstabs(df, {"t": Crosstab("r", "c")}), "t", row_header="r")
+    (wide,) = sheets(crosstabs(df, {"t": Crosstab("r", "c")}), "t", row_header="r")
     assert wide.columns == ["r", "(blank)", "All_", "X", "x_", "All"]
     assert wide.collect() == [("All", 0, 0, 0, 1, 1), ("b", 1, 1, 1, 0, 3), ("All", 1, 1, 1, 1, 4)]
 
