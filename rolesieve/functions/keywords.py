@@ -13,7 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rolesieve.functions.arrow_text import any_of, find_keywords, has_any, lowered, transferable
+from rolesieve.functions.arrow_text import (
+    Found,
+    any_of,
+    find_keywords,
+    find_wording,
+    has_any,
+    lowered,
+    transferable,
+)
 from rolesieve.functions.expressions import ColumnOrName, literal, string_array
 from rolesieve.functions.text import or_empty
 
@@ -52,9 +60,22 @@ def terms_present(text: ColumnOrName, terms: Iterable[str], with_arrow: bool = F
     return list_keywords(transferable(text))
 
 
+def wording_present(text: ColumnOrName) -> Column:
+    """The text's distinct words and word pairs that could be keywords, as an array."""
+
+    @F.arrow_udf("array<string>")
+    def list_wording(texts: pa.Array) -> pa.Array:
+        return _per_text(find_wording(texts).tally()[0], len(texts))
+
+    return list_wording(transferable(text))
+
+
 def _term_lists(texts: pa.Array, terms: Sequence[str]) -> pa.Array:
-    found = find_keywords(texts, terms)
-    return pa.ListArray.from_arrays(found.offsets(len(texts)), found.terms.take(found.ids))
+    return _per_text(find_keywords(texts, terms), len(texts))
+
+
+def _per_text(found: Found, n_texts: int) -> pa.Array:
+    return pa.ListArray.from_arrays(found.offsets(n_texts), found.terms.take(found.ids))
 
 
 def _with_each_term(text: ColumnOrName, terms: list[str]) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rolesieve.functions.expressions import ColumnOrName
 from rolesieve.functions.numbers import sum_if
+from rolesieve.operators.counts import count_rows
 from rolesieve.operators.frames import union_by_name
 from rolesieve.session import shuffle_partitions
 
@@ -74,17 +75,19 @@ def key_filter(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     return narrow
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame | None:
+def hot_keys(
+    df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT, weight: str | None = None
+) -> DataFrame | None:
     """The keys with too many rows for one task, and into how many parts each should be cut.
 
     They are counted once, however many joins use them, and None means that there are none. At most
     ``MAX_HOT_KEYS`` are listed. Any other key holds less than that fraction of the table, and is
-    joined unsplit.
+    joined unsplit. A row counts as often as its ``weight`` says.
     """
-    sizes = df.where(F.isnotnull(key)).groupBy(key).count()
-    hottest = sizes.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), key)
+    sizes = count_rows(df.where(F.isnotnull(key)), key, weight=weight)
+    hottest = sizes.where(F.col("n") > rows_per_salt).orderBy(F.desc("n"), key)
     most_useful = F.lit(SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession))
-    n_salts = F.least(F.ceil(F.col("count") / rows_per_salt), most_useful).alias("_n_salts")
+    n_salts = F.least(F.ceil(F.col("n") / rows_per_salt), most_useful).alias("_n_salts")
     listed = hottest.limit(MAX_HOT_KEYS).select(key, n_salts)
     found = listed.toArrow()
     return df.sparkSession.createDataFrame(found, listed.schema) if found.num_rows else None

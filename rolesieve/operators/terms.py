@@ -1,15 +1,16 @@
-"""Counting the terms of a corpus by documents and by occurrences."""
+"""Counting the terms of a corpus by documents and by occurrences, and finding terms in terms."""
 
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from rolesieve.functions.arrow_text import Found, transferable
-from rolesieve.functions.expressions import ColumnOrName
+from rolesieve.functions.expressions import ColumnOrName, literal
+from rolesieve.sources.scratch import materialize
 
 
 def count_found(
@@ -52,3 +53,36 @@ def sum_counts(counts: DataFrame, *groups: str) -> DataFrame:
     """Add up the ``count_found`` of disjoint sets of documents."""
     sums = [F.sum(name).alias(name) for name in ("n_docs", "n_occurrences")]
     return counts.groupBy(*groups, "term").agg(*sums)
+
+
+def terms_within(terms: DataFrame, sought: DataFrame) -> DataFrame:
+    """Each ``term`` with every sought term that is ``inner`` to it, by equality joins alone.
+
+    Both tables have a distinct ``term`` of one word or two. A word is sought anywhere in the words.
+    A pair is sought across the space of the pairs, as an ending and a beginning of their words,
+    which must be among the terms too.
+    """
+    first, second = (F.substring_index("term", " ", end) for end in (1, -1))
+    is_pair, wanted = F.col("term").contains(" "), sought.select(F.col("term").alias("inner"))
+    pieces = sought.select(F.explode(F.array(first, second)).alias("inner")).distinct()
+    lengths = pieces.agg(F.collect_set(F.length("inner"))).first()[0]
+
+    length, at = F.col("length"), F.col("at")
+    last_start = F.length("term") - length + 1
+    sized = terms.where(~is_pair).withColumn("length", F.explode(literal(lengths, "array<int>")))
+    substrings = (
+        sized.where(last_start > 0)
+        .withColumn("at", F.explode(F.sequence(F.lit(1), last_start)))
+        .select("term", F.substr("term", at, length), at == 1, at == last_start)
+        .toDF("word", "inner", "begins", "ends")
+    )
+    in_words = materialize(substrings.join(pieces, "inner", "left_semi").distinct())
+
+    def at_edge(pairs: DataFrame, word: Column, edge: str) -> DataFrame:
+        found = in_words.where(edge).select("word", F.col("inner").alias(edge))
+        return pairs.withColumn("word", word).join(found, "word").drop("word")
+
+    across = at_edge(at_edge(terms.where(is_pair), first, "ends"), second, "begins")
+    in_pairs = across.select("term", F.concat_ws(" ", "ends", "begins").alias("inner"))
+    both = in_pairs.union(in_words.select("word", "inner").distinct())
+    return both.join(wanted, "inner", "left_semi")

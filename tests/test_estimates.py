@@ -1,6 +1,7 @@
 """The queries without one exact answer: estimates within their error, and term suggestions."""
 
 import math
+import random
 from collections import defaultdict
 from dataclasses import replace
 from statistics import correlation
@@ -8,14 +9,14 @@ from statistics import correlation
 import pytest
 
 from rolesieve.functions.keywords import CategoryRule
-from rolesieve.plans import suggestions
+from rolesieve.operators.terms import terms_within
 from rolesieve.plans.domain import SCIENCE, classified_pool, posting_text
 from rolesieve.plans.domain_reports import fallback_sample
 from rolesieve.plans.suggestions import SuggestionSettings, suggested_terms
 from rolesieve.queries import domain, features
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.tables import Tables
-from tests.support import rows, table
+from tests.support import AS_IF_LARGE, rows, settings, table
 
 DATA = ["small", "awkward", "empty"]
 
@@ -95,12 +96,21 @@ def test_suggestions_are_telling_literal_and_useful(spark):
     assert rows(suggested, "correlation") == [(phi,)] * 3
 
 
-@pytest.mark.parametrize("in_small_blocks", [False, True])
-def test_the_best_rule_is_offered_however_many_words_are_closer(
-    spark, monkeypatch, in_small_blocks
-):
-    if in_small_blocks:
-        monkeypatch.setattr(suggestions, "TERMS_PER_PASS", 60)
+def test_terms_are_found_within_terms_as_by_substring_search(spark):
+    draw = random.Random(1)
+
+    def terms(count: int, longest: int) -> set[str]:
+        words = ["".join(draw.choices("abé", k=draw.randint(2, longest))) for _ in range(count)]
+        return {*words, *(" ".join(draw.sample(words, 2)) for _ in range(count))}
+
+    known, sought = terms(300, 9), terms(60, 4)
+    found = terms_within(*(table(spark, "term string", list(zip(one))) for one in (known, sought)))
+    expected = [(a, b) for a in known for b in sought if b in a and (" " in a) == (" " in b)]
+    assert rows(found, "term", "inner") == sorted(expected) and any(" " in b for _, b in expected)
+
+
+@pytest.mark.parametrize("changes", [{}, AS_IF_LARGE])
+def test_the_best_rule_is_offered_however_many_words_are_closer(spark, changes):
     rivals = [f"word{number:03d}" for number in range(150)]
     postings = (
         [("genomics", ", ".join(["bioassays", *rivals]))] * 15
@@ -110,7 +120,8 @@ def test_the_best_rule_is_offered_however_many_words_are_closer(
     )
     pool = table(spark, "title string, description string", postings)
     rules = {SCIENCE.lexicon: [CategoryRule(1, "Omics", "genom")]}
-    suggested = suggested_terms(pool, Lexicons({"stop_words": ["the"]}, rules))
+    with settings(spark, changes):
+        suggested = suggested_terms(pool, Lexicons({"stop_words": ["the"]}, rules))
     assert rows(suggested, "place", "term") == list(enumerate(["assay", *rivals[:19]], start=1))
 
 
