@@ -27,7 +27,7 @@ from rolesieve.session import session_builder
 from rolesieve.sources.folders import Folder
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import find_delivery, find_raw_tables, read_lexicons, read_table
-from rolesieve.streaming.candidates import CandidateStream
+from rolesieve.streaming.candidates import CandidateStream, compact_candidates
 from rolesieve.streaming.io import table_stream
 from rolesieve.streaming.labels import start_label_upserts
 from rolesieve.streaming.monitor import start_monitor
@@ -276,8 +276,11 @@ def stream_pools(
     lexicons: str,
     output: str,
     keep_running: bool = False,
+    compact: bool = False,
 ) -> None:
-    """Append the candidates among the postings that arrive in a folder to the pools."""
+    """Append the candidates among arriving postings to the pools; --compact first merges files."""
+    if compact:
+        compact_candidates(spark, output)
     rules = PoolRules(read_lexicons(spark, lexicons))
     pools = CandidateStream(spark, find_raw_tables(spark, raw), rules, output)
     _wait_for([pools.start(table_stream(spark, inbox, "postings"), keep_running)])

@@ -13,7 +13,7 @@ from rolesieve.operators.ordering import keep_last
 from rolesieve.plans.deliveries import csv_files_in
 from rolesieve.plans.returned_labels import AUDIT_COLUMNS, VERSION_ORDER, ReturnedBatches, widened
 from rolesieve.sources.folders import Folder, file_name
-from rolesieve.sources.increments import IncrementalTables
+from rolesieve.sources.loads import COMPLETE, LOAD, LoadedTable, current_loads
 from rolesieve.sources.outputs import Output, Version
 
 MAX_BACKFILL_WEEKS = 10_000
@@ -25,39 +25,43 @@ log = logging.getLogger(__name__)
 class LabelStore:
     """Every posting's last label, the files taken in so far, and the label distribution.
 
-    A load publishes all three in one version, so it counts either in full or not at all. Files are
-    known by name and are taken in once, which makes it safe to repeat a load.
+    A load adds a partition with the last of its own records per posting, and the stored table is
+    the last of those. It publishes all three at once, so it counts either in full or not at all.
+    Files are known by name and are taken in once, which makes it safe to repeat a load.
     """
 
     def __init__(self, output: Output):
         self._output = output
-        self._tables = IncrementalTables(output, "labels", "job_id")
 
     def labels(self) -> DataFrame:
         """Per ``job_id``: its last record, its number of records, and when it was seen.
 
         There is a column for every name in any file's header.
         """
-        return widened(self._tables.current_rows(), self._columns())
+        return widened(_last_records(self._read("labels")), self._columns())
 
     def files(self) -> DataFrame:
         """Every file taken in, with its size or the reason why it could not be read."""
-        return self._tables.read("files").select(*AUDIT_COLUMNS)
+        return self._read("files").select(*AUDIT_COLUMNS)
 
     def distribution(self) -> DataFrame:
         """Per label: how many of its records are current, and how many have been superseded.
 
         As long as no file has a ``job_id`` column, no record supersedes another.
         """
-        counts = self._tables.read("distribution")
+        counts = self._output.current().parquet("distribution")
         if "job_id" in self._columns():
             return counts
         n_records, none = F.col("n_current") + F.col("n_superseded"), F.lit(0).cast("bigint")
         return counts.withColumns({"n_current": n_records, "n_superseded": none})
 
     def load_folder(self, folder: Folder) -> Version:
-        """Take in the new CSV files of a drop folder; those loaded before are not opened."""
-        return self.load(csv_files_in(folder.files(recursive=False)), folder.read)
+        """Take in the new CSV files of a drop folder; of the others only the names are read.
+
+        If there is no new file, nothing is stored.
+        """
+        listed = csv_files_in(folder.listing(recursive=False))
+        return self.load(listed, lambda new: folder.read(folder.described(new)))
 
     def load_by_week(self, files: DataFrame) -> None:
         """Take in an archive of files as one load per week of arrival, oldest first."""
@@ -78,51 +82,60 @@ class LabelStore:
             if files.isEmpty():
                 return before
         with self._output.publish() as version:
-            keep_files = partial(version.write_parquet, "files")
+            keep_files = partial(LoadedTable(self._output, "files").append, version)
             batches = ReturnedBatches(read(files) if read else files, store=keep_files)
-            self._upsert(version, batches.records("modified_at"), is_first=before is None)
+            self._upsert(version, batches.records("modified_at"), before)
             columns = sorted({*self._columns(), *batches.columns})
             version.report.update(batches.totals, columns=columns)
         if n_unreadable := batches.totals["n_unreadable"]:
             log.warning("%d files of %s could not be read", n_unreadable, version.path)
-        if self._tables.n_increments() > LOADS_BETWEEN_COMPACTIONS:
+        if len(current_loads(self._output)) > LOADS_BETWEEN_COMPACTIONS:
             self.compact()
         return version
 
     def compact(self) -> None:
-        """Fold all loads so far into one version, which is cheaper to read."""
+        """Rewrite all loads so far as one, which is cheaper to read."""
+        whole = {"labels": _last_records(self._read("labels")), "files": self._read("files")}
         with self._output.publish() as version:
-            self._tables.compact(version, "files", "distribution")
-            version.report["columns"] = self._columns()
+            for name, rows in whole.items():
+                LoadedTable(self._output, name).append(version, rows)
+            version.write_parquet("distribution", self._output.current().parquet("distribution"))
+            version.report.update({"columns": self._columns(), COMPLETE: True})
+
+    def _read(self, name: str) -> DataFrame:
+        return LoadedTable(self._output, name).read().drop(LOAD)
 
     def _columns(self) -> list[str]:
         latest = self._output.latest()
         return latest.report["columns"] if latest else []
 
-    def _upsert(self, version: Version, records: DataFrame, is_first: bool) -> None:
+    def _upsert(self, version: Version, records: DataFrame, before: Version | None) -> None:
         day = F.col("modified_at").cast("date")
         seen_once = {"n_versions": F.lit(1), "first_seen_on": day, "last_seen_on": day}
-        rivals = [records.withColumns(seen_once).drop("modified_at")]
+        own = _last_records(records.withColumns(seen_once).drop("modified_at"))
+        winners = LoadedTable(self._output, "labels").append(version, own)
         # Every record starts as superseded; former winners are demoted and the new ones promoted.
         changes = [_counted(records, n_current=0, n_superseded=1)]
-        if not is_first:
-            touched = self._tables.current_rows(records.select("job_id").distinct())
-            former = self._tables.retire(version, touched)
-            rivals.append(former)
-            so_far = self._tables.read("distribution")
-            changes += [so_far, _counted(former, n_current=-1, n_superseded=1)]
-        winners = keep_last(
-            union_by_name(rivals),
-            "job_id",
-            VERSION_ORDER,
-            n_versions=F.sum("n_versions"),
-            first_seen_on=F.min("first_seen_on"),
-            last_seen_on=F.max("last_seen_on"),
-        )
-        changes.append(_counted(self._tables.add(version, winners), n_current=1, n_superseded=-1))
+        if before:
+            ids = winners.select(F.col("job_id").alias("_id"))
+            touched = self._read("labels").join(ids, F.equal_null("job_id", "_id"), "left_semi")
+            winners = _last_records(union_by_name([touched, winners]))
+            changes.append(before.parquet("distribution"))
+            changes.append(_counted(_last_records(touched), n_current=-1, n_superseded=1))
+        changes.append(_counted(winners, n_current=1, n_superseded=-1))
         totals = [F.sum(name).alias(name) for name in ("n_current", "n_superseded")]
-        distribution = union_by_name(changes).groupBy("label").agg(*totals)
-        self._tables.rewrite(version, "distribution", distribution)
+        version.write_parquet("distribution", union_by_name(changes).groupBy("label").agg(*totals))
+
+
+def _last_records(records: DataFrame) -> DataFrame:
+    return keep_last(
+        records,
+        "job_id",
+        VERSION_ORDER,
+        n_versions=F.sum("n_versions"),
+        first_seen_on=F.min("first_seen_on"),
+        last_seen_on=F.max("last_seen_on"),
+    )
 
 
 def _counted(records: DataFrame, n_current: int, n_superseded: int) -> DataFrame:

@@ -1,15 +1,15 @@
 """The master table as a stored table that takes in new postings, late context and corrections."""
 
-from collections.abc import Container, Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolesieve.operators.frames import constant_table, union_by_name
-from rolesieve.operators.joins import hot_keys, salted_left_join
-from rolesieve.plans.master import ADDED_COLUMNS, limited_to, posting_master
+from rolesieve.operators.joins import salted_left_join
+from rolesieve.plans.master import ADDED_COLUMNS, large_employers, limited_to, posting_master
 from rolesieve.session import map_concurrently
-from rolesieve.sources.increments import IncrementalTables
+from rolesieve.sources.loads import COMPLETE, LOAD, LoadedTable, current_loads
 from rolesieve.sources.outputs import Output, Version
 from rolesieve.sources.scratch import materialize
 from rolesieve.sources.tables import COMPANY_TABLES, JOIN_KEYS, SCHEMAS, RawTables
@@ -21,6 +21,10 @@ Delivery = Mapping[str, DataFrame]
 CODE_LISTS = {"job_skills": "skills", "job_industries": "industries"}
 CONTEXT_TABLES = (*CODE_LISTS, *CODE_LISTS.values(), *COMPANY_TABLES)
 
+# Each stored table's key, and the column that says whether a row replaces the key's earlier rows.
+KEYS = {"master": "job_id"} | {name: JOIN_KEYS[name][0] for name in CONTEXT_TABLES}
+REPLACES = "_replaces"
+
 DELIVERIES_BETWEEN_COMPACTIONS = 64
 
 
@@ -29,16 +33,12 @@ class MasterStore:
 
     A delivery brings rows of any of the raw tables. Postings and codes replace those with the same
     id. Other rows are added, unless the delivery is a correction. Only the postings that it touches
-    are joined and written again, and it is published as one version, so it counts either in full
-    or not at all.
+    are joined and written again. It adds one partition to each table that it changes, and counts
+    either in full or not at all.
     """
 
     def __init__(self, output: Output):
         self._output = output
-        self._tables = IncrementalTables(output, "master", "job_id")
-        self._context = {
-            name: IncrementalTables(output, name, JOIN_KEYS[name][0]) for name in CONTEXT_TABLES
-        }
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries applied so far, oldest first."""
@@ -47,7 +47,7 @@ class MasterStore:
 
     def master(self) -> DataFrame:
         """The master table, with each row's ``change`` in the last delivery."""
-        rows = self._tables.current_rows()
+        rows = self._current("master", current_loads(self._output))
         change = F.when(F.col("delivery") == self.deliveries()[-1], F.col("change"))
         return rows.withColumn("change", change.otherwise("unchanged")).drop("delivery")
 
@@ -67,25 +67,48 @@ class MasterStore:
         with self._output.publish() as version:
             context = self._store_context(version, delivery, replacing if applied else ())
             if applied:
-                touched = self._tables.retire(version, self._touched_ids(delivery, context))
-                postings = materialize(self._postings_to_join(delivery["postings"], touched))
+                stored = self._current("master", current_loads(self._output))
+                touched = materialize(_touched_ids(stored, delivery, context))
+                postings = materialize(_postings_to_join(stored, delivery["postings"], touched))
                 raw = limited_to(RawTables(postings, **context), postings)
             else:
                 postings = delivery["postings"].withColumn("change", F.lit("inserted"))
                 raw = RawTables(postings, **context)
             rows = posting_master(raw).withColumn("delivery", F.lit(name))
-            written = self._tables.add(version, rows)
+            written = self._append(version, "master", rows, replaces=True)
             version.report.update(deliveries=[*applied, name], n_rows_written=written.count())
-        if self._tables.n_increments() > DELIVERIES_BETWEEN_COMPACTIONS:
+        if len(current_loads(self._output)) > DELIVERIES_BETWEEN_COMPACTIONS:
             self.compact()
         return version
 
     def compact(self) -> None:
-        """Fold all deliveries so far into one version, which is cheaper to read."""
+        """Rewrite all deliveries so far as one, which is cheaper to read."""
+        loads = current_loads(self._output)
+
+        def rewrite(name: str) -> None:
+            self._append(version, name, self._current(name, loads), replaces=False)
+
         with self._output.publish() as version:
-            stored = [self._tables, *self._context.values()]
-            map_concurrently(version.spark, lambda table: table.compact(version), stored)
-            version.report["deliveries"] = self.deliveries()
+            map_concurrently(version.spark, rewrite, KEYS)
+            version.report.update({"deliveries": self.deliveries(), COMPLETE: True})
+
+    def _append(self, version: Version, name: str, rows: DataFrame, replaces: bool) -> DataFrame:
+        marked = rows.withColumn(REPLACES, F.lit(replaces))
+        return LoadedTable(self._output, name).append(version, marked)
+
+    def _current(self, name: str, loads: Sequence[int]) -> DataFrame:
+        """A table's rows, but for those whose key a later delivery has replaced.
+
+        The first and largest partition replaces nothing, so only the later ones are searched.
+        """
+        table = LoadedTable(self._output, name, loads)
+        rows = table.read()
+        if later := table.loads[1:]:
+            replacing = LoadedTable(self._output, name, later).read().where(REPLACES)
+            newest = replacing.groupBy(KEYS[name]).agg(F.max(LOAD)).toDF("_key", "_newest")
+            is_replaced = F.equal_null(KEYS[name], "_key") & (F.col(LOAD) < F.col("_newest"))
+            rows = rows.join(newest, is_replaced, "left_anti")
+        return rows.drop(LOAD, REPLACES)
 
     def _with_empty_tables(self, delivery: Delivery, needed: Iterable[str]) -> Delivery:
         spark, absent = self._output.spark, [name for name in needed if name not in delivery]
@@ -95,41 +118,43 @@ class MasterStore:
         self, version: Version, delivery: Delivery, replacing: Container[str]
     ) -> Delivery:
         """Put the delivered context rows into the store, and return the context tables in full."""
-
-        def store(name: str) -> None:
-            added = self._context[name].add(version, delivery[name])
-            if name in replacing:
-                self._context[name].retire(version, added.select(JOIN_KEYS[name][0]).distinct())
-
-        map_concurrently(version.spark, store, set(CONTEXT_TABLES) & set(delivery))
-        return {name: table.current_rows(draft=version) for name, table in self._context.items()}
-
-    def _touched_ids(self, delivery: Delivery, context: Delivery) -> DataFrame:
-        """The stored postings that are delivered again, or whose links, codes or employer are."""
-        stored = self._tables.current_rows().select("job_id", "company_id")
-        named = [delivery[name] for name in ("postings", *CODE_LISTS) if name in delivery]
-        named += [
-            context[links].join(delivery[codes], list(JOIN_KEYS[codes]), "left_semi")
-            for links, codes in CODE_LISTS.items()
-            if codes in delivery
-        ]
-        if of_employers := [delivery[name] for name in COMPANY_TABLES if name in delivery]:
-            employers = union_by_name(table.select("company_id") for table in of_employers)
-            changed = employers.distinct().withColumn("changed", F.lit(True))
-            large_employers = hot_keys(stored, "company_id")
-            marked = salted_left_join(stored, changed, "company_id", large_employers, "job_id")
-            named.append(marked.where("changed"))
-        ids = union_by_name(table.select("job_id") for table in named).distinct()
-        return ids.join(stored, "job_id", "left_semi")
-
-    def _postings_to_join(self, delivered: DataFrame, touched_ids: DataFrame) -> DataFrame:
-        """The delivered postings and the other touched ones, each with its kind of ``change``."""
-        others = self._tables.current_rows(touched_ids.join(delivered, "job_id", "left_anti"))
-        as_scraped = others.drop(*ADDED_COLUMNS, "change", "delivery").dropDuplicates(["job_id"])
-        updated = F.lit("updated")
-        marked = delivered.join(touched_ids.withColumn("change", updated), "job_id", "left")
-        both = union_by_name([marked, as_scraped.withColumn("change", updated)])
-        return both.fillna({"change": "inserted"})
+        loads = current_loads(self._output, draft=version)
+
+        def updated(name: str) -> DataFrame:
+            if name in delivery:
+                self._append(version, name, delivery[name], replaces=name in replacing)
+            return self._current(name, loads)
+
+        tables = map_concurrently(version.spark, updated, CONTEXT_TABLES)
+        return dict(zip(CONTEXT_TABLES, tables, strict=True))
+
+
+def _touched_ids(master: DataFrame, delivery: Delivery, context: Delivery) -> DataFrame:
+    """The stored postings that are delivered again, or whose links, codes or employer are."""
+    stored = master.select("job_id", "company_id")
+    named = [delivery[name] for name in ("postings", *CODE_LISTS) if name in delivery]
+    named += [
+        context[links].join(delivery[codes], list(JOIN_KEYS[codes]), "left_semi")
+        for links, codes in CODE_LISTS.items()
+        if codes in delivery
+    ]
+    if of_employers := [delivery[name] for name in COMPANY_TABLES if name in delivery]:
+        employers = union_by_name(table.select("company_id") for table in of_employers)
+        changed = employers.distinct().withColumn("changed", F.lit(True))
+        marked = salted_left_join(stored, changed, "company_id", large_employers(stored), "job_id")
+        named.append(marked.where("changed"))
+    ids = union_by_name(table.select("job_id") for table in named).distinct()
+    return ids.join(stored, "job_id", "left_semi")
+
+
+def _postings_to_join(master: DataFrame, delivered: DataFrame, touched_ids: DataFrame) -> DataFrame:
+    """The delivered postings and the other touched ones, each with its kind of ``change``."""
+    others = master.join(touched_ids.join(delivered, "job_id", "left_anti"), "job_id", "left_semi")
+    as_scraped = others.drop(*ADDED_COLUMNS, "change", "delivery").dropDuplicates(["job_id"])
+    updated = F.lit("updated")
+    marked = delivered.join(touched_ids.withColumn("change", updated), "job_id", "left")
+    both = union_by_name([marked, as_scraped.withColumn("change", updated)])
+    return both.fillna({"change": "inserted"})
 
 
 def with_correction_flags(master: DataFrame, correction: Delivery) -> DataFrame:
@@ -137,6 +162,6 @@ def with_correction_flags(master: DataFrame, correction: Delivery) -> DataFrame:
     brought = F.lit(True)
     jobs = correction["postings"].select("job_id", brought.alias("rescraped")).distinct()
     employers = correction["companies"].select("company_id", brought.alias("employer_corrected"))
-    agencies = hot_keys(master, "company_id")
+    agencies = large_employers(master)
     flagged = salted_left_join(master, employers.distinct(), "company_id", agencies, "job_id")
     return flagged.join(jobs, "job_id", "left").fillna(False, ["rescraped", "employer_corrected"])

@@ -65,7 +65,7 @@ class ReturnedBatches:
     @property
     def columns(self) -> list[str]:
         """Every name in the header of a readable file, in code point order."""
-        return sorted({name for header in self._overview["headers"] for name in header})
+        return sorted(self._overview["names"])
 
     def audit(self) -> DataFrame:
         """Per file: its records and its columns, the added file name included, or its error."""
@@ -102,11 +102,13 @@ class ReturnedBatches:
 
     @cached_property
     def _overview(self) -> Row:
-        return self._parsed.agg(
-            F.count("*").alias("n_files"),
+        names = self._parsed.select("error", "n_rows", F.posexplode_outer("header"))
+        once = F.coalesce("pos", F.lit(0)) == 0
+        return names.agg(
+            F.count_if(once).alias("n_files"),
             F.count("error").alias("n_unreadable"),
-            sum_if(F.isnull("error"), "n_rows").alias("n_records"),
-            F.collect_set(F.sort_array("header")).alias("headers"),
+            sum_if(once & F.isnull("error"), "n_rows").alias("n_records"),
+            F.collect_set("col").alias("names"),
         ).first()
 
 

@@ -12,7 +12,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,8 +21,6 @@ from rolesieve.sources.scratch import scratch_folder
 from rolesieve.sources.storage import Location, literal_path, read_parquet
 
 REPORT_FILE = "_REPORT.json"
-# Holds a recent version number, so that the newest is found without listing all. It may be lost.
-HINT_FILE = "_RECENT"
 
 log = logging.getLogger(__name__)
 
@@ -143,39 +140,15 @@ class Output:
         """Yield a new version to fill. It becomes the current one if the block ends normally."""
         number = next(self._numbers(), 0) + 1
         version = Version(self.spark, self.path_of(number), number, dict(self._tags))
+        Location(self.spark, version.path).create_folder()
         yield version
         schemas = {name: schema.jsonValue() for name, schema in version.schemas.items()}
         saved = {"report": version.report, "formats": version.formats, "schemas": schemas}
         report = Location(self.spark, version.path_of(REPORT_FILE))
         report.create_text(json.dumps(saved, indent=2) + "\n")
-        self._hint().set_text(str(number))
         log.info("Published %s: %s", version.path, version.report)
 
     def _numbers(self) -> Iterator[int]:
-        """The numbers of all versions, finished or not, newest first.
-
-        Numbers follow each other, so the folder is listed only without a hint or below a gap.
-        """
-        number = self._newest_by_hint()
-        while number and self._exists(number):
-            yield number
-            number -= 1
-        if number != 0:
-            names = Location(self.spark, self.path).child_names()
-            listed = (int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{8}", name))
-            yield from (other for other in listed if number is None or other < number)
-
-    def _newest_by_hint(self) -> int | None:
-        try:
-            number = int(self._hint().read_text())
-        except (Py4JJavaError, ValueError):
-            return None
-        while self._exists(number + 1):
-            number += 1
-        return number if self._exists(number) else None
-
-    def _hint(self) -> Location:
-        return Location(self.spark, f"{self.path}/{HINT_FILE}")
-
-    def _exists(self, number: int) -> bool:
-        return Location(self.spark, self.path_of(number)).exists()
+        """The numbers of all versions, finished or not, newest first."""
+        names = Location(self.spark, self.path).child_names()
+        return (int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{8}", name))

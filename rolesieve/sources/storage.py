@@ -56,14 +56,14 @@ class Location:
     def create_text(self, text: str) -> None:
         """Create a UTF-8 file that appears complete or not at all. It must not exist yet."""
         partial = self._path.suffix(f".{uuid.uuid4().hex}.partial")
-        self._write(partial, text)
+        stream = self._files.create(partial)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
         if self.exists() or not self._files.rename(partial, self._path):
             raise FileExistsError(self._path.toString())
 
-    def set_text(self, text: str) -> None:
-        """Give a file this content, whether it exists or not. A reader may see it half written."""
-        self._write(self._path, text)
-
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -73,10 +73,3 @@ class Location:
             raise FileExistsError(self._path.toString())
         self.create_folder()
         self._files.deleteOnExit(self._path)
-
-    def _write(self, path, text: str) -> None:
-        stream = self._files.create(path)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()

@@ -10,7 +10,7 @@ from rolesieve.plans import scoring
 from rolesieve.plans.master import COPIES, EmployerSkew, crowded_employers, large_employers
 from rolesieve.plans.scoring import POOL_COLUMNS, POOLS, PoolRules
 from rolesieve.session import map_concurrently
-from rolesieve.sources.increments import AppendedTable
+from rolesieve.sources.loads import COMPLETE, LOAD, LoadedTable
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.scratch import materialize
 from rolesieve.sources.tables import RawTables
@@ -38,13 +38,14 @@ class CandidateStream:
         return start(writer, self._output.path, "candidates", keep_running)
 
     def _append_once(self, postings: DataFrame, batch_id: int) -> None:
-        """Publish a micro-batch as one version, unless it is a replay of the last one."""
+        """Publish a micro-batch as one partition, unless it is a replay of the last one."""
         if (last := self._output.latest()) and last.report["batch_id"] == batch_id:
             return
+        before = [last.number] if last else []
         try:
             with self._output.publish() as version:
                 rows = self._candidates(postings.persist())
-                AppendedTable(self._output, "candidates").append(version, rows)
+                LoadedTable(self._output, "candidates", before).append(version, rows)
                 version.report["batch_id"] = batch_id
         finally:
             postings.unpersist()
@@ -60,5 +61,14 @@ class CandidateStream:
 
 def read_candidates(spark: SparkSession, folder: str, pool: str) -> DataFrame:
     """The members of one pool so far, those of deeper pools included."""
-    stored = AppendedTable(Output(spark, folder), "candidates").read()
+    stored = LoadedTable(Output(spark, folder), "candidates").read().drop(LOAD)
     return stored.where(F.col("deepest_pool").isin(*POOLS[POOLS.index(pool) :]))
+
+
+def compact_candidates(spark: SparkSession, folder: str) -> None:
+    """Rewrite the candidates of all micro-batches as one partition, while the stream is stopped."""
+    output = Output(spark, folder)
+    if last := output.latest():
+        with output.publish() as load:
+            LoadedTable(output, "candidates").append(load, read_candidates(spark, folder, "broad"))
+            load.report.update(last.report | {COMPLETE: True})

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rolesieve.functions.numbers import clock_hour
 from rolesieve.operators.frames import union_by_name
+from rolesieve.operators.ordering import keep_last
 from rolesieve.plans.requests import check_requests, is_empty, is_valid
-from rolesieve.sources.increments import IncrementalTables
+from rolesieve.sources.loads import COMPLETE, LOAD, LoadedTable, current_loads
 from rolesieve.sources.outputs import Output
 from rolesieve.streaming.io import start
 
@@ -62,12 +63,12 @@ def start_monitor(requests: DataFrame, folder: str, keep_running: bool = False)
 
     def publish(changed: DataFrame, _batch_id: int) -> None:
         output = Output(changed.sparkSession, folder)
-        hours = _hours(output)
-        with output.publish() as version:
-            hours.retire(version, hours.add(version, changed).select("hour_start"))
-        if hours.n_increments() > BATCHES_BETWEEN_COMPACTIONS:
-            with output.publish() as version:
-                hours.compact(version)
+        with output.publish() as load:
+            LoadedTable(output, "hours").append(load, changed)
+        if len(current_loads(output)) > BATCHES_BETWEEN_COMPACTIONS:
+            with output.publish() as load:
+                LoadedTable(output, "hours").append(load, read_hours(output.spark, folder))
+                load.report[COMPLETE] = True
 
     writer = hourly_figures(requests).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, folder, "hours", keep_running)
@@ -75,8 +76,5 @@ def start_monitor(requests: DataFrame, folder: str, keep_running: bool = False)
 
 def read_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The current hourly table."""
-    return _hours(Output(spark, folder)).current_rows()
-
-
-def _hours(output: Output) -> IncrementalTables:
-    return IncrementalTables(output, "hours", "hour_start")
+    published = LoadedTable(Output(spark, folder), "hours").read()
+    return keep_last(published, "hour_start", [LOAD]).drop(LOAD)

@@ -18,8 +18,8 @@ from rolesieve.plans.domain import LIFE_SCIENCE, classified_pool
 from rolesieve.plans.master import COPIES, posting_master
 from rolesieve.plans.scoring import COUNT_COLUMNS, POOL_COLUMNS, POOLS, SCORE_COLUMNS, PoolRules
 from rolesieve.queries import domain, pools
-from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.lexicons import Lexicons
+from rolesieve.sources.loads import LoadedTable
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import Tables
 from tests.support import (
@@ -287,7 +287,8 @@ def test_a_refresh_writes_only_what_changes_and_counts_once(spark, awkward, tmp_
         "skills": table(spark, "skill_abr string, skill_name string", [("D", "Renamed")]),
     }
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(IncrementalTables, "add", stop)
+        append = LoadedTable.append
+        patch.setattr(LoadedTable, "append", lambda *arguments: stop(append(*arguments)))
         store.apply("second", delivery)
     assert_close(rows(store.master()), before)
 
@@ -319,4 +320,4 @@ def test_a_correction_replaces_profiles_and_links(spark, awkward, tmp_path, monk
         (4, None, "Checked", None),
         (5, None, "biotech", "No postings"),
     ]
-    assert all("v00000004" in file for file in store.master().inputFiles())
+    assert all("load_no=4" in file for file in store.master().inputFiles())

@@ -18,8 +18,8 @@ from rolesieve.plans.returned_labels import ReturnedBatches
 from rolesieve.plans.training_rows import held_back_rows, training_rows
 from rolesieve.rubric import ADJACENT, CONTEXT_ONLY, CORE, EXCLUDE
 from rolesieve.sources.folders import Folder
-from rolesieve.sources.increments import IncrementalTables
 from rolesieve.sources.lexicons import Lexicons
+from rolesieve.sources.loads import LoadedTable
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.tables import SCHEMAS, Tables
 from tests.support import Stop, rows, stop, table, write_files
@@ -215,7 +215,7 @@ def test_upserts_in_any_order_equal_one_merge(spark, monkeypatch):
     for end in (3, 6, 9, 12):
         store.load(table(spark, SCHEMAS["batch_files"], files[:end]))
     read = store.labels().inputFiles() + store.files().inputFiles()
-    assert not any("v00000001" in file for file in read)
+    assert read and all("load_no=4" in file or "load_no=5" in file for file in read)
     merged = ReturnedBatches(table(spark, SCHEMAS["batch_files"], files)).merged()
     assert rows(store.labels(), *merged.columns) == rows(merged)
     assert sum(n for (n,) in rows(store.labels(), "n_versions")) == 48
@@ -230,7 +230,8 @@ def test_a_load_reads_only_new_files_and_can_be_stopped_and_repeated(spark, tmp_
     late = {"b.csv": "job_id\n9\n", "a.csv": "job_id,ai_role,more\n1,early\n2,new,m\n", "c.csv": ""}
     write_files(tmp_path / "in", late)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(IncrementalTables, "add", stop)
+        append = LoadedTable.append
+        patch.setattr(LoadedTable, "append", lambda *arguments: stop(append(*arguments)))
         store.load_folder(folder)
     assert rows(store.labels(), "job_id", "ai_role", "n_versions") == [(1, "first", 1)]
 

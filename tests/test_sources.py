@@ -11,14 +11,14 @@ from pyarrow import fs
 
 from rolesieve.operators.frames import MissingColumnError
 from rolesieve.plans.deliveries import inventory
-from rolesieve.sources import folders, increments
+from rolesieve.sources import folders
 from rolesieve.sources.folders import Folder
-from rolesieve.sources.increments import AppendedTable, IncrementalTables
-from rolesieve.sources.outputs import HINT_FILE, Output
+from rolesieve.sources.loads import COMPLETE, LOAD, LoadedTable
+from rolesieve.sources.outputs import Output
 from rolesieve.sources.scratch import materialize, shared_folder
 from rolesieve.sources.storage import Location
 from rolesieve.sources.tables import JOIN_KEYS, find_raw_tables, read_lexicons
-from tests.support import Stop, largest_share, rows, stop, table, write_files
+from tests.support import Stop, largest_share, rows, table, write_files
 
 ODD_FILES = {
     "a/é [1] 50%.csv": "x\r\n",
@@ -183,49 +183,26 @@ def test_readers_never_see_a_half_written_version(spark, tmp_path):
     assert [(v.number, v.report) for v in output.history()] == [(3, {"n": 3}), (1, {})]
 
 
-def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tmp_path):
-    output = Output(spark, str(tmp_path))
-    stored = IncrementalTables(output, "t", "k")
-
-    def upsert(*records):
-        new = table(spark, "k int, v string", records)
-        with output.publish() as version:
-            stored.add(version, stored.retire(version, new))
+def test_a_table_has_one_partition_per_published_load(spark, tmp_path):
+    output = Output(spark, str(tmp_path / "out [1]"))
 
-    upsert((1, "a"), (1, "b"), (2, "c"), (None, "d"))
-    upsert((1, "e"), (None, "f"))
-    assert rows(stored.current_rows()) == [(None, "f"), (1, "e"), (2, "c")]
-    with output.publish() as version:
-        stored.compact(version)
-    upsert((2, "g"), (2, "g"))
-    assert rows(stored.current_rows()) == [(None, "f"), (1, "e"), (2, "g"), (2, "g")]
-    read = stored.current_rows().inputFiles()
-    assert not any("v00000001" in file or "v00000002" in file for file in read)
-
-
-def test_the_newest_version_is_found_without_a_listing_and_also_without_the_hint(
-    spark, tmp_path, monkeypatch
-):
-    output = Output(spark, str(tmp_path))
-    with output.publish():
-        pass
-    with monkeypatch.context() as patch:
-        patch.setattr(Location, "child_names", stop)
-        for _ in range(199):
-            with output.publish():
-                pass
-        assert output.current().number == 200
-    for hint in ("", "7", "999"):
-        (tmp_path / HINT_FILE).write_text(hint)
-        assert output.current().number == 200
-
-
-def test_many_appends_leave_few_parts_that_one_report_names(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(increments, "FOLDED_PARTS", 3)
-    output = Output(spark, str(tmp_path))
-    appended = AppendedTable(output, "t")
-    for number in range(13):
-        with output.publish() as version:
-            appended.append(version, spark.range(number, number + 1, numPartitions=1))
-    assert rows(appended.read()) == list(zip(range(13)))
-    assert output.current().report["parts"] == [[13, 0], [12, 1], [9, 2]]
+    def load(schema: str, *records: tuple, stops: bool = False) -> None:
+        with output.publish() as draft:
+            LoadedTable(output, "t").append(draft, table(spark, schema, records))
+            if stops:
+                raise Stop
+
+    with pytest.raises(FileNotFoundError, match="Nothing has been loaded"):
+        LoadedTable(output, "t").read()
+    load("k int, old string", (1, "a"))
+    with pytest.raises(Stop):
+        load("k int", (2,), stops=True)
+    load("new string, k int", ("c", 3))
+    load("k int")
+    stored = LoadedTable(output, "t").read()
+    assert rows(stored) == [(1, "a", None, 1), (3, None, "c", 3)]
+
+    with output.publish() as draft:
+        LoadedTable(output, "t").append(draft, stored.drop(LOAD))
+        draft.report[COMPLETE] = True
+    assert rows(LoadedTable(output, "t").read()) == [(1, "a", None, 5), (3, None, "c", 5)]

@@ -14,9 +14,10 @@ from rolesieve.plans.scoring import POOLS, SCORE_COLUMNS, PoolRules
 from rolesieve.queries.features import training_set
 from rolesieve.sources.folders import Folder
 from rolesieve.sources.outputs import Output
+from rolesieve.sources.storage import Location
 from rolesieve.sources.tables import SCHEMAS, Tables
 from rolesieve.streaming import monitor
-from rolesieve.streaming.candidates import CandidateStream, read_candidates
+from rolesieve.streaming.candidates import CandidateStream, compact_candidates, read_candidates
 from rolesieve.streaming.io import table_stream
 from rolesieve.streaming.labels import start_label_upserts
 from rolesieve.streaming.monitor import read_hours, start_monitor
@@ -81,6 +82,7 @@ def test_replayed_postings_are_appended_once(spark, data_dirs, inbox, out, monke
         patch.setattr(CandidateStream, "_append_once", lambda *arguments: stop(append(*arguments)))
         run()
     before = rows(read_candidates(spark, out, "broad"), "job_id")
+    compact_candidates(spark, out)
     run()
     assert before and rows(read_candidates(spark, out, "broad"), "job_id") == before
 
@@ -104,7 +106,7 @@ def test_the_monitor_corrects_old_hours_and_knows_late_repeats(spark, inbox, out
         (datetime(2024, 3, 10, 2), 2, 2, 1, 1),
         (datetime(2025, 1, 1, 0), 1, 0, 0, 0),
     ]
-    assert [version.read("hours").count() for version in Output(spark, out).history()] == [2, 1, 2]
+    assert rows(spark.read.parquet(f"{out}/hours"), "load_no") == [(1,), (1,), (2,), (3,), (3,)]
 
 
 def test_labels_are_taken_back_and_a_replayed_delivery_counts_once(spark, inbox, out, monkeypatch):
@@ -133,6 +135,14 @@ def test_labels_are_taken_back_and_a_replayed_delivery_counts_once(spark, inbox,
     ]
 
 
+def test_a_tick_without_new_files_stores_nothing(spark, inbox, out, monkeypatch):
+    returned = Folder(spark, write_files(inbox, {"a.csv": "job_id\n1\n"}))
+    start_label_upserts(returned, out).awaitTermination()
+    monkeypatch.setattr(Location, "create_folder", stop)
+    (idle := start_label_upserts(returned, out)).awaitTermination()
+    assert idle.lastProgress.batchId == 1 and Output(spark, out).current().number == 1
+
+
 def test_the_label_stream_takes_in_every_file_and_column_that_a_merge_does(spark, inbox, out):
     returned, store = Folder(spark, str(inbox)), LabelStore(Output(spark, out))
     redo = "job_id,ai_manual_label,description_for_agent\n1,Unsure,seen\n"
