@@ -24,9 +24,9 @@ def ingest_table(path: str, schema: str, output: Output, parsers: Parsers | None
     """Publish the CSV parts under ``path`` as the Parquet ``table``, with two audits.
 
     The table has all declared columns, each row's file, and the texts that did not fit their type.
-    ``files`` shows every file's rows and its absent and undeclared columns, and ``columns`` how many
-    values of each column fit and how many did not. No value ever stops the load. The CSV is parsed
-    once; both audits are made from what was stored.
+    ``files`` shows every file's rows and its absent and undeclared columns, and ``columns`` how
+    many values of each column fit and how many did not. No value ever stops the load. The CSV is
+    parsed once; both audits are made from what was stored.
     """
     declared, parts = StructType.fromDDL(schema), CsvParts(output.spark, path)
     with output.publish() as version:
@@ -73,7 +73,7 @@ def layout_summary(files: DataFrame) -> DataFrame:
 
 
 def column_audit(table: DataFrame) -> DataFrame:
-    """Per column of ``CsvParts.read``: its values, its empty fields, its misfits and their first."""
+    """Per column of ``CsvParts.read``: its values, empty fields and misfits, and the least."""
     columns = []
     for field in table.drop(SOURCE_FILE, MISFITS).schema:
         misfit = F.try_element_at(MISFITS, F.lit(field.name))

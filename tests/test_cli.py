@@ -42,7 +42,8 @@ def test_from_the_archive_to_batches(spark, run, tmp_path):
 
 
 def test_from_csv_parts_to_a_crosstab(spark, run, tmp_path):
-    write_files(tmp_path / "parts", {"a.csv": "job_id,title\n1,a\n", "b.csv": "title,job_id\nb,x\n"})
+    parts = {"a.csv": "job_id,title\n1,a\n", "b.csv": "title,job_id\nb,x\n"}
+    write_files(tmp_path / "parts", parts)
     assert run("ingest-csv {out}/parts {out}/typed", "typed")["misfits"] == {"job_id": 1}
     assert run("cross-tabulate {out}/parts title job_id {out}/tab", "tab") == {"sheets": ["sheet"]}
     sheet = Output(spark, f"{tmp_path}/tab").current().read("sheet")

@@ -132,7 +132,7 @@ def test_a_load_keeps_and_counts_what_does_not_fit_and_a_rerun_replaces_it(spark
 
 
 def test_a_listing_time_is_digits_and_nothing_else(spark, tmp_path):
-    times = {"17": 17, "17.0": 17, "": None, " 17": None, "-17": None, "17.00": None, "1" * 19: None}
+    times = {"17": 17, "17.0": 17} | dict.fromkeys(["", " 17", "-17", "17.00", "1" * 19])
     lines = [["listed_time", "job_id"], *([text, at] for at, text in enumerate(times))]
     folder = write_files(tmp_path, {"a.csv": rendered(lines)})
     version = ingest_postings(folder, Output.temporary(spark))

@@ -202,7 +202,7 @@ def test_a_grid_of_many_tiles_has_every_cell_once(spark, events, monkeypatch):
 def test_a_crosstab_that_is_too_wide_goes_on_to_further_sheets(spark):
     df = table(spark, "r string, c string", [*zip("xxyyy", "ab🚀ｚa", strict=True), ("y", "B")])
     long_form = materialize(crosstabs(df, {"t": Crosstab("r", "c")}))
-    parts = [(one.columns, one.collect()) for one in sheets(long_form, "t", "r", values_per_sheet=2)]
+    parts = [(one.columns, one.collect()) for one in sheets(long_form, "t", "r", 2)]
     assert parts == [
         (["r", "B", "a", "All"], [("x", 0, 1, 2), ("y", 1, 1, 4), ("All", 1, 2, 6)]),
         (["r", "b", "ｚ", "All"], [("x", 1, 0, 2), ("y", 0, 1, 4), ("All", 1, 1, 6)]),
