@@ -1,33 +1,40 @@
 """Finding benchmark items in documents by SimHash, with built-in Spark functions only.
 
-Windows as long as the items slide over every document, and each gets a SimHash of its word pairs.
-A fingerprint is cut into ``radius + 1`` blocks, so it shares a whole block with every item window
-within the radius. Each such hit aligns the item with a stretch of the document, which is then
+An item's windows are about as long as the shortest part of it that would count as a copy. They are
+indexed at every offset, and windows of the same sizes slide over the documents in strides. So a
+verbatim copy always holds a window that equals one of its item's, and an edited copy most likely
+one within the Hamming radius. Each hit aligns the item with a stretch of the document, which is
 widened on both sides and compared with the whole item, shingle by shingle.
 
-Item lengths are rounded down to a few window sizes, so that the cost does not grow with the number
-of different lengths. Documents are scanned in strides, and items are indexed at every offset, so a
-verbatim copy always holds a scanned window that equals one of its item's. Items are also indexed at
-a size that fits into one shingle, stride included, so the same is true of every edited copy.
+The index is broadcast, and only the stretches around hits are shuffled. A benchmark that is too
+large for one broadcast is sought in parts, with one scan of the documents for each.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rolesieve.functions.numbers import sum_if
-from rolesieve.llm.documents import doc_id, id_and_text, text_or_empty
-from rolesieve.operators.frames import unused_name
+from rolesieve.functions.expressions import literal
+from rolesieve.llm.documents import doc_id, text_or_empty
+from rolesieve.llm.window_simhash import (
+    BLOCK_BITS,
+    N_BLOCKS,
+    hamming_blocks,
+    window_sizes,
+    with_fingerprint,
+    with_nearby_blocks,
+)
+from rolesieve.operators.frames import keep_where, unused_name
 from rolesieve.operators.sieve import sieve
-from rolesieve.sources.scratch import materialize
+from rolesieve.sources.scratch import materialize, materialize_with
 
-# Word pairs per window, and the stride of each size. Odd sizes leave no bit tied.
-STRIDES = {1: 1, 3: 1, 7: 2, 11: 3, 15: 4, 23: 6, 31: 8}
-MAX_BROADCAST_BLOCKS = 2_000_000
+# About how many block keys and shingles of the benchmark are broadcast at a time.
+MAX_BROADCAST_KEYS = 2_000_000
 
 _WEIGHT_STEPS = 1000
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -38,18 +45,22 @@ class DecontaminationSettings:
     weighs its inverse frequency among the items, so wording from a shared template counts less.
     The stretch is widened on each side by a ``margin``, as a share of the item's length, to leave
     room for inserted words. Words are runs of letters, marks and digits, in lower case.
+
+    Windows that must be intact for the threshold to be met are sought within three bits at most.
+    A long insertion parts a copy beyond any radius, so items are also indexed ``by_halves``.
     """
 
-    radius: int = 3
+    radius: int = 7
     shingle_words: int = 5
     threshold: float = 0.8
     margin: float = 0.5
+    by_halves: bool = True
 
     def __post_init__(self) -> None:
-        if not 0 <= self.radius < 64 or self.shingle_words < 2:
-            raise ValueError("Needs a radius from 0 to 63, and shingles of at least two words")
-        if self.margin < 0:
-            raise ValueError("The margin cannot be negative")
+        if not 0 <= self.radius < BLOCK_BITS or self.shingle_words < 1:
+            raise ValueError("Needs a radius from 0 to 15, and shingles of at least one word")
+        if self.margin < 0 or not 0 < self.threshold <= 1:
+            raise ValueError("Needs a margin of 0 or more, and a threshold above 0 and up to 1")
 
 
 def find_contamination(
@@ -59,29 +70,32 @@ def find_contamination(
 ) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` found in it, with ``similarity`` and ``first_word``.
 
-    Of tied places the one that owes least to its margins is given, and of those the first. Null and
-    empty texts match nothing, nor does an item shorter than a shingle. Long texts are scanned
-    whole. Rows that share an id are one document, and so are those without one; items that share an
-    id are each sought, and reported once. Other columns are ignored, and if either table is empty
-    so is the result.
+    Of several places the one that holds most without its margins is given; ties go to the closest
+    by Hamming distance, then to the first. Texts without a word, null included, match nothing. An
+    item shorter than a shingle matches wherever all its words stand in a row, so leave out items
+    that are mere stock phrases. Long texts are scanned whole. Rows that share an id are one
+    document, and so are those without one; items that share an id are each sought, and reported
+    once. Other columns are ignored, and if either table is empty so is the result.
     """
-    items = _items(benchmark, settings)
-    rows = id_and_text(docs)
-    hits = _near_windows(rows, items, settings.radius, settings.shingle_words)
-    places = F.collect_set(F.struct("item", "n_words", "origin")).alias("places")
-    suspects = materialize(hits.groupBy(F.col("doc_id").alias("suspect")).agg(places))
-
-    maybe = sieve(rows, F.col("doc_id"), suspects.select("suspect")).maybe
-    texts = maybe.join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect")))
-    stretches = texts.select("doc_id", _words().alias("words"), "places")
-    confirmed = _similarities(stretches, items, settings.shingle_words, settings.margin).where(
-        F.col("similarity") >= settings.threshold
-    )
-    best = F.min(F.struct((-F.col("similarity")).alias("negated"), "in_margins", "first_word"))
+    worded = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
+    items = materialize(worded.distinct().withColumn("item", F.xxhash64("words")))
+    weighed = _weighed(items.select("item", "words").distinct(), settings.shingle_words)
+    weighed, n_shingles = materialize_with(weighed, F.sum(F.size("words")))
+    index, n_keys = materialize_with(_index(weighed, settings), F.count("*"))
+    n_parts = (n_keys + (n_shingles or 0)) // MAX_BROADCAST_KEYS + 1
+
+    def confirmed_in(part: int) -> DataFrame:
+        in_part = F.pmod("item", F.lit(n_parts)) == part
+        places = candidate_places(docs, index.where(in_part), settings.margin)
+        compared = _compared(places, weighed.where(in_part), settings.shingle_words)
+        return materialize(keep_where(compared, F.col("similarity") >= settings.threshold))
+
+    best = F.min(F.struct(-F.col("aligned"), "distance", "first_word", "similarity"))
     return (
-        confirmed.join(items.select("item", "item_id"), "item")
+        reduce(DataFrame.union, map(confirmed_in, range(n_parts)))
+        .join(items.select("item", "item_id"), "item")
         .groupBy("doc_id", "item_id")
-        .agg(F.max("similarity").alias("similarity"), best["first_word"].alias("first_word"))
+        .agg(*(best[name].alias(name) for name in ("similarity", "first_word")))
     )
 
 
@@ -98,163 +112,133 @@ def drop_contaminated(
     return clean.union(maybe.join(ids, doc_id().eqNullSafe(F.col(leaked)), "left_anti"))
 
 
-def with_simhash(windows: DataFrame, largest: int) -> DataFrame:
-    """Replace ``features``, an odd number of hashes up to ``largest``, by their ``fingerprint``.
+def candidate_places(docs: DataFrame, index: DataFrame, margin: float) -> DataFrame:
+    """Where a window is within the radius of an item's: the item's ``origin`` and its ``stretch``.
 
-    All 64 votes are counted at once by full adders over whole hashes. The inputs are filled up to
-    ``2^k - 1`` with as many zeros as ones, which makes the top bit of the count the majority. Each
-    layer of adders is a projection, so that Spark compiles every wire once.
+    The stretch begins at the word ``low``, and ``distance`` is that of the closest window.
     """
-    kept = [name for name in windows.columns if name != "features"]
-    n_inputs = (1 << largest.bit_length()) - 1
-    wires = [(0, f"coalesce(get(features, {at}), {-(at % 2)}L)") for at in range(n_inputs)]
-    while True:
-        named = [f"{wire} AS wire_{number}" for number, (_, wire) in enumerate(wires)]
-        windows = windows.selectExpr(*kept, *named)
-        by_weight = [
-            [f"wire_{number}" for number, (own, _) in enumerate(wires) if own == weight]
-            for weight in range(largest.bit_length())
-        ]
-        if by_weight[-1]:
-            return windows.select(*kept, F.col(by_weight[-1][0]).alias("fingerprint"))
-        wires = []
-        for weight, names in enumerate(by_weight):
-            while len(names) >= 3:
-                a, b, c, *names = names
-                wires.append((weight, f"{a} ^ {b} ^ {c}"))
-                wires.append((weight + 1, f"({a} & {b}) | ({c} & ({a} | {b}))"))
-            wires.extend((weight, name) for name in names)
-
-
-def hamming_blocks(radius: int) -> Column:
-    """One key per block of the ``fingerprint``, which also names the block and the window size."""
-    bounds = [64 * block // (radius + 1) for block in range(radius + 2)]
-    keys = []
-    for block, (low, high) in enumerate(zip(bounds, bounds[1:])):
-        bits = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
-        name = F.col("size").cast("long") * (radius + 1) + block
-        keys.append(bits.bitwiseXOR(F.shiftleft(name, min(bounds[1] + 1, 52))))
-    return F.array(*keys)
-
-
-def _words() -> Column:
-    return F.array_remove(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{M}\p{N}]+"), "")
-
+    sizes = [size for (size,) in index.select("size").distinct().collect()]
+    last_start = F.size("words") - F.col("size")
+    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "stride"))
+    hashed = docs.select(doc_id().alias("doc_id"), _words().alias("words")).select("*", _hashes())
+    windows = hashed.select("*", F.inline(_ladder(sizes))).withColumn("start", F.explode(starts))
 
-def _runs(words: str, width: int, combine) -> Column:
-    """``combine`` applied to every ``width`` words in a row."""
-    n_runs = F.greatest(F.size(words) - (width - 1), F.lit(0))
-    return F.transform(
-        F.slice(words, 1, n_runs),
-        lambda word, at: combine(word, *(F.get(words, at + step) for step in range(1, width))),
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("sought")))
+    origin, room = F.col("start") - F.col("offset"), F.ceil(F.col("n_words") * margin).cast("int")
+    low = F.greatest(origin - room, F.lit(0))
+    stretch = F.slice("words", low + 1, origin + F.col("n_words") + room - low)
+    return (
+        with_fingerprint(windows)
+        .withColumn("block", F.explode(hamming_blocks()))
+        .join(F.broadcast(index.drop("size")), "block")
+        .where(distance <= F.col("radius"))
+        .withColumns({"origin": origin, "low": low, "stretch": stretch})
+        .groupBy("doc_id", "item", "origin", "low", "stretch")
+        .agg(F.min(distance).alias("distance"))
     )
 
 
-def _phrases(words: str, width: int) -> Column:
-    return _runs(words, width, lambda *run: F.concat_ws(" ", *run))
+def _words() -> Column:
+    return F.array_remove(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _shingles(words: str, width: int) -> Column:
-    return F.array_distinct(_phrases(words, width))
+def _hashes() -> Column:
+    return F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
 
 
-def _items(benchmark: DataFrame, settings: DecontaminationSettings) -> DataFrame:
-    """The items with their ``words``; ``item`` is a hash of those, so copies are sought once."""
-    items = benchmark.select("item_id", _words().alias("words")).distinct()
-    long_enough = items.where(F.size("words") >= settings.shingle_words)
-    return materialize(long_enough.withColumn("item", F.xxhash64("words")))
+def _shingles(words: str, width: Column) -> Column:
+    """Every ``width`` words in a row, in text order."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
+    return F.transform(starts, lambda _, at: F.array_join(F.slice(words, at + 1, width), " "))
 
 
-def _fingerprints(sized: DataFrame, largest: int) -> DataFrame:
-    """The windows of ``size`` that start every ``stride`` in the hashed word ``pairs``."""
-    kept = [name for name in sized.columns if name not in ("pairs", "stride")]
-    last_start = F.size("pairs") - F.col("size")
-    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "stride"))
-    features = F.slice("pairs", F.col("start") + 1, F.col("size")).alias("features")
-    windows = sized.select(*kept, "pairs", F.explode(starts).alias("start"))
-    return with_simhash(windows.select(*kept, "start", features), largest)
+def _ladder(only: list[int] | None = None) -> Column:
+    rungs = [{"size": n, "stride": step} for n, step in window_sizes() if only is None or n in only]
+    return literal(rungs, "array<struct<size:int,stride:int>>")
 
 
-def _each_size(sizes: Sequence[int]) -> Column:
-    rows = (F.struct(F.lit(n).alias("size"), F.lit(STRIDES[n]).alias("stride")) for n in sizes)
-    return F.inline(F.array(*rows))
+def _weighed(wordings: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the weight ``before`` each shingle, and the distinct shingles ``by_weight``."""
+    width = F.least(F.size("words"), F.lit(shingle_words))
+    placed = wordings.select("item", F.posexplode(_shingles("words", width)).alias("at", "shingle"))
+    rarity = F.log1p(F.lit(wordings.count()) / F.count_distinct("item"))
+    weights = placed.groupBy("shingle").agg(F.ceil(rarity * _WEIGHT_STEPS).alias("weight"))
+    so_far = F.sum("weight").over(Window.partitionBy("item").orderBy("at"))
+    profiles = (
+        placed.join(weights, "shingle")
+        .withColumn("so_far", so_far)
+        .groupBy("item", "weight")
+        .agg(F.collect_set("shingle").alias("shingles"), F.collect_list("so_far").alias("sums"))
+        .groupBy("item")
+        .agg(
+            F.array_prepend(F.sort_array(F.flatten(F.collect_list("sums"))), 0).alias("before"),
+            F.collect_list(F.struct("weight", "shingles")).alias("by_weight"),
+            F.sum(F.col("weight") * F.size("shingles")).alias("total"),
+        )
+    )
+    return wordings.join(profiles, "item").withColumn("n_words", F.size("words"))
 
 
-def _item_windows(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Every window of the long sizes that fit an item, and of the largest that fits a shingle.
+def _index(weighed: DataFrame, settings: DecontaminationSettings) -> DataFrame:
+    """The block keys of every item's windows, but for those that hold little more than a template.
 
-    Whatever the threshold and the weights, a copy keeps at least one shingle intact. The short size
-    thus finds it at any offset, even if its edits leave no long window.
+    Such a window weighs less than half as much as the item's heaviest. It would only make a
+    candidate of every document that has the template, for every item that has it.
     """
-    wordings = items.select("item", "words").distinct()
-    paired = wordings.select(
-        "item", F.size("words").alias("n_words"), _runs("words", 2, F.xxhash64).alias("pairs")
+    overlap, intact_radius = settings.shingle_words - 1, min(settings.radius, N_BLOCKS - 1)
+    n_heavy = F.col("total") / F.array_max("by_weight.weight")
+    n_needed = F.ceil(n_heavy * settings.threshold - _ROUNDING)
+    may_break = n_heavy - overlap >= n_heavy * settings.threshold - _ROUNDING
+
+    def window_for(n_shingles: Column, radius: Column) -> Column:
+        room = F.least(n_shingles + overlap, "n_words")
+        fitting = F.array_max(F.filter(_ladder(), lambda rung: rung.size + rung.stride <= room + 1))
+        return fitting.withField("radius", radius)
+
+    whole = window_for(n_needed, F.when(may_break, settings.radius).otherwise(intact_radius))
+    is_halved = may_break & F.lit(settings.by_halves)
+    half = F.when(is_halved, window_for(F.ceil(n_needed / 2), F.lit(intact_radius)))
+
+    def weight_from(start: Column) -> Column:
+        last, end = F.size("before") - 1, start + F.greatest(F.col("size") - overlap, F.lit(1))
+        return F.get("before", F.least(end, last)) - F.get("before", F.least(start, last))
+
+    from_heaviest = F.abs(F.col("start") + 1 - F.col("heaviest_at"))
+    windows = (
+        weighed.select("*", _hashes(), F.inline(F.array_compact(F.array(whole, half))))
+        .withColumn("weights", F.transform(F.expr("sequence(0, n_words - size)"), weight_from))
+        .withColumn("heaviest", F.array_max("weights"))
+        .withColumn("heaviest_at", F.array_position("weights", F.col("heaviest")))
+        .select("*", F.posexplode("weights").alias("start", "weight"))
+        .where((2 * F.col("weight") >= F.col("heaviest")) | (from_heaviest < F.col("stride")))
+        .select("item", "n_words", "hashes", "size", "radius", "start")
     )
-    fitting = [F.when(F.col("n_words") >= size + step, size) for size, step in STRIDES.items()]
-    largest = F.greatest(*fitting)
-    smallest = F.least(largest, F.lit(max(STRIDES) // 3))
-    in_shingle = max(size for size, step in STRIDES.items() if size + step <= shingle_words)
-    is_indexed = F.col("size").between(smallest, largest) | (F.col("size") == in_shingle)
-    sized = paired.select("*", _each_size(STRIDES)).where(is_indexed)
-    return materialize(_fingerprints(sized.withColumn("stride", F.lit(1)), max(STRIDES)))
-
-
-def _near_windows(rows: DataFrame, items: DataFrame, radius: int, shingle_words: int) -> DataFrame:
-    """Per window within the radius of an item's: the word at which the item would start."""
-    indexed = _item_windows(items, shingle_words)
-    counts = dict(indexed.groupBy("size").count().collect()) or {max(STRIDES): 0}
-    blocks = indexed.select(
-        F.explode(hamming_blocks(radius)).alias("block"),
-        F.col("fingerprint").alias("sought"),
-        F.col("start").alias("offset"),
-        "item",
-        "n_words",
-    )
-    if sum(counts.values()) * (radius + 1) <= MAX_BROADCAST_BLOCKS:
-        blocks = F.broadcast(blocks)
+    keyed = with_nearby_blocks(with_fingerprint(windows), settings.radius)
+    return keyed.withColumnsRenamed({"fingerprint": "sought", "start": "offset"})
 
-    worded = rows.select("doc_id", _words().alias("words"))
-    paired = worded.select("doc_id", _runs("words", 2, F.xxhash64).alias("pairs"))
-    windows = _fingerprints(paired.select("*", _each_size(sorted(counts))), max(counts))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("sought")))
-    return (
-        windows.withColumn("block", F.explode(hamming_blocks(radius)))
-        .join(blocks, "block")
-        .where(distance <= radius)
-        .select("doc_id", "item", "n_words", (F.col("start") - F.col("offset")).alias("origin"))
-    )
 
+def _compared(places: DataFrame, weighed: DataFrame, shingle_words: int) -> DataFrame:
+    """Each place's exact ``similarity``, and the weight that is ``aligned`` without margins."""
+    width, origin = F.least("n_words", F.lit(shingle_words)), F.col("origin")
+    first_word = F.greatest(origin, F.lit(0))
+    n_aligned = F.greatest(origin + F.col("n_words") - width + 1 - first_word, F.lit(0))
+    aligned = F.slice("held", first_word - F.col("low") + 1, n_aligned)
 
-def _similarities(stretches: DataFrame, items: DataFrame, width: int, margin: float) -> DataFrame:
-    """The exact weighted share of an item's shingles around each of a document's ``places``.
+    def weight_in(held: Column) -> Column:
+        def add(so_far: Column, alike: Column) -> Column:
+            return so_far + alike.weight * F.size(F.array_intersect(alike.shingles, held))
 
-    ``in_margins`` is the weight that would be missing without the margins.
-    """
-    wordings = items.select("item", "words").distinct()
-    shingles = wordings.select("item", F.explode(_shingles("words", width)).alias("shingle"))
-    rarity = F.log1p(F.lit(wordings.count()) / F.count("*"))
-    weights = shingles.groupBy("shingle").agg(F.ceil(rarity * _WEIGHT_STEPS).alias("weight"))
-    weighted = materialize(shingles.join(weights, "shingle"))
-    totals = weighted.groupBy("item").agg(F.sum("weight").alias("total"))
-
-    origin, end = F.col("origin"), F.col("origin") + F.col("n_words")
-    room = F.ceil(F.col("n_words") * margin).cast("int")
-    start = F.greatest(origin - room, F.lit(0))
-    stretch = F.slice("words", start + 1, end + room - start).alias("stretch")
-    first_word = F.greatest(origin, F.lit(0)).alias("first_word")
-    aligned = stretches.select("doc_id", "words", F.inline("places")).select(
-        "doc_id", "item", first_word, "origin", "n_words", stretch
-    )
-    place = ["doc_id", "item", "first_word"]
-    found = aligned.select("*", F.posexplode(_phrases("stretch", width)).alias("at", "shingle"))
-    is_outside = ~(start + F.col("at")).between(origin, end - width)
-    shared = (
-        found.select(*place, "shingle", is_outside.alias("is_outside"))
-        .join(weighted, ["item", "shingle"])
-        .groupBy(*place, "shingle", "weight")
-        .agg(F.every("is_outside").alias("is_outside"))
+        return F.aggregate("by_weight", F.lit(0).cast("long"), add)
+
+    return (
+        places.join(F.broadcast(weighed.select("item", "n_words", "by_weight", "total")), "item")
+        .withColumn("held", _shingles("stretch", width))
+        .select(
+            "doc_id",
+            "item",
+            "distance",
+            first_word.alias("first_word"),
+            (weight_in(F.col("held")) / F.col("total")).alias("similarity"),
+            weight_in(aligned).alias("aligned"),
+        )
     )
-    in_margins = sum_if(F.col("is_outside"), "weight").alias("in_margins")
-    matched = shared.groupBy(*place).agg(F.sum("weight").alias("matched"), in_margins)
-    similarity = (F.col("matched") / F.col("total")).alias("similarity")
-    return matched.join(totals, "item").select(*place, similarity, "in_margins")

@@ -1,13 +1,15 @@
 """Benchmark decontamination, on planted cases and against brute force."""
 
+import math
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from rolesieve.llm import decontamination, queries
+from rolesieve.llm import decontamination, queries, window_simhash
 from rolesieve.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import documents, edited, prose, words
 from tests.support import plan_of, rows, table
@@ -25,27 +27,31 @@ def test_the_adders_give_the_majority_of_every_bit(spark, largest):
         for size in range(1, largest + 1, 2)
     ]
     hashed = spark.createDataFrame(windows, "size int, features array<long>")
-    found = dict(rows(decontamination.with_simhash(hashed, largest)))
+    found = dict(rows(window_simhash.with_simhash(hashed, largest)))
     for size, hashes in windows:
         votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
         assert [found[size] >> bit & 1 for bit in range(64)] == [2 * n > size for n in votes]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6])
+@pytest.mark.parametrize("radius", [0, 3, 7, 9])
 def test_fingerprints_within_the_radius_share_a_block(spark, radius):
     draw, records = random.Random(radius), []
     for pair in range(500):
         value, flips = draw.getrandbits(64), sum(1 << at for at in draw.sample(range(64), radius))
         records += [(pair, 7, value - (1 << 63)), (pair, 7, (value ^ flips) - (1 << 63))]
     windows = table(spark, "pair int, size int, fingerprint bigint", records)
-    keys = rows(windows.select("pair", decontamination.hamming_blocks(radius)))
-    assert all(set(a) & set(b) for (_, a), (_, b) in zip(keys[::2], keys[1::2], strict=True))
-
-
-@pytest.mark.parametrize("most_blocks", [0, decontamination.MAX_BROADCAST_BLOCKS])
-def test_every_length_of_item_is_found_at_every_offset(spark, monkeypatch, most_blocks):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BLOCKS", most_blocks)
-    items = [(length, prose(length, length)) for length in (*range(5, 42), 300)]
+    own = windows.select("pair", "fingerprint", F.explode(window_simhash.hamming_blocks()))
+    indexed = window_simhash.with_nearby_blocks(windows.withColumn("radius", F.lit(radius)), 9)
+    met = indexed.join(own.toDF("pair", "probe", "block"), ["pair", "block"])
+    assert set(rows(met, "fingerprint", "probe")) == {
+        (a, b) for (one, _, a), (other, _, b) in product(records, repeat=2) if one == other
+    }
+
+
+@pytest.mark.parametrize("most_keys", [12_000, decontamination.MAX_BROADCAST_KEYS])
+def test_every_length_of_item_is_found_at_every_offset(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_KEYS", most_keys)
+    items = [(length, prose(length, length)) for length in (*range(1, 42), 300)]
     expected = [(n * 10 + at, n, 1.0, at) for n, _ in items for at in range(9)]
     docs = [(key, f"{prose(('pad', key), at)} {prose(n, n)}") for key, n, _, at in expected]
     assert rows(find_contamination(documents(spark, docs), benchmark(spark, items))) == expected
@@ -83,9 +89,61 @@ def test_inserted_words_do_not_hide_a_copy(spark):
     assert rows(find_contamination(documents(spark, docs), benchmark(spark, items))) == expected
 
 
+def test_an_item_shorter_than_a_shingle_is_matched_whole(spark):
+    texts = ["Who wrote Moby Dick?", "So who wrote MOBY-DICK then", "Who wrote Dick Moby", "Who"]
+    items = benchmark(spark, [(1, texts[0])])
+    found = find_contamination(documents(spark, enumerate(texts)), items)
+    assert rows(found) == [(0, 1, 1.0, 0), (1, 1, 1.0, 1)]
+
+
+@pytest.mark.parametrize("template", ["which of the following", prose("template", 25)])
+def test_a_template_that_all_share_makes_almost_no_candidates(spark, monkeypatch, template):
+    items = benchmark(spark, [(at, f"{template} {prose(at, 6 + at % 40)}") for at in range(300)])
+    clean = [(at, f"{prose(-at, 30)} {template} {prose(at / 7, 30)}") for at in range(1, 501)]
+    seen, search = [], decontamination.candidate_places
+    monkeypatch.setattr(
+        decontamination, "candidate_places", lambda *all: seen.append(search(*all)) or seen[-1]
+    )
+    found = find_contamination(documents(spark, [*clean, (0, f"{template} {prose(9, 15)}")]), items)
+    assert rows(found) == [(0, 9, 1.0, 0)] and seen[0].count() < 300 * 500 * 0.002
+
+
+def test_edited_copies_are_recalled_and_the_radius_is_what_finds_them(spark):
+    draw, vocabulary = random.Random(1), words("vocabulary", 5_000)
+    frequencies = [1 / rank for rank in range(1, len(vocabulary) + 1)]
+
+    def text(n_words: int) -> list[str]:
+        return draw.choices(vocabulary, frequencies, k=n_words)
+
+    def shingles(said: list[str]) -> set[tuple[str, ...]]:
+        return set(zip(*(said[skip:] for skip in range(5))))
+
+    items, docs, expected = [text(draw.randint(10, 150)) for _ in range(150)], [], {}
+    n_items = Counter(shingle for item in items for shingle in shingles(item))
+    weights = {key: math.ceil(1000 * math.log1p(len(items) / n)) for key, n in n_items.items()}
+    for key in range(1_500):
+        copy = (item := items[key % len(items)])[draw.randint(0, 2) :]
+        for at in draw.sample(range(len(copy)), max(len(item) // 36, 1)):
+            copy[at : at + draw.randint(0, 1)] = text(draw.randint(0, 1))
+        docs.append((key, " ".join(copy := text(draw.randint(0, 30)) + copy + text(10))))
+        held, whole = shingles(item) & shingles(copy), shingles(item)
+        if (share := sum(map(weights.get, held)) / sum(map(weights.get, whole))) >= 0.8:
+            expected[key, key % len(items)] = share
+
+    def recall(**changes) -> float:
+        sought = benchmark(spark, list(enumerate(map(" ".join, items))))
+        settings = decontamination.DecontaminationSettings(**changes)
+        found = rows(find_contamination(documents(spark, docs), sought, settings))
+        assert all(expected[key, item] == similarity for key, item, similarity, _ in found)
+        return len(found) / len(expected)
+
+    assert len(expected) > 1_000 and recall() >= 0.99
+    assert recall(by_halves=False, radius=0) < 0.8 and recall(by_halves=False) >= 0.99
+
+
 def test_changed_copies_are_found_and_odd_or_clean_rows_are_not(spark, monkeypatch):
     item, template = prose("item", 50), prose("template", 45)
-    items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")]
+    items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short an item")]
     items += [(10 + at, f"{template} {prose(at, 8)}") for at in range(20)]
     leaky = [
         (1, prose(1, 50_000) + ", " + item.upper().replace(" ", " -\n")),
@@ -107,9 +165,10 @@ def test_changed_copies_are_found_and_odd_or_clean_rows_are_not(spark, monkeypat
     assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == clean
 
 
-def test_without_items_every_document_stays(spark):
+def test_without_items_every_document_stays_and_without_documents_none_is_found(spark):
     docs = documents(spark, [(1, prose(1, 100))])
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 1
+    assert find_contamination(documents(spark, []), benchmark(spark, [(1, "an item")])).isEmpty()
 
 
 def test_the_query_flags_the_documents_that_hold_an_item(spark, data_dirs):
