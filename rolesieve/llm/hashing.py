@@ -1,6 +1,9 @@
 """Hashes of whole NumPy arrays of unsigned 64-bit numbers."""
 
+from collections.abc import Sequence
+
 import numpy as np
+import xxhash
 
 # The multipliers of the SplitMix64 finaliser, and 2^64 divided by the golden ratio.
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -24,6 +27,11 @@ class RollingHash:
         self._sums = np.zeros(len(values) + 1, dtype=np.uint64)
         np.cumsum(values * powers, out=self._sums[1:])
 
+    @classmethod
+    def of_words(cls, words: Sequence[str]) -> "RollingHash":
+        hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, words))
+        return cls(np.fromiter(hashes, np.uint64, len(words)))
+
     def runs(self, width: int) -> np.ndarray:
         """One hash for each start of ``width`` values in a row."""
         sums = self._sums[width:] - self._sums[:-width]

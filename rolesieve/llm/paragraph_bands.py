@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rolesieve.llm.components import LINKS, DisjointSets, components
+from rolesieve.llm.components import DisjointSets, components
 from rolesieve.llm.documents import batch_of
-from rolesieve.llm.hashing import scramble
+from rolesieve.llm.hashing import RollingHash, scramble
 from rolesieve.operators.sieve import sieve
 from rolesieve.sources.scratch import materialize
 
 _SHINGLES_AT_ONCE = 4096
+# Two similar paragraphs, and in each the first word and the end of what it shares with the other.
+_LINKS = pa.schema(dict.fromkeys(("a", "a_first", "a_end", "b", "b_first", "b_end"), pa.int64()))
 
 
 class Banding:
@@ -39,13 +41,16 @@ class Banding:
         seeds = np.arange(1, self.rows * self.bands + 1, dtype=np.uint64)
         self._multipliers = scramble(seeds) | np.uint64(1)
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """One key per band for the hashed shingles of a paragraph."""
-        least = np.full(len(self._multipliers), np.iinfo(np.uint64).max, dtype=np.uint64)
-        for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            permuted = np.outer(self._multipliers, shingles[start : start + _SHINGLES_AT_ONCE])
-            np.minimum(least, permuted.min(axis=1), out=least)
-        return (least * self._multipliers).reshape(self.bands, -1).sum(axis=1).view(np.int64)
+    def keys(self, paragraphs: Sequence[np.ndarray]) -> np.ndarray:
+        """One row per paragraph of hashed shingles, with a key for each band."""
+        shape = len(paragraphs), len(self._multipliers)
+        least = np.full(shape, np.iinfo(np.uint64).max, dtype=np.uint64)
+        for own, shingles in zip(least, paragraphs, strict=True):
+            for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
+                permuted = self._multipliers[:, None] * shingles[start : start + _SHINGLES_AT_ONCE]
+                np.minimum(own, permuted.min(axis=1), out=own)
+        by_band = (least * self._multipliers).reshape(-1, self.bands, self.rows)
+        return by_band.sum(axis=2).view(np.int64)
 
 
 def collisions(paragraphs: DataFrame) -> DataFrame:
@@ -55,10 +60,10 @@ def collisions(paragraphs: DataFrame) -> DataFrame:
     return materialize(sieve(keyed, "band", shared.select("band")).maybe.join(shared, "band"))
 
 
-def similar_groups(
+def similar_links(
     colliding: DataFrame, wordings: DataFrame, shingle_words: int, threshold: float, tile_size: int
 ) -> DataFrame:
-    """The components (``node``, ``component``) of the colliding pairs that are truly similar.
+    """Enough links to connect all colliding pairs that are truly similar, as a stored table.
 
     A bucket is verified in tiles of about ``tile_size`` paragraphs, which report only the links
     that connect something new. The tiles of a crowded bucket differ from band to band, so near
@@ -67,13 +72,18 @@ def similar_groups(
     Rows of ``wordings`` may repeat.
     """
     verify = partial(_verified, wordings=wordings, shingle_words=shingle_words, threshold=threshold)
-    tiles = _tiles(colliding, tile_size)
-    within = tiles.select("members", F.array().cast("array<long>").alias("visitors"))
-    groups = components(verify(within))
 
-    crowded = colliding.where(F.col("size") > tile_size)
-    if crowded.isEmpty():
-        return groups
+    def within_tiles(members: DataFrame) -> DataFrame:
+        nobody = F.array().cast("array<long>").alias("visitors")
+        return verify(_tiles(members, tile_size).select("members", nobody))
+
+    is_crowded, colliding = F.col("size") > tile_size, colliding.select("digest", "band", "size")
+    if colliding.where(is_crowded).isEmpty():
+        return within_tiles(colliding)
+    crowded = _hopeful(colliding.where(is_crowded), wordings, shingle_words, threshold)
+    links = within_tiles(colliding.where(~is_crowded).unionByName(crowded))
+
+    crowded, groups = crowded.where(is_crowded), components(links)
     placed = crowded.join(groups.withColumnRenamed("node", "digest"), "digest", "left")
     placed = placed.withColumn("component", F.coalesce("component", "digest"))
     shares = placed.groupBy("band", "component").count().groupBy("band")
@@ -83,25 +93,41 @@ def similar_groups(
     )
     largest = materialize(largest.where(F.col("size") > 0))
     if largest.isEmpty():
-        return groups
+        return links
     strays = placed.drop("size").join(largest, "band").where("component != largest")
     visiting = _tiles(strays, tile_size).withColumnRenamed("members", "visitors")
-    across = _tiles(crowded, tile_size).join(visiting, "band").drop("band")
-    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return components(verify(across).union(known))
+    return links.union(verify(_tiles(crowded, tile_size).join(visiting, "band").drop("band")))
 
 
-def shingle_sets(wordings: Iterable[str], shingle_words: int) -> list[int]:
-    """The exact set of word shingles of each text, as the bits of a number."""
-    numbers: dict[tuple[str, ...], int] = {}
-    sets = []
-    for words in map(str.split, wordings):
-        shingles = zip(*(islice(words, skip, None) for skip in range(shingle_words)))
-        own = [numbers.setdefault(shingle, len(numbers)) for shingle in shingles]
-        flags = np.zeros(len(numbers), dtype=bool)
-        flags[own] = True
-        sets.append(int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little"))
-    return sets
+def _hopeful(
+    crowded: DataFrame, wordings: DataFrame, shingle_words: int, threshold: float
+) -> DataFrame:
+    """Crowded buckets without the paragraphs that have too much of their own to be similar.
+
+    A shingle that no other crowded paragraph has can be in no intersection. So paragraphs that
+    merely quote one common passage are ruled out by a count, and need not meet at all.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        runs = (RollingHash.of_words(text.as_py().split()).runs(shingle_words) for text in texts)
+        return pa.array([np.unique(own).view(np.int64) for own in runs], pa.list_(pa.int64()))
+
+    texts = wordings.join(crowded, "digest", "left_semi")
+    listed = texts.select("digest", shingles("wording").alias("all"))
+    holder = F.struct("digest", F.size("all").alias("n")).alias("holder")
+    own_shares = (
+        listed.select(holder, F.explode("all").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("holder.digest"), F.max("holder.digest"), F.min("holder.n"))
+        .toDF("shingle", "digest", "last", "n")
+        .where("digest = last")
+        .groupBy("digest")
+        .agg((F.count("*") / F.min("n")).alias("own_share"))
+    )
+    hopeless = own_shares.where(F.col("own_share") > 1 - threshold + 1e-9)
+    left = materialize(crowded.drop("size").join(hopeless, "digest", "left_anti"))
+    return left.join(materialize(left.groupBy("band").agg(F.count("*").alias("size"))), "band")
 
 
 def _tiles(colliding: DataFrame, tile_size: int) -> DataFrame:
@@ -113,7 +139,7 @@ def _tiles(colliding: DataFrame, tile_size: int) -> DataFrame:
 def _verified(
     meetings: DataFrame, wordings: DataFrame, shingle_words: int, threshold: float
 ) -> DataFrame:
-    """Links among the ``members`` of each meeting or, if it has any, from its ``visitors``.
+    """Stored links among the ``members`` of each meeting or, if it has any, from its ``visitors``.
 
     Most pairs collide in many bands, so equal meetings are folded before any text is fetched.
     """
@@ -129,19 +155,33 @@ def _verified(
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = (_links(table.as_py(), shingle_words, threshold) for table in batch["seated"])
-            yield batch_of((link for links in found for link in links), LINKS)
+            yield batch_of((link for links in found for link in links), _LINKS)
 
-    return tables.select("seated").mapInArrow(verify, from_arrow_schema(LINKS))
+    return materialize(tables.select("seated").mapInArrow(verify, from_arrow_schema(_LINKS)))
 
 
 def _links(seated: Sequence[dict], shingle_words: int, threshold: float) -> Iterator[tuple]:
-    sets = shingle_sets((seat["wording"] for seat in seated), shingle_words)
+    """Shingles are numbered exactly, and a paragraph's set of them is the bits of one number."""
+    numbers: dict[tuple[str, ...], int] = {}
+    in_order, sets = [], []
+    for words in (seat["wording"].split() for seat in seated):
+        shingles = zip(*(islice(words, skip, None) for skip in range(shingle_words)))
+        in_order.append([numbers.setdefault(shingle, len(numbers)) for shingle in shingles])
+        flags = np.zeros(len(numbers), dtype=bool)
+        flags[in_order[-1]] = True
+        sets.append(int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little"))
+
+    def shared_part(own: int, other: int) -> tuple[int, int, int]:
+        n_before, n_after = (
+            next(at for at, number in enumerate(shingles) if sets[other] >> number & 1)
+            for shingles in (in_order[own], reversed(in_order[own]))
+        )
+        return seated[own]["digest"], n_before, len(in_order[own]) + shingle_words - 1 - n_after
+
     sizes, connected = [shingles.bit_count() for shingles in sets], DisjointSets()
     members = [at for at, seat in enumerate(seated) if not seat["visits"]]
     visitors = range(len(members), len(seated))
     for a, b in product(visitors, members) if visitors else combinations(members, 2):
         common = (sets[a] & sets[b]).bit_count()
-        if common / (sizes[a] + sizes[b] - common) >= threshold:
-            link = seated[a]["digest"], seated[b]["digest"]
-            if connected.union(*link):
-                yield link
+        if common / (sizes[a] + sizes[b] - common) >= threshold and connected.union(a, b):
+            yield *shared_part(a, b), *shared_part(b, a)

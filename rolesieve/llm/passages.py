@@ -1,12 +1,13 @@
 """Removing passages that documents repeat, verbatim or nearly; the earliest document keeps them.
 
-Paragraphs are lines. Equal ones are folded, the distinct ones collide in MinHash bands, are checked
-by exact Jaccard similarity, and are removed component by component.
-
-A passage that is pasted into the middle of a paragraph, or that spans short lines, makes no two
-paragraphs similar. So every stretch of ``min_words`` words also counts as a sliding paragraph with
-a single MinHash over long shingles, its anchor. Where documents share an anchor, all stretches that
-drew it are compared, and those that an earlier document has too are removed.
+A text is cut into paragraphs twice: by its lines, short ones being joined, and by its content,
+which covers every word. Equal paragraphs are folded, the distinct ones collide in MinHash bands,
+are checked by exact Jaccard similarity, and are removed component by component.
+
+A short passage, or the end of a long one, can lie within a paragraph that is otherwise new. So
+every stretch of ``min_words`` words also counts as a sliding paragraph with a single MinHash over
+long shingles, its anchor. Where documents share an anchor, all stretches that drew it are compared,
+and those that an earlier document has too are removed.
 """
 
 import re
@@ -14,27 +15,22 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rolesieve.llm.documents import (
-    batch_of,
-    doc_id,
-    id_and_text,
-    prefer_small_transfers,
-    rows_of,
-    small_batches,
-)
+from rolesieve.llm.components import components
+from rolesieve.llm.documents import batch_of, doc_id, id_and_text, rows_of, small_batches
 from rolesieve.llm.hashing import RollingHash
-from rolesieve.llm.paragraph_bands import Banding, collisions, similar_groups
-from rolesieve.operators.frames import unused_name
+from rolesieve.llm.paragraph_bands import Banding, collisions, similar_links
+from rolesieve.llm.paragraphs import by_content, by_lines, running_minimum
+from rolesieve.operators.frames import union_by_name, unused_name
 from rolesieve.operators.sieve import sieve
 from rolesieve.sources.scratch import materialize
 
@@ -55,9 +51,10 @@ class PassageSettings:
     """What counts as a repeated passage. Words are compared in lower case.
 
     Paragraphs of ``min_words`` or more are similar from a Jaccard ``threshold`` on, over shingles
-    of ``shingle_words``; at that similarity they collide with the given ``recall``. A verbatim
-    passage of ``min_words`` is always found and goes whole, and nothing shorter is ever removed.
-    The shingles of ``anchor_words`` only decide where to look.
+    of ``shingle_words``; at that similarity they collide with the given ``recall``. A similar line
+    goes whole, and any other paragraph from its first shared shingle to its last. A verbatim
+    passage of ``min_words`` is always found and goes whole. The shingles of ``anchor_words`` only
+    decide where to look for it.
     """
 
     min_words: int = 50
@@ -73,6 +70,15 @@ class PassageSettings:
             raise ValueError("Needs 0 < shingle_words <= anchor_words <= min_words")
 
 
+class Paragraph(NamedTuple):
+    """A range of words. The two kinds overlap, so each is compared only with its own."""
+
+    digest: int
+    kind: int
+    first: int
+    end: int
+
+
 class Passages:
     """The units of one text that can be removed, each known by a hash of its words."""
 
@@ -80,17 +86,18 @@ class Passages:
         self.text, self.settings = text, settings
         lines = [line.split() for line in text.lower().splitlines()]
         self.words = list(chain.from_iterable(lines))
-        self._line_bounds = list(accumulate(map(len, lines), initial=0))
-        hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, self.words))
-        self._rolling = RollingHash(np.fromiter(hashes, np.uint64, len(self.words)))
+        self._line_sizes = list(map(len, lines))
+        self._rolling = RollingHash.of_words(self.words)
 
     @cached_property
-    def paragraphs(self) -> list[tuple[int, int, int]]:
-        """The digest, first word and end of each paragraph that is long enough."""
+    def paragraphs(self) -> list[Paragraph]:
+        """The paragraphs by lines, and those by content."""
+        least, n_words = self.settings.min_words, len(self.words)
+        kinds = by_lines(self._line_sizes, least), by_content(self._shingles, n_words, least)
         return [
-            (xxhash.xxh3_64_intdigest(self.wording(first, end).encode()) - (1 << 63), first, end)
-            for first, end in pairwise(self._line_bounds)
-            if end - first >= self.settings.min_words
+            Paragraph(_digest(self.wording(*words), kind), kind, *words)
+            for kind, ranges in enumerate(kinds)
+            for words in ranges
         ]
 
     def wording(self, first: int, end: int) -> str:
@@ -98,30 +105,37 @@ class Passages:
 
     def signature(self, banding: Banding) -> tuple[np.ndarray, list[int], list[np.ndarray]]:
         """The anchors of the sliding paragraphs; the digests and band keys of the real ones."""
-        spans = {digest: (first, end) for digest, first, end in self.paragraphs}
-        width = self.settings.shingle_words
-        shingles = self._rolling.runs(width)
-        bands = [banding.keys(shingles[first : end - width + 1]) for first, end in spans.values()]
-        return np.unique(self._anchors()), list(spans), bands
+        distinct = {paragraph.digest: paragraph for paragraph in self.paragraphs}
+        overlap, own = self.settings.shingle_words - 1, distinct.values()
+        keys = banding.keys([self._shingles[one.first : one.end - overlap] for one in own])
+        keys ^= np.array([one.kind for one in own])[:, None]
+        return np.unique(self._anchors()), list(distinct), list(keys)
 
     def stretches_with(self, anchors: Sequence[int]) -> np.ndarray:
         """The hashes of the sliding paragraphs that drew one of these anchors."""
         return self._stretches()[np.isin(self._anchors(), anchors)]
 
-    def without(self, marks: np.ndarray) -> tuple[str, list[tuple[int, int]]]:
-        """The text without the units that have one of these hashes, and the spans that went.
+    def without(
+        self, stretches: np.ndarray, similar: Sequence[Sequence[int]]
+    ) -> tuple[str, list[tuple[int, int]]]:
+        """The text without these stretches and ``similar`` paragraphs, and the spans that went.
 
+        A similar paragraph is given by its digest and the first word and the end of what it shares.
         Of the white space on both sides of a cut, the side with more line breaks stays.
         """
-        gone, marked = np.zeros(len(self.words), dtype=bool), set(marks.tolist())
-        for first in np.flatnonzero(np.isin(self._stretches(), marks)):
-            gone[first : first + self.settings.min_words] = True
-        for digest, first, end in self.paragraphs:
-            gone[first:end] |= digest in marked
+        gone, least = np.zeros(len(self.words), dtype=bool), self.settings.min_words
+        for first, end in _runs_of(np.isin(self._stretches(), stretches)):
+            gone[first : end - 1 + least] = True
+        shared = {digest: slice(first, end) for digest, first, end in similar}
+        lines = set(pairwise(accumulate(self._line_sizes, initial=0)))
+        for digest, _, first, end in self.paragraphs if shared else ():
+            if digest in shared:
+                gone[first:end][slice(None) if (first, end) in lines else shared[digest]] = True
+        if len(gone) and gone.all():
+            return "", [(0, len(self.text))]
 
         places = [word.span() for word in _WORD.finditer(self.text)]
-        runs = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
-        spans = [self._span(places, first, end) for first, end in runs]
+        spans = [self._span(places, first, end) for first, end in _runs_of(gone)]
         edges = [0, *chain.from_iterable(spans), len(self.text)]
         return "".join(self.text[a:b] for a, b in zip(edges[::2], edges[1::2])), spans
 
@@ -138,10 +152,11 @@ class Passages:
     def _anchors(self) -> np.ndarray:
         """The least long shingle of every sliding paragraph, in text order."""
         shingles = self._rolling.runs(self.settings.anchor_words).view(np.int64)
-        n_stretches = len(self.words) - self.settings.min_words + 1
-        if n_stretches < 1:
-            return shingles[:0]
-        return sliding_window_view(shingles, n_stretches).min(axis=0)
+        return running_minimum(shingles, self.settings.min_words - self.settings.anchor_words + 1)
+
+    @cached_property
+    def _shingles(self) -> np.ndarray:
+        return self._rolling.runs(self.settings.shingle_words)
 
     def _stretches(self) -> np.ndarray:
         return self._rolling.runs(self.settings.min_words).view(np.int64)
@@ -161,21 +176,21 @@ def remove_repeated_passages(
     Only hashes are shuffled for the corpus as a whole. Texts follow only where a paragraph has to
     be verified or something has to be cut.
     """
-    prefer_small_transfers(docs.sparkSession)
     named = id_and_text(docs).where(F.col("doc_id").isNotNull())
     sign = partial(_sign_batches, settings=settings)
     signatures = materialize(named.mapInArrow(sign, from_arrow_schema(_SIGNATURES)))
     verbatim = _verbatim_repeats(named, signatures, settings)
-    repeats = verbatim.union(_near_repeats(named, signatures, settings))
+    repeats = union_by_name([verbatim, _near_repeats(named, signatures, settings)])
 
     marks, cut = unused_name(docs, "marks"), unused_name(docs, "cut")
-    per_doc = materialize(repeats.groupBy("doc_id").agg(F.collect_set("unit").alias(marks)))
+    both = F.struct(F.collect_list("unit"), F.collect_set("paragraph")).alias(marks)
+    per_doc = materialize(repeats.groupBy("doc_id").agg(both))
     maybe, untouched = sieve(docs, doc_id(), per_doc.select("doc_id"))
 
     @F.arrow_udf(from_arrow_schema(_CUT))
     def apply_marks(texts: pa.Array, units: pa.Array) -> pa.Array:
         results = (
-            Passages(text.as_py(), settings).without(own.values.to_numpy())
+            Passages(text.as_py(), settings).without(own[0].values.to_numpy(), own[1].as_py())
             if text.is_valid
             else (None, [])
             for text, own in zip(texts, units, strict=True)
@@ -228,7 +243,10 @@ def _holders(
 
 
 def _near_repeats(named: DataFrame, signatures: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The first holder of each paragraph whose component begins in an earlier document."""
+    """The first holder of each ``paragraph`` whose component begins in an earlier document.
+
+    Its later holders have it verbatim.
+    """
     held = signatures.select("doc_id", F.inline(F.arrays_zip("digests", "bands")))
     distinct = held.groupBy(F.col("digests").alias("digest"), "bands")
     paragraphs = materialize(distinct.agg(F.min("doc_id").alias("doc_id")))
@@ -239,13 +257,25 @@ def _near_repeats(named: DataFrame, signatures: DataFrame, settings: PassageSett
     fetch = partial(_wording_batches, settings=settings)
     wordings = materialize(texts.mapInArrow(fetch, from_arrow_schema(_WORDINGS)))
 
-    groups = similar_groups(
+    links = similar_links(
         colliding, wordings, settings.shingle_words, settings.threshold, settings.tile_size
     )
+    ends = links.selectExpr("stack(2, a, a_first, a_end, b, b_first, b_end) AS (node, first, end)")
+    paragraph = F.array("node", F.min("first"), F.max("end")).alias("paragraph")
+    groups = components(links).join(ends.groupBy("node").agg(paragraph), "node")
     members = wordings.select("doc_id", F.col("digest").alias("node")).join(groups, "node")
     origins = materialize(members.groupBy("component").agg(F.min("doc_id").alias("first_id")))
     later = members.join(origins, "component").where("doc_id > first_id")
-    return later.select("doc_id", F.col("node").alias("unit"))
+    return later.select("doc_id", "paragraph")
+
+
+def _digest(wording: str, kind: int) -> int:
+    return xxhash.xxh3_64_intdigest(wording.encode(), kind) - (1 << 63)
+
+
+def _runs_of(flags: np.ndarray) -> np.ndarray:
+    """The start and the end of every run of true flags."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
 def _sign_batches(
@@ -294,7 +324,7 @@ def _wording_batches(
         found = {}
         for key, text, digests in rows_of(batch):
             passages, wanted = Passages(text, settings), set(digests)
-            for digest, first, end in passages.paragraphs:
+            for digest, _, first, end in passages.paragraphs:
                 if digest in wanted:
                     found[digest] = digest, key, passages.wording(first, end)
         yield batch_of(found.values(), _WORDINGS)
