@@ -1,11 +1,14 @@
 """Near-duplicate documents by SimHash, searched with BK-trees.
 
 Documents with one fingerprint are folded before the search, so copies cost nothing. The distinct
-fingerprints are routed to buckets such that any two within the radius share one. Every bucket is
-cut into shards, each shard builds a BK-tree, and each tree is sent to the shards of its bucket.
+fingerprints are cut into shards, each shard builds a BK-tree, and each tree is sent to the shards
+that have to search it. Were that all of them, the work would be quadratic. So fingerprints are
+first routed to buckets of a few shards, on as few bits as that takes, such that any two within the
+radius share a bucket.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice, repeat
@@ -18,21 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rolesieve.functions.expressions import literal
+from rolesieve.llm.bk_tree import BKTree
 from rolesieve.llm.components import LINKS, DisjointSets, components
-from rolesieve.llm.documents import (
-    batch_of,
-    doc_id,
-    id_and_text,
-    prefer_small_transfers,
-    rows_of,
-    small_batches,
-)
+from rolesieve.llm.documents import batch_of, doc_id, id_and_text, small_batches
 from rolesieve.operators.frames import union_by_name, unused_name
+from rolesieve.operators.joins import hot_keys, salted_left_join
 from rolesieve.operators.sieve import sieve
-from rolesieve.sources.scratch import materialize
+from rolesieve.session import shuffle_partitions
+from rolesieve.sources.scratch import materialize, materialize_with
 
 HASH_SEED = 42
-SHARDS_PER_BUCKET = 4
+SHARDS_PER_BUCKET = 2
+MAX_BROADCAST_NODES = 1_000_000
 
 _ALL_BITS = (1 << 64) - 1
 _SHINGLES_AT_ONCE = 1 << 16
@@ -54,7 +54,7 @@ class SimHashSettings:
 
     shingle_words: int = 3
     radius: int = 2
-    tree_size: int = 512
+    tree_size: int = 4096
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -74,62 +74,20 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > n_shingles, bitorder="little").view("<i8")[0])
 
 
-def hamming(a: int, b: int) -> int:
-    """In how many bits two 64-bit numbers differ."""
-    return ((a ^ b) & _ALL_BITS).bit_count()
-
-
-class BKTree:
-    """Distinct fingerprints in a tree whose children are keyed by their distance to the parent."""
-
-    def __init__(self, nodes: Sequence[int] = (), parents: Sequence[int] = ()):
-        self.nodes: list[int] = []
-        self.parents: list[int] = []
-        self._children: list[dict[int, int]] = []
-        for value, parent in zip(nodes, parents, strict=True):
-            self._attach(value, parent)
-
-    def add(self, value: int) -> None:
-        parent, at = -1, 0 if self.nodes else None
-        while at is not None:
-            parent, at = at, self._children[at].get(hamming(value, self.nodes[at]))
-        self._attach(value, parent)
-
-    def within(self, value: int, radius: int) -> Iterator[int]:
-        """All members within the radius. The triangle inequality says which edges to follow."""
-        waiting = [0] if self.nodes else []
-        while waiting:
-            at = waiting.pop()
-            distance = hamming(value, self.nodes[at])
-            if distance <= radius:
-                yield self.nodes[at]
-            for edge, child in self._children[at].items():
-                if abs(edge - distance) <= radius:
-                    waiting.append(child)
-
-    def _attach(self, value: int, parent: int) -> None:
-        if parent >= 0:
-            self._children[parent][hamming(value, self.nodes[parent])] = len(self.nodes)
-        self.nodes.append(value)
-        self.parents.append(parent)
-        self._children.append({})
-
-
 def near_duplicate_groups(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings()
 ) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id linked to it.
 
-    Null and empty texts have the fingerprint 0 and link like any other. Repeated rows are each
-    reported. A row without an id links too, but never names its group. Other columns are ignored,
-    and an empty table gives an empty result.
+    Null and empty texts have the fingerprint 0 and link like any other. Long texts are read whole.
+    Repeated rows are each reported. A row without an id links too, but never names its group. Other
+    columns are ignored, and an empty table gives an empty result.
     """
-    prefer_small_transfers(docs.sparkSession)
     sign = partial(_fingerprint_batches, shingle_words=settings.shingle_words)
     signed = materialize(id_and_text(docs).mapInArrow(sign, "doc_id long, fingerprint long"))
-    return signed.join(fingerprint_groups(signed, settings), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
-    )
+    groups, copied = fingerprint_groups(signed, settings), hot_keys(signed, "fingerprint")
+    grouped = salted_left_join(signed, groups, "fingerprint", copied, "doc_id")
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -167,7 +125,7 @@ def fingerprint_groups(signed: DataFrame, settings: SimHashSettings) -> DataFram
 def fingerprint_links(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Enough links (``a``, ``b``) within the radius to connect all that such links connect.
 
-    Spark broadcasts the trees while their measured size allows it, and shuffles them beyond that.
+    The trees are broadcast up to ``MAX_BROADCAST_NODES`` in all, and shuffled beyond that.
     """
     n_shards = F.ceil(F.col("count") / settings.tree_size)
     shards = (
@@ -175,9 +133,13 @@ def fingerprint_links(distinct: DataFrame, settings: SimHashSettings) -> DataFra
         .groupBy(*_BUCKET, F.pmod(F.xxhash64("fingerprint"), n_shards).alias("shard"))
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
     )
-    trees = materialize(shards.mapInArrow(_build_trees, from_arrow_schema(_TREES)))
+    built = shards.mapInArrow(_build_trees, from_arrow_schema(_TREES))
+    trees, n_nodes = materialize_with(built, F.sum(F.size("nodes")))
     probes = trees.select(*_BUCKET, F.col("shard").alias("asker"), F.col("nodes").alias("probes"))
-    meetings = probes.join(trees, _BUCKET).where(F.col("shard") <= F.col("asker"))
+    # A probe is small and costly, so Spark must not pack them into few tasks by their size.
+    probes = probes.repartition(shuffle_partitions(distinct.sparkSession), *_BUCKET)
+    sent = F.broadcast(trees) if (n_nodes or 0) <= MAX_BROADCAST_NODES else trees
+    meetings = probes.join(sent, _BUCKET).where(F.col("shard") <= F.col("asker"))
     search = partial(_search_trees, radius=settings.radius)
     return meetings.select("nodes", "parents", "probes").mapInArrow(
         search, from_arrow_schema(LINKS)
@@ -191,10 +153,16 @@ def _buckets(distinct: DataFrame, radius: int, max_size: int) -> DataFrame:
     for the bits that a bucket leaves open, so a crowded bucket is split again without losing a
     pair. Fingerprints are distinct, which ends the splitting before the open bits run out.
     """
-    crowded, masks, settled = distinct.withColumn("wider", F.lit(0).cast("long")), [0], []
-    while masks:
-        splits = {str(mask): _narrower(mask, radius + 1) for mask in masks}
-        narrower = literal(splits, "map<string,array<long>>")[F.col("wider").cast("string")]
+    zero, n_fingerprints = F.lit(0).cast("long"), distinct.count()
+    crowded = distinct.withColumns({"mask": zero, "bits": zero, "count": F.lit(n_fingerprints)})
+    if n_fingerprints <= max_size or radius >= 64:
+        return crowded
+    largest, settled = {0: n_fingerprints}, []
+    while largest:
+        n_bits = {mask: math.ceil(math.log2(2 * size / max_size)) for mask, size in largest.items()}
+        # A bucket that is crowded again is a cluster, which agrees on most of its open bits too.
+        splits = {str(m): _narrower(m, radius + 1, 64 if settled else n) for m, n in n_bits.items()}
+        narrower = literal(splits, "map<string,array<long>>")[F.col("mask").cast("string")]
         routed = crowded.select("fingerprint", F.explode(narrower).alias("mask"))
         routed = routed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         if settled:
@@ -202,17 +170,17 @@ def _buckets(distinct: DataFrame, radius: int, max_size: int) -> DataFrame:
         can_split = 64 - F.bit_count("mask") > radius
         sizes = routed.groupBy(*_BUCKET).count().where(F.col("count") > 1)
         sizes = materialize(sizes.withColumn("split", (F.col("count") > max_size) & can_split))
-        masks = [row.mask for row in sizes.where("split").select("mask").distinct().collect()]
+        largest = dict(sizes.where("split").groupBy("mask").max("count").collect())
         sized = routed.join(sizes, _BUCKET)
-        sized = materialize(sized) if masks else sized
+        sized = materialize(sized) if largest else sized
         settled.append(sized.where(~F.col("split")))
-        crowded = sized.where("split").select("fingerprint", F.col("mask").alias("wider"))
+        crowded = sized.where("split")
     return union_by_name(settled)
 
 
-def _narrower(mask: int, n_blocks: int) -> list[int]:
-    """The mask joined with each of ``n_blocks`` disjoint blocks of its open bits, as longs."""
-    open_bits = [1 << bit for bit in range(64) if not mask >> bit & 1]
+def _narrower(mask: int, n_blocks: int, n_bits: int) -> list[int]:
+    """The mask joined with each of ``n_blocks`` disjoint blocks of open bits, as longs."""
+    open_bits = [1 << bit for bit in range(64) if not mask >> bit & 1][: n_blocks * n_bits]
     joined = (mask & _ALL_BITS | sum(open_bits[block::n_blocks]) for block in range(n_blocks))
     return [value - (value >> 63 << 64) for value in joined]
 
@@ -227,21 +195,15 @@ def _fingerprint_batches(
 
 def _build_trees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parents = []
-        for members in batch["nodes"]:
-            tree = BKTree()
-            for value in members.as_py():
-                tree.add(value)
-            parents.append(np.array(tree.parents, dtype=np.int32))
+        parents = [BKTree.parents_of(nodes.values.to_numpy()) for nodes in batch["nodes"]]
         yield batch.append_column("parents", pa.array(parents, _TREES.field("parents").type))
 
 
 def _search_trees(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets, links = DisjointSets(), []
-        for row in range(batch.num_rows):
-            ((nodes, parents, probes),) = rows_of(batch.slice(row, 1))
-            tree = BKTree(nodes, parents)
-            found = ((probe, near) for probe in probes for near in tree.within(probe, radius))
+        for meeting in zip(*batch.columns, strict=True):
+            nodes, parents, probes = (part.values.to_numpy() for part in meeting)
+            found = BKTree(nodes, parents).within(probes, radius)
             links.extend(link for link in found if sets.union(*link))
         yield batch_of(links, LINKS)

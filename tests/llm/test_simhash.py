@@ -5,14 +5,16 @@ import re
 import string
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 import xxhash
 
 from rolesieve.llm import queries, simhash
+from rolesieve.llm.bk_tree import BKTree
 from rolesieve.llm.components import components
-from rolesieve.llm.simhash import BKTree, SimHashSettings, hamming
+from rolesieve.llm.simhash import SimHashSettings
 from tests.llm.corpus import documents, edited, prose, reachable_minimum
-from tests.support import AS_IF_LARGE, rows, settings, table
+from tests.support import AS_IF_LARGE, plan_of, rows, settings, table
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -23,6 +25,10 @@ def plain_fingerprint(text: str | None) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def hamming(a: int, b: int) -> int:
+    return ((a ^ b) % (1 << 64)).bit_count()
+
+
 def cluster(seed: int, size: int, most_flips: int) -> list[int]:
     draw = random.Random(seed)
     centre = draw.getrandbits(64)
@@ -38,17 +44,32 @@ def test_fingerprints_follow_their_definition(text):
 
 
 def test_a_tree_finds_exactly_the_members_within_the_radius():
-    members, tree = cluster(1, 300, 6), BKTree()
-    for value in members:
-        tree.add(value)
-    shipped = BKTree(tree.nodes, tree.parents)
-    for radius in (0, 2, 5):
-        for probe in members[::7]:
-            near = [value for value in members if hamming(value, probe) <= radius]
-            assert sorted(shipped.within(probe, radius)) == near
+    members = cluster(1, 300, 6) + cluster(2, 300, 60)
+    tree = BKTree(nodes := np.array(sorted(set(members))), BKTree.parents_of(nodes))
+    for radius in (0, 2, 5, 64):
+        near = {(a, b) for a in members for b in members if 0 < hamming(a, b) <= radius}
+        assert sorted(tree.within(nodes, radius)) == sorted(near)
+
+
+def test_a_search_follows_few_of_the_edges():
+    nodes = np.random.default_rng(1).integers(-(2**63), 2**63, 4_096)
+    visits = BKTree(nodes, BKTree.parents_of(nodes)).visits(nodes, 2)
+    assert sum(len(asking) for asking, *_ in visits) < 0.06 * len(nodes) ** 2
+
+
+def test_large_broadcast_trees_find_the_links_of_brute_force(spark):
+    values = np.unique([value for seed in range(5_000) for value in cluster(seed, 4, 3)])
+    distinct = table(spark, "fingerprint bigint", list(zip(values.tolist())))
+    found = simhash.fingerprint_links(distinct, SimHashSettings())
+    assert min(rows(spark.read.parquet(*found.inputFiles()).selectExpr("size(nodes)"))) > (1_000,)
+    assert re.search(r"BroadcastExchange\nInput .*parents#", plan_of(found))
+    near = ((a, values[np.bitwise_count((values ^ a).view(np.uint64)) <= 2]) for a in values)
+    links = [(a, b) for a, others in near for b in others]
+    assert reachable_minimum(values, rows(found)) == reachable_minimum(values, links)
 
 
-def test_crowded_buckets_are_split_without_losing_a_link(spark):
+def test_crowded_buckets_are_split_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_NODES", 0)
     values = cluster(2, 700, 5) + cluster(3, 40, 3) + cluster(4, 100, 40)
     signed = table(spark, "doc_id bigint, fingerprint bigint", list(enumerate(values)))
     with settings(spark, AS_IF_LARGE):
