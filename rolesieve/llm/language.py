@@ -19,12 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rolesieve.llm.calibration import fit_temperature, softmax
-from rolesieve.llm.documents import prefer_small_transfers, small_batches, text_or_empty
+from rolesieve.llm.documents import small_batches, text_or_empty
 from rolesieve.operators.frames import collect_at_most, constant_table, unused_name
 from rolesieve.session import broadcast
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 CALIBRATE_EVERY = 10
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -36,7 +35,8 @@ class LanguageSettings:
     """Features, FTRL's learning rate and penalties, and the bound on the fitted sample.
 
     Document frequencies always come from all labelled rows. The weights and the temperature are
-    fitted on at most ``rows_per_language`` distinct texts of each language, drawn by hash.
+    fitted on at most ``rows_per_language`` distinct texts of each language, drawn by hash. More
+    than ``max_languages`` labels are an error.
     """
 
     max_ngram: int = 3
@@ -48,6 +48,7 @@ class LanguageSettings:
     epochs: int = 3
     rows_per_language: int = 5000
     rows_per_learner: int = 2000
+    max_languages: int = 256
 
 
 class SparseRows(NamedTuple):
@@ -86,12 +87,23 @@ def count_ngrams(texts: pa.Array, settings: LanguageSettings) -> SparseRows:
     )
 
 
-def tfidf(texts: pa.Array, idf: np.ndarray, settings: LanguageSettings) -> SparseRows:
+class NgramTable(NamedTuple):
+    """The n-grams that training has seen: each hash's feature, and each feature's ``idf``.
+
+    All others share the feature 0, which never gets a weight.
+    """
+
+    features: np.ndarray
+    idf: np.ndarray
+
+
+def tfidf(texts: pa.Array, ngrams: NgramTable, settings: LanguageSettings) -> SparseRows:
     """Sublinear term frequencies times ``idf``, with every row scaled to length 1."""
     counts = count_ngrams(texts, settings)
-    weights = (1 + np.log(counts.values, dtype=np.float32)) * idf[counts.features]
+    features = ngrams.features[counts.features]
+    weights = (1 + np.log(counts.values, dtype=np.float32)) * ngrams.idf[features]
     norms = np.sqrt(counts.row_sums(weights * weights))
-    return counts._replace(values=weights / np.repeat(norms, np.diff(counts.bounds)))
+    return SparseRows(counts.bounds, features, weights / np.repeat(norms, np.diff(counts.bounds)))
 
 
 @dataclass(frozen=True)
@@ -121,17 +133,17 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, an idf per feature, a weight per language and feature, and the temperature."""
+    """The languages, the n-grams seen, a weight per language and feature, and the temperature."""
 
     languages: list[str]
-    idf: np.ndarray
+    ngrams: NgramTable
     weights: np.ndarray
     temperature: float
     settings: LanguageSettings
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per language."""
-        rows = tfidf(texts, self.idf, self.settings)
+        rows = tfidf(texts, self.ngrams, self.settings)
         return softmax(_logits(rows, self.weights) / self.temperature)
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -142,7 +154,6 @@ class LanguageModel:
         and repeated rows each get their answer. Columns with the two names are replaced, the others
         are kept, and an empty table stays empty.
         """
-        prefer_small_transfers(docs.sparkSession)
         shared = broadcast(docs.sparkSession, self)
 
         @F.arrow_udf("lang_pred string, score double")
@@ -171,19 +182,20 @@ def train_language_model(
 
     In every epoch, learners of bounded size run side by side from the same state, and Spark
     averages their steps. Only tables of the model's size are collected. Copies of a text count
-    once in the sample, and one sampled text in ten is kept back for the temperature.
+    once in the sample, and one sampled text in ten is kept back for the temperature. Bytes that are
+    not UTF-8 are replaced.
     """
-    prefer_small_transfers(labelled.sparkSession)
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    given = labelled.where(F.isnotnull("lang") & F.isnotnull("text"))
+    rows = given.select(*(text_or_empty(name).alias(name) for name in ("lang", "text")))
     per_language = rows.groupBy("lang").agg(F.approx_count_distinct("text"), F.count("*"))
-    counts = sorted(collect_at_most(per_language, MAX_LANGUAGES, "languages"))
+    counts = sorted(collect_at_most(per_language, settings.max_languages, "languages"))
     sizes = {lang: n_distinct for lang, n_distinct, _ in counts}
-    languages, idf = list(sizes), _fit_idf(rows, sum(n for *_, n in counts), settings)
-    state = Ftrl(*np.zeros((2, len(idf), len(languages)), dtype=np.float32), settings)
+    languages, ngrams = list(sizes), _fit_ngrams(rows, sum(n for *_, n in counts), settings)
+    state = Ftrl(*np.zeros((2, len(ngrams.idf), len(languages)), dtype=np.float32), settings)
     if not languages:
-        return LanguageModel([], idf, state.weights().T, 1.0, settings)
+        return LanguageModel([], ngrams, state.weights().T, 1.0, settings)
 
-    sample = _sample(rows, sizes, idf, settings).persist()
+    sample = _sample(rows, sizes, ngrams, settings).persist()
     try:
         examples = sample.where(~F.col("kept_back"))
         n_learners = max(examples.select("learner").distinct().count(), 1)
@@ -193,7 +205,7 @@ def train_language_model(
         temperature = fit_temperature(*_held_logits(sample.where("kept_back"), weights))
     finally:
         sample.unpersist()
-    return LanguageModel(languages, idf, weights, temperature, settings)
+    return LanguageModel(languages, ngrams, weights, temperature, settings)
 
 
 def _logits(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
@@ -201,7 +213,7 @@ def _logits(rows: SparseRows, weights: np.ndarray) -> np.ndarray:
     return np.stack(per_language, axis=1).astype(np.float64)
 
 
-def _fit_idf(rows: DataFrame, n_rows: int, settings: LanguageSettings) -> np.ndarray:
+def _fit_ngrams(rows: DataFrame, n_rows: int, settings: LanguageSettings) -> NgramTable:
     n_features = 1 << settings.hash_bits
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,14 +223,15 @@ def _fit_idf(rows: DataFrame, n_rows: int, settings: LanguageSettings) -> np.nda
         yield pa.record_batch({"feature": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     per_task = rows.select("text").mapInArrow(count, "feature long, n long")
-    totals = per_task.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
-    frequencies = np.zeros(n_features)
-    frequencies[totals["feature"].to_numpy()] = totals["n"].to_numpy()
-    return (np.log((1 + n_rows) / (1 + frequencies)) + 1).astype(np.float32)
+    seen = per_task.groupBy("feature").agg(F.sum("n").alias("n")).toArrow().sort_by("feature")
+    features = np.zeros(n_features, dtype=np.int32)
+    features[seen["feature"].to_numpy()] = np.arange(1, seen.num_rows + 1)
+    frequencies = np.concatenate([[0], seen["n"].to_numpy()])
+    return NgramTable(features, (np.log((1 + n_rows) / (1 + frequencies)) + 1).astype(np.float32))
 
 
 def _sample(
-    rows: DataFrame, sizes: dict[str, int], idf: np.ndarray, settings: LanguageSettings
+    rows: DataFrame, sizes: dict[str, int], ngrams: NgramTable, settings: LanguageSettings
 ) -> DataFrame:
     """The features of the sample, with a partition per ``learner`` so that no epoch shuffles."""
     shares = [(lang, at, settings.rows_per_language / sizes[lang]) for at, lang in enumerate(sizes)]
@@ -231,7 +244,7 @@ def _sample(
     kept_back = (F.col("place") % CALIBRATE_EVERY == 0).alias("kept_back")
     texts = drawn.join(picks, ["label", "draw"]).select("label", "draw", kept_back, "text")
 
-    shared = broadcast(rows.sparkSession, idf)
+    shared = broadcast(rows.sparkSession, ngrams)
 
     @F.arrow_udf("features array<int>, values array<float>")
     def featurise(batch: pa.Array) -> pa.Array:
@@ -272,6 +285,7 @@ def _run_epoch(examples: DataFrame, state: Ftrl, epoch: int, n_learners: int) ->
     dealt = examples.withColumn("turn", F.xxhash64(F.lit(epoch), "draw", "label"))
     steps = dealt.mapInArrow(learn, "cell long, z float, n float")
     totals = steps.groupBy("cell").agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow()
+    shared.unpersist()
     z, n, cells = state.z.copy(), state.n.copy(), totals["cell"].to_numpy()
     z.flat[cells] += totals["z"].to_numpy() / n_learners
     n.flat[cells] += totals["n"].to_numpy() / n_learners

@@ -1,8 +1,12 @@
 """Small made-up corpora. All words are invented for the tests."""
 
 import random
-from collections.abc import Iterable, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +46,17 @@ def reachable_minimum(nodes: Iterable, links: Iterable[tuple]) -> dict:
         for a, b in changes:
             least[a] = least[b] = min(least[a], least[b])
     return least
+
+
+def with_wrong_labels(
+    source: str, target: Path, column: str, wrong: Callable, fold: int, n_folds: int
+) -> str:
+    """Copy a folder's documents and labels, with ``wrong`` applied to one column of one fold."""
+    for name in ("documents.parquet", "labels.parquet"):
+        given = pq.read_table(f"{source}/{name}")
+        records = given.to_pylist()
+        for row in records if column in given.column_names else ():
+            if zlib.crc32(str(row["doc_id"]).encode()) % n_folds == fold:
+                row[column] = wrong(row[column])
+        pq.write_table(pa.Table.from_pylist(records, given.schema), target / name)
+    return str(target)

@@ -1,6 +1,7 @@
 """Language identification: its parts against plain versions, the whole by held-out accuracy."""
 
 from collections import Counter
+from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from rolesieve.llm import language, queries
 from rolesieve.llm.language import Ftrl, LanguageSettings, train_language_model
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_wrong_labels
 from tests.support import rows, table
 
 SETTINGS = LanguageSettings()
@@ -23,7 +24,8 @@ def test_ngrams_are_counted_within_each_text():
         padded = f" {text.lower()} "
         plain = Counter(padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1))
         assert sorted(counts.values[first:end]) == sorted(plain.values())
-    weighted = language.tfidf(pa.array(texts), np.ones(1 << SETTINGS.hash_bits), SETTINGS)
+    unseen = language.NgramTable(np.zeros(1 << SETTINGS.hash_bits, int), np.ones(1))
+    weighted = language.tfidf(pa.array(texts), unseen, SETTINGS)
     assert weighted.row_sums(weighted.values**2) == pytest.approx(1)
 
 
@@ -63,6 +65,24 @@ def test_odd_rows_get_their_stated_answers_from_many_learners(spark):
     assert set(rows(untaught, "lang_pred", "score")) == {("und", 0.0)}
 
 
+def test_broken_bytes_are_learned_from_and_only_seen_ngrams_get_a_weight(spark):
+    # The second text is made up to hold a byte that is not UTF-8.
+    given = spark.sql("VALUES ('ab', 'xx'), (string(X'63FF'), 'yy')").toDF("text", "lang")
+    model = train_language_model(given)
+    assert rows(model.predict(given), "lang", "lang_pred") == [("xx", "xx"), ("yy", "yy")]
+    assert model.weights.shape == (2, 16) and not model.weights[:, 0].any()
+    tied = replace(model, weights=0 * model.weights).predict(given)
+    assert rows(tied, "lang_pred", "score") == [("xx", 0.5)] * 2
+    with pytest.raises(ValueError, match="More than 1 languages"):
+        train_language_model(given, LanguageSettings(max_languages=1))
+
+
+def test_held_out_languages_change_no_answer(spark, data_dirs, tmp_path):
+    folder = with_wrong_labels(data_dirs["tiny"], tmp_path, "lang", lambda _: "xx", 0, 5)
+    changed, plain = (queries.identify_languages(spark, at) for at in (folder, data_dirs["tiny"]))
+    assert rows(changed) == rows(plain)
+
+
 def test_held_out_documents_are_identified_with_fitting_confidence(spark, data_dirs):
     truth = dict(rows(queries.read_documents(spark, data_dirs["small"]), "doc_id", "lang"))
     result = queries.identify_languages(spark, data_dirs["small"]).collect()

@@ -1,13 +1,10 @@
 """The quality classifier: its parts against plain versions, the whole by held-out labels."""
 
 import re
-import shutil
-import zlib
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from rolesieve.llm import queries
@@ -22,7 +19,7 @@ from rolesieve.llm.random_indexing import (
     index_entry,
     slots_of,
 )
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_wrong_labels
 from tests.support import plan_of, rows, table
 
 SMALL = IndexingSettings(dimensions=16, slot_bits=8)
@@ -141,10 +138,6 @@ def test_held_out_labels_are_met(spark, data_dirs):
 
 
 def test_held_out_labels_change_no_score(spark, data_dirs, tmp_path):
-    given = pq.read_table(f"{data_dirs['tiny']}/labels.parquet").to_pylist()
-    for row in given:
-        row["quality"] ^= zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0
-    pq.write_table(pa.Table.from_pylist(given), tmp_path / "labels.parquet")
-    shutil.copy(f"{data_dirs['tiny']}/documents.parquet", tmp_path)
-    flipped, plain = (queries.score_quality(spark, str(at)) for at in (tmp_path, data_dirs["tiny"]))
+    folder = with_wrong_labels(data_dirs["tiny"], tmp_path, "quality", lambda x: 1 - x, 0, 5)
+    flipped, plain = (queries.score_quality(spark, at) for at in (folder, data_dirs["tiny"]))
     assert rows(flipped) == rows(plain)
