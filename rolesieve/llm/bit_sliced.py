@@ -8,15 +8,17 @@ most significant slice downward (Rinfret, O'Neil and O'Neil, 2001).
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rolesieve.llm.documents import batch_of
+from rolesieve.llm.vector_tiles import LONG_LIMIT, TILE_BYTES, code_matrix, search_blocks
+from rolesieve.operators.counts import count_rows
 from rolesieve.operators.ordering import top_per_group
 from rolesieve.sources.scratch import materialize
 
@@ -24,6 +26,7 @@ _BLOCKS = pa.schema(
     {
         "block": pa.int64(),
         "ids": pa.list_(pa.int64()),
+        "copies": pa.list_(pa.int64()),
         "lowest": pa.list_(pa.int64()),
         "n_bits": pa.int32(),
         "slices": pa.binary(),
@@ -34,52 +37,30 @@ _HITS = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "overflow": pa.int8()}
 )
 
-_LONG_LIMIT = 1 << 63
 
+def build_index(rows: DataFrame, rows_per_block: int = 32_768) -> DataFrame:
+    """Index all quantised rows; one row per block, stored in the shared folder.
 
-def quantise(vectors: DataFrame, scale: float = 1024) -> DataFrame:
-    """Turn (``vec_id``, ``embedding``) into ``vec_id`` and ``codes``: ``floor(scale * x)``.
-
-    Rows without an id, null vectors, and vectors with a null or non-finite component are left out.
-    A code that does not fit into a long is an error. Other columns are ignored.
+    Identical rows are indexed once, with their number, so they cannot crowd a block.
     """
-
-    def code(x: Column) -> Column:
-        fits = (x * scale >= -float(_LONG_LIMIT)) & (x * scale < float(_LONG_LIMIT))
-        error = F.raise_error(F.format_string("A code of vector %s overflows a long", "vec_id"))
-        return F.when(fits, F.floor(x * scale)).otherwise(error)
-
-    embedding = F.col("embedding").cast("array<double>")
-    is_finite = F.forall(embedding, lambda x: F.abs(x) < math.inf)
-    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
-    return usable.select(F.col("vec_id").cast("long"), F.transform(embedding, code).alias("codes"))
-
-
-def build_index(rows: DataFrame, rows_per_block: int = 32_768) -> DataFrame:
-    """Index all quantised rows; one row per block, stored in the shared folder."""
-    block = _block_of(_n_blocks(rows, rows_per_block))
-    blocks = rows.select("vec_id", "codes", block.alias("block")).groupBy("block")
+    n_blocks = max(math.ceil(rows.count() / rows_per_block), 1)
+    block = F.pmod(F.xxhash64("vec_id", "codes"), F.lit(n_blocks))
+    blocks = count_rows(rows, "vec_id", "codes").withColumn("block", block).groupBy("block")
     return materialize(blocks.applyInArrow(_index_block, from_arrow_schema(_BLOCKS)))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, queries_per_block: int = 256) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int, tile_bytes: int = TILE_BYTES) -> DataFrame:
     """The ``k`` best rows for each quantised query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Every block of queries meets every block of the index in a task of bounded size, which returns
+    Every batch of ``tile_bytes`` of queries meets every block of the index in a task that returns
     ``k`` rows a query. No row with the query's own id is a hit, and ties go to the smaller id.
     Shorter vectors count as padded with zeros. A repeated row is a repeated hit, queries that share
     an id share one ranking, and without rows or queries the result is empty. A score that does not
     fit into a long is an error only if it is among the ``k`` best.
     """
-    n_batches = _n_blocks(queries, queries_per_block)
-    last_block = index.agg(F.max("block")).first()[0] or 0
-    asked = queries.select("vec_id", "codes").distinct().withColumn("batch", _block_of(n_batches))
-    asked = asked.withColumn("block", _each_up_to(last_block)).groupBy("block", "batch")
-    offered = index.withColumn("batch", _each_up_to(n_batches - 1)).groupBy("block", "batch")
-    hits = offered.cogroup(asked).applyInArrow(
-        lambda block, batch: pa.table(batch_of(_search_block(block, batch, k), _HITS)),
-        from_arrow_schema(_HITS),
-    )
+    n_blocks = (index.agg(F.max("block")).first()[0] or 0) + 1
+    asked = materialize(queries.select("vec_id", "codes").distinct())
+    hits = search_blocks(index, n_blocks, asked, partial(_search_block, k=k), _HITS, tile_bytes)
     order = [F.desc("overflow"), F.desc("score"), "vec_id"]
     best = top_per_group(hits, ["query_id"], order, k, "rank")
     error = F.format_string("The score of vectors %s and %s overflows a long", "query_id", "vec_id")
@@ -106,7 +87,7 @@ class SlicedBlock:
         return cls(ids[order], lowest, slices)
 
     def top(self, query: np.ndarray, k: int, without_id: int) -> list[tuple[int, int]]:
-        """The ids and scores of the ``k`` best rows, in no particular order."""
+        """The places and scores of the ``k`` best rows, in no particular order."""
         sums, constant = self._score_slices(query)
         tied = _bitmaps(self.ids != without_id)
         sure = np.zeros_like(tied)
@@ -121,7 +102,7 @@ class SlicedBlock:
         bits = sums.view(np.uint8)[:, rows // 8] >> (rows % 8) & 1
         digits = np.packbits(bits.T, axis=1, bitorder="little")
         scores = (int.from_bytes(number.tobytes(), "little") + constant for number in digits)
-        return list(zip(self.ids[rows].tolist(), scores, strict=True))
+        return list(zip(rows.tolist(), scores, strict=True))
 
     def _score_slices(self, query: np.ndarray) -> tuple[np.ndarray, int]:
         """The bit slices of all scores, lowest first, and the constant that they leave out.
@@ -171,39 +152,21 @@ def _rows_in(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
 
-def _matrix(codes: pa.ChunkedArray) -> np.ndarray:
-    lengths = pc.list_value_length(codes).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), dtype=np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(codes).to_numpy()
-    return matrix
-
-
 def _index_block(rows: pa.Table) -> pa.Table:
-    block = SlicedBlock.of(rows["vec_id"].to_numpy(), _matrix(rows["codes"]))
-    fields = (block.ids, block.lowest, block.slices.shape[1], block.slices.tobytes())
-    return pa.table(batch_of([(rows["block"][0].as_py(), *fields)], _BLOCKS))
+    rows = rows.sort_by("vec_id")
+    block = SlicedBlock.of(rows["vec_id"].to_numpy(), code_matrix(rows["codes"]))
+    members = rows["block"][0].as_py(), block.ids, rows["n"].to_numpy()
+    slices = block.lowest, block.slices.shape[1], block.slices.tobytes()
+    return pa.table(batch_of([(*members, *slices)], _BLOCKS))
 
 
 def _search_block(stored: pa.Table, queries: pa.Table, k: int) -> Iterator[tuple]:
-    if not stored.num_rows or not queries.num_rows:
-        return
-    ids, lowest = (stored[name][0].values.to_numpy() for name in ("ids", "lowest"))
+    ids, copies, lowest = (stored[name][0].values.to_numpy() for name in _BLOCKS.names[1:4])
     shape = (len(lowest), stored["n_bits"][0].as_py(), math.ceil(len(ids) / 64))
     slices = np.frombuffer(stored["slices"][0].as_py(), np.uint64).reshape(shape)
     block = SlicedBlock(ids, lowest, slices)
-    for query_id, query in zip(queries["vec_id"].to_pylist(), _matrix(queries["codes"])):
-        for vec_id, score in block.top(query, k, query_id):
-            overflow = (score >= _LONG_LIMIT) - (score < -_LONG_LIMIT)
-            yield query_id, vec_id, None if overflow else score, overflow
-
-
-def _n_blocks(rows: DataFrame, rows_per_block: int) -> int:
-    return max(math.ceil(rows.count() / rows_per_block), 1)
-
-
-def _block_of(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "codes"), F.lit(n_blocks))
-
-
-def _each_up_to(last: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long")))
+    for query_id, query in zip(queries["vec_id"].to_pylist(), code_matrix(queries["codes"])):
+        for row, score in block.top(query, k, query_id):
+            overflow = (score >= LONG_LIMIT) - (score < -LONG_LIMIT)
+            hit = query_id, ids[row], None if overflow else score, overflow
+            yield from [hit] * min(copies[row], k)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rolesieve.llm import queries
-from rolesieve.llm.bit_sliced import SlicedBlock, build_index, quantise, search
+from rolesieve.llm.bit_sliced import SlicedBlock, build_index, search
+from rolesieve.llm.vector_tiles import quantise
 from tests.support import rows
 
 
@@ -25,15 +26,15 @@ def test_a_block_gives_the_best_rows_with_ties_to_the_smaller_id(n_rows, n_dims,
     for query in [np.zeros(n_dims, int), *draw.integers(-spread, spread + 1, (20, n_dims))]:
         ranked = sorted((-score, key) for score, key in zip(codes @ query, ids) if key != 3)
         for k in (1, 10, 500):
-            found = sorted((-score, key) for key, score in block.top(query, k, without_id=3))
-            assert found == ranked[:k]
+            best = block.top(query, k, without_id=3)
+            assert sorted((-score, block.ids[row]) for row, score in best) == ranked[:k]
 
 
 def test_many_blocks_give_the_answer_of_one(spark):
     draw = np.random.default_rng(1)
     codes = np.vstack([draw.integers(-3, 4, (200, 6)), np.ones((100, 6), int)])
     given = vectors(spark, [(at, (code / 1024).tolist()) for at, code in enumerate(codes)])
-    found = search(build_index(given, 70), given.where("vec_id % 10 = 0"), 5, queries_per_block=8)
+    found = search(build_index(given, 70), given.where("vec_id % 10 = 0"), 5, tile_bytes=448)
     expected = []
     for asker in range(0, 300, 10):
         ranked = sorted((-s, at) for at, s in enumerate(codes @ codes[asker]) if at != asker)
@@ -52,6 +53,14 @@ def test_odd_vectors_have_their_stated_place(spark):
     assert rows(search(build_index(blank), blank, 10)) == [(1, 1, 2, 0), (2, 1, 1, 0)]
 
 
+def test_identical_rows_are_indexed_once(spark):
+    given = quantise(spark.range(100_001).selectExpr("least(id, 1) vec_id", "array(1.0) embedding"))
+    index = build_index(given)
+    assert sum(n for (n,) in rows(index.select(F.size("ids")))) == 2
+    found = search(index, given.where("vec_id = 0"), 3)
+    assert rows(found) == [(0, rank, 1, 2**20) for rank in (1, 2, 3)]
+
+
 def test_a_block_is_exact_over_the_whole_range_of_a_long():
     codes = [[-(2**63), 1], [2**63 - 1, -1], [0, 2**62], [-5, 7]]
     block = SlicedBlock.of(np.arange(4), np.array(codes))
