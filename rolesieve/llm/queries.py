@@ -14,6 +14,8 @@ from rolesieve.llm.simhash import near_duplicate_groups
 from rolesieve.llm.token_files import read_token_shards, write_token_shards
 from rolesieve.llm.tokens import Encoder, tokenizer_path
 from rolesieve.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
+from rolesieve.llm.toxicity_grammar import english_lexicon
+from rolesieve.llm.vector_tiles import quantise
 from rolesieve.operators.frames import spread
 from rolesieve.sources.scratch import scratch_folder
 from rolesieve.sources.storage import read_parquet
@@ -61,10 +63,11 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (checksum % n_folds).eqNullSafe(fold)
 
 
-def fit_toxicity(spark: SparkSession, data_dir: str) -> ToxicityModel:
+def fit_toxicity(spark: SparkSession, data_dir: str, known_insults: bool = True) -> ToxicityModel:
     """The toxicity model of a folder's documents, with a quarter of the labels held out."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(2, 4))
-    return train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+    docs = read_table(spark, data_dir, "documents")
+    return train_toxicity_model(docs, labels, lexicon=english_lexicon(known_insults))
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
@@ -156,15 +159,15 @@ def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest quantised inner product."""
-    rows = bit_sliced.quantise(read_table(spark, data_dir, "embeddings"))
+    rows = quantise(read_table(spark, data_dir, "embeddings"))
     queries = rows.where(F.col("vec_id") % QUERY_EVERY == 0)
     return bit_sliced.search(bit_sliced.build_index(rows), queries, N_NEIGHBOURS)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity and worst clause, by a model that has not seen held-out labels."""
+    """Every document's toxicity and worst clause. All insults come from the training fold."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    scored = fit_toxicity(spark, data_dir).score(docs)
+    scored = fit_toxicity(spark, data_dir, known_insults=False).score(docs)
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", in_fold(2, 4).alias("held_out"), "score", predicted, "clause")
 

@@ -12,14 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rolesieve.llm.documents import (
-    batch_of,
-    doc_id,
-    id_and_text,
-    prefer_small_transfers,
-    text_or_empty,
-)
-from rolesieve.llm.toxicity_grammar import Grammar
+from rolesieve.llm.documents import batch_of, doc_id, id_and_text, text_or_empty
+from rolesieve.llm.toxicity_grammar import Grammar, Lexicon, english_lexicon
 from rolesieve.llm.toxicity_lexicon import LexiconSettings, learn_insults
 from rolesieve.operators.frames import keep_where, unused_name
 from rolesieve.operators.ordering import first_rows
@@ -48,7 +42,6 @@ class ToxicityModel:
         tied clauses the first is shown, and repeated rows each get their score. Columns with the
         two names are replaced, the others are kept, and an empty table stays empty.
         """
-        prefer_small_transfers(docs.sparkSession)
         found = unused_name(docs, "found")
         weighed = _with_evidence(docs, self.grammar, found)
         features = _features(F.col(found)["evidence"], F.col(found)["n_chars"], F.log1p)
@@ -67,20 +60,21 @@ def train_toxicity_model(
     labels: DataFrame,
     max_examples: int = 40_000,
     settings: LexiconSettings = LexiconSettings(),
+    lexicon: Lexicon | None = None,
 ) -> ToxicityModel:
-    """Adapt the English grammar to ``labels`` (``doc_id``, ``toxic``); without any it stays as is.
+    """Adapt a lexicon, by default the English one, to ``labels`` (``doc_id``, ``toxic``), if any.
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of their ids. Null labels
     and ids are ignored. An id or a text that is labelled several times counts once, as toxic if any
     label says so.
     """
-    prefer_small_transfers(docs.sparkSession)
+    lexicon = english_lexicon() if lexicon is None else lexicon
     given = labels.select(doc_id().alias("doc_id"), F.col("toxic").cast("boolean")).dropna()
     per_id = given.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     drawn = first_rows(per_id, "doc_id", [F.xxhash64("doc_id")], max_examples)
     labelled = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
     examples = materialize(labelled.groupBy("text").agg(F.bool_or("toxic").alias("toxic")))
-    grammar = Grammar(learn_insults(examples, settings))
+    grammar = Grammar(learn_insults(examples, lexicon, settings), lexicon)
 
     weighed = _with_evidence(examples, grammar, "found")
     seen = weighed.select("found.evidence", "found.n_chars", "toxic").toArrow()

@@ -18,7 +18,10 @@ ABUSE, THREAT = "abuse", "threat"
 ATTACKS = (ABUSE, THREAT)
 SYMBOLS = (WORD, INSULT, INTENSIFIER, INTENT, VIOLENCE, NEGATION, REPORT, QUOTE, TARGET, *ATTACKS)
 
-# Everyday English words of each class. Other languages and jargon are learned from labels.
+# By word or stem, the weight of each of its readings.
+Lexicon = Mapping[str, Mapping[str, float]]
+
+# Everyday English words of each class. Other languages are given in the same form.
 ENGLISH = {
     INSULT: """asshole assholes bastard bastards bitch cretin dimwit dumbass halfwit idiot idiotic
         idiots imbecile imbeciles loser losers moron moronic morons scum scumbag stupid""",
@@ -58,15 +61,23 @@ def tokens(normalised: str) -> list[str]:
     return _TOKEN.findall(normalised)
 
 
-def english_lexicon() -> dict[str, dict[str, float]]:
-    """The built-in entries, each with the weights of its readings."""
-    lexicon = {word: {INSULT: AMBIGUOUS_WEIGHT} for word in AMBIGUOUS.split()}
-    for symbol, words in ENGLISH.items():
-        for word in words.split():
-            lexicon.setdefault(word, {})[symbol] = 1.0
+def lexicon_of(*languages: Mapping[str, str]) -> Lexicon:
+    """The lexicon of one or more languages, each of which lists its words by class."""
+    lexicon: dict[str, dict[str, float]] = {}
+    for language in languages:
+        for symbol, words in language.items():
+            for word in normalise(words).split():
+                lexicon.setdefault(word, {})[symbol] = 1.0
     return lexicon
 
 
+def english_lexicon(with_insults: bool = True) -> Lexicon:
+    """The built-in entries. Without its insults, a grammar knows only those that labels teach."""
+    if not with_insults:
+        return lexicon_of(ENGLISH | {INSULT: ""})
+    return {**dict.fromkeys(AMBIGUOUS.split(), {INSULT: AMBIGUOUS_WEIGHT}), **lexicon_of(ENGLISH)}
+
+
 def insult_transducer() -> Transducer:
     """An insulting word is abuse, and more so right after an intensifier."""
     arcs = []
@@ -124,13 +135,13 @@ def target_transducer() -> Transducer:
 
 
 class Grammar:
-    """The composed transducer with a lexicon: the English one, and any learned insults over it."""
+    """The composed transducer with a lexicon, by default the English one, and learned insults."""
 
-    def __init__(self, insults: Mapping[str, float] | None = None):
+    def __init__(self, insults: Mapping[str, float] | None = None, lexicon: Lexicon | None = None):
         self.insults = dict(insults or {})
-        self._lexicon = english_lexicon()
+        self._lexicon = dict(english_lexicon() if lexicon is None else lexicon)
         for entry, weight in self.insults.items():
-            self._lexicon.setdefault(entry, {})[INSULT] = weight
+            self._lexicon[entry] = {**self._lexicon.get(entry, {}), INSULT: weight}
         lengths = {len(entry) - 1 for entry in self.insults if entry.endswith(STEM_MARK)}
         self._stem_lengths = sorted(lengths, reverse=True)
         stages = (

@@ -1,21 +1,21 @@
 """Learning insulting words and stems, in any language, from documents with toxicity labels."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rolesieve.llm.documents import rows_of, small_batches
-from rolesieve.llm.toxicity_grammar import INSULT, STEM_MARK, english_lexicon, normalise, tokens
+from rolesieve.llm.toxicity_grammar import INSULT, STEM_MARK, Lexicon, normalise, tokens
+from rolesieve.operators.ordering import top_per_group
 from rolesieve.sources.scratch import materialize
 
 STEM_LENGTHS = range(3, 10)
 
-_BUILT_IN = {word: found[INSULT] for word, found in english_lexicon().items() if INSULT in found}
 _COUNTS = pa.schema({"word": pa.string(), "n": pa.int64(), "n_toxic": pa.int64()})
 _WORDS_PER_FLUSH = 400_000
 
@@ -24,24 +24,27 @@ _WORDS_PER_FLUSH = 400_000
 class LexiconSettings:
     """How much evidence a new insult needs. A word counts once per document.
 
-    A word or stem is a candidate if at least ``min_purity`` of its uses are in toxic documents, and
-    the ``max_entries`` with the most such uses are tried. Every toxic document names the two best
-    candidates among its words. One is kept if ``min_firsts`` name it first or ``min_votes`` name it
-    at all, which leaves out the words that merely stand near abuse.
+    Every word or stem that has at least ``min_purity`` of its uses in toxic documents is a
+    candidate. Every toxic document names the two best candidates among its words. One is kept if
+    ``min_firsts`` name it first or ``min_votes`` name it at all, which leaves out the words that
+    merely stand near abuse.
     """
 
     min_purity: float = 0.6
     min_firsts: int = 2
     min_votes: int = 5
-    max_entries: int = 50_000
 
 
-def learn_insults(examples: DataFrame, settings: LexiconSettings) -> dict[str, float]:
-    """From stored (``text``, ``toxic``): the weights of new insults and of built-in ones seen.
+def learn_insults(
+    examples: DataFrame, lexicon: Lexicon, settings: LexiconSettings
+) -> dict[str, float]:
+    """From stored (``text``, ``toxic``): the weights of new insults and of the lexicon's, if seen.
 
     A weight is the toxic share of an entry's uses. With few uses it stays near what was assumed
-    before: the built-in weight, the weight of the word's stem, or else zero.
+    before: the lexicon's weight, the weight of the word's stem, or else zero. Only the elected
+    entries and the words under their stems are collected.
     """
+    known = {word: readings[INSULT] for word, readings in lexicon.items() if INSULT in readings}
     sums = [F.sum(name).alias(name) for name in ("n", "n_toxic")]
     per_task = examples.mapInArrow(_count_words, from_arrow_schema(_COUNTS))
     words = materialize(per_task.groupBy("word").agg(*sums))
@@ -49,49 +52,43 @@ def learn_insults(examples: DataFrame, settings: LexiconSettings) -> dict[str, f
         F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit(STEM_MARK)))
         for n in STEM_LENGTHS
     ]
-    stemmed = words.where(~F.col("word").isin(*_BUILT_IN)).withColumn(
+    stemmed = words.where(~F.col("word").isin(*known)).withColumn(
         "entry", F.explode(F.array_compact(F.array(*stems)))
     )
-    entries = stemmed.groupBy("entry").agg(*sums).union(words)
-
-    is_built_in, n, n_toxic = F.col("entry").isin(*_BUILT_IN), F.col("n"), F.col("n_toxic")
-    is_pure = n_toxic >= settings.min_purity * n
-    ranked = (
-        entries.where(is_built_in | is_pure & (n_toxic >= settings.min_firsts))
-        .withColumn("is_pure", is_pure)
-        .orderBy(~is_built_in, -n_toxic * n_toxic / n, -F.length("entry"), "entry")
-        .take(settings.max_entries)
-    )
-    elected = _elect(examples.where("toxic"), [row for row in ranked if row.is_pure], settings)
+    spellings = stemmed.union(words.withColumn("entry", F.col("word")))
+    n, n_toxic = F.col("n"), F.col("n_toxic")
+    is_candidate = (n_toxic >= settings.min_purity * n) & (n_toxic >= settings.min_firsts)
+    entries = spellings.groupBy("entry").agg(*sums)
+    entries = materialize(entries.where(is_candidate | F.col("entry").isin(*known)))
+
+    offered = spellings.select("word", "entry").join(entries.where(is_candidate), "entry")
+    elected = _elect(examples.where("toxic"), offered, settings)
     weights = {
-        row.entry: (row.n_toxic + _BUILT_IN.get(row.entry, 0.0)) / (row.n + 1)
-        for row in ranked
-        if row.entry in elected or row.entry in _BUILT_IN
+        row.entry: (row.n_toxic + known.get(row.entry, 0.0)) / (row.n + 1)
+        for row in entries.where(F.col("entry").isin(*elected, *known)).collect()
     }
-
-    under_stems = stemmed.where(F.col("entry").isin(*elected))
-    commonest = under_stems.orderBy(-n, "word", F.length("entry")).take(settings.max_entries)
+    under_stems = stemmed.where(F.col("entry").isin(*elected)).collect()
     return weights | {
-        row.word: (row.n_toxic + 2 * weights[row.entry]) / (row.n + 2) for row in commonest
+        row.word: (row.n_toxic + 2 * weights[row.entry]) / (row.n + 2)
+        for row in sorted(under_stems, key=lambda row: len(row.entry))
     }
 
 
-def _elect(toxic: DataFrame, ranked: Sequence[Row], settings: LexiconSettings) -> set[str]:
-    ranks = {row.entry: rank for rank, row in enumerate(ranked)}
-
-    def best_rank(word: str) -> int:
-        stems = (word[:n] + STEM_MARK for n in STEM_LENGTHS if len(word) > n)
-        return min(ranks.get(entry, len(ranks)) for entry in (word, *stems))
+def _elect(toxic: DataFrame, offered: DataFrame, settings: LexiconSettings) -> list[str]:
+    """The entries that enough documents name, of those ``offered`` for each word."""
 
-    @F.arrow_udf("array<int>")
-    def two_best(texts: pa.Array) -> pa.Array:
-        found = (set(map(best_rank, _words(text.as_py()))) - {len(ranks)} for text in texts)
-        return pa.array([sorted(own)[:2] for own in found], pa.list_(pa.int32()))
+    @F.arrow_udf("array<string>")
+    def words_of(texts: pa.Array) -> pa.Array:
+        return pa.array([_words(text.as_py()) for text in texts], pa.list_(pa.string()))
 
-    votes = toxic.select(F.posexplode(two_best("text")).alias("choice", "rank")).groupBy("rank")
-    is_first = F.count_if(F.col("choice") == 0) >= settings.min_firsts
+    merit = F.col("n_toxic") * F.col("n_toxic") / F.col("n")
+    rank = F.min(F.struct(-merit, -F.length("entry"), "entry")).alias("rank")
+    used = toxic.select(F.xxhash64("text"), F.explode(words_of("text"))).toDF("voter", "word")
+    named = used.join(offered.groupBy("word").agg(rank), "word").select("voter", "rank").distinct()
+    votes = top_per_group(named, ["voter"], ["rank"], 2).groupBy("rank.entry")
+    is_first = F.count_if(F.col("place") == 1) >= settings.min_firsts
     tally = votes.agg((is_first | (F.count("*") >= settings.min_votes)).alias("is_elected"))
-    return {ranked[row.rank].entry for row in tally.where("is_elected").collect()}
+    return [row.entry for row in tally.where("is_elected").collect()]
 
 
 def _words(text: str) -> list[str]:

@@ -7,9 +7,9 @@ import pytest
 
 from rolesieve.llm import queries
 from rolesieve.llm.toxicity import THRESHOLD, train_toxicity_model
-from rolesieve.llm.toxicity_grammar import Grammar
+from rolesieve.llm.toxicity_grammar import ENGLISH, Grammar, lexicon_of
 from rolesieve.llm.transducers import Arc, Transducer
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_wrong_labels
 from tests.support import rows, table
 
 CLAUSE_SCORES = {
@@ -61,6 +61,15 @@ def test_clauses_are_scored_by_their_build_and_not_by_their_words(text):
     assert scores == pytest.approx(CLAUSE_SCORES[text])
 
 
+def test_the_cues_of_a_clause_can_be_given_for_any_language():
+    spanish = {"insult": "Tonto", "target": "tú te", "negation": "nunca", "report": "dijo"}
+    spanish |= {"intent": "voy", "violence": "matar"}
+    grammar = Grammar(lexicon=lexicon_of(ENGLISH, spanish))
+    text = "Tú eres tonto. Tú nunca eres tonto. Dijo que tú eres tonto. Te voy a matar. You idiot"
+    scores = [score for score, _ in grammar.scored_clauses(text)]
+    assert scores == pytest.approx([1.0, 0.1, 0.15, 2.0, 1.0])
+
+
 def test_without_labels_attacks_are_rejected_and_odd_rows_stay(spark):
     harmless = [None, "", "You are not an idiot.", "Take out the trash.", "same", "same"]
     attacks = [f"{prose(1, 100_000)}. I will kill you", "You moron. You idiot."]
@@ -92,3 +101,14 @@ def test_held_out_labels_are_met(spark, data_dirs):
     graded = result.join(queries.read_table(spark, data_dirs["medium"], "labels"), "doc_id")
     pairs = rows(graded.where("held_out"), "predicted", "toxic")
     assert 2 * pairs.count((1, 1)) / sum(map(sum, pairs)) >= 0.93
+
+
+def test_held_out_labels_change_no_score(spark, data_dirs, tmp_path):
+    folder = with_wrong_labels(data_dirs["small"], tmp_path, "toxic", lambda x: 1 - x, 2, 4)
+    flipped, plain = (queries.score_toxicity(spark, at) for at in (folder, data_dirs["small"]))
+    assert rows(flipped) == rows(plain)
+
+
+def test_the_query_knows_no_insult_that_its_labels_do_not_teach(spark, data_dirs, tmp_path):
+    folder = with_wrong_labels(data_dirs["tiny"], tmp_path, "toxic", lambda _: None, 0, 1)
+    assert set(rows(queries.score_toxicity(spark, folder), "predicted")) == {(0,)}
