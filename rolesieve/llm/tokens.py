@@ -1,7 +1,7 @@
 """Texts as token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -10,18 +10,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from rolesieve.llm.documents import (
-    batch_of,
-    doc_id,
-    prefer_small_transfers,
-    small_batches,
-    text_or_empty,
-)
+from rolesieve.llm.documents import batch_of, doc_id, small_batches, text_or_empty
 from rolesieve.session import broadcast, shuffle_partitions
 
 PIECES = pa.schema(
@@ -35,10 +30,12 @@ PIECES = pa.schema(
     }
 )
 
+_NUMBERED = PIECES.append(pa.field("copy", pa.int64()))
 _CACHED = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 _CACHE_BYTES = 64 << 20
 _TEXT_BYTES_AT_ONCE = 5 << 20
 _WORDS_AT_ONCE = 256
+_MAX_COUNTED_PIECES = 500_000
 _PROBE = "It's  a test:\n\n 12 3.45 ,  na\xefve \u0301 ΟΔΟΣ 語?! a.\nb, \t x "
 
 # Bytes by their role at a cut. No white space starts with one of the first kind in UTF-8.
@@ -148,9 +145,9 @@ def pooled_pieces(
     A document is its prompt, if that column is named, then its text and the end id. All but the
     prompt bears loss, so the ``loss_tokens`` of a piece are its last ones. A ``pool`` holds at most
     about ``pool_size`` pieces. It is a hash of the piece's place, so it does not depend on the
-    partitioning, and a very long document spreads over many pools.
+    partitioning, and a very long document spreads over many pools. Only the copies of a repeated
+    row are told apart by their task and their number in it, so that they spread too.
     """
-    prefer_small_transfers(docs.sparkSession)
     rows = docs.select(
         doc_id().alias("doc_id"),
         (text_or_empty(prompt) if prompt else F.lit("")).alias("prompt"),
@@ -159,16 +156,25 @@ def pooled_pieces(
     shared = broadcast(docs.sparkSession, encoder)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, task = Counter(), TaskContext.get().partitionId()
+
+        def numbered(piece: tuple) -> tuple:
+            seen[key := hash(piece)] += 1
+            return *piece, None if seen[key] == 1 else task << 32 | seen[key]
+
         for batch in small_batches(batches, _TEXT_BYTES_AT_ONCE):
-            yield batch_of(_pieces(batch, shared.value, max_tokens, max_loss_tokens), PIECES)
+            if len(seen) > _MAX_COUNTED_PIECES:
+                seen.clear()
+            pieces = _pieces(batch, shared.value, max_tokens, max_loss_tokens)
+            yield batch_of(map(numbered, pieces), _NUMBERED)
 
     n_bytes = F.octet_length("prompt").cast("long") + F.octet_length("text")
     most_pieces = F.floor(n_bytes / min(max_tokens, max_loss_tokens)) + 1
     n_pools = (rows.agg(F.sum(most_pieces)).first()[0] or 0) // pool_size + 1
-    pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools))
-    pieces = rows.mapInArrow(cut, from_arrow_schema(PIECES)).withColumn("pool", pool.cast("int"))
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(n_pools)).cast("int")
+    pieces = rows.mapInArrow(cut, from_arrow_schema(_NUMBERED)).withColumn("pool", pool)
     # Pools are equally large, so dealing them out in turn fills the tasks more evenly than a hash.
-    return pieces.repartitionById(shuffle_partitions(docs.sparkSession), "pool")
+    return pieces.drop("copy").repartitionById(shuffle_partitions(docs.sparkSession), "pool")
 
 
 def longest_first(pool: pa.Table) -> pa.Table:

@@ -43,6 +43,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, plain_specials,
     assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoded] == expected
 
 
+def test_identical_rows_spread_over_the_pools(spark, path):
+    docs = spark.range(100_000).selectExpr("7 AS doc_id", "'the same' AS text")
+    pieces = tokens.pooled_pieces(docs, Encoder(path, END), 2048, 2048, pool_size=4_000)
+    sizes = [n for _, n in rows(pieces.groupBy("pool").count())]
+    assert sum(sizes) == 100_000 and max(sizes) < 5_000
+
+
 def test_each_placement_has_the_greatest_dot_product_that_fits():
     draw, capacity = np.random.default_rng(1), np.array([100, 4, 40])
     demands = np.stack([draw.integers(1, 70, 200), np.ones(200, int), draw.integers(0, 30, 200)])
