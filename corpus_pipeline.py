@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolesieve.llm.decontamination import drop_contaminated
+from rolesieve.llm.documents import prefer_small_transfers
 from rolesieve.llm.passages import remove_repeated_passages
 from rolesieve.llm.queries import fit_toxicity, packed_pieces, read_documents, read_table
 from rolesieve.llm.simhash import drop_near_duplicates
@@ -16,17 +17,31 @@ from rolesieve.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the toxicity model rejects. It learns from the folder's documents and labels."""
+    """Drop what the toxicity model rejects. It learns from the folder's documents and labels.
+
+    Every row is judged by its whole text alone, so repeated rows share their fate, and null and
+    empty texts stay. A score at the threshold goes. Other columns are kept; no rows give none.
+    """
     return fit_toxicity(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every SimHash group. Null and empty texts are one group."""
+    """Keep the document with the smallest id of every SimHash group, with all its columns.
+
+    Long texts are read whole, and null and empty ones are one group. Repeated rows stay once, rows
+    without an id all stay, and no rows give none.
+    """
+    prefer_small_transfers(spark)
     return drop_near_duplicates(docs)
 
 
 def trim_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages and update ``n_chars``. A document goes only if this empties it."""
+    """Cut repeated passages and update ``n_chars``. A document goes only if this empties it.
+
+    The smallest id keeps a passage, even if a later stage drops that document. Long texts are read
+    whole. Null and empty texts, rows without an id and other columns stay; no rows give none.
+    """
+    prefer_small_transfers(spark)
     spans = unused_name(docs, "spans")
     trimmed = remove_repeated_passages(docs, spans=spans)
     changed = F.size(spans) > 0
@@ -37,12 +52,21 @@ def trim_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark, anywhere in their text.
+
+    Null and empty texts stay, and rows that share an id share their fate. Other columns are kept,
+    and no rows give none.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack what is left; one row per piece, with its ids and its place."""
+    """Tokenise and pack what is left; one row per piece, with its ids and its place.
+
+    A null or empty text is an end id alone, and a long one is cut without loss. Repeated rows and
+    rows without an id are packed too. Other columns are ignored, and no rows give none.
+    """
+    prefer_small_transfers(spark)
     return packed_pieces(docs)
 
 
@@ -61,6 +85,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Null and empty texts pass the filters, and one of them is packed as an end id. Rows without an
     id are filtered and packed, but not deduplicated. Repeated rows stay once, ties go to the
     smaller id, extra columns are carried up to the packing, and no documents give no pieces.
+    Every stage reads texts of any length whole.
     """
     docs = read_documents(spark, sf_dir)
     *filters, (_, last) = STAGES

@@ -82,6 +82,7 @@ def read_back_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate())
     ``turns_sha256`` covers role, line break, text and line break of every turn. ``loss_sha256`` and
     ``loss_chars`` cover the unescaped text under the loss spans. Whole conversations are digested
     where they are. A hash cannot be split, so the parts of the others stream through one task.
+    Where no text bears loss, the hash is that of the empty string. No parts give no rows.
     """
 
     def digest_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

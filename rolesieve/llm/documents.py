@@ -32,7 +32,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def prefer_small_transfers(spark: SparkSession) -> None:
     """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
 
-    Its default suits short rows. With documents, each task would hold several copies of 64 MB.
+    Its default suits short rows. With documents, each task would hold several copies of 64 MB. This
+    is for entry points; the operators themselves never change a session.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

@@ -58,6 +58,8 @@ def assemble_sequences(pieces: DataFrame, length: int, pad_id: int = 0) -> DataF
     """Turn placed pieces into the rows that a trainer reads, padded to ``length``.
 
     Each has ``sequence_id``, ``input_ids``, ``loss_mask``, ``doc_ids`` and ``segment_lengths``.
+    The pieces are those of ``pack_examples``, so offsets never tie and no sequence is too long. A
+    null id stays in ``doc_ids``, other columns are ignored, and no pieces give no rows.
     """
 
     @F.arrow_udf("array<int>")

@@ -109,7 +109,8 @@ def assign_shards(df: DataFrame, n_shards: int, seed: int = 0, key: str = "doc_i
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write a new Parquet folder ``shard=N`` per shard; in name order, its files follow the slots.
 
-    Many tasks write each shard, so the number of shards does not limit the parallelism.
+    Many tasks write each shard, so the number of shards does not limit the parallelism. All rows
+    and columns are written as they are, nulls and repeats included. An empty shard gets no folder.
     """
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)

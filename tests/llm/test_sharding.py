@@ -1,5 +1,7 @@
 """The Feistel permutation, and the shards that it defines."""
 
+import hashlib
+import struct
 import zlib
 from collections import Counter
 
@@ -13,6 +15,19 @@ from tests.llm.corpus import documents
 from tests.support import AS_IF_LARGE, rows, settings
 
 
+def position_by_hand(number: int, size: int, seed: int) -> int:
+    """The permutation as another program would compute it, in plain integers."""
+    side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    left, right = divmod(number, side)
+    for key in struct.unpack("<6Q", hashlib.shake_128(str(seed).encode()).digest(48)):
+        mixed = right ^ key
+        mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB % 2**64
+        left, right = right, left ^ (mixed ^ mixed >> 31) % side
+    place = left * side + right
+    return place if place < size else position_by_hand(place, size, seed)
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 4, 5, 16, 17, 1_000, 4_097])
 def test_the_permutation_is_one_to_one_and_can_be_undone(size):
     numbers, permutation = np.arange(size), FeistelPermutation(size, seed=7)
@@ -34,7 +49,7 @@ def test_a_place_follows_from_the_rank_of_the_key_and_files_follow_the_slots(spa
     docs = documents(spark, [(at * at - 50, "text") for at in range(500)])
     with settings(spark, AS_IF_LARGE):
         write_shards(sharded := assign_shards(docs, 3, seed=5), str(tmp_path / "out"))
-    positions = FeistelPermutation(500, 5).forward(np.arange(500))
+    positions = [position_by_hand(at, 500, seed=5) for at in range(500)]
     expected = [(at * at - 50, at, place % 3, place // 3) for at, place in enumerate(positions)]
     assert rows(sharded, "doc_id", "row_number", "shard", "slot") == expected
     files = sorted((tmp_path / "out/shard=1").glob("*.parquet"))
