@@ -87,7 +87,7 @@ def find_contamination(
     def confirmed_in(part: int) -> DataFrame:
         in_part = F.pmod("item", F.lit(n_parts)) == part
         places = candidate_places(docs, index.where(in_part), settings.margin)
-        compared = _compared(places, weighed.where(in_part), settings.shingle_words)
+        compared = _compared(places, weighed.where(in_part), settings)
         return materialize(keep_where(compared, F.col("similarity") >= settings.threshold))
 
     best = F.min(F.struct(-F.col("aligned"), "distance", "first_word", "similarity"))
@@ -113,9 +113,10 @@ def drop_contaminated(
 
 
 def candidate_places(docs: DataFrame, index: DataFrame, margin: float) -> DataFrame:
-    """Where a window is within the radius of an item's: the item's ``origin`` and its ``stretch``.
+    """Where a window is within the radius of an item's: the item's ``origin``, and words around.
 
-    The stretch begins at the word ``low``, and ``distance`` is that of the closest window.
+    A window that is shifted by a word or two is near as well. So origins are folded in cells of
+    half the item's length, of which the one at the least ``distance`` stays.
     """
     sizes = [size for (size,) in index.select("size").distinct().collect()]
     last_start = F.size("words") - F.col("size")
@@ -124,20 +125,30 @@ def candidate_places(docs: DataFrame, index: DataFrame, margin: float) -> DataFr
     windows = hashed.select("*", F.inline(_ladder(sizes))).withColumn("start", F.explode(starts))
 
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("sought")))
-    origin, room = F.col("start") - F.col("offset"), F.ceil(F.col("n_words") * margin).cast("int")
-    low = F.greatest(origin - room, F.lit(0))
-    stretch = F.slice("words", low + 1, origin + F.col("n_words") + room - low)
+    origin, n_words, room = F.col("start") - F.col("offset"), F.col("n_words"), _room(margin)
+    cell_size = F.shiftright(n_words + 1, 1)
+    in_cell = F.pmod(origin, cell_size)
+    low = F.greatest(F.col("cell") - room, F.lit(0))
+    around = F.slice("words", low + 1, F.col("cell") + cell_size + n_words + room - low)
+    closest = F.min(F.shiftleft(distance.cast("long"), 32) + in_cell)
     return (
         with_fingerprint(windows)
         .withColumn("block", F.explode(hamming_blocks()))
         .join(F.broadcast(index.drop("size")), "block")
         .where(distance <= F.col("radius"))
-        .withColumns({"origin": origin, "low": low, "stretch": stretch})
-        .groupBy("doc_id", "item", "origin", "low", "stretch")
-        .agg(F.min(distance).alias("distance"))
+        .withColumn("cell", origin - in_cell)
+        .groupBy("doc_id", "item", "cell", low.alias("low"), around.alias("around"))
+        .agg(
+            F.shiftright(closest, 32).alias("distance"),
+            (F.col("cell") + closest % 2**32).cast("int").alias("origin"),
+        )
     )
 
 
+def _room(margin: float) -> Column:
+    return F.ceil(F.col("n_words") * margin).cast("int")
+
+
 def _words() -> Column:
     return F.array_remove(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{M}\p{N}]+"), "")
 
@@ -217,12 +228,14 @@ def _index(weighed: DataFrame, settings: DecontaminationSettings) -> DataFrame:
     return keyed.withColumnsRenamed({"fingerprint": "sought", "start": "offset"})
 
 
-def _compared(places: DataFrame, weighed: DataFrame, shingle_words: int) -> DataFrame:
+def _compared(places: DataFrame, items: DataFrame, settings: DecontaminationSettings) -> DataFrame:
     """Each place's exact ``similarity``, and the weight that is ``aligned`` without margins."""
-    width, origin = F.least("n_words", F.lit(shingle_words)), F.col("origin")
+    width, origin = F.least("n_words", F.lit(settings.shingle_words)), F.col("origin")
+    start = F.greatest(origin - _room(settings.margin), F.lit(0))
+    end = origin + F.col("n_words") + _room(settings.margin)
     first_word = F.greatest(origin, F.lit(0))
     n_aligned = F.greatest(origin + F.col("n_words") - width + 1 - first_word, F.lit(0))
-    aligned = F.slice("held", first_word - F.col("low") + 1, n_aligned)
+    aligned = F.slice("held", first_word - start + 1, n_aligned)
 
     def weight_in(held: Column) -> Column:
         def add(so_far: Column, alike: Column) -> Column:
@@ -231,7 +244,8 @@ def _compared(places: DataFrame, weighed: DataFrame, shingle_words: int) -> Data
         return F.aggregate("by_weight", F.lit(0).cast("long"), add)
 
     return (
-        places.join(F.broadcast(weighed.select("item", "n_words", "by_weight", "total")), "item")
+        places.join(F.broadcast(items.select("item", "n_words", "by_weight", "total")), "item")
+        .withColumn("stretch", F.slice("around", start - F.col("low") + 1, end - start))
         .withColumn("held", _shingles("stretch", width))
         .select(
             "doc_id",
