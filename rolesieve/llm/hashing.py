@@ -1,8 +1,7 @@
 """Hashes of whole NumPy arrays of unsigned 64-bit numbers."""
 
-from collections.abc import Sequence
-
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 # The multipliers of the SplitMix64 finaliser, and 2^64 divided by the golden ratio.
@@ -28,9 +27,11 @@ class RollingHash:
         np.cumsum(values * powers, out=self._sums[1:])
 
     @classmethod
-    def of_words(cls, words: Sequence[str]) -> "RollingHash":
-        hashes = map(xxhash.xxh3_64_intdigest, map(str.encode, words))
-        return cls(np.fromiter(hashes, np.uint64, len(words)))
+    def of_words(cls, words: pa.Array) -> "RollingHash":
+        encoded = words.cast(pa.large_binary()).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+        return cls(hashes[encoded.indices.to_numpy()])
 
     def runs(self, width: int) -> np.ndarray:
         """One hash for each start of ``width`` values in a row."""

@@ -7,17 +7,17 @@ from itertools import combinations, islice, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rolesieve.llm.components import DisjointSets, components
-from rolesieve.llm.documents import batch_of
+from rolesieve.llm.documents import batch_of, small_batches
 from rolesieve.llm.hashing import RollingHash, scramble
 from rolesieve.operators.sieve import sieve
 from rolesieve.sources.scratch import materialize
 
-_SHINGLES_AT_ONCE = 4096
 # Two similar paragraphs, and in each the first word and the end of what it shares with the other.
 _LINKS = pa.schema(dict.fromkeys(("a", "a_first", "a_end", "b", "b_first", "b_end"), pa.int64()))
 
@@ -41,16 +41,14 @@ class Banding:
         seeds = np.arange(1, self.rows * self.bands + 1, dtype=np.uint64)
         self._multipliers = scramble(seeds) | np.uint64(1)
 
-    def keys(self, paragraphs: Sequence[np.ndarray]) -> np.ndarray:
-        """One row per paragraph of hashed shingles, with a key for each band."""
-        shape = len(paragraphs), len(self._multipliers)
-        least = np.full(shape, np.iinfo(np.uint64).max, dtype=np.uint64)
-        for own, shingles in zip(least, paragraphs, strict=True):
-            for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                permuted = self._multipliers[:, None] * shingles[start : start + _SHINGLES_AT_ONCE]
-                np.minimum(own, permuted.min(axis=1), out=own)
-        by_band = (least * self._multipliers).reshape(-1, self.bands, self.rows)
-        return by_band.sum(axis=2).view(np.int64)
+    def keys(self, shingles: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One row per range of the 32-bit ``shingles``, with a key for each band."""
+        padded, edges = np.append(shingles, np.uint32(0)), np.column_stack([firsts, ends]).ravel()
+        keys = np.zeros((len(firsts), self.bands), dtype=np.uint64)
+        for number, multiplier in enumerate(self._multipliers):
+            least = np.minimum.reduceat(padded * multiplier.astype(np.uint32), edges)[::2]
+            keys[:, number // self.rows] += least * multiplier
+        return keys.view(np.int64)
 
 
 def collisions(paragraphs: DataFrame) -> DataFrame:
@@ -107,29 +105,38 @@ def _hopeful(
     A shingle that no other crowded paragraph has can be in no intersection. So paragraphs that
     merely quote one common passage are ruled out by a count, and need not meet at all.
     """
-
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        runs = (RollingHash.of_words(text.as_py().split()).runs(shingle_words) for text in texts)
-        return pa.array([np.unique(own).view(np.int64) for own in runs], pa.list_(pa.int64()))
-
-    texts = wordings.join(crowded, "digest", "left_semi")
-    listed = texts.select("digest", shingles("wording").alias("all"))
-    holder = F.struct("digest", F.size("all").alias("n")).alias("holder")
+    texts = wordings.join(crowded, "digest", "left_semi").select("digest", "wording")
+    count = partial(_shingle_holders, shingle_words=shingle_words)
     own_shares = (
-        listed.select(holder, F.explode("all").alias("shingle"))
+        texts.mapInArrow(count, "shingle long, digest long, size int")
         .groupBy("shingle")
-        .agg(F.min("holder.digest"), F.max("holder.digest"), F.min("holder.n"))
-        .toDF("shingle", "digest", "last", "n")
-        .where("digest = last")
+        .agg(F.count("*"), F.min("digest"), F.min("size"))
+        .toDF("shingle", "n_batches", "digest", "size")
+        .where("n_batches = 1 AND digest IS NOT NULL")
         .groupBy("digest")
-        .agg((F.count("*") / F.min("n")).alias("own_share"))
+        .agg((F.count("*") / F.min("size")).alias("own_share"))
     )
     hopeless = own_shares.where(F.col("own_share") > 1 - threshold + 1e-9)
     left = materialize(crowded.drop("size").join(hopeless, "digest", "left_anti"))
     return left.join(materialize(left.groupBy("band").agg(F.count("*").alias("size"))), "band")
 
 
+def _shingle_holders(
+    batches: Iterable[pa.RecordBatch], shingle_words: int
+) -> Iterator[pa.RecordBatch]:
+    """Each batch's shingles; those that it has only once with their paragraph and its size."""
+    for batch in small_batches(batches):
+        words = pc.split_pattern(batch["wording"], " ")
+        hashes = RollingHash.of_words(words.flatten()).runs(shingle_words).view(np.int64)
+        rows = pc.list_parent_indices(words).to_numpy()
+        starts = np.flatnonzero(rows[: len(hashes)] == rows[shingle_words - 1 :])
+        shingles, firsts, uses = np.unique(hashes[starts], return_index=True, return_counts=True)
+        holders = pa.array(rows[starts[firsts]], mask=uses > 1)
+        sizes = pa.array(np.bincount(rows[starts]), pa.int32())
+        columns = [shingles, batch["digest"].take(holders), sizes.take(holders)]
+        yield pa.record_batch(columns, ["shingle", "digest", "size"])
+
+
 def _tiles(colliding: DataFrame, tile_size: int) -> DataFrame:
     tile = F.pmod(F.xxhash64("band", "digest"), F.ceil(F.col("size") / tile_size))
     members = F.sort_array(F.collect_list("digest")).alias("members")

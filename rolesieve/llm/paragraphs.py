@@ -1,12 +1,152 @@
-"""Cutting a text into paragraphs, by its lines and by its content. Both give ranges of words."""
+"""A batch of texts as paragraphs and stretches of words: the units in which repeats are removed."""
 
+import re
 from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from rolesieve.functions.arrow_text import lowered
+from rolesieve.llm.hashing import RollingHash
 
-def by_lines(line_sizes: Sequence[int], min_words: int) -> Iterator[tuple[int, int]]:
+_WORD = re.compile(r"\S+")
+
+
+@dataclass(frozen=True)
+class PassageSettings:
+    """What counts as a repeated passage. Words are compared in lower case.
+
+    Paragraphs of ``min_words`` or more are similar from a Jaccard ``threshold`` on, over shingles
+    of ``shingle_words``; at that similarity they collide with the given ``recall``. A similar line
+    goes whole, and any other paragraph from its first shared shingle to its last. A verbatim
+    passage of ``min_words`` is always found and goes whole. The shingles of ``anchor_words`` only
+    decide where to look for it.
+    """
+
+    min_words: int = 50
+    anchor_words: int = 40
+    shingle_words: int = 5
+    threshold: float = 0.8
+    recall: float = 0.995
+    max_hashes: int = 64
+    tile_size: int = 256
+
+    def __post_init__(self) -> None:
+        if not 0 < self.shingle_words <= self.anchor_words <= self.min_words:
+            raise ValueError("Needs 0 < shingle_words <= anchor_words <= min_words")
+
+
+class Paragraphs(NamedTuple):
+    """Ranges of words with their hashes. Kind 0 is cut by lines, and kind 1 by content."""
+
+    digests: np.ndarray
+    kinds: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+
+
+class Runs(NamedTuple):
+    """Ranges of words in which all stretches draw one anchor, with that and with their hashes."""
+
+    anchors: np.ndarray
+    digests: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+
+
+class Passages:
+    """The lower-cased words of some texts, numbered throughout, and the ``rows`` they are from."""
+
+    def __init__(self, texts: pa.Array, settings: PassageSettings):
+        self.settings = settings
+        lines = pc.split_pattern(lowered(texts), "\n")
+        split = pc.utf8_split_whitespace(lines.flatten())
+        is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+        self._words = split.flatten().filter(is_word)
+        self._first_lines = lines.offsets.to_numpy()
+        self._line_bounds = np.append(0, is_word.cumsum())[split.offsets.to_numpy()]
+        self.bounds = self._line_bounds[self._first_lines]
+        self.rows = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
+        self._n_left = self.bounds[1:][self.rows] - np.arange(len(self.rows))
+        self._rolling = RollingHash.of_words(self._words)
+
+    @cached_property
+    def shingles(self) -> np.ndarray:
+        """32 bits of the shingle that starts at each word; the greatest number where none does."""
+        width, hashes = self.settings.shingle_words, np.empty(len(self.rows), dtype=np.uint32)
+        hashes[: max(len(hashes) - width + 1, 0)] = self._rolling.runs(width)
+        hashes[self._n_left < width] = np.iinfo(np.uint32).max
+        return hashes
+
+    @cached_property
+    def paragraphs(self) -> Paragraphs:
+        """The paragraphs of both kinds, in the order of their first words."""
+        by_lines, by_content = self._by_lines(), self._by_content()
+        firsts, ends = np.hstack([by_lines, by_content])
+        kinds = (np.arange(len(firsts)) >= by_lines.shape[1]).astype(np.int64)
+        digests, order = self.digests(firsts, ends) ^ kinds, np.argsort(firsts, kind="stable")
+        return Paragraphs(digests[order], kinds[order], firsts[order], ends[order])
+
+    @cached_property
+    def runs(self) -> Runs:
+        """The stretches of ``min_words`` in runs. An anchor is a stretch's least long shingle."""
+        least, width = self.settings.min_words, self.settings.anchor_words
+        starts = np.flatnonzero(self._n_left >= least)
+        drawn = running_minimum(self._rolling.runs(width).view(np.int64), least - width + 1)[starts]
+        begins = np.ones(len(starts), dtype=bool)
+        begins[1:] = (drawn[1:] != drawn[:-1]) | (np.diff(self.rows[starts]) > 0)
+        firsts, ends = starts[begins], starts[np.roll(begins, -1)] + least
+        return Runs(drawn[begins], self.digests(firsts, ends), firsts, ends)
+
+    def stretches(self, in_runs: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the first word of every stretch, or of those in some of the ``runs``."""
+        least = self.settings.min_words
+        firsts = _ranges(self.runs.firsts[in_runs], self.runs.ends[in_runs] - least + 1)
+        return self.digests(firsts, firsts + least), firsts
+
+    def digests(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return self._rolling.spans(firsts, ends).view(np.int64)
+
+    def wordings(self, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The words of each range, joined by spaces."""
+        words = self._words.take(_ranges(firsts, ends)).cast(pa.string())
+        offsets = np.append(0, np.cumsum(ends - firsts))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, words), " ")
+
+    def is_line(self, first: int, end: int) -> bool:
+        after = np.searchsorted(self._line_bounds, first, side="right")
+        return tuple(self._line_bounds[after - 1 : after + 1]) == (first, end)
+
+    def _by_lines(self) -> np.ndarray:
+        sizes, least = np.diff(self._line_bounds).tolist(), self.settings.min_words
+        ranges = [
+            (start + first, start + end)
+            for start, (top, bottom) in zip(self.bounds.tolist(), pairwise(self._first_lines))
+            for first, end in join_lines(sizes[top:bottom], least)
+        ]
+        return np.array(ranges, dtype=np.int64).reshape(-1, 2).T
+
+    def _by_content(self) -> np.ndarray:
+        """All words in pieces of at least ``min_words``, and about twice as many on average.
+
+        A piece begins where a shingle has the least hash within ``min_words`` on both sides. Copies
+        of a passage are thus cut alike, however they are wrapped and whatever they are pasted into.
+        """
+        least = self.settings.min_words
+        minima = running_minimum(self.shingles, least)
+        own = self.shingles[least : len(minima)]
+        cuts = np.flatnonzero((own < minima[: len(own)]) & (own <= minima[least:])) + least
+        has_room = (self._n_left[cuts] >= least) & (self.rows[cuts - least] == self.rows[cuts])
+        edges = np.union1d(cuts[has_room], self.bounds)
+        return np.stack([edges[:-1], edges[1:]])[:, np.diff(edges) >= least]
+
+
+def join_lines(line_sizes: Sequence[int], min_words: int) -> Iterator[tuple[int, int]]:
     """Each line of ``min_words``, and each run of shorter lines that has as many words together.
 
     A blank line ends a run, unless that would leave too few words on either side.
@@ -23,20 +163,31 @@ def by_lines(line_sizes: Sequence[int], min_words: int) -> Iterator[tuple[int, i
                 first = end
 
 
-def by_content(shingles: np.ndarray, n_words: int, min_words: int) -> Iterator[tuple[int, int]]:
-    """All words in pieces of at least ``min_words``, and about twice as many on average.
+def without_words(text: str, gone: np.ndarray) -> tuple[str, list[tuple[int, int]]]:
+    """The text without the flagged words, and the spans of code points that went.
 
-    A piece begins where a shingle has the least hash within ``min_words`` on both sides. Copies of
-    a passage are thus cut alike, however they are wrapped and whatever they are pasted into.
+    Of the white space on both sides of a cut, the side with more line breaks stays.
     """
-    if n_words < min_words:
-        return iter(())
-    hashes = np.full(n_words, np.iinfo(shingles.dtype).max, dtype=shingles.dtype)
-    hashes[: len(shingles)] = shingles
-    least = running_minimum(hashes, min_words)
-    own = hashes[min_words : len(least)]
-    cuts = np.flatnonzero((own < least[: len(own)]) & (own <= least[min_words:])) + min_words
-    return pairwise([0, *cuts.tolist(), n_words])
+    if not gone.any():
+        return text, []
+    if gone.all():
+        return "", [(0, len(text))]
+    places = list(_WORD.finditer(text))
+
+    def span(first: int, end: int) -> tuple[int, int]:
+        start, stop = places[first].start(), places[end - 1].end()
+        before = places[first - 1].end() if first else 0
+        if end == len(places):
+            return before, len(text)
+        after = places[end].start()
+        if first and text.count("\n", stop, after) > text.count("\n", before, start):
+            return before, stop
+        return start, after
+
+    runs = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
+    spans = [span(first, end) for first, end in runs]
+    edges = [0, *chain.from_iterable(spans), len(text)]
+    return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), spans
 
 
 def running_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,3 +196,9 @@ def running_minimum(values: np.ndarray, width: int) -> np.ndarray:
     while step := min(covered, width - covered):
         values, covered = np.minimum(values[:-step], values[step:]), covered + step
     return values
+
+
+def _ranges(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers of several half-open ranges, one range after the other."""
+    sizes = ends - firsts
+    return np.arange(sizes.sum()) + np.repeat(ends - sizes.cumsum(), sizes)

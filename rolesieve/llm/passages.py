@@ -6,160 +6,35 @@ are checked by exact Jaccard similarity, and are removed component by component.
 
 A short passage, or the end of a long one, can lie within a paragraph that is otherwise new. So
 every stretch of ``min_words`` words also counts as a sliding paragraph with a single MinHash over
-long shingles, its anchor. Where documents share an anchor, all stretches that drew it are compared,
-and those that an earlier document has too are removed.
+long shingles, its anchor. Stretches in a row that draw one anchor are compared as a run, and one by
+one only where the runs of an anchor differ. What an earlier document has too is removed.
 """
 
-import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import accumulate, chain, pairwise
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rolesieve.llm.components import components
-from rolesieve.llm.documents import batch_of, doc_id, id_and_text, rows_of, small_batches
-from rolesieve.llm.hashing import RollingHash
+from rolesieve.llm.documents import batch_of, doc_id, id_and_text, small_batches
 from rolesieve.llm.paragraph_bands import Banding, collisions, similar_links
-from rolesieve.llm.paragraphs import by_content, by_lines, running_minimum
+from rolesieve.llm.paragraphs import Passages, PassageSettings, without_words
 from rolesieve.operators.frames import union_by_name, unused_name
 from rolesieve.operators.sieve import sieve
 from rolesieve.sources.scratch import materialize
 
-_LONGS = pa.list_(pa.int64())
-_SIGNATURES = pa.schema(
-    {"doc_id": pa.int64(), "anchors": _LONGS, "digests": _LONGS, "bands": pa.list_(_LONGS)}
+_SIGNATURES = (
+    "doc_id long, anchors array<long>, runs array<long>, digests array<long>, "
+    "bands array<array<long>>"
 )
-_STRETCHES = pa.schema({"doc_id": pa.int64(), "units": _LONGS})
-_WORDINGS = pa.schema({"digest": pa.int64(), "doc_id": pa.int64(), "wording": pa.string()})
 _CUT = pa.schema(
     {"text": pa.string(), "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
 )
-_WORD = re.compile(r"\S+")
-
-
-@dataclass(frozen=True)
-class PassageSettings:
-    """What counts as a repeated passage. Words are compared in lower case.
-
-    Paragraphs of ``min_words`` or more are similar from a Jaccard ``threshold`` on, over shingles
-    of ``shingle_words``; at that similarity they collide with the given ``recall``. A similar line
-    goes whole, and any other paragraph from its first shared shingle to its last. A verbatim
-    passage of ``min_words`` is always found and goes whole. The shingles of ``anchor_words`` only
-    decide where to look for it.
-    """
-
-    min_words: int = 50
-    anchor_words: int = 40
-    shingle_words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.995
-    max_hashes: int = 64
-    tile_size: int = 256
-
-    def __post_init__(self) -> None:
-        if not 0 < self.shingle_words <= self.anchor_words <= self.min_words:
-            raise ValueError("Needs 0 < shingle_words <= anchor_words <= min_words")
-
-
-class Paragraph(NamedTuple):
-    """A range of words. The two kinds overlap, so each is compared only with its own."""
-
-    digest: int
-    kind: int
-    first: int
-    end: int
-
-
-class Passages:
-    """The units of one text that can be removed, each known by a hash of its words."""
-
-    def __init__(self, text: str, settings: PassageSettings):
-        self.text, self.settings = text, settings
-        lines = [line.split() for line in text.lower().splitlines()]
-        self.words = list(chain.from_iterable(lines))
-        self._line_sizes = list(map(len, lines))
-        self._rolling = RollingHash.of_words(self.words)
-
-    @cached_property
-    def paragraphs(self) -> list[Paragraph]:
-        """The paragraphs by lines, and those by content."""
-        least, n_words = self.settings.min_words, len(self.words)
-        kinds = by_lines(self._line_sizes, least), by_content(self._shingles, n_words, least)
-        return [
-            Paragraph(_digest(self.wording(*words), kind), kind, *words)
-            for kind, ranges in enumerate(kinds)
-            for words in ranges
-        ]
-
-    def wording(self, first: int, end: int) -> str:
-        return " ".join(self.words[first:end])
-
-    def signature(self, banding: Banding) -> tuple[np.ndarray, list[int], list[np.ndarray]]:
-        """The anchors of the sliding paragraphs; the digests and band keys of the real ones."""
-        distinct = {paragraph.digest: paragraph for paragraph in self.paragraphs}
-        overlap, own = self.settings.shingle_words - 1, distinct.values()
-        keys = banding.keys([self._shingles[one.first : one.end - overlap] for one in own])
-        keys ^= np.array([one.kind for one in own])[:, None]
-        return np.unique(self._anchors()), list(distinct), list(keys)
-
-    def stretches_with(self, anchors: Sequence[int]) -> np.ndarray:
-        """The hashes of the sliding paragraphs that drew one of these anchors."""
-        return self._stretches()[np.isin(self._anchors(), anchors)]
-
-    def without(
-        self, stretches: np.ndarray, similar: Sequence[Sequence[int]]
-    ) -> tuple[str, list[tuple[int, int]]]:
-        """The text without these stretches and ``similar`` paragraphs, and the spans that went.
-
-        A similar paragraph is given by its digest and the first word and the end of what it shares.
-        Of the white space on both sides of a cut, the side with more line breaks stays.
-        """
-        gone, least = np.zeros(len(self.words), dtype=bool), self.settings.min_words
-        for first, end in _runs_of(np.isin(self._stretches(), stretches)):
-            gone[first : end - 1 + least] = True
-        shared = {digest: slice(first, end) for digest, first, end in similar}
-        lines = set(pairwise(accumulate(self._line_sizes, initial=0)))
-        for digest, _, first, end in self.paragraphs if shared else ():
-            if digest in shared:
-                gone[first:end][slice(None) if (first, end) in lines else shared[digest]] = True
-        if len(gone) and gone.all():
-            return "", [(0, len(self.text))]
-
-        places = [word.span() for word in _WORD.finditer(self.text)]
-        spans = [self._span(places, first, end) for first, end in _runs_of(gone)]
-        edges = [0, *chain.from_iterable(spans), len(self.text)]
-        return "".join(self.text[a:b] for a, b in zip(edges[::2], edges[1::2])), spans
-
-    def _span(self, places: Sequence[tuple[int, int]], first: int, end: int) -> tuple[int, int]:
-        start, stop = places[first][0], places[end - 1][1]
-        before = places[first - 1][1] if first else 0
-        if end == len(places):
-            return before, len(self.text)
-        after = places[end][0]
-        if first and self.text.count("\n", stop, after) > self.text.count("\n", before, start):
-            return before, stop
-        return start, after
-
-    def _anchors(self) -> np.ndarray:
-        """The least long shingle of every sliding paragraph, in text order."""
-        shingles = self._rolling.runs(self.settings.anchor_words).view(np.int64)
-        return running_minimum(shingles, self.settings.min_words - self.settings.anchor_words + 1)
-
-    @cached_property
-    def _shingles(self) -> np.ndarray:
-        return self._rolling.runs(self.settings.shingle_words)
-
-    def _stretches(self) -> np.ndarray:
-        return self._rolling.runs(self.settings.min_words).view(np.int64)
 
 
 def remove_repeated_passages(
@@ -178,7 +53,7 @@ def remove_repeated_passages(
     """
     named = id_and_text(docs).where(F.col("doc_id").isNotNull())
     sign = partial(_sign_batches, settings=settings)
-    signatures = materialize(named.mapInArrow(sign, from_arrow_schema(_SIGNATURES)))
+    signatures = materialize(named.mapInArrow(sign, _SIGNATURES))
     verbatim = _verbatim_repeats(named, signatures, settings)
     repeats = union_by_name([verbatim, _near_repeats(named, signatures, settings)])
 
@@ -189,12 +64,8 @@ def remove_repeated_passages(
 
     @F.arrow_udf(from_arrow_schema(_CUT))
     def apply_marks(texts: pa.Array, units: pa.Array) -> pa.Array:
-        results = (
-            Passages(text.as_py(), settings).without(own[0].values.to_numpy(), own[1].as_py())
-            if text.is_valid
-            else (None, [])
-            for text, own in zip(texts, units, strict=True)
-        )
+        batches = small_batches([pa.record_batch({"text": texts, "marks": units})])
+        results = (result for batch in batches for result in _cut(batch, settings))
         return batch_of(results, _CUT).to_struct_array()
 
     to_cut = F.when(F.isnotnull(marks), F.make_valid_utf8("text"))
@@ -211,35 +82,38 @@ def remove_repeated_passages(
 def _verbatim_repeats(
     named: DataFrame, signatures: DataFrame, settings: PassageSettings
 ) -> DataFrame:
-    """Every sliding paragraph (``doc_id``, ``unit``) that an earlier document has too.
+    """Every run and stretch (``doc_id``, ``unit``) that an earlier document has too.
 
-    Equal ones draw the same anchor, so only those with a shared anchor have to be compared.
+    Equal stretches draw the same anchor. Within a batch, all holders of an anchor or a stretch but
+    the first are settled at once. They are shuffled by their own ids, so one that most documents
+    share brings one row per batch to its task.
     """
-    anchors = signatures.select("doc_id", F.col("anchors").alias("units"))
-    shared = _holders(anchors, iter).where("shared").groupBy("doc_id")
-    wanted = materialize(shared.agg(F.collect_set("unit").alias("anchors")))
-    texts = sieve(named, doc_id(), wanted.select("doc_id")).maybe.join(wanted, "doc_id")
-    stretches = _holders(texts, partial(_stretch_batches, settings=settings))
-    return stretches.where("late").select("doc_id", "unit")
-
-
-def _holders(
-    rows: DataFrame, to_units: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
-) -> DataFrame:
-    """Per ``doc_id`` and ``unit``: whether it is ``shared``, and ``late`` if with a smaller id.
+    holders = signatures.select("doc_id", "anchors", "runs").mapInArrow(
+        _run_holders, "anchor long, unit long, doc_id long, salt long, late boolean, mixed boolean"
+    )
+    rivals = Window.partitionBy("anchor", "salt")
+    alike = Window.partitionBy("anchor", "salt", "unit")
+    late = F.col("late") | (F.col("doc_id") > F.min("doc_id").over(alike))
+    mixed = F.max("mixed").over(rivals) | (F.min("unit").over(rivals) < F.max("unit").over(rivals))
+    runs = holders.repartition("anchor", "salt").withColumn("late", late).withColumn("mixed", mixed)
+    runs = materialize(
+        runs.where("late OR mixed")
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list(F.when(F.col("late"), F.col("unit"))).alias("late"),
+            F.collect_list(F.when(~F.col("late"), F.col("anchor"))).alias("anchors"),
+        )
+    )
 
-    Within a batch, all holders of a unit but the first are known to be late. They are shuffled by
-    their own ids, so a unit that most documents share brings one row per batch to its task.
-    """
-    holders = rows.mapInArrow(
-        lambda batches: _mark_holders(to_units(batches)),
-        "unit long, doc_id long, late boolean, shared boolean",
+    wanted = runs.where(F.size("anchors") > 0).drop("late")
+    texts = sieve(named, doc_id(), wanted.select("doc_id")).maybe.join(wanted, "doc_id")
+    stretches = texts.mapInArrow(
+        partial(_stretch_holders, settings=settings), "unit long, doc_id long, late boolean"
     )
-    rivals = Window.partitionBy("unit", F.when(F.col("late"), F.col("doc_id")))
-    first_id, last_id = F.min("doc_id").over(rivals), F.max("doc_id").over(rivals)
-    late = F.col("late") | (F.col("doc_id") > first_id)
-    shared = F.col("shared") | (first_id < last_id)
-    return holders.withColumns({"late": late, "shared": shared})
+    alike = Window.partitionBy("unit", F.when(F.col("late"), F.col("doc_id")))
+    late = F.col("late") | (F.col("doc_id") > F.min("doc_id").over(alike))
+    singly = stretches.withColumn("late", late).where("late").select("doc_id", "unit")
+    return singly.union(runs.select("doc_id", F.explode("late")))
 
 
 def _near_repeats(named: DataFrame, signatures: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -255,7 +129,7 @@ def _near_repeats(named: DataFrame, signatures: DataFrame, settings: PassageSett
     wanted = colliding.groupBy("doc_id").agg(F.collect_set("digest").alias("digests"))
     texts = sieve(named, doc_id(), colliding.select("doc_id")).maybe.join(wanted, "doc_id")
     fetch = partial(_wording_batches, settings=settings)
-    wordings = materialize(texts.mapInArrow(fetch, from_arrow_schema(_WORDINGS)))
+    wordings = materialize(texts.mapInArrow(fetch, "digest long, doc_id long, wording string"))
 
     links = similar_links(
         colliding, wordings, settings.shingle_words, settings.threshold, settings.tile_size
@@ -269,62 +143,97 @@ def _near_repeats(named: DataFrame, signatures: DataFrame, settings: PassageSett
     return later.select("doc_id", "paragraph")
 
 
-def _digest(wording: str, kind: int) -> int:
-    return xxhash.xxh3_64_intdigest(wording.encode(), kind) - (1 << 63)
-
-
-def _runs_of(flags: np.ndarray) -> np.ndarray:
-    """The start and the end of every run of true flags."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
-
-
 def _sign_batches(
     batches: Iterable[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
     banding = Banding(settings.threshold, settings.recall, settings.max_hashes)
     for batch in small_batches(batches):
-        parsed = ((key, Passages(text, settings)) for key, text in rows_of(batch))
-        signatures = [
-            (key, *passages.signature(banding))
-            for key, passages in parsed
-            if len(passages.words) >= settings.min_words
-        ]
-        yield batch_of(signatures, _SIGNATURES)
+        passages = Passages(batch["text"], settings)
+        runs, (digests, kinds, firsts, ends) = passages.runs, passages.paragraphs
+        # Paragraphs of the two kinds overlap, so each collides only with its own.
+        keys = banding.keys(passages.shingles, firsts, ends - settings.shingle_words + 1)
+        bands = _lists(np.arange(len(keys) + 1) * banding.bands, (keys ^ kinds[:, None]).ravel())
+        of_runs, of_paragraphs = (at.searchsorted(passages.bounds) for at in (runs.firsts, firsts))
+        signatures = {
+            "doc_id": batch["doc_id"],
+            "anchors": _lists(of_runs, runs.anchors),
+            "runs": _lists(of_runs, runs.digests),
+            "digests": _lists(of_paragraphs, digests),
+            "bands": _lists(of_paragraphs, bands),
+        }
+        yield pa.record_batch(signatures)
+
+
+def _run_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each run with what its batch tells: if it is ``late``, and if its anchor's are ``mixed``."""
+    for batch in batches:
+        anchors, units = (batch[name].flatten().to_numpy() for name in ("anchors", "runs"))
+        ids = batch["doc_id"].take(pc.list_parent_indices(batch["runs"])).to_numpy()
+        anchors, units, ids = _sorted_distinct(anchors, units, ids)
+        follows, late = _like_previous(anchors), _like_previous(units)
+        mixed, salt = _among(anchors, anchors[follows & ~late]), pa.array(ids, mask=~follows)
+        holders = {"anchor": anchors, "unit": units, "doc_id": ids, "salt": salt}
+        yield pa.record_batch(holders | {"late": late, "mixed": mixed})
 
 
-def _stretch_batches(
+def _stretch_holders(
     batches: Iterable[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        stretches = [
-            (key, Passages(text, settings).stretches_with(anchors))
-            for key, text, anchors in rows_of(batch)
-        ]
-        yield batch_of(stretches, _STRETCHES)
-
-
-def _mark_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        units = pc.list_flatten(batch["units"]).to_numpy()
-        ids = batch["doc_id"].take(pc.list_parent_indices(batch["units"])).to_numpy()
-        order = np.lexsort((ids, units))
-        units, ids = units[order], ids[order]
-        late, again = np.zeros((2, len(units)), dtype=bool)
-        late[1:] = units[1:] == units[:-1]
-        again[1:] = late[1:] & (ids[1:] == ids[:-1])
-        units, ids, late = units[~again], ids[~again], late[~again]
-        shared = late | np.roll(late, -1)
-        yield pa.record_batch({"unit": units, "doc_id": ids, "late": late, "shared": shared})
+        passages = Passages(batch["text"], settings)
+        units, at = passages.stretches(_among(passages.runs.anchors, batch["anchors"].flatten()))
+        units, ids = _sorted_distinct(units, batch["doc_id"].to_numpy()[passages.rows[at]])
+        yield pa.record_batch({"unit": units, "doc_id": ids, "late": _like_previous(units)})
 
 
 def _wording_batches(
     batches: Iterable[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        found = {}
-        for key, text, digests in rows_of(batch):
-            passages, wanted = Passages(text, settings), set(digests)
-            for digest, _, first, end in passages.paragraphs:
-                if digest in wanted:
-                    found[digest] = digest, key, passages.wording(first, end)
-        yield batch_of(found.values(), _WORDINGS)
+        passages, wanted = Passages(batch["text"], settings), batch["digests"]
+        own, _, firsts, ends = passages.paragraphs
+        digests, at, asked = np.intersect1d(own, wanted.flatten(), return_indices=True)
+        ids = batch["doc_id"].take(pc.list_parent_indices(wanted).take(asked))
+        wordings = passages.wordings(firsts[at], ends[at])
+        yield pa.record_batch({"digest": digests, "doc_id": ids, "wording": wordings})
+
+
+def _cut(batch: pa.RecordBatch, settings: PassageSettings) -> Iterator[tuple]:
+    """Each text without its marked runs, stretches and paragraphs, and the spans that went."""
+    passages = Passages(batch["text"].fill_null(""), settings)
+    (units, similar), runs, rows = batch["marks"].flatten(), passages.runs, passages.rows
+    stretches, starts = passages.stretches()
+    firsts, ends = np.append(runs.firsts, starts), np.append(runs.ends, starts + settings.min_words)
+    # Adding the row to a hash makes a mark apply to its own text alone.
+    marks = units.flatten().to_numpy() + pc.list_parent_indices(units).to_numpy()
+    marked = _among(np.append(runs.digests, stretches) + rows[firsts], marks)
+    opened, closed = (np.bincount(at[marked], minlength=len(rows) + 1) for at in (firsts, ends))
+    gone = np.cumsum(opened - closed) > 0
+
+    shared = {
+        (row, digest): slice(first, end)
+        for row, paragraphs in enumerate(similar.to_pylist())
+        for digest, first, end in paragraphs or ()
+    }
+    for digest, _, first, end in zip(*passages.paragraphs, strict=True):
+        if part := shared.get((rows[first], digest)):
+            gone[first:end][slice(None) if passages.is_line(first, end) else part] = True
+    return map(without_words, batch["text"].to_pylist(), np.split(gone, passages.bounds[1:]))
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def _among(values: np.ndarray, others: np.ndarray | pa.Array) -> np.ndarray:
+    return pc.is_in(values, pa.array(others)).to_numpy(zero_copy_only=False)
+
+
+def _like_previous(values: np.ndarray) -> np.ndarray:
+    return np.append(False, values[1:] == values[:-1])[: len(values)]
+
+
+def _sorted_distinct(*columns: np.ndarray) -> list[np.ndarray]:
+    in_order = np.stack(columns)[:, np.lexsort(columns[::-1])]
+    is_new = ~np.logical_and.reduce([*map(_like_previous, in_order)])
+    return [column[is_new] for column in in_order]
