@@ -32,9 +32,10 @@ from rolesieve.sources.tables import RawTables, find_raw_tables
 
 def write_inventory(delivery: Folder, output: Output) -> Version:
     """Publish the ``files`` and the ``census`` of a delivery; report the unreadable CSV files."""
+    previews, sizes = inventory(delivery), census(delivery)
     with output.publish() as version:
-        version.write_csv("census", census(delivery).orderBy("folder", "extension"))
-        files = version.write_csv("files", inventory(delivery))
+        version.write_csv("census", sizes.orderBy("folder", "extension"))
+        files = version.write_csv("files", previews)
         n_files, n_unreadable = files.agg(F.count("*"), F.count_if(~F.col("readable"))).first()
         version.report.update(n_files=n_files, n_unreadable=n_unreadable)
     return version
