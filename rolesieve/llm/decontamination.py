@@ -25,6 +25,7 @@ from rolesieve.llm.window_simhash import (
     window_sizes,
     with_fingerprint,
     with_nearby_blocks,
+    with_pairs,
 )
 from rolesieve.operators.frames import keep_where, unused_name
 from rolesieve.operators.sieve import sieve
@@ -116,12 +117,13 @@ def candidate_places(docs: DataFrame, index: DataFrame, margin: float) -> DataFr
     """Where a window is within the radius of an item's: the item's ``origin``, and words around.
 
     A window that is shifted by a word or two is near as well. So origins are folded in cells of
-    half the item's length, of which the one at the least ``distance`` stays.
+    half the item's length, of which the one at the least ``distance`` stays. Windows that open with
+    different words count as 64 bits further apart.
     """
     sizes = [size for (size,) in index.select("size").distinct().collect()]
     last_start = F.size("words") - F.col("size")
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "stride"))
-    hashed = docs.select(doc_id().alias("doc_id"), _words().alias("words")).select("*", _hashes())
+    hashed = with_pairs(docs.select(doc_id().alias("doc_id"), _words().alias("words")))
     windows = hashed.select("*", F.inline(_ladder(sizes))).withColumn("start", F.explode(starts))
 
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("sought")))
@@ -130,7 +132,8 @@ def candidate_places(docs: DataFrame, index: DataFrame, margin: float) -> DataFr
     in_cell = F.pmod(origin, cell_size)
     low = F.greatest(F.col("cell") - room, F.lit(0))
     around = F.slice("words", low + 1, F.col("cell") + cell_size + n_words + room - low)
-    closest = F.min(F.shiftleft(distance.cast("long"), 32) + in_cell)
+    is_shifted = (_opening() != F.col("opening")).cast("long")
+    closest = F.min(F.shiftleft(distance + 64 * is_shifted, 32) + in_cell)
     return (
         with_fingerprint(windows)
         .withColumn("block", F.explode(hamming_blocks()))
@@ -145,6 +148,10 @@ def candidate_places(docs: DataFrame, index: DataFrame, margin: float) -> DataFr
     )
 
 
+def _opening() -> Column:
+    return F.hash(F.get("words", F.col("start")))
+
+
 def _room(margin: float) -> Column:
     return F.ceil(F.col("n_words") * margin).cast("int")
 
@@ -153,10 +160,6 @@ def _words() -> Column:
     return F.array_remove(F.split(F.lower(text_or_empty()), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
-def _hashes() -> Column:
-    return F.transform("words", lambda word: F.xxhash64(word)).alias("hashes")
-
-
 def _shingles(words: str, width: Column) -> Column:
     """Every ``width`` words in a row, in text order."""
     starts = F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
@@ -216,15 +219,17 @@ def _index(weighed: DataFrame, settings: DecontaminationSettings) -> DataFrame:
 
     from_heaviest = F.abs(F.col("start") + 1 - F.col("heaviest_at"))
     windows = (
-        weighed.select("*", _hashes(), F.inline(F.array_compact(F.array(whole, half))))
+        with_pairs(weighed)
+        .select("*", F.inline(F.array_compact(F.array(whole, half))))
         .withColumn("weights", F.transform(F.expr("sequence(0, n_words - size)"), weight_from))
         .withColumn("heaviest", F.array_max("weights"))
         .withColumn("heaviest_at", F.array_position("weights", F.col("heaviest")))
         .select("*", F.posexplode("weights").alias("start", "weight"))
         .where((2 * F.col("weight") >= F.col("heaviest")) | (from_heaviest < F.col("stride")))
-        .select("item", "n_words", "hashes", "size", "radius", "start")
+        .select("item", "n_words", "words", "pairs", "size", "radius", "start")
+        .withColumn("opening", _opening())
     )
-    keyed = with_nearby_blocks(with_fingerprint(windows), settings.radius)
+    keyed = with_nearby_blocks(with_fingerprint(windows).drop("words"), settings.radius)
     return keyed.withColumnsRenamed({"fingerprint": "sought", "start": "offset"})
 
 

@@ -21,23 +21,35 @@ def window_sizes() -> Iterator[tuple[int, int]]:
     """Sizes in words, about a quarter apart, up to the longest array; and the stride of each."""
     size = 1
     while size < 1 << 30:
-        yield size, max((size + 3) // 5, 1)
-        size = size + 1 if size < 5 else (size * 5 // 4 + 1) | 1
+        yield size, (size + 4) // 5
+        size = size + 1 if size < 5 else (size * 5 // 8 + 1) * 2
+
+
+def with_pairs(texts: DataFrame) -> DataFrame:
+    """Add ``pairs``: a hash of each of the ``words`` with the next one."""
+    pairs = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
+    return texts.withColumn("pairs", pairs)
 
 
 def with_fingerprint(windows: DataFrame) -> DataFrame:
-    """Replace the word ``hashes`` by the ``fingerprint`` of ``size`` of them from ``start`` on.
+    """Replace the ``pairs`` by the ``fingerprint`` of ``size`` words from ``start`` on.
 
-    Every word of a window votes. Where they are more than the adders take, the vote goes to those
-    with the least hashes in the whole window, a choice that an edit hardly changes.
+    The pairs within a window vote, since a frequent single word would make unrelated windows look
+    alike. Where they are more than the adders take, the vote goes to those with the least hashes in
+    the whole window, a choice that an edit hardly changes.
     """
-    own = F.slice("hashes", F.col("start") + 1, F.col("size"))
-    voters = F.when(F.col("size") <= MAX_VOTERS, own).otherwise(F.sort_array(F.array_distinct(own)))
-    return with_simhash(windows.withColumn("features", voters).drop("hashes"), MAX_VOTERS)
+    start, size = F.col("start"), F.col("size")
+    own = F.slice("pairs", start + 1, size - 1)
+    voters = (
+        F.when(size == 1, F.array(F.xxhash64(F.get("words", start))))
+        .when(size - 1 <= MAX_VOTERS, own)
+        .otherwise(F.sort_array(own))
+    )
+    return with_simhash(windows.withColumn("features", voters).drop("pairs"), MAX_VOTERS)
 
 
 def with_simhash(windows: DataFrame, largest: int) -> DataFrame:
-    """Replace ``features``, an odd number of hashes up to ``largest``, by their ``fingerprint``.
+    """Replace ``features``, up to ``largest`` hashes, by their ``fingerprint``; a tied bit is 0.
 
     All 64 votes are counted at once by full adders over whole hashes. The inputs are filled up to
     ``2^k - 1`` with as many zeros as ones, which makes the top bit of the count the majority. Each
