@@ -16,7 +16,6 @@ from rolesieve.sources.folders import Folder
 from rolesieve.sources.loads import COMPLETE, LOAD, LoadedTable
 from rolesieve.sources.outputs import Output
 from rolesieve.sources.scratch import materialize, shared_folder
-from rolesieve.sources.storage import Location
 from rolesieve.sources.tables import JOIN_KEYS, find_raw_tables, read_lexicons
 from tests.support import Stop, largest_share, rows, table, write_files
 
