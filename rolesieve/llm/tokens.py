@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from rolesieve.llm.documents import batch_of, doc_id, small_batches, text_or_empty
+from rolesieve.llm.words import Spelling, word_starts
 from rolesieve.session import broadcast, shuffle_partitions
 
 PIECES = pa.schema(
@@ -36,12 +37,7 @@ _CACHE_BYTES = 64 << 20
 _TEXT_BYTES_AT_ONCE = 5 << 20
 _WORDS_AT_ONCE = 256
 _MAX_COUNTED_PIECES = 500_000
-_PROBE = "It's  a test:\n\n 12 3.45 ,  na\xefve \u0301 ΟΔΟΣ 語?! a.\nb, \t x "
-
-# Bytes by their role at a cut. No white space starts with one of the first kind in UTF-8.
-_STARTS_A_WORD = np.array([byte > 32 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_IS_PUNCTUATION = np.array([byte in b".,;:!?" for byte in range(256)])
+_PROBE = "It's  a test:\n\n 12 3.45 ,  na\xefve \u0301 ΟΔΟΣ 語?! a.\nb, \t x Caf\xe9, d\ne "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -57,7 +53,8 @@ class Encoder:
 
     Most tokenizers never merge across the space before a word or the punctuation after it. For
     those, which a probe text tells from the others, each distinct word is encoded once. The words
-    that were encoded last are kept in an Arrow table of bounded size.
+    that were encoded last are kept in an Arrow table of bounded size. New words of letters alone
+    go straight to the tokenizer's model, by its ``Spelling``.
     """
 
     def __init__(self, path: str, end_id: int, plain_specials: bool = True):
@@ -67,11 +64,13 @@ class Encoder:
         largest = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self._cache: deque[pa.RecordBatch] = deque()
+        self._spelling = Spelling.of(self._tokenizer)
 
         specials = self._tokenizer.get_added_tokens_decoder().values()
         probe = pa.array([_PROBE + " ".join(token.content for token in specials)])
         self._by_word = True
         self._by_word = self.encode(probe) == self._tokenise(probe).to_pylist()
+        self._cache.clear()
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
@@ -91,10 +90,7 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, dtype=bool)
         is_cut[offsets] = True
         if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[_STARTS_A_WORD[data[spaces + 1]]]] = True
-            before_marks = np.flatnonzero(_IS_PUNCTUATION[data[1:]])
-            is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
+            is_cut[word_starts(data, self._spelling.letters)] = True
         cuts = np.flatnonzero(is_cut)
         return _binary_array(data, cuts), np.searchsorted(cuts, offsets)
 
@@ -104,11 +100,14 @@ class Encoder:
         places = pc.index_in(cache["word"], words)
         known = places.drop_null().to_numpy()
         new = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
-        learned = self._tokenise(new_words := words.take(new))
+        is_plain = self._spelling.is_plain(words.take(new).cast(pa.large_string())) & self._by_word
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        learned = pa.concat_arrays([self._tokenise_plain(plain), self._tokenise(others)])
+        new = np.concatenate([new[is_plain], new[~is_plain]])
         found = pa.concat_arrays([*cache["ids"].filter(places.is_valid()).chunks, learned])
 
         if len(new):
-            self._cache.append(pa.record_batch([new_words, learned], schema=_CACHED))
+            self._cache.append(pa.record_batch([words.take(new), learned], schema=_CACHED))
         while sum(batch.nbytes for batch in self._cache) > _CACHE_BYTES:
             self._cache.popleft()
         return found.take(np.argsort(np.concatenate([known, new])))
@@ -123,6 +122,13 @@ class Encoder:
         offsets = np.concatenate(counts).cumsum() * self.dtype.itemsize
         return _binary_array(np.concatenate(ids), offsets)
 
+    def _tokenise_plain(self, words: pa.Array) -> pa.Array:
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in map(self._spelling.spell, words.cast(pa.large_string()).to_pylist()):
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        return _binary_array(np.array(ids, self.dtype), np.array(ends) * self.dtype.itemsize)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)

@@ -8,12 +8,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from rolesieve.llm import queries, tokens
 from rolesieve.llm.packing import Limits, assemble_sequences, dot_product_bins, pack_examples
 from rolesieve.llm.token_files import best_fit_decreasing, read_token_shards, write_token_shards
 from rolesieve.llm.tokens import Encoder, tokenizer_path
+from rolesieve.llm.words import LETTERS, Spelling
 from tests.llm.corpus import documents, prose
 from tests.support import plan_of, rows, table
 
@@ -43,6 +44,42 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(name, plain_specials,
     assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoded] == expected
 
 
+def assert_exact_on_all_letters(path: str) -> Encoder:
+    draw, tokenizer = random.Random(3), Tokenizer.from_file(path)
+    gaps = ["", " ", "  ", ", ", ".\n", "\n", "\n\n", " \n", "×!", "÷.", "\u0301.", "'s", "theFoo"]
+    words = [one + "".join(draw.choices(LETTERS, k=draw.randrange(4))) for one in LETTERS * 4]
+    texts = [draw.choice(gaps).join(["", word, draw.choice(words), word]) for word in words]
+    encoder = Encoder(path, 1, plain_specials=False)
+    found = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    return encoder
+
+
+@pytest.mark.parametrize("name", [queries.PACKING_VOCABULARY, queries.PRETRAINING_VOCABULARY])
+def test_plain_words_go_straight_to_the_model_and_get_the_same_ids(name):
+    assert assert_exact_on_all_letters(tokenizer_path(name))._by_word
+    spelling = Spelling.of(Tokenizer.from_file(tokenizer_path(name)))
+    plain, others = [" Café", "straße", " Мир"], ["", " ", "a b", "a\n", "it's", "a1", "e\u0301"]
+    assert spelling.is_plain(pa.array(plain)).all()
+    assert not spelling.is_plain(pa.array(others)).any()
+
+
+@pytest.mark.parametrize("habit", ["added word", "prefix space", "case splits", "decomposes"])
+def test_a_tokenizer_with_other_habits_is_still_followed_exactly(habit, path, tmp_path):
+    tokenizer = Tokenizer.from_file(path)
+    if habit == "added word":
+        tokenizer.add_tokens(["he"])
+    elif habit == "prefix space":
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    elif habit == "case splits":
+        at_capitals = pre_tokenizers.Split(Regex(r" ?\p{Lu}"), "merged_with_next")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([at_capitals, tokenizer.pre_tokenizer])
+    else:
+        tokenizer.normalizer = normalizers.NFD()
+    tokenizer.save(changed := str(tmp_path / "changed.json"))
+    assert_exact_on_all_letters(changed)
+
+
 def test_identical_rows_spread_over_the_pools(spark, path):
     docs = spark.range(100_000).selectExpr("7 AS doc_id", "'the same' AS text")
     pieces = tokens.pooled_pieces(docs, Encoder(path, END), 2048, 2048, pool_size=4_000)
