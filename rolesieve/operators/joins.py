@@ -109,9 +109,14 @@ def salted_left_join(
     right side's own ``hot_keys``, if they are given, are split the other way round.
     """
     dealt = F.xxhash64(spread_by)
-    salt = F.when(F.isnull(key), dealt).otherwise(F.pmod(dealt, _n_salts()))
-    left = _with_n_salts(left, hot).withColumn("_salt", salt).drop("_n_salts")
-    right = _with_n_salts(right, hot).withColumn("_salt", _each_salt()).drop("_n_salts")
+    if hot is None:
+        left = left.withColumn("_salt", F.when(F.isnull(key), dealt).otherwise(0))
+        # A constant would turn the salt into a filter, and send all null keys to one task.
+        right = right.withColumn("_salt", F.explode(F.array(F.lit(0).cast("long"))))
+    else:
+        salt = F.when(F.isnull(key), dealt).otherwise(F.pmod(dealt, _n_salts()))
+        left = _with_n_salts(left, hot).withColumn("_salt", salt).drop("_n_salts")
+        right = _with_n_salts(right, hot).withColumn("_salt", _each_salt()).drop("_n_salts")
     if hot_on_right is None:
         return left.join(right, [key, "_salt"], "left").drop("_salt")
 
@@ -124,9 +129,7 @@ def salted_left_join(
     return kept.drop("_salt", "_part", "_matched", "_n_salts")
 
 
-def _with_n_salts(side: DataFrame, hot: DataFrame | None) -> DataFrame:
-    if hot is None:
-        return side.withColumn("_n_salts", F.lit(None).cast("long"))
+def _with_n_salts(side: DataFrame, hot: DataFrame) -> DataFrame:
     return side.join(F.broadcast(hot), hot.columns[0], "left")
 
 

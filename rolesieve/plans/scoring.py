@@ -16,6 +16,7 @@ from rolesieve.operators.frames import ensure_columns, keep_where, repeat_rows,
 from rolesieve.operators.sieve import fetch_partners
 from rolesieve.plans import master
 from rolesieve.plans.master import COPIES, EmployerSkew
+from rolesieve.session import run_concurrently
 from rolesieve.sources.lexicons import Lexicons
 from rolesieve.sources.scratch import materialize_with
 from rolesieve.sources.tables import RawTables
@@ -129,10 +130,23 @@ def score_master(table: DataFrame, rules: PoolRules) -> DataFrame:
 
 
 def score_archive(raw: RawTables, rules: PoolRules) -> DataFrame:
-    """The rows of ``score_master``, computed from the raw tables."""
-    skew = EmployerSkew.of(raw)
-    context = searched_context(raw, rules, skew.crowded)
-    return repeat_rows(score_in_context(raw.postings, *context, rules, skew), COPIES)
+    """The rows of ``score_master``, computed from the raw tables.
+
+    Only the company join depends on the hot employers, so the rest is planned while they are found.
+    """
+
+    def employers() -> tuple[DataFrame, DataFrame | None]:
+        crowded = master.crowded_employers(raw)
+        return _searched_employers(raw, rules, crowded), crowded
+
+    agencies, (by_company, crowded), with_job = run_concurrently(
+        raw.postings.sparkSession,
+        lambda: master.large_employers(raw.postings),
+        employers,
+        lambda: _with_job_terms(raw.postings, _searched_jobs(raw, rules), rules),
+    )
+    joined = master.join_companies(with_job, by_company, EmployerSkew(agencies, crowded))
+    return repeat_rows(_with_scores(joined, rules), COPIES)
 
 
 def folded_scores(raw: RawTables, rules: PoolRules, *company_columns: str) -> DataFrame:
@@ -151,10 +165,7 @@ def searched_context(
     raw: RawTables, rules: PoolRules, crowded: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """Job and company context with their terms found: once per employer, not once per posting."""
-    return (
-        _with_terms(master.job_context(raw), rules, "industry"),
-        _with_terms(master.company_context(raw, crowded), rules, "company"),
-    )
+    return _searched_jobs(raw, rules), _searched_employers(raw, rules, crowded)
 
 
 def score_in_context(
@@ -164,7 +175,21 @@ def score_in_context(
     rules: PoolRules,
     skew: EmployerSkew,
 ) -> DataFrame:
-    """Score postings against their ``searched_context``; each row comes with its ``COPIES``.
+    """Score postings against their ``searched_context``; each row comes with its ``COPIES``."""
+    with_job = _with_job_terms(postings, by_job, rules)
+    return _with_scores(master.join_companies(with_job, by_company, skew), rules)
+
+
+def _searched_jobs(raw: RawTables, rules: PoolRules) -> DataFrame:
+    return _with_terms(master.job_context(raw), rules, "industry")
+
+
+def _searched_employers(raw: RawTables, rules: PoolRules, crowded: DataFrame | None) -> DataFrame:
+    return _with_terms(master.company_context(raw, crowded), rules, "company")
+
+
+def _with_job_terms(postings: DataFrame, by_job: DataFrame, rules: PoolRules) -> DataFrame:
+    """Join the job context, and find the terms of the title view and the job view.
 
     A posting's own text is searched before the joins, so descriptions enter no shuffle unless the
     caller keeps them. The job view goes on with the skill names, and a term may span that seam;
@@ -183,8 +208,7 @@ def score_in_context(
     seam = join_fields(" ", "_end", "job_skill_names")
     all_terms = F.array_union("job_terms", terms_present(seam, job_terms, with_arrow=True))
     with_job = searched.join(by_job, "job_id", "left").withColumn("job_terms", all_terms)
-    joined = master.join_companies(with_job.drop("_end"), by_company, skew)
-    return _with_scores(joined, rules)
+    return with_job.drop("_end")
 
 
 class Candidates(NamedTuple):
@@ -238,5 +262,5 @@ def _with_scores(searched: DataFrame, rules: PoolRules) -> DataFrame:
         for score, weights in zip(SCORE_COLUMNS, all_weights, strict=True)
     }
     depth = pool_depth(rules.biotech_min, rules.computational_min, has_core_evidence())
-    scored = searched.withColumns(counts).withColumns(scores).withColumn("pool_depth", depth)
-    return scored.withColumn("deepest_pool", pool_name())
+    reached = {"pool_depth": depth, "deepest_pool": pool_name(depth)}
+    return searched.withColumns(counts).withColumns(scores).withColumns(reached)

@@ -183,6 +183,15 @@ def test_only_an_archive_with_hot_employers_pays_for_salting(spark, data_dirs, m
         assert largest_share(salted) < 0.4 < largest_share(plain) and rows(salted) == rows(plain)
 
 
+def test_postings_without_an_employer_are_spread_though_no_key_is_hot(spark, data_dirs):
+    raw = Tables(spark, data_dirs["small"]).raw
+    employer = F.when(F.col("job_id") % 3 == 0, F.col("company_id"))
+    raw = replace(raw, postings=raw.postings.withColumn("company_id", employer))
+    assert master.EmployerSkew.of(raw) == (None, None)
+    with settings(spark, AS_IF_LARGE):
+        assert largest_share(scoring.score_archive(raw, RULES)) < 0.4
+
+
 @pytest.mark.parametrize("changes", [{}, AS_IF_LARGE])
 def test_pools_from_the_raw_tables_equal_those_from_the_master(spark, awkward, changes):
     raw, rules = awkward.raw, PoolRules(awkward.lexicons)
