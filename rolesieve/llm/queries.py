@@ -104,11 +104,13 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shuffled shards of equal row counts."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return assign_shards(docs, N_SHARDS).select(
+    digests = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("long") + 1).alias("size"),
         F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
+    )
+    return assign_shards(digests, N_SHARDS).select(
+        *digests.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",
