@@ -1,6 +1,7 @@
 """The whole pipeline on a made-up corpus, in which every stage has something to remove."""
 
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -60,5 +61,33 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert rows(pieces.where("start = 0"), "doc_id") == list(zip(kept[-1]))
 
 
+def near_copy(text: str, words_per_edit: int, seed: int) -> str:
+    words = text.split()
+    for at in random.Random(seed).sample(range(len(words)), max(len(words) // words_per_edit, 1)):
+        words[at] = f"edit{seed}x{at}"
+    return " ".join(words)
+
+
+def jaccard(*texts: str) -> float:
+    first, second = (set(zip(*(text.split()[at:] for at in range(5)))) for text in texts)
+    return len(first & second) / len(first | second)
+
+
+def test_near_copies_that_simhash_misses_lose_their_text_in_the_next_stage(spark, tmp_path):
+    originals = {at: prose(at, (60, 120, 300, 800, 2_000)[at % 5]) for at in range(200)}
+    spacings = (50, 75, 150, 400)
+    copies = {at + 1_000: near_copy(text, spacings[at % 4], at) for at, text in originals.items()}
+    assert all(0.8 <= jaccard(text, copies[at + 1_000]) < 1 for at, text in originals.items())
+    folder = folder_of(tmp_path, documents=[*originals.items(), *copies.items()])
+    docs = queries.read_documents(spark, folder)
+    distinct = materialize(corpus_pipeline.remove_near_duplicates(spark, docs, folder))
+    missed = {key for (key,) in rows(distinct, "doc_id")} & copies.keys()
+    trimmed = corpus_pipeline.trim_repeated_passages(spark, distinct, folder)
+    left = dict(rows(trimmed, "doc_id", "text"))
+    assert {key: left[key] for key in originals} == originals
+    surviving = left.keys() & copies.keys()
+    assert len(surviving) <= 0.1 * len(copies) < len(missed)
+
+
 def test_no_documents_pass_all_stages_and_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(tmp_path)).isEmpty()
