@@ -29,6 +29,7 @@ from rolesieve.sources.storage import Location
 
 FIRST_READ_BYTES = 64 * 1024
 ENTRIES_PER_PAGE = 10_000
+DESCENTS_PER_TASK = 32
 CHARACTERS_PER_BATCH = 16 * 1024 * 1024
 
 _ENTRIES = pa.schema(
@@ -71,21 +72,23 @@ class Folder:
         memory than a small one, and no file is looked at. Other stores hand over a folder's entries
         at once, sizes and times included.
 
-        A tree is listed and stored level by level, and the folders of each level are shared among
-        all tasks. The listing of a single folder is not stored: every action makes it anew.
+        A tree is listed and stored in passes. A task goes on into the first subfolders that it
+        finds until it has filled a page, and the others are shared among all tasks of the next
+        pass. The listing of a single folder is not stored: every action makes it anew.
         """
         if not self._location.exists():
             raise FileNotFoundError(f"No folder {self.path}")
-        entries = self._entries_in(constant_table(self.spark, [("",)], "file_path string"))
+        folders = constant_table(self.spark, [("",)], "file_path string")
         if not recursive:
-            return _only_files(entries)
-        levels = []
+            return _only_files(self._entries_in(folders, max_descents=0))
+        passes = []
         while True:
-            level, n_folders = materialize_with(entries, F.count_if("is_folder"))
-            levels.append(level)
-            if not n_folders:
-                return _only_files(union_by_name(levels))
-            entries = self._entries_in(self._spread(level.where("is_folder").select("file_path")))
+            entries = self._entries_in(folders, DESCENTS_PER_TASK)
+            stored, n_unvisited = materialize_with(entries, F.count_if("is_folder"))
+            passes.append(stored)
+            if not n_unvisited:
+                return _only_files(union_by_name(passes))
+            folders = self._spread(stored.where("is_folder").select("file_path"))
 
     def described(self, listed: DataFrame) -> DataFrame:
         """Rows of a ``listing`` with all sizes and times, which many tasks look up side by side.
@@ -132,8 +135,9 @@ class Folder:
         written = contents.mapInArrow(lambda batches: _write(uri, batches), "n bigint")
         return written.agg(F.sum("n")).first()[0] or 0
 
-    def _entries_in(self, folders: DataFrame) -> DataFrame:
-        return folders.mapInArrow(partial(_list, self._location.uri), _ENTRY_SCHEMA)
+    def _entries_in(self, folders: DataFrame, max_descents: int) -> DataFrame:
+        list_folders = partial(_list, self._location.uri, max_descents=max_descents)
+        return folders.mapInArrow(list_folders, _ENTRY_SCHEMA)
 
     def _spread(self, entries: DataFrame) -> DataFrame:
         """Paths are tiny but slow to follow, so Spark must not pack them into few tasks."""
@@ -158,20 +162,43 @@ def _only_files(entries: DataFrame) -> DataFrame:
     return entries.where(~F.col("is_folder")).drop("is_folder")
 
 
-def _list(uri: str, folders: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list(
+    uri: str, folders: Iterable[pa.RecordBatch], max_descents: int = 0
+) -> Iterator[pa.RecordBatch]:
     system, root = open_folder(uri)
     is_mounted = isinstance(system, fs.LocalFileSystem)
     entries_in = _mounted_entries if is_mounted else partial(_stored_entries, system)
-    listed = (
-        {"file_path": posixpath.join(folder, name), **facts}
-        for batch in folders
-        for folder in batch["file_path"].to_pylist()
-        for name, facts in entries_in(f"{root}/{folder}")
-    )
+    given = (folder for batch in folders for folder in batch["file_path"].to_pylist())
+    listed = _walk(given, lambda folder: entries_in(f"{root}/{folder}"), max_descents)
     while page := list(islice(listed, ENTRIES_PER_PAGE)):
         yield pa.RecordBatch.from_pylist(page, _ENTRIES)
 
 
+def _walk(
+    folders: Iterable[str],
+    entries_in: Callable[[str], Iterator[tuple[str, dict]]],
+    max_descents: int,
+) -> Iterator[dict]:
+    """The files of the folders and of some subfolders, and the subfolders that were not entered."""
+    held_back, n_listed = [], 0
+
+    def visit(folder: str) -> Iterator[dict]:
+        nonlocal n_listed
+        for name, facts in entries_in(folder):
+            n_listed += 1
+            entry = {"file_path": posixpath.join(folder, name), **facts}
+            if entry["is_folder"] and len(held_back) < max_descents:
+                held_back.append(entry)
+            else:
+                yield entry
+
+    for folder in folders:
+        yield from visit(folder)
+    # Visits append to the list, so this loop reaches deeper levels too.
+    for subfolder in held_back:
+        yield from visit(subfolder["file_path"]) if n_listed < ENTRIES_PER_PAGE else [subfolder]
+
+
 def _mounted_entries(folder: str) -> Iterator[tuple[str, dict]]:
     """Names as the system reads them out. Bytes that are not UTF-8 are replaced."""
     with suppress(FileNotFoundError), os.scandir(folder.encode()) as entries:

@@ -99,6 +99,23 @@ def test_a_tree_under_one_subfolder_is_listed_by_many_tasks(spark, tmp_path, mon
     assert len(written_by) > 8
 
 
+@pytest.mark.parametrize(("depth", "n_passes"), [(20, 1), (50, 2)])
+def test_a_deep_tree_takes_no_pass_per_level(spark, tmp_path, depth, n_passes):
+    paths = ["d/" * level + "file" for level in range(depth)]
+    listed = Folder(spark, write_files(tmp_path, dict.fromkeys(paths, ""))).listing()
+    assert rows(listed, "file_path") == sorted(zip(paths))
+    assert len(set(map(os.path.dirname, listed.inputFiles()))) == n_passes
+
+
+def test_a_task_that_has_filled_a_page_hands_on_its_subfolders(tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "ENTRIES_PER_PAGE", 10)
+    write_files(tmp_path, {f"{folder}/{n}": "" for folder in "abc" for n in range(12)})
+    pages = folders._list(tmp_path.as_uri(), [pa.record_batch({"file_path": [""]})], max_descents=8)
+    entries = pa.Table.from_batches(pages).to_pylist()
+    assert [entry["is_folder"] for entry in entries] == [False] * 12 + [True] * 2
+    assert sorted(entry["file_path"][0] for entry in entries[-3:]) == ["a", "b", "c"]
+
+
 def test_a_flat_folder_is_listed_in_pages_of_bounded_memory(tmp_path, monkeypatch):
     def list_with(n_files: int) -> tuple[list[int], int]:
         write_files(tmp_path, dict.fromkeys(map(str, range(n_files)), ""))
