@@ -1,12 +1,15 @@
 """Conversations as training text with a loss mask, and digests of what that text reads back as."""
 
 import hashlib
+from bisect import bisect
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, repeat
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -14,6 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rolesieve.llm.chat_template import ChatTemplate
 from rolesieve.llm.documents import batch_of, rows_of, small_batches, text_or_empty
 from rolesieve.operators.joins import MAX_HOT_KEYS
+from rolesieve.session import broadcast
+
+# Bounds on the broadcast list of cuts. Where they bind, sections are larger; no turn is affected.
+MAX_CUTS = 20_000
+CUT_CHARS = 500
 
 PARTS = pa.schema(
     {
@@ -24,6 +32,15 @@ PARTS = pa.schema(
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
 )
+_LINES = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "section": pa.int64(),
+        "turn": pa.int64(),
+        "line": pa.string(),
+        "n_copies": pa.int64(),
+    }
+)
 _DIGEST = pa.struct(
     {
         "n_turns": pa.int64(),
@@ -51,7 +68,8 @@ def format_conversations(
     The result has ``conv_id``, ``text`` and ``loss_spans``: the half-open ranges of code points
     that hold what the ``loss_roles`` said. A conversation that reaches ``part_chars`` is not
     ``is_whole`` and goes on in rows with a higher ``part``. One with more than ``turns_per_task``
-    is shared among tasks by ranges of its turns. Turns are rendered and checked before the shuffle.
+    is shared among tasks in sections of about that size, however its turns are numbered. Turns are
+    rendered and checked before the shuffle, and the copies of a row in one batch cross it as one.
 
     Null roles and texts are empty, and a long text is never cut. Turns without a number come last,
     ties go by the rendered turn, and a repeated row is a repeated turn. Rows without a ``conv_id``
@@ -63,10 +81,9 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    rendered = _with_sections(fields, turns_per_task).mapInArrow(
-        partial(_render_batches, template=template),
-        "conv_id long, section long, turn long, line string",
-    )
+    cuts = broadcast(turns.sparkSession, _section_cuts(fields, template, turns_per_task))
+    render = partial(_render_batches, template=template, cuts=cuts)
+    rendered = fields.mapInArrow(render, from_arrow_schema(_LINES))
     in_order = rendered.repartition("conv_id", "section").sortWithinPartitions(
         "conv_id", "section", F.asc_nulls_last("turn"), "line"
     )
@@ -107,19 +124,32 @@ def read_back_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate())
     return in_order.mapInArrow(digest_rest, from_arrow_schema(_DIGESTS))
 
 
-def _with_sections(turns: DataFrame, turns_per_task: int) -> DataFrame:
-    """Cut the turn numbers of the longest conversations into ranges; the others get null."""
-    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
-        F.ceil(F.count("*") / turns_per_task).alias("n_sections"),
-        F.min("turn").alias("first_turn"),
-        F.max("turn").alias("last_turn"),
-    )
-    longest = sizes.where("n_sections > 1").orderBy(F.desc("n_sections"), "long_id")
+def _section_cuts(
+    turns: DataFrame, template: ChatTemplate, turns_per_task: int
+) -> dict[int | None, list[tuple]]:
+    """For the longest conversations, the sort keys at which a new section starts.
+
+    They are the keys of turns that a hash draws, so they follow ties and gaps in the numbering, and
+    every run cuts at the same places.
+    """
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    longest = sizes.where(F.col("count") > turns_per_task).orderBy(F.desc("count"), "long_id")
     same = F.equal_null("conv_id", "long_id")
-    placed = turns.join(F.broadcast(longest.limit(MAX_HOT_KEYS)), same, "left")
-    in_range = F.width_bucket("turn", "first_turn", "last_turn", "n_sections")
-    section = F.coalesce(in_range, F.col("n_sections") + 1)
-    return placed.select(*turns.columns, section.alias("section"))
+    of_longest = turns.join(F.broadcast(longest.limit(MAX_HOT_KEYS)), same, "left_semi")
+    draw = F.xxhash64(*turns.columns)
+    starts = (F.left(name, F.lit(CUT_CHARS)) for name in ("role", "text"))
+    drawn = of_longest.where(draw % turns_per_task == 0).select(
+        draw.alias("draw"), "conv_id", "turn", *starts
+    )
+    cuts = defaultdict(list)
+    for _, conv_id, turn, role, text in drawn.distinct().orderBy("draw").take(MAX_CUTS):
+        cuts[conv_id].append(_sort_key(turn, template.render(role, text)))
+    return {conv_id: sorted(keys) for conv_id, keys in cuts.items()}
+
+
+def _sort_key(turn: int | None, line: str) -> tuple[bool, int, str]:
+    """Orders the turns of a conversation as Spark's sort in ``format_conversations`` does."""
+    return turn is None, turn or 0, line
 
 
 def _all_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -127,11 +157,17 @@ def _all_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _render_batches(
-    batches: Iterable[pa.RecordBatch], template: ChatTemplate
+    batches: Iterable[pa.RecordBatch], template: ChatTemplate, cuts: Broadcast
 ) -> Iterator[pa.RecordBatch]:
+    cuts_of = cuts.value
     for batch in small_batches(batches):
-        lines = [template.render(*turn) for turn in rows_of(batch.select(["role", "text"]))]
-        yield batch.select(["conv_id", "section", "turn"]).append_column("line", pa.array(lines))
+        lines = []
+        for (conv_id, turn, role, text), n_copies in Counter(rows_of(batch)).items():
+            line, section = template.render(role, text), None
+            if conv_id in cuts_of:
+                section = bisect(cuts_of[conv_id], _sort_key(turn, line))
+            lines.append((conv_id, section, turn, line, n_copies))
+        yield batch_of(lines, _LINES)
 
 
 def _assemble(
@@ -142,7 +178,8 @@ def _assemble(
 ) -> Iterator[pa.RecordBatch]:
     parts, n_chars = [], 0
     for (conv_id, section), rows in groupby(_all_rows(batches), itemgetter(0, 1)):
-        texts = _join_up_to(map(itemgetter(2), rows), part_chars)
+        lines = chain.from_iterable(repeat(line, n_copies) for _, _, line, n_copies in rows)
+        texts = _join_up_to(lines, part_chars)
         for part, text in enumerate(texts, start=(section or 0) << 32):
             said = template.parse(text)
             spans = [(turn.start, turn.end) for turn in said if turn.role in loss_roles]

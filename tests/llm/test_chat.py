@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rolesieve.llm import chat
 from rolesieve.llm.chat import format_conversations, read_back_digests
 from rolesieve.llm.chat_template import ChatTemplate, GrammarError
 from tests.support import AS_IF_LARGE, largest_share, rows, settings, table
@@ -83,3 +84,40 @@ def test_a_long_conversation_comes_in_parts_and_is_read_back_whole(spark, turns_
     whole = "".join(f"{role}\n{text}\n" for role, text in said)
     expected = (1, 3_001, sha(whole), len(learned), sha(learned), sum(sizes))
     assert rows(read_back_digests(parts)) == [expected]
+
+
+NUMBERINGS = {
+    "all tied": lambda at: 7,
+    "all missing": lambda at: None,
+    "one far off": lambda at: at if at else 1 << 62,
+    "three values": lambda at: (None, -1, 0)[at % 3],
+}
+
+
+def oddly_numbered(numbering: str) -> tuple[list[tuple], str]:
+    """The rows of a long conversation without an id, a tenth of them twice, and its rendering."""
+    number = NUMBERINGS[numbering]
+    records = [(None, number(at), "user", f"{'zé🚀～'[at % 4]} {at}") for at in range(3_000)]
+    records += records[::10]
+    lines = ((turn is None, turn or 0, ChatTemplate().render(*said)) for _, turn, *said in records)
+    return records, "".join(line for *_, line in sorted(lines))
+
+
+@pytest.mark.parametrize("numbering", NUMBERINGS)
+def test_a_long_conversation_is_shared_among_tasks_however_it_is_numbered(spark, numbering):
+    records, whole = oddly_numbered(numbering)
+    parts = format_conversations(table(spark, SCHEMA, records), part_chars=500, turns_per_task=50)
+    with settings(spark, AS_IF_LARGE):
+        assert largest_share(parts) < 0.4
+    assert "".join(text for _, text in rows(parts, "part", "text")) == whole
+
+
+def test_few_cuts_lose_no_turn_and_do_not_depend_on_the_input_layout(spark, monkeypatch):
+    monkeypatch.setattr(chat, "MAX_CUTS", 3)
+    records, whole = oddly_numbered("all tied")
+    first, second = (
+        rows(format_conversations(turns, turns_per_task=50), "part", "text")
+        for turns in (table(spark, SCHEMA, records), table(spark, SCHEMA, records).repartition(5))
+    )
+    assert first == second and len(first) == 4
+    assert "".join(text for _, text in first) == whole
