@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rolesieve.functions import arrow_text
 from rolesieve.models import features
 from rolesieve.models.vocabulary import Vocabulary
+from rolesieve.operators.terms import count_found
 from tests.support import rows
 
 N_TEXTS = 600
@@ -43,3 +44,14 @@ def test_a_large_batch_is_vectorized_in_slices(spark, monkeypatch):
     indices = features.vector_entries(space.vector("text"))["feature_index"]
     expected = [(at, [0] * (at % 3 == 0) + ([2, 3, 4] if at % 2 else [1])) for at in range(N_TEXTS)]
     assert rows(one_large_batch(spark).select("id", indices)) == expected
+
+
+def test_a_large_batch_is_counted_in_slices(spark):
+    texts = one_large_batch(spark).withColumn("side", F.col("id") % 2)
+    counts = count_found(texts, "text", frugal_finder(), "side").where(~F.col("term").contains(" "))
+    assert rows(counts) == [
+        (0, "assay", 100, 100),
+        (0, "forklift", 300, 300_000),
+        (1, "assay", 100, 100),
+        (1, "genomics", 300, 300_000),
+    ]
