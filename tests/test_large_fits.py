@@ -4,10 +4,10 @@ from itertools import count
 
 import numpy as np
 import pytest
-from pyspark import RDD, cloudpickle
+from pyspark import RDD, SparkContext, cloudpickle
 from pyspark.ml.linalg import SparseVector
 
-from rolesieve.models import cluster_search, softmax
+from rolesieve.models import cluster_search, curvature, softmax
 from rolesieve.models.lbfgs import minimize_together
 from rolesieve.sources import scratch
 
@@ -45,6 +45,39 @@ def test_further_passes_send_no_gradient_to_the_driver(spark, monkeypatch, held_
     assert received[0] > one_gradient > received[1] - received[0]
 
 
+def test_further_tasks_send_no_partial_sum_to_the_driver(spark, monkeypatch):
+    examples, collect, received = phrase_examples(spark, 100), RDD.collect, []
+
+    def weighed(rdd):
+        result = collect(rdd)
+        received[-1] += len(cloudpickle.dumps(result))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", weighed)
+    monkeypatch.setattr(curvature, "SAMPLE_ROWS", 12)
+    for n_splits in (1, 5):
+        received.append(0)
+        softmax.fit_softmax(examples.repartition(n_splits), N_ROWS, N_CLASSES, 400, 0, [None], 1)
+    one_sum = 400 * 8
+    assert received[0] > one_sum > received[1] - received[0]
+
+
+def test_the_tasks_of_a_pass_follow_the_cores_and_hold_every_row(spark, monkeypatch):
+    rows_per_task = []
+
+    def count_rows(_spark, blocks, *_search):
+        rows_per_task.extend(blocks.map(lambda block: len(block.classes)).glom().map(sum).collect())
+        return []
+
+    examples = phrase_examples(spark, 100).repartition(24)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 3)
+    monkeypatch.setattr(softmax, "MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(softmax, "minimize_on_executors", count_rows)
+    softmax.fit_softmax(examples, N_ROWS, N_CLASSES, 400)
+    assert len(rows_per_task) == 6
+    assert sum(rows_per_task) == N_ROWS and max(rows_per_task) < 2 * min(rows_per_task)
+
+
 @pytest.mark.parametrize("loses_cache", [False, True])
 def test_executors_take_the_same_steps_as_the_driver(spark, monkeypatch, tmp_path, loses_cache):
     draw = np.random.default_rng(2)
